@@ -1,9 +1,8 @@
-"""Distributed sums of numpy statistics: the building block of the iterative fits."""
+"""Distributed sums of numpy statistics: the building block of the model fits."""
 
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -11,66 +10,84 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.workspace import cached
 
-Statistic = Callable[[np.ndarray], np.ndarray]
+BlockFunction = Callable[[np.ndarray], np.ndarray]
+Batches = Iterator[pa.RecordBatch]
 
 # No task, and no collect, receives more partial sums than about this many.
 MAX_PARTIAL_SUMS = 256
 
 
-def to_matrix(batch: pa.RecordBatch) -> np.ndarray:
+def to_matrix(*columns: pa.Array) -> np.ndarray:
     """Numeric columns side by side as doubles; a list column must be equally long in every row."""
-    columns = [column.flatten() if pa.types.is_list(column.type) else column for column in batch.columns]
-    return np.hstack([c.to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1) for c in columns], dtype=float)
+    height = len(columns[0])
+    flat = (column.flatten() if pa.types.is_list(column.type) else column for column in columns)
+    return np.hstack([column.to_numpy(zero_copy_only=False).reshape(height, -1) for column in flat], dtype=float)
 
 
-@dataclass(frozen=True)
 class Blocks:
-    """A numeric table packed into one small matrix per row, so that a pass need not convert it value by value."""
+    """A numeric table seen as a few thousand rows at a time, each such block one matrix inside a task."""
 
-    packed: DataFrame
-    partitions: int
+    def __init__(self, packed: DataFrame):
+        self._packed = packed
+        self._partitions = packed.rdd.getNumPartitions()
 
-    def sum(self, statistic: Statistic) -> np.ndarray | None:
-        """Add up a flat statistic of fixed length over all blocks in one pass; None for an empty table."""
+    def sum(self, statistic: BlockFunction) -> np.ndarray | None:
+        """Add up a statistic of fixed shape over all blocks in one pass, flattened; None for an empty table."""
 
-        def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def evaluate(batches: Batches) -> Batches:
             return _total(statistic(block) for block in _unpack(batches))
 
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def add_up(batches: Batches) -> Batches:
             return _total(_unpack(batches))
 
-        schema = self.packed.schema
-        sums, count = self.packed.mapInArrow(evaluate, schema), self.partitions
+        schema = self._packed.schema
+        sums, count = self._packed.mapInArrow(evaluate, schema), self._partitions
         while count > MAX_PARTIAL_SUMS:
             count = math.ceil(count / MAX_PARTIAL_SUMS)
             sums = sums.repartition(count).mapInArrow(add_up, schema)
         parts = [np.frombuffer(row.cells) for row in sums.collect()]
         return np.sum(parts, axis=0) if parts else None
 
+    def sample(self, draw: BlockFunction) -> np.ndarray:
+        """The rows that ``draw`` makes of each block, stacked. Their total number must not grow with the table."""
+
+        def evaluate(batches: Batches) -> Batches:
+            return (_pack(rows) for rows in map(draw, _unpack(batches)) if len(rows))
+
+        drawn = self._packed.mapInArrow(evaluate, self._packed.schema).collect()
+        return np.vstack([np.frombuffer(row.cells).reshape(row.height, -1) for row in drawn])
+
+
+def sum_over(rows: DataFrame, statistic: BlockFunction) -> np.ndarray | None:
+    """:meth:`Blocks.sum` for a table that is read just once."""
+    return Blocks(_packed(rows)).sum(statistic)
+
 
 @contextmanager
-def numeric_blocks(rows: DataFrame) -> Iterator[Blocks]:
-    """Keep ``rows`` on the executors as matrices (see :func:`to_matrix`) while the block runs."""
+def cached_blocks(rows: DataFrame) -> Iterator[Blocks]:
+    """Keep ``rows`` on the executors as packed matrices, so that later passes convert nothing value by value."""
+    with cached(_packed(rows)) as packed:
+        yield Blocks(packed)
+
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_pack(to_matrix(batch)) for batch in batches if batch.num_rows)
+def _packed(rows: DataFrame) -> DataFrame:
+    def pack(batches: Batches) -> Batches:
+        return (_pack(to_matrix(*batch.columns)) for batch in batches if batch.num_rows)
 
-    packed = rows.mapInArrow(pack, "height bigint, cells binary")
-    with cached(packed):
-        yield Blocks(packed, packed.rdd.getNumPartitions())
+    return rows.mapInArrow(pack, "height bigint, cells binary")
 
 
 def _pack(matrix: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"height": [len(matrix)], "cells": [matrix.astype(float, copy=False).tobytes()]})
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _unpack(batches: Batches) -> Iterator[np.ndarray]:
     for batch in batches:
         for height, cells in zip(batch["height"].to_pylist(), batch["cells"]):
             yield np.frombuffer(cells.as_buffer()).reshape(height, -1)
 
 
-def _total(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _total(parts: Iterator[np.ndarray]) -> Batches:
     total = None
     for part in parts:
         total = part if total is None else total + part

@@ -15,7 +15,10 @@ MAX_PATH_PARTS = 8
 PATH_SEPARATOR = "\\"
 ANSWER_WITHIN_SECONDS = 60
 
-RESPONSE_COLUMNS = ("request_id", "event_id", "port", "event_type", "code", "error_text", "received_at")
+RESPONSE_SCHEMA = """
+    request_id string, event_id bigint, port bigint, event_type bigint, code int, error_text string,
+    received_at timestamp"""
+RESPONSE_COLUMNS = tuple(column.split()[0] for column in RESPONSE_SCHEMA.split(","))
 
 
 def check_requests(requests: DataFrame) -> DataFrame:

@@ -92,12 +92,16 @@ def member_changes(events: DataFrame) -> DataFrame:
     return changes.selectExpr(*EVENT_ORDER, "member_change.group_id", *lists)
 
 
-def change_log(events: DataFrame) -> DataFrame:
-    """One row per join (+1) and leave (-1), with the group's net change through the whole event."""
-    changes = member_changes(events).distinct()
+def signed_members(changes: DataFrame) -> DataFrame:
+    """One row per ``member_id`` of each of the :func:`member_changes`, with ``delta`` 1 to join and -1 to leave."""
     signed = """concat(
         transform(joiners, id -> struct(id AS member_id, 1 AS delta)),
         transform(leavers, id -> struct(id AS member_id, -1 AS delta)))"""
-    return running(changes, ["group_id"], EVENT_ORDER, net_change=("sum", "size(joiners) - size(leavers)")).selectExpr(
-        "event_id", f"inline({signed})", "group_id", "received_at", "net_change"
-    )
+    return changes.selectExpr("* EXCEPT (joiners, leavers)", f"inline({signed})")
+
+
+def change_log(events: DataFrame) -> DataFrame:
+    """Every join and leave, with the group's net change through the whole event."""
+    changes = member_changes(events).distinct()
+    with_net = running(changes, ["group_id"], EVENT_ORDER, net_change=("sum", "size(joiners) - size(leavers)"))
+    return signed_members(with_net).select("event_id", "member_id", "delta", "group_id", "received_at", "net_change")

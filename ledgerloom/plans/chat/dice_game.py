@@ -12,7 +12,6 @@ from ledgerloom.operators.per_key import earliest_per_key, summarise
 from ledgerloom.operators.running import scan_slices, slice_by_range
 from ledgerloom.plans.chat import messages, protocol
 from ledgerloom.plans.chat.protocol import MESSAGE_ORDER
-from ledgerloom.workspace import materialize
 
 # The texts that steer a game.
 COMMANDS = {"真心话大冒险": "open", "开始": "start", "结算": "settle"}
@@ -73,16 +72,16 @@ def settlements(refereed: DataFrame) -> DataFrame:
     """For each settling message, who asks and who answers by the rolls so far. Ties all stay.
 
     A settlement first learns the highest and lowest roll before it, and then meets only the rolls of those values.
+    Reads ``refereed`` more than once.
     """
-    played = materialize(refereed.where("move IN ('roll', 'settle')"))
     extremes = (
-        scan_slices(played, _ROUND, MESSAGE_ORDER, highest=("max", "roll"), lowest=("min", "roll"))
+        scan_slices(refereed, _ROUND, MESSAGE_ORDER, highest=("max", "roll"), lowest=("min", "roll"))
         .where("move = 'settle' AND highest IS NOT NULL")
         .selectExpr(
             *_ROUND, f"{_AT} AS settled_at", "highest", "explode(array_distinct(array(highest, lowest))) AS roll"
         )
     )
-    rolls = played.where("move = 'roll'").selectExpr(*_ROUND, "roll", "player", f"{_AT} AS rolled_at")
+    rolls = refereed.where("move = 'roll'").selectExpr(*_ROUND, "roll", "player", f"{_AT} AS rolled_at")
     return (
         extremes.join(rolls, [*_ROUND, "roll"])
         .where("rolled_at < settled_at")

@@ -47,7 +47,7 @@ def dice_round_rolls(spark: SparkSession, folder: str) -> DataFrame:
 
 def dice_settlement_names(spark: SparkSession, folder: str) -> DataFrame:
     """Each settlement of the dice game with its askers and answerers by nickname."""
-    settled = dice_game.settlements(_refereed(spark, folder))
+    settled = dice_game.settlements(materialize(_refereed(spark, folder)))
     return dice_game.settlement_names(settled, contacts.roster(_events(spark, folder)))
 
 

@@ -48,22 +48,31 @@ def completed_quarters(replies: DataFrame) -> DataFrame:
 
 
 def quarterly_rows(replies: DataFrame, columns: Sequence[str] = INDICATOR_COLUMNS) -> DataFrame:
-    """One wide row per completed quarter, from the latest valid reply to each call.
+    """One wide row per completed quarter, from the latest valid reply to each call."""
+    return join_calls(call_values(replies, columns), columns)
 
-    Values are put in column order before the shuffle, so the names do not travel, and the three calls meet in
-    one aggregation instead of two joins.
-    """
-    wanted = {
+
+def call_values(replies: DataFrame, columns: Sequence[str] = INDICATOR_COLUMNS) -> DataFrame:
+    """The valid replies with their values as ``texts`` in column order, so that the names need not be shuffled."""
+    by_call = " ".join(f"WHEN {number} THEN {_values_named(list(fields))}" for number, fields in _calls(columns).items())
+    return valid_replies(replies).selectExpr(*CALL_KEY, *FETCH_ORDER, f"CASE call_no {by_call} END AS texts")
+
+
+def join_calls(values: DataFrame, columns: Sequence[str] = INDICATOR_COLUMNS) -> DataFrame:
+    """Wide rows from :func:`call_values`. The three calls meet in one aggregation instead of two joins."""
+    calls = _calls(columns)
+    latest = {f"call_{number}": f"max_by(texts, IF(call_no = {number}, {_FETCHED}, NULL))" for number in calls}
+    # concat is null if a call is missing.
+    merged = summarise(values, QUARTER_KEY, **latest).selectExpr(*QUARTER_KEY, f"concat({', '.join(latest)}) AS texts")
+    in_call_order = [column for fields in calls.values() for column in fields.values()]
+    return typed_columns(merged.where("texts IS NOT NULL"), in_call_order).selectExpr(*QUARTER_KEY, *columns)
+
+
+def _calls(columns: Sequence[str]) -> dict[int, dict[str, str]]:
+    return {
         number: {name: column for name, column in fields.items() if column in columns}
         for number, fields in INDICATOR_CALLS.items()
     }
-    by_call = " ".join(f"WHEN {number} THEN {_values_named(list(fields))}" for number, fields in wanted.items())
-    aligned = valid_replies(replies).selectExpr(*CALL_KEY, *FETCH_ORDER, f"CASE call_no {by_call} END AS texts")
-    latest = {f"call_{number}": f"max_by(texts, IF(call_no = {number}, {_FETCHED}, NULL))" for number in wanted}
-    # concat is null if a call is missing.
-    merged = summarise(aligned, QUARTER_KEY, **latest).selectExpr(*QUARTER_KEY, f"concat({', '.join(latest)}) AS texts")
-    in_call_order = [column for fields in wanted.values() for column in fields.values()]
-    return typed_columns(merged.where("texts IS NOT NULL"), in_call_order).selectExpr(*QUARTER_KEY, *columns)
 
 
 def _values_named(indicators: Sequence[str]) -> str:

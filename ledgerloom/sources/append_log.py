@@ -3,8 +3,10 @@
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerloom.sources.folders import Folder, is_partition_folder
 from ledgerloom.sources.formats import PARQUET, FileFormat
@@ -28,35 +30,37 @@ class AppendLog:
     partition_by: Sequence[str] = ()
     file_format: FileFormat = PARQUET
 
+    @cached_property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
     def read(self, partitions: set | None = None) -> DataFrame:
         """All rows, or those with the given values of the first partition column."""
         children = Folder(self.spark, self.path).children()
         if partitions is not None:
             children = [name for name in children if is_partition_folder(name, self.partition_by[0], partitions)]
-        empty = report_frame(self.spark, [], self.schema)
         if not children:
-            return empty
+            return report_frame(self.spark, [], self.schema)
         paths = [self.path] if partitions is None else [f"{self.path}/{name}" for name in children]
         reader = self.file_format.reader(self.spark, self.schema).option("basePath", self.path)
-        return reader.load(paths).select(empty.columns)
+        return reader.load(paths).select(self.columns)
 
     def partitions_of(self, rows: DataFrame) -> set:
         """The values of the first partition column among ``rows``: as many as there will be folders."""
         return {row[0] for row in rows.select(self.partition_by[0]).distinct().collect()}
 
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """One copy of each row whose key is not stored yet. The answer does not change with later appends."""
+        """One copy of each row whose key is not stored yet."""
         rows = rows.dropDuplicates(list(self.key))
         if not Folder(self.spark, self.path).children():
             return rows
         rows = materialize(rows)
         stored = self.read(self.partitions_of(rows) if self.partition_by else None)
-        return materialize(rows.join(stored, list(self.key), "left_anti").select(rows.columns))
+        return rows.join(stored, list(self.key), "left_anti").select(rows.columns)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that :meth:`unseen` returned."""
-        rows = rows.select(report_frame(self.spark, [], self.schema).columns)
-        writer = self.file_format.writer(rows, self.partition_by)
+        writer = self.file_format.writer(rows.select(self.columns), self.partition_by)
         # A killed writer leaves finished task files in its attempt folder; a new attempt must not commit them too.
         writer.option("mapreduce.job.application.attempt.id", random.SystemRandom().randrange(1, 2**31))
         writer.mode("append").save(self.path)

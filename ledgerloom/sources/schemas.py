@@ -8,6 +8,10 @@ MONTHLY_AMOUNTS = (
 )
 MONTHLY_FLAGS = tuple(f"delq{stage}_{month}" for stage in (1, 2, 3) for month in MONTHS)
 
+# Messages also carry a binary thumbnail. No job needs it, so it is not declared and never read.
+MESSAGE_LIST = """
+    array<struct<from_id string, to_id string, msg_type int, content string, sent_epoch bigint, file_path string>>"""
+
 SCHEMAS = {
     "stock": "code string, ipo_date date",
     "watch_lists": "list_id bigint, code string",
@@ -34,12 +38,9 @@ SCHEMAS = {
         + [f"{column} double" for column in MONTHLY_AMOUNTS]
         + [f"{column} int" for column in MONTHLY_FLAGS]
     ),
-    # Messages also carry a binary thumbnail. No job needs it, so it is not declared and never read.
-    "bot_events": """
+    "bot_events": f"""
         event_id bigint, received_at timestamp, port bigint, event_type bigint, pid int, request_id string,
-        code int, error_text string,
-        messages array<struct<
-            from_id string, to_id string, msg_type int, content string, sent_epoch bigint, file_path string>>,
+        code int, error_text string, messages {MESSAGE_LIST},
         contacts array<struct<
             contact_id string, nickname string, remark string, sex int, owner_id string, member_count int,
             members array<struct<member_id string, nickname string>>>>,
