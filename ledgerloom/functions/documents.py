@@ -2,25 +2,28 @@
 
 from collections.abc import Mapping
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"""
 
 
 def parse_whole_json(text: str, value_type: str) -> str:
-    """A one-element array holding the parsed value if ``text`` is exactly one JSON value, else null.
+    """A one-element array with the parsed value if ``text`` is exactly one JSON value of that type, else null.
 
-    Spark's JSON functions stop after the first value and ignore what follows. So the text is parsed inside an
-    envelope that ends with its checksum, which the parser only reaches when nothing was left over.
+    The type ``string`` fits any value. Spark's JSON functions stop after the first value and ignore what follows,
+    so the text is parsed inside an envelope whose second key, its checksum, comes next only if nothing is left.
     """
-    envelope = f"""concat('{{"values":[', {text}, '],"checksum":', xxhash64({text}), '}}')"""
-    parsed = f"from_json({envelope}, 'values array<{value_type}>, checksum bigint', {_STRICT_JSON})"
-    is_whole = f"parsed.checksum = xxhash64({text}) AND size(parsed.values) = 1"
-    return f"transform(array({parsed}), parsed -> CASE WHEN {is_whole} THEN parsed.values END)[0]"
+    checksum = f"string(xxhash64({text}))"
+    envelope = f"""concat('{{"entries":{{"":', {text}, ',"', {checksum}, '":null}}}}')"""
+    parsed = f"from_json({envelope}, 'entries map<string, {value_type} >, corrupt string', {_STRICT_JSON})"
+    is_whole = f"parsed.corrupt IS NULL AND map_keys(parsed.entries) = array('', {checksum})"
+    return f"transform(array({parsed}), parsed -> CASE WHEN {is_whole} THEN array(parsed.entries['']) END)[0]"
 
 
 def xml_fields(text: str, root: str, paths: Mapping[str, str]) -> Column:
@@ -35,9 +38,7 @@ def xml_fields(text: str, root: str, paths: Mapping[str, str]) -> Column:
     steps = [_split_path(path) for path in paths.values()]
 
     def read(document: str | None) -> tuple:
-        try:
-            tree = ElementTree.fromstring(document or "")
-        except ElementTree.ParseError:
+        if (tree := _parse_xml(document or "")) is None:
             return (False,) + (None,) * len(steps)
         return (True, *(_first_match(tree, *step) if tree.tag == root else None for step in steps))
 
@@ -49,6 +50,18 @@ def xml_fields(text: str, root: str, paths: Mapping[str, str]) -> Column:
     return read_xml.asNondeterministic()(F.expr(text))
 
 
+def _parse_xml(document: str) -> ElementTree.Element | None:
+    """The root element if the document is well formed by XML 1.0, which knows no namespaces."""
+    builder, parser = ElementTree.TreeBuilder(), expat.ParserCreate()
+    parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
+    parser.CharacterDataHandler = builder.data
+    try:
+        parser.Parse(document, True)
+    except expat.ExpatError:
+        return None
+    return builder.close()
+
+
 def _split_path(path: str) -> tuple[str, str]:
     element, _, attribute = path.partition("@")
     return element.rstrip("/") or ".", attribute

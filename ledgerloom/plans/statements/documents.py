@@ -19,17 +19,25 @@ from ledgerloom.workspace import materialize
 DATE_AXIS = "Fiscal Year"
 HEADER_KEYS = (DATE_AXIS, "Preliminary")
 
-BODY_TYPE = "struct<financials struct<quarterly map<string, array<string>>>>"
-
+_BODY_TYPE = "struct<financials struct<quarterly map<string, {item_type}>>>"
 _IS_USABLE = f"size(quarterly) > {len(HEADER_KEYS)} AND map_contains_key(quarterly, {literal(DATE_AXIS)})"
 _MONTHS = f"quarterly[{literal(DATE_AXIS)}]"
 _TRIMMED_KEYS = "transform(map_keys(quarterly), key -> trim(key))"
 
 
 def _parsed(documents: DataFrame) -> DataFrame:
+    """Add ``quarterly``, null where the body has none.
+
+    Nearly all bodies fit the declared type and are parsed once. The others are read again item by item, so that
+    an item that is no list spoils only itself.
+    """
+    regular = parse_whole_json("body", _BODY_TYPE.format(item_type="array<string>"))
+    irregular = parse_whole_json("body", _BODY_TYPE.format(item_type="string"))
+    by_item = "section -> transform_values(section, (key, item) -> from_json(item, 'array<string>'))"
+    sections = f"coalesce({regular}.financials.quarterly, transform({irregular}.financials.quarterly, {by_item}))"
     # Exploding keeps Catalyst from copying the parse into the filters that follow.
-    return documents.selectExpr("*", f"explode_outer({parse_whole_json('body', BODY_TYPE)}) AS parsed").selectExpr(
-        *FETCH_ORDER, f"{code_of_file('file_name')} AS code", "body", "parsed.financials.quarterly AS quarterly"
+    return documents.selectExpr(
+        *FETCH_ORDER, f"{code_of_file('file_name')} AS code", "body", f"explode_outer({sections}) AS quarterly"
     )
 
 

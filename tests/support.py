@@ -2,8 +2,12 @@
 
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerloom.sources.append_log import AppendLog
+from ledgerloom.sources.folders import Folder
 from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.sql_definitions import sql_definition
 
@@ -59,11 +65,35 @@ def defined_rows(name: str, folder: str) -> pa.Table:
     try:
         for table in SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
-        return connection.execute(sql_definition(name)).to_arrow_table()
+        return connection.sql(sql_definition(name)).to_arrow_table()
     finally:
         connection.close()
 
 
+class Stopped(Exception):
+    """A job was stopped by :func:`stop_at_write`."""
+
+
+@contextmanager
+def stop_at_write(completed_writes: int) -> Iterator[None]:
+    """Let so many table commits and log appends through, and stop the job just before the next takes effect."""
+    writes = count()
+
+    def guarded(write):
+        def attempt(*arguments):
+            if next(writes) >= completed_writes:
+                raise Stopped("stopped for the test")
+            return write(*arguments)
+
+        return attempt
+
+    with (
+        patch.object(Folder, "publish_text", guarded(Folder.publish_text)),
+        patch.object(AppendLog, "append", guarded(AppendLog.append)),
+    ):
+        yield
+
+
 def assert_same_rows(actual, expected, tolerance: float = 1e-8) -> None:
     """The same columns and, in any order, the same rows, with doubles equal to within ``tolerance``."""
     actual, expected = records(actual), records(expected)
