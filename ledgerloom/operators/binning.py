@@ -5,13 +5,12 @@ from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
-import pandas as pd
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerloom.functions.syntax import literal, literals, quoted
-from ledgerloom.operators.per_key import summarise
-from ledgerloom.operators.running import scan_slices, slice_by_range
+from ledgerloom.operators.histograms import Histogram, label_histograms
+from ledgerloom.sources.tables import report_frame
 
 MAX_CATEGORIES = 5
 MAX_BINS = 5
@@ -29,10 +28,11 @@ def bin_of(column: str, rule: BinRule) -> str:
     """SQL for a value's bin: how many cuts lie strictly below it, or the first condition it meets, else ``NO_BIN``."""
     value = quoted(column)
     if any(isinstance(part, str) for part in rule):
-        tests = [f"{value} {_comparison(condition)}" for condition in rule]
-    else:
-        tests = [*(f"{value} <= {literal(cut)}" for cut in sorted(rule)), f"{value} IS NOT NULL"]
-    return f"CASE {' '.join(f'WHEN {test} THEN {number}' for number, test in enumerate(tests))} ELSE {NO_BIN} END"
+        branches = (f"WHEN {value} {_comparison(condition)} THEN {number}" for number, condition in enumerate(rule))
+        return f"CASE {' '.join(branches)} ELSE {NO_BIN} END"
+    # Spelt out as CASE for dozens of features, this would generate a method too long for the JIT compiler.
+    cuts = f"CAST(array({literals(map(float, rule))}) AS array<double>)"
+    return f"IF({value} IS NULL, {NO_BIN}, size(filter({cuts}, _cut -> _cut < {value})))"
 
 
 def _comparison(condition: str) -> str:
@@ -41,72 +41,79 @@ def _comparison(condition: str) -> str:
     return f"{parts[1]} {literal(float(parts[2]))}"
 
 
-def label_counts(rows: DataFrame, features: Sequence[str], label: str = "label") -> DataFrame:
-    """Goods and bads per feature and distinct ``value``, for all features in one aggregation.
+class Bin(NamedTuple):
+    """The values above the previous bin's, up to and including ``largest``."""
 
-    ``feature_no`` is the feature's position; a number is a cheaper key to shuffle than its name.
-    """
-    values = f"posexplode(array({', '.join(map(quoted, features))})) AS (feature_no, value)"
-    cells = rows.selectExpr(f"{quoted(label)} AS label", values)
-    return summarise(cells, ["feature_no", "value"], n_good="sum(1 - label)", n_bad="sum(label)")
+    largest: float
+    n_good: int
+    n_bad: int
 
+    @property
+    def size(self) -> int:
+        return self.n_good + self.n_bad
 
-def feature_name(features: Sequence[str]) -> str:
-    """SQL that turns ``feature_no`` back into the column ``feature``."""
-    return f"array({literals(features)})[feature_no] AS feature"
 
+class StartingBins(NamedTuple):
+    bins: list[Bin]
+    is_numerical: bool
 
-def starting_bins(rows: DataFrame, features: Sequence[str], label: str = "label") -> DataFrame:
-    """Reduce each feature to at most ``STARTING_BINS`` bins: one per value, or else at its exact percentiles."""
-    sliced = slice_by_range(label_counts(rows, features, label), ["feature_no"], ["value"])
-    totals = summarise(sliced, ["feature_no"], n_rows="sum(n_good + n_bad)", n_values="count(*)")
-    ranked = scan_slices(sliced, ["feature_no"], ["value"], rows_through=("sum", "n_good + n_bad"))
-    rows_before = "(rows_through - n_good - n_bad)"
-    start = f"IF(n_values > {STARTING_BINS}, {rows_before} * {STARTING_BINS} div n_rows, {rows_before}) AS start"
-    # ``totals`` has one row per feature.
-    return summarise(
-        ranked.join(F.broadcast(totals), "feature_no").selectExpr("*", start),
-        ["feature_no", "n_values", "start"],
-        upper_cut="double(max(value))",
-        n_good="sum(n_good)",
-        n_bad="sum(n_bad)",
-    ).selectExpr(feature_name(features), "n_values", "upper_cut", "n_good", "n_bad")
 
+def starting_bins(rows: DataFrame, features: Sequence[str], label: str = "label") -> dict[str, StartingBins]:
+    """Reduce each feature to at most ``STARTING_BINS`` bins: one per value, or else ending at its exact percentiles.
 
-class Bin(NamedTuple):
-    upper_cut: float
-    n_good: int
-    n_bad: int
+    This is the only step of binning that reads the data.
+    """
 
-    @property
-    def size(self) -> int:
-        return self.n_good + self.n_bad
+    def focus(histogram: Histogram) -> np.ndarray:
+        marks = np.full(len(histogram.sizes), len(histogram.fences) <= STARTING_BINS)
+        marks[_last_cells(histogram)] = True
+        # Keep the proof that there are more values than bins.
+        marks[1::2][: STARTING_BINS + 1] = True
+        return marks
+
+    result = {}
+    for feature, histogram in label_histograms(rows, features, label, focus).items():
+        ends = _last_cells(histogram)
+        counts = (np.diff(np.cumsum(cells)[ends], prepend=0).tolist() for cells in (histogram.goods, histogram.bads))
+        bins = list(map(Bin, histogram.fences[ends // 2].tolist(), *counts))
+        result[feature] = StartingBins(bins, len(histogram.fences) > MAX_CATEGORIES)
+    return result
+
+
+def _last_cells(histogram: Histogram) -> np.ndarray:
+    """The cells in which the starting bins end."""
+    if len(histogram.fences) <= STARTING_BINS:
+        return np.arange(1, len(histogram.sizes), 2)
+    rows_through = np.cumsum(histogram.sizes)
+    return np.unique(np.searchsorted(rows_through * STARTING_BINS, rows_through[-1] * np.arange(1, STARTING_BINS + 1)))
 
 
 def chi_merge(
-    start: DataFrame, max_bins: int = MAX_BINS, min_share: float = MIN_BIN_SHARE, monotone: bool = False
-) -> DataFrame:
-    """Merge :func:`starting_bins` that the label cannot tell apart (Kerber, "ChiMerge", 1992).
+    bins: list[Bin], max_bins: int = MAX_BINS, min_share: float = MIN_BIN_SHARE, monotone: bool = False
+) -> tuple[int, list[Bin]]:
+    """Merge one feature's starting bins where the label cannot tell them apart (Kerber, "ChiMerge", 1992).
 
-    With ``monotone`` the limit on the number of bins is lowered until the bad rate only rises or only falls;
-    the column ``max_bins`` tells the limit that was used. The last bin has no ``upper_cut``.
+    With ``monotone`` the limit on the number of bins is lowered until the bad rate only rises or only falls.
+    Returns the limit that was used and the bins.
     """
+    candidates = _merged_under_falling_limits(bins, max_bins, min_share)
+    return next((limit, merged) for limit, merged in candidates if not monotone or has_monotone_bad_rate(merged))
 
-    def merge_feature(rows: pd.DataFrame) -> pd.DataFrame:
-        bins = sorted(map(Bin, *(rows[column].tolist() for column in Bin._fields)))
-        limit, bins = next(
-            (limit, merged)
-            for limit, merged in merged_bins(bins, max_bins, min_share)
-            if not monotone or has_monotone_bad_rate(merged)
-        )
-        result = pd.DataFrame([*bins[:-1], bins[-1]._replace(upper_cut=None)])
-        return result.assign(feature=rows["feature"].iloc[0], bin=range(len(bins)), max_bins=limit)
 
-    schema = "feature string, bin int, max_bins int, upper_cut double, n_good bigint, n_bad bigint"
-    return start.groupBy("feature").applyInPandas(merge_feature, schema)
+def numerical_bins(rows: DataFrame, features: Sequence[str], label: str = "label", monotone: bool = False) -> DataFrame:
+    """The :func:`chi_merge` bins of the features with many values, as a table. The last bin has no ``upper_cut``."""
+    table = []
+    for feature, start in starting_bins(rows, features, label).items():
+        if start.is_numerical:
+            limit, bins = chi_merge(start.bins, monotone=monotone)
+            for number, part in enumerate(bins):
+                cut = part.largest if number < len(bins) - 1 else None
+                table.append((feature, number, limit, cut, part.n_good, part.n_bad, part.n_bad / part.size))
+    schema = "feature string, bin int, max_bins int, upper_cut double, n_good bigint, n_bad bigint, bad_rate double"
+    return report_frame(rows.sparkSession, table, schema)
 
 
-def merged_bins(bins: list[Bin], max_bins: int, min_share: float) -> Iterator[tuple[int, list[Bin]]]:
+def _merged_under_falling_limits(bins: list[Bin], max_bins: int, min_share: float) -> Iterator[tuple[int, list[Bin]]]:
     """The merged bins under each limit from ``max_bins`` down. All ties go to the leftmost candidate.
 
     Bins with one class go first, then the most alike neighbours until the limit is met, then bins that are too
@@ -137,7 +144,7 @@ def _absorb(bins: list[Bin], index: int) -> list[Bin]:
 def _join_most_alike(bins: list[Bin], left_candidates: range) -> list[Bin]:
     index = min(left_candidates, key=lambda i: _chi_square(bins[i], bins[i + 1]))
     left, right = bins[index : index + 2]
-    joined = Bin(right.upper_cut, left.n_good + right.n_good, left.n_bad + right.n_bad)
+    joined = Bin(right.largest, left.n_good + right.n_good, left.n_bad + right.n_bad)
     return [*bins[:index], joined, *bins[index + 2 :]]
 
 

@@ -14,7 +14,7 @@ BlockFunction = Callable[[np.ndarray], np.ndarray]
 Batches = Iterator[pa.RecordBatch]
 
 # No task, and no collect, receives more partial sums than about this many.
-MAX_PARTIAL_SUMS = 256
+MAX_PARTIAL_SUMS = 64
 
 
 def to_matrix(*columns: pa.Array) -> np.ndarray:

@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgerloom.functions.syntax import literals
 from ledgerloom.operators.binning import MAX_CATEGORIES, MIN_BIN_SHARE
@@ -15,14 +17,19 @@ from ledgerloom.workspace import materialize
 MAX_SHARE = 0.95
 
 
-def category_bad_rates(
-    rows: DataFrame, features: Sequence[str], label: str = "label", max_values: int = MAX_CATEGORIES
-) -> DataFrame:
-    """Size, share and bad rate of each value of the features that have at most ``max_values`` distinct values.
+def category_bad_rates(rows: DataFrame, features: Sequence[str], label: str = "label") -> DataFrame:
+    """Size, share and bad rate of each value of the features that have at most ``MAX_CATEGORIES`` values."""
+    return _bad_rates(_value_counts(rows, features, label))
 
-    A task that sees more values than that has proved the feature numerical, reports so with a null value, and
-    stops counting it. The many distinct values of such features are therefore never shuffled.
+
+def _value_counts(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """Accounts and bads per feature and value, complete for the categorical features.
+
+    A task that sees too many values has proved a feature numerical, reports so with a null value, and stops
+    counting it. The many distinct values of such features are therefore never shuffled.
     """
+    schema = StructType.fromDDL("feature string, feature_value double, n bigint, bad bigint")
+    row_type = pa.struct(to_arrow_schema(schema))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         candidates = list(features)
@@ -30,7 +37,7 @@ def category_bad_rates(
             labels, counted = batch[label].to_numpy(), []
             for feature in list(candidates):
                 values, index = np.unique(batch[feature].to_numpy(zero_copy_only=False), return_inverse=True)
-                if len(values) > max_values:
+                if len(values) > MAX_CATEGORIES:
                     candidates.remove(feature)
                     counted.append((feature, None, 0, 0))
                 else:
@@ -38,47 +45,43 @@ def category_bad_rates(
                     counted += [(feature, float(value), int(size), int(bads)) for value, size, bads in cells]
             yield pa.RecordBatch.from_struct_array(pa.array(counted, row_type))
 
-    row_type = pa.struct({"feature": pa.string(), "feature_value": pa.float64(), "n": pa.int64(), "bad": pa.int64()})
-    partial = rows.selectExpr(label, *features).mapInArrow(count, "feature string, feature_value double, n long, bad long")
-    counts = materialize(summarise(partial, ["feature", "feature_value"], accounts="sum(n)", bads="sum(bad)"))
-    categorical = summarise(
-        counts,
-        ["feature"],
-        total="sum(accounts)",
-        has_few_values=f"count(*) <= {max_values} AND every(feature_value IS NOT NULL)",
-    ).where("has_few_values")
-    # ``categorical`` has at most one row per feature.
-    return counts.join(F.broadcast(categorical), "feature").selectExpr(
+    partial = rows.selectExpr(label, *features).mapInArrow(count, schema)
+    return materialize(summarise(partial, ["feature", "feature_value"], accounts="sum(n)", bads="sum(bad)"))
+
+
+def _kinds(counts: DataFrame) -> DataFrame:
+    is_numerical = f"count(*) > {MAX_CATEGORIES} OR any(feature_value IS NULL)"
+    return summarise(counts, ["feature"], total="sum(accounts)", is_numerical=is_numerical)
+
+
+def _bad_rates(counts: DataFrame) -> DataFrame:
+    # The broadcast side has at most one row per feature.
+    return counts.join(F.broadcast(_kinds(counts).where("NOT is_numerical")), "feature").selectExpr(
         "feature", "feature_value", "accounts", "bads", "bads / accounts AS bad_rate", "accounts / total AS share"
     )
 
 
 def screen_features(rows: DataFrame, features: Sequence[str], label: str = "label") -> DataFrame:
     """Type each feature and advise what to do with it: ``bin`` it, ``merge`` categories, ``drop`` or ``keep`` it."""
-    steps = category_bad_rates(rows, features, label).selectExpr(
+    counts = _value_counts(rows, features, label)
+    steps = _bad_rates(counts).selectExpr(
         "feature", "share", "bad_rate - lag(bad_rate) OVER (PARTITION BY feature ORDER BY feature_value) AS step"
     )
+    every_feature = rows.sparkSession.sql(f"SELECT explode(array({literals(features)})) AS feature")
+    facts = every_feature.unionByName(_kinds(counts), True).unionByName(steps, True)
     checks = summarise(
-        steps,
+        facts,
         ["feature"],
-        n_values="int(count(*))",
-        is_monotone="coalesce(min(step) >= 0 OR max(step) <= 0, true)",
+        kind="IF(any(is_numerical), 'numerical', 'categorical')",
+        n_values="IF(any(is_numerical), NULL, int(count(share)))",
+        is_monotone="IF(any(is_numerical), NULL, coalesce(min(step) >= 0 OR max(step) <= 0, true))",
         min_share="min(share)",
         max_share="max(share)",
     )
     advice = f"""CASE
-        WHEN n_values IS NULL THEN 'bin'
+        WHEN kind = 'numerical' THEN 'bin'
         WHEN NOT is_monotone THEN 'merge'
         WHEN max_share > {MAX_SHARE}D THEN 'drop'
         WHEN min_share < {MIN_BIN_SHARE}D THEN 'merge'
         ELSE 'keep' END"""
-    every_feature = rows.sparkSession.sql(f"SELECT explode(array({literals(features)})) AS feature")
-    return every_feature.join(checks, "feature", "left").selectExpr(
-        "feature",
-        "IF(n_values IS NULL, 'numerical', 'categorical') AS kind",
-        "n_values",
-        "is_monotone",
-        "min_share",
-        "max_share",
-        f"{advice} AS advice",
-    )
+    return checks.selectExpr("*", f"{advice} AS advice")

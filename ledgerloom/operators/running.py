@@ -34,7 +34,9 @@ def scan_slices(
     sliced: DataFrame, key: Sequence[str], order: Sequence[str], /, **aggregates: tuple[str, str]
 ) -> DataFrame:
     """Like :func:`running`, for rows that already carry ``SLICE``. The column stays, for further scans."""
-    group = f"struct(true, {names(key)})" if key else "true"
+    # As a struct, null keys join. For an empty key a constant would make Spark warn of a whole-table window,
+    # although the window below sees only one row per slice.
+    group = f"struct({names(key)})" if key else f"{SLICE} >= 0"
     sliced = sliced.selectExpr("*", f"{group} AS _group")
 
     totals = summarise(sliced, [SLICE, "_group"], **{n: f"{fn}({value})" for n, (fn, value) in aggregates.items()})

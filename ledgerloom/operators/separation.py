@@ -6,16 +6,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.numbers import ratio
-from ledgerloom.functions.syntax import literal, quoted
-from ledgerloom.operators.blocks import sum_over
+from ledgerloom.functions.syntax import literal
+from ledgerloom.operators.histograms import Histogram, label_histograms
 from ledgerloom.operators.per_key import summarise
 from ledgerloom.operators.running import scan_slices, slice_by_range
 from ledgerloom.sources.tables import report_frame
 from ledgerloom.workspace import materialize
 
-# Between two neighbouring fences lie at most 1/FENCES + 2 * FENCE_ERROR of the bads, and so much is the error.
-FENCES = 400
-FENCE_ERROR = 0.0005
+MAX_ERROR = 0.004
 
 
 def separation(counts: DataFrame) -> DataFrame:
@@ -39,28 +37,24 @@ def separation(counts: DataFrame) -> DataFrame:
     )
 
 
-def approximate_separation(rows: DataFrame, features: Sequence[str], label: str = "label") -> DataFrame:
-    """KS and accuracy ratio of every feature to within 0.004, a higher value being riskier, without a sort.
+def approximate_separation(
+    rows: DataFrame, features: Sequence[str], label: str = "label", max_error: float = MAX_ERROR
+) -> DataFrame:
+    """KS and accuracy ratio of every feature to within ``max_error``, a higher value being riskier.
 
-    Quantiles of the bads fence each feature into cells, one for each fence and one for each gap, and one pass
-    counts goods and bads per cell. A heavily repeated value becomes a fence, so its ties are counted exactly.
+    The values in a gap of a histogram count as tied. That is off by no more than the gap's share of the goods or
+    of the bads, whichever is smaller, so gaps are split until that share is small enough in all of them.
     """
-    shares = np.linspace(0, 1, FENCES + 1).tolist()
-    quantiles = rows.where(f"{quoted(label)} = 1").approxQuantile(list(features), shares, FENCE_ERROR)
-    fences = [np.unique(values) for values in quantiles]
-    cells = 2 * len(shares) + 1
 
-    def count(block: np.ndarray) -> np.ndarray:
-        labels, histograms = block[:, 0].astype(int), []
-        for values, posts in zip(block[:, 1:].T, fences):
-            below = np.searchsorted(posts, values)
-            cell = 2 * below + (np.append(posts, np.nan)[below] == values)
-            histograms.append(np.bincount(labels * cells + cell, minlength=2 * cells))
-        return np.concatenate(histograms)
+    def focus(histogram: Histogram) -> np.ndarray:
+        goods, bads = histogram.goods, histogram.bads
+        marks = (goods > max_error * goods.sum()) & (bads > max_error * bads.sum())
+        marks[1::2] = True
+        return marks
 
-    counted = sum_over(rows.selectExpr(*map(quoted, [label, *features])), count)
-    shape, results = (len(features), 2, cells), []
-    for feature, (goods, bads) in zip(features, np.zeros(shape) if counted is None else counted.reshape(shape)):
+    results = []
+    for feature, histogram in label_histograms(rows, features, label, focus).items():
+        goods, bads = histogram.goods, histogram.bads
         n_good, n_bad, ks, ar = int(goods.sum()), int(bads.sum()), None, None
         if n_good and n_bad:
             goods, bads = goods / n_good, bads / n_bad

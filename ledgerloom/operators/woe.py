@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 
 from ledgerloom.functions.numbers import ratio
-from ledgerloom.functions.syntax import literals, quoted
-from ledgerloom.operators.binning import NO_BIN, BinRule, bin_of, feature_name, label_counts
+from ledgerloom.functions.syntax import literals, names, quoted
+from ledgerloom.operators.binning import NO_BIN, BinRule, bin_of
+from ledgerloom.operators.per_key import summarise
 
 # Added to both counts of a bin that lacks goods or bads, which keeps its weight finite.
 SMOOTHING = 0.5
@@ -25,14 +26,15 @@ def woe_table(bins: DataFrame, features: Sequence[str], label: str = "label") ->
     def share(count: str) -> str:
         return ratio(f"{count} + IF(smoothed, {SMOOTHING}D, 0D)", f"sum({count}) {whole_feature}")
 
+    cells = bins.selectExpr(f"{quoted(label)} AS label", f"posexplode(array({names(features)})) AS (feature_no, bin)")
     return (
-        label_counts(bins, features, label)
+        summarise(cells, ["feature_no", "bin"], n_good="sum(1 - label)", n_bad="sum(label)")
         .selectExpr("*", "n_good = 0 OR n_bad = 0 AS smoothed")
         .selectExpr("*", f"{share('n_good')} AS good_share", f"{share('n_bad')} AS bad_share")
         .selectExpr("*", "ln(good_share / bad_share) AS woe")
         .selectExpr(
-            feature_name(features),
-            "value AS bin",
+            f"array({literals(features)})[feature_no] AS feature",
+            "bin",
             "n_good",
             "n_bad",
             "smoothed",
@@ -68,9 +70,17 @@ class WoeEncoding:
     def encode(self, bins: DataFrame, suffix: str = "") -> DataFrame:
         """Replace bin numbers by their weights. The weights are constants in the plan, so nothing is joined."""
 
-        def weight(feature: str) -> str:
+        def weights_of(feature: str) -> str:
             numbers = range(NO_BIN, max(self.bins[feature], default=NO_BIN) + 1)
-            weights = literals(self.woe(feature, number) for number in numbers)
-            return f"coalesce(get(array({weights}), {quoted(feature)} + {-NO_BIN}), 0D) AS {quoted(feature + suffix)}"
-
-        return bins.selectExpr(*(weight(column) if column in self.bins else quoted(column) for column in bins.columns))
+            return f"array({literals(self.woe(feature, number) for number in numbers)})"
+
+        columns = bins.columns
+        features = [column for column in columns if column in self.bins]
+        if not features:
+            return bins
+        looked_up = f"""zip_with(
+            array({names(features)}), array({", ".join(map(weights_of, features))}),
+            (bin, weights) -> coalesce(get(weights, bin + {-NO_BIN}), 0D))"""
+        return bins.selectExpr("*", f"{looked_up} AS _woe").selectExpr(
+            *(f"_woe[{features.index(c)}] AS {quoted(c + suffix)}" if c in features else quoted(c) for c in columns)
+        )

@@ -22,6 +22,7 @@ _IN_ORDER = "OVER (PARTITION BY code, indicator ORDER BY trade_no)"
 _DAY_RETURN = relative_change("day.price_f", "day.previous_price")
 _DRAWDOWN = ratio("day.peak - day.price_f", "day.peak")
 _WORST_DRAWDOWN = f"array_max(transform(held, day -> {_DRAWDOWN}))"
+_SHARPE = finite(ratio(f"annual_r - {RISK_FREE_RATE}D", "vol_r"))
 
 
 def _or_nan(value: str) -> str:
@@ -65,7 +66,7 @@ def leaderboard(trades: DataFrame) -> DataFrame:
     )
 
 
-def with_trade_figures(trades: DataFrame) -> DataFrame:
+def _with_trade_figures(trades: DataFrame) -> DataFrame:
     """Reduce each trade's held days to ``profit_r``, annualised volatility ``vol_r`` and ``worst_drawdown``."""
     spread = "aggregate(returns, 0D, (total, r) -> total + (r - mean_return) * (r - mean_return))"
     return (
@@ -84,6 +85,24 @@ def with_trade_figures(trades: DataFrame) -> DataFrame:
     )
 
 
+def trade_risk(trades: DataFrame) -> DataFrame:
+    """Each closed trade judged on its own days: annualised return, Sharpe ratio and worst fall from a peak."""
+    return (
+        _with_trade_figures(trades.where("exit_date IS NOT NULL"))
+        .selectExpr("*", f"{_annualised('profit_r', 'rows_held')} AS annual_r")
+        .selectExpr(
+            *_SERIES,
+            "trade_no",
+            "rows_held",
+            "profit_r",
+            "annual_r",
+            "vol_r",
+            f"{_SHARPE} AS sharpe_r",
+            "worst_drawdown",
+        )
+    )
+
+
 def trade_log(trades: DataFrame) -> DataFrame:
     """One line per entry and per exit, with the series' capital and its figures over all trades so far.
 
@@ -93,7 +112,7 @@ def trade_log(trades: DataFrame) -> DataFrame:
     so_far = Window.partitionBy(_SERIES).orderBy("trade_no")
     stake_return = _or_nan("profit_r * entry_capital")
     closing = (
-        with_trade_figures(trades)
+        _with_trade_figures(trades)
         .withColumn("growth", F.product(F.expr(_or_nan(ratio("exit_price", "entry_price")))).over(so_far))
         .selectExpr("*", f"first_value(unadjusted_entry_price) {_IN_ORDER} AS first_capital")
         .selectExpr("*", f"first_capital * lag(growth, 1, 1D) {_IN_ORDER} AS entry_capital")
@@ -107,7 +126,7 @@ def trade_log(trades: DataFrame) -> DataFrame:
         .selectExpr("*", f"{_annualised('profit_r', 'days_held')} AS annual_r")
         .selectExpr(
             "*",
-            f"{finite(ratio(f'annual_r - {RISK_FREE_RATE}D', 'vol_r'))} AS sharpe_r",
+            f"{_SHARPE} AS sharpe_r",
             f"IF(losses = 0, 0, {finite(ratio('-gains', finite('losses')))}) AS gain_loss_r",
             f"{finite(relative_change('exit_high', 'exit_low'))} AS max_drawdown_r",
         )

@@ -53,6 +53,11 @@ def holding_daily_returns(spark: SparkSession, folder: str) -> DataFrame:
     return performance.daily_returns(fair_value.trades(_lines(spark, folder), held_days=True))
 
 
+def fair_value_trade_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Each closed fair-value trade's own annualised return, Sharpe ratio and peak-to-trough drawdown."""
+    return performance.trade_risk(fair_value.trades(_lines(spark, folder), held_days=True))
+
+
 def indicator_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Each code's fair-value indicators, ranked by how their backtests did."""
     return performance.leaderboard(fair_value.trades(_lines(spark, folder), held_days=True))

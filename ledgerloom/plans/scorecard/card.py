@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.syntax import literal
 from ledgerloom.operators.woe import WoeEncoding
-from ledgerloom.plans.scorecard.features import DEFINITIONS, HAS_ALL_MONTHS, HAS_LIMIT, account_features
+from ledgerloom.plans.scorecard.features import HAS_ALL_MONTHS, HAS_LIMIT, account_features, derive
 from ledgerloom.sources.tables import report_frame
 from ledgerloom.sources.versioned_table import VersionedTable, store
 
@@ -109,8 +109,9 @@ class Scorecard:
             WHEN ({HAS_LIMIT}) IS NOT TRUE THEN 'bad_limit'
             WHEN {HAS_ALL_MONTHS} THEN 'scored'
             ELSE 'missing_months' END"""
-        return (
-            accounts.selectExpr("* EXCEPT (loan_amount)", "nullif(loan_amount, 0) AS loan_amount", f"{status} AS status")
-            .selectExpr("account_id", "status", *(f"{DEFINITIONS[name]} AS {name}" for name in self.features))
-            .selectExpr("account_id", "status", f"IF(status = 'scored', {points(self.log_odds())}, NULL) AS score")
+        judged = accounts.selectExpr(
+            "* EXCEPT (loan_amount)", "nullif(loan_amount, 0) AS loan_amount", f"{status} AS status"
+        )
+        return derive(judged, ["account_id", "status"], self.features).selectExpr(
+            "account_id", "status", f"IF(status = 'scored', {points(self.log_odds())}, NULL) AS score"
         )

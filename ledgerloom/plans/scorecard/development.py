@@ -34,8 +34,8 @@ def monotone_cuts(sample: DataFrame, features: Sequence[str]) -> dict[str, list[
 
     Features with few values go the same way, which merges their rare and out-of-order categories.
     """
-    bins = chi_merge(starting_bins(sample, features), monotone=True).where("upper_cut IS NOT NULL").collect()
-    return {feature: sorted(row.upper_cut for row in bins if row.feature == feature) for feature in features}
+    merged = {name: chi_merge(start.bins, monotone=True)[1] for name, start in starting_bins(sample, features).items()}
+    return {name: [part.largest for part in bins[:-1]] for name, bins in merged.items()}
 
 
 def build_scorecard(spark: SparkSession, account_folder: str, model_folder: str) -> DataFrame:

@@ -26,10 +26,6 @@ def _sample(spark: SparkSession, folder: str) -> DataFrame:
     return labelled(account_features(_accounts(spark, folder)))
 
 
-def _numerical_starting_bins(spark: SparkSession, folder: str) -> DataFrame:
-    return binning.starting_bins(_sample(spark, folder), FEATURES).where(f"n_values > {binning.MAX_CATEGORIES}")
-
-
 def _study(spark: SparkSession, folder: str) -> AbstractContextManager[Study]:
     return study_of(labelled(standard_card.binned_accounts(_accounts(spark, folder))), FEATURES)
 
@@ -74,6 +70,11 @@ def feature_screening(spark: SparkSession, folder: str) -> DataFrame:
     return categories.screen_features(_sample(spark, folder), FEATURES)
 
 
+def merged_category_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the analyst's merges of rare categories give large enough groups with monotone bad rates."""
+    return standard_card.merge_check(_accounts(spark, folder))
+
+
 def feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """The Pearson correlation of every two features."""
     moments = Moments.of(behaviour_features(spark, folder), FEATURES)
@@ -83,19 +84,19 @@ def feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_percentile_cuts(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated percentiles of the ratio features, as candidate cut points."""
-    percentiles = approximate_percentiles(behaviour_features(spark, folder), list(RATIO_FEATURES), range(1, 100))
+    ratios = list(RATIO_FEATURES)
+    percentiles = approximate_percentiles(account_features(_accounts(spark, folder), ratios), ratios, range(1, 100))
     return percentiles.selectExpr("column_name AS feature", "percent", "estimate AS cut_value")
 
 
 def chimerge_bins(spark: SparkSession, folder: str) -> DataFrame:
     """Each numerical feature in at most five bins of at least 5%, by chi-square merging."""
-    return binning.chi_merge(_numerical_starting_bins(spark, folder)).drop("max_bins")
+    return binning.numerical_bins(_sample(spark, folder), FEATURES).drop("max_bins", "bad_rate")
 
 
 def monotone_bins(spark: SparkSession, folder: str) -> DataFrame:
     """Each numerical feature in as many chi-square bins as leave its bad rate monotone."""
-    bins = binning.chi_merge(_numerical_starting_bins(spark, folder), monotone=True)
-    return bins.selectExpr("*", "n_bad / (n_good + n_bad) AS bad_rate")
+    return binning.numerical_bins(_sample(spark, folder), FEATURES, monotone=True)
 
 
 def feature_woe_table(

@@ -19,7 +19,7 @@ def with_split(accounts: DataFrame, train_share: float = TRAIN_SHARE, seed: int
 
 def split_table(spark: SparkSession, path: str) -> VersionedTable:
     """The two sets on disk, each in its own partition."""
-    return VersionedTable(spark, path, "split")
+    return VersionedTable(spark, path, "split", rebalance=False)
 
 
 def freeze_split(accounts: DataFrame, path: str) -> VersionedTable:

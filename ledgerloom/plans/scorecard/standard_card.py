@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from ledgerloom.operators.binning import BinRule
-from ledgerloom.operators.woe import WoeEncoding, binned
+from ledgerloom.operators.woe import WoeEncoding, binned, woe_table
 from ledgerloom.plans.scorecard.card import Scorecard
 from ledgerloom.plans.scorecard.features import FEATURES, account_features, labelled
 
@@ -20,6 +20,16 @@ COUNT_CUTS = {
 RATIO_CUTS = (0.2, 0.4, 0.6, 0.8)
 ANALYST_CUTS = {feature: COUNT_CUTS.get(feature.rpartition("_")[0], RATIO_CUTS) for feature in FEATURES}
 
+# How the analyst merges the rare or out-of-order values of the categorical features.
+MERGED_CATEGORIES = {
+    "max_delq_1m": ("==0", "==1", ">=2"),
+    "max_delq_3m": ("==0", "==1", ">=2"),
+    "max_delq_6m": ("==0", "==1", ">=2"),
+    "m1_freq_3m": ("==0", ">=1"),
+    "m2_freq_3m": ("==0", ">=1"),
+    "m2_freq_12m": ("==0", ">=1"),
+}
+
 # The approved logistic model, on the features' weights of evidence.
 APPROVED_INTERCEPT = -1.800796
 APPROVED_COEFFICIENTS = {
@@ -43,6 +53,26 @@ def binned_accounts(accounts: DataFrame, rules: Mapping[str, BinRule] = ANALYST_
     return binned(account_features(accounts, list(rules)), rules)
 
 
+def merge_check(accounts: DataFrame, rules: Mapping[str, BinRule] = MERGED_CATEGORIES) -> DataFrame:
+    """Each merged group's share, bad rate and weight of evidence, and whether its feature is monotone now."""
+    feature = "OVER (PARTITION BY feature)"
+    return (
+        woe_table(labelled(binned_accounts(accounts, rules)), list(rules))
+        .selectExpr("*", "n_good + n_bad AS accounts", "n_bad / (n_good + n_bad) AS bad_rate")
+        .selectExpr("*", "bad_rate - lag(bad_rate) OVER (PARTITION BY feature ORDER BY bin) AS step")
+        .selectExpr(
+            "feature",
+            "bin",
+            "accounts",
+            f"accounts / sum(accounts) {feature} AS share",
+            "bad_rate",
+            f"coalesce(min(step) {feature} >= 0 OR max(step) {feature} <= 0, true) AS is_monotone",
+            "woe",
+            "iv",
+        )
+    )
+
+
 def woe_accounts(accounts: DataFrame, rules: Mapping[str, BinRule] = ANALYST_CUTS) -> DataFrame:
     """Every usable account in weights of evidence, which are learnt from the labelled ones."""
     bins = binned_accounts(accounts, rules)

@@ -18,6 +18,7 @@ from ledgerloom.workspace import cached, materialize
 
 MAX_INFLATION = 10
 SMALLEST_REPORTED_P_VALUE = 1e-12
+_ACCOUNTS_PER_TASK = 8000
 
 
 def reported_p_value(fit: LogitFit, term: str) -> float:
@@ -42,8 +43,11 @@ class Study:
     @cached_property
     def patterns(self) -> DataFrame:
         counted = summarise(self._bins, self.kept, n_good="count_if(label = 0)", n_bad="count_if(label = 1)")
-        # A fixed row order makes floating-point sums, and with them the trees' ties, come out the same every time.
-        return materialize(self.encoding.encode(counted.sortWithinPartitions(counted.columns)))
+        # Hundreds of passes follow, so use as many cores as the patterns can keep busy. A fixed layout also makes
+        # floating-point sums, and with them the trees' ties, come out the same every time.
+        cores = counted.sparkSession.sparkContext.defaultParallelism
+        spread = counted.repartition(min(cores, self.moments.count // _ACCOUNTS_PER_TASK + 1), *counted.columns)
+        return materialize(self.encoding.encode(spread.sortWithinPartitions(counted.columns)))
 
     @cached_property
     def logit(self) -> LogitData:

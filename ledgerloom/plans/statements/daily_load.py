@@ -10,9 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.functions.securities import code_of_file
 from ledgerloom.functions.syntax import literal
-from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.per_key import summarise
 from ledgerloom.plans.statements.audit import audit_folder, audit_lines
 from ledgerloom.plans.statements.documents import current_documents, statement_rows
@@ -21,6 +19,9 @@ from ledgerloom.plans.statements.replies import quarterly_rows
 from ledgerloom.plans.statements.vendor_fields import QUARTER_KEY
 from ledgerloom.sources.versioned_table import VersionedTable, keep_latest
 
+# The tables that decide what is due, in the order in which the loads take them.
+CALENDAR_TABLES = ("disclosure_calendar", "stock", "daily_bars")
+
 _BACKLOG_KEY = ["feed", *QUARTER_KEY, "period"]
 
 
@@ -70,7 +71,8 @@ def load_indicators(
     """Load every due quarter whose three indicator calls have landed, and return the stored table."""
 
     def landed(waiting: DataFrame) -> DataFrame:
-        return quarterly_rows(lookup(replies, waiting, QUARTER_KEY, "left_semi"))
+        # Catalyst moves this join down to the scan when the stored backlog is small enough to broadcast.
+        return quarterly_rows(replies).join(waiting, QUARTER_KEY, "left_semi")
 
     return _load(due_entries(calendar, stock, bars, today, [INDICATOR_FEED]), landed, today, folders)
 
@@ -81,9 +83,8 @@ def load_statements(
     """Load every due quarter that its code's current download covers, and return the stored table."""
 
     def landed(waiting: DataFrame) -> DataFrame:
-        named = documents.selectExpr("*", f"{code_of_file('file_name')} AS code")
-        wanted = lookup(named, waiting.select("code").distinct(), ["code"], "left_semi")
-        return statement_rows(current_documents(wanted)).drop("fetch_id").join(waiting, QUARTER_KEY, "left_semi")
+        current = current_documents(documents).join(waiting, "code", "left_semi")
+        return statement_rows(current).drop("fetch_id").join(waiting, QUARTER_KEY, "left_semi")
 
     return _load(due_entries(calendar, stock, bars, today, [STATEMENT_FEED]), landed, today, folders)
 

@@ -45,6 +45,16 @@ def due_entries(
     )
 
 
+def daily_workload(due: DataFrame, bars: DataFrame, today: date) -> DataFrame:
+    """For every day to catch up and each of its four open periods, how many entries each feed has, even none."""
+    days = bars.selectExpr("max(bar_date) + 1 AS first_day").where(f"first_day <= {literal(today)}")
+    periods = days.selectExpr(f"explode(sequence(first_day, {literal(today)})) AS due_date").selectExpr(
+        "due_date", f"explode({open_report_dates('due_date')}) AS report_date"
+    )
+    counts = {f"{feed}_due": f"count_if(feed = {literal(feed)})" for feed in PUBLICATION_LAG}
+    return summarise(periods.unionByName(due, allowMissingColumns=True), ["due_date", "report_date"], **counts)
+
+
 def due_list_folder(spark: SparkSession, path: str) -> AppendLog:
     """The CSV folders, one per feed and period, from which the fetchers take their work."""
     schema = "feed string, due_date date, code string, report_date date, period string"
@@ -60,7 +70,7 @@ def quote_lag(stock: DataFrame, bars: DataFrame, today: date) -> DataFrame:
         .selectExpr(
             "code",
             "table_mark",
-            f"datediff(greatest({literal(today)}, table_mark), table_mark) AS pending_days",
+            f"greatest(datediff({literal(today)}, table_mark), 0) AS pending_days",
             "last_bar_date",
             "last_close",
             "datediff(table_mark, last_bar_date) AS days_behind",

@@ -22,7 +22,7 @@ HEADLINE_COLUMNS = ("bps", "total_assets", "eps_ttm", "roe_ttm", "cfo_ttm")
 
 
 def _calendar_inputs(spark: SparkSession, folder: str) -> list[DataFrame]:
-    return [read_table(spark, folder, name) for name in ("disclosure_calendar", "stock", "daily_bars")]
+    return [read_table(spark, folder, name) for name in daily_load.CALENDAR_TABLES]
 
 
 def _replies(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,6 +52,12 @@ def disclosure_due_list(spark: SparkSession, folder: str, today: date = TODAY) -
     return work_lists.read()
 
 
+def catch_up_workload(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+    """How many fetches each missed day brings for each open report period, quiet days included."""
+    calendar, stock, bars = _calendar_inputs(spark, folder)
+    return due_dates.daily_workload(due_dates.due_entries(calendar, stock, bars, today), bars, today)
+
+
 def backlog_daily_quota(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """The day and slot in which the daily quota lets each due indicator fetch happen."""
     return quota.fetch_schedule(due_dates.due_entries(*_calendar_inputs(spark, folder), today, [INDICATOR_FEED]))

@@ -21,9 +21,13 @@ class FileFormat:
     def reader(self, spark: SparkSession, schema: str | StructType) -> DataFrameReader:
         return spark.read.format(self.name).schema(schema).options(**self.read_options)
 
-    def writer(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
-        """A writer for ``rows``. Partitioned output is rebalanced: few files per value, hot values split."""
-        if partition_by:
+    def writer(self, rows: DataFrame, partition_by: Sequence[str] = (), rebalance: bool = True) -> DataFrameWriter:
+        """A writer for ``rows``.
+
+        Partitioned output is rebalanced, which makes few files per value and splits hot values. With only a
+        couple of values that shuffle is better left out.
+        """
+        if partition_by and rebalance:
             rows = rows.hint("rebalance", *partition_by)
         return rows.write.format(self.name).options(**self.write_options).partitionBy(*partition_by)
 
@@ -33,7 +37,9 @@ class FileFormat:
 
 PARQUET = FileFormat("parquet")
 
-JSON_LINES = FileFormat("json").with_options(timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+JSON_LINES = FileFormat("json").with_options(timestampFormat=_MICROSECONDS)
 
 CSV = FileFormat(
     "csv",
@@ -41,7 +47,7 @@ CSV = FileFormat(
     read_options={"multiLine": True, "nullValue": "\uffff"},
     # A file with quoted line breaks is read by one task, so no file may grow large.
     write_options={"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "maxRecordsPerFile": 1_000_000},
-).with_options(header=True, escape='"')
+).with_options(header=True, escape='"', timestampFormat=_MICROSECONDS)
 
 GB2312_CSV = CSV.with_options(encoding="GB2312")
 

@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,6 +17,8 @@ VERSION = "version"
 _MANIFEST = "_manifest.json"
 
 Merge = Callable[[DataFrame], DataFrame]
+# The live data folders, each with how often its rows have been folded.
+Folders = dict[str, int]
 
 
 def keep_latest(key: Sequence[str], order: Sequence[str] = (VERSION,)) -> Merge:
@@ -39,7 +42,8 @@ class VersionedTable:
     partition_by: str | None = None
     merge: Merge | None = None
     file_format: FileFormat = PARQUET
-    max_pending_upserts: int = 8
+    rebalance: bool = True
+    fold_every: int = 8
 
     def exists(self) -> bool:
         return self._manifest()["schema"] is not None
@@ -54,29 +58,33 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from :meth:`read`."""
-        self._commit(rows, kept=[])
+        self._commit(rows, kept={})
 
     def replace_partition(self, rows: DataFrame, value: object) -> None:
         """Swap one partition for the part of ``rows`` that belongs to it, even if that is nothing."""
-        kept = [folder for folder in self._manifest()["folders"] if not self._is_among(folder, {value})]
+        kept = {f: folds for f, folds in self._manifest()["folders"].items() if not self._is_among(f, {value})}
         self._commit(rows.where(rows[self.partition_by].eqNullSafe(value)), kept)
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
         """Merge in ``rows``, which must already be at the table's grain.
 
-        Only the new rows are written, and reads apply ``merge``. A partition is rewritten in merged form once it
-        has gathered enough upserts, so the cost of a change follows its size rather than the table's. If ``batch``
-        names the change that was committed last, nothing happens: that makes a replayed micro-batch harmless
-        even where ``merge`` adds counts.
+        Only the new rows are written, and reads apply ``merge``. Whenever a partition has ``fold_every`` folders
+        that were folded equally often, they are folded into one, so old data is rarely written again.
+
+        If ``batch`` names the change that was committed last, nothing happens. That makes a replayed micro-batch
+        harmless even where ``merge`` adds counts.
         """
         manifest = self._manifest()
         if batch is not None and batch == manifest["batch"]:
             return
         folders = self._commit(rows, manifest["folders"], batch)
-        pending = Counter(map(_partition_of, folders))
-        crowded = {folder for folder in folders if pending[_partition_of(folder)] > self.max_pending_upserts}
-        if crowded:
-            self._commit(self._load(sorted(crowded), rows.schema), [f for f in folders if f not in crowded], batch)
+        for level in count():
+            peers = Counter(_partition_of(f) for f, folds in folders.items() if folds == level)
+            ripe = [f for f, folds in folders.items() if folds <= level and peers[_partition_of(f)] >= self.fold_every]
+            if not ripe:
+                return
+            kept = {f: folds for f, folds in folders.items() if f not in ripe}
+            folders = self._commit(self._load(ripe, rows.schema), kept, batch, folds=level + 1)
 
     def unused_folders(self) -> list[str]:
         """Older version folders that hold no live data."""
@@ -94,12 +102,18 @@ class VersionedTable:
             rows = self.merge(rows)
         return rows.select(schema.names)
 
-    def _commit(self, rows: DataFrame, kept: list[str], batch: str | None = None) -> list[str]:
+    def _commit(self, rows: DataFrame, kept: Folders, batch: str | None = None, folds: int = 0) -> Folders:
+        if VERSION in rows.columns:
+            raise ValueError(f"A versioned table cannot have a column named {VERSION!r}")
+        if any(_partition_of(folder).partition("=")[0] != (self.partition_by or "") for folder in kept):
+            raise ValueError(f"{self.path} is not partitioned by {self.partition_by}")
         number = max(self._versions(), default=0) + 1
         name = f"{VERSION}={number}"
-        self.file_format.writer(rows, [self.partition_by] if self.partition_by else []).save(f"{self.path}/{name}")
+        writer = self.file_format.writer(rows, [self.partition_by] if self.partition_by else [], self.rebalance)
+        writer.save(f"{self.path}/{name}")
         root = Folder(self.spark, self.path)
-        folders = kept + ([f"{name}/{child}" for child in root.children(name)] if self.partition_by else [name])
+        written = [f"{name}/{child}" for child in root.children(name)] if self.partition_by else [name]
+        folders = kept | dict.fromkeys(written, folds)
         manifest = {"version": number, "batch": batch, "schema": rows.schema.jsonValue(), "folders": folders}
         root.publish_text(f"{name}/{_MANIFEST}", json.dumps(manifest))
         return folders
@@ -113,7 +127,7 @@ class VersionedTable:
         for number in reversed(self._versions()):
             if root.has(name := f"{VERSION}={number}/{_MANIFEST}"):
                 return json.loads(root.read_text(name))
-        return {"version": 0, "batch": None, "schema": None, "folders": []}
+        return {"version": 0, "batch": None, "schema": None, "folders": {}}
 
     def _is_among(self, folder: str, partitions: set) -> bool:
         return is_partition_folder(_partition_of(folder), self.partition_by, partitions)

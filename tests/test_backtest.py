@@ -162,6 +162,20 @@ def test_trade_log(spark, market):
     assert_same_rows(queries.fair_value_backtest(spark, market), expected)
 
 
+def test_trade_risk(spark, market):
+    expected = []
+    for trades, _ in simulate(market):
+        for trade in (trade for trade in trades if trade["exit_date"]):
+            _, alone = logged([trade])
+            drawdowns = [day["drawdown"] for day in held_days(trade) if day["drawdown"] is not None]
+            expected.append(
+                {name: trade[name] for name in ("code", "indicator", "trade_no", "rows_held")}
+                | {name: alone[name] for name in ("profit_r", "annual_r", "vol_r", "sharpe_r")}
+                | {"worst_drawdown": max(drawdowns, default=None)}
+            )
+    assert_same_rows(queries.fair_value_trade_risk(spark, market), expected)
+
+
 def test_leaderboard(spark, market):
     boards = defaultdict(list)
     for trades, state in simulate(market):
