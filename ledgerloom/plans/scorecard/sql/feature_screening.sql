@@ -3,12 +3,16 @@ WITH features AS (
     FROM unnest(['max_delq', 'm0_freq', 'm1_freq', 'm2_freq', 'increase_urate', 'max_urate', 'avg_urate', 'max_pay',
                  'min_pay', 'avg_pay']) kinds(kind), unnest([1, 3, 6, 12]) lengths(n)
     WHERE (kind, n) <> ('increase_urate', 1)
+), numerical AS (
+    SELECT feature FROM ${feature_values} WHERE label IN (0, 1) GROUP BY feature HAVING count(DISTINCT x) > 5
 ), categorical AS (
-    SELECT feature, count(*)::INT AS n_values,
-           list(bad_rate ORDER BY feature_value) IN (list(bad_rate ORDER BY bad_rate),
-                                                     list(bad_rate ORDER BY bad_rate DESC)) AS is_monotone,
+    SELECT feature, count(feature_value)::INT AS n_values,
+           n_values = 0 OR list(bad_rate ORDER BY feature_value) IN (list(bad_rate ORDER BY bad_rate),
+                                                                     list(bad_rate ORDER BY bad_rate DESC))
+               AS is_monotone,
            min(share) AS min_share, max(share) AS max_share
-    FROM ${categorical_bad_rates}
+    FROM features LEFT JOIN ${categorical_bad_rates} USING (feature)
+    WHERE feature NOT IN (SELECT feature FROM numerical)
     GROUP BY feature
 )
 SELECT feature, CASE WHEN n_values IS NULL THEN 'numerical' ELSE 'categorical' END AS kind,
