@@ -89,9 +89,9 @@ def backtest_pools(
     return store(pools.backtest(*inputs, indicator, cash), output)
 
 
-def segment_customers(spark: SparkSession, export: str, output: str, segments: int = segmentation.SEGMENTS) -> DataFrame:
-    """Segment the customers in a folder of GB2312 loan exports."""
-    return segmentation.run_segmentation(spark, export, output, segments)
+def segment_customers(spark: SparkSession, export: str, output: str, k: int = segmentation.SEGMENTS) -> DataFrame:
+    """Group the customers in a folder of GB2312 loan exports into --k segments."""
+    return segmentation.run_segmentation(spark, export, output, k)
 
 
 def build_scorecard(spark: SparkSession, accounts: str, model: str) -> DataFrame:

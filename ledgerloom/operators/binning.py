@@ -1,14 +1,14 @@
 """Putting values into bins: by given rules, and by chi-square merging against a 0/1 label."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.syntax import literal, literals, quoted
+from ledgerloom.functions.syntax import literal, quoted
 from ledgerloom.operators.histograms import Histogram, label_histograms
 from ledgerloom.sources.tables import report_frame
 
@@ -24,15 +24,25 @@ BinRule = Sequence[float] | Sequence[str]
 _CONDITION = re.compile(r"\s*(==|!=|<=|>=|<|>)(.+)")
 
 
-def bin_of(column: str, rule: BinRule) -> str:
-    """SQL for a value's bin: how many cuts lie strictly below it, or the first condition it meets, else ``NO_BIN``."""
-    value = quoted(column)
+def binned(rows: DataFrame, rules: Mapping[str, BinRule]) -> DataFrame:
+    """Replace each column that has a rule by the number of its bin.
+
+    That is the number of cuts strictly below the value, or the first condition it meets, or else ``NO_BIN``.
+    """
+    position = {column: number for number, column in enumerate(rules)}
+    found = ", ".join(_bin_of(quoted(column), rule) for column, rule in rules.items())
+    # A lambda keeps this step out of whole-stage code, where it would be too long for the JIT compiler.
+    return rows.selectExpr("*", f"transform(array({found}), bin -> coalesce(bin, {NO_BIN})) AS _bins").selectExpr(
+        *(f"_bins[{position[c]}] AS {quoted(c)}" if c in position else quoted(c) for c in rows.columns)
+    )
+
+
+def _bin_of(value: str, rule: BinRule) -> str:
     if any(isinstance(part, str) for part in rule):
-        branches = (f"WHEN {value} {_comparison(condition)} THEN {number}" for number, condition in enumerate(rule))
-        return f"CASE {' '.join(branches)} ELSE {NO_BIN} END"
-    # Spelt out as CASE for dozens of features, this would generate a method too long for the JIT compiler.
-    cuts = f"CAST(array({literals(map(float, rule))}) AS array<double>)"
-    return f"IF({value} IS NULL, {NO_BIN}, size(filter({cuts}, _cut -> _cut < {value})))"
+        tests = [f"{value} {_comparison(condition)}" for condition in rule]
+    else:
+        tests = [*(f"{value} <= {literal(cut)}" for cut in sorted(rule)), f"{value} IS NOT NULL"]
+    return f"CASE {' '.join(f'WHEN {test} THEN {number}' for number, test in enumerate(tests))} END"
 
 
 def _comparison(condition: str) -> str:

@@ -17,7 +17,8 @@ _CLASS_ORDER = ["number", "class_value"]
 
 def min_max_scaled(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Map each of ``columns`` onto 0 to 1. A constant column becomes 0 and nulls stay null. Reads ``rows`` twice."""
-    ranges = rows.selectExpr(*(f"array(double(min({c})), double(max({c}))) AS {c}" for c in map(quoted, columns))).first()
+    extremes = (f"array(double(min({c})), double(max({c}))) AS {c}" for c in map(quoted, columns))
+    ranges = rows.selectExpr(*extremes).first()
 
     def scaled(column: str) -> str:
         low, high = ranges[column]

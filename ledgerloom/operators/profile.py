@@ -19,8 +19,10 @@ def profile(rows: DataFrame, identifiers: Sequence[str] = ()) -> DataFrame:
     """Per column its type, its missing values and, for numbers that are not ``identifiers``, a summary."""
     columns = []
     for field in rows.schema:
-        column, is_measure = quoted(field.name), isinstance(field.dataType, NumericType) and field.name not in identifiers
-        summaries = (f"double({f'{fn}({column})' if is_measure else 'NULL'}) AS {name}" for name, fn in _SUMMARIES.items())
+        column = quoted(field.name)
+        is_measure = isinstance(field.dataType, NumericType) and field.name not in identifiers
+        values = {name: f"{function}({column})" if is_measure else "NULL" for name, function in _SUMMARIES.items()}
+        summaries = (f"double({value}) AS {name}" for name, value in values.items())
         columns.append(
             f"struct({literal(field.name)} AS column_name, {literal(field.dataType.simpleString())} AS data_type, "
             f"count(*) AS row_count, count({column}) AS non_null, {', '.join(summaries)})"

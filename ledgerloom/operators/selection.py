@@ -55,7 +55,8 @@ def prune(encoding: WoeEncoding, moments: Moments) -> list[Verdict]:
 def boosted_trees(patterns: DataFrame, features: Sequence[str]) -> GBTClassificationModel:
     """Gradient-boosted trees on distinct feature patterns, weighted by their counts ``n_good`` and ``n_bad``."""
     ensure_checkpoint_folder(patterns.sparkSession)
-    examples = _with_vector(patterns, features).selectExpr("features", "stack(2, 0, n_good, 1, n_bad) AS (label, weight)")
+    by_class = "stack(2, 0, n_good, 1, n_bad) AS (label, weight)"
+    examples = _with_vector(patterns, features).selectExpr("features", by_class)
     return GBTClassifier(weightCol="weight", **BOOSTING).fit(examples.where("weight > 0"))
 
 

@@ -7,20 +7,15 @@ from pyspark.sql import DataFrame, Row
 
 from ledgerloom.functions.numbers import ratio
 from ledgerloom.functions.syntax import literals, names, quoted
-from ledgerloom.operators.binning import NO_BIN, BinRule, bin_of
+from ledgerloom.operators.binning import NO_BIN
 from ledgerloom.operators.per_key import summarise
 
 # Added to both counts of a bin that lacks goods or bads, which keeps its weight finite.
 SMOOTHING = 0.5
 
 
-def binned(rows: DataFrame, rules: Mapping[str, BinRule]) -> DataFrame:
-    """Replace each feature that has a rule by the number of its bin."""
-    return rows.selectExpr(*(f"{bin_of(c, rules[c])} AS {quoted(c)}" if c in rules else quoted(c) for c in rows.columns))
-
-
 def woe_table(bins: DataFrame, features: Sequence[str], label: str = "label") -> DataFrame:
-    """Per feature and occupied bin of labelled, :func:`binned` rows: counts, ``woe`` and the feature's ``iv``."""
+    """Per feature and occupied bin of labelled, binned rows: counts, ``woe`` and the feature's ``iv``."""
     whole_feature = "OVER (PARTITION BY feature_no)"
 
     def share(count: str) -> str:

@@ -15,7 +15,8 @@ BY_DAY = "PARTITION BY code ORDER BY bar_date"
 
 def with_fair_value(bars: DataFrame, lines: DataFrame, indicator: str = DEFAULT_INDICATOR) -> DataFrame:
     """Give each bar the adjusted estimate of its day, null if the price files have none."""
-    fair = adjusted_prices(lines, [indicator]).selectExpr("code", "price_date AS bar_date", f"{indicator} AS fair_value")
+    estimates = adjusted_prices(lines, [indicator])
+    fair = estimates.selectExpr("code", "price_date AS bar_date", f"{indicator} AS fair_value")
     return bars.join(fair, ["code", "bar_date"], "left")
 
 

@@ -5,7 +5,8 @@ WITH RECURSIVE bars AS MATERIALIZED (
 ), smoothed AS (
     SELECT *, close_price AS ema FROM bars WHERE n = 1
     UNION ALL
-    SELECT b.*, s.ema + (b.close_price - s.ema) * 2 / 61 FROM smoothed s JOIN bars b ON b.code = s.code AND b.n = s.n + 1
+    SELECT b.*, s.ema + (b.close_price - s.ema) * 2 / 61
+    FROM smoothed s JOIN bars b ON b.code = s.code AND b.n = s.n + 1
 ), crossed AS (
     SELECT code, bar_date AS signal_date,
            CASE WHEN close_price - ema > 1e-9 AND lag(close_price - ema) OVER days < -1e-9 THEN 'buy'

@@ -87,7 +87,10 @@ def group_details(events: DataFrame) -> DataFrame:
 
 def member_changes(events: DataFrame) -> DataFrame:
     """The membership events, each with its distinct ``joiners`` and ``leavers``."""
-    lists = (f"coalesce(array_distinct(array_compact(member_change.{n})), array()) AS {n}" for n in ("joiners", "leavers"))
+    lists = (
+        f"coalesce(array_distinct(array_compact(member_change.{name})), array()) AS {name}"
+        for name in ("joiners", "leavers")
+    )
     changes = events.where(f"event_type = {protocol.MEMBER_CHANGE} AND member_change.group_id IS NOT NULL")
     return changes.selectExpr(*EVENT_ORDER, "member_change.group_id", *lists)
 

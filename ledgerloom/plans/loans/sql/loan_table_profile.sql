@@ -1,5 +1,6 @@
 WITH present AS (
-    UNPIVOT (SELECT count(COLUMNS(* EXCLUDE (line_no))) FROM loan_details) ON COLUMNS(*) INTO NAME column_name VALUE non_null
+    UNPIVOT (SELECT count(COLUMNS(* EXCLUDE (line_no))) FROM loan_details)
+    ON COLUMNS(*) INTO NAME column_name VALUE non_null
 ), numbers AS (
     UNPIVOT (SELECT COLUMNS(['loan_term', 'loan_amt', 'undisbursed_amt', 'interest_rate', 'repay_way', 'pay_way',
                              'interest_payment', 'marriage', 'edu_level', 'monthly_income', 'rural', 'credit_level',

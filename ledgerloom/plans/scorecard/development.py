@@ -4,10 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators.binning import chi_merge, starting_bins
+from ledgerloom.operators.binning import binned, chi_merge, starting_bins
 from ledgerloom.operators.logistic import INTERCEPT
 from ledgerloom.operators.separation import score_bands, separation
-from ledgerloom.operators.woe import binned
 from ledgerloom.plans.scorecard.card import Scorecard
 from ledgerloom.plans.scorecard.features import FEATURES, account_features, labelled
 from ledgerloom.plans.scorecard.split import TEST, TRAIN, freeze_split, split_table

@@ -109,7 +109,8 @@ def month_panel(accounts: DataFrame) -> DataFrame:
             f"array({months}) AS months",
             f"transform({spends}, spend -> IF({HAS_LIMIT}, spend / loan_amount, NULL)) AS urates",
         )
-        .selectExpr("*", "posexplode(months) AS (pos, month)")
+        # For a plain explode Catalyst would build the list twice, once just to see that it is not empty.
+        .selectExpr("*", "posexplode_outer(months) AS (pos, month)")
         .selectExpr(
             "account_id",
             "pos + 1 AS month_no",

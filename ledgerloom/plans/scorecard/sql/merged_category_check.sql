@@ -15,4 +15,5 @@ WITH merged AS (
                                            list(bad_rate ORDER BY bad_rate DESC)) AS is_monotone
     FROM merged GROUP BY feature
 )
-SELECT feature, bin, accounts, share, bad_rate, is_monotone, ln(g / b) AS woe, iv FROM merged JOIN checks USING (feature)
+SELECT feature, bin, accounts, share, bad_rate, is_monotone, ln(g / b) AS woe, iv
+FROM merged JOIN checks USING (feature)

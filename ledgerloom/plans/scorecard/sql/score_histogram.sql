@@ -1,5 +1,5 @@
 WITH span AS (
-    SELECT min(score) - (min(score) = max(score))::INT / 2 AS low, max(score) + (min(score) = max(score))::INT / 2 AS high
+    SELECT (min(score) = max(score))::INT / 2 AS margin, min(score) - margin AS low, max(score) + margin AS high
     FROM ${frozen_card_scores} HAVING count(*) > 0
 ), bands AS (
     SELECT i::INT AS band, low + (high - low) * i / 10 AS lower_score, low + (high - low) * (i + 1) / 10 AS upper_score

@@ -4,8 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.operators.binning import BinRule
-from ledgerloom.operators.woe import WoeEncoding, binned, woe_table
+from ledgerloom.operators.binning import BinRule, binned
+from ledgerloom.operators.woe import WoeEncoding, woe_table
 from ledgerloom.plans.scorecard.card import Scorecard
 from ledgerloom.plans.scorecard.features import FEATURES, account_features, labelled
 

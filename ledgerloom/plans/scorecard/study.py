@@ -94,7 +94,9 @@ class Study:
 
     def importance_report(self) -> DataFrame:
         """The kept features by their importance to the boosted trees, and how well those trees fit."""
-        auc = separation(selection.with_tree_score(self.patterns, self.trees, self.kept)).first().auc if self.kept else None
+        auc = None
+        if self.kept:
+            auc = separation(selection.with_tree_score(self.patterns, self.trees, self.kept)).first().auc
         rows = [
             (feature, importance, rank, rank <= selection.TAKEN_OUTRIGHT, auc)
             for rank, (feature, importance) in enumerate(self.importances.items(), start=1)

@@ -10,7 +10,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.functions.securities import code_of_file
 from ledgerloom.functions.syntax import literal
+from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.per_key import summarise
 from ledgerloom.plans.statements.audit import audit_folder, audit_lines
 from ledgerloom.plans.statements.documents import current_documents, statement_rows
@@ -71,8 +73,7 @@ def load_indicators(
     """Load every due quarter whose three indicator calls have landed, and return the stored table."""
 
     def landed(waiting: DataFrame) -> DataFrame:
-        # Catalyst moves this join down to the scan when the stored backlog is small enough to broadcast.
-        return quarterly_rows(replies).join(waiting, QUARTER_KEY, "left_semi")
+        return quarterly_rows(lookup(replies, waiting, QUARTER_KEY, "left_semi"))
 
     return _load(due_entries(calendar, stock, bars, today, [INDICATOR_FEED]), landed, today, folders)
 
@@ -83,7 +84,8 @@ def load_statements(
     """Load every due quarter that its code's current download covers, and return the stored table."""
 
     def landed(waiting: DataFrame) -> DataFrame:
-        current = current_documents(documents).join(waiting, "code", "left_semi")
+        named = documents.selectExpr("*", f"{code_of_file('file_name')} AS code")
+        current = current_documents(lookup(named, waiting.select("code"), ["code"], "left_semi"))
         return statement_rows(current).drop("fetch_id").join(waiting, QUARTER_KEY, "left_semi")
 
     return _load(due_entries(calendar, stock, bars, today, [STATEMENT_FEED]), landed, today, folders)

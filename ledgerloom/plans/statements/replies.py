@@ -54,7 +54,7 @@ def quarterly_rows(replies: DataFrame, columns: Sequence[str] = INDICATOR_COLUMN
 
 def call_values(replies: DataFrame, columns: Sequence[str] = INDICATOR_COLUMNS) -> DataFrame:
     """The valid replies with their values as ``texts`` in column order, so that the names need not be shuffled."""
-    by_call = " ".join(f"WHEN {number} THEN {_values_named(list(fields))}" for number, fields in _calls(columns).items())
+    by_call = " ".join(f"WHEN {call} THEN {_values_named(list(fields))}" for call, fields in _calls(columns).items())
     return valid_replies(replies).selectExpr(*CALL_KEY, *FETCH_ORDER, f"CASE call_no {by_call} END AS texts")
 
 

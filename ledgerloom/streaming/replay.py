@@ -51,7 +51,7 @@ class OrderedReplay:
         History is written last. If a stop comes before that, the rows count as new again; and once the memory
         has moved past them they count as late, which is slower but just as right.
         """
-        fresh = materialize(self.history.unseen(batch))
+        fresh = materialize(self.history.unseen(batch.select(self.history.columns)))
         rows, late_keys = self._with_their_past(fresh) if self._memory.exists() else (fresh, None)
         results, remembered = self.evaluate(rows)
 

@@ -25,7 +25,7 @@ def watch_crossovers(run: StreamRun, lines: DataFrame, indicator: str = DEFAULT_
     def handle(batch: DataFrame, _: str) -> None:
         first, last = batch.selectExpr("string(min(bar_date))", "string(max(bar_date))").first()
         priced = with_fair_value(trading_bars(batch), lines.where(F.col("price_date").between(first, last)), indicator)
-        signals.apply(priced.selectExpr("* EXCEPT (open_price)", "boolean(NULL) AS known_long", "year(bar_date) AS year"))
+        signals.apply(priced.selectExpr("*", "boolean(NULL) AS known_long", "year(bar_date) AS year"))
 
     run.process(signals=each_batch(run.read("daily_bars"), handle))
     return signals.results()
@@ -40,5 +40,7 @@ def _evaluate(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
     signals = notable.where("side IS NOT NULL").selectExpr(
         "code", "bar_date AS signal_date", "side", "close_price", "fair_value"
     )
-    last_bars = notable.where("is_last").selectExpr("code", "bar_date", "close_price", "fair_value", "is_long AS known_long")
+    last_bars = notable.where("is_last").selectExpr(
+        "code", "bar_date", "close_price", "fair_value", "is_long AS known_long"
+    )
     return signals, last_bars

@@ -54,7 +54,8 @@ def noisy_traffic(seed=5, size=420):
             + [(rng.choice([1, 1, 3, 10000, 34, None]), rng.choice(TEXTS)), (47, rng.choice([OPEN, SETTLE]))]
         )
         sender, to = rng.choice(
-            [(rng.choice(groups), "bot")] * 6 + [("bot", rng.choice(groups)), ("ann", None), ("x@chatroom.y", ""), (None, None)]
+            [(rng.choice(groups), "bot")] * 6
+            + [("bot", rng.choice(groups)), ("ann", None), ("x@chatroom.y", ""), (None, None)]
         )
         if text is not None and sender in groups and rng.random() < 0.95:
             text = f"{speaker}:\n{text}"
@@ -63,8 +64,14 @@ def noisy_traffic(seed=5, size=420):
 
     def contact():
         members = [None] + [{"member_id": rng.choice([*people, None]), "nickname": n} for n in ("Z", "é", "Z", None)]
-        row = {"contact_id": rng.choice([*groups, "ann", None]), "nickname": rng.choice(["n", None]), "sex": rng.randrange(3)}
-        return row | {"owner_id": rng.choice(["ann", None]), "member_count": rng.choice([2, None]), "members": some(members, 5)}
+        return {
+            "contact_id": rng.choice([*groups, "ann", None]),
+            "nickname": rng.choice(["n", None]),
+            "sex": rng.randrange(3),
+            "owner_id": rng.choice(["ann", None]),
+            "member_count": rng.choice([2, None]),
+            "members": some(members, 5),
+        }
 
     def moment():
         return START + timedelta(seconds=20 * rng.randrange(60), microseconds=rng.choice([0, 0, 1, 1999]))
@@ -103,7 +110,7 @@ def xml_values(text, *paths):
         for step in path.split("/"):
             if step.startswith("@"):
                 return next((node.getAttribute(step[1:]) for node in nodes if node.hasAttribute(step[1:])), None)
-            nodes = [child for node in nodes for child in node.childNodes if child.nodeName == step and child.attributes is not None]
+            nodes = [child for node in nodes for child in node.childNodes if child.nodeName == step]
         return nodes and "".join(child.data for child in nodes[0].childNodes)
 
     return (True, *(first(path) or None for path in paths))
@@ -122,7 +129,8 @@ def messages_in(folder, kind=None):
 def link_card_fields(folder):
     for message in messages_in(folder, "xml"):
         values = xml_values(message["body"], "msg/appmsg/type", "msg/appmsg/title", "msg/appmsg/url")
-        card = pick(message, "event_id", "pos", "from_id") | dict(zip(("well_formed", "card_type", "title", "url"), values))
+        card = pick(message, "event_id", "pos", "from_id")
+        card.update(zip(("well_formed", "card_type", "title", "url"), values))
         yield card | {"is_invitation": values[1:3] == ("5", "邀请你加入群聊") and card["url"] is not None}
 
 
@@ -139,7 +147,8 @@ def dice_rolls(folder):
         paths = ("msg/gameext/@type", "msg/gameext/@content", "msg/emoji/@fromusername")
         _, game, content, player = xml_values(message["body"], *paths)
         if message["group_id"] and game == "2" and player and re.fullmatch("[0-9]{1,9}", content or ""):
-            yield pick(message, "event_id", "pos", "received_at", "group_id") | {"player": player, "roll": int(content) - 3}
+            place = pick(message, "event_id", "pos", "received_at", "group_id")
+            yield place | {"player": player, "roll": int(content) - 3}
 
 
 def play(folder):
@@ -157,7 +166,7 @@ def play(folder):
         this_round = {"group_id": group, "round_no": game["round_no"]}
         if roll and roll["player"] not in game["rolls"]:
             game["rolls"][roll["player"]] = roll["roll"]
-            counted.append(this_round | {"player": roll["player"], "admin": game["admin"], "roll": roll["roll"]} | place)
+            counted.append(this_round | pick(roll | game, "player", "admin", "roll") | place)
         elif (message["member"], said) == (game["admin"], BEGIN):
             game.update(round_no=game["round_no"] + 1, rolls={})
         elif (message["member"], said) == (game["admin"], SETTLE) and game["rolls"]:
@@ -179,7 +188,8 @@ def dice_game_stream(folder):
 
 
 def dice_settlement_names(folder):
-    nicknames = {(m["group_id"], m["member_id"]): m["nickname"] for m in records(defined_rows("group_member_roster", folder))}
+    roster = records(defined_rows("group_member_roster", folder))
+    nicknames = {(member["group_id"], member["member_id"]): member["nickname"] for member in roster}
     settlements = defaultdict(lambda: {"ask": [], "answer": []})
     for row in dice_game_stream(folder):
         nickname = nicknames.get((row["group_id"], row["player"]))

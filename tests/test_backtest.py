@@ -37,7 +37,8 @@ def jumpy_market(spark, tmp_path_factory):
                 }
                 lines.append(line | estimates)
             bar = {"code": code, "bar_date": day, "paused": rng.random() < 0.1}
-            bar |= {name: rng.choice([None, 0.0] + [0.1, 2.0, 3.0, 4.5, 6.0] * 4) for name in ("open_price", "close_price")}
+            quotes = [None, 0.0] + [0.1, 2.0, 3.0, 4.5, 6.0] * 4
+            bar |= {"open_price": rng.choice(quotes), "close_price": rng.choice(quotes)}
             bars += [bar] * rng.choice([0, 1, 1, 1, 2])
     lists = [{"list_id": n % 7, "code": rng.choice([None, f"{rng.randrange(14):06}.SH"])} for n in range(60)]
     return write_tables(tmp_path_factory.mktemp("market"), price_fair=lines, daily_bars=bars, watch_lists=lists)
@@ -125,7 +126,8 @@ def logged(trades):
         losses += profit * capital if trade["stopped"] else 0
         capital *= over(exit_price, entry)
         annual = (1 + profit) ** (250 / days) - 1
-        volatility = math.sqrt(250) * statistics.stdev(returns) if len(returns) > 1 and None not in returns else math.nan
+        measurable = len(returns) > 1 and None not in returns
+        volatility = math.sqrt(250) * statistics.stdev(returns) if measurable else math.nan
         yield name | {
             "trade_type": "StopLoss" if trade["stopped"] else "Stopwin",
             "trade_date": trade["exit_date"],
@@ -274,7 +276,7 @@ def test_an_exit_can_be_both_a_profit_and_a_stop(spark):
 
 
 def test_a_new_rate_starts_the_day_after_its_date(spark):
-    fees = (commission(amount, "'buy'", f"DATE '{day}'") for amount, day in [("1e5", "2013-01-01"), ("1e5", "2013-01-02")])
+    fees = (commission("1e5", "'buy'", f"DATE '{day}'") for day in ("2013-01-01", "2013-01-02"))
     assert tuple(spark.sql(f"SELECT {', '.join(fees)}").first()) == pytest.approx((100, 30))
 
 

@@ -41,7 +41,8 @@ def test_daily_reach_is_close_to_the_true_counts(spark, request, tables):
         speaker = message["member"] if message["from_id"].endswith("@chatroom") else message["from_id"]
         days[message["received_at"].date()].append((message["from_id"], speaker))
     reach = records(queries.chat_daily_reach_approx(spark, folder))
-    assert {row["event_date"]: row["message_count"] for row in reach} == {day: len(heard) for day, heard in days.items()}
+    counts = {day: len(heard) for day, heard in days.items()}
+    assert {row["event_date"]: row["message_count"] for row in reach} == counts
     for row in reach:
         for column, ids in zip(("senders", "speakers"), zip(*days[row["event_date"]])):
             assert row[column] == pytest.approx(len(set(ids) - {""}), rel=0.02)
@@ -74,5 +75,6 @@ def test_valid_and_rejected_commands_go_to_separate_tables(spark, noisy_chat, tm
     requests = read_table(spark, noisy_chat, "bot_requests")
     valid, rejected = commands.sort_requests(requests, f"{tmp_path}/valid", f"{tmp_path}/rejected")
     assert tuples(valid.select("reason").distinct()) == [(None,)]
-    assert {row.reason for row in rejected.collect()} == {"not_a_group", "too_few_members", "path_too_deep", "group_missing"}
+    reasons = {"not_a_group", "too_few_members", "path_too_deep", "group_missing"}
+    assert {row.reason for row in rejected.collect()} == reasons
     assert set(requests.columns) < set(valid.columns)

@@ -6,7 +6,7 @@ import pytest
 
 from ledgerloom.functions import dates, numbers, securities
 from ledgerloom.functions.syntax import literal
-from ledgerloom.operators.binning import bin_of
+from ledgerloom.operators.binning import binned
 
 
 def assert_maps(spark, function, cases):
@@ -59,10 +59,10 @@ def test_vendor_symbols(spark):
 )
 def test_bins_by_cuts_and_by_conditions(spark, rule, bins):
     values = spark.sql("SELECT explode(array(NULL, 0, 1, 2, 3)) AS x")
-    assert [row[0] for row in values.selectExpr(bin_of("x", rule)).collect()] == bins
+    assert [row.x for row in binned(values, {"x": rule}).collect()] == bins
 
 
 @pytest.mark.parametrize("condition", ["2", ">= 2 OR true"])
-def test_a_condition_must_compare_with_a_number(condition):
+def test_a_condition_must_compare_with_a_number(spark, condition):
     with pytest.raises(ValueError):
-        bin_of("x", [condition])
+        binned(spark.range(1), {"id": [condition]})

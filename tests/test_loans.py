@@ -60,7 +60,8 @@ def test_definitions_hold_on_awkward_loans(spark, awkward_loans, many_partitions
 
 
 def test_the_export_is_gb2312_and_may_have_windows_line_ends(spark, tmp_path):
-    ingest.write_export(frame(spark, "loan_details", [{"line_no": 1, "loan_type": "住房", "age": 30}]), f"{tmp_path}/ours")
+    line = {"line_no": 1, "loan_type": "住房", "age": 30}
+    ingest.write_export(frame(spark, "loan_details", [line]), f"{tmp_path}/ours")
     written = max((file.read_bytes() for file in Path(tmp_path, "ours").glob("*.csv")), key=len)
     assert written.startswith(b"line_no,cust_id,") and "住房".encode("gb2312") in written
 
@@ -70,7 +71,8 @@ def test_the_export_is_gb2312_and_may_have_windows_line_ends(spark, tmp_path):
 
 
 def test_quartiles_are_within_their_rank_error(spark, data):
-    lines, quartiles = pq.read_table(f"{data}/loan_details.parquet"), records(queries.loan_quartiles_approx(spark, data))
+    lines = pq.read_table(f"{data}/loan_details.parquet")
+    quartiles = records(queries.loan_quartiles_approx(spark, data))
     assert len(quartiles) == 18
     for row in quartiles:
         values = lines[row["column_name"]].drop_null().to_numpy()
@@ -108,7 +110,8 @@ def test_the_elbow_reports_true_and_falling_costs(spark, data, vectors):
 def test_the_trial_sample_has_exact_silhouettes_in_the_same_segments(spark, data, segments, vectors):
     sample = queries.loan_sample_silhouette(spark, data).toArrow().sort_by("cust_id").to_pandas()
     assert sample[["cust_id", "cluster"]].equals(segments[["cust_id", "cluster"]].head(1000))
-    assert sample["silhouette"].to_numpy() == pytest.approx(exact_silhouettes(vectors[:1000], sample["cluster"].to_numpy()))
+    exact = exact_silhouettes(vectors[:1000], sample["cluster"].to_numpy())
+    assert sample["silhouette"].to_numpy() == pytest.approx(exact)
 
 
 def test_estimated_silhouettes_are_close_to_the_exact_ones(spark, data, segments, vectors):

@@ -116,7 +116,8 @@ def test_weights_of_evidence_and_the_smoothing_of_a_pure_bin(spark):
 
 
 def test_moments_of_constant_offset_and_collinear_columns(spark):
-    rows = spark.range(50).selectExpr("id AS a", "id % 7 AS b", "id + id % 7 AS both", "1e12 - id AS far", "0.1D AS flat")
+    columns = ("id AS a", "id % 7 AS b", "id + id % 7 AS both", "1e12 - id AS far", "0.1D AS flat")
+    rows = spark.range(50).selectExpr(*columns)
     moments = Moments.of(rows, rows.columns)
     assert moments.correlation("a", "far") == pytest.approx(-1, abs=1e-12)
     assert moments.correlation("a", "flat") is None
@@ -127,9 +128,11 @@ def test_moments_of_constant_offset_and_collinear_columns(spark):
 
 
 def test_a_fit_survives_a_bad_start_huge_counts_and_a_copied_feature(spark):
-    patterns = spark.createDataFrame([(9 * 10**10, 10**10, 0, 0), (10**10, 10**10, 1, 1)], "n_good long, n_bad long, x int, copy int")
+    counts = [(9 * 10**10, 10**10, 0, 0), (10**10, 10**10, 1, 1)]
+    patterns = spark.createDataFrame(counts, "n_good long, n_bad long, x int, copy int")
     with logit_data(patterns, ["x", "copy"]) as data:
-        assert data.fit(["x"], near=LogitFit({"x": 6.0}, {})).coef == pytest.approx({"intercept": -math.log(9), "x": math.log(9)})
+        fit = data.fit(["x"], near=LogitFit({"x": 6.0}, {}))
+        assert fit.coef == pytest.approx({"intercept": -math.log(9), "x": math.log(9)})
         twice = data.fit(["x", "copy"]).coef
     assert twice["x"] + twice["copy"] == pytest.approx(math.log(9))
 

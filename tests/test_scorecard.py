@@ -47,14 +47,15 @@ def weights(data):
 @pytest.fixture(scope="module")
 def verdicts(data, weights):
     bins = defined_rows("feature_woe_table", data).to_pandas().eval("size = n_good + n_bad").groupby("feature").max()
-    rows = []
+    rows, alike = [], weights[list(FEATURES)].corr().abs() > 0.7
     for rank, feature in enumerate(sorted(FEATURES, key=lambda name: (-round(bins["iv"][name], 9), name)), 1):
         iv, status, rivals = float(bins["iv"][feature]), "kept", []
         if iv < 0.02 or bins["size"][feature] > 0.95 * len(weights):
             status = "low_iv" if iv < 0.02 else "concentrated"
-        elif rivals := [r["feature"] for r in rows if r["status"] == "kept" and abs(weights[r["feature"]].corr(weights[feature])) > 0.7]:
+        elif rivals := [r["feature"] for r in rows if r["status"] == "kept" and alike[r["feature"]][feature]]:
             status = "correlated"
-        rows.append({"feature": feature, "iv": iv, "iv_rank": rank, "status": status, "dropped_by": (rivals or [None])[0]})
+        verdict = {"status": status, "dropped_by": rivals[0] if rivals else None}
+        rows.append({"feature": feature, "iv": iv, "iv_rank": rank} | verdict)
     return rows
 
 
@@ -113,7 +114,7 @@ def test_the_split_is_fair_and_does_not_depend_on_the_layout(spark, data):
 
 def test_correlations(spark, data, features):
     matrix = features[list(FEATURES)].corr()
-    expected = [(a, b, pytest.approx(matrix[a][b], abs=1e-10)) for a in sorted(FEATURES) for b in sorted(FEATURES) if a < b]
+    expected = sorted((a, b, pytest.approx(matrix[a][b], abs=1e-10)) for a in FEATURES for b in FEATURES if a < b)
     assert tuples(queries.feature_correlations(spark, data)) == expected
 
 
@@ -188,7 +189,10 @@ def test_backward_elimination(spark, data, weights, kept):
         fit = fitted(weights, remaining)
         weakest = max(remaining, key=lambda feature: fit[feature][2])
         step, terms = (len(expected) + 1, [weakest]) if fit[weakest][2] > 0.1 else (None, fit)
-        expected += [{"term": t, "removed_step": step, "coef": fit[t][0], "p_value": max(fit[t][2], 1e-12)} for t in terms]
+        expected += [
+            {"term": term, "removed_step": step, "coef": fit[term][0], "p_value": max(fit[term][2], 1e-12)}
+            for term in terms
+        ]
         if step is None:
             break
         remaining.remove(weakest)

@@ -22,7 +22,8 @@ CODE = "000001.SZ"
 
 def reply(fetch_id, call_no, values, fetched_at="2014-04-20T10:00", **changes):
     row = {"fetch_id": fetch_id, "code": CODE, "report_date": Q1, "call_no": call_no, "error_code": 0}
-    return row | {"fetched_at": instant(fetched_at), "indicators": list(values), "vals": list(values.values())} | changes
+    row |= {"fetched_at": instant(fetched_at), "indicators": list(values), "vals": list(values.values())}
+    return row | changes
 
 
 def body(quarterly):
@@ -72,7 +73,8 @@ def test_the_schedule_equals_a_day_by_day_queue(backlog):
 
 def test_catching_up_equals_a_day_by_day_queue_with_retries(spark, data, backlog):
     entries, per_day = backlog
-    ready = {(r["code"], r["report_date"]): r["completed_on"] for r in records(defined_rows("completed_quarters", data))}
+    quarters = records(defined_rows("completed_quarters", data))
+    ready = {(row["code"], row["report_date"]): row["completed_on"] for row in quarters}
     waiting = tuples(entries)
     tries, loaded = work_off_day_by_day(waiting, lambda entry: ready.get(entry[1:3], date.max), queries.TODAY, per_day)
     completed = replies.completed_quarters(read_table(spark, data, "indicator_vectors"))
@@ -82,7 +84,8 @@ def test_catching_up_equals_a_day_by_day_queue_with_retries(spark, data, backlog
 
 def test_slow_replies_hold_up_a_crowded_queue(spark, many_partitions):
     rng, start, today = random.Random(1), date(2014, 4, 1), date(2014, 4, 25)
-    waiting = sorted({(start + timedelta(rng.choice([0, 1, 1, 9, 20])), f"{rng.randrange(70):06}", Q1, "0331") for _ in range(99)})
+    due_dates = [start + timedelta(days) for days in (0, 1, 1, 9, 20)]
+    waiting = sorted({(rng.choice(due_dates), f"{rng.randrange(70):06}", Q1, "0331") for _ in range(99)})
     ready = {f"{number:06}": start + timedelta(rng.randrange(-3, 14)) for number in range(70) if number % 25}
     entries = spark.createDataFrame(waiting, "due_date date, code string, report_date date, period string")
     completed = spark.createDataFrame([(c, Q1, d) for c, d in ready.items()], ["code", "report_date", "completed_on"])
@@ -159,7 +162,8 @@ def test_a_wide_row_takes_the_latest_valid_reply_of_each_call(spark):
 
 
 def test_merging_values_again_or_in_reverse_changes_nothing(spark, tmp_path):
-    early = replies.latest_values(frame(spark, "indicator_vectors", [reply(1, 1, {"BPS": "1", "DA": "2", "FCFF": "3"})]))
+    first = reply(1, 1, {"BPS": "1", "DA": "2", "FCFF": "3"})
+    early = replies.latest_values(frame(spark, "indicator_vectors", [first]))
     late = replies.latest_values(frame(spark, "indicator_vectors", [reply(2, 1, {"BPS": None, "DA": "2"})]))
     table = maintenance.indicator_value_table(spark, str(tmp_path))
     for delivery in (late, early, late, early):
@@ -172,7 +176,8 @@ def test_a_reload_touches_only_its_date_and_may_empty_it(spark, tmp_path):
     store(frame(spark, "stock", listings), str(tmp_path), "ipo_date")
     corrected = frame(spark, "stock", [{"code": "d", "ipo_date": Q1}, {"code": "e", "ipo_date": date(2014, 4, 1)}])
     assert tuples(maintenance.reload_date(str(tmp_path), "ipo_date", Q1, corrected), "code") == [("b",), ("c",), ("d",)]
-    assert tuples(maintenance.reload_date(str(tmp_path), "ipo_date", Q1, corrected.limit(0)), "code") == [("b",), ("c",)]
+    emptied = maintenance.reload_date(str(tmp_path), "ipo_date", Q1, corrected.limit(0))
+    assert tuples(emptied, "code") == [("b",), ("c",)]
 
 
 # These bodies are made up for the test, most of them corrupted on purpose.

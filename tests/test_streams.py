@@ -116,7 +116,8 @@ def test_the_dice_game(run, noisy_chat, order, stops):
 @pytest.mark.parametrize(("order", "stops"), [(["bar_date", "code"], [2]), (None, [1])])
 def test_crossover_signals(spark, run, data, order, stops):
     lines = read_table(spark, data, "price_fair")
-    found = deliver(run, lambda run: signals.watch_crossovers(run, lines), deliveries(data, "daily_bars", order=order), stops)
+    parts = deliveries(data, "daily_bars", order=order)
+    found = deliver(run, lambda run: signals.watch_crossovers(run, lines), parts, stops)
     assert_same_rows(found, defined_rows("crossover_signal_stream", data))
 
 
