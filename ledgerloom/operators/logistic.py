@@ -6,7 +6,7 @@ still answers when features are collinear: stepwise selection needs all three.
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -14,12 +14,32 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.syntax import quoted
-from ledgerloom.operators.blocks import Blocks, cached_blocks
+from ledgerloom.operators.blocks import BlockFunction, cached_blocks
 
 INTERCEPT = "intercept"
 MAX_STEPS = 30
-# A fit has converged when the next step, measured in standard errors, is shorter than this.
+# A fit ends with a step shorter than this many standard errors. The coefficients are then right to about its
+# square, so a fit whose errors are not needed may stop sooner.
 TOLERANCE = 1e-7
+COEFFICIENT_TOLERANCE = 1e-4
+
+
+@dataclass(frozen=True)
+class Likelihood:
+    """The log-likelihood and its derivatives at one ``point``, over all terms whether or not a model uses them."""
+
+    point: np.ndarray
+    value: float
+    gradient: np.ndarray
+    information: np.ndarray
+
+    def peak(self, used: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Where the quadratic through this point is highest with all other terms at 0, and the used variances."""
+        covariance = np.linalg.pinv(self.information[np.ix_(used, used)], hermitian=True)
+        target = np.zeros_like(self.point)
+        target[used] = self.point[used]
+        target[used] += covariance @ (self.gradient + self.information @ (self.point - target))[used]
+        return target, covariance.diagonal()
 
 
 @dataclass(frozen=True)
@@ -28,6 +48,7 @@ class LogitFit:
 
     coef: Mapping[str, float]
     std_error: Mapping[str, float | None]
+    likelihood: Likelihood
 
     @property
     def features(self) -> list[str]:
@@ -39,76 +60,49 @@ class LogitFit:
         return math.erfc(abs(self.coef[term]) / error / math.sqrt(2)) if error else 1.0
 
 
-class _Newton:
-    """One model's search: ``trial`` is where the next pass has to measure."""
-
-    def __init__(self, terms: Sequence[str], start: Mapping[str, float]):
-        self.terms = terms
-        self.trial = self._best = np.array([start.get(term, 0.0) for term in terms])
-        self._likelihood = -math.inf
-        self._covariance = np.zeros((len(terms), len(terms)))
-        self.converged = False
-
-    def update(self, measured: np.ndarray) -> None:
-        width = len(self.terms)
-        likelihood, gradient, information = measured[0], measured[1 : width + 1], measured[width + 1 :]
-        if likelihood < self._likelihood - 1e-10 * abs(self._likelihood):
-            self.trial = (self.trial + self._best) / 2
-            return
-        self._covariance = np.linalg.pinv(information.reshape(width, width), hermitian=True)
-        step = self._covariance @ gradient
-        self._best, self._likelihood, self.trial = self.trial, likelihood, self.trial + step
-        self.converged = step @ gradient < TOLERANCE**2
-
-    def result(self) -> LogitFit:
-        errors = (math.sqrt(variance) if variance > 0 else None for variance in self._covariance.diagonal())
-        return LogitFit(dict(zip(self.terms, self.trial.tolist())), dict(zip(self.terms, errors)))
-
-
 @dataclass(frozen=True)
 class LogitData:
-    """Cached rows of ``n_good``, ``n_bad`` and the values of ``terms``, on which models can be fitted."""
+    """Rows of ``n_good``, ``n_bad`` and the values of ``terms``, given by a function that sums over them."""
 
-    blocks: Blocks
+    total: Callable[[BlockFunction], np.ndarray | None]
     terms: Sequence[str]
 
-    def fit(self, features: Sequence[str], near: LogitFit | None = None) -> LogitFit:
-        """The chance of being bad, by an intercept and ``features``. A similar fit makes a good start."""
-        return self._solve([_Newton([INTERCEPT, *features], near.coef if near else {})])[0]
+    def fit(self, features: Sequence[str], near: LogitFit | None = None, tolerance: float = TOLERANCE) -> LogitFit:
+        """Fit the chance of being bad by ``features``, and an intercept if that is among the terms.
 
-    def fit_each_alone(self, features: Sequence[str]) -> dict[str, float]:
-        """Every feature's coefficient in a model of its own, without an intercept. They share their passes."""
-        # A weight of evidence is close to minus the log-odds already.
-        fits = self._solve([_Newton([feature], {feature: -1.0}) for feature in features])
-        return {feature: fit.coef[feature] for feature, fit in zip(features, fits)}
-
-    def _solve(self, searches: list[_Newton]) -> list[LogitFit]:
+        The last pass of a fit ``near`` this one gives the first step for free.
+        """
+        terms = [term for term in (INTERCEPT, *features) if term in self.terms]
+        used = [self.terms.index(term) for term in terms]
+        trial = near.likelihood.peak(used)[0] if near else np.zeros(len(self.terms))
+        best = None
         for _ in range(MAX_STEPS):
-            active = [search for search in searches if not search.converged]
-            if not active or (measured := self._measure(active)) is None:
+            here, even_odds = self._measure(trial)
+            if here.value < (1 + 1e-10) * (best.value if best else even_odds):
+                trial = (trial + best.point) / 2 if best else np.zeros_like(trial)
+                continue
+            best, (trial, variances) = here, here.peak(used)
+            if (trial - here.point) @ here.gradient < tolerance**2:
                 break
-            ends = np.cumsum([1 + len(search.terms) + len(search.terms) ** 2 for search in active])
-            for search, own in zip(active, np.split(measured, ends)):
-                search.update(own)
-        return [search.result() for search in searches]
+        errors = (math.sqrt(variance) if variance > 0 else None for variance in variances)
+        return LogitFit(dict(zip(terms, trial[used].tolist())), dict(zip(terms, errors)), best)
 
-    def _measure(self, searches: list[_Newton]) -> np.ndarray | None:
-        """Each model's log-likelihood, gradient and information matrix at its trial point, end to end."""
-        models = [([2 + self.terms.index(term) for term in search.terms], search.trial) for search in searches]
+    def _measure(self, point: np.ndarray) -> tuple[Likelihood, float]:
+        """One pass: the likelihood at ``point``, and its value at zero, which any start has to beat."""
 
         def measure(block: np.ndarray) -> np.ndarray:
-            bads, sizes, parts = block[:, 1], block[:, 0] + block[:, 1], []
-            for columns, coefficients in models:
-                design = block[:, columns]
-                log_odds = design @ coefficients
-                log_scale = np.logaddexp(0, log_odds)
-                bad_chance, good_chance = np.exp(log_odds - log_scale), np.exp(-log_scale)
-                parts.append([bads @ log_odds - sizes @ log_scale])
-                parts.append(design.T @ (bads - sizes * bad_chance))
-                parts.append(((design.T * (sizes * bad_chance * good_chance)) @ design).ravel())
-            return np.concatenate(parts)
+            bads, sizes, design = block[:, 1], block[:, 0] + block[:, 1], block[:, 2:]
+            log_odds = design @ point
+            log_scale = np.logaddexp(0, log_odds)
+            bad_chance, good_chance = np.exp(log_odds - log_scale), np.exp(-log_scale)
+            gradient = design.T @ (bads - sizes * bad_chance)
+            information = (design.T * (sizes * bad_chance * good_chance)) @ design
+            return np.r_[sizes.sum(), bads @ log_odds - sizes @ log_scale, gradient, information.ravel()]
 
-        return self.blocks.sum(measure)
+        width, sums = len(point), self.total(measure)
+        sums = np.zeros(2 + width + width**2) if sums is None else sums
+        (rows, value), gradient, information = np.split(sums, [2, 2 + width])
+        return Likelihood(point, value, gradient, information.reshape(width, width)), -rows * math.log(2)
 
 
 @contextmanager
@@ -116,4 +110,10 @@ def logit_data(patterns: DataFrame, features: Sequence[str]) -> Iterator[LogitDa
     """Cache rows of ``features`` with the counts ``n_good`` and ``n_bad`` for the fits made inside the block."""
     columns = patterns.selectExpr("n_good", "n_bad", "1 AS _constant", *map(quoted, features))
     with cached_blocks(columns) as blocks:
-        yield LogitData(blocks, [INTERCEPT, *features])
+        yield LogitData(blocks.sum, [INTERCEPT, *features])
+
+
+def coefficient_alone(bins: Iterable[tuple[int, int, float]]) -> float:
+    """The coefficient of one binned feature without an intercept. Its (goods, bads, value) per bin are all it needs."""
+    table = np.array(list(bins), float)
+    return LogitData(lambda statistic: statistic(table), ["value"]).fit(["value"]).coef["value"]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.syntax import names
 from ledgerloom.operators.categories import MAX_SHARE
-from ledgerloom.operators.logistic import LogitData, LogitFit
+from ledgerloom.operators.logistic import COEFFICIENT_TOLERANCE, LogitData, LogitFit
 from ledgerloom.operators.moments import Moments
 from ledgerloom.operators.woe import WoeEncoding
 from ledgerloom.workspace import ensure_checkpoint_folder
@@ -82,13 +82,13 @@ def select_forward(data: LogitData, ranked: Sequence[str]) -> tuple[LogitFit, di
     Weights of evidence rise with safety, so a positive coefficient is a symptom of collinearity. Returns the fit
     on the selection and, for each feature that was tried, the largest coefficient of its trial.
     """
-    model, largest = data.fit(ranked[:TAKEN_OUTRIGHT]), {}
+    model, largest = data.fit(ranked[:TAKEN_OUTRIGHT], tolerance=COEFFICIENT_TOLERANCE), {}
     for feature in ranked[TAKEN_OUTRIGHT:]:
-        trial = data.fit([*model.features, feature], near=model)
+        trial = data.fit([*model.features, feature], near=model, tolerance=COEFFICIENT_TOLERANCE)
         largest[feature] = max(trial.coef.values())
         if largest[feature] < 0:
             model = trial
-    return model, largest
+    return data.fit(model.features, near=model), largest
 
 
 def eliminate_backward(data: LogitData, model: LogitFit) -> tuple[LogitFit, dict[str, LogitFit]]:

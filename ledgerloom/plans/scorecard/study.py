@@ -8,7 +8,7 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame
 
 from ledgerloom.operators import selection
-from ledgerloom.operators.logistic import LogitData, LogitFit, logit_data
+from ledgerloom.operators.logistic import LogitData, LogitFit, coefficient_alone, logit_data
 from ledgerloom.operators.moments import Moments
 from ledgerloom.operators.per_key import summarise
 from ledgerloom.operators.separation import separation
@@ -88,8 +88,11 @@ class Study:
 
     def sign_report(self) -> DataFrame:
         """Each kept feature's coefficient alone and among the others; a flipped sign betrays collinearity."""
-        alone, joint = self.logit.fit_each_alone(self.kept), self.full_model.coef
-        rows = [(feature, alone[feature], joint[feature], alone[feature] < 0 < joint[feature]) for feature in self.kept]
+        rows = []
+        for feature in self.kept:
+            alone = coefficient_alone((row.n_good, row.n_bad, row.woe) for row in self.encoding.bins[feature].values())
+            joint = self.full_model.coef[feature]
+            rows.append((feature, alone, joint, alone < 0 < joint))
         return self._report(rows, "feature string, alone_coef double, joint_coef double, sign_flipped boolean")
 
     def importance_report(self) -> DataFrame:

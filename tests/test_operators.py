@@ -1,6 +1,7 @@
 """The shared operators under skew, nulls and degenerate input."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from ledgerloom.operators import blocks, histograms, kmeans, silhouette
 from ledgerloom.operators.binning import chi_merge, starting_bins
 from ledgerloom.operators.categories import category_bad_rates
 from ledgerloom.operators.joins import fan_out, lookup
-from ledgerloom.operators.logistic import LogitFit, logit_data
+from ledgerloom.operators.logistic import logit_data
 from ledgerloom.operators.moments import Moments
 from ledgerloom.operators.per_key import latest_per_key, summarise
 from ledgerloom.operators.running import SLICE, running, slice_by_range
@@ -127,14 +128,15 @@ def test_moments_of_constant_offset_and_collinear_columns(spark):
     assert moments.variance_inflation(["a", "both"], centred=True)["a"] == pytest.approx(centred)
 
 
-def test_a_fit_survives_a_bad_start_huge_counts_and_a_copied_feature(spark):
+def test_a_fit_survives_huge_counts_a_copied_feature_and_a_bad_start(spark):
     counts = [(9 * 10**10, 10**10, 0, 0), (10**10, 10**10, 1, 1)]
     patterns = spark.createDataFrame(counts, "n_good long, n_bad long, x int, copy int")
     with logit_data(patterns, ["x", "copy"]) as data:
-        fit = data.fit(["x"], near=LogitFit({"x": 6.0}, {}))
-        assert fit.coef == pytest.approx({"intercept": -math.log(9), "x": math.log(9)})
-        twice = data.fit(["x", "copy"]).coef
-    assert twice["x"] + twice["copy"] == pytest.approx(math.log(9))
+        twice = data.fit(["x", "copy"])
+        assert twice.coef["x"] + twice.coef["copy"] == pytest.approx(math.log(9))
+        for start in ([-6.0, 6, 0], [0, 50.0, 0]):
+            far = replace(twice, likelihood=replace(twice.likelihood, point=np.array(start)))
+            assert data.fit(["x"], near=far).coef == pytest.approx({"intercept": -math.log(9), "x": math.log(9)})
 
 
 def clustered(spark, points, k):
