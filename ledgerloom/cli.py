@@ -23,7 +23,7 @@ from ledgerloom.sources.formats import CSV
 from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.sources.statement_files import read_statement_files
 from ledgerloom.sources.tables import read_table
-from ledgerloom.sources.versioned_table import store
+from ledgerloom.sources.versioned_table import NothingCommitted, store
 from ledgerloom.streaming import bot_loop, groups, landing, request_pairs, scoring, signals
 from ledgerloom.streaming.runner import StreamRun
 
@@ -188,11 +188,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, function in QUERIES.items():
             print(f"{name:30} {function.__doc__.splitlines()[0]}")
         return
-    context = SparkSession.getActiveSession() or build_session()
-    if _is_stream(job):
-        context = StreamRun(context, **{option.name: options.pop(option.name) for option in _options_of(StreamRun)})
-    job(context, **options).show()
-
-
-if __name__ == "__main__":
-    main()
+    spark = SparkSession.getActiveSession() or build_session()
+    if not _is_stream(job):
+        job(spark, **options).show()
+        return
+    run = StreamRun(spark, **{option.name: options.pop(option.name) for option in _options_of(StreamRun)})
+    try:
+        job(run, **options).show()
+    except NothingCommitted as missing:
+        if not missing.filename.startswith(run.output):
+            raise
+        print("Nothing has landed yet.")

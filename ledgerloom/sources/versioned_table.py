@@ -1,5 +1,6 @@
 """All-or-nothing changes to a table of plain files."""
 
+import errno
 import json
 from collections import Counter
 from collections.abc import Callable, Sequence
@@ -21,6 +22,10 @@ Merge = Callable[[DataFrame], DataFrame]
 Folders = dict[str, int]
 
 
+class NothingCommitted(FileNotFoundError):
+    """The table has not been written yet."""
+
+
 def keep_latest(key: Sequence[str], order: Sequence[str] = (VERSION,)) -> Merge:
     """The usual merge rule: per key the row that sorts last, by default the one written last."""
     return lambda rows: latest_per_key(rows, key, order)
@@ -52,7 +57,7 @@ class VersionedTable:
         """The table as it is now, or just the given partitions. Later changes do not affect the result."""
         manifest = self._manifest()
         if manifest["schema"] is None:
-            raise FileNotFoundError(f"Nothing has been committed to {self.path}")
+            raise NothingCommitted(errno.ENOENT, "Nothing has been committed", self.path)
         folders = [f for f in manifest["folders"] if partitions is None or self._is_among(f, partitions)]
         return self._load(folders, StructType.fromJson(manifest["schema"]))
 
@@ -98,7 +103,9 @@ class VersionedTable:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.file_format.reader(self.spark, schema).option("basePath", self.path)
         rows = reader.load([f"{self.path}/{folder}" for folder in folders])
-        if self.merge and len(set(map(_partition_of, folders))) < len(folders):
+        if len(set(map(_partition_of, folders))) < len(folders):
+            if self.merge is None:
+                raise ValueError(f"{self.path} takes upserts and must be opened with its merge rule")
             rows = self.merge(rows)
         return rows.select(schema.names)
 

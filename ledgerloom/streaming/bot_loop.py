@@ -1,6 +1,6 @@
 """The bots' own consumers of the event queue: auto-replies, the gateway's bookkeeping and subscriber callbacks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.syntax import literals
 from ledgerloom.operators.per_key import summarise
@@ -54,14 +54,19 @@ def gateway(run: StreamRun) -> DataFrame:
 
     Heartbeats and bare acknowledgements go nowhere. Returns the state of every connection.
     """
-    events = run.read("bot_events")
-    connections = VersionedTable(run.spark, f"{run.output}/connections", merge=_latest_aspects)
+    events, connections = run.read("bot_events"), _connection_table(run.spark, run.output)
     run.process(
         connections=each_batch(_aspects(events), lambda batch, name: connections.upsert(_latest_aspects(batch), name)),
         callback_queue=into_log(messages.chat_batches(events), callback_queue(run)),
         responses=into_log(commands.responses(events), response_log(run)),
     )
-    return connections.read().selectExpr(
+    return read_connections(run.spark, run.output)
+
+
+def read_connections(spark: SparkSession, output: str) -> DataFrame:
+    """The connection states that :func:`gateway` keeps, also while it runs."""
+    aspects = _connection_table(spark, output).read()
+    return aspects.selectExpr(
         "port",
         "process.pid",
         f"login.event_type <=> {LOGIN} AS logged_in",
@@ -70,6 +75,10 @@ def gateway(run: StreamRun) -> DataFrame:
     )
 
 
+def _connection_table(spark: SparkSession, output: str) -> VersionedTable:
+    return VersionedTable(spark, f"{output}/connections", merge=_latest_aspects)
+
+
 def _aspects(events: DataFrame) -> DataFrame:
     event = "struct(received_at, event_id, event_type, pid)"
     return events.where(f"event_type IN ({literals([CONNECTED, DISCONNECTED, LOGIN, LOGOUT])})").selectExpr(

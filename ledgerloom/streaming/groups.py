@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.functions.dates import utc_hour
@@ -12,18 +12,16 @@ from ledgerloom.plans.chat import contacts, dice_game, messages
 from ledgerloom.plans.chat.protocol import MESSAGE_ORDER
 from ledgerloom.sources.append_log import AppendLog
 from ledgerloom.sources.versioned_table import VersionedTable
-from ledgerloom.streaming.replay import OrderedReplay
+from ledgerloom.streaming.replay import OrderedReplay, read_results
 from ledgerloom.streaming.runner import StreamRun, each_batch, with_day
 from ledgerloom.workspace import materialize
 
+_SETTLEMENT_KEY = ["event_id", "pos", "player"]
+
 
 def hourly_activity(run: StreamRun) -> DataFrame:
     """Keep ``activity``: the messages per group, kind and UTC hour in which they were sent."""
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        hour = ["group_id", "hour_start", "kind"]
-        return summarise(rows, hour, message_count="sum(message_count)", last_sent_at="max(last_sent_at)")
-
     def tallies(rows: DataFrame) -> DataFrame:
         return rows.selectExpr(
             "group_id", f"{utc_hour('sent_at')} AS hour_start", "kind", "1L AS message_count", "sent_at AS last_sent_at"
@@ -31,18 +29,26 @@ def hourly_activity(run: StreamRun) -> DataFrame:
 
     decoded = messages.decode(run.read("bot_events")).where("group_id IS NOT NULL AND sent_at IS NOT NULL")
     sent = decoded.select(*MESSAGE_ORDER, "group_id", "sent_at", "kind")
-    counted = run.daily_log("counted", "event_id bigint, pos int", ["event_id", "pos"])
-    activity = VersionedTable(run.spark, f"{run.output}/activity", merge=add_up)
-    run.process(activity=_count_once(sent, counted, tallies, activity))
-    return activity.read()
+    counted = run.daily_log("counted_messages", "event_id bigint, pos int", ["event_id", "pos"])
+    run.process(activity=_count_once(sent, counted, tallies, _activity_table(run.spark, run.output)))
+    return read_activity(run.spark, run.output)
 
 
-def membership(run: StreamRun) -> DataFrame:
-    """Keep ``membership``: everyone ever named in a group's changes, and whether the latest left them in it."""
+def read_activity(spark: SparkSession, output: str) -> DataFrame:
+    """The table that :func:`hourly_activity` keeps, also while it runs."""
+    return _activity_table(spark, output).read()
 
+
+def _activity_table(spark: SparkSession, output: str) -> VersionedTable:
     def add_up(rows: DataFrame) -> DataFrame:
-        counts = {name: f"sum({name})" for name in ("join_count", "leave_count")}
-        return summarise(rows, ["group_id", "member_id"], latest="max(latest)", **counts)
+        hour = ["group_id", "hour_start", "kind"]
+        return summarise(rows, hour, message_count="sum(message_count)", last_sent_at="max(last_sent_at)")
+
+    return VersionedTable(spark, f"{output}/activity", merge=add_up)
+
+
+def membership(run: StreamRun) -> DataFrame:
+    """Keep ``membership``: everyone ever named in a group's changes, and whether the latest left them in it."""
 
     def tallies(changes: DataFrame) -> DataFrame:
         # Within one event the leave sorts last, so joining and leaving at once means being out.
@@ -54,10 +60,16 @@ def membership(run: StreamRun) -> DataFrame:
             "bigint(delta < 0) AS leave_count",
         )
 
-    counted = run.daily_log("counted", "event_id bigint", ["event_id"])
-    members = VersionedTable(run.spark, f"{run.output}/membership", merge=add_up)
-    run.process(membership=_count_once(contacts.member_changes(run.read("bot_events")), counted, tallies, members))
-    return members.read().selectExpr(
+    changes = contacts.member_changes(run.read("bot_events"))
+    counted = run.daily_log("counted_changes", "event_id bigint", ["event_id"])
+    run.process(membership=_count_once(changes, counted, tallies, _membership_table(run.spark, run.output)))
+    return read_membership(run.spark, run.output)
+
+
+def read_membership(spark: SparkSession, output: str) -> DataFrame:
+    """The table that :func:`membership` keeps, also while it runs."""
+    members = _membership_table(spark, output).read()
+    return members.selectExpr(
         "group_id",
         "member_id",
         "NOT latest.has_left AS is_member",
@@ -67,6 +79,14 @@ def membership(run: StreamRun) -> DataFrame:
     )
 
 
+def _membership_table(spark: SparkSession, output: str) -> VersionedTable:
+    def add_up(rows: DataFrame) -> DataFrame:
+        counts = {name: f"sum({name})" for name in ("join_count", "leave_count")}
+        return summarise(rows, ["group_id", "member_id"], latest="max(latest)", **counts)
+
+    return VersionedTable(spark, f"{output}/membership", merge=add_up)
+
+
 def _count_once(
     rows: DataFrame, counted: AppendLog, tallies: Callable[[DataFrame], DataFrame], totals: VersionedTable
 ) -> DataStreamWriter:
@@ -90,12 +110,17 @@ def referee_dice(run: StreamRun) -> DataFrame:
         folder=run.output,
         key="group_id",
         order=MESSAGE_ORDER,
-        result_key=["event_id", "pos", "player"],
+        result_key=_SETTLEMENT_KEY,
         evaluate=_play,
     )
     moves = with_day(dice_game.moves(run.read("bot_events")))
     run.process(settlements=each_batch(moves, lambda batch, _: game.apply(batch)))
-    return game.results()
+    return read_settlements(run.spark, run.output)
+
+
+def read_settlements(spark: SparkSession, output: str) -> DataFrame:
+    """The table that :func:`referee_dice` keeps, also while it runs."""
+    return read_results(spark, output, _SETTLEMENT_KEY)
 
 
 def _play(moves: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.syntax import names
 from ledgerloom.operators.joins import lookup
@@ -13,6 +13,15 @@ from ledgerloom.sources.versioned_table import VERSION, VersionedTable, keep_lat
 from ledgerloom.workspace import materialize
 
 
+def read_results(spark: SparkSession, folder: str, key: Sequence[str]) -> DataFrame:
+    """The results that an :class:`OrderedReplay` in ``folder`` currently stands by."""
+    return _results_table(spark, folder, key).read().where("NOT withdrawn").drop("withdrawn")
+
+
+def _results_table(spark: SparkSession, folder: str, key: Sequence[str]) -> VersionedTable:
+    return VersionedTable(spark, f"{folder}/results", merge=keep_latest(key))
+
+
 @dataclass(frozen=True)
 class OrderedReplay:
     """Keeps the results of ``evaluate`` equal to what it would give for all rows of each key in ``order``.
@@ -30,10 +39,6 @@ class OrderedReplay:
     result_key: Sequence[str]
     evaluate: Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
-    @property
-    def _results(self) -> VersionedTable:
-        return VersionedTable(self.history.spark, f"{self.folder}/results", merge=keep_latest(self.result_key))
-
     @property
     def _memory(self) -> VersionedTable:
         def newest(rows: DataFrame) -> DataFrame:
@@ -42,9 +47,6 @@ class OrderedReplay:
 
         return VersionedTable(self.history.spark, f"{self.folder}/memory", merge=newest)
 
-    def results(self) -> DataFrame:
-        return self._results.read().where("NOT withdrawn").drop("withdrawn")
-
     def apply(self, batch: DataFrame) -> None:
         """Take in one micro-batch.
 
@@ -55,13 +57,14 @@ class OrderedReplay:
         rows, late_keys = self._with_their_past(fresh) if self._memory.exists() else (fresh, None)
         results, remembered = self.evaluate(rows)
 
+        stored = (self.history.spark, self.folder, self.result_key)
         changes = results.selectExpr("*", "false AS withdrawn")
         if late_keys is not None:
             changes = materialize(changes)
-            announced = lookup(self.results(), late_keys, [self.key], "left_semi")
+            announced = lookup(read_results(*stored), late_keys, [self.key], "left_semi")
             obsolete = announced.join(changes, list(self.result_key), "left_anti")
             changes = changes.unionByName(obsolete.selectExpr("*", "true AS withdrawn"))
-        self._results.upsert(changes)
+        _results_table(*stored).upsert(changes)
         self._memory.upsert(remembered)
         self.history.append(fresh)
 

@@ -1,18 +1,20 @@
 """Crossover signals as daily bars arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.backtest.crossover import BY_DAY, DEFAULT_INDICATOR, with_fair_value, with_signals
 from ledgerloom.plans.backtest.prices import trading_bars
 from ledgerloom.sources.append_log import AppendLog
-from ledgerloom.streaming.replay import OrderedReplay
+from ledgerloom.streaming.replay import OrderedReplay, read_results
 from ledgerloom.streaming.runner import StreamRun, each_batch
 from ledgerloom.workspace import materialize
 
 # ``known_long`` is set only on the bar that is remembered for a code: the position after it.
 BAR_SCHEMA = "code string, bar_date date, close_price double, fair_value double, known_long boolean, year int"
 
+_SIGNAL_KEY = ["code", "signal_date"]
+
 
 def watch_crossovers(run: StreamRun, lines: DataFrame, indicator: str = DEFAULT_INDICATOR) -> DataFrame:
     """Keep the ``results`` of the crossover rule on a stream of bars, against the standing price ``lines``.
@@ -20,7 +22,7 @@ def watch_crossovers(run: StreamRun, lines: DataFrame, indicator: str = DEFAULT_
     Each code's last bar and position are remembered. A late bar replays just its own code.
     """
     history = AppendLog(run.spark, f"{run.output}/bars", BAR_SCHEMA, ["code", "bar_date"], ["year"])
-    signals = OrderedReplay(history, run.output, "code", ["bar_date"], ["code", "signal_date"], _evaluate)
+    signals = OrderedReplay(history, run.output, "code", ["bar_date"], _SIGNAL_KEY, _evaluate)
 
     def handle(batch: DataFrame, _: str) -> None:
         first, last = batch.selectExpr("string(min(bar_date))", "string(max(bar_date))").first()
@@ -28,7 +30,12 @@ def watch_crossovers(run: StreamRun, lines: DataFrame, indicator: str = DEFAULT_
         signals.apply(priced.selectExpr("*", "boolean(NULL) AS known_long", "year(bar_date) AS year"))
 
     run.process(signals=each_batch(run.read("daily_bars"), handle))
-    return signals.results()
+    return read_signals(run.spark, run.output)
+
+
+def read_signals(spark: SparkSession, output: str) -> DataFrame:
+    """The table that :func:`watch_crossovers` keeps, also while it runs."""
+    return read_results(spark, output, _SIGNAL_KEY)
 
 
 def _evaluate(bars: DataFrame) -> tuple[DataFrame, DataFrame]:

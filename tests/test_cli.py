@@ -38,7 +38,10 @@ def test_a_daily_load(spark, data, tmp_path):
 
 def test_a_stream(spark, data, tmp_path, capsys):
     (tmp_path / "source").mkdir()
-    shutil.copy(f"{data}/bot_events.parquet", tmp_path / "source")
     folders = [f"--{name}={tmp_path}/{name}" for name in ("source", "output", "progress")]
+    cli.main(["stream-events", "--job", "membership", *folders])
+    assert "Nothing has landed" in capsys.readouterr().out
+
+    shutil.copy(f"{data}/bot_events.parquet", tmp_path / "source")
     cli.main(["stream-events", "--job", "membership", "--files-per-batch", "1", *folders])
     assert "@chatroom" in capsys.readouterr().out
