@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.syntax import literal, quoted
 from ledgerloom.operators.histograms import Histogram, label_histograms
+from ledgerloom.operators.wide import wide_select
 from ledgerloom.sources.tables import report_frame
 
 MAX_CATEGORIES = 5
@@ -29,12 +30,7 @@ def binned(rows: DataFrame, rules: Mapping[str, BinRule]) -> DataFrame:
 
     That is the number of cuts strictly below the value, or the first condition it meets, or else ``NO_BIN``.
     """
-    position = {column: number for number, column in enumerate(rules)}
-    found = ", ".join(_bin_of(quoted(column), rule) for column, rule in rules.items())
-    # A lambda keeps this step out of whole-stage code, where it would be too long for the JIT compiler.
-    return rows.selectExpr("*", f"transform(array({found}), bin -> coalesce(bin, {NO_BIN})) AS _bins").selectExpr(
-        *(f"_bins[{position[c]}] AS {quoted(c)}" if c in position else quoted(c) for c in rows.columns)
-    )
+    return wide_select(rows, dict.fromkeys(rows.columns) | {c: _bin_of(quoted(c), rule) for c, rule in rules.items()})
 
 
 def _bin_of(value: str, rule: BinRule) -> str:
@@ -42,7 +38,7 @@ def _bin_of(value: str, rule: BinRule) -> str:
         tests = [f"{value} {_comparison(condition)}" for condition in rule]
     else:
         tests = [*(f"{value} <= {literal(cut)}" for cut in sorted(rule)), f"{value} IS NOT NULL"]
-    return f"CASE {' '.join(f'WHEN {test} THEN {number}' for number, test in enumerate(tests))} END"
+    return f"CASE {' '.join(f'WHEN {test} THEN {number}' for number, test in enumerate(tests))} ELSE {NO_BIN} END"
 
 
 def _comparison(condition: str) -> str:

@@ -9,6 +9,7 @@ from ledgerloom.functions.numbers import ratio
 from ledgerloom.functions.syntax import literals, names, quoted
 from ledgerloom.operators.binning import NO_BIN
 from ledgerloom.operators.per_key import summarise
+from ledgerloom.operators.wide import wide_select
 
 # Added to both counts of a bin that lacks goods or bads, which keeps its weight finite.
 SMOOTHING = 0.5
@@ -65,17 +66,9 @@ class WoeEncoding:
     def encode(self, bins: DataFrame, suffix: str = "") -> DataFrame:
         """Replace bin numbers by their weights. The weights are constants in the plan, so nothing is joined."""
 
-        def weights_of(feature: str) -> str:
+        def weight(feature: str) -> str:
             numbers = range(NO_BIN, max(self.bins[feature], default=NO_BIN) + 1)
-            return f"array({literals(self.woe(feature, number) for number in numbers)})"
-
-        columns = bins.columns
-        features = [column for column in columns if column in self.bins]
-        if not features:
-            return bins
-        looked_up = f"""zip_with(
-            array({names(features)}), array({", ".join(map(weights_of, features))}),
-            (bin, weights) -> coalesce(get(weights, bin + {-NO_BIN}), 0D))"""
-        return bins.selectExpr("*", f"{looked_up} AS _woe").selectExpr(
-            *(f"_woe[{features.index(c)}] AS {quoted(c + suffix)}" if c in features else quoted(c) for c in columns)
-        )
+            weights = literals(self.woe(feature, number) for number in numbers)
+            return f"coalesce(get(array({weights}), {quoted(feature)} + {-NO_BIN}), 0D)"
+
+        return wide_select(bins, dict((c + suffix, weight(c)) if c in self.bins else (c, None) for c in bins.columns))

@@ -4,9 +4,11 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerloom.functions.syntax import literal
 from ledgerloom.operators.joins import fan_out, lookup
 from ledgerloom.operators.per_key import summarise
 from ledgerloom.plans.backtest.commissions import MINIMUM_FEE, commission, commission_rate
@@ -14,6 +16,10 @@ from ledgerloom.plans.backtest.crossover import BY_DAY, DEFAULT_INDICATOR, bars_
 from ledgerloom.workspace import materialize
 
 STARTING_CASH = 100_000.0
+# Sells are followed one by one in pools of up to this many codes.
+SMALL_POOL = 1000
+# How many times over a larger pool's account is at first assumed to grow at most.
+HEADROOM = 16
 
 
 def daily_actions(
@@ -47,21 +53,12 @@ def backtest(
 
     All buys of a pool on one day get the same stake, and what a position earns per unit of stake does not depend
     on the account. So Spark works out those earnings once per code and adds them up per pool, day and entry day.
-    Only compounding them is sequential, and that keeps no more than one stake per day in memory.
+    Only compounding those sums is sequential.
     """
     holdings = materialize(_holdings(bars_with_orders(bars, lines, indicator)))
-    pools = materialize(lookup(watch_lists.distinct(), bars.select("code").distinct(), ["code"], "left_semi"))
-
-    flows = summarise(
-        fan_out(holdings, pools, ["code"], spread_by="day"),
-        ["list_id", "day", "entry_day", "fee_per_stake"],
-        gain_per_stake="sum(gain_per_stake)",
-        orders="count(side)",
-    )
-    # A pool's size is a row without a day, which sorts ahead of the pool's flows.
-    sizes = summarise(pools, ["list_id"], pool_size="count(*)")
-    accounts = _compound(flows.unionByName(sizes, allowMissingColumns=True), starting_cash)
-
+    members = lookup(watch_lists.distinct(), bars.select("code").distinct(), ["code"], "left_semi")
+    pools = materialize(lookup(members, summarise(members, ["list_id"], pool_size="count(*)"), ["list_id"]))
+    accounts = _accounts(fan_out(holdings, pools, ["code"], spread_by="day"), starting_cash)
     return (
         fan_out(holdings.where("side IS NOT NULL"), pools, ["code"], spread_by="day")
         .join(accounts, ["list_id", "day", "entry_day"])
@@ -105,29 +102,54 @@ def _holdings(ordered_bars: DataFrame) -> DataFrame:
     )
 
 
+def _accounts(pooled_holdings: DataFrame, starting_cash: float) -> DataFrame:
+    """Each account's value at the start of its order days, and the stake behind each day's orders.
+
+    Fees do not add up linearly, because of the minimum. But a large pool's stakes are so small that nearly every
+    order pays just that minimum, and such orders need only be counted. So a pool's rows stop growing with its
+    size. Which orders those are depends on a ceiling for the account's value, which is checked afterwards and
+    raised if it did not hold.
+    """
+    ceiling = HEADROOM * starting_cash
+    while True:
+        pays_minimum = f"pool_size > {SMALL_POOL} AND fee_per_stake * {literal(ceiling)} / pool_size <= {MINIMUM_FEE}"
+        flows = summarise(
+            pooled_holdings.withColumn("fee_per_stake", F.expr(f"IF({pays_minimum}, 0, fee_per_stake)")),
+            ["list_id", "pool_size", "day", "entry_day", "fee_per_stake"],
+            gain_per_stake="sum(gain_per_stake)",
+            orders="count(side)",
+        )
+        accounts = materialize(_compound(flows, starting_cash))
+        peak = accounts.where(f"pool_size > {SMALL_POOL}").selectExpr("max(start_value)").first()[0]
+        if peak is None or peak <= max(ceiling, 0):
+            return accounts.drop("pool_size")
+        ceiling = HEADROOM * peak
+
+
 def _compound(flows: DataFrame, starting_cash: float) -> DataFrame:
-    """The account's value at the start of each order day, and the stake behind that day's orders."""
-    schema = StructType.fromDDL("list_id bigint, day int, entry_day int, start_value double, stake double")
+    """Follow each account through its flows in date order, holding no more than one stake per day in memory."""
+    schema = StructType.fromDDL(
+        "list_id bigint, day int, entry_day int, pool_size bigint, start_value double, stake double"
+    )
     row_type = pa.struct(to_arrow_schema(schema))
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = value = start_value = today = reported = stakes = None
+        account = value = start_value = today = reported = stakes = None
         for batch in batches:
             out = []
-            columns = (column.fill_null(0).to_numpy().tolist() for column in batch.columns)
-            for list_id, day, entry_day, fee_per_stake, gain_per_stake, order_count, pool_size in zip(*columns):
-                if pool_size:
-                    size, value, today, stakes = pool_size, starting_cash, None, {}
-                    continue
+            columns = (column.to_numpy().tolist() for column in batch.columns)
+            for list_id, pool_size, day, entry_day, fee_per_stake, gain_per_stake, order_count in zip(*columns):
+                if list_id != account:
+                    account, value, today, stakes = list_id, starting_cash, None, {}
                 if day != today:
-                    today, start_value, stakes[day] = day, value, max(value, 0.0) / size
+                    today, start_value, stakes[day] = day, value, max(value, 0.0) / pool_size
                 stake = stakes[entry_day]
                 value += stake * gain_per_stake
                 if order_count:
                     value -= order_count * max(MINIMUM_FEE, stake * fee_per_stake)
                     if reported != (list_id, day, entry_day):
                         reported = (list_id, day, entry_day)
-                        out.append((*reported, start_value, stake))
+                        out.append((*reported, pool_size, start_value, stake))
             yield pa.RecordBatch.from_struct_array(pa.array(out, row_type))
 
     return flows.repartition("list_id").sortWithinPartitions("list_id", "day", "entry_day").mapInArrow(follow, schema)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.plans.backtest import crossover, fair_value, performance, pools, prices
 from ledgerloom.sources.formats import CSV
-from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.tables import read_table, spread
 from ledgerloom.workspace import scratch_folder
 
 FIRST_RUN_THROUGH = date(2012, 12, 31)
@@ -24,7 +24,7 @@ def _bars(spark: SparkSession, folder: str) -> DataFrame:
 def fair_value_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Run the fair-value backtest from CSV price files and return the trade log it wrote."""
     work = scratch_folder(spark, "backtest")
-    CSV.writer(_lines(spark, folder)).save(f"{work}/prices")
+    CSV.writer(spread(_lines(spark, folder))).save(f"{work}/prices")
     return performance.run_backtest(spark, f"{work}/prices", f"{work}/log").read()
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators.profile import approximate_percentiles
 from ledgerloom.plans.loans import customers, ingest
 from ledgerloom.plans.loans.segmentation import ELBOW_RANGE, run_segmentation, segment_customers
-from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.tables import read_table, spread
 from ledgerloom.workspace import materialize, scratch_folder
 
 
@@ -20,14 +20,14 @@ def _loans(spark: SparkSession, folder: str) -> DataFrame:
 def loan_customer_segmentation(spark: SparkSession, folder: str) -> DataFrame:
     """Run the segmentation from a GB2312 export and return each customer's stored cluster."""
     work = scratch_folder(spark, "segmentation")
-    ingest.write_export(_lines(spark, folder), f"{work}/export")
+    ingest.write_export(spread(_lines(spark, folder)), f"{work}/export")
     return run_segmentation(spark, f"{work}/export", f"{work}/output")
 
 
 def loan_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The clean loan table, as stored from a GB2312 export."""
     work = scratch_folder(spark, "loan-ingest")
-    ingest.write_export(_lines(spark, folder), f"{work}/export")
+    ingest.write_export(spread(_lines(spark, folder)), f"{work}/export")
     return ingest.ingest_export(spark, f"{work}/export", f"{work}/loans")
 
 

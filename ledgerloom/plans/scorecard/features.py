@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.numbers import round_half_up
 from ledgerloom.operators.per_key import summarise
+from ledgerloom.operators.wide import wide_select, wide_where
 from ledgerloom.sources.schemas import MONTHLY_AMOUNTS, MONTHLY_FLAGS, MONTHS
 
 SPANS = (1, 3, 6, 12)
@@ -61,28 +62,20 @@ def _over_spans(kinds: dict) -> dict[str, str]:
 
 
 COUNT_FEATURES = _over_spans(_COUNTS)
-RATIO_FEATURES = _over_spans(_RATIOS)
+# Rounding keeps a ratio that equals a cut point from missing it by floating-point noise.
+RATIO_FEATURES = {name: round_half_up(sql, DECIMALS) for name, sql in _over_spans(_RATIOS).items()}
 FEATURES = (*COUNT_FEATURES, *RATIO_FEATURES)
 
 
 def account_features(accounts: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The features of every account that has a credit limit and a complete history."""
-    return derive(accounts.where(f"{HAS_LIMIT} AND {HAS_ALL_MONTHS}"), ["account_id", "label"], features)
+    return derive(wide_where(accounts, HAS_LIMIT, HAS_ALL_MONTHS), ["account_id", "label"], features)
 
 
 def derive(accounts: DataFrame, passed_on: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """The columns ``passed_on`` and the features of accounts whose limit is not zero.
-
-    Ratios are rounded, so that one that equals a cut point does not miss it by floating-point noise. Rounding them
-    as a list also keeps this step out of whole-stage code, where it would be too long for the JIT compiler.
-    """
-    ratios = [name for name in features if name in RATIO_FEATURES]
-    listed = f"CAST(array({', '.join(RATIO_FEATURES[name] for name in ratios)}) AS array<double>)"
-    return accounts.selectExpr(
-        *passed_on,
-        *(f"{COUNT_FEATURES[name]} AS {name}" for name in features if name not in ratios),
-        f"transform({listed}, ratio -> {round_half_up('ratio', DECIMALS)}) AS ratios",
-    ).selectExpr(*passed_on, *(f"ratios[{ratios.index(n)}] AS {n}" if n in ratios else n for n in features))
+    """The columns ``passed_on`` and the features, for accounts whose limit is not zero."""
+    definitions = COUNT_FEATURES | RATIO_FEATURES
+    return wide_select(accounts, dict.fromkeys(passed_on) | {name: definitions[name] for name in features})
 
 
 def labelled(accounts: DataFrame) -> DataFrame:
@@ -94,30 +87,24 @@ def month_panel(accounts: DataFrame) -> DataFrame:
     """One row per account and month, with the behaviour over the three months up to it. Gaps stay null."""
     months = ", ".join(
         f"struct(spend_{m} AS spend, payment_{m} AS payment, os_{m - 1} AS opening_balance, "
-        f"{_worst_stage([m])} AS delq_stage)"
+        f"{_worst_stage([m])} AS delq_stage, spend_{m} / IF({HAS_LIMIT}, loan_amount, NULL) AS urate)"
         for m in MONTHS
     )
-    spends = f"array({', '.join(f'spend_{m}' for m in MONTHS)})"
 
-    def trailing(cell: str) -> list[str]:
-        return [cell.format(f"pos - {back}") for back in (2, 1, 0)]
+    def trailing(field: str) -> list[str]:
+        return [f"get(months, pos - {back}).{field}" for back in (2, 1, 0)]
 
-    paid, owed = (f"({' + '.join(trailing('get(months, {}).' + field))})" for field in ("payment", "opening_balance"))
+    urates, paid, owed = (f"({' + '.join(trailing(field))})" for field in ("urate", "payment", "opening_balance"))
     return (
-        accounts.selectExpr(
-            "account_id",
-            f"array({months}) AS months",
-            f"transform({spends}, spend -> IF({HAS_LIMIT}, spend / loan_amount, NULL)) AS urates",
-        )
+        wide_select(accounts, {"account_id": "account_id", "months": f"array({months})"})
         # For a plain explode Catalyst would build the list twice, once just to see that it is not empty.
         .selectExpr("*", "posexplode_outer(months) AS (pos, month)")
         .selectExpr(
             "account_id",
             "pos + 1 AS month_no",
             "month.*",
-            "urates[pos] AS urate",
-            f"IF(pos >= 2, greatest({', '.join(trailing('get(months, {}).delq_stage'))}), NULL) AS max_delq_3m",
-            f"({' + '.join(trailing('get(urates, {})'))}) / 3 AS avg_urate_3m",
+            f"IF(pos >= 2, greatest({', '.join(trailing('delq_stage'))}), NULL) AS max_delq_3m",
+            f"{urates} / 3 AS avg_urate_3m",
             f"CASE WHEN {owed} > 0 THEN {paid} / {owed} WHEN {paid} + {owed} IS NOT NULL THEN 1D END AS avg_pay_3m",
         )
     )

@@ -14,7 +14,7 @@ from ledgerloom.plans.scorecard.features import FEATURES, RATIO_FEATURES, accoun
 from ledgerloom.plans.scorecard.split import freeze_split
 from ledgerloom.plans.scorecard.study import Study, study_of
 from ledgerloom.sources.formats import CSV
-from ledgerloom.sources.tables import read_table, report_frame
+from ledgerloom.sources.tables import read_table, report_frame, spread
 from ledgerloom.workspace import scratch_folder
 
 
@@ -33,7 +33,7 @@ def _study(spark: SparkSession, folder: str) -> AbstractContextManager[Study]:
 def scorecard_build(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
     """Develop a scorecard from CSV account histories and return the stored card, one row per feature and bin."""
     landed = scratch_folder(spark, "accounts")
-    CSV.writer(_accounts(spark, folder)).save(landed)
+    CSV.writer(spread(_accounts(spark, folder))).save(landed)
     return development.build_scorecard(spark, landed, model_folder or scratch_folder(spark, "scorecard"))
 
 

@@ -11,10 +11,11 @@ from ledgerloom.plans.statements.due_dates import INDICATOR_FEED, STATEMENT_FEED
 from ledgerloom.plans.statements.vendor_fields import INDICATOR_COLUMNS, QUARTER_KEY
 from ledgerloom.sources.code_export import CodeExport
 from ledgerloom.sources.database import Database, in_process_database
-from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.tables import read_table, spread
 from ledgerloom.sources.versioned_table import store
 from ledgerloom.workspace import materialize, scratch_folder
 
+# Defaults of the queries' optional arguments.
 TODAY = date(2014, 9, 2)
 FIRST_LOAD_BEFORE = datetime(2014, 5, 1, tzinfo=UTC)
 RELOADED_QUARTER = date(2014, 3, 31)
@@ -30,7 +31,7 @@ def _replies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "statement_docs")
+    return spread(read_table(spark, folder, "statement_docs"))
 
 
 def quarterly_indicator_load(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
@@ -90,7 +91,7 @@ def indicator_reply_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def indicator_restatement_upsert(spark: SparkSession, folder: str, cut: datetime = FIRST_LOAD_BEFORE) -> DataFrame:
     """Store the values fetched before ``cut``, merge in the later ones, and show what that changed."""
-    landed, is_early = _replies(spark, folder), F.col("fetched_at") < cut
+    landed, is_early = spread(_replies(spark, folder)), F.col("fetched_at") < cut
     table = maintenance.indicator_value_table(spark, scratch_folder(spark, "indicator-values"))
     table.upsert(replies.latest_values(landed.where(is_early)))
     before = table.read()

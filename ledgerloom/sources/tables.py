@@ -15,6 +15,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores before work that costs much more per row than a shuffle.
+
+    A small file often has only a row group or two, and so keeps only as many tasks busy. An input with more
+    splits than cores is left alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+
+
 def table_files(folder: str, name: str) -> str:
     """The table as a pattern that a file stream accepts, whether it is one file or a folder."""
     return f"{folder}/{{{name}.parquet}}"

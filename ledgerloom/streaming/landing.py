@@ -23,8 +23,8 @@ def load_landed_replies(run: StreamRun, archive: str | None = None) -> DataFrame
     """Keep the wide ``quarterly`` table current, with one ``audit`` line per micro-batch.
 
     The latest reply to every call is kept in ``calls``, so a quarter's three calls may land at any time and a
-    restatement rewrites only its own row. With ``archive``, Spark moves landed files there, each only after its
-    batch is committed; use that only on a landing folder that belongs to this job.
+    restatement rewrites only its own row. With ``archive``, Spark moves a batch's files there once it is
+    committed and the next batch begins; use that only on a landing folder that belongs to this job.
     """
     calls = VersionedTable(run.spark, f"{run.output}/calls", "report_date", keep_latest(CALL_KEY, FETCH_ORDER))
     quarterly = quarterly_table(run.spark, f"{run.output}/quarterly")

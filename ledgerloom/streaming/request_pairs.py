@@ -24,7 +24,7 @@ def pair_requests(run: StreamRun, request_source: str) -> DataFrame:
     pairs = run.daily_log("pairs", PAIR_SCHEMA, ["call_id", "event_id"])
 
     def handle(batch: DataFrame, _: str) -> None:
-        batch = materialize(batch)
+        batch = materialize(batch.distinct())
         new_calls = batch.where("call_id IS NOT NULL").select(calls.columns)
         new_answers = batch.where("call_id IS NULL").select(answers.columns)
         days = {day + timedelta(days=step) for day in pairs.partitions_of(batch) for step in (-1, 0, 1)}

@@ -244,6 +244,15 @@ def test_pool_accounts(spark, market, many_partitions, starting_cash):
     assert_same_rows(pools.backtest(*inputs, starting_cash=starting_cash), expected)
 
 
+def test_large_pools_stay_exact_when_their_value_outgrows_the_first_guess(spark, jumpy_market, monkeypatch):
+    monkeypatch.setattr(pools, "SMALL_POOL", 0)
+    monkeypatch.setattr(pools, "HEADROOM", 2)
+    inputs = (read_table(spark, jumpy_market, name) for name in ("watch_lists", "daily_bars", "price_fair"))
+    expected = list(simulate_pools(jumpy_market, 2000.0))
+    assert any(line["start_value"] > 4000 and line["fee"] > 5 for line in expected)
+    assert_same_rows(pools.backtest(*inputs, starting_cash=2000.0), expected)
+
+
 @pytest.mark.parametrize(
     "name",
     ["adjusted_fair_values", "fair_value_crossings", "crossover_orders", "ema_crossover_signals", "pool_daily_actions"],
