@@ -13,7 +13,7 @@ from ledgerloom.operators.categories import MAX_SHARE
 from ledgerloom.operators.logistic import COEFFICIENT_TOLERANCE, LogitData, LogitFit
 from ledgerloom.operators.moments import Moments
 from ledgerloom.operators.woe import WoeEncoding
-from ledgerloom.workspace import ensure_checkpoint_folder
+from ledgerloom.workspace import materialize
 
 MIN_IV = 0.02
 MAX_CORRELATION = 0.7
@@ -54,10 +54,10 @@ def prune(encoding: WoeEncoding, moments: Moments) -> list[Verdict]:
 
 def boosted_trees(patterns: DataFrame, features: Sequence[str]) -> GBTClassificationModel:
     """Gradient-boosted trees on distinct feature patterns, weighted by their counts ``n_good`` and ``n_bad``."""
-    ensure_checkpoint_folder(patterns.sparkSession)
     by_class = "stack(2, 0, n_good, 1, n_bad) AS (label, weight)"
     examples = _with_vector(patterns, features).selectExpr("features", by_class)
-    return GBTClassifier(weightCol="weight", **BOOSTING).fit(examples.where("weight > 0"))
+    # Boosting runs hundreds of stages, and each would otherwise ship the plan above to its tasks.
+    return GBTClassifier(weightCol="weight", **BOOSTING).fit(materialize(examples.where("weight > 0")))
 
 
 def importances(trees: GBTClassificationModel, features: Sequence[str]) -> dict[str, float]:
