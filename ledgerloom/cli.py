@@ -36,6 +36,8 @@ EVENT_STREAMS = {
     "dice": groups.referee_dice,
 }
 
+_MOST_CHOICES_SHOWN = 10
+
 
 def query(spark: SparkSession, name: Literal[*QUERIES], data: str, output: str | None = None) -> DataFrame:
     """Run a query on the tables in the folder --data, and write it as Parquet to the new folder --output."""
@@ -164,6 +166,7 @@ def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> N
         f"--{option.name.replace('_', '-')}",
         type=str if shape is Literal else date.fromisoformat if kind is date else kind,
         choices=parts if shape is Literal else None,
+        metavar=option.name.upper() if len(parts) > _MOST_CHOICES_SHOWN else None,
         nargs="+" if shape is Sequence else None,
         required=option.default is option.empty,
         default=option.default,

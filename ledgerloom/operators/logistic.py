@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.syntax import quoted
+from ledgerloom.functions.syntax import literal, quoted
 from ledgerloom.operators.blocks import BlockFunction, cached_blocks
 
 INTERCEPT = "intercept"
@@ -54,6 +54,10 @@ class LogitFit:
     def features(self) -> list[str]:
         return [term for term in self.coef if term != INTERCEPT]
 
+    def log_odds(self) -> str:
+        """SQL for the prediction, over columns named after the features."""
+        return " + ".join(f"{literal(c)} * {1 if term == INTERCEPT else quoted(term)}" for term, c in self.coef.items())
+
     def p_value(self, term: str) -> float:
         """The two-sided Wald test; 1 for a term that the data say nothing about."""
         error = self.std_error[term]

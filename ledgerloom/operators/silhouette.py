@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ledgerloom.operators.blocks import Blocks, to_matrix
-from ledgerloom.operators.kmeans import Clustering, Sample, importance_sample, nearest, squared_norms, totals_by_label
+from ledgerloom.operators.kmeans import (
+    Clustering,
+    Sample,
+    assign,
+    importance_sample,
+    nearest,
+    squared_norms,
+    totals_by_label,
+)
 
 ANCHORS_PER_CLUSTER = 256
 _ROWS_AT_A_TIME = 256
@@ -22,7 +30,7 @@ def silhouettes(distance_sums: np.ndarray, labels: np.ndarray, sizes: np.ndarray
         return np.nan_to_num((between - within) / np.maximum(within, between), nan=0.0)
 
 
-def first_rows_silhouette(assigned: DataFrame, key: str, size: int) -> DataFrame:
+def first_rows_silhouette(rows: DataFrame, clustering: Clustering | None, key: str, size: int) -> DataFrame:
     """The exact silhouettes of the ``size`` rows with the lowest key, measured among those rows only."""
 
     def measure(sample: pa.Table) -> pa.Table:
@@ -31,8 +39,9 @@ def first_rows_silhouette(assigned: DataFrame, key: str, size: int) -> DataFrame
         values = silhouettes(sums, labels, np.bincount(labels))
         return sample.select([key, "cluster"]).append_column("silhouette", pa.array(values))
 
-    schema = StructType([assigned.schema[key], assigned.schema["cluster"], StructField("silhouette", DoubleType())])
-    return assigned.select(key, "cluster", "vector").orderBy(key).limit(size).groupBy().applyInArrow(measure, schema)
+    first = assign(rows.select(key, "vector").orderBy(key).limit(size), clustering)
+    schema = StructType([first.schema[key], first.schema["cluster"], StructField("silhouette", DoubleType())])
+    return first.groupBy().applyInArrow(measure, schema)
 
 
 def mean_silhouettes(blocks: Blocks, clustering: Clustering) -> list[tuple[int, int, float]]:

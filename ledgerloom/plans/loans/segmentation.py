@@ -51,7 +51,7 @@ class Segmentation:
 
     def trial_silhouettes(self, k: int = SEGMENTS, size: int = TRIAL_SAMPLE) -> DataFrame:
         """Exact silhouettes within a trial sample: the customers with the lowest ids."""
-        return silhouette.first_rows_silhouette(kmeans.assign(self.vectors, self.clusterings.get(k)), "cust_id", size)
+        return silhouette.first_rows_silhouette(self.vectors, self.clusterings.get(k), "cust_id", size)
 
 
 @contextmanager

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators.binning import binned, chi_merge, starting_bins
 from ledgerloom.operators.logistic import INTERCEPT
 from ledgerloom.operators.separation import score_bands, separation
-from ledgerloom.plans.scorecard.card import Scorecard
+from ledgerloom.plans.scorecard.card import Scorecard, points
 from ledgerloom.plans.scorecard.features import FEATURES, account_features, labelled
 from ledgerloom.plans.scorecard.split import TEST, TRAIN, freeze_split, split_table
 from ledgerloom.plans.scorecard.study import reported_p_value, study_of
@@ -22,10 +22,7 @@ SCORE_DECIMALS = 6
 
 def score_separation(scored: DataFrame) -> DataFrame:
     """KS, AUC and accuracy ratio of the labelled accounts. Scores that differ only by rounding noise tie."""
-    counts = labelled(scored).selectExpr(
-        f"round(score, {SCORE_DECIMALS}) AS score", "1 - label AS n_good", "label AS n_bad"
-    )
-    return separation(counts)
+    return _separation(labelled(scored).selectExpr("score", "1 - label AS n_good", "label AS n_bad"))
 
 
 def monotone_cuts(sample: DataFrame, features: Sequence[str]) -> dict[str, list[float]]:
@@ -58,7 +55,8 @@ def build_scorecard(spark: SparkSession, account_folder: str, model_folder: str)
         {feature: model.coef[feature] for feature in model.features},
         {feature: reported_p_value(model, feature) for feature in model.features},
     )
-    store(_against_standard(card.score(training)), f"{model_folder}/train_separation")
+    patterns = study.patterns.selectExpr("n_good", "n_bad", f"{points(model.log_odds())} AS score")
+    store(_against_standard(_separation(patterns)), f"{model_folder}/train_separation")
     return card.save(spark, f"{model_folder}/card")
 
 
@@ -70,10 +68,14 @@ def validate_scorecard(spark: SparkSession, model_folder: str) -> DataFrame:
     card = Scorecard.load(spark, f"{model_folder}/card")
     held_out = split_table(spark, f"{model_folder}/split").read({TEST})
     scored = store(card.score(held_out), f"{model_folder}/test_scores")
-    store(_against_standard(scored), f"{model_folder}/test_separation")
+    store(_against_standard(score_separation(scored)), f"{model_folder}/test_separation")
     store(score_bands(scored), f"{model_folder}/test_histogram")
     return scored
 
 
-def _against_standard(scored: DataFrame) -> DataFrame:
-    return score_separation(scored).selectExpr("*", f"least(ks, ar) > {USABLE_SEPARATION} AS is_usable")
+def _separation(counts: DataFrame) -> DataFrame:
+    return separation(counts.selectExpr("n_good", "n_bad", f"round(score, {SCORE_DECIMALS}) AS score"))
+
+
+def _against_standard(figures: DataFrame) -> DataFrame:
+    return figures.selectExpr("*", f"least(ks, ar) > {USABLE_SEPARATION} AS is_usable")

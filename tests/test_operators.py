@@ -116,6 +116,20 @@ def test_weights_of_evidence_and_the_smoothing_of_a_pure_bin(spark):
     assert tuples(woe_table(rows, ["x"]), "bin", "smoothed", "woe", "iv") == expected
 
 
+@pytest.mark.parametrize(
+    ("flagged_goods", "flagged_bads", "weights", "iv"),
+    [
+        (27, 616, (0.16936574889989442, -4.9438414919038607), 0.79574732036209472),
+        (2898, 2822, (1.1383566599817516, -1.7898564039068015), 1.7515413713105232),
+    ],
+)
+def test_known_weights_of_evidence_to_the_last_digits(spark, flagged_goods, flagged_bads, weights, iv):
+    flag = f"int(id < {flagged_goods} OR id >= 28099 - {flagged_bads}) AS flag"
+    rows = spark.range(28_099).selectExpr("int(id >= 24169) AS label", flag)
+    expected = [pytest.approx((number, weight, iv), rel=1e-14) for number, weight in enumerate(weights)]
+    assert tuples(woe_table(rows, ["flag"]), "bin", "woe", "iv") == expected
+
+
 def test_moments_of_constant_offset_and_collinear_columns(spark):
     columns = ("id AS a", "id % 7 AS b", "id + id % 7 AS both", "1e12 - id AS far", "0.1D AS flat")
     rows = spark.range(50).selectExpr(*columns)

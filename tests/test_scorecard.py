@@ -29,24 +29,50 @@ def table(rows):
 
 
 @pytest.fixture(scope="module")
-def features(spark, data):
-    return table(queries.behaviour_features(spark, data))
+def built_accounts(spark, tmp_path_factory):
+    """Accounts whose behaviour follows a hidden risk. A third are dormant copies, and some cannot be used at all."""
+    rng, accounts = random.Random(8), []
+    for number in range(1800):
+        risk = rng.random()
+        row = account(number, label=rng.choice([None, 2] + [int(rng.random() < 0.05 + 0.7 * risk**2)] * 30))
+        if number % 3:
+            levels = {"spend": 120 * risk, "payment": 130 - 100 * risk, "os": 150}
+            row |= {name: round(rng.uniform(-5, levels[name.partition("_")[0]]), 2) for name in MONTHLY_AMOUNTS}
+            row |= {name: int(rng.random() < risk / 3 ** int(name[4])) for name in MONTHLY_FLAGS}
+        else:
+            row["label"] = int(rng.random() < 0.1)
+        accounts.append(row | rng.choice([{"loan_amount": 0.0}, {"loan_amount": None}, {"os_4": None}] + [{}] * 50))
+    return write_tables(tmp_path_factory.mktemp("accounts"), behaviour_accounts=accounts)
+
+
+@pytest.fixture(scope="module", params=["data", "built_accounts"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+# Boosting takes half a minute whatever the size of the data.
+on_one_folder = pytest.mark.parametrize("folder", ["data"], indirect=True)
+
+
+@pytest.fixture(scope="module")
+def features(spark, folder):
+    return table(queries.behaviour_features(spark, folder))
 
 
 @pytest.fixture(scope="module")
 def sample(features):
-    return features[features["label"].notna()]
+    return features[features["label"].isin([0, 1])]
 
 
 @pytest.fixture(scope="module")
-def weights(data):
-    encoded = defined_rows("woe_encoded_accounts", data).to_pandas()
-    return encoded[encoded["label"].notna()].rename(columns=lambda name: name.removesuffix("_woe"))
+def weights(folder):
+    encoded = defined_rows("woe_encoded_accounts", folder).to_pandas()
+    return encoded[encoded["label"].isin([0, 1])].rename(columns=lambda name: name.removesuffix("_woe"))
 
 
 @pytest.fixture(scope="module")
-def verdicts(data, weights):
-    bins = defined_rows("feature_woe_table", data).to_pandas().eval("size = n_good + n_bad").groupby("feature").max()
+def verdicts(folder, weights):
+    bins = defined_rows("feature_woe_table", folder).to_pandas().eval("size = n_good + n_bad").groupby("feature").max()
     rows, alike = [], weights[list(FEATURES)].corr().abs() > 0.7
     for rank, feature in enumerate(sorted(FEATURES, key=lambda name: (-round(bins["iv"][name], 9), name)), 1):
         iv, status, rivals = float(bins["iv"][feature]), "kept", []
@@ -103,8 +129,8 @@ def test_monthly_statements_give_the_same_histories(spark):
     assert_same_rows(accounts_from_statements(statements), [wide])
 
 
-def test_the_split_is_fair_and_does_not_depend_on_the_layout(spark, data):
-    accounts, frozen = read_table(spark, data, "behaviour_accounts"), queries.account_train_test_split(spark, data)
+def test_the_split_is_fair_and_does_not_depend_on_the_layout(spark, folder):
+    accounts, frozen = read_table(spark, folder, "behaviour_accounts"), queries.account_train_test_split(spark, folder)
     assert_same_rows(frozen, with_split(accounts.repartition(5)).select(frozen.columns))
     split = table(frozen).sort_values("account_id")
     half = len(split) // 2
@@ -112,20 +138,20 @@ def test_the_split_is_fair_and_does_not_depend_on_the_layout(spark, data):
         assert (part["split"] == "train").mean() == pytest.approx(0.7, abs=2 / math.sqrt(len(part)))
 
 
-def test_correlations(spark, data, features):
+def test_correlations(spark, folder, features):
     matrix = features[list(FEATURES)].corr()
     expected = sorted((a, b, pytest.approx(matrix[a][b], abs=1e-10)) for a in FEATURES for b in FEATURES if a < b)
-    assert tuples(queries.feature_correlations(spark, data)) == expected
+    assert tuples(queries.feature_correlations(spark, folder)) == expected
 
 
-def test_percentile_cuts(spark, data, features):
-    cuts = tuples(queries.feature_percentile_cuts(spark, data))
+def test_percentile_cuts(spark, folder, features):
+    cuts = tuples(queries.feature_percentile_cuts(spark, folder))
     assert len(cuts) == 20 * 99
     for feature, percent, cut in cuts:
         assert_is_quantile(cut, features[feature].to_numpy(), percent)
 
 
-def test_chi_merge_and_its_monotone_form(spark, data, sample, many_partitions):
+def test_chi_merge_and_its_monotone_form(spark, folder, sample, many_partitions):
     plain, monotone = [], []
     for feature in (feature for feature in FEATURES if sample[feature].nunique() > 5):
         for limit in (5, 4, 3, 2):
@@ -140,50 +166,50 @@ def test_chi_merge_and_its_monotone_form(spark, data, sample, many_partitions):
                 monotone += rows
                 break
     assert any(row["max_bins"] < 5 for row in monotone)
-    assert_same_rows(queries.chimerge_bins(spark, data), plain, tolerance=0)
-    assert_same_rows(queries.monotone_bins(spark, data), monotone, tolerance=0)
+    assert_same_rows(queries.chimerge_bins(spark, folder), plain, tolerance=0)
+    assert_same_rows(queries.monotone_bins(spark, folder), monotone, tolerance=0)
 
 
-def test_estimated_ks_and_accuracy_ratios(spark, data, sample):
+def test_estimated_ks_and_accuracy_ratios(spark, folder, sample):
     goods, bads, expected = sample[sample["label"] == 0], sample[sample["label"] == 1], []
     for feature in FEATURES:
         ks, auc = ks_and_auc(bads[feature].to_numpy(), goods[feature].to_numpy())
         expected.append({"feature": feature, "n_good": len(goods), "n_bad": len(bads), "ks": ks, "ar": 2 * auc - 1})
-    assert_same_rows(queries.feature_ks_ar_approx(spark, data), expected, tolerance=0.004)
+    assert_same_rows(queries.feature_ks_ar_approx(spark, folder), expected, tolerance=0.004)
 
 
-def test_pruning(spark, data, verdicts):
+def test_pruning(spark, folder, verdicts):
     assert {row["status"] for row in verdicts} >= {"kept", "correlated", "concentrated"}
-    assert_same_rows(queries.iv_correlation_pruning(spark, data), verdicts)
+    assert_same_rows(queries.iv_correlation_pruning(spark, folder), verdicts)
 
 
-def test_variance_inflation(spark, data, weights, kept):
+def test_variance_inflation(spark, folder, weights, kept):
     expected = []
     for feature in kept:
         residual = np.linalg.lstsq(weights[kept].drop(columns=feature), weights[feature], rcond=None)[1][0]
         vif = float((weights[feature] ** 2).sum() / residual)
         expected.append({"feature": feature, "vif": vif, "is_collinear": vif >= 10})
-    assert_same_rows(queries.feature_vif(spark, data), expected)
+    assert_same_rows(queries.feature_vif(spark, folder), expected)
 
 
-def test_coefficients(spark, data, weights, kept):
+def test_coefficients(spark, folder, weights, kept):
     expected = [
         {"term": term, "coef": coef, "std_error": error, "p_value": max(p_value, 1e-12)}
         for term, (coef, error, p_value) in fitted(weights, kept).items()
     ]
-    assert_same_rows(queries.logit_coefficients(spark, data), expected, tolerance=1e-7)
+    assert_same_rows(queries.logit_coefficients(spark, folder), expected, tolerance=1e-7)
 
 
-def test_signs(spark, data, weights, kept):
+def test_signs(spark, folder, weights, kept):
     joint, expected = fitted(weights, kept), []
     for feature in kept:
         alone = float(logit(weights[[feature]].to_numpy(), weights["label"].to_numpy())[0][0])
         coefs = {"alone_coef": alone, "joint_coef": joint[feature][0]}
         expected.append({"feature": feature} | coefs | {"sign_flipped": alone < 0 < joint[feature][0]})
-    assert_same_rows(queries.univariate_sign_check(spark, data), expected)
+    assert_same_rows(queries.univariate_sign_check(spark, folder), expected)
 
 
-def test_backward_elimination(spark, data, weights, kept):
+def test_backward_elimination(spark, folder, weights, kept):
     remaining, expected = list(kept), []
     while True:
         fit = fitted(weights, remaining)
@@ -197,11 +223,12 @@ def test_backward_elimination(spark, data, weights, kept):
             break
         remaining.remove(weakest)
     assert remaining != kept
-    assert_same_rows(queries.backward_elimination(spark, data), expected, tolerance=1e-7)
+    assert_same_rows(queries.backward_elimination(spark, folder), expected, tolerance=1e-7)
 
 
-def test_importances_and_the_forward_selection_that_follows_them(spark, data, weights, kept):
-    ranking = table(queries.boosted_feature_importance(spark, data)).sort_values("importance_rank")
+@on_one_folder
+def test_importances_and_the_forward_selection_that_follows_them(spark, folder, weights, kept):
+    ranking = table(queries.boosted_feature_importance(spark, folder)).sort_values("importance_rank")
     ranked = ranking["feature"].tolist()
     assert sorted(ranked) == sorted(kept) and set(ranked[:5]) & set(kept[:3])
     assert ranking["importance"].is_monotonic_decreasing and ranking["importance"].sum() == pytest.approx(1)
@@ -218,7 +245,7 @@ def test_importances_and_the_forward_selection_that_follows_them(spark, data, we
         | {"selected": feature in selected, "final_coef": final.get(feature)}
         for rank, feature in enumerate(ranked, 1)
     ]
-    assert_same_rows(queries.forward_selection(spark, data), expected)
+    assert_same_rows(queries.forward_selection(spark, folder), expected)
 
 
 def test_a_sample_without_signal_leaves_a_card_of_just_the_intercept(spark, tmp_path):
@@ -230,10 +257,11 @@ def test_a_sample_without_signal_leaves_a_card_of_just_the_intercept(spark, tmp_
     assert tuples(Scorecard.load(spark, str(tmp_path)).score(accounts), "score") == [(pytest.approx(600),)] * 5
 
 
-def test_the_card_fits_the_training_accounts_and_holds_on_the_others(spark, data, features, tmp_path):
-    card = table(queries.scorecard_build(spark, data, str(tmp_path))).sort_values(["feature", "bin"])
-    accounts = features.merge(table(queries.account_train_test_split(spark, data))[["account_id", "split"]])
-    is_training = (accounts["split"] == "train") & accounts["label"].notna()
+@on_one_folder
+def test_the_card_fits_the_training_accounts_and_holds_on_the_others(spark, folder, features, tmp_path):
+    card = table(queries.scorecard_build(spark, folder, str(tmp_path))).sort_values(["feature", "bin"])
+    accounts = features.merge(table(queries.account_train_test_split(spark, folder))[["account_id", "split"]])
+    is_training = (accounts["split"] == "train") & accounts["label"].isin([0, 1])
     encoded, labels = accounts[["account_id", "label"]].copy(), accounts["label"][is_training].to_numpy()
 
     for feature, bins in card.groupby("feature"):
@@ -265,6 +293,17 @@ def test_the_card_fits_the_training_accounts_and_holds_on_the_others(spark, data
     ks, auc = ks_and_auc(*(scored["score"][scored["label"] == label].round(6).to_numpy() for label in (0, 1)))
     assert min(ks, 2 * auc - 1) > 0.3
     assert [(r["ks"], r["auc"], r["is_usable"]) for r in report("test_separation")] == [pytest.approx((ks, auc, True))]
-    assert [r["n_good"] + r["n_bad"] for r in report("train_separation")] == [len(labels)]
+    risk = (encoded[is_training][chosen].to_numpy() @ model["coef"].to_numpy()).round(9)
+    expected = ks_and_auc(risk[labels == 1], risk[labels == 0])
+    assert [(r["ks"], r["auc"]) for r in report("train_separation")] == [pytest.approx(expected)]
     assert sum(band["accounts"] for band in report("test_histogram")) == len(scored)
     assert {r["feature"] for r in report("inflation")} == {r["feature"] for r in report("signs")} >= set(chosen)
+
+
+def test_a_card_developed_on_built_accounts_separates_the_held_out_ones(spark, built_accounts):
+    scored = table(queries.scorecard_holdout_scoring(spark, built_accounts))
+    held_out = with_split(queries.behaviour_features(spark, built_accounts)).where("split = 'test'")
+    assert sorted(scored["account_id"]) == [account_id for (account_id,) in tuples(held_out, "account_id")]
+    assert scored["score"].notna().all() and scored["label"].isna().any()
+    ks, auc = ks_and_auc(*(scored["score"][scored["label"] == label].to_numpy() for label in (0, 1)))
+    assert min(ks, 2 * auc - 1) > 0.3

@@ -14,7 +14,17 @@ from ledgerloom.plans.statements.valuation import book_value_as_known
 from ledgerloom.sources.statement_files import read_statement_files
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.versioned_table import store
-from tests.support import Stopped, assert_same_rows, defined_rows, frame, instant, records, stop_at_write, tuples
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    defined_rows,
+    frame,
+    instant,
+    records,
+    stop_at_write,
+    tuples,
+    write_tables,
+)
 
 Q1 = date(2014, 3, 31)
 CODE = "000001.SZ"
@@ -95,6 +105,31 @@ def test_slow_replies_hold_up_a_crowded_queue(spark, many_partitions):
     assert tuples(result) == [(*entry, len(tries[entry]), loaded.get(entry)) for entry in waiting]
 
 
+def test_unanswered_entries_block_the_whole_quota(spark, tmp_path):
+    codes = [f"{number:06}.SZ" for number in range(203)]
+    calendar = [{"code": code, "report_date": Q1, "actual_disclosure_date": "2014-08-31"} for code in [*codes, "other"]]
+    calendar += [row | {"supplementary_disclosure_date": "2014-02-30"} for row in calendar[:9]]
+    answered = [(codes[0], "2014-09-01T23:59"), (codes[200], "2014-01-01"), (codes[202], "2014-01-01")]
+    landed = [
+        reply(3 * number + call, call, {None: None}, fetched_at, code=code)
+        for number, (code, fetched_at) in enumerate(answered)
+        for call in (1, 2, 3)
+    ]
+    folder = write_tables(
+        tmp_path,
+        stock=[{"code": code} for code in codes],
+        daily_bars=[{"code": "other", "bar_date": date(2014, 8, 1), "paused": True}],
+        disclosure_calendar=calendar,
+        indicator_vectors=landed * 2,
+    )
+    assert tuples(queries.backlog_retry_catch_up(spark, folder), "code", "attempts", "loaded_date") == [
+        (codes[0], 2, date(2014, 9, 1)),
+        *((code, 3, None) for code in codes[1:200]),
+        (codes[200], 1, date(2014, 9, 2)),
+        *((code, 0, None) for code in codes[201:]),
+    ]
+
+
 @pytest.fixture(
     params=[
         ("indicators", daily_load.load_indicators, "indicator_vectors", "quarterly_indicator_load"),
