@@ -1,6 +1,6 @@
 """Equi-joins that stay parallel when one key holds a large share of the rows.
 
-Neither forces a broadcast: Spark chooses one only where it has measured the side to be small.
+Neither asks for a broadcast: Spark chooses one only where it finds the side to be small.
 """
 
 from collections.abc import Sequence
@@ -30,8 +30,9 @@ def fan_out(
     """Give each row to every subscriber of its key.
 
     A popular key makes little input but much output, which size-based skew handling cannot see. So ``rows`` are
-    salted by the column ``spread_by`` and the narrow subscriber list is repeated once per salt.
+    salted by the column ``spread_by`` and the narrow subscriber list is repeated once per salt. The join must
+    shuffle: after a broadcast, a key's rows would stay together in the task that holds them now.
     """
     salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {salts}) AS _salt")
     repeated = subscribers.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
-    return salted.join(repeated, [*key, "_salt"]).drop("_salt")
+    return repeated.join(salted.hint("merge"), [*key, "_salt"]).drop("_salt")

@@ -56,7 +56,16 @@ def test_a_lookup_lets_spark_split_the_hot_key(spark, skewed, many_partitions, c
 
 def test_fanning_out_equals_a_join(spark, skewed, many_partitions):
     subscribers = spark.range(5).selectExpr("id AS subscriber", "id div 3 AS key")
-    assert_same_rows(fan_out(skewed, subscribers, ["key"], spread_by="id"), skewed.join(subscribers, "key"))
+    assert_same_rows(fan_out(skewed, subscribers, ["key"], spread_by="id"), subscribers.join(skewed, "key"))
+
+
+def test_one_popular_key_fans_out_in_many_tasks_even_if_a_broadcast_would_fit(spark):
+    rows = spark.range(0, 4000, 1, 2).selectExpr("id", "id div 2000 AS key")
+    subscribers = spark.range(0, 50, 1, 2).selectExpr("id AS subscriber", "id div 50 AS key")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = fan_out(rows, subscribers, ["key"], spread_by="id")
+        per_task = tuples(joined.selectExpr("spark_partition_id() AS task").groupBy("task").count())
+    assert max(size for _, size in per_task) < 100_000 / 2
 
 
 def test_the_latest_row_is_taken_whole(spark):
