@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.syntax import names
+from ledgerloom.functions.syntax import names, quoted
 from ledgerloom.operators.per_key import summarise
 from ledgerloom.workspace import materialize
 
@@ -53,7 +53,7 @@ def scan_slices(
     local = sliced.selectExpr("*", *(f"{fn}({value}) {so_far} AS _local_{n}" for n, (fn, value) in aggregates.items()))
     # Only the first group of a slice can continue an earlier slice: at most one row per shuffle partition.
     return local.join(F.broadcast(carried), [SLICE, "_group"], "left").selectExpr(
-        *(f"`{column}`" for column in sliced.columns if column != "_group"),
+        *(quoted(column) for column in sliced.columns if column != "_group"),
         *(
             _COMBINE[fn].format(carried=f"_carried_{name}", local=f"_local_{name}") + f" AS {name}"
             for name, (fn, _) in aggregates.items()

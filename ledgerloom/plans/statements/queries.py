@@ -11,6 +11,7 @@ from ledgerloom.plans.statements.due_dates import INDICATOR_FEED, STATEMENT_FEED
 from ledgerloom.plans.statements.vendor_fields import INDICATOR_COLUMNS, QUARTER_KEY
 from ledgerloom.sources.code_export import CodeExport
 from ledgerloom.sources.database import Database, in_process_database
+from ledgerloom.sources.statement_files import read_statement_files
 from ledgerloom.sources.tables import read_table, spread
 from ledgerloom.sources.versioned_table import store
 from ledgerloom.workspace import materialize, scratch_folder
@@ -144,9 +145,9 @@ def watch_list_fetch_symbols(spark: SparkSession, folder: str) -> DataFrame:
     return due_dates.watched_symbols(read_table(spark, folder, "watch_lists"), read_table(spark, folder, "stock"))
 
 
-def statement_folder_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Each landed statement file with its code and whether it can be loaded."""
-    return documents.scan_documents(_documents(spark, folder))
+def statement_folder_scan(spark: SparkSession, folder: str, files: str | None = None) -> DataFrame:
+    """Each landed statement, from the table or a folder of JSON ``files``, and whether it can be loaded."""
+    return documents.scan_documents(read_statement_files(spark, files) if files else _documents(spark, folder))
 
 
 def statement_item_values(spark: SparkSession, folder: str) -> DataFrame:

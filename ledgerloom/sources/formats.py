@@ -43,8 +43,9 @@ JSON_LINES = FileFormat("json").with_options(timestampFormat=_MICROSECONDS)
 
 CSV = FileFormat(
     "csv",
+    # The header is checked against the schema, so a file with other columns fails instead of shifting values.
     # An empty cell is null and "" is empty text. Spark reads both as null unless nullValue is something else.
-    read_options={"multiLine": True, "nullValue": "\uffff"},
+    read_options={"multiLine": True, "enforceSchema": False, "nullValue": "\uffff"},
     # A file with quoted line breaks is read by one task, so no file may grow large.
     write_options={"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "maxRecordsPerFile": 1_000_000},
 ).with_options(header=True, escape='"', timestampFormat=_MICROSECONDS)

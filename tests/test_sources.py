@@ -29,6 +29,13 @@ def test_values_come_back_as_written(spark, tmp_path, file_format):
     assert_same_rows(file_format.reader(spark, rows.schema).load(f"{tmp_path}/rows"), rows, tolerance=0)
 
 
+def test_a_csv_file_with_other_columns_is_refused(spark, tmp_path):
+    (tmp_path / "rows.csv").write_text("B,A\n1,2\n")
+    assert tuples(CSV.reader(spark, "b int, a int").load(str(tmp_path)), "a") == [(2,)]
+    with pytest.raises((PySparkException, Py4JJavaError), match="header"):
+        CSV.reader(spark, "a int, b int").load(str(tmp_path)).collect()
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     # Without a shuffle before it, the failure comes when some files are written already.
     table = VersionedTable(spark, str(tmp_path), "part", rebalance=False)

@@ -11,7 +11,6 @@ import pytest
 from ledgerloom.plans.statements import daily_load, documents, due_dates, maintenance, queries, quota, replies
 from ledgerloom.plans.statements.audit import audit_folder
 from ledgerloom.plans.statements.valuation import book_value_as_known
-from ledgerloom.sources.statement_files import read_statement_files
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.versioned_table import store
 from tests.support import (
@@ -94,8 +93,8 @@ def test_catching_up_equals_a_day_by_day_queue_with_retries(spark, data, backlog
 
 def test_slow_replies_hold_up_a_crowded_queue(spark, many_partitions):
     rng, start, today = random.Random(1), date(2014, 4, 1), date(2014, 4, 25)
-    due_dates = [start + timedelta(days) for days in (0, 1, 1, 9, 20)]
-    waiting = sorted({(rng.choice(due_dates), f"{rng.randrange(70):06}", Q1, "0331") for _ in range(99)})
+    arrivals = [start + timedelta(days) for days in (0, 1, 1, 9, 20)]
+    waiting = sorted({(rng.choice(arrivals), f"{rng.randrange(70):06}", Q1, "0331") for _ in range(99)})
     ready = {f"{number:06}": start + timedelta(rng.randrange(-3, 14)) for number in range(70) if number % 25}
     entries = spark.createDataFrame(waiting, "due_date date, code string, report_date date, period string")
     completed = spark.createDataFrame([(c, Q1, d) for c, d in ready.items()], ["code", "report_date", "completed_on"])
@@ -257,11 +256,11 @@ def test_an_item_that_is_not_a_list_spoils_no_other(spark):
     assert tuples(rows, "report_date", "quick_ratio", "days_p") == [(Q1, 1.5, None)]
 
 
-def test_a_folder_of_files_scans_like_the_table(spark, tmp_path):
+def test_a_folder_of_files_scans_like_the_table(spark, data, tmp_path):
     (tmp_path / "may").mkdir()
     (tmp_path / "may" / "000001.SZ_quarterly.json").write_text(GOOD, encoding="utf-8-sig")
     (tmp_path / "000002.SZ_quarterly.json").write_bytes(b"\xff\xfe\x00")
-    scan = documents.scan_documents(read_statement_files(spark, str(tmp_path)))
+    scan = queries.statement_folder_scan(spark, data, files=str(tmp_path))
     assert tuples(scan, "code", "status", "is_current") == [(CODE, "usable", True), ("000002.SZ", "not_json", False)]
 
 
