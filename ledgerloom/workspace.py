@@ -40,6 +40,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder.
+
+    Unlike a checkpoint, the table can be read column by column, and Spark knows its true size when it plans a join.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, label)
+    rows.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the actions inside the block. Lost blocks are recomputed."""
