@@ -11,15 +11,15 @@ from typing import Literal, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.catalog import QUERIES
-from ledgerloom.plans.backtest import fair_value, performance, pools
+from ledgerloom.plans.backtest import fair_value, performance, pool_reports, pools, price_files
 from ledgerloom.plans.backtest.crossover import DEFAULT_INDICATOR
 from ledgerloom.plans.backtest.prices import INDICATORS
-from ledgerloom.plans.loans import segmentation
-from ledgerloom.plans.scorecard import development
-from ledgerloom.plans.statements import daily_load, documents, maintenance
+from ledgerloom.plans.loans import ingest, segmentation
+from ledgerloom.plans.scorecard import development, stability
+from ledgerloom.plans.statements import daily_load, documents, maintenance, watched_load
 from ledgerloom.session import build_session
 from ledgerloom.sources.database import Database
-from ledgerloom.sources.formats import CSV
+from ledgerloom.sources.formats import CSV_LINES
 from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.sources.statement_files import read_statement_files
 from ledgerloom.sources.tables import read_table
@@ -35,6 +35,7 @@ EVENT_STREAMS = {
     "membership": groups.membership,
     "dice": groups.referee_dice,
 }
+POOL_REPORTS = {"orders": pools.backtest, "equity": pool_reports.equity_curve, "benchmark": pool_reports.benchmark_report}
 
 _MOST_CHOICES_SHOWN = 10
 
@@ -61,6 +62,12 @@ def load_statements(spark: SparkSession, data: str, output: str, today: date, fi
     return daily_load.load_statements(*inputs, landed, today, daily_load.LoadFolders.under(output))
 
 
+def load_watched(spark: SparkSession, data: str, output: str, today: date) -> DataFrame:
+    """Run both loads for the codes on the watch lists only."""
+    inputs = (read_table(spark, data, name) for name in watched_load.WATCHED_LOAD_TABLES)
+    return watched_load.load_watched(*inputs, today, output)
+
+
 def scan_statements(spark: SparkSession, files: str, output: str) -> DataFrame:
     """Report which statement files in a landing folder can be loaded."""
     return store(documents.scan_documents(read_statement_files(spark, files)), output)
@@ -73,27 +80,48 @@ def append_to_database(spark: SparkSession, data: str, connection: Path, table:
     return database.read(table, split_by="report_date")
 
 
-def backtest(spark: SparkSession, prices: str, output: str, indicators: Sequence[str] = INDICATORS) -> DataFrame:
-    """Backtest the fair-value strategy on a folder of CSV price files and write the trade log."""
-    return performance.run_backtest(spark, prices, output, indicators).read()
+def ingest_prices(spark: SparkSession, files: str, output: str) -> DataFrame:
+    """Load a folder of raw price files, one per code, into a price table for the backtests."""
+    return price_files.ingest_price_files(spark, files, output)
+
+
+def backtest(
+    spark: SparkSession, prices: str, output: str, indicators: Sequence[str] = INDICATORS, buckets: int | None = None
+) -> DataFrame:
+    """Backtest the fair-value strategy on a price table or CSV price lines, and write the trade log."""
+    return performance.run_backtest(spark, prices, output, indicators, buckets).read()
 
 
 def resume_backtest(spark: SparkSession, prices: str, state: str, indicators: Sequence[str] = INDICATORS) -> DataFrame:
     """Advance the stored fair-value positions by a folder of new CSV price files."""
-    return fair_value.resume_backtest(CSV.reader(spark, SCHEMAS["price_fair"]).load(prices), state, indicators)
+    return fair_value.resume_backtest(price_files.read_price_lines(spark, prices), state, indicators)
 
 
 def backtest_pools(
-    spark: SparkSession, data: str, output: str, indicator: str = DEFAULT_INDICATOR, cash: float = pools.STARTING_CASH
+    spark: SparkSession,
+    data: str,
+    output: str,
+    indicator: str = DEFAULT_INDICATOR,
+    cash: float = pools.STARTING_CASH,
+    report: Literal[*POOL_REPORTS] = "orders",
+    prices: str | None = None,
 ) -> DataFrame:
-    """Backtest the crossover strategy on every watch list and store the orders."""
-    inputs = (read_table(spark, data, name) for name in ("watch_lists", "daily_bars", "price_fair"))
-    return store(pools.backtest(*inputs, indicator, cash), output)
+    """Backtest the crossover strategy on every watch list, on the prices in --data or --prices, and store a report."""
+    lines = price_files.read_price_lines(spark, prices) if prices else read_table(spark, data, "price_fair")
+    inputs = (read_table(spark, data, name) for name in ("watch_lists", "daily_bars"))
+    return store(POOL_REPORTS[report](*inputs, lines, indicator, cash), output)
 
 
-def segment_customers(spark: SparkSession, export: str, output: str, k: int = segmentation.SEGMENTS) -> DataFrame:
-    """Group the customers in a folder of GB2312 loan exports into --k segments."""
-    return segmentation.run_segmentation(spark, export, output, k)
+def number_loans(spark: SparkSession, export: str, output: str, splittable: bool = False) -> DataFrame:
+    """Store a raw GB2312 loan export with line numbers, as the loan jobs take it, and list the resubmitted loans."""
+    return ingest.resubmissions(ingest.number_export(spark, export, output, splittable))
+
+
+def segment_customers(
+    spark: SparkSession, export: str, output: str, k: int = segmentation.SEGMENTS, splittable: bool = False
+) -> DataFrame:
+    """Group the customers of a loan export into --k segments; --splittable if no cell holds a line break."""
+    return segmentation.run_segmentation(spark, export, output, k, splittable)
 
 
 def build_scorecard(spark: SparkSession, accounts: str, model: str) -> DataFrame:
@@ -106,6 +134,12 @@ def validate_scorecard(spark: SparkSession, model: str) -> DataFrame:
     return development.validate_scorecard(spark, model)
 
 
+def monitor_scorecard(spark: SparkSession, card: str, base: str, new: str, output: str) -> DataFrame:
+    """Compare two folders of CSV account histories bin by bin under a stored card."""
+    populations = (CSV_LINES.reader(spark, SCHEMAS["behaviour_accounts"]).load(folder) for folder in (base, new))
+    return store(stability.stability_report(card, *populations), output)
+
+
 def stream_events(run: StreamRun, job: Literal[*EVENT_STREAMS]) -> DataFrame:
     """Run one of the consumers of the bots' event stream."""
     return EVENT_STREAMS[job](run)
@@ -135,14 +169,18 @@ JOBS = (
     query,
     load_indicators,
     load_statements,
+    load_watched,
     scan_statements,
     append_to_database,
+    ingest_prices,
     backtest,
     resume_backtest,
     backtest_pools,
+    number_loans,
     segment_customers,
     build_scorecard,
     validate_scorecard,
+    monitor_scorecard,
     stream_events,
     stream_pairs,
     stream_signals,
@@ -160,10 +198,14 @@ def _is_stream(job: Callable) -> bool:
 
 
 def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> None:
+    flag = f"--{option.name.replace('_', '-')}"
+    if option.annotation is bool:
+        parser.add_argument(flag, action="store_true")
+        return
     shape, parts = get_origin(option.annotation), get_args(option.annotation)
     kind = parts[0] if parts else option.annotation
     parser.add_argument(
-        f"--{option.name.replace('_', '-')}",
+        flag,
         type=str if shape is Literal else date.fromisoformat if kind is date else kind,
         choices=parts if shape is Literal else None,
         metavar=option.name.upper() if len(parts) > _MOST_CHOICES_SHOWN else None,

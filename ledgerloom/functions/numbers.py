@@ -37,13 +37,15 @@ def millions_to_units(value: str) -> str:
 
 
 def round_half_up(value: str, decimals: int) -> str:
-    """Round halves away from zero with plain double arithmetic.
+    """Round halves away from zero.
 
-    Spark's ``round`` formats every double as a decimal string first. Here the scale is two units in the last
-    place too large instead, so that a decimal half that is stored just short of its value still rounds up.
+    Spark's ``round`` formats every double as a decimal string first, so it is used only for large values. Others are
+    scaled by a factor that is two units in the last place too large, so that a decimal half that is stored just short
+    of its value still rounds up.
     """
     scale = 10.0**decimals
-    return f"(rint(({value}) * {scale * (1 + 2.0**-51)!r}D) / {scale!r}D)"
+    scaled = f"rint(({value}) * {scale * (1 + 2.0**-51)!r}D) / {scale!r}D"
+    return f"IF(abs({value}) < {1e11 / scale!r}D, {scaled}, round({value}, {decimals}))"
 
 
 def stable_uniform(key: str, seed: int) -> str:

@@ -1,0 +1,76 @@
+"""Ordinary XML documents read with Spark's regular expressions.
+
+A document is *plain* if it is short and shallow, has ASCII names, uses no entities but the five predefined ones,
+and each element holds only text, only one CDATA section, or only elements. Such a document is certainly well
+formed. Nothing is said about the others. Spark's own XML functions will not do: ``xpath`` fails the job on a
+malformed document, and ``from_xml`` checks neither the root's name nor what follows it.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+MAX_BYTES = 16_384
+MAX_DEPTH = 5
+# The predefined entities. The ampersand goes last, so that its result is not decoded again.
+ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&amp;": "&"}
+
+_SPACE = r"[ \t\n]"
+_NAME = r"[A-Za-z_][\w.:-]*+"
+_ENTITY = "|".join(ENTITIES)
+# Characters that XML forbids, and the carriage return, which it rewrites.
+_SPECIAL = r"\x00-\x08\x0B-\x1F￾￿"
+_QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
+_EQUALS = f"{_SPACE}*+={_SPACE}*+"
+_CDATA = rf"<!\[CDATA\[(?:[^\]{_SPECIAL}]++|\](?!\]>))*+\]\]>"
+_PROLOG = rf'\A(?:<\?xml version="1\.0"(?: encoding="(?i:utf-8)")?{_SPACE}*+\?>)?+{_SPACE}*+'
+
+
+def is_plain(document: Column, paths: list[str]) -> Column:
+    """Whether the document is plain, and has no further elements inside an element that one of ``paths`` ends in."""
+    leaves = "|".join(path.rpartition("/")[2] for path in paths if "@" not in path)
+    nested = document.rlike(rf"{_start(f'(?:{leaves})')}>{_SPACE}*+<[A-Za-z_]") if leaves else F.lit(False)
+    return (F.octet_length(document) <= MAX_BYTES) & document.rlike(rf"{_PROLOG}{_checked(MAX_DEPTH)}{_SPACE}*+\z") & ~nested
+
+
+def first_match(document: Column, root: str, path: str) -> Column:
+    """The decoded first match of a path below ``root`` in a plain document; null if it is absent or empty."""
+    elements, _, attribute = path.partition("@")
+    *parents, last = [root, *filter(None, elements.split("/"))]
+    if attribute:
+        others = f"(?:{_SPACE}++(?!{attribute}{_EQUALS}){_NAME}{_EQUALS}{_QUOTED})*+"
+        reach, value = f"<{last}{others}{_SPACE}++{attribute}{_EQUALS}", r"""["']((?<=")[^"]*+|[^']*+)"""
+    else:
+        reach, value = _start(last), f"(?:>({_CDATA}|[^<]*+))?"
+    for parent in reversed(parents):
+        reach = f"{_start(parent)}>(?:[^<]++|(?!{reach}){_skipped(MAX_DEPTH)})*+{reach}"
+    raw = F.regexp_extract(document, _PROLOG + reach + value, 1)
+    return F.transform(F.array(raw), _decoded)[0]
+
+
+def _decoded(raw: Column) -> Column:
+    text = raw
+    for entity, character in ENTITIES.items():
+        text = F.replace(text, F.lit(entity), F.lit(character))
+    section = F.substr(raw, F.lit(len("<![CDATA[") + 1), F.length(raw) - len("<![CDATA[]]>"))
+    return F.when(raw.isin("", "<![CDATA[]]>"), None).when(raw.startswith("<"), section).otherwise(text)
+
+
+def _start(name: str) -> str:
+    """A start tag up to its ``>`` or ``/>``."""
+    return f"<{name}(?:{_SPACE}++{_NAME}{_EQUALS}{_QUOTED})*+{_SPACE}*+(?=/?>)"
+
+
+def _skipped(depth: int) -> str:
+    """Any element of a document that is known to be plain."""
+    inner = f"|{_skipped(depth - 1)}" if depth > 1 else ""
+    return f"{_start(_NAME)}(?:/>|>(?:[^<]++|{_CDATA}{inner})*+</[^>]++>)"
+
+
+def _checked(depth: int) -> str:
+    """An element whose tags match, whose attributes differ, and whose characters need no rewriting."""
+    value = "|".join(rf"{quote}(?:[^{quote}<&\t\n{_SPECIAL}]++|{_ENTITY})*+{quote}" for quote in "\"'")
+    not_again = rf"(?=(?:{_SPACE}++(?!\k<attribute{depth}>{_EQUALS}){_NAME}{_EQUALS}{_QUOTED})*+{_SPACE}*+/?>)"
+    attributes = f"(?:{_SPACE}++(?<attribute{depth}>{_NAME}){_EQUALS}(?:{value}){not_again})*+{_SPACE}*+"
+    text = rf"(?:[^<&\]{_SPECIAL}]++|\](?!\]>)|{_ENTITY})*+"
+    children = f"(?:{_SPACE}*+{_checked(depth - 1)})++{_SPACE}*+|" if depth > 1 else ""
+    return rf"<(?<tag{depth}>{_NAME}){attributes}(?:/>|>(?:{children}{_CDATA}|{text})</\k<tag{depth}>{_SPACE}*+>)"

@@ -44,7 +44,8 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
     Columns are ``doc_id``; ``digest``, the SHA-256 of the canonical text; ``whole_text_licence``, if the entire text
     is a known one; all ``licences`` found, sorted; the strictest ``category`` among them; and ``matches``, each with
-    its ``scope`` (text, paragraph or line), its ``position`` in that scope from 0, and its ``licence``.
+    its ``scope`` (text, paragraph or line), its ``position`` in that scope from 0, and its ``licence``. Where the
+    entire text is a known licence, notices among its lines do not add to ``licences``.
 
     Null and empty texts have the digest of the empty text and no licences. Rows with the same ``doc_id``, null
     included, and the same canonical text are one document. A wording that is listed for two licences gives both.
@@ -71,13 +72,20 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
         .join(digests, "unit_digest", "left")
         .where("scope = 'text' OR licence IS NOT NULL")
     )
-    is_match = F.col("licence").isNotNull()
-    strictness = F.struct(F.array_position(F.lit(list(CATEGORIES)), F.col("category")), "category")
-    return looked_up.groupBy("doc_id", "digest").agg(
-        F.min(F.when(F.col("scope") == "text", F.col("licence"))).alias("whole_text_licence"),
-        F.sort_array(F.collect_set("licence")).alias("licences"),
-        F.max(strictness)["category"].alias("category"),
-        F.sort_array(F.collect_set(F.when(is_match, F.struct("scope", "position", "licence")))).alias("matches"),
+    match = F.when(F.col("licence").isNotNull(), F.struct("scope", "position", "licence", "category"))
+    found = looked_up.groupBy("doc_id", "digest").agg(F.sort_array(F.collect_set(match)).alias("matches"))
+    whole = F.filter("matches", lambda each: each["scope"] == "text")
+    deciding = F.when(F.size(whole) > 0, whole).otherwise(F.col("matches"))
+    strictness = F.transform(
+        deciding["category"], lambda name: F.struct(F.array_position(F.lit(list(CATEGORIES)), name), name.alias("name"))
+    )
+    return found.select(
+        "doc_id",
+        "digest",
+        F.array_min(whole["licence"]).alias("whole_text_licence"),
+        F.sort_array(F.array_distinct(deciding["licence"])).alias("licences"),
+        F.array_max(strictness)["name"].alias("category"),
+        "matches",
     )
 
 

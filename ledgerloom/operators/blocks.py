@@ -17,6 +17,10 @@ Batches = Iterator[pa.RecordBatch]
 MAX_PARTIAL_SUMS = 64
 
 
+class ConvergenceWarning(RuntimeWarning):
+    """A fit used up its passes before it settled, and returns its last estimate."""
+
+
 def to_matrix(*columns: pa.Array) -> np.ndarray:
     """Numeric columns side by side as doubles; a list column must be equally long in every row."""
     height = len(columns[0])

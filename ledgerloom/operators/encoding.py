@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame
 from ledgerloom.functions.syntax import literal, literals, quoted
 from ledgerloom.operators.per_key import summarise
 from ledgerloom.operators.running import running
-
-# Every row gets a flag for every class, so a column with more classes than this is an identifier by mistake.
-MAX_FLAG_CLASSES = 65_536
+from ledgerloom.workspace import staged
 
 _CLASS_ORDER = ["number", "class_value"]
 
@@ -46,47 +44,40 @@ def class_codes(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class ClassFlags:
-    """0/1 flags for the classes that occur in a group of rows.
+    """0/1 flags for the classes that occur in a group of rows, for any number of classes.
 
-    While aggregating, the flags are bits of a few longs, so a group's state has a fixed size however many rows
-    it has. Apply :meth:`slots` to the rows, :meth:`aggregates` to the groups, then read :meth:`flags`.
+    ``classes`` is a table of ``feature``, ``class_value``, ``slot`` and ``label``. Rows are joined to it, each group
+    gathers just its own slots, and the full list of flags is built last.
     """
 
     features: Sequence[str]
-    classes: Sequence[tuple[str, str]]
+    classes: DataFrame
+    size: int
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "ClassFlags":
         """Find the classes, ordered by feature and then as in :func:`class_codes`."""
-        found = class_counts(rows, features).orderBy(*_CLASS_ORDER).take(MAX_FLAG_CLASSES + 1)
-        if len(found) > MAX_FLAG_CLASSES:
-            raise ValueError(f"{features} have over {MAX_FLAG_CLASSES} classes; number them with class_codes instead")
-        return cls(features, [(f, row.class_value) for f in features for row in found if row.feature == f])
-
-    def slots(self, rows: DataFrame) -> DataFrame:
-        """Add, per feature, the position of the row's class among all classes."""
-        positions = []
-        for feature in self.features:
-            pairs = [part for slot, (f, value) in enumerate(self.classes) if f == feature for part in (value, slot)]
-            slot_of = f"CAST(map({literals(pairs)}) AS map<string, int>)"
-            positions.append(f"{slot_of}[string({quoted(feature)})] AS _slot_{feature}")
-        return rows.selectExpr("*", *positions)
-
-    def aggregates(self) -> dict[str, str]:
-        def bits(word: int) -> str:
-            slots = (f"_slot_{feature}" for feature in self.features)
-            return " | ".join(f"IF({slot} div 64 = {word}, shiftleft(1L, {slot} % 64), 0L)" for slot in slots)
-
-        return {f"_flags_{word}": f"bit_or({bits(word)})" for word in range(len(self.classes) // 64 + 1)}
+        counts = class_counts(rows, features).selectExpr(
+            "*", f"array_position(array({literals(features)}), feature) AS feature_no"
+        )
+        numbered = running(counts, [], ["feature_no", *_CLASS_ORDER], place=("sum", "1")).selectExpr(
+            "feature", "class_value", "int(place - 1) AS slot", "concat(feature, '_', class_value) AS label"
+        )
+        classes = staged(numbered, "classes")
+        return cls(features, classes, classes.count())
+
+    def gather(self, rows: DataFrame, key: str) -> DataFrame:
+        """Per ``key``, the sorted ``slots`` of its rows' classes and their ``labels``."""
+        cells = ", ".join(f"{literal(feature)}, string({quoted(feature)})" for feature in self.features)
+        values = rows.selectExpr(quoted(key), f"stack({len(self.features)}, {cells}) AS (feature, class_value)")
+        found = summarise(
+            values.join(self.classes, ["feature", "class_value"], "left"),
+            [key],
+            found="sort_array(collect_set(IF(slot IS NULL, NULL, struct(slot, label))))",
+        )
+        return found.selectExpr(quoted(key), "found.slot AS slots", "found.label AS labels")
 
     def flags(self) -> str:
-        """SQL for the list of all flags."""
-        words = f"array({', '.join(self.aggregates())})"
-        return f"transform({self._labels()}, (label, slot) -> int(getbit({words}[slot div 64], slot % 64)))"
-
-    def flagged_labels(self, flags: str) -> str:
-        """SQL for the names, ``feature_value``, of the classes that are set in the list ``flags``."""
-        return f"filter({self._labels()}, (label, slot) -> {flags}[slot] = 1)"
-
-    def _labels(self) -> str:
-        return f"CAST(array({literals(f'{feature}_{value}' for feature, value in self.classes)}) AS array<string>)"
+        """SQL for the list of all flags: each of ``slots`` after the zeros before it, and then the last zeros."""
+        runs = "transform(slots, (slot, at) -> array_repeat(0, slot - coalesce(get(slots, at - 1), -1) - 1) || array(1))"
+        return f"concat(flatten({runs}), array_repeat(0, {self.size - 1} - coalesce(array_max(slots), -1)))"

@@ -1,6 +1,6 @@
 """Equi-joins that stay parallel when one key holds a large share of the rows.
 
-Neither asks for a broadcast: Spark chooses one only where it finds the side to be small.
+None asks for a broadcast: Spark chooses one only where it finds the side to be small.
 """
 
 from collections.abc import Sequence
@@ -8,8 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.syntax import names
+from ledgerloom.operators.per_key import summarise
 
 FAN_OUT_SALTS = 16
+ROWS_PER_SALT = 64
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -36,3 +38,20 @@ def fan_out(
     salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {salts}) AS _salt")
     repeated = subscribers.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
     return repeated.join(salted.hint("merge"), [*key, "_salt"]).drop("_salt")
+
+
+def pair_up(left: DataFrame, right: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
+    """A many-to-many join in which a few keys are huge on both sides and most are tiny. Reads ``left`` twice.
+
+    Each key gets a salt per ``ROWS_PER_SALT`` of its left rows, which are dealt by the SQL ``spread_by``, so only
+    the right rows of hot keys are repeated. The partitions are fixed: adaptive execution would see little input
+    and merge them again.
+    """
+    salts = summarise(left, key, _salts=f"ceil(count(*) / {ROWS_PER_SALT})")
+    salted = lookup(left, salts, key, "inner").selectExpr("* EXCEPT (_salts)", f"pmod(hash({spread_by}), _salts) AS _salt")
+    repeated = lookup(right, salts, key, "inner").selectExpr(
+        "* EXCEPT (_salts)", "explode(sequence(0, _salts - 1)) AS _salt"
+    )
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted, repeated = (side.repartition(tasks, *key, "_salt") for side in (salted, repeated))
+    return salted.join(repeated.hint("merge"), [*key, "_salt"]).drop("_salt")

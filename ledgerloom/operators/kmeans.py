@@ -5,9 +5,10 @@ Here many starts compete on a small weighted sample, and the winners for all k a
 the whole table, which takes only a few passes.
 """
 
+import warnings
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numbers import stable_uniform
-from ledgerloom.operators.blocks import Blocks, cached_blocks, to_matrix
+from ledgerloom.operators.blocks import Blocks, ConvergenceWarning, cached_blocks, to_matrix
 
 SEED = 7
 SEEDING_SAMPLE = 1024
@@ -38,6 +39,7 @@ class Clustering:
     means: np.ndarray
     sizes: np.ndarray
     costs: np.ndarray
+    converged: bool = True
 
 
 @dataclass(frozen=True)
@@ -109,12 +111,15 @@ def importance_sample(blocks: Blocks, size: int, seeds: np.ndarray | None = None
     return Sample(drawn[:, 3:].copy(), drawn[:, 1], drawn[:, 0].astype(int), sizes, means, scatters)
 
 
-def fit(blocks: Blocks, cluster_counts: Sequence[int]) -> dict[int, Clustering]:
-    """Cluster :func:`cached_points` for each k. The result for one k does not depend on the others asked for."""
+def fit(blocks: Blocks, cluster_counts: Sequence[int], max_passes: int = MAX_PASSES) -> dict[int, Clustering]:
+    """Cluster :func:`cached_points` for each k. The result for one k does not depend on the others asked for.
+
+    A clustering that has not settled after ``max_passes`` over the table is marked, and a warning is given.
+    """
     if (sample := importance_sample(blocks, SEEDING_SAMPLE)) is None:
         return {}
     starts = dict(zip(range(1, max(cluster_counts) + 1), _best_starts(sample)))
-    return _refine(blocks, {k: starts[k] for k in cluster_counts})
+    return _refine(blocks, {k: starts[k] for k in cluster_counts}, max_passes)
 
 
 def assign(rows: DataFrame, clustering: Clustering | None, vector: str = "vector") -> DataFrame:
@@ -165,10 +170,10 @@ def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tup
     return float(weights @ squared_norms(points - centres[labels])), centres
 
 
-def _refine(blocks: Blocks, starts: dict[int, np.ndarray]) -> dict[int, Clustering]:
+def _refine(blocks: Blocks, starts: dict[int, np.ndarray], max_passes: int) -> dict[int, Clustering]:
     """Lloyd's iteration over the whole table, one pass serving every k that has not settled yet."""
     results, unsettled = {}, {k: (None, centres) for k, centres in starts.items()}
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         for (k, (earlier, centres)), totals in zip(list(unsettled.items()), _lloyd_pass(blocks, unsettled)):
             sizes, moved, costs, sums = totals[:, 0], totals[:, 1], totals[:, 2], totals[:, 3:]
             results[k] = Clustering(centres if earlier is None else earlier, centres, sizes.astype(int), costs)
@@ -182,8 +187,9 @@ def _refine(blocks: Blocks, starts: dict[int, np.ndarray]) -> dict[int, Clusteri
             else:
                 del unsettled[k]
         if not unsettled:
-            break
-    return results
+            return results
+    warnings.warn(f"k-means for k in {sorted(unsettled)} did not settle in {max_passes} passes", ConvergenceWarning)
+    return {k: replace(result, converged=k not in unsettled) for k, result in results.items()}
 
 
 def _lloyd_pass(blocks: Blocks, unsettled: dict[int, tuple[np.ndarray | None, np.ndarray]]) -> list[np.ndarray]:

@@ -6,6 +6,7 @@ still answers when features are collinear: stepwise selection needs all three.
 """
 
 import math
+import warnings
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.syntax import literal, quoted
-from ledgerloom.operators.blocks import BlockFunction, cached_blocks
+from ledgerloom.operators.blocks import BlockFunction, ConvergenceWarning, cached_blocks
 
 INTERCEPT = "intercept"
 MAX_STEPS = 30
@@ -49,6 +50,7 @@ class LogitFit:
     coef: Mapping[str, float]
     std_error: Mapping[str, float | None]
     likelihood: Likelihood
+    converged: bool = True
 
     @property
     def features(self) -> list[str]:
@@ -71,25 +73,36 @@ class LogitData:
     total: Callable[[BlockFunction], np.ndarray | None]
     terms: Sequence[str]
 
-    def fit(self, features: Sequence[str], near: LogitFit | None = None, tolerance: float = TOLERANCE) -> LogitFit:
+    def fit(
+        self,
+        features: Sequence[str],
+        near: LogitFit | None = None,
+        tolerance: float = TOLERANCE,
+        max_steps: int = MAX_STEPS,
+    ) -> LogitFit:
         """Fit the chance of being bad by ``features``, and an intercept if that is among the terms.
 
-        The last pass of a fit ``near`` this one gives the first step for free.
+        The last pass of a fit ``near`` this one gives the first step for free. A fit that has not settled after
+        ``max_steps`` passes is marked, and a warning is given.
         """
+        if max_steps < 2:
+            raise ValueError("A fit needs at least two steps: a poor start takes one")
         terms = [term for term in (INTERCEPT, *features) if term in self.terms]
         used = [self.terms.index(term) for term in terms]
         trial = near.likelihood.peak(used)[0] if near else np.zeros(len(self.terms))
-        best = None
-        for _ in range(MAX_STEPS):
+        best, converged = None, False
+        for _ in range(max_steps):
             here, even_odds = self._measure(trial)
             if here.value < (1 + 1e-10) * (best.value if best else even_odds):
                 trial = (trial + best.point) / 2 if best else np.zeros_like(trial)
                 continue
             best, (trial, variances) = here, here.peak(used)
-            if (trial - here.point) @ here.gradient < tolerance**2:
+            if converged := bool((trial - here.point) @ here.gradient < tolerance**2):
                 break
+        if not converged:
+            warnings.warn(f"The logistic fit on {terms} did not settle in {max_steps} steps", ConvergenceWarning)
         errors = (math.sqrt(variance) if variance > 0 else None for variance in variances)
-        return LogitFit(dict(zip(terms, trial[used].tolist())), dict(zip(terms, errors)), best)
+        return LogitFit(dict(zip(terms, trial[used].tolist())), dict(zip(terms, errors)), best, converged)
 
     def _measure(self, point: np.ndarray) -> tuple[Likelihood, float]:
         """One pass: the likelihood at ``point``, and its value at zero, which any start has to beat."""

@@ -1,4 +1,4 @@
-"""Projections and filters over dozens of columns.
+"""Projections over dozens of columns.
 
 Whole-stage code generation fuses them with the scan into one method that is too long for the JIT compiler, which
 makes them about three times slower. Spark leaves an operator that holds a lambda out of that fusion and compiles
@@ -22,11 +22,5 @@ def wide_select(rows: DataFrame, columns: Mapping[str, str | None]) -> DataFrame
     return rows.selectExpr(*(f"{computed.get(name, quoted(name))} AS {quoted(name)}" for name in columns))
 
 
-def wide_where(rows: DataFrame, *conditions: str) -> DataFrame:
-    """The rows that meet all the SQL ``conditions``."""
-    shortest, *others = sorted(conditions, key=len)
-    return rows.where(" AND ".join(f"({condition})" for condition in (_through_lambda(shortest), *others)))
-
-
 def _through_lambda(value: str) -> str:
     return f"transform(array({value}), same -> same)[0]"

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.numbers import finite, ratio, relative_change
 from ledgerloom.plans.backtest import fair_value
 from ledgerloom.plans.backtest.prices import INDICATORS
+from ledgerloom.plans.backtest.price_files import read_price_lines
 from ledgerloom.sources.code_export import CodeExport
-from ledgerloom.sources.formats import CSV
-from ledgerloom.sources.schemas import SCHEMAS
 
 TRADING_DAYS_PER_YEAR = 250
 RISK_FREE_RATE = 0.04
@@ -153,10 +152,13 @@ def trade_log(trades: DataFrame) -> DataFrame:
 
 
 def run_backtest(
-    spark: SparkSession, price_folder: str, log_folder: str, indicators: Sequence[str] = INDICATORS
+    spark: SparkSession,
+    price_folder: str,
+    log_folder: str,
+    indicators: Sequence[str] = INDICATORS,
+    buckets: int | None = None,
 ) -> CodeExport:
-    """Backtest the CSV price files in ``price_folder`` and replace the trade log in ``log_folder``."""
-    lines = CSV.reader(spark, SCHEMAS["price_fair"]).load(price_folder)
+    """Backtest the prices in ``price_folder`` and replace the trade log, in so many ``buckets``, in ``log_folder``."""
     log = CodeExport(spark, log_folder)
-    log.replace(trade_log(fair_value.trades(lines, indicators, held_days=True)))
+    log.replace(trade_log(fair_value.trades(read_price_lines(spark, price_folder), indicators, held_days=True)), buckets)
     return log

@@ -2,13 +2,10 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from ledgerloom.functions.syntax import literal
 from ledgerloom.operators.joins import fan_out, lookup
 from ledgerloom.operators.per_key import summarise
 from ledgerloom.plans.backtest.commissions import MINIMUM_FEE, commission, commission_rate
@@ -16,10 +13,10 @@ from ledgerloom.plans.backtest.crossover import BY_DAY, DEFAULT_INDICATOR, bars_
 from ledgerloom.workspace import materialize
 
 STARTING_CASH = 100_000.0
-# Sells are followed one by one in pools of up to this many codes.
-SMALL_POOL = 1000
-# How many times over a larger pool's account is at first assumed to grow at most.
-HEADROOM = 16
+# The input tables, in the order in which the functions here take them.
+POOL_TABLES = ("watch_lists", "daily_bars", "price_fair")
+# A task compounds about this many accounts side by side.
+ACCOUNTS_PER_TEAM = 256
 
 
 def daily_actions(
@@ -49,19 +46,14 @@ def backtest(
     indicator: str = DEFAULT_INDICATOR,
     starting_cash: float = STARTING_CASH,
 ) -> DataFrame:
-    """Every pool's orders, sized at an equal share of its account's value at the start of the day.
-
-    All buys of a pool on one day get the same stake, and what a position earns per unit of stake does not depend
-    on the account. So Spark works out those earnings once per code and adds them up per pool, day and entry day.
-    Only compounding those sums is sequential.
-    """
-    holdings = materialize(_holdings(bars_with_orders(bars, lines, indicator)))
-    members = lookup(watch_lists.distinct(), bars.select("code").distinct(), ["code"], "left_semi")
-    pools = materialize(lookup(members, summarise(members, ["list_id"], pool_size="count(*)"), ["list_id"]))
-    accounts = _accounts(fan_out(holdings, pools, ["code"], spread_by="day"), starting_cash)
+    """Every pool's orders, sized at an equal share of its account's value at the start of the day."""
+    held = materialize(holdings(bars_with_orders(bars, lines, indicator)))
+    pools = pool_members(watch_lists, bars)
+    key = ["list_id", "day", "entry_day"]
+    ordering = account_flows(held, pools, starting_cash).where("n_orders > 0")
     return (
-        fan_out(holdings.where("side IS NOT NULL"), pools, ["code"], spread_by="day")
-        .join(accounts, ["list_id", "day", "entry_day"])
+        fan_out(held.where("side IS NOT NULL"), pools.select("list_id", "code"), ["code"], spread_by="day")
+        .join(summarise(ordering, key, start_value="max(start_value)", stake="max(stake)"), key)
         .selectExpr(
             "list_id",
             "code",
@@ -76,8 +68,21 @@ def backtest(
     )
 
 
-def _holdings(ordered_bars: DataFrame) -> DataFrame:
-    """The bars from each buy through its sell, with that day's gain and fee on a stake of 1."""
+def pool_members(watch_lists: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each list's quoted codes, with the ``pool_size`` and the account's ``seat`` among the ``seats`` of its ``team``."""
+    members = materialize(lookup(watch_lists.distinct(), bars.select("code").distinct(), ["code"], "left_semi"))
+    sizes = summarise(members, ["list_id"], pool_size="count(*)")
+    teams = max(members.sparkSession.sparkContext.defaultParallelism, sizes.count() // ACCOUNTS_PER_TEAM)
+    seated = sizes.selectExpr("*", f"pmod(xxhash64(list_id), {teams}) AS team").selectExpr(
+        "*",
+        "row_number() OVER (PARTITION BY team ORDER BY list_id) - 1 AS seat",
+        "count(*) OVER (PARTITION BY team) AS seats",
+    )
+    return materialize(lookup(members, seated, ["list_id"]))
+
+
+def holdings(ordered_bars: DataFrame) -> DataFrame:
+    """The bars from each buy through its sell, with that day's gain, cash flow and fee on a stake of 1."""
     latest_buy = "last_value(IF(side = 'buy', struct(unix_date(bar_date) AS day, open_price AS price), NULL), true)"
     move = "IF(side = 'sell', open_price, close_price) - IF(side = 'buy', open_price, previous_close)"
     rate = commission_rate("side", "bar_date")
@@ -97,59 +102,55 @@ def _holdings(ordered_bars: DataFrame) -> DataFrame:
             "entry.day AS entry_day",
             "entry.price AS entry_price",
             f"({move}) / entry.price AS gain_per_stake",
+            "CASE side WHEN 'buy' THEN -1 WHEN 'sell' THEN open_price / entry.price ELSE 0 END AS cash_per_stake",
             f"IF(side IS NULL, 0, {rate} * (open_price / entry.price)) AS fee_per_stake",
         )
     )
 
 
-def _accounts(pooled_holdings: DataFrame, starting_cash: float) -> DataFrame:
-    """Each account's value at the start of its order days, and the stake behind each day's orders.
+def account_flows(held: DataFrame, pools: DataFrame, starting_cash: float) -> DataFrame:
+    """What each pool's positions did per day, entry day and fee rate, with the ``start_value`` and their ``stake``.
 
-    Fees do not add up linearly, because of the minimum. But a large pool's stakes are so small that nearly every
-    order pays just that minimum, and such orders need only be counted. So a pool's rows stop growing with its
-    size. Which orders those are depends on a ceiling for the account's value, which is checked afterwards and
-    raised if it did not hold.
+    All buys of a pool on one day get the same stake, and what a position earns per unit of stake does not depend
+    on the account. So Spark works out those earnings once per code and adds them up; a pool of any size has at most
+    a row per pair of days and one per sell. Only the days are sequential.
     """
-    ceiling = HEADROOM * starting_cash
-    while True:
-        pays_minimum = f"pool_size > {SMALL_POOL} AND fee_per_stake * {literal(ceiling)} / pool_size <= {MINIMUM_FEE}"
-        flows = summarise(
-            pooled_holdings.withColumn("fee_per_stake", F.expr(f"IF({pays_minimum}, 0, fee_per_stake)")),
-            ["list_id", "pool_size", "day", "entry_day", "fee_per_stake"],
-            gain_per_stake="sum(gain_per_stake)",
-            orders="count(side)",
-        )
-        accounts = materialize(_compound(flows, starting_cash))
-        peak = accounts.where(f"pool_size > {SMALL_POOL}").selectExpr("max(start_value)").first()[0]
-        if peak is None or peak <= max(ceiling, 0):
-            return accounts.drop("pool_size")
-        ceiling = HEADROOM * peak
+    flows = summarise(
+        fan_out(held, pools, ["code"], spread_by="day"),
+        ["list_id", "pool_size", "team", "seat", "seats", "day", "entry_day", "fee_per_stake"],
+        gain_per_stake="sum(gain_per_stake)",
+        cash_per_stake="sum(cash_per_stake)",
+        n_orders="count(side)",
+        n_opened="count_if(side = 'buy') - count_if(side = 'sell')",
+    )
+    first_day, last_day = held.selectExpr("min(day)", "max(day)").first()
+    return _compound(flows, starting_cash, range(first_day or 0, (last_day or 0) + 1))
 
 
-def _compound(flows: DataFrame, starting_cash: float) -> DataFrame:
-    """Follow each account through its flows in date order, holding no more than one stake per day in memory."""
-    schema = StructType.fromDDL(
-        "list_id bigint, day int, entry_day int, pool_size bigint, start_value double, stake double"
-    )
-    row_type = pa.struct(to_arrow_schema(schema))
+def _compound(flows: DataFrame, starting_cash: float, calendar: range) -> DataFrame:
+    """Take one vectorised step per day for all accounts of a team, remembering only their start values."""
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        account = value = start_value = today = reported = stakes = None
+        team = today = values = start_values = None
         for batch in batches:
-            out = []
-            columns = (column.to_numpy().tolist() for column in batch.columns)
-            for list_id, pool_size, day, entry_day, fee_per_stake, gain_per_stake, order_count in zip(*columns):
-                if list_id != account:
-                    account, value, today, stakes = list_id, starting_cash, None, {}
-                if day != today:
-                    today, start_value, stakes[day] = day, value, max(value, 0.0) / pool_size
-                stake = stakes[entry_day]
-                value += stake * gain_per_stake
-                if order_count:
-                    value -= order_count * max(MINIMUM_FEE, stake * fee_per_stake)
-                    if reported != (list_id, day, entry_day):
-                        reported = (list_id, day, entry_day)
-                        out.append((*reported, pool_size, start_value, stake))
-            yield pa.RecordBatch.from_struct_array(pa.array(out, row_type))
-
-    return flows.repartition("list_id").sortWithinPartitions("list_id", "day", "entry_day").mapInArrow(follow, schema)
+            flow = {name: batch[name].to_numpy() for name in batch.column_names}
+            start_value, stake = np.empty((2, batch.num_rows))
+            edges = [0, *(np.flatnonzero(np.diff(flow["team"]) | np.diff(flow["day"])) + 1), batch.num_rows]
+            for first, last in zip(edges, edges[1:]):
+                if flow["team"][first] != team:
+                    team, today, values = flow["team"][first], None, np.full(flow["seats"][first], float(starting_cash))
+                    start_values = np.empty((len(calendar), len(values)))
+                if flow["day"][first] != today:
+                    today = flow["day"][first]
+                    start_values[today - calendar.start] = values
+                rows = slice(first, last)
+                seat = flow["seat"][rows]
+                start_value[rows] = start_values[today - calendar.start, seat]
+                at_entry = start_values[flow["entry_day"][rows] - calendar.start, seat]
+                stake[rows] = np.maximum(at_entry, 0) / flow["pool_size"][rows]
+                fees = flow["n_orders"][rows] * np.maximum(MINIMUM_FEE, stake[rows] * flow["fee_per_stake"][rows])
+                values += np.bincount(seat, stake[rows] * flow["gain_per_stake"][rows] - fees, len(values))
+            yield batch.append_column("start_value", pa.array(start_value)).append_column("stake", pa.array(stake))
+
+    in_order = flows.repartition("team").sortWithinPartitions("team", "day", "entry_day", "fee_per_stake")
+    return in_order.mapInArrow(follow, f"{flows.schema.toNullable().toDDL()}, start_value double, stake double")

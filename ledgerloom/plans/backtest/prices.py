@@ -11,14 +11,18 @@ INDICATORS = ("bps_stock", "dividend_stock", "projected_fcf", "median_ps", "lync
 
 
 def adjusted_prices(lines: DataFrame, indicators: Sequence[str] = INDICATORS) -> DataFrame:
-    """The last line read for each code and real date, its estimates adjusted like the price ``price_f``."""
+    """The last line read for each code and real date, its estimates adjusted like the price ``price_f``.
+
+    Lines are ordered by ``line_no`` or, in a table of ingested files, by ``file_line``.
+    """
+    lines = lines.withColumnRenamed("file_line", "line_no")
     unknown = set(indicators) - set(lines.columns)
     if unknown:
         raise ValueError(f"The price lines have no estimate named {sorted(unknown)}")
     dated = lines.selectExpr(
         "line_no",
         "code",
-        f"{parse_iso_date('price_date')} AS price_date",
+        f"{parse_iso_date('string(price_date)')} AS price_date",
         "price",
         "price_f",
         *(f"{indicator} * f_factor AS {indicator}" for indicator in indicators),

@@ -5,8 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.plans.backtest import crossover, fair_value, performance, pools, prices
-from ledgerloom.sources.formats import CSV
+from ledgerloom.plans.backtest import crossover, fair_value, performance, pool_reports, pools, price_files, prices
 from ledgerloom.sources.tables import read_table, spread
 from ledgerloom.workspace import scratch_folder
 
@@ -24,7 +23,7 @@ def _bars(spark: SparkSession, folder: str) -> DataFrame:
 def fair_value_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Run the fair-value backtest from CSV price files and return the trade log it wrote."""
     work = scratch_folder(spark, "backtest")
-    CSV.writer(spread(_lines(spark, folder))).save(f"{work}/prices")
+    price_files.write_price_lines(spread(_lines(spark, folder)), f"{work}/prices")
     return performance.run_backtest(spark, f"{work}/prices", f"{work}/log").read()
 
 
@@ -33,6 +32,17 @@ def crossover_pool_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return pools.backtest(read_table(spark, folder, "watch_lists"), _bars(spark, folder), _lines(spark, folder))
 
 
+def pool_equity_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pool's account at every day's close, beside the value of buying and holding the same pool."""
+    inputs = (read_table(spark, folder, name) for name in pools.POOL_TABLES)
+    return pool_reports.equity_curve(*inputs).drop("n_orders", "fees")
+
+
+def pool_benchmark_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pool's return, risk and costs under the crossover strategy, against buying and holding it."""
+    return pool_reports.benchmark_report(*(read_table(spark, folder, name) for name in pools.POOL_TABLES))
+
+
 def adjusted_fair_values(spark: SparkSession, folder: str) -> DataFrame:
     """One clean, adjusted series per code and fair-value indicator."""
     return prices.fair_value_series(_lines(spark, folder))

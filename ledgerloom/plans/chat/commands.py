@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.dates import whole_milliseconds
 from ledgerloom.functions.syntax import literal, literals
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import lookup, pair_up
 from ledgerloom.operators.per_key import latest_per_key
 from ledgerloom.plans.chat import protocol
 from ledgerloom.plans.chat.protocol import EVENT_ORDER, SUCCEEDED
@@ -102,7 +102,7 @@ def timely_pairs(calls: DataFrame, answers: DataFrame, within_seconds: int = ANS
     )
     arrived = answers.selectExpr("*", f"floor(unix_seconds(received_at) / {within_seconds}) AS slot")
     return (
-        waiting.join(arrived, ["request_id", "slot"])
+        pair_up(waiting, arrived, ["request_id", "slot"], spread_by="call_id")
         .where(f"unix_micros(received_at) - unix_micros(sent_at) BETWEEN 0 AND {limit}")
         .selectExpr(
             "call_id",

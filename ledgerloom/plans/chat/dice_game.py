@@ -7,7 +7,7 @@ here runs over ranges of moves rather than per group, so one very busy group doe
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.syntax import literals, mapped
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import lookup, pair_up
 from ledgerloom.operators.per_key import earliest_per_key, summarise
 from ledgerloom.operators.running import scan_slices, slice_by_range
 from ledgerloom.plans.chat import messages, protocol
@@ -27,11 +27,10 @@ _AT = "struct(received_at, event_id, pos)"
 def moves(events: DataFrame) -> DataFrame:
     """The group messages that matter to the game, one row per delivery. ``rounds_begun`` is 1 on a start."""
     is_emoji = f"msg_type = {protocol.EMOJI}"
-    candidates = messages.decode(events).where(
-        f"group_id IS NOT NULL AND ({is_emoji} OR msg_type = {protocol.TEXT} AND body IN ({literals(COMMANDS)}))"
-    )
+    is_command = f"msg_type = {protocol.TEXT} AND body IN ({literals(COMMANDS)})"
+    candidates = messages.decode(events).where(f"group_id IS NOT NULL AND ({messages.MAY_BE_ROLL} OR {is_command})")
     return (
-        messages.with_xml(candidates, "body", messages.DICE_PATHS)
+        messages.with_xml(candidates, f"IF({is_emoji}, body, NULL)", messages.DICE_PATHS)
         .where(f"NOT {is_emoji} OR {messages.IS_ROLL}")
         .selectExpr(
             "group_id",
@@ -83,7 +82,7 @@ def settlements(refereed: DataFrame) -> DataFrame:
     )
     rolls = refereed.where("move = 'roll'").selectExpr(*_ROUND, "roll", "player", f"{_AT} AS rolled_at")
     return (
-        extremes.join(rolls, [*_ROUND, "roll"])
+        pair_up(extremes, rolls, [*_ROUND, "roll"], spread_by="settled_at")
         .where("rolled_at < settled_at")
         .selectExpr(
             "settled_at.event_id",
@@ -92,6 +91,7 @@ def settlements(refereed: DataFrame) -> DataFrame:
             *_ROUND,
             "roll",
             "IF(roll = highest, 'ask', 'answer') AS role",
+            "settled_at.received_at",
         )
     )
 

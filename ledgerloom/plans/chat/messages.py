@@ -33,6 +33,9 @@ IS_ACCEPTABLE = "(xml.encryptusername IS NOT NULL AND xml.ticket IS NOT NULL)"
 IS_ROLL = rf"(xml.game = {literal(DICE_GAME_TYPE)} AND xml.face RLIKE r'\A[0-9]{{1,9}}\z' AND xml.player IS NOT NULL)"
 ROLL = f"try_cast(xml.face AS int) - {DICE_FACE_OFFSET}"
 
+# Stickers are told apart without parsing: they neither name a game nor declare an entity that could.
+MAY_BE_ROLL = f"msg_type = {protocol.EMOJI} AND (contains(body, 'gameext') OR contains(body, '<!ENTITY'))"
+
 
 def is_group(chat_id: str) -> str:
     """SQL: whether the id is a group's."""
@@ -108,7 +111,7 @@ def friend_requests(messages: DataFrame) -> DataFrame:
 
 def rolls(messages: DataFrame) -> DataFrame:
     """The dice thrown in groups, whether or not a game is on."""
-    emoji = messages.where(f"msg_type = {protocol.EMOJI} AND group_id IS NOT NULL")
+    emoji = messages.where(f"{MAY_BE_ROLL} AND group_id IS NOT NULL")
     return (
         with_xml(emoji, "body", DICE_PATHS)
         .where(IS_ROLL)

@@ -67,19 +67,25 @@ def category_codes(loans: DataFrame) -> DataFrame:
     return class_codes(_owned(loans), CATEGORIES).withColumnRenamed("frequency", "loans")
 
 
+def class_flags(loans: DataFrame) -> ClassFlags:
+    return ClassFlags.fit(_owned(loans), CATEGORIES)
+
+
 def category_flags(loans: DataFrame) -> DataFrame:
     """For each customer a flag per class, set if any of their loans has it. Reads ``loans`` twice."""
-    encoding = ClassFlags.fit(_owned(loans), CATEGORIES)
-    return (
-        summarise(encoding.slots(_owned(loans)), ["cust_id"], **encoding.aggregates())
-        .selectExpr("cust_id", f"{encoding.flags()} AS flags")
-        .selectExpr("*", f"{encoding.flagged_labels('flags')} AS hot_columns")
+    encoding = class_flags(loans)
+    return encoding.gather(_owned(loans), "cust_id").selectExpr(
+        "cust_id", f"{encoding.flags()} AS flags", "labels AS hot_columns"
     )
 
 
+def described_customers(loans: DataFrame, encoding: ClassFlags) -> DataFrame:
+    """Each customer's features and the ``slots`` of their classes."""
+    return customer_features(loans).join(encoding.gather(_owned(loans), "cust_id").drop("labels"), "cust_id")
+
+
 def customer_vectors(loans: DataFrame) -> DataFrame:
-    """Each customer's scaled features followed by their flags, from one aggregation. Reads ``loans`` twice."""
-    encoding = ClassFlags.fit(_owned(loans), CATEGORIES)
-    customers = summarise(encoding.slots(_owned(loans)), ["cust_id"], **AGGREGATES, **encoding.aggregates())
+    """Each customer's scaled features followed by their flags. Only slots are shuffled and checkpointed."""
+    encoding = class_flags(loans)
     vector = f"concat(array({', '.join(UNSCALED + SCALED)}), CAST({encoding.flags()} AS array<double>))"
-    return scaled_features(customers).selectExpr("cust_id", f"{vector} AS vector")
+    return scaled_features(described_customers(loans, encoding)).selectExpr("cust_id", f"{vector} AS vector")

@@ -1,12 +1,17 @@
 """Reading and cleaning the bank's GB2312 CSV export."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from ledgerloom.functions.syntax import literal, names
+from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.per_key import earliest_per_key
 from ledgerloom.operators.profile import profile
+from ledgerloom.operators.running import running
 from ledgerloom.sources.formats import GB2312_CSV, gb2312_enabled
+from ledgerloom.sources.records import numbered_records
 from ledgerloom.sources.schemas import SCHEMAS
-from ledgerloom.sources.versioned_table import store
+from ledgerloom.sources.versioned_table import VersionedTable, store
 
 # Lines that agree in these columns are the same loan, submitted again.
 LOAN_IDENTITY = (
@@ -33,9 +38,40 @@ def write_export(lines: DataFrame, folder: str) -> None:
         GB2312_CSV.writer(lines).save(folder)
 
 
-def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The export's lines. Call this, and run whatever reads the result, inside ``gb2312_enabled``."""
-    return GB2312_CSV.reader(spark, SCHEMAS["loan_details"]).load(folder)
+def read_export(spark: SparkSession, folder: str, splittable: bool = False) -> DataFrame:
+    """The lines of an export with line numbers, or of a table that :func:`number_export` stored.
+
+    Call this, and run whatever reads the result, inside ``gb2312_enabled``. An export that is known to have no line
+    breaks inside cells is ``splittable``: many tasks then read one large file.
+    """
+    if (table := VersionedTable(spark, folder)).exists():
+        return table.read()
+    return GB2312_CSV.splittable(splittable).reader(spark, SCHEMAS["loan_details"]).load(folder)
+
+
+def number_export(spark: SparkSession, export_folder: str, table_folder: str, splittable: bool = False) -> DataFrame:
+    """Store the records of a raw export, which has no ``line_no``, numbered in the order of its files' names."""
+    numbered = StructType.fromDDL(SCHEMAS["loan_details"])
+    raw = StructType([field for field in numbered if field.name != "line_no"])
+    with gb2312_enabled(spark):
+        records = numbered_records(GB2312_CSV.splittable(splittable).reader(spark, raw).load(export_folder))
+    return store(records.withColumnRenamed("record_no", "line_no").select(numbered.names), table_folder)
+
+
+def resubmissions(lines: DataFrame) -> DataFrame:
+    """Each line that :func:`clean_loans` drops, with the line that it repeats and the columns in which it differs."""
+    details = sorted(set(lines.columns) - {"line_no", *LOAN_IDENTITY})
+    keyed = lines.selectExpr(f"struct({names(LOAN_IDENTITY)}) AS loan", "line_no", f"struct({names(details)}) AS now")
+    firsts = earliest_per_key(keyed, ["loan"], ["line_no"]).toDF("loan", "first_record_no", "was")
+    repeats = running(keyed, ["loan"], ["line_no"], submission_no=("sum", "1")).where("submission_no > 1")
+    changes = ", ".join(f"IF(now.{column} <=> was.{column}, NULL, {literal(column)})" for column in details)
+    return lookup(repeats, firsts, ["loan"], "inner").selectExpr(
+        "line_no AS record_no",
+        "loan.cust_id",
+        "first_record_no",
+        "submission_no",
+        f"array_compact(array({changes})) AS changed_columns",
+    )
 
 
 def export_profile(lines: DataFrame) -> DataFrame:
@@ -48,7 +84,7 @@ def clean_loans(lines: DataFrame) -> DataFrame:
     return earliest_per_key(lines.drop(*UNUSED_COLUMNS), LOAN_IDENTITY, ["line_no"]).fillna(UNKNOWN_CODES)
 
 
-def ingest_export(spark: SparkSession, export_folder: str, table_folder: str) -> DataFrame:
+def ingest_export(spark: SparkSession, export_folder: str, table_folder: str, splittable: bool = False) -> DataFrame:
     """Replace the clean loan table by the contents of the export, and return it."""
     with gb2312_enabled(spark):
-        return store(clean_loans(read_export(spark, export_folder)), table_folder)
+        return store(clean_loans(read_export(spark, export_folder, splittable)), table_folder)

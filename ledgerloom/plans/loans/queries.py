@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.profile import approximate_percentiles
 from ledgerloom.plans.loans import customers, ingest
-from ledgerloom.plans.loans.segmentation import ELBOW_RANGE, run_segmentation, segment_customers
+from ledgerloom.plans.loans.segmentation import ELBOW_RANGE, run_segmentation, segment_customers, segment_profiles
 from ledgerloom.sources.tables import read_table, spread
 from ledgerloom.workspace import materialize, scratch_folder
 
@@ -82,3 +82,10 @@ def loan_silhouette_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated silhouette of each of the three segments over all customers."""
     with segment_customers(materialize(_loans(spark, folder))) as segmentation:
         return segmentation.silhouettes()
+
+
+def loan_segment_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each segment's size, average loan figures and category shares, against those of all customers."""
+    loans = materialize(_loans(spark, folder))
+    with segment_customers(loans) as segmentation:
+        return segment_profiles(loans, segmentation.segments())

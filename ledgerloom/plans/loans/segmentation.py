@@ -6,13 +6,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.functions.numbers import ratio
+from ledgerloom.functions.syntax import literal, literals
 from ledgerloom.operators import kmeans, silhouette
 from ledgerloom.operators.blocks import Blocks
-from ledgerloom.plans.loans.customers import customer_vectors
+from ledgerloom.operators.per_key import summarise
+from ledgerloom.plans.loans.customers import AGGREGATES, class_flags, customer_vectors, described_customers
 from ledgerloom.plans.loans.ingest import clean_loans, export_profile, read_export
 from ledgerloom.sources.formats import gb2312_enabled
 from ledgerloom.sources.tables import report_frame
 from ledgerloom.sources.versioned_table import store
+from ledgerloom.workspace import materialize, staged
 
 SEGMENTS = 3
 ELBOW_RANGE = range(2, 7)
@@ -62,17 +66,45 @@ def segment_customers(loans: DataFrame, cluster_counts: Sequence[int] = (SEGMENT
         yield Segmentation(vectors, points, kmeans.fit(points, cluster_counts))
 
 
-def run_segmentation(spark: SparkSession, export_folder: str, output_folder: str, k: int = SEGMENTS) -> DataFrame:
-    """From the bank's export to stored segments, which are returned.
+def segment_profiles(loans: DataFrame, segments: DataFrame) -> DataFrame:
+    """Per segment, the mean of each unscaled feature and the share of each class, beside those of all customers."""
+    encoding = class_flags(loans)
+    members = materialize(described_customers(loans, encoding).join(segments.select("cust_id", "cluster"), "cust_id"))
+    sums = ", ".join(f"struct({literal(name)}, count({name}), double(sum({name})))" for name in AGGREGATES)
+    clusters = materialize(summarise(members, ["cluster"], customers="count(*)", sums=f"array({sums})"))
+    numbers = clusters.selectExpr("cluster", "customers", "inline(sums) AS (feature, n_values, total)")
+
+    sizes = literals(value for row in clusters.select("cluster", "customers").collect() for value in row)
+    holders = members.selectExpr("cluster", "explode(slots) AS slot").groupBy("cluster", "slot").count()
+    shares = (
+        encoding.classes.selectExpr("*", f"explode(CAST(map({sizes}) AS map<int, bigint>)) AS (cluster, customers)")
+        .join(holders, ["cluster", "slot"], "left")
+        .selectExpr("cluster", "customers", "label", "customers AS n_values", "coalesce(count, 0)")
+    )
+    everyone = "OVER (PARTITION BY feature)"
+    return numbers.union(shares).selectExpr(
+        "cluster",
+        "feature",
+        "customers",
+        "n_values",
+        f"{ratio('total', 'n_values')} AS mean_value",
+        f"{ratio(f'sum(total) {everyone}', f'sum(n_values) {everyone}')} AS overall_mean",
+    )
+
+
+def run_segmentation(
+    spark: SparkSession, export_folder: str, output_folder: str, k: int = SEGMENTS, splittable: bool = False
+) -> DataFrame:
+    """From the bank's export, which is parsed once, to stored segments, which are returned.
 
     Beside ``segments``, the output folder gets the clean ``loans`` and the reports ``profile``, ``elbow`` and
-    ``silhouette``.
+    ``silhouette``. The last is estimated against sampled anchors, and says so in ``is_estimate``.
     """
     with gb2312_enabled(spark):
-        lines = read_export(spark, export_folder)
-        store(export_profile(lines), f"{output_folder}/profile")
-        loans = store(clean_loans(lines), f"{output_folder}/loans")
+        lines = staged(read_export(spark, export_folder, splittable), "export")
+    store(export_profile(lines), f"{output_folder}/profile")
+    loans = store(clean_loans(lines), f"{output_folder}/loans")
     with segment_customers(loans, sorted({*ELBOW_RANGE, k})) as segmentation:
         store(segmentation.elbow(), f"{output_folder}/elbow")
-        store(segmentation.silhouettes(k), f"{output_folder}/silhouette")
+        store(segmentation.silhouettes(k).selectExpr("*", "true AS is_estimate"), f"{output_folder}/silhouette")
         return store(segmentation.segments(k), f"{output_folder}/segments")

@@ -11,7 +11,7 @@ from ledgerloom.plans.scorecard.card import Scorecard, points
 from ledgerloom.plans.scorecard.features import FEATURES, account_features, labelled
 from ledgerloom.plans.scorecard.split import TEST, TRAIN, freeze_split, split_table
 from ledgerloom.plans.scorecard.study import reported_p_value, study_of
-from ledgerloom.sources.formats import CSV
+from ledgerloom.sources.formats import CSV_LINES
 from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.sources.versioned_table import store
 
@@ -39,7 +39,7 @@ def build_scorecard(spark: SparkSession, account_folder: str, model_folder: str)
 
     The folder also gets the frozen ``split`` and the reports ``inflation``, ``signs`` and ``train_separation``.
     """
-    accounts = CSV.reader(spark, SCHEMAS["behaviour_accounts"]).load(account_folder)
+    accounts = CSV_LINES.reader(spark, SCHEMAS["behaviour_accounts"]).load(account_folder)
     training = labelled(freeze_split(accounts, f"{model_folder}/split").read({TRAIN}))
     sample = account_features(training)
     cuts = monotone_cuts(sample, FEATURES)

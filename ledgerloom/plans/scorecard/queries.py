@@ -11,7 +11,8 @@ from ledgerloom.operators.profile import approximate_percentiles
 from ledgerloom.operators.woe import woe_table
 from ledgerloom.plans.scorecard import development, standard_card
 from ledgerloom.plans.scorecard.features import FEATURES, RATIO_FEATURES, account_features, labelled, month_panel
-from ledgerloom.plans.scorecard.split import freeze_split
+from ledgerloom.plans.scorecard.split import TEST, TRAIN, freeze_split, split_table
+from ledgerloom.plans.scorecard.stability import stability_report
 from ledgerloom.plans.scorecard.study import Study, study_of
 from ledgerloom.sources.formats import CSV
 from ledgerloom.sources.tables import read_table, report_frame, spread
@@ -44,6 +45,14 @@ def scorecard_holdout_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return development.validate_scorecard(spark, model_folder)
 
 
+def scorecard_stability_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Develop and store a scorecard, then compare the held-out accounts with the training ones, bin by bin."""
+    model_folder = scratch_folder(spark, "scorecard")
+    scorecard_build(spark, folder, model_folder)
+    split = split_table(spark, f"{model_folder}/split")
+    return stability_report(f"{model_folder}/card", split.read({TRAIN}), split.read({TEST}))
+
+
 def account_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's side of the 70/30 split, as read back from the frozen sets."""
     frozen = freeze_split(_accounts(spark, folder), scratch_folder(spark, "split"))

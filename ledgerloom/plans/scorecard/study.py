@@ -19,6 +19,7 @@ from ledgerloom.workspace import cached, materialize
 MAX_INFLATION = 10
 SMALLEST_REPORTED_P_VALUE = 1e-12
 _ACCOUNTS_PER_TASK = 8000
+_MOST_ACCOUNTS_PER_TASK = 500_000
 
 
 def reported_p_value(fit: LogitFit, term: str) -> float:
@@ -46,7 +47,8 @@ class Study:
         # Hundreds of passes follow, so use as many cores as the patterns can keep busy. A fixed layout also makes
         # floating-point sums, and with them the trees' ties, come out the same every time.
         cores = counted.sparkSession.sparkContext.defaultParallelism
-        spread = counted.repartition(min(cores, self.moments.count // _ACCOUNTS_PER_TASK + 1), *counted.columns)
+        busy = min(cores, self.moments.count // _ACCOUNTS_PER_TASK + 1)
+        spread = counted.repartition(max(busy, self.moments.count // _MOST_ACCOUNTS_PER_TASK + 1), *counted.columns)
         return materialize(self.encoding.encode(spread.sortWithinPartitions(counted.columns)))
 
     @cached_property

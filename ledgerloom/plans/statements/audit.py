@@ -1,6 +1,4 @@
-"""The audit trail of the loads: one CSV line per day with the amount of data that went in."""
-
-from collections.abc import Sequence
+"""The audit trail of the loads: CSV lines with the amount of data that went in."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +15,11 @@ def audit_lines(counts: DataFrame, table_width: int) -> DataFrame:
     return counts.selectExpr("*", f"row_count * {table_width} AS size", f"{literal(SUCCEEDED)} AS state")
 
 
-def audit_folder(spark: SparkSession, path: str, key: Sequence[str] = ("load_date",)) -> AppendLog:
-    """The CSV folder of audit lines, which takes each ``key`` once."""
-    return AppendLog(spark, path, AUDIT_SCHEMA, key, file_format=CSV)
+def audit_folder(spark: SparkSession, path: str) -> AppendLog:
+    """A CSV folder with one audit line per day."""
+    return AppendLog(spark, path, AUDIT_SCHEMA, ["load_date"], file_format=CSV)
+
+
+def commit_audit(spark: SparkSession, path: str) -> AppendLog:
+    """A CSV folder with one audit line per commit, which ``batch`` names."""
+    return AppendLog(spark, path, f"batch string, {AUDIT_SCHEMA}", ["batch"], file_format=CSV)

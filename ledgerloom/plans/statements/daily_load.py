@@ -1,9 +1,11 @@
 """The daily incremental loads: calendar to backlog, backlog to quarterly table, and an audit line.
 
 Each step commits on its own and can be repeated, and a pair leaves the backlog only after its row is in the
-table. So a run that stops anywhere is finished by running it again.
+table. So a run that stops anywhere is finished by running it again. Stored rows carry the stamp of the fetches
+they came from, and are loaded again when a later one has landed, so a correction counts whenever it arrives.
 """
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -11,20 +13,25 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.securities import code_of_file
-from ledgerloom.functions.syntax import literal
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.per_key import summarise
-from ledgerloom.plans.statements.audit import audit_folder, audit_lines
-from ledgerloom.plans.statements.documents import current_documents, statement_rows
+from ledgerloom.plans.statements.audit import audit_lines, commit_audit
+from ledgerloom.plans.statements.documents import current_required_items, statement_rows
 from ledgerloom.plans.statements.due_dates import INDICATOR_FEED, STATEMENT_FEED, due_entries
-from ledgerloom.plans.statements.replies import quarterly_rows
+from ledgerloom.plans.statements.replies import FETCH_ORDER, call_values, join_calls, reply_stamps
 from ledgerloom.plans.statements.vendor_fields import QUARTER_KEY
+from ledgerloom.sources.tables import report_frame
 from ledgerloom.sources.versioned_table import VersionedTable, keep_latest
+from ledgerloom.workspace import materialize
 
 # The tables that decide what is due, in the order in which the loads take them.
 CALENDAR_TABLES = ("disclosure_calendar", "stock", "daily_bars")
 
 _BACKLOG_KEY = ["feed", *QUARTER_KEY, "period"]
+_STAMPED_KEY = [*QUARTER_KEY, "fetch_stamp"]
+_DOWNLOADED = "struct(fetched_at, fetch_id)"
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -72,44 +79,60 @@ def load_indicators(
 ) -> DataFrame:
     """Load every due quarter whose three indicator calls have landed, and return the stored table."""
 
-    def landed(waiting: DataFrame) -> DataFrame:
-        return quarterly_rows(lookup(replies, waiting, QUARTER_KEY, "left_semi"))
+    def landed(wanted: DataFrame) -> DataFrame:
+        return join_calls(call_values(lookup(replies, wanted, QUARTER_KEY, "left_semi")), stamped=True)
+
+    def superseded(stored: DataFrame) -> DataFrame:
+        latest = reply_stamps(replies).withColumnRenamed("fetch_stamp", "latest")
+        is_later = "array_contains(zip_with(latest, fetch_stamp, (now, was) -> now > was), true)"
+        return stored.join(latest, QUARTER_KEY).where(is_later)
 
-    return _load(due_entries(calendar, stock, bars, today, [INDICATOR_FEED]), landed, today, folders)
+    return _load(due_entries(calendar, stock, bars, today, [INDICATOR_FEED]), landed, superseded, today, folders)
 
 
 def load_statements(
     calendar: DataFrame, stock: DataFrame, bars: DataFrame, documents: DataFrame, today: date, folders: LoadFolders
 ) -> DataFrame:
     """Load every due quarter that its code's current download covers, and return the stored table."""
+    named = documents.selectExpr("*", f"{code_of_file('file_name')} AS code")
+
+    def landed(wanted: DataFrame) -> DataFrame:
+        current = current_required_items(lookup(named, wanted.select("code"), ["code"], "left_semi"))
+        rows = statement_rows(current, source=FETCH_ORDER).join(wanted, QUARTER_KEY, "left_semi")
+        return rows.selectExpr("* EXCEPT (fetched_at, fetch_id)", f"{_DOWNLOADED} AS fetch_stamp")
 
-    def landed(waiting: DataFrame) -> DataFrame:
-        named = documents.selectExpr("*", f"{code_of_file('file_name')} AS code")
-        current = current_documents(lookup(named, waiting.select("code"), ["code"], "left_semi"))
-        return statement_rows(current).drop("fetch_id").join(waiting, QUARTER_KEY, "left_semi")
+    def superseded(stored: DataFrame) -> DataFrame:
+        return stored.join(summarise(named, ["code"], latest=f"max({_DOWNLOADED})"), "code").where("latest > fetch_stamp")
 
-    return _load(due_entries(calendar, stock, bars, today, [STATEMENT_FEED]), landed, today, folders)
+    return _load(due_entries(calendar, stock, bars, today, [STATEMENT_FEED]), landed, superseded, today, folders)
 
 
-def _load(due: DataFrame, landed: Callable[[DataFrame], DataFrame], today: date, folders: LoadFolders) -> DataFrame:
+def _load(due: DataFrame, landed: Step, superseded: Step, today: date, folders: LoadFolders) -> DataFrame:
     spark = due.sparkSession
     backlog, table = Backlog(spark, folders.backlog), quarterly_table(spark, folders.table)
 
     backlog.add(due)
     waiting = backlog.read().select(QUARTER_KEY)
-    rows, quarters = landed(waiting), None
     if table.exists():
-        # A corrected statement falls due again. Its row is written again only if it changed.
-        quarters = {row.report_date for row in waiting.select("report_date").distinct().collect()}
-        rows = rows.subtract(table.read(quarters).drop("loaded_on"))
-    table.upsert(rows.selectExpr("*", f"{literal(today)} AS loaded_on"))
-    backlog.remove(table.read(quarters).select(QUARTER_KEY))
-
-    # Counting from the table lets a restarted run audit what the stopped one wrote.
-    stored = table.read()
-    today_so_far = stored.where(f"loaded_on = {literal(today)}").selectExpr(
-        f"{literal(today)} AS load_date", "count(*) AS row_count"
-    )
-    audit = audit_folder(spark, folders.audit, key=["load_date", "row_count"])
-    audit.append_new(audit_lines(today_so_far, len(rows.columns)))
-    return stored.drop("loaded_on")
+        _audit_last_commit(table, folders.audit)
+        stored = materialize(table.read(columns=_STAMPED_KEY))
+        rows = landed(waiting.union(superseded(stored).select(QUARTER_KEY)))
+        rows = rows.join(stored, _STAMPED_KEY, "left_anti").select(rows.columns)
+    else:
+        rows = landed(waiting)
+    rows = materialize(rows)
+    row_count = rows.count()
+    if row_count or not (table.last_batch() or "").startswith(str(today)):
+        table.upsert(rows, batch=f"{today}/{row_count}/{uuid.uuid4().hex}")
+    backlog.remove(table.read(columns=_STAMPED_KEY).select(QUARTER_KEY))
+    _audit_last_commit(table, folders.audit)
+    return table.read().drop("fetch_stamp")
+
+
+def _audit_last_commit(table: VersionedTable, audit_path: str) -> None:
+    """A commit's name holds its day and its number of rows, so the next run can audit what a stopped one wrote."""
+    batch = table.last_batch()
+    day, row_count, _ = batch.split("/")
+    line = [(batch, date.fromisoformat(day), int(row_count))]
+    written = report_frame(table.spark, line, "batch string, load_date date, row_count bigint")
+    commit_audit(table.spark, audit_path).append_new(audit_lines(written, len(table.schema()) - 1))

@@ -51,6 +51,13 @@ def current_documents(documents: DataFrame) -> DataFrame:
     return latest_per_key(usable_documents(documents), ["code"], FETCH_ORDER)
 
 
+def current_required_items(documents: DataFrame) -> DataFrame:
+    """Like :func:`current_documents`, but only the date axis and the required items go through the shuffle."""
+    required = f"(key, texts) -> key = {literal(DATE_AXIS)} OR trim(key) IN ({literals(STATEMENT_ITEMS)})"
+    slim = usable_documents(documents).selectExpr(*FETCH_ORDER, "code", f"map_filter(quarterly, {required}) AS quarterly")
+    return latest_per_key(slim, ["code"], FETCH_ORDER)
+
+
 def scan_documents(documents: DataFrame) -> DataFrame:
     """Say for each download whether it can be loaded, how much it holds and whether it is its code's current one."""
     status = f"""CASE
@@ -76,8 +83,10 @@ def scan_documents(documents: DataFrame) -> DataFrame:
     )
 
 
-def statement_rows(usable: DataFrame, columns: Sequence[str] = STATEMENT_COLUMNS) -> DataFrame:
-    """Turn items by quarters into one wide row per code and quarter, with the ``fetch_id`` it came from.
+def statement_rows(
+    usable: DataFrame, columns: Sequence[str] = STATEMENT_COLUMNS, source: Sequence[str] = ("fetch_id",)
+) -> DataFrame:
+    """Turn items by quarters into one wide row per code and quarter, with the ``source`` columns of its download.
 
     A row comes whole from the latest download that has the quarter, and from its last entry for that quarter.
     Fiscal months count for the calendar quarter they fall in; items that a download lacks become null.
@@ -103,7 +112,7 @@ def statement_rows(usable: DataFrame, columns: Sequence[str] = STATEMENT_COLUMNS
         .where("report_date IS NOT NULL")
     )
     latest = latest_per_key(quarters, QUARTER_KEY, [*FETCH_ORDER, "pos"])
-    return typed_columns(latest, columns).selectExpr(*QUARTER_KEY, *columns, "fetch_id")
+    return typed_columns(latest, columns).selectExpr(*QUARTER_KEY, *columns, *source)
 
 
 def item_values(usable: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from ledgerloom.plans.statements import daily_load, documents, due_dates, mainte
 from ledgerloom.plans.statements.audit import audit_folder, audit_lines
 from ledgerloom.plans.statements.due_dates import INDICATOR_FEED, STATEMENT_FEED
 from ledgerloom.plans.statements.vendor_fields import INDICATOR_COLUMNS, QUARTER_KEY
+from ledgerloom.plans.statements.watched_load import WATCHED_LOAD_TABLES, load_watched
 from ledgerloom.sources.code_export import CodeExport
 from ledgerloom.sources.database import Database, in_process_database
 from ledgerloom.sources.statement_files import read_statement_files
@@ -47,6 +48,12 @@ def quarterly_statement_load(spark: SparkSession, folder: str, today: date = TOD
     return daily_load.load_statements(*_calendar_inputs(spark, folder), _documents(spark, folder), today, target)
 
 
+def watch_list_quarterly_load(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+    """Run both loads for the watched codes, and show each list which due statements are loaded and which wait."""
+    inputs = (read_table(spark, folder, name) for name in WATCHED_LOAD_TABLES)
+    return load_watched(*inputs, today, scratch_folder(spark, "watched-load"))
+
+
 def disclosure_due_list(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """What fell due on each day since the high-water mark, for both feeds, as written to the CSV work lists."""
     work_lists = due_dates.due_list_folder(spark, scratch_folder(spark, "due-list"))

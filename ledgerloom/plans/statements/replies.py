@@ -16,6 +16,7 @@ VALUE_KEY = [*QUARTER_KEY, "indicator"]
 FETCH_ORDER = ["fetched_at", "fetch_id"]
 
 _FETCHED = "struct(fetched_at, fetch_id)"
+_STAMP = f"array({', '.join(f'max(IF(call_no = {number}, {_FETCHED}, NULL))' for number in INDICATOR_CALLS)})"
 
 
 def valid_replies(replies: DataFrame) -> DataFrame:
@@ -52,20 +53,30 @@ def quarterly_rows(replies: DataFrame, columns: Sequence[str] = INDICATOR_COLUMN
     return join_calls(call_values(replies, columns), columns)
 
 
+def reply_stamps(replies: DataFrame) -> DataFrame:
+    """Per quarter, the ``fetch_stamp`` that :func:`join_calls` would give its row now."""
+    return summarise(valid_replies(replies), QUARTER_KEY, fetch_stamp=_STAMP)
+
+
 def call_values(replies: DataFrame, columns: Sequence[str] = INDICATOR_COLUMNS) -> DataFrame:
     """The valid replies with their values as ``texts`` in column order, so that the names need not be shuffled."""
     by_call = " ".join(f"WHEN {call} THEN {_values_named(list(fields))}" for call, fields in _calls(columns).items())
     return valid_replies(replies).selectExpr(*CALL_KEY, *FETCH_ORDER, f"CASE call_no {by_call} END AS texts")
 
 
-def join_calls(values: DataFrame, columns: Sequence[str] = INDICATOR_COLUMNS) -> DataFrame:
-    """Wide rows from :func:`call_values`. The three calls meet in one aggregation instead of two joins."""
-    calls = _calls(columns)
+def join_calls(values: DataFrame, columns: Sequence[str] = INDICATOR_COLUMNS, stamped: bool = False) -> DataFrame:
+    """Wide rows from :func:`call_values`. The three calls meet in one aggregation instead of two joins.
+
+    ``stamped`` adds ``fetch_stamp``, which tells the three replies that a row was made from.
+    """
+    calls, stamp = _calls(columns), {"fetch_stamp": _STAMP} if stamped else {}
     latest = {f"call_{number}": f"max_by(texts, IF(call_no = {number}, {_FETCHED}, NULL))" for number in calls}
     # concat is null if a call is missing.
-    merged = summarise(values, QUARTER_KEY, **latest).selectExpr(*QUARTER_KEY, f"concat({', '.join(latest)}) AS texts")
+    merged = summarise(values, QUARTER_KEY, **latest, **stamp).selectExpr(
+        *QUARTER_KEY, *stamp, f"concat({', '.join(latest)}) AS texts"
+    )
     in_call_order = [column for fields in calls.values() for column in fields.values()]
-    return typed_columns(merged.where("texts IS NOT NULL"), in_call_order).selectExpr(*QUARTER_KEY, *columns)
+    return typed_columns(merged.where("texts IS NOT NULL"), in_call_order).selectExpr(*QUARTER_KEY, *columns, *stamp)
 
 
 def _calls(columns: Sequence[str]) -> dict[int, dict[str, str]]:

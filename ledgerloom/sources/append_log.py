@@ -3,6 +3,7 @@
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,9 +40,17 @@ class AppendLog:
         children = Folder(self.spark, self.path).children()
         if partitions is not None:
             children = [name for name in children if is_partition_folder(name, self.partition_by[0], partitions)]
+        return self._load(children, whole=partitions is None)
+
+    def read_from(self, first: date) -> DataFrame:
+        """The rows whose first partition column, a date, is ``first`` or later."""
+        lowest = f"{self.partition_by[0]}={first}"
+        return self._load([name for name in Folder(self.spark, self.path).children() if name >= lowest], whole=False)
+
+    def _load(self, children: list[str], whole: bool) -> DataFrame:
         if not children:
             return report_frame(self.spark, [], self.schema)
-        paths = [self.path] if partitions is None else [f"{self.path}/{name}" for name in children]
+        paths = [self.path] if whole else [f"{self.path}/{name}" for name in children]
         reader = self.file_format.reader(self.spark, self.schema).option("basePath", self.path)
         return reader.load(paths).select(self.columns)
 

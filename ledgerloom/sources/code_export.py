@@ -14,24 +14,26 @@ from ledgerloom.sources.versioned_table import VersionedTable
 class CodeExport:
     """UTF-8 CSV with a header, in one folder per hash bucket of ``code``.
 
-    A folder per code would mean millions of tiny files. Readers must use the ``buckets`` of the writer.
+    A folder per code would mean millions of tiny files. The number of buckets is stored with the export.
     """
 
     spark: SparkSession
     path: str
-    buckets: int = 8
 
     @property
     def _table(self) -> VersionedTable:
         return VersionedTable(self.spark, self.path, "code_bucket", file_format=CSV)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the export, in place of any earlier one."""
-        self._table.replace(rows.selectExpr("*", f"crc32(binary(code)) % {self.buckets} AS code_bucket"))
+    def replace(self, rows: DataFrame, buckets: int | None = None) -> None:
+        """Make ``rows`` the export, in place of any earlier one. By default there is a bucket per shuffle partition."""
+        buckets = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        bucket = F.expr(f"crc32(binary(code)) % {buckets}").alias("code_bucket", metadata={"buckets": buckets})
+        self._table.replace(rows.select("*", bucket))
 
     def read(self) -> DataFrame:
         return self._table.read().drop("code_bucket")
 
     def read_code(self, code: str) -> DataFrame:
-        bucket = self._table.read({crc32(code.encode()) % self.buckets})
+        buckets = self._table.schema()["code_bucket"].metadata["buckets"]
+        bucket = self._table.read({crc32(code.encode()) % buckets})
         return bucket.where(F.col("code") == code).drop("code_bucket")

@@ -35,17 +35,28 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Make a new file appear in one step, so that no reader sees it half written."""
-        draft = self._at(f"{name}.draft")
-        stream = self._files.create(draft, False)
+    def write_text(self, name: str, text: str, overwrite: bool = True) -> None:
+        stream = self._files.create(self._at(name), overwrite)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._at(name)):
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Make a new file appear in one step, so that no reader sees it half written."""
+        self.write_text(f"{name}.draft", text, overwrite=False)
+        if not self._files.rename(self._at(f"{name}.draft"), self._at(name)):
             raise OSError(f"Could not publish {self.path}/{name}")
 
+    def take_in(self, uri: str) -> None:
+        """Move a file of the same file system, if it is still there, to its full path below this folder."""
+        source = self._path_class(unquote(uri))
+        target = self._at(source.toUri().getPath().lstrip("/"))
+        if self._files.exists(source):
+            self._files.mkdirs(target.getParent())
+            if self._files.exists(target) or not self._files.rename(source, target):
+                raise OSError(f"Could not move {uri} into {self.path}")
+
 
 def is_partition_folder(name: str, column: str, values: set) -> bool:
     """Whether Spark would name the folder of one of these values ``name``."""

@@ -1,5 +1,6 @@
 """File formats, with options under which every value comes back exactly as it was written."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
@@ -34,6 +35,10 @@ class FileFormat:
     def with_options(self, **options: object) -> "FileFormat":
         return FileFormat(self.name, {**self.read_options, **options}, {**self.write_options, **options})
 
+    def splittable(self, wanted: bool = True) -> "FileFormat":
+        """For CSV without line breaks inside cells, of which many tasks can read one large file."""
+        return FileFormat(self.name, {**self.read_options, "multiLine": not wanted}, self.write_options)
+
 
 PARQUET = FileFormat("parquet")
 
@@ -44,12 +49,14 @@ JSON_LINES = FileFormat("json").with_options(timestampFormat=_MICROSECONDS)
 CSV = FileFormat(
     "csv",
     # The header is checked against the schema, so a file with other columns fails instead of shifting values.
-    # An empty cell is null and "" is empty text. Spark reads both as null unless nullValue is something else.
-    read_options={"multiLine": True, "enforceSchema": False, "nullValue": "\uffff"},
+    # An empty cell is null and "" is empty text. Spark reads both as null unless nullValue is something else,
+    # so that is a random text, which no file holds.
+    read_options={"multiLine": True, "enforceSchema": False, "nullValue": uuid.uuid4().hex},
     # A file with quoted line breaks is read by one task, so no file may grow large.
     write_options={"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "maxRecordsPerFile": 1_000_000},
 ).with_options(header=True, escape='"', timestampFormat=_MICROSECONDS)
 
+CSV_LINES = CSV.splittable()
 GB2312_CSV = CSV.with_options(encoding="GB2312")
 
 

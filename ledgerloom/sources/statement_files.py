@@ -2,17 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.sources.records import decoded_path
+
 
 def read_statement_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file, at any depth, in the shape of the ``statement_docs`` table.
 
     Files are read as bytes, so nothing in them can fail the scan. A file's modification time is its download
-    time and a hash of its path its number. Spark does not list files of zero length.
+    time and a hash of its path its number. A file of zero length, which Spark lists but does not read, has a null
+    body and time.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.selectExpr(
-        "xxhash64(path) AS fetch_id",
-        "substring_index(path, '/', -1) AS file_name",
+    read = files.selectExpr(
+        f"{_plain('_metadata.file_path')} AS path",
         "modificationTime AS fetched_at",
         r"trim(LEADING '\ufeff' FROM make_valid_utf8(string(content))) AS body",
     )
+    empty = _listing(files).join(read.select("path"), "path", "left_anti")
+    return read.unionByName(empty, allowMissingColumns=True).selectExpr(
+        "xxhash64(path) AS fetch_id", "substring_index(path, '/', -1) AS file_name", "fetched_at", "body"
+    )
+
+
+def _plain(uri: str) -> str:
+    return decoded_path(f"regexp_replace({uri}, '^([^:]+):/+', '$1:/')")
+
+
+def _listing(files: DataFrame) -> DataFrame:
+    """The listing that Spark already holds for a file source, as a table. It never passes through Python."""
+    spark, jvm = files.sparkSession, files.sparkSession._jvm
+    uris = jvm.java.util.Arrays.asList(files._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).selectExpr(f"{_plain('value')} AS path")

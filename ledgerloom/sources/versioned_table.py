@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import count
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,7 @@ from ledgerloom.sources.formats import PARQUET, FileFormat
 
 VERSION = "version"
 _MANIFEST = "_manifest.json"
+_HINT = "_newest_version"
 
 Merge = Callable[[DataFrame], DataFrame]
 # The live data folders, each with how often its rows have been folded.
@@ -37,7 +39,7 @@ class VersionedTable:
 
     Every change is an ordinary Spark write into a new ``version=N`` folder. It takes effect when a manifest that
     lists the table's live folders appears there, so a stopped job leaves only a folder that nobody reads.
-    Nothing is ever overwritten or deleted; :meth:`unused_folders` tells a retention job what can go.
+    No data is ever overwritten or deleted; :meth:`unused_folders` tells a retention job what can go.
 
     ``merge`` reduces rows of several upserts to the table's grain, and may use their ``VERSION`` column.
     """
@@ -53,13 +55,22 @@ class VersionedTable:
     def exists(self) -> bool:
         return self._manifest()["schema"] is not None
 
-    def read(self, partitions: set | None = None) -> DataFrame:
-        """The table as it is now, or just the given partitions. Later changes do not affect the result."""
-        manifest = self._manifest()
-        if manifest["schema"] is None:
-            raise NothingCommitted(errno.ENOENT, "Nothing has been committed", self.path)
+    def schema(self) -> StructType:
+        return StructType.fromJson(self._committed()["schema"])
+
+    def last_batch(self) -> str | None:
+        """The name that the last upsert was given."""
+        return self._manifest()["batch"]
+
+    def read(self, partitions: set | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+        """The table as it is now, or just the given partitions. Later changes do not affect the result.
+
+        ``columns`` spares the merge the others; it must name the key and the partition column.
+        """
+        manifest = self._committed()
         folders = [f for f in manifest["folders"] if partitions is None or self._is_among(f, partitions)]
-        return self._load(folders, StructType.fromJson(manifest["schema"]))
+        fields = (field for field in StructType.fromJson(manifest["schema"]) if not columns or field.name in columns)
+        return self._load(folders, StructType(list(fields)))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from :meth:`read`."""
@@ -114,11 +125,11 @@ class VersionedTable:
             raise ValueError(f"A versioned table cannot have a column named {VERSION!r}")
         if any(_partition_of(folder).partition("=")[0] != (self.partition_by or "") for folder in kept):
             raise ValueError(f"{self.path} is not partitioned by {self.partition_by}")
-        number = max(self._versions(), default=0) + 1
+        root, number = Folder(self.spark, self.path), self._newest_version() + 1
         name = f"{VERSION}={number}"
+        root.write_text(_HINT, f"{number}\n")
         writer = self.file_format.writer(rows, [self.partition_by] if self.partition_by else [], self.rebalance)
         writer.save(f"{self.path}/{name}")
-        root = Folder(self.spark, self.path)
         written = [f"{name}/{child}" for child in root.children(name)] if self.partition_by else [name]
         folders = kept | dict.fromkeys(written, folds)
         manifest = {"version": number, "batch": batch, "schema": rows.schema.jsonValue(), "folders": folders}
@@ -129,9 +140,23 @@ class VersionedTable:
         children = (name.partition("=") for name in Folder(self.spark, self.path).children())
         return sorted(int(number) for prefix, _, number in children if prefix == VERSION)
 
+    def _newest_version(self) -> int:
+        """The last version that was begun. A hint spares listing them all, unless it is being written just now."""
+        try:
+            hint = Folder(self.spark, self.path).read_text(_HINT)
+        except Py4JJavaError:
+            hint = ""
+        return int(hint) if hint.endswith("\n") else max(self._versions(), default=0)
+
+    def _committed(self) -> dict:
+        manifest = self._manifest()
+        if manifest["schema"] is None:
+            raise NothingCommitted(errno.ENOENT, "Nothing has been committed", self.path)
+        return manifest
+
     def _manifest(self) -> dict:
         root = Folder(self.spark, self.path)
-        for number in reversed(self._versions()):
+        for number in range(self._newest_version() if root.has() else 0, 0, -1):
             if root.has(name := f"{VERSION}={number}/{_MANIFEST}"):
                 return json.loads(root.read_text(name))
         return {"version": 0, "batch": None, "schema": None, "folders": {}}

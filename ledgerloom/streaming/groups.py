@@ -5,14 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerloom.functions.dates import utc_hour
+from ledgerloom.functions.dates import utc_day, utc_hour
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.per_key import latest_per_key, summarise
 from ledgerloom.plans.chat import contacts, dice_game, messages
 from ledgerloom.plans.chat.protocol import MESSAGE_ORDER
 from ledgerloom.sources.append_log import AppendLog
 from ledgerloom.sources.versioned_table import VersionedTable
-from ledgerloom.streaming.replay import OrderedReplay, read_results
+from ledgerloom.streaming.replay import KEY_BUCKETS, OrderedReplay, read_results
 from ledgerloom.streaming.runner import StreamRun, each_batch, with_day
 from ledgerloom.workspace import materialize
 
@@ -103,17 +103,21 @@ def _count_once(
     return each_batch(with_day(rows), handle)
 
 
-def referee_dice(run: StreamRun) -> DataFrame:
+def referee_dice(run: StreamRun, buckets: int = KEY_BUCKETS) -> DataFrame:
     """Keep the ``results`` of every settlement of the dice game. A late message still takes its place."""
     game = OrderedReplay(
-        history=run.daily_log("moves", dice_game.MOVE_SCHEMA, ["event_id", "pos"]),
-        folder=run.output,
+        run.spark,
+        run.output,
+        schema=dice_game.MOVE_SCHEMA,
+        row_key=["event_id", "pos"],
         key="group_id",
         order=MESSAGE_ORDER,
+        period=utc_day("received_at"),
         result_key=_SETTLEMENT_KEY,
         evaluate=_play,
+        buckets=buckets,
     )
-    moves = with_day(dice_game.moves(run.read("bot_events")))
+    moves = dice_game.moves(run.read("bot_events"))
     run.process(settlements=each_batch(moves, lambda batch, _: game.apply(batch)))
     return read_settlements(run.spark, run.output)
 
@@ -129,7 +133,6 @@ def _play(moves: DataFrame) -> tuple[DataFrame, DataFrame]:
     Those are the opening, credited with all rounds so far, the current round's counted rolls, and a marker where
     the group's last move was.
     """
-    moves = moves.drop("day")
     refereed = materialize(dice_game.referee(moves))
     current = lookup(refereed, summarise(refereed, ["group_id"], current_round="max(round_no)"), ["group_id"])
     in_force = current.where("move = 'open' OR move = 'roll' AND round_no = current_round").selectExpr(

@@ -4,27 +4,29 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.syntax import literal
 from ledgerloom.operators.per_key import latest_per_key
-from ledgerloom.plans.statements.audit import AUDIT_SCHEMA, audit_lines
+from ledgerloom.plans.statements.audit import audit_lines, commit_audit
 from ledgerloom.plans.statements.daily_load import quarterly_table
 from ledgerloom.plans.statements.replies import CALL_KEY, FETCH_ORDER, call_values, join_calls
 from ledgerloom.plans.statements.vendor_fields import QUARTER_KEY
+from ledgerloom.session import session_settings
 from ledgerloom.sources.append_log import AppendLog
-from ledgerloom.sources.formats import CSV
+from ledgerloom.sources.folders import Folder
 from ledgerloom.sources.versioned_table import VersionedTable, keep_latest
 from ledgerloom.streaming.runner import StreamRun, each_batch
 from ledgerloom.workspace import materialize
 
 
 def batch_audit(run: StreamRun) -> AppendLog:
-    return AppendLog(run.spark, f"{run.output}/audit", f"batch string, {AUDIT_SCHEMA}", ["batch"], file_format=CSV)
+    return commit_audit(run.spark, f"{run.output}/audit")
 
 
 def load_landed_replies(run: StreamRun, archive: str | None = None) -> DataFrame:
     """Keep the wide ``quarterly`` table current, with one ``audit`` line per micro-batch.
 
     The latest reply to every call is kept in ``calls``, so a quarter's three calls may land at any time and a
-    restatement rewrites only its own row. With ``archive``, Spark moves a batch's files there once it is
-    committed and the next batch begins; use that only on a landing folder that belongs to this job.
+    restatement rewrites only its own row. With ``archive``, a batch's files are moved there once it is committed:
+    by Spark when the next batch begins, and the last batch's before returning. Use that only on a landing folder
+    that belongs to this job.
     """
     calls = VersionedTable(run.spark, f"{run.output}/calls", "report_date", keep_latest(CALL_KEY, FETCH_ORDER))
     quarterly = quarterly_table(run.spark, f"{run.output}/quarterly")
@@ -41,5 +43,10 @@ def load_landed_replies(run: StreamRun, archive: str | None = None) -> DataFrame
         batch_audit(run).append_new(audit_lines(written, len(rows.columns)))
 
     retire = {"cleanSource": "archive", "sourceArchiveDir": archive} if archive else {}
-    run.process(quarterly=each_batch(call_values(run.read("indicator_vectors", **retire)), handle))
+    with session_settings(run.spark, {"spark.sql.streaming.fileSource.cleaner.numThreads": "0"}):
+        run.process(quarterly=each_batch(call_values(run.read("indicator_vectors", **retire)), handle))
+    if archive:
+        retired = Folder(run.spark, archive)
+        for uri in run.last_committed_files("quarterly"):
+            retired.take_in(uri)
     return quarterly.read()

@@ -2,8 +2,10 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.syntax import names
 from ledgerloom.operators.joins import lookup
@@ -12,40 +14,71 @@ from ledgerloom.sources.append_log import AppendLog
 from ledgerloom.sources.versioned_table import VERSION, VersionedTable, keep_latest
 from ledgerloom.workspace import materialize
 
+KEY_BUCKETS = 4
+
 
 def read_results(spark: SparkSession, folder: str, key: Sequence[str]) -> DataFrame:
     """The results that an :class:`OrderedReplay` in ``folder`` currently stands by."""
-    return _results_table(spark, folder, key).read().where("NOT withdrawn").drop("withdrawn")
+    return _results_table(spark, folder, key).read().where("NOT withdrawn").drop("withdrawn", "period")
 
 
 def _results_table(spark: SparkSession, folder: str, key: Sequence[str]) -> VersionedTable:
-    return VersionedTable(spark, f"{folder}/results", merge=keep_latest(key))
+    return VersionedTable(spark, f"{folder}/results", "period", keep_latest(key))
 
 
 @dataclass(frozen=True)
 class OrderedReplay:
     """Keeps the results of ``evaluate`` equal to what it would give for all rows of each key in ``order``.
 
-    ``evaluate`` returns its results and, for each key, a few rows to remember. Those must include the key's last
-    position and, followed by later rows, let it go on as if it had seen everything. So rows that come in order
-    cost only their own work. A key that gets a row from its past is evaluated again from ``history``, and results
-    that no longer hold are marked as withdrawn.
+    ``evaluate`` returns its results, each with the first ``order`` column of the row that caused it, and for each
+    key a few rows to remember. Those must include the key's last position and, followed by later rows, let it go on
+    as if it had seen everything. So rows that come in order cost only their own work.
+
+    ``period`` is SQL over the first ``order`` column for the date by which history and results are partitioned.
+    A key's last memory in each period is kept as a snapshot. A row from the key's past goes back to the last
+    snapshot before its period, reads only the history since then in the key's hash bucket, and marks the results
+    that no longer hold as withdrawn. ``buckets`` must stay the same for a folder.
     """
 
-    history: AppendLog
+    spark: SparkSession
     folder: str
+    schema: str
+    row_key: Sequence[str]
     key: str
     order: Sequence[str]
+    period: str
     result_key: Sequence[str]
     evaluate: Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+    buckets: int = KEY_BUCKETS
+
+    @property
+    def history(self) -> AppendLog:
+        schema = f"{self.schema}, period date, bucket int"
+        return AppendLog(self.spark, f"{self.folder}/history", schema, self.row_key, ["period", "bucket"])
 
     @property
     def _memory(self) -> VersionedTable:
+        """Each key's remembered rows, with the periods of its valid ``snapshots``."""
+        return self._states("memory", "bucket")
+
+    @property
+    def _snapshots(self) -> VersionedTable:
+        return self._states("snapshots", "period")
+
+    @property
+    def _position(self) -> str:
+        return f"struct({names(self.order)})"
+
+    @property
+    def _bucket(self) -> str:
+        return f"pmod(hash({self.key}), {self.buckets}) AS bucket"
+
+    def _states(self, name: str, partition_by: str) -> VersionedTable:
         def newest(rows: DataFrame) -> DataFrame:
-            versions = summarise(rows, [self.key], **{VERSION: f"max({VERSION})"})
-            return lookup(rows, versions, [self.key, VERSION], "left_semi")
+            versions = summarise(rows, [self.key, partition_by], **{VERSION: f"max({VERSION})"})
+            return lookup(rows, versions, [self.key, partition_by, VERSION], "left_semi")
 
-        return VersionedTable(self.history.spark, f"{self.folder}/memory", merge=newest)
+        return VersionedTable(self.spark, f"{self.folder}/{name}", partition_by, newest)
 
     def apply(self, batch: DataFrame) -> None:
         """Take in one micro-batch.
@@ -53,30 +86,76 @@ class OrderedReplay:
         History is written last. If a stop comes before that, the rows count as new again; and once the memory
         has moved past them they count as late, which is slower but just as right.
         """
-        fresh = materialize(self.history.unseen(batch.select(self.history.columns)))
-        rows, late_keys = self._with_their_past(fresh) if self._memory.exists() else (fresh, None)
-        results, remembered = self.evaluate(rows)
-
-        stored = (self.history.spark, self.folder, self.result_key)
-        changes = results.selectExpr("*", "false AS withdrawn")
-        if late_keys is not None:
+        key, results = [self.key], _results_table(self.spark, self.folder, self.result_key)
+        placed = batch.selectExpr("*", f"{self.period} AS period", self._bucket).select(self.history.columns)
+        fresh = materialize(self.history.unseen(placed))
+        rows, known, late, resumed = fresh.drop("period", "bucket"), None, None, None
+        if self._memory.exists():
+            remembered, known = self._recall(fresh)
+            if not known.where("is_late").isEmpty():
+                late = known.where("is_late")
+                resumed, repeated = self._rewind(late)
+                remembered = lookup(remembered, late, key, "left_anti").unionByName(resumed).unionByName(repeated)
+            rows = materialize(rows.unionByName(remembered))
+
+        found, state = self.evaluate(rows)
+        changes = found.selectExpr("*", f"{self.period} AS period", "false AS withdrawn").drop(self.order[0])
+        if late is not None:
             changes = materialize(changes)
-            announced = lookup(read_results(*stored), late_keys, [self.key], "left_semi")
-            obsolete = announced.join(changes, list(self.result_key), "left_anti")
-            changes = changes.unionByName(obsolete.selectExpr("*", "true AS withdrawn"))
-        _results_table(*stored).upsert(changes)
-        self._memory.upsert(remembered)
+            changes = changes.unionByName(self._withdrawn(results, late, changes))
+        results.upsert(changes)
+        self._remember(materialize(self._dated(state)), resumed, known)
         self.history.append(fresh)
 
-    def _with_their_past(self, fresh: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """The fresh rows with the remembered rows of their keys, or the whole history of keys that had late ones."""
-        key, position = [self.key], f"struct({names(self.order)})"
-        arrivals = summarise(fresh, key, first_fresh=f"min({position})")
-        remembered = materialize(lookup(self._memory.read(), arrivals, key, "inner"))
-        late_keys = materialize(remembered.where(f"first_fresh <= {position}").select(key).distinct())
-        remembered = remembered.drop("first_fresh")
-        if late_keys.isEmpty():
-            return fresh.unionByName(remembered, allowMissingColumns=True), None
-        rows = fresh.unionByName(lookup(self.history.read(), late_keys, key, "left_semi"))
-        on_time = lookup(remembered, late_keys, key, "left_anti")
-        return materialize(rows.unionByName(on_time, allowMissingColumns=True)), late_keys
+    def _recall(self, fresh: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The remembered rows of the batch's keys; and per key whether it is late, ``since`` when, and its snapshots."""
+        key = [self.key]
+        arrivals = summarise(fresh, key, first_fresh=f"min({self._position})", since="min(period)")
+        memory = self._memory.read({row.bucket for row in fresh.select("bucket").distinct().collect()})
+        remembered = materialize(lookup(memory, arrivals, key, "inner"))
+        known = summarise(
+            remembered,
+            [*key, "bucket", "since"],
+            is_late=f"bool_or(first_fresh <= {self._position})",
+            until=f"max({self.period})",
+            snapshots="first(snapshots)",
+        ).withColumn("snapshots", F.expr("filter(snapshots, period -> NOT is_late OR period < since)"))
+        return remembered.drop("bucket", "snapshots", "first_fresh", "since"), materialize(known)
+
+    def _rewind(self, late: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The late keys' state just before their late periods, and their history from there on.
+
+        That state becomes a snapshot too, so a key that is late in every batch never goes back to its beginning.
+        """
+        key = [self.key]
+        late = late.selectExpr(*key, "bucket", "since", "array_max(snapshots) AS period")
+        buckets, periods, from_start = late.selectExpr(
+            "collect_set(bucket)", "collect_set(period)", "bool_or(period IS NULL)"
+        ).first()
+        saved = lookup(self._snapshots.read(set(periods)), late, [*key, "period"], "left_semi").drop("period")
+        spans = late.select(*key, "since").join(summarise(saved, key, through=f"max({self._position})"), key, "left")
+        stored = self.history.read_from(date.min if from_start else min(periods)).where(F.col("bucket").isin(buckets))
+        past = materialize(lookup(stored, spans, key, "inner").where(f"through IS NULL OR {self._position} > through"))
+        _, resumed = self.evaluate(materialize(saved.unionByName(past.where("period < since").select(saved.columns))))
+        return materialize(resumed), past.where("period >= since").select(saved.columns)
+
+    def _withdrawn(self, results: VersionedTable, late: DataFrame, standing: DataFrame) -> DataFrame:
+        first, last = late.selectExpr("min(since)", "max(until)").first()
+        periods = {date.fromordinal(day) for day in range(first.toordinal(), last.toordinal() + 1)}
+        announced = lookup(results.read(periods).where("NOT withdrawn"), late, [self.key], "inner")
+        obsolete = announced.where("period >= since").join(standing, list(self.result_key), "left_anti")
+        return obsolete.select(standing.columns).withColumn("withdrawn", F.lit(True))
+
+    def _dated(self, state: DataFrame) -> DataFrame:
+        """Add the ``period`` of each key's last position."""
+        return lookup(state, summarise(state, [self.key], period=f"max({self.period})"), [self.key])
+
+    def _remember(self, state: DataFrame, resumed: DataFrame | None, known: DataFrame | None) -> None:
+        """Snapshots count only once the memory lists them, so a stop between the two writes does no harm."""
+        snapshots = state if resumed is None else state.unionByName(self._dated(resumed))
+        self._snapshots.upsert(snapshots)
+        periods = snapshots.select(self.key, "period")
+        if known is not None:
+            periods = periods.union(known.select(self.key, F.explode("snapshots")))
+        listed = summarise(periods, [self.key], snapshots="collect_set(period)")
+        self._memory.upsert(lookup(state.drop("period"), listed, [self.key]).selectExpr("*", self._bucket))

@@ -1,5 +1,6 @@
 """Starting file streams and waiting for them."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.functions.dates import utc_day
 from ledgerloom.sources.append_log import AppendLog
+from ledgerloom.sources.folders import Folder
 from ledgerloom.sources.formats import PARQUET, FileFormat
 from ledgerloom.sources.schemas import SCHEMAS
 
@@ -20,6 +22,9 @@ class StreamRun:
 
     Without an ``interval``, such as ``"1 minute"``, the job works off what has landed and returns; with one it
     keeps running. ``files_per_batch`` splits a large backlog into smaller steps.
+
+    Spark remembers the name of every file until it is ``max_file_age`` older than the newest, and ignores files
+    that land with such an old time. The default loses nothing; a stream that runs for years should lower it.
     """
 
     spark: SparkSession
@@ -28,14 +33,23 @@ class StreamRun:
     progress: str
     files_per_batch: int | None = None
     interval: str | None = None
+    max_file_age: str = "36500d"
 
     def read(self, table: str, source: str | None = None, **options: str) -> DataFrame:
         """The files landing in the source folder, against the declared schema of ``table``."""
         reader = self.spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, **options)
         if self.files_per_batch:
             reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # By default Spark ignores a file that is a week older than the newest it has seen.
-        return reader.option("maxFileAge", "36500d").parquet(source or self.source)
+        return reader.option("maxFileAge", self.max_file_age).parquet(source or self.source)
+
+    def last_committed_files(self, sink: str) -> list[str]:
+        """The files of the last micro-batch that ``sink`` committed, from the logs in its progress folder."""
+        progress = Folder(self.spark, f"{self.progress}/{sink}")
+        if (batch := max(map(int, progress.children("commits")), default=None)) is None:
+            return []
+        log = f"sources/0/{batch}"
+        _, *entries = progress.read_text(log if progress.has(log) else f"{log}.compact").splitlines()
+        return [entry["path"] for entry in map(json.loads, entries) if entry["batchId"] == batch]
 
     def daily_log(self, name: str, schema: str, key: Sequence[str], file_format: FileFormat = PARQUET) -> AppendLog:
         """An output folder for rows that have been through :func:`with_day`."""

@@ -5,29 +5,41 @@ from pyspark.sql import functions as F
 
 from ledgerloom.plans.backtest.crossover import BY_DAY, DEFAULT_INDICATOR, with_fair_value, with_signals
 from ledgerloom.plans.backtest.prices import trading_bars
-from ledgerloom.sources.append_log import AppendLog
-from ledgerloom.streaming.replay import OrderedReplay, read_results
+from ledgerloom.streaming.replay import KEY_BUCKETS, OrderedReplay, read_results
 from ledgerloom.streaming.runner import StreamRun, each_batch
 from ledgerloom.workspace import materialize
 
 # ``known_long`` is set only on the bar that is remembered for a code: the position after it.
-BAR_SCHEMA = "code string, bar_date date, close_price double, fair_value double, known_long boolean, year int"
+BAR_SCHEMA = "code string, bar_date date, close_price double, fair_value double, known_long boolean"
 
 _SIGNAL_KEY = ["code", "signal_date"]
 
 
-def watch_crossovers(run: StreamRun, lines: DataFrame, indicator: str = DEFAULT_INDICATOR) -> DataFrame:
+def watch_crossovers(
+    run: StreamRun, lines: DataFrame, indicator: str = DEFAULT_INDICATOR, buckets: int = KEY_BUCKETS
+) -> DataFrame:
     """Keep the ``results`` of the crossover rule on a stream of bars, against the standing price ``lines``.
 
-    Each code's last bar and position are remembered. A late bar replays just its own code.
+    Each code's last bar and position are remembered. A late bar replays just its own code, from the snapshot before
+    its month. A code has one bar a day, so folders by day would hold little but overhead.
     """
-    history = AppendLog(run.spark, f"{run.output}/bars", BAR_SCHEMA, ["code", "bar_date"], ["year"])
-    signals = OrderedReplay(history, run.output, "code", ["bar_date"], _SIGNAL_KEY, _evaluate)
+    signals = OrderedReplay(
+        run.spark,
+        run.output,
+        schema=BAR_SCHEMA,
+        row_key=["code", "bar_date"],
+        key="code",
+        order=["bar_date"],
+        period="trunc(bar_date, 'month')",
+        result_key=_SIGNAL_KEY,
+        evaluate=_evaluate,
+        buckets=buckets,
+    )
 
     def handle(batch: DataFrame, _: str) -> None:
         first, last = batch.selectExpr("string(min(bar_date))", "string(max(bar_date))").first()
         priced = with_fair_value(trading_bars(batch), lines.where(F.col("price_date").between(first, last)), indicator)
-        signals.apply(priced.selectExpr("*", "boolean(NULL) AS known_long", "year(bar_date) AS year"))
+        signals.apply(priced.selectExpr("*", "boolean(NULL) AS known_long"))
 
     run.process(signals=each_batch(run.read("daily_bars"), handle))
     return read_signals(run.spark, run.output)
@@ -45,7 +57,7 @@ def _evaluate(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
         .where("side IS NOT NULL OR is_last")
     )
     signals = notable.where("side IS NOT NULL").selectExpr(
-        "code", "bar_date AS signal_date", "side", "close_price", "fair_value"
+        "code", "bar_date AS signal_date", "side", "close_price", "fair_value", "bar_date"
     )
     last_bars = notable.where("is_last").selectExpr(
         "code", "bar_date", "close_price", "fair_value", "is_long AS known_long"
