@@ -23,6 +23,8 @@ from ledgerloom.sql_definitions import sql_definition
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -61,15 +63,29 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def defined_rows(name: str, folder: str) -> pa.Table:
     """What the SQL definition ``name`` gives for the tables of ``folder``."""
+    return stated_rows(sql_definition(name), folder)
+
+
+def stated_rows(sql: str, folder: str) -> pa.Table:
     connection = duckdb.connect()
     try:
         for table in SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
-        return connection.sql(sql_definition(name)).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
     finally:
         connection.close()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of their last stage makes."""
+    sizes = [size for _, size in tuples(rows.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    return max(sizes) / sum(sizes)
+
+
 class Stopped(Exception):
     """A job was stopped by :func:`stop_at_write`."""
 
