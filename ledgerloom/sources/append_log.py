@@ -7,6 +7,7 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.sources.folders import Folder, is_partition_folder
@@ -64,8 +65,17 @@ class AppendLog:
         if not Folder(self.spark, self.path).children():
             return rows
         rows = materialize(rows)
-        stored = self.read(self.partitions_of(rows) if self.partition_by else None)
-        return rows.join(stored, list(self.key), "left_anti").select(rows.columns)
+        return rows.join(self._stored_beside(rows), list(self.key), "left_anti").select(rows.columns)
+
+    def _stored_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` belong to."""
+        if not self.partition_by:
+            return self.read()
+        folders = rows.select(*self.partition_by).distinct().collect()
+        stored = self.read({folder[0] for folder in folders})
+        for name in self.partition_by[1:]:
+            stored = stored.where(F.col(name).isin([folder[name] for folder in folders]) | F.isnull(name))
+        return stored
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that :meth:`unseen` returned."""

@@ -17,9 +17,9 @@ from ledgerloom.workspace import materialize
 KEY_BUCKETS = 4
 
 
-def read_results(spark: SparkSession, folder: str, key: Sequence[str]) -> DataFrame:
-    """The results that an :class:`OrderedReplay` in ``folder`` currently stands by."""
-    return _results_table(spark, folder, key).read().where("NOT withdrawn").drop("withdrawn", "period")
+def read_results(spark: SparkSession, folder: str, key: Sequence[str], periods: set[date] | None = None) -> DataFrame:
+    """The results that an :class:`OrderedReplay` in ``folder`` currently stands by: all, or those of ``periods``."""
+    return _results_table(spark, folder, key).read(periods).where("NOT withdrawn").drop("withdrawn", "period")
 
 
 def _results_table(spark: SparkSession, folder: str, key: Sequence[str]) -> VersionedTable:
@@ -108,7 +108,7 @@ class OrderedReplay:
         self.history.append(fresh)
 
     def _recall(self, fresh: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The remembered rows of the batch's keys; and per key whether it is late, ``since`` when, and its snapshots."""
+        """The remembered rows of the batch's keys; and each key's snapshots and whether it is late."""
         key = [self.key]
         arrivals = summarise(fresh, key, first_fresh=f"min({self._position})", since="min(period)")
         memory = self._memory.read({row.bucket for row in fresh.select("bucket").distinct().collect()})

@@ -137,11 +137,19 @@ def test_landed_replies_are_loaded_audited_and_retired(run, data, tmp_path):
     def job(run):
         return landing.load_landed_replies(run, archive=f"{tmp_path}/archive")
 
-    table = deliver(run, job, deliveries(data, "indicator_vectors"), stops=[1, 2])
+    first, *later = deliveries(data, "indicator_vectors")
+    land(first, run.source)
+    with pytest.raises(StreamingQueryException, match="stopped for the test"), stop_at_write(0):
+        job(run)
+    assert len(list(Path(run.source).iterdir())) == 1 and not list((tmp_path / "archive").rglob("*.parquet"))
+    job(run)
+    assert not list(Path(run.source).iterdir())
+
+    table = deliver(run, job, later, stops=[1, 2])
     assert_same_rows(table, defined_rows("indicator_landing_stream", data))
     audit = tuples(landing.batch_audit(run).read(), "row_count", "size")
     assert len(audit) == 3 and all(size == 39 * rows > 0 for rows, size in audit)
-    assert list((tmp_path / "archive").rglob("*.parquet"))
+    assert len(list((tmp_path / "archive").rglob("*.parquet"))) == 3 and not list(Path(run.source).iterdir())
 
 
 def test_accounts_are_scored_once_across_restarts(spark, run, data, tmp_path):
@@ -149,3 +157,9 @@ def test_accounts_are_scored_once_across_restarts(spark, run, data, tmp_path):
     parts = deliveries(data, "behaviour_accounts", 2, repeats=False)
     scores = deliver(run, lambda run: scoring.score_accounts(run, f"{tmp_path}/card"), parts)
     assert_same_rows(scores, defined_rows("account_scoring_stream", data))
+
+    # A stop inside the last batch leaves its data files, but not the marks that it was written and committed.
+    for log in (f"{run.output}/scores/_spark_metadata", f"{run.progress}/scores/commits"):
+        for mark in ("1", ".1.crc"):
+            Path(log, mark).unlink()
+    assert_same_rows(scoring.score_accounts(run, f"{tmp_path}/card"), defined_rows("account_scoring_stream", data))
