@@ -102,7 +102,8 @@ def load_statements(
         return rows.selectExpr("* EXCEPT (fetched_at, fetch_id)", f"{_DOWNLOADED} AS fetch_stamp")
 
     def superseded(stored: DataFrame) -> DataFrame:
-        return stored.join(summarise(named, ["code"], latest=f"max({_DOWNLOADED})"), "code").where("latest > fetch_stamp")
+        latest = summarise(named, ["code"], latest=f"max({_DOWNLOADED})")
+        return stored.join(latest, "code").where("latest > fetch_stamp")
 
     return _load(due_entries(calendar, stock, bars, today, [STATEMENT_FEED]), landed, superseded, today, folders)
 

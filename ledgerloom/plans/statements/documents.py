@@ -54,8 +54,8 @@ def current_documents(documents: DataFrame) -> DataFrame:
 def current_required_items(documents: DataFrame) -> DataFrame:
     """Like :func:`current_documents`, but only the date axis and the required items go through the shuffle."""
     required = f"(key, texts) -> key = {literal(DATE_AXIS)} OR trim(key) IN ({literals(STATEMENT_ITEMS)})"
-    slim = usable_documents(documents).selectExpr(*FETCH_ORDER, "code", f"map_filter(quarterly, {required}) AS quarterly")
-    return latest_per_key(slim, ["code"], FETCH_ORDER)
+    slim = f"map_filter(quarterly, {required}) AS quarterly"
+    return latest_per_key(usable_documents(documents).selectExpr(*FETCH_ORDER, "code", slim), ["code"], FETCH_ORDER)
 
 
 def scan_documents(documents: DataFrame) -> DataFrame:

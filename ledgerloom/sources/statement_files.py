@@ -31,6 +31,6 @@ def _plain(uri: str) -> str:
 def _listing(files: DataFrame) -> DataFrame:
     """The listing that Spark already holds for a file source, as a table. It never passes through Python."""
     spark, jvm = files.sparkSession, files.sparkSession._jvm
-    uris = jvm.java.util.Arrays.asList(files._jdf.inputFiles())
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
     listed = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
     return DataFrame(listed.toDF(), spark).selectExpr(f"{_plain('value')} AS path")

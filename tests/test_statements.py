@@ -9,8 +9,9 @@ from pathlib import Path
 import pytest
 
 from ledgerloom.plans.statements import daily_load, documents, due_dates, maintenance, queries, quota, replies
-from ledgerloom.plans.statements.audit import audit_folder
+from ledgerloom.plans.statements.audit import commit_audit
 from ledgerloom.plans.statements.valuation import book_value_as_known
+from ledgerloom.plans.statements.watched_load import load_watched
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.versioned_table import store
 from tests.support import (
@@ -148,7 +149,7 @@ def feed(request, spark, data, tmp_path):
         remaining = defined_rows("backlog_remaining", data).drop_columns("days_waiting")
         waiting = daily_load.Backlog(spark, folders.backlog).read()
         assert_same_rows(waiting, [row for row in records(remaining) if row["feed"] == name])
-        audit = records(audit_folder(spark, folders.audit).read())
+        audit = records(commit_audit(spark, folders.audit).read())
         assert sum(line["size"] for line in audit) == expected.num_rows * expected.num_columns
         return len(audit)
 
@@ -170,6 +171,70 @@ def test_a_stopped_load_is_finished_by_running_it_again(feed, completed_writes):
     assert check(run(queries.TODAY)) == 1
 
 
+def landed_by(spark, feed, today, fetches):
+    """What a feed has landed by ``today``, of fetches given as (code, day in April, value)."""
+    landed = [(code, f"2014-04-{day}", value) for code, day, value in fetches if date(2014, 4, day) <= today]
+    if feed == "indicators":
+        rows = [
+            reply(3 * number + call, call, {"BPS": value}, day, code=code)
+            for number, (code, day, value) in enumerate(landed)
+            for call in (1, 2, 3)
+        ]
+        return frame(spark, "indicator_vectors", rows)
+    rows = [
+        {"fetch_id": number, "file_name": code, "fetched_at": instant(day), "body": GOOD.replace("1.5", value)}
+        for number, (code, day, value) in enumerate(landed)
+    ]
+    return frame(spark, "statement_docs", rows)
+
+
+def disclosed_in_april(spark, codes, mark, lag=0):
+    """A calendar on which the codes fall due on the 20th and, corrected, on the 21st; and quotes through ``mark``."""
+    dates = {"actual_disclosure_date": f"2014-04-{20 - lag}", "supplementary_disclosure_date": f"2014-04-{21 - lag}"}
+    return (
+        frame(spark, "disclosure_calendar", [{"code": code, "report_date": Q1} | dates for code in codes]),
+        frame(spark, "stock", [{"code": code} for code in codes]),
+        frame(spark, "daily_bars", [{"code": CODE, "bar_date": mark, "paused": False}]),
+    )
+
+
+@pytest.mark.parametrize(
+    ("feed", "load", "column"),
+    [("indicators", daily_load.load_indicators, "bps"), ("statements", daily_load.load_statements, "quick_ratio")],
+)
+def test_a_correction_counts_although_it_lands_after_its_due_day(spark, tmp_path, feed, load, column):
+    folders, fetches = daily_load.LoadFolders.under(str(tmp_path)), [(CODE, 20, "1"), (CODE, 22, "2")]
+    stored = []
+    for today in (date(2014, 4, day) for day in (20, 21, 22)):
+        due_from = disclosed_in_april(spark, [CODE], today - timedelta(1), due_dates.PUBLICATION_LAG[feed])
+        stored += tuples(load(*due_from, landed_by(spark, feed, today, fetches), today, folders), column)
+    assert stored == [(1.0,), (1.0,), (2.0,)]
+    assert daily_load.Backlog(spark, folders.backlog).read().isEmpty()
+    audit = tuples(commit_audit(spark, folders.audit).read(), "load_date", "row_count")
+    assert [row_count for _, row_count in audit] == [1, 0, 1]
+
+
+def test_two_runs_on_one_day_audit_each_row_once(spark, tmp_path):
+    folders, today, codes = daily_load.LoadFolders.under(str(tmp_path)), date(2014, 4, 20), [CODE, "000002.SZ"]
+    due_from = disclosed_in_april(spark, codes, date(2014, 4, 19))
+    for answered in (codes[:1], codes):
+        landed = landed_by(spark, "indicators", today, [(code, 20, "1") for code in answered])
+        daily_load.load_indicators(*due_from, landed, today, folders)
+    assert tuples(commit_audit(spark, folders.audit).read(), "load_date", "size") == [(today, 39)] * 2
+
+
+def test_a_watched_load_stores_queues_and_audits_no_other_code(spark, tmp_path):
+    today, codes = date(2014, 4, 30), [CODE, "000002.SZ", "000003.SZ", "000004.SZ"]
+    lists = frame(spark, "watch_lists", [{"list_id": number, "code": code} for number in (1, 2) for code in codes[:2]])
+    feeds = ("indicators", "statements")
+    landed = (landed_by(spark, feed, today, [(CODE, 20, "1"), (codes[2], 20, "3")]) for feed in feeds)
+    load_watched(lists, *disclosed_in_april(spark, codes, date(2014, 4, 19)), *landed, today, str(tmp_path))
+    for folders in (daily_load.LoadFolders.under(f"{tmp_path}/{feed}") for feed in feeds):
+        assert tuples(daily_load.quarterly_table(spark, folders.table).read(), "code") == [(CODE,)]
+        assert tuples(daily_load.Backlog(spark, folders.backlog).read(), "code") == [(codes[1],)]
+        assert tuples(commit_audit(spark, folders.audit).read(), "row_count") == [(1,)]
+
+
 def test_the_due_list_takes_each_entry_once_and_each_file_has_one_header(spark, data, tmp_path):
     inputs = [read_table(spark, data, name) for name in ("disclosure_calendar", "stock", "daily_bars")]
     work_lists = due_dates.due_list_folder(spark, f"{tmp_path}/not/there/yet")
@@ -260,8 +325,13 @@ def test_a_folder_of_files_scans_like_the_table(spark, data, tmp_path):
     (tmp_path / "may").mkdir()
     (tmp_path / "may" / "000001.SZ_quarterly.json").write_text(GOOD, encoding="utf-8-sig")
     (tmp_path / "000002.SZ_quarterly.json").write_bytes(b"\xff\xfe\x00")
+    (tmp_path / "may" / "000003.SZ failed+100%.json").touch()
     scan = queries.statement_folder_scan(spark, data, files=str(tmp_path))
-    assert tuples(scan, "code", "status", "is_current") == [(CODE, "usable", True), ("000002.SZ", "not_json", False)]
+    assert tuples(scan, "code", "status", "is_current") == [
+        (CODE, "usable", True),
+        ("000002.SZ", "not_json", False),
+        ("000003.SZ", "not_json", False),
+    ]
 
 
 def test_statement_rows_come_whole_from_the_last_entry_of_the_latest_download(spark):
