@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.numbers import finite, ratio, relative_change
 from ledgerloom.plans.backtest import fair_value
-from ledgerloom.plans.backtest.prices import INDICATORS
 from ledgerloom.plans.backtest.price_files import read_price_lines
+from ledgerloom.plans.backtest.prices import INDICATORS
 from ledgerloom.sources.code_export import CodeExport
 
 TRADING_DAYS_PER_YEAR = 250
@@ -159,6 +159,7 @@ def run_backtest(
     buckets: int | None = None,
 ) -> CodeExport:
     """Backtest the prices in ``price_folder`` and replace the trade log, in so many ``buckets``, in ``log_folder``."""
+    trades = fair_value.trades(read_price_lines(spark, price_folder), indicators, held_days=True)
     log = CodeExport(spark, log_folder)
-    log.replace(trade_log(fair_value.trades(read_price_lines(spark, price_folder), indicators, held_days=True)), buckets)
+    log.replace(trade_log(trades), buckets)
     return log

@@ -69,7 +69,7 @@ def backtest(
 
 
 def pool_members(watch_lists: DataFrame, bars: DataFrame) -> DataFrame:
-    """Each list's quoted codes, with the ``pool_size`` and the account's ``seat`` among the ``seats`` of its ``team``."""
+    """Each list's quoted codes, with its ``pool_size`` and its ``seat`` among the ``seats`` of its ``team``."""
     members = materialize(lookup(watch_lists.distinct(), bars.select("code").distinct(), ["code"], "left_semi"))
     sizes = summarise(members, ["list_id"], pool_size="count(*)")
     teams = max(members.sparkSession.sparkContext.defaultParallelism, sizes.count() // ACCOUNTS_PER_TEAM)

@@ -1,18 +1,20 @@
 """The strategies against day-by-day simulations."""
 
+import csv
 import math
 import random
 import statistics
 from collections import defaultdict
 from datetime import date, timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerloom.plans.backtest import fair_value, performance, pools, prices, queries
+from ledgerloom.plans.backtest import fair_value, performance, pools, price_files, prices, queries
 from ledgerloom.plans.backtest.commissions import commission
-from ledgerloom.sources.formats import CSV
+from ledgerloom.sources.code_export import CodeExport
 from ledgerloom.sources.tables import read_table
 from tests.support import assert_same_rows, defined_rows, frame, records, tuples, write_tables
 
@@ -207,17 +209,22 @@ def test_resuming_with_prices_already_seen_changes_nothing(spark, jumpy_market,
     assert_same_rows(fair_value.resume_backtest(lines, str(tmp_path)), first)
 
 
-def simulate_pools(folder, starting_cash):
+def closes_and_members(folder):
     bars = records(pq.read_table(f"{folder}/daily_bars.parquet"))
-    closes, orders, members = defaultdict(dict), defaultdict(list), defaultdict(set)
+    closes, members = defaultdict(dict), defaultdict(set)
     for bar in bars:
         if not bar["paused"] and (bar["open_price"] or 0) > 0 and (bar["close_price"] or 0) > 0:
             closes[bar["code"]][bar["bar_date"]] = bar["close_price"]
-    for order in records(defined_rows("crossover_orders", folder)):
-        orders[order["order_date"]].append(order)
     quoted = {bar["code"] for bar in bars}
     for entry in records(pq.read_table(f"{folder}/watch_lists.parquet")):
         members[entry["list_id"]] |= {entry["code"]} & quoted
+    return closes, members
+
+
+def simulate_pools(folder, starting_cash):
+    (closes, members), orders = closes_and_members(folder), defaultdict(list)
+    for order in records(defined_rows("crossover_orders", folder)):
+        orders[order["order_date"]].append(order)
     for list_id, codes in members.items():
         cash, held = starting_cash, {}
         for day in sorted(orders):
@@ -244,13 +251,92 @@ def test_pool_accounts(spark, market, many_partitions, starting_cash):
     assert_same_rows(pools.backtest(*inputs, starting_cash=starting_cash), expected)
 
 
-def test_large_pools_stay_exact_when_their_value_outgrows_the_first_guess(spark, jumpy_market, monkeypatch):
-    monkeypatch.setattr(pools, "SMALL_POOL", 0)
-    monkeypatch.setattr(pools, "HEADROOM", 2)
-    inputs = (read_table(spark, jumpy_market, name) for name in ("watch_lists", "daily_bars", "price_fair"))
-    expected = list(simulate_pools(jumpy_market, 2000.0))
-    assert any(line["start_value"] > 4000 and line["fee"] > 5 for line in expected)
-    assert_same_rows(pools.backtest(*inputs, starting_cash=2000.0), expected)
+def test_pools_of_ten_and_of_two_thousand_codes(spark, tmp_path):
+    rng, codes = random.Random(11), [f"{number:06}.SZ" for number in range(2000)]
+    quotes = [(code, FIRST_DAY + timedelta(days=step)) for code in codes for step in range(9)]
+    bars = [{"code": code, "bar_date": day, "paused": False} for code, day in quotes]
+    lines = [{"line_no": n, "code": code, "price_date": str(day)} for n, (code, day) in enumerate(quotes)]
+    folder = write_tables(
+        tmp_path,
+        daily_bars=[bar | {"open_price": rng.uniform(2, 6), "close_price": rng.uniform(2, 6)} for bar in bars],
+        price_fair=[line | {"f_factor": 1.0, "bps_stock": 4.0} for line in lines],
+        watch_lists=[{"list_id": size, "code": code} for size in (10, 2000) for code in codes[:size]],
+    )
+    expected = list(simulate_pools(folder, 6e6))
+    assert {line["fee"] > 5 for line in expected if line["list_id"] == 2000 and line["side"] == "sell"} == {True, False}
+    inputs = (read_table(spark, folder, name) for name in pools.POOL_TABLES)
+    assert_same_rows(pools.backtest(*inputs, starting_cash=6e6), expected)
+
+
+def simulate_equity(folder):
+    """Each pool's curve and orders."""
+    (closes, members), days, orders = closes_and_members(folder), defaultdict(list), defaultdict(list)
+    for row in records(defined_rows("pool_daily_actions", folder)):
+        days[row["list_id"]].append(row["bar_date"])
+    for order in simulate_pools(folder, 1e5):
+        orders[order["list_id"], order["order_date"]].append(order)
+    for list_id, quoted in days.items():
+        codes, cash, peak, held, marks, growth, curve = members[list_id], 1e5, 1e5, {}, {}, {}, []
+        firsts = {code: closes[code][min(closes[code])] for code in codes if closes[code]}
+        for day in sorted(quoted):
+            for code in (code for code in codes if day in closes[code]):
+                marks[code], growth[code] = closes[code][day], closes[code][day] / firsts[code]
+            for order in orders[list_id, day]:
+                is_buy = order["side"] == "buy"
+                cash += (-order["amount"] if is_buy else order["amount"]) - order["fee"]
+                held[order["code"]] = order["shares"] * is_buy
+            worth = sum((shares * marks[code] for code, shares in held.items()), 0.0)
+            peak = max(peak, cash + worth)
+            benchmark = 1e5 * sum(growth.get(code, 1) for code in codes) / len(codes)
+            line = {"list_id": list_id, "bar_date": day, "cash": cash, "holdings_value": worth}
+            curve.append(line | {"total_value": cash + worth, "peak_value": peak, "benchmark_value": benchmark})
+        yield curve, [order for day in quoted for order in orders[list_id, day]]
+
+
+def reported(curve, orders):
+    own, market = (
+        [now / before - 1 for before, now in pairwise([1e5, *(line[name] for line in curve)])]
+        for name in ("total_value", "benchmark_value")
+    )
+    total, measurable = curve[-1]["total_value"] / 1e5 - 1, len(curve) > 1
+    annual = (1 + total) ** (250 / len(curve)) - 1 if total >= -1 else math.nan
+    volatility = math.sqrt(250) * statistics.stdev(own) if measurable else math.nan
+    return {
+        "list_id": curve[0]["list_id"],
+        "n_days": len(curve),
+        "total_r": total,
+        "benchmark_r": curve[-1]["benchmark_value"] / 1e5 - 1,
+        "annual_r": known(annual),
+        "vol_r": known(volatility),
+        "sharpe_r": known(over(annual - 0.04, volatility)),
+        "beta": known(over(statistics.covariance(own, market), statistics.variance(market))) if measurable else None,
+        "peak_drawdown_r": max(1 - line["total_value"] / line["peak_value"] for line in curve),
+        "n_orders": len(orders),
+        "fees": sum((order["fee"] for order in orders), 0.0),
+    }
+
+
+def test_equity_curves_and_their_benchmark_report(spark, market):
+    simulated = list(simulate_equity(market))
+    assert_same_rows(queries.pool_equity_curve(spark, market), [line for curve, _ in simulated for line in curve])
+    assert_same_rows(queries.pool_benchmark_report(spark, market), [reported(*pool) for pool in simulated])
+
+
+def test_raw_price_files_give_the_same_backtests(spark, jumpy_market, tmp_path):
+    by_code = defaultdict(list)
+    for line in records(pq.read_table(f"{jumpy_market}/price_fair.parquet")):
+        by_code[line["code"]].append([line[column] for column in price_files.RAW_COLUMNS.values()])
+    (tmp_path / "raw").mkdir()
+    for code, lines in by_code.items():
+        with open(tmp_path / "raw" / f"{code}.csv", "w", newline="") as file:
+            csv.writer(file).writerows([price_files.RAW_COLUMNS, *lines])
+
+    price_files.ingest_price_files(spark, f"{tmp_path}/raw", f"{tmp_path}/prices")
+    stored = price_files.read_price_lines(spark, f"{tmp_path}/prices")
+    assert all(by_code[row["code"]][row["file_line"] - 1][0] == str(row["price_date"]) for row in records(stored))
+    assert_same_rows(fair_value.trades(stored), queries.fair_value_trades(spark, jumpy_market))
+    lists, bars = (read_table(spark, jumpy_market, name) for name in ("watch_lists", "daily_bars"))
+    assert_same_rows(pools.backtest(lists, bars, stored), list(simulate_pools(jumpy_market, pools.STARTING_CASH)))
 
 
 @pytest.mark.parametrize(
@@ -295,12 +381,14 @@ def test_an_unknown_indicator_is_refused(spark):
 
 
 def test_a_rerun_replaces_the_log_and_one_code_can_be_fetched(spark, jumpy_market, tmp_path):
-    CSV.writer(read_table(spark, jumpy_market, "price_fair")).save(f"{tmp_path}/prices")
+    price_files.write_price_lines(read_table(spark, jumpy_market, "price_fair"), f"{tmp_path}/prices")
     performance.run_backtest(spark, f"{tmp_path}/prices", f"{tmp_path}/log")
-    log = performance.run_backtest(spark, f"{tmp_path}/prices", f"{tmp_path}/log", ["epv"])
+    performance.run_backtest(spark, f"{tmp_path}/prices", f"{tmp_path}/log", ["epv"], buckets=1000)
 
+    log = CodeExport(spark, f"{tmp_path}/log")
     assert tuples(log.read().select("indicator").distinct()) == [("epv",)]
     code = log.read().first().code
     assert_same_rows(log.read_code(code), log.read().where(f"code = '{code}'"))
-    assert len(log.read_code(code).inputFiles()) < len(log.read().inputFiles())
+    assert len(log.read_code(code).inputFiles()) == 1
+    assert len(log.read().inputFiles()) == log.read().select("code").distinct().count() > 1
     assert all(file.read_text().startswith("code,indicator,") for file in Path(log.path).rglob("*.csv"))
