@@ -45,8 +45,9 @@ def build_scorecard(spark: SparkSession, account_folder: str, model_folder: str)
     cuts = monotone_cuts(sample, FEATURES)
 
     with study_of(binned(sample, cuts), FEATURES) as study:
-        store(study.inflation_report(), f"{model_folder}/inflation")
-        store(study.sign_report(), f"{model_folder}/signs")
+        with study.while_boosting():
+            store(study.inflation_report(), f"{model_folder}/inflation")
+            store(study.sign_report(), f"{model_folder}/signs")
         model = study.final_model()
     card = Scorecard.assemble(
         cuts,

@@ -1,6 +1,7 @@
 """From binned, labelled accounts to a choice of features, with a report for each step on the way."""
 
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from functools import cached_property
 
@@ -67,6 +68,15 @@ class Study:
     def importances(self) -> dict[str, float]:
         return selection.importances(self.trees, self.kept) if self.kept else {}
 
+    @contextmanager
+    def while_boosting(self) -> Iterator[None]:
+        """Grow the trees beside the block's own work. Boosting is a long row of small jobs, which leave cores idle."""
+        with ThreadPoolExecutor(1) as pool:
+            growing = pool.submit(selection.boosted_trees, self.patterns, self.kept) if self.kept else None
+            yield
+        if growing:
+            self.trees = growing.result()
+
     def final_model(self) -> LogitFit:
         """Forward selection by importance, then backward elimination, ending in a fit on exactly what is left."""
         selected, _ = selection.select_forward(self.logit, list(self.importances))

@@ -11,12 +11,14 @@ from ledgerloom.plans.scorecard import development, queries, standard_card
 from ledgerloom.plans.scorecard.card import Scorecard
 from ledgerloom.plans.scorecard.features import FEATURES, account_features, accounts_from_statements, labelled
 from ledgerloom.plans.scorecard.split import with_split
+from ledgerloom.plans.scorecard.stability import stability_report
 from ledgerloom.plans.scorecard.study import study_of
+from ledgerloom.session import session_settings
 from ledgerloom.sources.schemas import MONTHLY_AMOUNTS, MONTHLY_FLAGS
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.versioned_table import VersionedTable
 from tests.exhaustive import assert_is_quantile, chi_merged, is_monotone, ks_and_auc, logit
-from tests.support import assert_same_rows, defined_rows, frame, records, tuples, write_tables
+from tests.support import assert_same_rows, defined_rows, frame, physical_plan, records, tuples, write_tables
 
 
 def account(account_id=1, **changes):
@@ -129,6 +131,32 @@ def test_monthly_statements_give_the_same_histories(spark):
     assert_same_rows(accounts_from_statements(statements), [wide])
 
 
+def test_the_credit_limit_filter_reaches_the_scan(spark, data):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "100000"}):
+        assert "GreaterThan(loan_amount,0.0)" in physical_plan(queries.behaviour_features(spark, data))
+
+
+def test_stability_against_a_new_population_that_leaves_bins_empty(spark, built_accounts, tmp_path):
+    accounts = read_table(spark, built_accounts, "behaviour_accounts")
+    card = table(standard_card.approved_card(accounts).save(spark, str(tmp_path))).sort_values("bin")
+    populations = {"base": accounts, "new": accounts.where("account_id % 3 = 0 OR account_id < 3")}
+    report = table(stability_report(str(tmp_path), *populations.values())).sort_values("bin")
+    assert len(report) == len(card) and (report["n_new"] == 0).any()
+
+    samples = {side: table(account_features(rows)) for side, rows in populations.items()}
+    for feature, bins in card.groupby("feature"):
+        own = report[report["feature"] == feature]
+        for side, sample in samples.items():
+            place = np.searchsorted(bins["upper_cut"][:-1], sample[feature])
+            rates = sample["label"].where(sample["label"] < 2).groupby(place).mean().reindex(range(len(bins)))
+            assert own[f"n_{side}"].tolist() == np.bincount(place, minlength=len(bins)).tolist()
+            assert own[f"{side}_bad_rate"].to_numpy() == pytest.approx(rates.to_numpy(), nan_ok=True)
+        counts = own[["n_base", "n_new"]].to_numpy().T
+        base, new = (counts + 0.5 * (counts.min(axis=0) == 0)) / counts.sum(axis=1, keepdims=True)
+        assert own["psi"].to_numpy() == pytest.approx((new - base) @ np.log(new / base))
+    assert table(stability_report(str(tmp_path), accounts, accounts.limit(0)))["psi"].isna().all()
+
+
 def test_the_split_is_fair_and_does_not_depend_on_the_layout(spark, folder):
     accounts, frozen = read_table(spark, folder, "behaviour_accounts"), queries.account_train_test_split(spark, folder)
     assert_same_rows(frozen, with_split(accounts.repartition(5)).select(frozen.columns))
