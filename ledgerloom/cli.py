@@ -35,7 +35,11 @@ EVENT_STREAMS = {
     "membership": groups.membership,
     "dice": groups.referee_dice,
 }
-POOL_REPORTS = {"orders": pools.backtest, "equity": pool_reports.equity_curve, "benchmark": pool_reports.benchmark_report}
+POOL_REPORTS = {
+    "orders": pools.backtest,
+    "equity": pool_reports.equity_curve,
+    "benchmark": pool_reports.benchmark_report,
+}
 
 _MOST_CHOICES_SHOWN = 10
 

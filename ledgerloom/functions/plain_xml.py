@@ -18,7 +18,7 @@ _SPACE = r"[ \t\n]"
 _NAME = r"[A-Za-z_][\w.:-]*+"
 _ENTITY = "|".join(ENTITIES)
 # Characters that XML forbids, and the carriage return, which it rewrites.
-_SPECIAL = r"\x00-\x08\x0B-\x1F￾￿"
+_SPECIAL = r"\x00-\x08\x0B-\x1F\uFFFE\uFFFF"
 _QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
 _EQUALS = f"{_SPACE}*+={_SPACE}*+"
 _CDATA = rf"<!\[CDATA\[(?:[^\]{_SPECIAL}]++|\](?!\]>))*+\]\]>"
@@ -29,7 +29,8 @@ def is_plain(document: Column, paths: list[str]) -> Column:
     """Whether the document is plain, and has no further elements inside an element that one of ``paths`` ends in."""
     leaves = "|".join(path.rpartition("/")[2] for path in paths if "@" not in path)
     nested = document.rlike(rf"{_start(f'(?:{leaves})')}>{_SPACE}*+<[A-Za-z_]") if leaves else F.lit(False)
-    return (F.octet_length(document) <= MAX_BYTES) & document.rlike(rf"{_PROLOG}{_checked(MAX_DEPTH)}{_SPACE}*+\z") & ~nested
+    well_formed = document.rlike(rf"{_PROLOG}{_checked(MAX_DEPTH)}{_SPACE}*+\z")
+    return (F.octet_length(document) <= MAX_BYTES) & well_formed & ~nested
 
 
 def first_match(document: Column, root: str, path: str) -> Column:

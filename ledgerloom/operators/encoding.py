@@ -79,5 +79,6 @@ class ClassFlags:
 
     def flags(self) -> str:
         """SQL for the list of all flags: each of ``slots`` after the zeros before it, and then the last zeros."""
-        runs = "transform(slots, (slot, at) -> array_repeat(0, slot - coalesce(get(slots, at - 1), -1) - 1) || array(1))"
+        zeros = "array_repeat(0, slot - coalesce(get(slots, at - 1), -1) - 1)"
+        runs = f"transform(slots, (slot, at) -> {zeros} || array(1))"
         return f"concat(flatten({runs}), array_repeat(0, {self.size - 1} - coalesce(array_max(slots), -1)))"

@@ -48,7 +48,9 @@ def pair_up(left: DataFrame, right: DataFrame, key: Sequence[str], spread_by: st
     and merge them again.
     """
     salts = summarise(left, key, _salts=f"ceil(count(*) / {ROWS_PER_SALT})")
-    salted = lookup(left, salts, key, "inner").selectExpr("* EXCEPT (_salts)", f"pmod(hash({spread_by}), _salts) AS _salt")
+    salted = lookup(left, salts, key, "inner").selectExpr(
+        "* EXCEPT (_salts)", f"pmod(hash({spread_by}), _salts) AS _salt"
+    )
     repeated = lookup(right, salts, key, "inner").selectExpr(
         "* EXCEPT (_salts)", "explode(sequence(0, _salts - 1)) AS _salt"
     )

@@ -5,12 +5,13 @@ from collections import defaultdict
 import pytest
 
 from ledgerloom.catalog import QUERIES
-from ledgerloom.plans.chat import commands, messages, queries
+from ledgerloom.plans.chat import commands, dice_game, messages, queries
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sql_definitions import has_definition
+from ledgerloom.workspace import materialize
 from tests import chat_rows
 from tests.chat_rows import OPEN, SETTLE, START, dice
-from tests.support import assert_same_rows, defined_rows, frame, records, tuples, write_tables
+from tests.support import assert_same_rows, defined_rows, frame, largest_task_share, records, tuples, write_tables
 
 
 def batch(*contents):
@@ -64,6 +65,21 @@ def test_with_equal_rolls_everyone_asks_and_a_second_roll_is_ignored(spark, tmp_
     assert tuples(queries.dice_settlement_names(spark, folder)) == [(1, 4, "1@chatroom", 0, "ann bo", "", 2, 0)]
 
 
+def test_one_huge_round_is_settled_by_many_tasks(spark):
+    turns = (OPEN, *(dice(f"player{number}", 6) for number in range(50)), *[SETTLE] * 2000)
+    moves = dice_game.moves(frame(spark, "bot_events", batch(*(f"ann:\n{turn}" for turn in turns))))
+    assert largest_task_share(dice_game.settlements(materialize(dice_game.referee(materialize(moves))))) < 0.4
+
+
+def test_one_reused_request_id_is_paired_by_many_tasks(spark):
+    same = {"request_id": "reused", "port": 1}
+    calls = [same | {"call_id": number, "sent_at": START, "request_type": 300} for number in range(2000)]
+    events = [same | {"event_id": number, "received_at": START, "event_type": 400, "code": 1} for number in range(50)]
+    answers = commands.responses(frame(spark, "bot_events", events))
+    pairs = commands.timely_pairs(frame(spark, "bot_requests", calls), answers)
+    assert pairs.count() == 2000 * 50 and largest_task_share(pairs) < 0.4
+
+
 def test_merging_responses_in_any_order_equals_one_load(spark, noisy_chat, tmp_path):
     events, table = read_table(spark, noisy_chat, "bot_events"), commands.response_store(spark, str(tmp_path))
     for delivery in ("port > 3", "port <= 5", "port > 3"):

@@ -21,6 +21,7 @@ def test_options_follow_the_job_s_parameters():
     parse = cli.build_parser().parse_args
     assert parse("backtest --prices p --output o --indicators epv median_ps".split()).indicators == ["epv", "median_ps"]
     assert parse("backtest-pools --data d --output o --cash 50".split()).cash == 50.0
+    assert parse("number-loans --export e --output o --splittable".split()).splittable
     with pytest.raises(SystemExit):
         parse("load-indicators --data d --output o".split())
 
@@ -32,7 +33,7 @@ def test_a_query_is_written_as_parquet(spark, data, tmp_path):
 
 def test_a_daily_load(spark, data, tmp_path):
     cli.main(["load-indicators", "--data", data, "--output", str(tmp_path), "--today", "2014-09-02"])
-    stored = quarterly_table(spark, f"{tmp_path}/table").read().drop("loaded_on")
+    stored = quarterly_table(spark, f"{tmp_path}/table").read().drop("fetch_stamp")
     assert_same_rows(stored, defined_rows("quarterly_indicator_load", data))
 
 

@@ -1,12 +1,18 @@
 """The scalar building blocks on the values that trip up a plain cast."""
 
+import random
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerloom.functions import dates, numbers, securities
+from ledgerloom.functions import dates, numbers, plain_xml, securities
+from ledgerloom.functions.documents import parsed_xml_fields, xml_fields
 from ledgerloom.functions.syntax import literal
 from ledgerloom.operators.binning import binned
+from ledgerloom.plans.chat.messages import CARD_PATHS, DICE_PATHS, FRIEND_REQUEST_PATHS
+from tests.chat_rows import INVITATION, XML_BODIES, dice
+from tests.support import records
 
 
 def assert_maps(spark, function, cases):
@@ -34,6 +40,31 @@ def test_rounding_agrees_with_decimal_rounding_on_halves_and_elsewhere(spark):
     assert values.where(f"{numbers.round_half_up('x', 9)} != round(x, 9)").isEmpty()
 
 
+def test_rounding_leaves_large_values_alone(spark):
+    assert_maps(spark, lambda value: numbers.round_half_up(value, 9), {x: x for x in (5e6, -123456789.25, 1e300)})
+
+
+def test_xml_that_is_read_in_the_jvm_gives_what_a_full_parser_gives(spark):
+    # Made-up documents, most of them corrupted on purpose.
+    rng, ordinary = random.Random(12), [INVITATION, dice("ann", 5), "<msg ticket='t&amp;lt;' encryptusername=\"e\"/>"]
+    insertions = [*"<>&'\"/= \t\n\r]\x01é", "", "]]>", "&#65;", "&lt;", "<!-- c -->", "<b/>", "<url>u</url>", " a='1'"]
+    texts = [*ordinary, *filter(None, XML_BODIES)]
+    for text in rng.choices(texts, k=6000):
+        place = rng.randrange(len(text))
+        texts.append(text[:place] + rng.choice(insertions) + text[place + rng.randrange(3) :])
+
+    paths, text = CARD_PATHS | DICE_PATHS | FRIEND_REQUEST_PATHS, F.col("text")
+    read = spark.createDataFrame([(text,) for text in texts], "text string").select(
+        text,
+        plain_xml.is_plain(text, list(paths.values())).alias("is_plain"),
+        xml_fields("text", "msg", paths).alias("found"),
+        parsed_xml_fields(text, "msg", paths).alias("parsed"),
+    )
+    rows = records(read.coalesce(2))
+    assert [row for row in rows if row["found"] != row["parsed"]] == []
+    assert all(row["is_plain"] for row in rows if row["text"] in ordinary)
+
+
 def test_iso_dates(spark):
     rejected = ["2013-02-29", "2014-2-03", "2014-02-03 ", "2014-02-03\n", "2014-02-03T10", "20140203", "0000-01-01"]
     assert_maps(spark, dates.parse_iso_date, {"2012-02-29": date(2012, 2, 29)} | dict.fromkeys(rejected))

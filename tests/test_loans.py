@@ -10,6 +10,7 @@ import pytest
 from ledgerloom.catalog import QUERIES
 from ledgerloom.plans.loans import ingest, queries
 from ledgerloom.plans.loans.segmentation import run_segmentation
+from ledgerloom.session import session_settings
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.versioned_table import VersionedTable
 from ledgerloom.sql_definitions import has_definition
@@ -70,6 +71,29 @@ def test_the_export_is_gb2312_and_may_have_windows_line_ends(spark, tmp_path):
     assert tuples(loans, "loan_type", "gender", "age", "credit_level") == [("住房", None, 30, 9)]
 
 
+@pytest.mark.parametrize("splittable", [False, True])
+def test_a_raw_export_is_numbered_and_its_resubmissions_are_what_cleaning_drops(
+    spark, awkward_loans, tmp_path, splittable
+):
+    lines = read_table(spark, awkward_loans, "loan_details").selectExpr("line_no + 1 AS line_no", "* EXCEPT (line_no)")
+    lines = lines.replace("line\nbreak", "one line") if splittable else lines
+    in_two_files = lines.repartitionByRange(2, "line_no").sortWithinPartitions("line_no")
+    ingest.write_export(in_two_files.drop("line_no"), f"{tmp_path}/export")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        ingest.number_export(spark, f"{tmp_path}/export", f"{tmp_path}/lines", splittable)
+    numbered = ingest.read_export(spark, f"{tmp_path}/lines")
+    assert_same_rows(numbered, lines, tolerance=0)
+
+    by_number = {line["line_no"]: line for line in records(lines)}
+    repeats = records(ingest.resubmissions(numbered))
+    kept = {line["line_no"] for line in records(ingest.clean_loans(lines))}
+    assert sorted(repeat["record_no"] for repeat in repeats) == sorted(by_number.keys() - kept)
+    for repeat in repeats:
+        now, first = by_number[repeat["record_no"]], by_number[repeat["first_record_no"]]
+        changed = {name for name in now if now[name] != first[name]}
+        assert repeat["changed_columns"] == sorted(changed - {"line_no"})
+
+
 def test_quartiles_are_within_their_rank_error(spark, data):
     lines = pq.read_table(f"{data}/loan_details.parquet")
     quartiles = records(queries.loan_quartiles_approx(spark, data))
@@ -94,6 +118,19 @@ def test_segments_are_a_good_converged_clustering(segments, vectors):
     assert own.sum() <= 1.02 * best_kmeans_cost(vectors, 3)
 
 
+def test_segment_profiles_are_the_means_within_the_segments(spark, data, segments):
+    values = defined_rows("loan_customer_features", data).sort_by("cust_id").to_pandas().drop(columns="cust_id")
+    classes = defined_rows("loan_customer_one_hot", data).sort_by("cust_id")["hot_columns"].to_pylist()
+    values = values.assign(**{label: [float(label in own) for own in classes] for label in set().union(*classes)})
+    expected = [
+        {"cluster": cluster, "feature": name, "customers": len(own), "n_values": int(own[name].count())}
+        | {"mean_value": float(own[name].mean()), "overall_mean": float(values[name].mean())}
+        for cluster, own in values.groupby(segments["cluster"])
+        for name in values
+    ]
+    assert_same_rows(queries.loan_segment_profiles(spark, data), expected)
+
+
 def test_the_elbow_reports_true_and_falling_costs(spark, data, vectors):
     elbow, totals = queries.loan_kmeans_elbow(spark, data).toArrow().to_pandas(), []
     for k, clusters in elbow.groupby("k"):
@@ -130,4 +167,4 @@ def test_the_job_stores_its_reports(spark, awkward_loans, tmp_path):
     )
     assert tuples(profile.where("column_name = 'age'"), "data_type", "row_count", "non_null") == [("int", 260, 0)]
     assert elbow.count() == 2 + 3 + 4 + 5 + 6
-    assert tuples(silhouette, "cluster") == [(-1,), (0,), (1,), (2,)]
+    assert tuples(silhouette, "cluster", "is_estimate") == [(-1, True), (0, True), (1, True), (2, True)]

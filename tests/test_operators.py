@@ -9,7 +9,8 @@ import pytest
 from ledgerloom.operators import blocks, histograms, kmeans, silhouette
 from ledgerloom.operators.binning import chi_merge, starting_bins
 from ledgerloom.operators.categories import category_bad_rates
-from ledgerloom.operators.joins import fan_out, lookup
+from ledgerloom.operators.encoding import ClassFlags
+from ledgerloom.operators.joins import fan_out, lookup, pair_up
 from ledgerloom.operators.logistic import logit_data
 from ledgerloom.operators.moments import Moments
 from ledgerloom.operators.per_key import latest_per_key, summarise
@@ -18,7 +19,7 @@ from ledgerloom.operators.separation import approximate_separation
 from ledgerloom.operators.woe import woe_table
 from ledgerloom.session import session_settings
 from tests.exhaustive import chi_merged, exact_silhouettes, ks_and_auc
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, largest_task_share, physical_plan, tuples
 
 
 @pytest.fixture
@@ -63,9 +64,24 @@ def test_one_popular_key_fans_out_in_many_tasks_even_if_a_broadcast_would_fit(sp
     rows = spark.range(0, 4000, 1, 2).selectExpr("id", "id div 2000 AS key")
     subscribers = spark.range(0, 50, 1, 2).selectExpr("id AS subscriber", "id div 50 AS key")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        joined = fan_out(rows, subscribers, ["key"], spread_by="id")
-        per_task = tuples(joined.selectExpr("spark_partition_id() AS task").groupBy("task").count())
-    assert max(size for _, size in per_task) < 100_000 / 2
+        assert largest_task_share(fan_out(rows, subscribers, ["key"], spread_by="id")) < 0.5
+
+
+def test_pairing_up_equals_a_join(spark, skewed):
+    others = spark.range(9).selectExpr("id AS other", "nullif(id div 3, 2) AS key")
+    assert_same_rows(pair_up(skewed, others, ["key"], spread_by="id"), skewed.join(others, "key"))
+
+
+def test_seventy_thousand_classes_get_their_flags_without_entering_the_plan(spark):
+    rows = spark.range(70_000).selectExpr("id % 35000 AS owner", "int(id) AS kind")
+    encoding = ClassFlags.fit(rows, ["kind"])
+    gathered = encoding.gather(rows, "owner").where("owner IN (0, 34999)")
+    flagged = gathered.selectExpr("owner", f"{encoding.flags()} AS flags", "labels")
+    assert "54321" not in physical_plan(flagged)
+    assert tuples(flagged) == [
+        (owner, [int(slot % 35_000 == owner) for slot in range(70_000)], [f"kind_{owner}", f"kind_{owner + 35_000}"])
+        for owner in (0, 34_999)
+    ]
 
 
 def test_the_latest_row_is_taken_whole(spark):
@@ -162,6 +178,21 @@ def test_a_fit_survives_huge_counts_a_copied_feature_and_a_bad_start(spark):
             assert data.fit(["x"], near=far).coef == pytest.approx({"intercept": -math.log(9), "x": math.log(9)})
 
 
+def test_a_logistic_fit_that_runs_out_of_steps_says_so(spark):
+    patterns = spark.createDataFrame([(900, 1, 0), (1, 900, 1)], "n_good long, n_bad long, x int")
+    with logit_data(patterns, ["x"]) as data:
+        with pytest.warns(blocks.ConvergenceWarning):
+            assert not data.fit(["x"], max_steps=2).converged
+        assert data.fit(["x"]).converged
+
+
+def test_a_clustering_that_runs_out_of_passes_says_so(spark):
+    rows = spark.range(20_000).selectExpr("id", "array(hash(id) / 1e9, hash(id, 1) / 1e9) AS vector")
+    with kmeans.cached_points(rows, "id") as points, pytest.warns(blocks.ConvergenceWarning):
+        clustering = kmeans.fit(points, [3], max_passes=1)[3]
+    assert not clustering.converged and clustering.sizes.sum() == 20_000
+
+
 def clustered(spark, points, k):
     """The labels that k-means gives the points, and the estimated silhouettes."""
     rows = spark.createDataFrame(list(enumerate(points.tolist())), "id long, vector array<double>")

@@ -9,14 +9,19 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from ledgerloom.operators.per_key import summarise
+from ledgerloom.plans.backtest.price_files import read_price_lines
+from ledgerloom.session import session_settings
 from ledgerloom.sources.append_log import AppendLog
 from ledgerloom.sources.database import in_process_database
-from ledgerloom.sources.formats import CSV, JSON_LINES, PARQUET
+from ledgerloom.sources.folders import Folder
+from ledgerloom.sources.formats import CSV, CSV_LINES, JSON_LINES, PARQUET
+from ledgerloom.sources.records import numbered_records
+from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.versioned_table import VersionedTable, keep_latest, store
 from ledgerloom.workspace import materialize, scratch_folder, shared_folder
 from tests.support import assert_same_rows, instant, tuples
 
-TEXTS = [None, "", " ", " a ", '"', 'a,"b"', "a\nb", "a\r\nb", "\\", "#x", "null", "住房😀", "long" * 20_000]
+TEXTS = [None, "", " ", " a ", '"', 'a,"b"', "a\nb", "a\r\nb", "\\", "#x", "null", "住房😀", "\uffff", "long" * 20_000]
 
 
 @pytest.mark.parametrize("file_format", [PARQUET, CSV, JSON_LINES], ids=lambda file_format: file_format.name)
@@ -36,6 +41,33 @@ def test_a_csv_file_with_other_columns_is_refused(spark, tmp_path):
         CSV.reader(spark, "a int, b int").load(str(tmp_path)).collect()
 
 
+def test_one_large_price_file_is_read_by_many_tasks(spark, data, tmp_path):
+    lines = read_table(spark, data, "price_fair").where("NOT contains(price_date, chr(10))")
+    CSV.writer(lines.coalesce(1)).save(f"{tmp_path}/prices")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        read = read_price_lines(spark, f"{tmp_path}/prices")
+        assert read.rdd.getNumPartitions() > 3
+        assert_same_rows(read, lines, tolerance=0)
+
+
+def test_records_are_numbered_in_reading_order_across_splits_and_files(spark, tmp_path):
+    files = {"b 100%+.csv": range(3001, 3004), "a.csv": range(1, 3001), "c.csv": ()}
+    for name, numbers in files.items():
+        (tmp_path / name).write_text("".join(f"{cell}\n" for cell in ("n", *numbers)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3k"}):
+        scan = CSV_LINES.reader(spark, "n bigint").load(str(tmp_path))
+        assert scan.rdd.getNumPartitions() > 3
+        numbered = tuples(numbered_records(scan))
+    assert numbered == sorted((n, name, line, n) for name in files for line, n in enumerate(files[name], 1))
+
+
+def test_reading_a_table_does_not_list_its_versions(spark, tmp_path, monkeypatch):
+    for size in (1, 2):
+        store(spark.range(size), str(tmp_path))
+    monkeypatch.delattr(Folder, "children")
+    assert VersionedTable(spark, str(tmp_path)).read().count() == 2
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     # Without a shuffle before it, the failure comes when some files are written already.
     table = VersionedTable(spark, str(tmp_path), "part", rebalance=False)
@@ -94,9 +126,10 @@ def test_files_of_a_killed_writer_are_not_committed_by_the_next(spark, tmp_path)
 def test_a_database_append_is_all_or_nothing_and_never_doubles(spark):
     schema, key = "code string, day date, kind string, x double", ["code", "day"]
     first = [("a", date(2014, 3, 31), " 银行 ", 0.1 + 0.2), ("a", date(2014, 6, 30), None, None)]
+    first.append(("k" * 300, date(2014, 3, 31), "long " * 20_000, 1.0))
     new = ("A", date(2014, 3, 31), "", -1e300)
     with in_process_database(spark) as database:
-        assert database.append_new(spark.createDataFrame(first * 2, schema), "quarters", key) == 2
+        assert database.append_new(spark.createDataFrame(first * 2, schema), "quarters", key) == 3
         with pytest.raises(Py4JJavaError, match="duplicate key"):
             database.append_new(spark.createDataFrame([new, (*new[:3], 1.0)], schema), "quarters", key)
         assert database.append_new(spark.createDataFrame([*first, new], schema), "quarters", key) == 1
