@@ -1,4 +1,4 @@
-"""Column expressions that the text operators share."""
+"""Small helpers on columns and tables that the text operators share."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +10,6 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
-def words_of(text: Column) -> Column:
-    """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
-
-
 def free_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}
@@ -25,3 +20,8 @@ def free_name(rows: DataFrame, name: str) -> str:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
+    """Ask for a broadcast only after counting the rows; a larger table is left to a shuffle join."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows

@@ -5,36 +5,21 @@ shouting, menus and word lists do not. Each document's two histograms are compar
 references by Jensen-Shannon distance (base 2, so from 0 to 1).
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.columns import WORD, or_empty, words_of
+from ledgerloom.llm.columns import broadcast_if_small, or_empty
+from ledgerloom.llm.text_measures import N_CLASSES, with_class_counts, with_measures, with_word_counts, words_of
 from ledgerloom.workspace import materialize
 
-# Characters are counted in the first class that takes them; a last class holds all others.
-CHARACTER_CLASSES = {
-    "small_letters": r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]+",
-    "blanks": r"[\x20\x09-\x0D\p{Z}]+",
-    "punctuation": r"""[.,;:!?'"()\-–—‘’“”«»¿¡…。、，]+""",
-    "capitals": r"[\p{Lu}\p{Lt}]+",
-    "digits": r"\p{N}+",
-}
-SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 20
-REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
+# More references than this are joined by a shuffle instead of a broadcast.
+MAX_BROADCAST_REFERENCES = 10_000
 
-
-@dataclass(frozen=True)
-class LanguageReference:
-    """The shares of the character classes, and of the commonest words among all words, in a language's prose."""
-
-    lang: str | None
-    character_shares: Sequence[float]
-    word_shares: dict[str, float]
+_REFERENCE = "struct<lang: string, character_shares: array<double>, words: array<string>, word_shares: array<double>>"
 
 
 @dataclass(frozen=True)
@@ -53,69 +38,46 @@ class Limits:
     min_words: int = 50
 
 
-def fit_language_references(
-    docs: DataFrame, common_words: int = 24, min_documents: int = 10, max_languages: int = 64
-) -> list[LanguageReference]:
-    """A reference for each value of ``lang``, null included, from all its documents of at least ``MIN_WORDS`` words.
+def fit_language_references(docs: DataFrame, common_words: int = 24, min_documents: int = 10) -> DataFrame:
+    """A reference for every value of ``lang``, null included, from all its documents of at least ``MIN_WORDS`` words.
 
-    Character shares are medians over documents, which junk does not move. Common words are those of letters alone
-    that occur most often, ties in code point order. Only the ``max_languages`` largest languages with at least
-    ``min_documents`` get a reference, which bounds what is collected.
+    Columns are ``lang``, ``n_documents``, ``character_shares``, the commonest ``words`` and their ``word_shares``
+    among all words. Character shares are medians over documents, which junk does not move. Common words are of
+    letters alone, ties in code point order. A language with fewer than ``min_documents`` gets no reference.
     """
-    prose = docs.select("lang", "text").where(F.col("text").rlike(rf"^\s*+(?:\S++\s++){{{MIN_WORDS - 1}}}\S"))
-    classes = _with_class_counts(prose)
-    # Shares are rounded so that an exact median needs a bounded number of counters.
-    shares = (F.floor(1000 * F.col("classes")[at] / F.col("n_chars") + 0.5) for at in range(len(CHARACTER_CLASSES) + 1))
-    medians = classes.groupBy("lang").agg(F.count("*").alias("n"), F.array(*map(F.median, shares)).alias("shares"))
-    languages = medians.where(F.col("n") >= min_documents).orderBy(F.desc("n"), "lang").limit(max_languages).collect()
-
-    chosen = F.struct("lang").isin([F.struct(F.lit(row.lang).cast("string").alias("lang")) for row in languages])
-    uses = prose.where(chosen).select("lang", F.explode(words_of(F.col("text"))).alias("word"))
-    counts = materialize(uses.groupBy("lang", "word").count())
-    totals = dict(counts.groupBy("lang").sum("count").collect())
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    ranked = counts.where(F.col("word").rlike(r"^\p{L}+$")).withColumn("place", place)
-    commonest = ranked.where(F.col("place") <= common_words).orderBy("place").collect()
-    return [
-        LanguageReference(
-            language.lang,
-            [share / (sum(language.shares) or 1) for share in language.shares],
-            {row.word: row["count"] / totals[row.lang] for row in commonest if row.lang == language.lang},
-        )
-        for language in languages
-    ]
-
-
-def judge_quality(docs: DataFrame, references: Sequence[LanguageReference], limits: Limits = Limits()) -> DataFrame:
-    """Measure and judge every row's whole text, without a shuffle.
-
-    Base measures are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an
-    earlier line) and ``n_repeat_words`` (words in a window of ``REPEAT_WINDOW`` words that occurs more than once).
-    ``base_failed`` marks too few words, as in null and empty texts, or too many repeated ones.
-
-    ``character_distance`` and ``word_distance`` are taken to the reference that is nearest in both together,
-    ``nearest_lang``, so a wrong or null ``lang`` does no harm. They are null where the text is too short for them.
-    A document whose ``lang`` is named but has no reference is judged by the base rules alone. ``kept`` is the verdict.
+    is_long_enough = F.col("text").rlike(rf"^\s*+(?:\S++\s++){{{MIN_WORDS - 1}}}\S")
+    prose = docs.select(F.col("lang").cast("string"), "text").where(is_long_enough)
+    languages = _character_shares(prose).where(F.col("n_documents") >= min_documents)
+    commonest = _commonest_words(prose, common_words).withColumnRenamed("lang", "spoken")
+    joined = languages.join(commonest, F.col("lang").eqNullSafe(F.col("spoken")))
+    return materialize(joined.drop("spoken"))
+
+
+def judge_quality(
+    docs: DataFrame, references: DataFrame, limits: Limits = Limits(), main_languages: int = 8
+) -> DataFrame:
+    """Measure and judge every row's whole text; ``kept`` is the verdict.
+
+    The measures are those of :func:`~ledgerloom.llm.text_measures.with_measures`. ``base_failed`` marks too few
+    words, as in null and empty texts, or too many repeated ones.
+
+    A text is compared with the reference of its own ``lang`` and, in case that is wrong or null, with those of the
+    ``main_languages`` largest. ``character_distance`` and ``word_distance`` are taken to the one that is nearest in
+    both together, ``nearest_lang``, and are null where the text is too short for them. A document whose ``lang`` is
+    named but has no reference is judged by the base rules alone.
     """
-    measured = _with_base_measures(_with_class_counts(docs.select("doc_id", "lang", or_empty("text").alias("text"))))
-    measured = _with_word_counts(measured, sorted({word for known in references for word in known.word_shares}))
-    nowhere = F.lit(None).cast("struct<total: double, characters: double, words: double, lang: string>")
-    measured = measured.withColumn("distances", F.array(*map(_distances_to, references)) if references else F.array(nowhere))
-    measured = measured.withColumn(
-        "nearest", F.array_min(F.transform("distances", lambda to: to.withField("total", to.characters + to.words)))
-    )
+    texts = docs.select("doc_id", F.col("lang").cast("string"), or_empty("text").alias("text"))
+    measured = _with_nearest_reference(texts, references, main_languages)
 
     n_chars, n_words = F.col("n_chars"), F.col("n_words")
     character_distance = F.when(n_chars >= limits.min_chars, F.col("nearest.characters"))
     word_distance = F.when(n_words >= limits.min_words, F.col("nearest.words"))
-    strays = [
-        character_distance > limits.character_distance + F.try_divide(F.lit(limits.character_slack), F.sqrt(n_chars)),
-        word_distance > limits.word_distance + F.try_divide(F.lit(limits.word_slack), F.sqrt(n_words)),
-    ]
-    has_reference = F.isnull("lang") | F.col("lang").isin([known.lang for known in references])
-    diverges = F.coalesce(has_reference & (strays[0] | strays[1]), F.lit(False))
+    character_limit = limits.character_distance + F.try_divide(F.lit(limits.character_slack), F.sqrt(n_chars))
+    word_limit = limits.word_distance + F.try_divide(F.lit(limits.word_slack), F.sqrt(n_words))
+    has_reference = F.isnull("lang") | F.isnotnull("own")
+    diverges = has_reference & ((character_distance > character_limit) | (word_distance > word_limit))
     base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
-    return measured.select(
+    verdict = F.struct(
         "doc_id",
         "n_words",
         "word_chars",
@@ -123,94 +85,83 @@ def judge_quality(docs: DataFrame, references: Sequence[LanguageReference], limi
         "n_dup_lines",
         "n_repeat_words",
         base_failed.alias("base_failed"),
-        (~base_failed & ~diverges).alias("kept"),
+        (~base_failed & ~F.coalesce(diverges, F.lit(False))).alias("kept"),
         character_distance.alias("character_distance"),
         word_distance.alias("word_distance"),
         F.when(n_words > 0, F.col("nearest.lang")).alias("nearest_lang"),
     )
+    # A caller's filter stops at a generator. Pushed further down, it would compute each array again for every word.
+    return measured.select(F.inline_outer(F.array(verdict)))
 
 
-def jensen_shannon(counts: Column, total: Column, shares: Sequence[float]) -> Column:
-    """The distance between a histogram, whose ``counts`` add up to ``total``, and the given shares."""
+def jensen_shannon(counts: Column, total: Column, shares: Column) -> Column:
+    """The distance between a histogram, whose ``counts`` add up to ``total``, and the expected ``shares``."""
 
     def term(count: Column, expected: Column) -> Column:
         seen = count / F.greatest(total, F.lit(1))
-        parts = (F.when(share > 0, share * F.log2(2 * share / (seen + expected))).otherwise(0) for share in (seen, expected))
-        return sum(parts) / 2
+        middle = (seen + expected) / 2
+        return sum(F.when(share > 0, share * F.log2(share / middle)).otherwise(0) for share in (seen, expected)) / 2
 
-    terms = F.zip_with(counts, F.lit([float(share) for share in shares]), term)
-    return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda so_far, part: so_far + part), F.lit(0.0)))
+    return F.sqrt(F.greatest(_total(F.zip_with(counts, shares, term)), F.lit(0.0)))
 
 
-def _distances_to(known: LanguageReference) -> Column:
-    words = F.lit(list(known.word_shares)).cast("array<string>")
-    common = F.transform(words, lambda word: F.coalesce(F.try_element_at("word_counts", word), F.lit(0)).cast("long"))
-    others = F.aggregate(common, F.col("n_words"), lambda left, count: left - count)
-    word_shares = [*known.word_shares.values(), max(0.0, 1 - sum(known.word_shares.values()))]
-    return F.struct(
-        F.lit(0.0).alias("total"),
-        jensen_shannon(F.col("classes"), F.col("n_chars"), known.character_shares).alias("characters"),
-        jensen_shannon(F.array_append(common, others), F.col("n_words"), word_shares).alias("words"),
-        F.lit(known.lang).cast("string").alias("lang"),
-    )
-
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
-def _with_class_counts(texts: DataFrame) -> DataFrame:
-    """Add ``n_chars``, the counts ``classes`` and the ``rest`` of no named class.
 
-    Classes are stripped off one after the other, commonest first, so only the first pattern reads the whole text.
-    """
-    texts = texts.withColumns({"rest": F.col("text"), "n_chars": F.length("text").cast("long")})
-    for name, pattern in CHARACTER_CLASSES.items():
-        texts = texts.withColumn("rest", F.regexp_replace("rest", pattern, "")).withColumn(name, F.length("rest"))
-    left = [F.col(name) for name in ("n_chars", *CHARACTER_CLASSES)]
-    return texts.withColumn("classes", F.array(*(more - fewer for more, fewer in zip(left, left[1:])), left[-1]))
+def _character_shares(prose: DataFrame) -> DataFrame:
+    # Shares are rounded to thousandths, so that an exact median needs a bounded number of counters.
+    rounded = (F.floor(1000 * F.col("classes")[at] / F.col("n_chars") + 0.5) for at in range(N_CLASSES))
+    by_language = with_class_counts(prose).groupBy("lang")
+    medians = by_language.agg(F.count("*").alias("n_documents"), F.array(*map(F.median, rounded)).alias("medians"))
+    shares = F.transform("medians", lambda median: median / F.greatest(_total(F.col("medians")), F.lit(1)))
+    return medians.select("lang", "n_documents", shares.alias("character_shares"))
 
 
-def _with_base_measures(texts: DataFrame) -> DataFrame:
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    texts = texts.withColumns({"words": words_of(F.col("text")), "lines": lines})
-    measures = {
-        "n_words": F.size("words"),
-        "word_chars": F.length(F.array_join("words", "")),
-        "n_symbols": F.length("rest") - F.length(F.translate("rest", SYMBOLS, "")),
-        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-    }
-    return _with_repeat_words(texts.withColumns({name: value.cast("long") for name, value in measures.items()}))
-
-
-def _with_repeat_words(texts: DataFrame) -> DataFrame:
-    """Sort each text's windows, so that equal ones are neighbours, and count the words that those cover.
-
-    Most texts have no two windows with the same hash, and skip the sort.
-    """
-    count = F.size("words") - REPEAT_WINDOW + 1
-    starts = F.when(count > 1, F.sequence(F.lit(1), count))
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice("words", start, REPEAT_WINDOW)))
-
-    def window(start: Column) -> Column:
-        return F.struct(F.array_join(F.slice("words", start, REPEAT_WINDOW), " ").alias("words"), start.alias("start"))
-
-    def has_twin(own: Column, at: Column) -> Column:
-        return (own["words"] == F.get("windows", at - 1)["words"]) | (own["words"] == F.get("windows", at + 1)["words"])
-
-    def newly_covered(start: Column, at: Column) -> Column:
-        return F.least(start - F.get("repeated", at - 1), F.lit(REPEAT_WINDOW))
-
-    windows = F.when(F.size(F.array_distinct(hashes)) < count, F.sort_array(F.transform(starts, window)))
-    texts = texts.withColumn("windows", windows).withColumn("repeated", F.sort_array(F.filter("windows", has_twin)["start"]))
-    covered = F.aggregate(F.transform("repeated", newly_covered), F.lit(0), lambda so_far, words: so_far + words)
-    return texts.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long"))
+def _commonest_words(prose: DataFrame, common_words: int) -> DataFrame:
+    """Each task keeps only its own best words of a language, so no task ranks a whole vocabulary."""
+    uses = prose.select("lang", F.explode_outer(words_of(F.col("text"))).alias("word"))
+    counts = materialize(uses.groupBy("lang", "word").count())
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    ranked = counts.where(F.col("word").rlike(r"\A\p{L}+\z")).withColumn("place", place)
+    best = ranked.where(F.col("place") <= common_words).select("lang", F.struct("place", "word", "count").alias("best"))
+    return (
+        best.unionByName(counts.select("lang", "count"), allowMissingColumns=True)
+        .groupBy("lang")
+        .agg(F.sort_array(F.collect_list("best")).alias("best"), F.sum("count").alias("total"))
+        .select(
+            "lang",
+            F.col("best.word").alias("words"),
+            F.transform("best.count", lambda count: count / F.col("total")).alias("word_shares"),
+        )
+    )
 
 
-def _with_word_counts(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Add the map ``word_counts`` for the words of ``vocabulary``, as the run lengths of their sorted uses."""
-    texts = texts.withColumn("uses", F.sort_array(F.filter("words", lambda word: word.isin(vocabulary))))
-    ends = F.transform("uses", lambda word, at: F.when(~word.eqNullSafe(F.get("uses", at + 1)), at))
+def _with_nearest_reference(texts: DataFrame, references: DataFrame, main_languages: int) -> DataFrame:
+    """Add the measures, the text's ``own`` reference, and the distances to the ``nearest``."""
+    reference = F.struct("lang", "character_shares", "words", "word_shares").cast(_REFERENCE).alias("own")
+    largest = references.orderBy(F.desc("n_documents"), "lang").limit(main_languages).select(reference)
+    main = [row.own for row in largest.collect()]
+    main_words = sorted({word for known in main for word in known.words})
+    further_words = F.array_except("words", F.lit(main_words).cast("array<string>")).alias("further_words")
+    own = broadcast_if_small(references.select(reference, further_words), MAX_BROADCAST_REFERENCES)
+
+    measured = with_measures(texts.join(own, F.col("lang").eqNullSafe(F.col("own.lang")), "left"))
+    counted = with_word_counts(measured, lambda word: word.isin(main_words) | F.array_contains("further_words", word))
+    candidates = F.array("own", *(F.struct(*map(F.lit, known)).cast(_REFERENCE) for known in main))
+    by_sum = F.transform("distances", lambda to: F.struct(to["characters"] + to["words"], to.alias("to")))
+    return counted.withColumn("distances", F.transform(F.array_compact(candidates), _distances_to)).withColumn(
+        "nearest", F.array_min(by_sum)["to"]
+    )
 
-    def run(end: Column, at: Column) -> Column:
-        return F.struct(F.get("uses", end), end - F.coalesce(F.get("ends", at - 1), F.lit(-1)))
 
-    return texts.withColumn("ends", F.array_compact(ends)).withColumn(
-        "word_counts", F.map_from_entries(F.transform("ends", run))
+def _distances_to(reference: Column) -> Column:
+    """Both distances. In the word histograms, a last bin holds all words that are not common."""
+    common = F.transform(reference["words"], lambda word: F.coalesce(F.try_element_at("word_counts", word), F.lit(0.0)))
+    seen = F.array_append(common, F.col("n_words") - _total(common))
+    expected = F.array_append(reference["word_shares"], F.greatest(1 - _total(reference["word_shares"]), F.lit(0.0)))
+    return F.struct(
+        jensen_shannon(F.col("classes"), F.col("n_chars"), reference["character_shares"]).alias("characters"),
+        jensen_shannon(seen, F.col("n_words"), expected).alias("words"),
+        reference["lang"].alias("lang"),
     )

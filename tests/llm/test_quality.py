@@ -8,14 +8,15 @@ import pytest
 
 from ledgerloom.llm.quality import fit_language_references, judge_quality
 from tests.llm.corpus import COMMON_WORDS, documents, invented_word, prose, words
-from tests.support import assert_same_rows, records, tuples
+from tests.support import assert_same_rows, physical_plan, records, tuples
 
 
 @pytest.fixture(scope="module")
 def references(spark):
     rng = random.Random(13)
     rows = [(n, prose(rng, 300, lang), lang) for n, lang in enumerate(["en", "de"] * 20)]
-    return fit_language_references(documents(spark, [*rows, (99, "слово " * 30, "ru"), (100, None, None)]), common_words=10)
+    rows += [(99, "слово " * 30, "ru"), (100, None, None)]
+    return fit_language_references(documents(spark, rows), common_words=10)
 
 
 def measures(doc_id, text):
@@ -44,7 +45,8 @@ def test_base_measures(spark, references):
 
 def test_prose_is_kept_and_junk_is_not(spark, references):
     rng = random.Random(15)
-    clean = [(prose(rng, n), "en") for n in (20, 60, 5000)] + [(prose(rng, 900, "de"), lang) for lang in ("de", "en", None)]
+    clean = [(prose(rng, n), "en") for n in (20, 60, 5000)]
+    clean += [(prose(rng, 900, "de"), lang) for lang in ("de", "en", None)]
     clean.append((" ".join(f"слово{invented_word(rng)}" for _ in range(900)), "ru"))
     listed = [invented_word(rng) for _ in range(900)]
     junk = [prose(rng, 200).upper(), prose(rng, 200).replace(" ", "### "), " | ".join(listed), " ".join(listed)]
@@ -52,13 +54,21 @@ def test_prose_is_kept_and_junk_is_not(spark, references):
     rows = [(n, *row) for n, row in enumerate([*clean, *((text, "en") for text in junk)])]
     verdicts = judge_quality(documents(spark, rows), references)
     assert tuples(verdicts.where("kept"), "doc_id") == [(n,) for n in range(len(clean))]
-    assert not any(node in verdicts._jdf.queryExecution().executedPlan().toString() for node in ("Python", "Exchange"))
+    plan = physical_plan(verdicts)
+    assert "Python" not in plan and "hashpartitioning" not in plan
+
+
+def test_a_small_language_is_judged_by_its_own_reference(spark, references):
+    german = prose(random.Random(27), 900, "de")
+    docs = documents(spark, [(1, german, "de"), (2, german.upper(), "de"), (3, german, "en")])
+    verdicts = judge_quality(docs, references, main_languages=0)
+    assert tuples(verdicts, "doc_id", "nearest_lang", "kept") == [(1, "de", True), (2, "de", False), (3, "en", False)]
 
 
 def test_the_word_distance_is_jensen_shannon(spark, references):
-    text, english = prose(random.Random(16), 200), next(known for known in references if known.lang == "en")
-    assert len(references) == 2 and set(COMMON_WORDS["en"][:5]) <= set(english.word_shares)
-    seen, expected = [words(text).count(word) / 200 for word in english.word_shares], list(english.word_shares.values())
+    text, english = prose(random.Random(16), 200), references.where("lang = 'en'").first()
+    assert references.count() == 2 and set(COMMON_WORDS["en"][:5]) <= set(english.words)
+    seen, expected = [words(text).count(word) / 200 for word in english.words], english.word_shares
     pairs = list(zip([*seen, 1 - sum(seen)], [*expected, 1 - sum(expected)]))
     divergence = sum(share * math.log2(2 * share / sum(pair)) / 2 for pair in pairs for share in pair if share)
     (found,) = records(judge_quality(documents(spark, [(1, text)]), references))
@@ -66,6 +76,7 @@ def test_the_word_distance_is_jensen_shannon(spark, references):
 
 
 def test_without_references_the_base_rules_decide(spark):
-    assert fit_language_references(documents(spark, [])) == []
-    assert judge_quality(documents(spark, []), []).count() == 0
-    assert tuples(judge_quality(documents(spark, [(1, prose(random.Random(17), 200).upper())]), []), "kept") == [(True,)]
+    none = fit_language_references(documents(spark, []))
+    assert none.count() == judge_quality(documents(spark, []), none).count() == 0
+    shouting = documents(spark, [(1, prose(random.Random(17), 200).upper())])
+    assert tuples(judge_quality(shouting, none), "kept") == [(True,)]
