@@ -18,10 +18,15 @@ FURNITURE_WORDS = frozenset(
 )
 # A tag of these kinds ends an open element of the same kind.
 _SELF_ENDING = frozenset("dd dt li p td th tr".split())
+_CONTAINERS = frozenset("article body div main td".split())
+# Only the end of a path is kept, so that deep nesting costs no more than flat markup.
+_PATH_CHARS = 200
 
+# Elements whose content is never shown as the page's text.
+_UNSEEN = "script|style|title|noscript|template|textarea|select|button|svg|iframe"
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-      | <(script|style|title|noscript|template|textarea|select|button|svg|iframe)(?=[\s>])[^>]*+(?<!/)>.*?(?:</\1\s*>|\Z)
+    rf"""<!--.*?(?:-->|\Z)
+      | <({_UNSEEN})(?=[\s>])[^>]*+(?<!/)>.*?(?:</\1\s*>|\Z)
       | <(/?)([a-z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)(?:>|\Z)
       | <[!?][^>]*+>?""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
@@ -103,11 +108,11 @@ def _opened(parent: _Element, tag: str, attributes: str, number: int) -> _Elemen
     # Class names of the outermost elements describe the layout ("has-sidebar"), not the element.
     named_furniture = tag not in ("html", "body", "main") and not names.isdisjoint(FURNITURE_WORDS)
     is_furniture = (
-        parent.is_furniture and tag != "main"
+        (parent.is_furniture and tag != "main")
         or tag in FURNITURE_TAGS
-        or named_furniture and names.isdisjoint(("has", "with", "no"))
-        or (tag == "header" or "header" in names) and declared < 2
+        or (named_furniture and names.isdisjoint(("has", "with", "no")))
+        or ((tag == "header" or "header" in names) and declared < 2)
         or bool(attributes and _HIDDEN.search(attributes))
     )
-    is_container = tag in ("article", "body", "div", "main", "td")
-    return _Element(tag, f"{parent.path[-200:]}/{tag}", number if is_container else parent.container, declared, is_furniture)
+    container = number if tag in _CONTAINERS else parent.container
+    return _Element(tag, f"{parent.path[-_PATH_CHARS:]}/{tag}", container, declared, is_furniture)

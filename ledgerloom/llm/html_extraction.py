@@ -21,6 +21,7 @@ import json
 from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +39,13 @@ from ledgerloom.workspace import staged
 
 SHARD_BYTES = 2 << 20
 COUNT_SLACK = 0.05
+# A main region of more characters than this, which is mostly repeated, is a copied article and not a template.
+MIN_ARTICLE_CHARS = 500
 # A page weighs so much more than its markup, which also bounds the number of pages in a shard.
 _PAGE_BYTES = 256
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
+_RUNS = "host string, shard long, run long, pages long, least long, most long"
+_EXTRACTED = "page_id long, url string, text string, n_repeated long, n_marked long"
 
 
 @dataclass(frozen=True)
@@ -75,7 +80,7 @@ def extract_main_text(
     parsed = pages.join(hosts.where("shards > 1"), "host", "left").select(
         "host", shard.alias("shard"), "page_id", "url", F.arrow_udf(_packed_blocks, "binary")("html").alias("blocks")
     )
-    # Both passes over the shards read this one shuffle, so pages are parsed and moved once.
+    # All passes over the shards read this one shuffle, so pages are parsed and moved once.
     by_shard = parsed.groupBy("host", "shard")
 
     def count_runs(rows: pa.Table) -> pa.Table:
@@ -84,17 +89,16 @@ def extract_main_text(
     def clean_pages(rows: pa.Table, repeats: pa.Table) -> pa.Table:
         return _Shard(rows, boilerplate).cleaned(repeats)
 
-    runs = by_shard.applyInArrow(count_runs, "host string, shard long, run long, pages long, least long, most long")
-    merged = runs.groupBy("host", "run").agg(
-        F.sum("pages").alias("pages"),
-        (F.min("least") < F.max("most")).alias("pages_differ"),
-        F.collect_list("shard").alias("shards"),
+    totals = (
+        by_shard.applyInArrow(count_runs, _RUNS)
+        .groupBy("host", "run")
+        .agg(F.sum("pages").alias("pages"), (F.min("least") < F.max("most")).alias("pages_differ"))
     )
-    repeats = lookup(merged.where("pages_differ"), hosts.drop("shards"), ["host"]).select(
-        "host", F.explode("shards").alias("shard"), "run", "pages", "host_pages"
-    )
-    schema = "page_id long, url string, text string, n_repeated long, n_marked long"
-    return by_shard.cogroup(repeats.groupBy("host", "shard")).applyInArrow(clean_pages, schema)
+    repeated = lookup(totals.where("pages_differ").drop("pages_differ"), hosts.drop("shards"), ["host"])
+    # Totals go back to the shards by a join, because a large host's menu is in more shards than one row can list.
+    asked = by_shard.applyInArrow(count_runs, _RUNS).select("host", "shard", "run")
+    repeats = lookup(asked, repeated, ["host", "run"], "inner")
+    return by_shard.cogroup(repeats.groupBy("host", "shard")).applyInArrow(clean_pages, _EXTRACTED)
 
 
 def _packed_blocks(pages: pa.Array) -> pa.Array:
@@ -105,6 +109,15 @@ def _packed_blocks(pages: pa.Array) -> pa.Array:
     return pa.array([compressor.compress(blocks) for blocks in packed], pa.binary())
 
 
+class _Evidence(NamedTuple):
+    """What the host's repeats say about one block."""
+
+    is_repeated: bool
+    is_template: bool
+    # Each token counts as one over the number of pages that have it.
+    rare_tokens: float
+
+
 class _Shard:
     """Some pages of one host, as one token stream."""
 
@@ -150,6 +163,7 @@ class _Shard:
         return pa.table(place | {name: counted[column] for name, column in names.items()})
 
     def cleaned(self, repeats: pa.Table) -> pa.Table:
+        """The pages' main texts, given the runs of this shard that the whole host repeats."""
         rules, bounds = self._rules, self._stream.bounds
         host_pages = repeats["host_pages"][0].as_py() if repeats.num_rows else 0
         spread = self._pages_per_token(repeats.sort_by("run"))
@@ -160,7 +174,7 @@ class _Shard:
         needed = rules.min_cover * np.diff(bounds)
         repeated = per_block(spread > 1) >= needed
         template = per_block(spread >= max(rules.template_pages, rules.template_share * host_pages)) >= needed
-        evidence = zip(repeated.tolist(), template.tolist(), per_block(1 / spread).tolist())
+        evidence = map(_Evidence, repeated.tolist(), template.tolist(), per_block(1 / spread).tolist())
         judged = [_main_text(page, [next(evidence) for _ in page]) for page in self._pages]
         texts, n_repeated, n_marked = zip(*judged)
         return pa.table(
@@ -199,21 +213,30 @@ def _declared_level(page: list[Block]) -> int:
     return max((block.declared for block in page if not block.is_furniture), default=0)
 
 
-def _main_text(page: list[Block], evidence: list[tuple[bool, bool, float]]) -> tuple[str, int, int]:
-    """Judge a page's blocks by whether each is repeated, whether it is part of the host's template, and its rarity."""
-    level, rare_text = _declared_level(page), Counter()
-    for block, (_, _, rarity) in zip(page, evidence):
-        rare_text[block.container] += rarity * (not block.is_furniture and not block.is_link)
+def _main_region(page: list[Block], evidence: list[_Evidence]) -> list[bool]:
+    """Which blocks lie in the declared region or, without one, in the element with the most rare text."""
+    if level := _declared_level(page):
+        return [block.declared == level and not block.is_furniture for block in page]
+    rare_text = Counter()
+    for block, found in zip(page, evidence):
+        rare_text[block.container] += 0 if block.is_furniture or block.is_link else found.rare_tokens
     richest = max(rare_text, key=rare_text.get, default=None)
-    in_main = [not b.is_furniture and (b.declared == level if level else b.container == richest) for b in page]
-    # Where nearly all of a host is one article in near copies, that article is no template.
-    shared = sum(len(b.text) * (1 if template else -1) for b, main, (_, template, _) in zip(page, in_main, evidence) if main)
-    mostly_copied = shared > 0 and sum(len(b.text) for b, main in zip(page, in_main) if main) > 500
+    return [block.container == richest and not block.is_furniture for block in page]
+
+
+def _main_text(page: list[Block], evidence: list[_Evidence]) -> tuple[str, int, int]:
+    """A page's text, the number of blocks removed as repeats, and the number removed by their markup."""
+    blocks = list(zip(page, evidence, _main_region(page, evidence)))
+    main_chars = sum(len(block.text) for block, _, in_main in blocks if in_main)
+    template_chars = sum(len(block.text) for block, found, in_main in blocks if in_main and found.is_template)
+    is_copied_article = main_chars > MIN_ARTICLE_CHARS and 2 * template_chars > main_chars
+    declares_region = _declared_level(page) > 0
 
     kept, n_repeated = [], 0
-    for block, main, (repeated, template, _) in zip(page, in_main, evidence):
-        if template and not mostly_copied if main else repeated:
+    for block, found, in_main in blocks:
+        is_boilerplate = (found.is_template and not is_copied_article) if in_main else found.is_repeated
+        if is_boilerplate:
             n_repeated += 1
-        elif main or not (level or block.is_furniture or block.is_link):
+        elif in_main or not (declares_region or block.is_furniture or block.is_link):
             kept.append(block.text)
     return "\n\n".join(kept), n_repeated, len(page) - len(kept) - n_repeated

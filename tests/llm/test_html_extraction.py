@@ -51,7 +51,8 @@ def test_markup_removes_what_is_not_repeated(spark):
         <p title="a > b">One <b>bold</b>ly\n  said<br>twice &lt;b&gt;.<p>1 < 2<div class="ad">Buy</div>
         <form><label>Name</label></form><section id="comments"><article>First!</article></section></article>
         <aside>More</aside></main><footer>&copy; Example"""
-    assert extracted(spark, [(1, "http://one.example/", html)]) == [(1, "Fish & chips\n\nOne boldly said twice <b>.\n\n1 < 2")]
+    article = "Fish & chips\n\nOne boldly said twice <b>.\n\n1 < 2"
+    assert extracted(spark, [(1, "http://one.example/", html)]) == [(1, article)]
 
 
 def test_an_article_that_most_of_a_host_copies_stays(spark):
@@ -62,7 +63,8 @@ def test_an_article_that_most_of_a_host_copies_stays(spark):
 
 def test_odd_rows(spark):
     long = prose(random.Random(25), 100_000)
-    rows = [(1, "http://a.example/", None), (2, "http://b.example/", ""), (3, None, "bare"), (4, "::", "<p>cut <a href=")]
+    rows = [(1, "http://a.example/", None), (2, "http://b.example/", "")]
+    rows += [(3, None, "bare"), (4, "::", "<p>cut <a href=")]
     rows += [(5, "http://c.example/", f"<div>{long}</div><div>{long[:300].strip()}</div>")] * 2
     twice = [(5, f"{long}\n\n{long[:300].strip()}")] * 2
     assert extracted(spark, rows) == [(1, ""), (2, ""), (3, "bare"), (4, "cut"), *twice]
