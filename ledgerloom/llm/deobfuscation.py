@@ -29,7 +29,8 @@ LEET = {
     "()": "o", "|)": "d", "|<": "k", "|-|": "h", "|_|": "u", "/\\": "a", "\\/": "v", "|\\|": "n", "|\\/|": "m",
 }
 _LONGEST_GLYPH = max(map(len, LEET))
-SEPARATORS = " .-_*~·/­​‌‍"
+# What is put between the letters of a word: marks, the soft hyphen and the zero-width characters.
+SEPARATORS = " .-_*~·/\xad\u200b\u200c\u200d"
 
 LEET_COST = 1.5
 EDGE_MARK_AS_LETTER_COST = 6.0
@@ -119,7 +120,8 @@ def lattice(span: str) -> Iterator[list[tuple[int, str, float]]]:
                 arcs += [(stop, letter, cost) for letter in LEET.get(span[place:stop], "")]
             if place - first < 2 and place + 1 < end:
                 shortened = STRETCHED_LETTER_COST if stretched else DOUBLED_LETTER_COST
-                arcs += [(end, read, cost + shortened) for stop, read, cost in arcs if stop == place + 1 and read.isalpha()]
+                letters = [(read, cost) for stop, read, cost in arcs if stop == place + 1 and read.isalpha()]
+                arcs += [(end, letter, cost + shortened) for letter, cost in letters]
             yield arcs
 
 

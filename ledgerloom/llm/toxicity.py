@@ -24,10 +24,12 @@ MAX_EXAMPLES = 20_000
 MAX_CUES = 2_000
 
 STEM_LETTERS = range(3, 11)
-# A cue needs this log-likelihood ratio against chance, this share of its uses in toxic texts, and so many of those.
+# A cue's uses need this log-likelihood ratio against chance, and this share of them must be in toxic texts.
 MIN_EVIDENCE = 12.0
 MIN_PURITY = 0.75
-MIN_TOXIC_TEXTS = 2
+# The texts that hold it need this ratio too or, in a tiny sample, this share of all that its labels can tell.
+MIN_TEXT_EVIDENCE = 9.0
+MIN_EXPLAINED_SHARE = 0.1
 # Before its uses are counted, a cue is taken to have been seen once, with this chance of being the cause.
 PRIOR_CHANCE = 0.7
 _PASSES = 100
@@ -70,8 +72,7 @@ def fit_toxicity_model(
     cues = _candidate_cues(examples, max_cues)
     found = _cues_in(F.col("text"), dict.fromkeys(cues, PRIOR_CHANCE))["cue"].alias("cues")
     by_example = examples.select("doc_id", "toxic", found).groupBy("doc_id", "toxic").agg(F.max("cues").alias("cues"))
-    chances, leak = _fit_noisy_or(by_example.toArrow(), cues)
-    return ToxicityModel(costs, dict(zip(cues, chances.tolist())), leak)
+    return ToxicityModel(costs, *_fit_noisy_or(by_example.toArrow(), cues))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -106,10 +107,11 @@ def _candidate_cues(examples: DataFrame, max_cues: int) -> list[str]:
         .groupBy("word", "context")
         .agg(F.min("doc_id").alias("doc_id"))
         .groupBy("word")
-        .agg(F.count("*").alias("toxic"), F.collect_set("doc_id").alias("doc_ids"))
+        .agg(F.count("*").alias("toxic"), F.min("doc_id").alias("first_text"), F.max("doc_id").alias("last_text"))
     )
-    clean_uses = texts.where("NOT toxic").select(F.explode_outer("words").alias("word")).groupBy("word").count()
-    uses = materialize(toxic_uses.join(clean_uses.withColumnRenamed("count", "clean"), "word", "full").fillna(0))
+    clean_words = texts.where("NOT toxic").select(F.explode_outer("words").alias("word"))
+    clean_uses = clean_words.groupBy("word").agg(F.count("*").alias("clean"))
+    uses = materialize(toxic_uses.join(clean_uses, "word", "full").fillna(0, ["toxic", "clean"]))
     all_toxic, all_clean = uses.agg(F.sum("toxic"), F.sum("clean")).first()
     if not all_toxic or not all_clean:
         return []
@@ -120,8 +122,8 @@ def _candidate_cues(examples: DataFrame, max_cues: int) -> list[str]:
     counted = by_cue.agg(
         (F.sum(toxic) - F.when(F.col("cue").endswith("-"), F.max(toxic)).otherwise(0)).alias("toxic"),
         F.sum(clean).alias("clean"),
-        F.size(F.array_distinct(F.flatten(F.collect_set(F.slice("doc_ids", 1, MIN_TOXIC_TEXTS))))).alias("texts"),
-    ).where((F.col("texts") >= MIN_TOXIC_TEXTS) & (toxic > 0) & (toxic >= MIN_PURITY * (toxic + clean)))
+        (F.min("first_text") < F.max("last_text")).alias("in_several_texts"),
+    ).where(F.col("in_several_texts") & (toxic > 0) & (toxic >= MIN_PURITY * (toxic + clean)))
 
     def surprise(count: Column, total: int) -> Column:
         expected = (toxic + clean) * (total / (all_toxic + all_clean))
@@ -132,8 +134,8 @@ def _candidate_cues(examples: DataFrame, max_cues: int) -> list[str]:
     return [row.cue for row in best.orderBy(evidence.desc(), "cue").limit(max_cues).collect()]
 
 
-def _fit_noisy_or(examples: pa.Table, cues: Sequence[str]) -> tuple[np.ndarray, float]:
-    """Each cue's chance, and the leak, by expectation-maximisation over the sampled examples.
+def _fit_noisy_or(examples: pa.Table, cues: Sequence[str]) -> tuple[dict[str, float], float]:
+    """The convincing cues' chances, and the leak, by expectation-maximisation over the sampled examples.
 
     A cue that also occurs in clean texts, and whose toxic texts have better explanations, fades to nearly 0.
     """
@@ -142,13 +144,26 @@ def _fit_noisy_or(examples: pa.Table, cues: Sequence[str]) -> tuple[np.ndarray,
     cue = pc.index_in(lists.flatten(), pa.array(cues, pa.string())).to_numpy()
     example, toxic = pc.list_parent_indices(lists).to_numpy(), examples["toxic"].to_numpy()
     uses = np.bincount(cue, minlength=len(cues))
+    convincing = _is_convincing(np.bincount(cue, toxic[example], len(cues)), uses, toxic.sum(), len(toxic))
+    cue, example = cue[convincing[cue]], example[convincing[cue]]
     chances, leak = np.full(len(cues), PRIOR_CHANCE), 0.05
     for _ in range(_PASSES):
         harmless = (1 - leak) * np.exp(np.bincount(example, np.log1p(-chances[cue]), len(toxic)))
         blame = np.divide(1, 1 - harmless, out=np.zeros(len(toxic)), where=toxic)
         chances = (chances * np.bincount(cue, blame[example], len(cues)) + PRIOR_CHANCE) / (uses + 1)
         leak = leak * blame.sum() / (len(toxic) + 1)
-    return chances, float(leak)
+    return {cues[number]: float(chances[number]) for number in np.flatnonzero(convincing)}, float(leak)
+
+
+def _is_convincing(toxic: np.ndarray, texts: np.ndarray, all_toxic: int, all_texts: int) -> np.ndarray:
+    """Whether enough of the texts with each cue are toxic. Uses alone would blame the words of two long texts."""
+
+    def uncertainty(hits, total):
+        return -sum(part * np.log(np.maximum(part, 1) / np.maximum(total, 1)) for part in (hits, total - hits))
+
+    before = uncertainty(all_toxic, all_texts)
+    explained = before - uncertainty(toxic, texts) - uncertainty(all_toxic - toxic, all_texts - texts)
+    return explained >= min(MIN_TEXT_EVIDENCE, MIN_EXPLAINED_SHARE * before)
 
 
 def _cues_in(restored: Column, chances: dict[str, float]) -> Column:

@@ -26,15 +26,20 @@ DISGUISES = {
     "f00l": "fool",
     "id*ot": "idiot",
     "1 d 1 0 t": "idiot",
-    "idi​ot": "idiot",
+    "idi\u200bot": "idiot",
 }
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(10)
-    rows = [(n, " ".join(f"{prose(rng, 20)} {rng.choice(INSULTS) * (n % 6 == 0)}" for _ in range(3))) for n in range(400)]
-    labels = [(n, int(n % 6 == 0)) for n in range(400)] + [(0, 0), (1, None), (None, 1), (999, 1)]
+
+    def text(is_toxic):
+        return " ".join(f"{prose(rng, 20)} {rng.choice(INSULTS) * is_toxic}" for _ in range(3))
+
+    rows = [(n, text(n % 6 == 0)) for n in range(400)]
+    rows += [(n, " ".join(f"{prose(rng, 5)} bonjour" for _ in range(200))) for n in (401, 402)]
+    labels = [(n, int(n % 6 == 0)) for n in range(400)] + [(401, 1), (402, 1), (0, 0), (1, None), (None, 1), (999, 1)]
     return fit_toxicity_model(documents(spark, [*rows, rows[0], (400, None)]), table(spark, labels, LABELS))
 
 
@@ -60,6 +65,10 @@ def test_disguises_and_late_insults_are_caught_and_odd_rows_are_clean(spark, mod
     assert tuples(drop_toxic(docs, model)) == tuples(documents(spark, clean))
 
 
+def test_the_words_of_two_long_mislabelled_texts_are_no_cues(model):
+    assert sorted(model.chances) == sorted(INSULTS)
+
+
 def test_without_documents_or_labels_nothing_is_toxic(spark):
     untrained = fit_toxicity_model(documents(spark, []), table(spark, [], LABELS))
     assert score_toxicity(documents(spark, []), untrained).count() == 0
@@ -68,6 +77,7 @@ def test_without_documents_or_labels_nothing_is_toxic(spark):
 
 def test_accuracy_on_held_out_labels(spark, data):
     labels = queries.read_corpus_table(spark, data, "labels")
-    held_out = tuples(queries.toxicity_scores(spark, data).where("held_out").join(labels, "doc_id"), "toxic", "predicted")
+    scores = queries.toxicity_scores(spark, data).where("held_out")
+    held_out = tuples(scores.join(labels, "doc_id"), "toxic", "predicted")
     hits, misses = held_out.count((1, 1)), held_out.count((1, 0)) + held_out.count((0, 1))
     assert 2 * hits / (2 * hits + misses) >= 0.75
