@@ -93,7 +93,8 @@ def format_turns(turns: DataFrame, visitor: PartVisitor = PartVisitor(), tokeniz
     conversation may be too long for one row.
     """
     parts = F.coalesce(F.col("parts"), F.array().cast(f"array<{PART}>"))
-    flat = turns.select("conv_id", "turn", or_empty("role").alias("role"), F.transform(parts, visitor.visit).alias("flat"))
+    visited = F.transform(parts, visitor.visit)
+    flat = turns.select("conv_id", "turn", or_empty("role").alias("role"), visited.alias("flat"))
     flat = flat.withColumn("head", F.concat(F.lit(_OPEN), escape(F.col("role")), F.lit(_CONTENT)))
     starts = F.aggregate(
         "flat",
@@ -143,7 +144,9 @@ def format_conversations(
 
     turn = F.struct("offset", "formatted", shifted("loss_spans"), shifted("attachments"))
     gathered = placed.groupBy("conv_id").agg(
-        F.count("*").alias("n_turns"), F.sort_array(F.collect_list(turn)).alias("turns"), F.sum("n_tokens").alias("n_tokens")
+        F.count("*").alias("n_turns"),
+        F.sort_array(F.collect_list(turn)).alias("turns"),
+        F.sum("n_tokens").alias("n_tokens"),
     )
     return gathered.select(
         "conv_id",

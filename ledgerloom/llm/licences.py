@@ -9,7 +9,7 @@ entire paragraph and line is looked up, which finds a header or a notice inside
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.columns import or_empty
+from ledgerloom.llm.columns import broadcast_if_small, or_empty
 from ledgerloom.llm.known_licences import CATEGORIES, known_texts
 from ledgerloom.sources.tables import report_frame
 from ledgerloom.workspace import materialize
@@ -32,6 +32,7 @@ _LEADING_MARKS = r"^[^\p{L}\p{N}©]*?"
 _COPYRIGHT_LINE = _LEADING_MARKS + r"(?:copyright\s*(?:\(c\)|©|:?\s*\d{4}|[<\[{])|©|\(c\)\s*\d{4})"
 _LIST_NUMBER = _LEADING_MARKS + r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]\s+(?=\D)"
 _RESERVED_RIGHTS = "allrightsreserved"
+_UNIT = "struct<scope: string, position: int, unit_digest: string>"
 
 
 def built_in_catalogue(spark: SparkSession) -> DataFrame:
@@ -50,26 +51,10 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     Null and empty texts have the digest of the empty text and no licences. Rows with the same ``doc_id``, null
     included, and the same canonical text are one document. A wording that is listed for two licences gives both.
     """
-    known = _canonical((catalogue or built_in_catalogue(docs.sparkSession)).select("licence", "category", "text"))
-    known = known.withColumn("unit", F.coalesce(F.nullif("whole", F.lit("")), F.array_join("lines", "")))
-    digests = materialize(
-        known.where("unit != '' AND licence IS NOT NULL")
-        .select(F.sha2("unit", 256).alias("unit_digest"), "licence", "category")
-        .distinct()
-    )
-    if digests.count() <= MAX_BROADCAST_DIGESTS:
-        digests = F.broadcast(digests)
-
-    def units(scope: str, texts: Column) -> Column:
-        return F.transform(texts, lambda unit, at: F.struct(F.lit(scope), at, F.sha2(unit, 256)).cast(unit_type))
-
-    unit_type = "struct<scope: string, position: int, unit_digest: string>"
-    scopes = {"text": F.array("whole"), "paragraph": F.col("paragraphs"), "line": F.col("lines")}
+    digests = _known_digests(built_in_catalogue(docs.sparkSession) if catalogue is None else catalogue)
     looked_up = (
-        _canonical(docs.select("doc_id", "text"))
-        .select("doc_id", F.sha2("whole", 256).alias("digest"), F.concat(*map(units, scopes, scopes.values())).alias("units"))
-        .select("doc_id", "digest", F.inline_outer("units"))
-        .join(digests, "unit_digest", "left")
+        _units(docs)
+        .join(broadcast_if_small(digests, MAX_BROADCAST_DIGESTS), "unit_digest", "left")
         .where("scope = 'text' OR licence IS NOT NULL")
     )
     match = F.when(F.col("licence").isNotNull(), F.struct("scope", "position", "licence", "category"))
@@ -89,6 +74,28 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     )
 
 
+def _known_digests(catalogue: DataFrame) -> DataFrame:
+    known = _canonical(catalogue.select("licence", "category", "text"))
+    known = known.withColumn("unit", F.coalesce(F.nullif("whole", F.lit("")), F.array_join("lines", "")))
+    usable = known.where("unit != '' AND licence IS NOT NULL")
+    return materialize(usable.select(F.sha2("unit", 256).alias("unit_digest"), "licence", "category").distinct())
+
+
+def _units(docs: DataFrame) -> DataFrame:
+    """A row for each document's entire text, and for each of its paragraphs and lines."""
+
+    def digested(scope: str, texts: Column) -> Column:
+        return F.transform(texts, lambda unit, at: F.struct(F.lit(scope), at, F.sha2(unit, 256)).cast(_UNIT))
+
+    scopes = {"text": F.array("whole"), "paragraph": F.col("paragraphs"), "line": F.col("lines")}
+    units = F.concat(*(digested(scope, texts) for scope, texts in scopes.items()))
+    return (
+        _canonical(docs.select("doc_id", "text"))
+        .select("doc_id", F.sha2("whole", 256).alias("digest"), units.alias("units"))
+        .select("doc_id", "digest", F.inline_outer("units"))
+    )
+
+
 def _canonical(texts: DataFrame) -> DataFrame:
     """Add the canonical ``lines`` (null for blank ones), ``paragraphs`` and ``whole`` text.
 

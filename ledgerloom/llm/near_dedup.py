@@ -160,7 +160,8 @@ def _compare(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFram
     def link_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("leads", "descending")])
         labels = tile["label"].to_numpy()
-        merged = link_sets(shingle_sets(tile["text"].combine_chunks(), likeness.shingle_words), labels, likeness.percent)
+        sets = shingle_sets(tile["text"].combine_chunks(), likeness.shingle_words)
+        merged = link_sets(sets, labels, likeness.percent)
         return pa.table({"node": labels[merged != labels], "root": merged[merged != labels]})
 
     filled = tiles.join(texts, _VERSION).select("cell", "tile", "label", "leads", "text")

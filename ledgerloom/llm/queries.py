@@ -55,14 +55,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def frequent_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document loses because ten or more documents have them, and a digest of the rest."""
     docs = read_corpus_table(spark, folder, "documents")
-    return (
-        LineIndex.empty(spark)
-        .insert(docs)
-        .report(docs)
-        .select(
-            "doc_id", "n_lines", F.size("dropped").cast("long").alias("n_dropped"), F.sha2("text", 256).alias("kept_sha256")
-        )
-    )
+    report = LineIndex.empty(spark).insert(docs).report(docs)
+    n_dropped = F.size("dropped").cast("long").alias("n_dropped")
+    return report.select("doc_id", "n_lines", n_dropped, F.sha2("text", 256).alias("kept_sha256"))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

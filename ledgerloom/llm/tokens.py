@@ -71,7 +71,7 @@ class Encoder:
         joinable = []
         for word in words:
             text = word.decode(errors="replace")
-            if text[0] in " \n" and not text[-1].isspace() and "�" not in text:
+            if text[0] in " \n" and not text[-1].isspace() and "\N{REPLACEMENT CHARACTER}" not in text:
                 joinable.append(word)
             else:
                 self._known[word] = self._ids(text).tobytes()
@@ -84,7 +84,7 @@ class Encoder:
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
         and not any(definition[step] for step in ("normalizer", "truncation", "padding"))
         and not any(map(definition["model"].get, ("dropout", "end_of_word_suffix", "continuing_subword_prefix")))
         and not any(

@@ -14,7 +14,10 @@ DOCUMENTS = "doc_id long, text string, lang string, source string"
 CLASHING = "size count score plan copy lines dropped document row words label kept bucket offset node".split()
 
 _SYLLABLES = "ba ne ri to mu sel dar kin lo ve pa shi gon tu me".split()
-COMMON_WORDS = {"en": "the of and to a in is that it for".split(), "de": "der die und in den von zu das mit sich".split()}
+COMMON_WORDS = {
+    "en": "the of and to a in is that it for".split(),
+    "de": "der die und in den von zu das mit sich".split(),
+}
 
 
 def table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:

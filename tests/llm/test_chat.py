@@ -10,13 +10,14 @@ from tests.llm.corpus import table, with_clashing_columns
 from tests.support import records
 
 TEXT_TURNS = "conv_id long, turn long, role string, text string"
-FRAGMENTS = ["<", "\\", "/", "turn", ">", "</turn>\n", "<turn><role>", "</role>", "<image/>", "<\\/turn>", "\n", "😀", "$1"]
+FRAGMENTS = [*"<\\/>\n😀", "turn", "</turn>\n", "<turn><role>", "</role>", "<image/>", "<\\/turn>", "$1"]
 
 
 def read_back(spark, rows):
     examples = chat.format_conversations(with_clashing_columns(chat.text_turns(table(spark, rows, TEXT_TURNS))))
     turns, loss = chat.read_turns(examples.formatted), chat.read_loss_text(examples.formatted, examples.loss_spans)
-    return {row[0]: ([tuple(turn) for turn in row[1]], row[2]) for row in examples.select("conv_id", turns, loss).collect()}
+    read = examples.select("conv_id", turns.alias("turns"), loss.alias("loss")).collect()
+    return {row.conv_id: ([tuple(turn) for turn in row.turns], row.loss) for row in read}
 
 
 def test_texts_and_roles_full_of_control_strings_come_back(spark):
@@ -61,7 +62,8 @@ def test_attachments_become_ordered_placeholders_with_their_tokens(spark):
     ]
     text, attachments = example["formatted"], example["attachments"]
     assert text == "".join(written)
-    assert [(a["ref"], a["tokens"]) for a in attachments] == [("a.png", 4), ("b.wav", 51), ("c.pdf", 3072), ("d.png", 1280)]
+    assert [a["ref"] for a in attachments] == ["a.png", "b.wav", "c.pdf", "d.png"]
+    assert [a["tokens"] for a in attachments] == [4, 51, 3072, 1280]
     assert all(text[a["start"] :].startswith(f"<{a['type']}/>") for a in attachments)
     assert [text[span["start"] :][: span["length"]] for span in example["loss_spans"]] == ["Like so.", ""]
 

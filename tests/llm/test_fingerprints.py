@@ -15,7 +15,9 @@ def test_an_insertion_leaves_the_other_chunks_as_they_were():
     assert block == same_block and after.endswith(before[2:])
 
 
-@pytest.mark.parametrize("data", [b"x", b"a" * 500_000, b"abc " * 200_000, random.Random(19).randbytes(900_000)], ids=len)
+@pytest.mark.parametrize(
+    "data", [b"x", b"a" * 500_000, b"abc " * 200_000, random.Random(19).randbytes(900_000)], ids=len
+)
 def test_signatures_stay_short_and_reach_the_end(data):
     assert len(piecewise_hash(data)) < 600
     assert any(piecewise_hash(data[:-1] + end) != piecewise_hash(data) for end in (b"1", b"2"))
@@ -29,7 +31,8 @@ def test_likeness_follows_the_share_of_text_that_is_left(spark):
     rows = [*((n, text, revised) for n, revised in enumerate(revisions)), *[(None, None, "")] * 2]
     docs = with_clashing_columns(table(spark, rows, "doc_id long, text string, revised string"))
     compared = compare_revisions(fingerprint_documents(docs), "revised")
-    same, trimmed, replaced, doubled, unrelated, emptied = (v for _, v in tuples(compared.dropna(subset="doc_id"), "doc_id", "likeness"))
+    by_revision = dict(tuples(compared.dropna(subset="doc_id"), "doc_id", "likeness"))
+    same, trimmed, replaced, doubled, unrelated, emptied = by_revision.values()
     assert same == 1 > trimmed > 0.9 > replaced > 0.5 and doubled > 0.35 > 0.2 > unrelated >= emptied == 0
     assert tuples(compared.where("doc_id IS NULL"), "fingerprint", "likeness") == [("3::", 1.0)] * 2
 

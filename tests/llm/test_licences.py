@@ -6,7 +6,7 @@ import textwrap
 from ledgerloom.llm.known_licences import TEXTS
 from ledgerloom.llm.licences import scan_licences
 from tests.llm.corpus import documents, table
-from tests.support import records, tuples
+from tests.support import physical_plan, records, tuples
 
 
 def test_layout_spelling_and_copyright_lines_do_not_matter_but_words_do(spark):
@@ -31,7 +31,7 @@ def test_layout_spelling_and_copyright_lines_do_not_matter_but_words_do(spark):
         (5, None, [], None),
         (6, None, ["GPL-3.0"], "copyleft"),
     ]
-    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in physical_plan(found)
 
 
 def test_odd_rows_and_a_catalogue_of_one_s_own(spark):
@@ -39,6 +39,8 @@ def test_odd_rows_and_a_catalogue_of_one_s_own(spark):
     catalogue = table(spark, wordings, "licence string, category string, text string")
     rows = [(1, None), (2, ""), (None, "USE AND ENJOY"), (3, "Use, and enjoy!"), (3, "Use, and enjoy!")]
     found = {row["doc_id"]: row for row in records(scan_licences(documents(spark, rows), catalogue))}
-    assert {doc_id: row["licences"] for doc_id, row in found.items()} == {1: [], 2: [], None: ["Own", "Twin"], 3: ["Own", "Twin"]}
-    assert [found[doc_id]["digest"] for doc_id in (1, 3)] == [hashlib.sha256(text).hexdigest() for text in (b"", b"useandenjoy")]
+    both = ["Own", "Twin"]
+    assert {doc_id: row["licences"] for doc_id, row in found.items()} == {1: [], 2: [], None: both, 3: both}
+    assert found[1]["digest"] == hashlib.sha256(b"").hexdigest()
+    assert found[3]["digest"] == hashlib.sha256(b"useandenjoy").hexdigest()
     assert scan_licences(documents(spark, []), catalogue).count() == 0

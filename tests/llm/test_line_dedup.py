@@ -36,7 +36,8 @@ def test_odd_rows(spark):
     assert_same_rows(index.report(docs), list(by_counting(rows, rows, 3)))
     cleaned = index.clean(docs)
     assert cleaned.columns == docs.columns
-    assert tuples(cleaned.where("doc_id IN (1, 3)"), "doc_id", "text", "lines") == [(1, None, "lines"), (3, "\nown\n", "lines")]
+    expected = [(1, None, "lines"), (3, "\nown\n", "lines")]
+    assert tuples(cleaned.where("doc_id IN (1, 3)"), "doc_id", "text", "lines") == expected
 
 
 def test_insertions_and_deletions_equal_counting_what_is_left(spark, tmp_path, many_partitions):

@@ -24,8 +24,10 @@ def targets_by_hand(sizes, weights, budget, max_epochs):
 
 def test_sources_reach_their_targets_whatever_the_layout(spark, many_partitions):
     rng, sources = random.Random(9), ["", "Z", "a", "b", "hot", "wordless", "é", None]
-    rows = [(n, "w " * rng.randint(0, 30), None, rng.choice([*sources[:5], *["hot"] * 6, "é", None])) for n in range(600)]
-    rows += [(600, None, None, "wordless"), (None, "no id", None, "a"), (601, "w " * 50_000, None, "b"), rows[0], rows[0]]
+    skewed = [*sources[:5], *["hot"] * 6, "é", None]
+    rows = [(n, "w " * rng.randint(0, 30), None, rng.choice(skewed)) for n in range(600)]
+    rows += [(600, None, None, "wordless"), (None, "no id", None, "a"), (601, "w " * 50_000, None, "b")]
+    rows += [rows[0]] * 2
     docs = documents(spark, rows)
     found = records(allocate(docs, MIX))
     sizes = {source: sum(len(words(row[1])) for row in rows if row[3] == source) for source in sources}
@@ -34,7 +36,8 @@ def test_sources_reach_their_targets_whatever_the_layout(spark, many_partitions)
     assert len(found) == len(rows)
     for source in sources:
         own = [row for row in found if row["source"] == source]
-        assert all(row["source_size"] == sizes[source] and row["target"] == pytest.approx(targets[source]) for row in own)
+        assert all(row["source_size"] == sizes[source] for row in own)
+        assert all(row["target"] == pytest.approx(targets[source]) for row in own)
         assert abs(sum(row["taken"] for row in own) - targets[source]) <= max(row["size"] for row in own) / 2
         assert all(row["taken"] == row["copies"] * row["size"] and row["copies"] <= 2 for row in own)
 

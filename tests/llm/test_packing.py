@@ -1,6 +1,7 @@
 """Packing is an exact round trip of the token ids, and no worse than best-fit decreasing."""
 
 import random
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,7 @@ from ledgerloom.llm.tokens import Encoder, default_tokenizer
 from tests.llm.corpus import documents, prose, table, with_clashing_columns
 from tests.support import records, tuples
 
-FRAGMENTS = [*"ab Z1.,'\n\t\r\x1c\x85\xa0 　é😀�", "  ", "'s", "'ll", "word", "<|endoftext|>"]
+FRAGMENTS = [*"ab Z1.,'\n\t\r\x1c\x85\xa0\u2003\u3000é😀\ufffd", "  ", "'s", "'ll", "word", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -47,7 +48,7 @@ def test_documents_can_be_read_back_from_their_sequences(spark):
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         starts = [0, *range(len(ids) % 64 or 64, len(ids) + 1, 64)]
-        expected += [(doc_id, piece, first, ids[first:last]) for piece, (first, last) in enumerate(zip(starts, starts[1:]))]
+        expected += [(doc_id, piece, first, ids[first:last]) for piece, (first, last) in enumerate(pairwise(starts))]
     found = [
         (row["doc_id"], row["piece"], row["start"], joined[row["sequence_id"]][row["offset"] :][: row["length"]])
         for row in records(packed)
@@ -73,7 +74,8 @@ def test_the_islands_beat_best_fit_decreasing_and_reruns_agree(spark):
     effort = Evolution(population=8, epochs=3, children_per_epoch=300)
     plan, again = (tuples(pack(items, 1000, effort), "item", "sequence_id", "offset") for _ in range(2))
     assert plan == again
-    assert lower_bound(np.array(lengths), 1000) == 20 <= len({row[1] for row in plan}) < island.cost(island.founders(1)[0])[0]
+    best_fit_bins, _ = island.cost(island.founders(1)[0])
+    assert lower_bound(np.array(lengths), 1000) == 20 <= len({row[1] for row in plan}) < best_fit_bins
 
 
 def test_the_bound_knows_that_large_items_cannot_share():

@@ -22,14 +22,16 @@ def test_every_stage_works_on_what_the_one_before_kept(spark, data):
     texts = [f"{body}\nSubscribe today" for body in bodies]
     texts += [edited(rng, bodies[0], 1), f"{prose(rng, 50)} stupid idiot moron loser", None, "", prose(rng, 3000)]
     rows = [(n, text, None, ["a", "b", None][n % 3]) for n, text in enumerate(texts)]
-    docs = documents(spark, [*rows, rows[1], (None, "no id", None, "a")]).selectExpr("*", "bigint(length(text)) AS n_chars")
+    rows += [rows[1], (None, "no id", None, "a")]
+    docs = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
     results = stage_results(spark, docs, data)
     assert all(results[name].columns == docs.columns for name, _ in corpus_pipeline.STAGES[:-1])
 
     kept = {name: records(result) for name, result in results.items()}
     ids = {name: Counter(row["doc_id"] for row in rows if not row.get("piece")) for name, rows in kept.items()}
     assert ids["toxicity"] == ids["line_dedup"] == Counter([*range(13), 14, 15, 16, 1, None])
-    assert all((row["text"], row["n_chars"]) == (bodies[2], len(bodies[2])) for row in kept["line_dedup"] if row["doc_id"] == 2)
+    (cleaned,) = (row for row in kept["line_dedup"] if row["doc_id"] == 2)
+    assert (cleaned["text"], cleaned["n_chars"]) == (bodies[2], len(bodies[2]))
     assert ids["line_dedup"] - ids["near_dedup"] == Counter([1, 12])
     assert set(ids["mixing"]) <= set(ids["near_dedup"]) and max(ids["mixing"].values()) == 2
     assert ids["packing"] == ids["mixing"]
