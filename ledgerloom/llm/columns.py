@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.workspace import materialize
+
 WORD = r"[^\x20\x09-\x0D]+"
+ROWS_PER_TASK = 100_000
 
 
 def or_empty(name: str) -> Column:
@@ -25,3 +28,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
     """Ask for a broadcast only after counting the rows; a larger table is left to a shuffle join."""
     return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
+def compacted(rows: DataFrame) -> DataFrame:
+    """Checkpoint narrow rows, and read them back in no more tasks than they need.
+
+    The number of shuffle partitions is chosen for the texts, and is far too large for tables of ids.
+    """
+    stored, cores = materialize(rows), rows.sparkSession.sparkContext.defaultParallelism
+    return stored.coalesce(max(cores, stored.count() // ROWS_PER_TASK)) if shuffle_partitions(rows) > cores else stored

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.columns import compacted
 from ledgerloom.operators.joins import lookup
-from ledgerloom.workspace import materialize
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -15,9 +15,9 @@ def components(links: DataFrame) -> DataFrame:
     """
     pairs = links.toDF("one", "other").where("one != other")
     edges = pairs.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root"))
-    edges = materialize(edges.distinct())
+    edges = compacted(edges.distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))).distinct())
+        edges = compacted(_small_star(compacted(_large_star(edges))).distinct())
     return edges
 
 

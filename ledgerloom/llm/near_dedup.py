@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import text_slices
-from ledgerloom.llm.columns import free_name
+from ledgerloom.llm.columns import compacted, free_name
 from ledgerloom.llm.components import components
 from ledgerloom.llm.shingles import Likeness, band_buckets, link_sets, shingle_sets, signatures
 from ledgerloom.operators.joins import lookup
@@ -100,12 +100,12 @@ def _roots(docs: DataFrame, sketches: DataFrame, likeness: Likeness, block_shing
     """Each document that is not the first of its group, as ``node``, with that first as ``root``."""
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     first = F.min(F.struct(*_MEMBER, "buckets")).alias("first")
-    classes = materialize(linkable.groupBy("set_digest").agg(first).select("set_digest", "first.*"))
+    classes = compacted(linkable.groupBy("set_digest").agg(first).select("set_digest", "first.*"))
     leaders = classes.select("set_digest", F.col("doc_id").alias("root"))
     same_set = lookup(linkable.select("doc_id", "set_digest"), leaders, ["set_digest"]).select("doc_id", "root")
 
     cells = _cells(classes.select(*_MEMBER, F.explode("buckets").alias("bucket")))
-    placed = materialize(_with_block_counts(cells, ["cell"], block_shingles))
+    placed = compacted(_with_block_counts(cells, ["cell"], block_shingles))
     texts = materialize(_texts_of(placed, docs))
     is_centre = F.col("doc_id") == F.col("cell")
     blocks = F.when(is_centre, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_own_block()))
@@ -115,23 +115,25 @@ def _roots(docs: DataFrame, sketches: DataFrame, likeness: Likeness, block_shing
     split = placed.where("blocks > 1")
     if split.isEmpty():
         return roots
-    contested = materialize(_contested_shingles(_labelled(split, roots), texts, likeness))
+    contested = compacted(_contested_shingles(_labelled(split, roots), texts, likeness))
     if contested.isEmpty():
         return roots
     tiles = _block_pairs(_labelled(_cells(contested), roots), block_shingles)
-    return components(roots.union(_compare(tiles, texts, likeness)))
+    merged = components(_compare(tiles, texts, likeness))
+    followed = lookup(roots, merged.toDF("root", "new_root"), ["root"])
+    return compacted(merged.union(followed.select("node", F.coalesce("new_root", "root"))))
 
 
 def _cells(memberships: DataFrame) -> DataFrame:
     """Merge the buckets that have company by their most popular member, whose ``doc_id`` names the ``cell``."""
     sizes = memberships.groupBy("bucket").count().where("count > 1")
-    accompanied = materialize(
+    accompanied = compacted(
         lookup(memberships, sizes, ["bucket"], "inner")
         .groupBy(*_MEMBER)
         .agg(F.sum("count").alias("popularity"), F.collect_list("bucket").alias("buckets"))
     ).select(*_MEMBER, "popularity", F.explode("buckets").alias("bucket"))
     elected = accompanied.groupBy("bucket").agg(F.max(F.struct("popularity", "doc_id"))["doc_id"].alias("cell"))
-    return materialize(lookup(accompanied, elected, ["bucket"], "inner").select("cell", *_MEMBER).distinct())
+    return compacted(lookup(accompanied, elected, ["bucket"], "inner").select("cell", *_MEMBER).distinct())
 
 
 def _with_block_counts(members: DataFrame, key: list[str], block_shingles: int) -> DataFrame:
@@ -151,7 +153,7 @@ def _texts_of(members: DataFrame, docs: DataFrame) -> DataFrame:
 
 def _labelled(members: DataFrame, roots: DataFrame) -> DataFrame:
     joined = members.join(roots, F.col("doc_id") == F.col("node"), "left")
-    return materialize(joined.select("cell", *_MEMBER, F.coalesce("root", "doc_id").alias("label")))
+    return compacted(joined.select("cell", *_MEMBER, F.coalesce("root", "doc_id").alias("label")))
 
 
 def _compare(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -183,18 +185,19 @@ def _contested_shingles(members: DataFrame, texts: DataFrame, likeness: Likeness
 
     undecided = lookup(members, _mixed(members, "cell"), ["cell"], "inner").drop("cell").distinct()
     sets = materialize(undecided.join(texts, _VERSION).withColumn("shingles", shingles_of("text")).drop("text"))
-    entries = sets.select(*_MEMBER, "label", F.explode("shingles").alias("bucket"))
-    by_rarity = Window.partitionBy(*_VERSION).orderBy("count", "bucket")
+    entries = sets.select(*_MEMBER, "label", F.explode("shingles").alias("shingle"))
+    by_rarity = Window.partitionBy(*_VERSION).orderBy("count", "shingle")
     size, behind, percent = F.col("n_shingles"), F.col("behind"), likeness.percent
-    prefixes = materialize(
-        lookup(entries, entries.groupBy("bucket").count(), ["bucket"], "inner")
+    prefixes = compacted(
+        lookup(entries, entries.groupBy("shingle").count(), ["shingle"], "inner")
         .withColumn("behind", size + 1 - F.row_number().over(by_rarity))
         .where((F.col("count") > 1) & (100 * behind >= percent * size))
     )
-    smallest = prefixes.groupBy("bucket").agg(F.min(size).alias("smallest"))
+    smallest = prefixes.groupBy("shingle").agg(F.min(size).alias("smallest"))
     enough = (100 + percent) * behind >= percent * (size + F.col("smallest"))
-    viable = materialize(lookup(prefixes, smallest, ["bucket"], "inner").where(enough))
-    return lookup(viable, _mixed(viable, "bucket"), ["bucket"], "inner").select(*_MEMBER, "bucket")
+    viable = compacted(lookup(prefixes, smallest, ["shingle"], "inner").where(enough))
+    contested = lookup(viable, _mixed(viable, "shingle"), ["shingle"], "inner")
+    return contested.select(*_MEMBER, F.col("shingle").alias("bucket"))
 
 
 def _mixed(members: DataFrame, key: str) -> DataFrame:
@@ -213,7 +216,7 @@ def _block_pairs(members: DataFrame, block_shingles: int) -> DataFrame:
     sided = lookup(members, commonest, ["cell"]).withColumn("leads", F.col("label") == F.col("commonest"))
     # Blocks of the most common label count down from -1, and the others up from 0.
     block = F.when(F.col("leads"), -1 - _own_block()).otherwise(_own_block())
-    placed = materialize(_with_block_counts(sided, ["cell", "leads"], block_shingles).withColumn("block", block))
+    placed = compacted(_with_block_counts(sided, ["cell", "leads"], block_shingles).withColumn("block", block))
     extent = placed.groupBy("cell").agg(F.min("block").alias("first"), F.max("block").alias("last")).where("last >= 0")
     partners = F.sequence(F.when(F.col("leads"), 0).otherwise(F.col("first")), F.col("last"))
     paired = lookup(placed, extent, ["cell"], "inner").withColumn("partner", F.explode(partners))
