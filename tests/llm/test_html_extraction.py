@@ -73,4 +73,5 @@ def test_odd_rows(spark):
 
 
 def test_deep_and_unclosed_markup_is_read_in_one_pass():
-    assert [block.text for block in page_blocks("<div>" * 50_000 + "deep" + "</ul>" * 50_000 + "<a " * 50_000)] == ["deep"]
+    html = "<div>" * 50_000 + "deep" + "</ul>" * 50_000 + "<a " * 50_000
+    assert [block.text for block in page_blocks(html)] == ["deep"]
