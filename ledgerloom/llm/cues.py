@@ -1,0 +1,192 @@
+"""The words that make a text toxic, and how much each of them counts.
+
+A *cue* is a whole word, or a stem (written ``stem-``) that longer words begin with. The score is a noisy OR over
+three kinds of cause:
+
+- An *insult* is a word that no clean example has. One is enough, however long the text.
+- A *hint* is a stem, or a word that clean texts have too. A long text meets a few hints by accident, so they count
+  together, by a logistic curve over the number of different hinted words and the length of the text.
+- A leak stands for everything else.
+"""
+
+import math
+from collections import Counter
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import regex
+
+from ledgerloom.llm.batches import split_words
+
+LETTERS = r"\p{L}+"
+STEM_LETTERS = range(3, 11)
+# The texts with a cue need this log-likelihood ratio or, in a tiny sample, this share of all that its labels can tell.
+MIN_TEXT_EVIDENCE = 9.0
+MIN_EXPLAINED_SHARE = 0.1
+# A weaker cue is taken if it has this ratio, and so many toxic texts, among those that the others leave unexplained.
+MIN_FURTHER_EVIDENCE = 7.0
+MIN_FURTHER_TEXTS = 3
+# Before its uses are counted, a cue is taken to have been seen once, with this chance of being the cause.
+PRIOR_CHANCE = 0.7
+_CURVE_PENALTY = 0.1
+_USUAL_WORDS = 200
+_PASSES = 100
+
+
+class Sample(NamedTuple):
+    """Labelled texts. Text ``text[i]`` has ``forms[i]`` different words of cue ``cue[i]``."""
+
+    toxic: np.ndarray
+    n_words: np.ndarray
+    text: np.ndarray
+    cue: np.ndarray
+    forms: np.ndarray
+
+
+@dataclass(frozen=True)
+class Causes:
+    """Each insult's chance of making a text toxic, the hints with the coefficients of their curve, and the leak."""
+
+    chances: dict[str, float]
+    hints: frozenset[str]
+    curve: tuple[float, ...]
+    leak: float
+
+    @property
+    def cues(self) -> frozenset[str]:
+        return self.hints.union(self.chances)
+
+    def score(self, n_words: int, forms: Counter[str]) -> float:
+        harmless = (1 - self.leak) * math.prod(1 - self.chances.get(cue, 0) for cue in sorted(forms))
+        if hinted := sum(count for cue, count in forms.items() if cue in self.hints):
+            harmless *= 1 - _logistic(_curve_terms(hinted, n_words) @ self.curve)
+        return float(1 - harmless)
+
+
+def find_cues(texts: pa.Array, cues: Collection[str]) -> Iterator[tuple[int, Counter[str]]]:
+    """For each restored text, its number of words and how many different words it has of each cue."""
+
+    def matches(token: str) -> set[tuple[str, str]]:
+        return {(cue, word) for word in regex.findall(LETTERS, token) for cue in _cues_of(word) if cue in cues}
+
+    tokens = split_words(texts)
+    any_cue = "|".join(sorted({cue.rstrip("-") for cue in cues})) or r"\b\B"
+    possible = pc.match_substring_regex(tokens.vocabulary, any_cue).to_numpy(zero_copy_only=False)
+    by_code = {code: matches(tokens.vocabulary[code].as_py()) for code in np.flatnonzero(possible).tolist()}
+    places = np.flatnonzero(possible[tokens.codes])
+    found = [set() for _ in range(len(texts))]
+    for text, code in zip(np.searchsorted(tokens.bounds, places, "right") - 1, tokens.codes[places].tolist()):
+        found[text] |= by_code[code]
+    return zip(np.diff(tokens.bounds).tolist(), (Counter(cue for cue, _ in words) for words in found))
+
+
+def fit_causes(sample: Sample, candidates: Sequence[str]) -> Causes:
+    """Choose among the candidates, fit the curve on the texts without insults, and then the chances and the leak."""
+    chosen = _convincing(sample, candidates)
+    in_clean_texts = np.bincount(sample.cue[~sample.toxic[sample.text]], minlength=len(candidates)) > 0
+    is_hint = chosen & (in_clean_texts | np.array([cue.endswith("-") for cue in candidates], bool))
+    is_insult = chosen & ~is_hint
+
+    hinted, insults = (
+        np.bincount(sample.text, sample.forms * kind[sample.cue], len(sample.toxic)) for kind in (is_hint, is_insult)
+    )
+    terms = _curve_terms(hinted, sample.n_words)
+    undecided = (hinted > 0) & (insults == 0)
+    curve = _fit_curve(terms[undecided], sample.toxic[undecided])
+    chances, leak = _fit_noisy_or(sample, is_insult, (hinted > 0) * _logistic(terms @ curve))
+    return Causes(
+        {candidates[number]: float(chances[number]) for number in np.flatnonzero(is_insult)},
+        frozenset(candidates[number] for number in np.flatnonzero(is_hint)),
+        tuple(curve.tolist()),
+        leak,
+    )
+
+
+def _cues_of(word: str) -> list[str]:
+    return [word, *(f"{word[:size]}-" for size in STEM_LETTERS if size < len(word))]
+
+
+def _convincing(sample: Sample, candidates: Sequence[str]) -> np.ndarray:
+    """The cues whose texts are toxic often enough. Uses alone would blame the words of two long texts.
+
+    Of stems that begin with one another only the best is taken, and no word that a better stem covers.
+    """
+    chosen, is_open = np.zeros(len(candidates), bool), np.ones(len(candidates), bool)
+    covers = [_cues_of(cue) for cue in candidates]
+
+    def take_best(evidence: np.ndarray, needed: float) -> bool:
+        eligible = np.flatnonzero(is_open & (evidence >= needed))
+        if not len(eligible):
+            return False
+        best = max(eligible, key=lambda number: (evidence[number], len(candidates[number])))
+        for number, cue in enumerate(candidates):
+            if candidates[best] in covers[number] or (candidates[best].endswith("-") and cue in covers[best]):
+                is_open[number] = False
+        chosen[best] = True
+        return True
+
+    unexplained = np.ones(len(sample.toxic), bool)
+    alone = _evidence(sample, len(candidates), unexplained, 1)
+    needed = min(MIN_TEXT_EVIDENCE, MIN_EXPLAINED_SHARE * _uncertainty(sample.toxic.sum(), len(sample.toxic)))
+    while True:
+        if take_best(alone, needed):
+            continue
+        unexplained[sample.text[chosen[sample.cue]]] = False
+        if not take_best(_evidence(sample, len(candidates), unexplained, MIN_FURTHER_TEXTS), MIN_FURTHER_EVIDENCE):
+            return chosen
+
+
+def _evidence(sample: Sample, n_cues: int, among: np.ndarray, min_toxic: int) -> np.ndarray:
+    """How much each cue tells about the labels of the texts ``among``, by one of its words or by two."""
+    all_toxic, all_texts = sample.toxic[among].sum(), among.sum()
+    best = np.zeros(n_cues)
+    for forms in (1, 2):
+        counted = among[sample.text] & (sample.forms >= forms)
+        texts = np.bincount(sample.cue[counted], minlength=n_cues)
+        toxic = np.bincount(sample.cue[counted & sample.toxic[sample.text]], minlength=n_cues)
+        left = _uncertainty(toxic, texts) + _uncertainty(all_toxic - toxic, all_texts - texts)
+        accuses = (toxic >= min_toxic) & (toxic * all_texts > texts * all_toxic)
+        best = np.maximum(best, accuses * (_uncertainty(all_toxic, all_texts) - left))
+    return best
+
+
+def _uncertainty(hits, total):
+    return -sum(part * np.log(np.maximum(part, 1) / np.maximum(total, 1)) for part in (hits, total - hits))
+
+
+def _logistic(log_odds):
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
+def _curve_terms(hinted, n_words) -> np.ndarray:
+    sizes = np.maximum(hinted, 1), np.maximum(n_words, 1) / _USUAL_WORDS
+    return np.stack([np.ones_like(hinted), *np.log(sizes)], axis=-1)
+
+
+def _fit_curve(terms: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Logistic regression by damped Newton steps, drawn towards a flat curve at ``PRIOR_CHANCE``."""
+    prior = np.array([math.log(PRIOR_CHANCE / (1 - PRIOR_CHANCE)), 0, 0])
+    curve = prior
+    for _ in range(_PASSES):
+        chance = _logistic(terms @ curve)
+        gradient = terms.T @ (toxic - chance) - _CURVE_PENALTY * (curve - prior)
+        information = (terms.T * chance * (1 - chance)) @ terms + _CURVE_PENALTY * np.eye(len(prior))
+        curve = curve + np.linalg.solve(information, gradient) / 2
+    return curve
+
+
+def _fit_noisy_or(sample: Sample, is_insult: np.ndarray, by_hints: np.ndarray) -> tuple[np.ndarray, float]:
+    """The insults' chances and the leak, by expectation-maximisation, given each text's chance ``by_hints``."""
+    cue, text, toxic = sample.cue[is_insult[sample.cue]], sample.text[is_insult[sample.cue]], sample.toxic
+    uses = np.bincount(cue, minlength=len(is_insult))
+    chances, leak = np.full(len(is_insult), PRIOR_CHANCE), 0.05
+    for _ in range(_PASSES):
+        harmless = (1 - leak) * (1 - by_hints) * np.exp(np.bincount(text, np.log1p(-chances[cue]), len(toxic)))
+        blame = np.divide(1, 1 - harmless, out=np.zeros(len(toxic)), where=toxic)
+        chances = (chances * np.bincount(cue, blame[text], len(uses)) + PRIOR_CHANCE) / (uses + 1)
+        leak = leak * blame.sum() / (len(toxic) + 1)
+    return chances, float(leak)

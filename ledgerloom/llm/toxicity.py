@@ -1,8 +1,7 @@
 """Toxicity scores for texts whose disguised words have been restored first.
 
-One insult makes a long text toxic, so the score is a noisy OR: each *cue* in the restored text has its own chance
-of making it toxic, and a leak stands for all other causes. A cue is a whole word, or a stem (written ``stem-``)
-that longer words begin with. Cues and chances are learned from labels; the score reads nothing but the text.
+The restored text is searched for cues, which :mod:`ledgerloom.llm.cues` weighs. Cues and weights are learned from
+labels; the score reads nothing but the text.
 """
 
 from collections.abc import Sequence
@@ -10,47 +9,43 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import split_words, text_slices
-from ledgerloom.llm.deobfuscation import fit_character_model, restored_text
+from ledgerloom.llm.batches import per_worker, text_slices
+from ledgerloom.llm.cues import LETTERS, STEM_LETTERS, Causes, Sample, find_cues, fit_causes
+from ledgerloom.llm.deobfuscation import Decoder, fit_character_model, restored_text
 from ledgerloom.workspace import materialize
 
 THRESHOLD = 0.3
 MAX_EXAMPLES = 20_000
 MAX_CUES = 2_000
 
-STEM_LETTERS = range(3, 11)
 # A cue's uses need this log-likelihood ratio against chance, and this share of them must be in toxic texts.
 MIN_EVIDENCE = 12.0
-MIN_PURITY = 0.75
-# The texts that hold it need this ratio too or, in a tiny sample, this share of all that its labels can tell.
-MIN_TEXT_EVIDENCE = 9.0
-MIN_EXPLAINED_SHARE = 0.1
-# Before its uses are counted, a cue is taken to have been seen once, with this chance of being the cause.
-PRIOR_CHANCE = 0.7
-_PASSES = 100
-_LETTERS = r"\p{L}+"
+MIN_PURITY = 0.5
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     character_costs: np.ndarray
-    chances: dict[str, float]
-    leak: float
+    causes: Causes
 
     def restored(self, spark: SparkSession, text: Column) -> Column:
         return restored_text(spark, text, self.character_costs)
 
-    def cues(self, spark: SparkSession, text: Column) -> Column:
-        """The cues in the restored ``text``, each with its chance."""
-        return _cues_in(self.restored(spark, text), self.chances)
+    def verdict(self, spark: SparkSession, text: Column) -> Column:
+        """The ``score`` of ``text`` and the ``cues`` in it. Only one slice of a batch is held restored at a time."""
+        costs, causes = self.character_costs, self.causes
+        decoder = per_worker(spark, lambda: Decoder(costs))
 
-    def score(self, cues: Column) -> Column:
-        return 1 - F.aggregate(cues, F.lit(1 - self.leak), lambda harmless, cue: harmless * (1 - cue["chance"]))
+        @F.arrow_udf("struct<score: double, cues: array<string>>")
+        def judge(texts: pa.Array) -> pa.Array:
+            found = (each for part in text_slices(texts) for each in find_cues(decoder().restore(part), causes.cues))
+            verdicts = [(causes.score(n_words, forms), sorted(forms)) for n_words, forms in found]
+            return pa.array(verdicts, pa.struct({"score": pa.float64(), "cues": pa.list_(pa.string())}))
+
+        return judge(text)
 
 
 def fit_toxicity_model(
@@ -68,11 +63,8 @@ def fit_toxicity_model(
     sample = known.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").distinct()
     examples = materialize(labelled.withColumn("text", restored_text(spark, F.col("text"), costs)))
-
-    cues = _candidate_cues(examples, max_cues)
-    found = _cues_in(F.col("text"), dict.fromkeys(cues, PRIOR_CHANCE))["cue"].alias("cues")
-    by_example = examples.select("doc_id", "toxic", found).groupBy("doc_id", "toxic").agg(F.max("cues").alias("cues"))
-    return ToxicityModel(costs, *_fit_noisy_or(by_example.toArrow(), cues))
+    candidates = _candidate_cues(examples, max_cues)
+    return ToxicityModel(costs, fit_causes(_sample(examples, candidates), candidates))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -80,15 +72,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
 
     Whole texts are read. A null or empty text has no cues and scores the model's leak.
     """
-    found = docs.select("doc_id", model.cues(docs.sparkSession, F.col("text")).alias("cues"))
-    scored = found.withColumn("score", model.score(F.col("cues")))
-    predicted = (F.col("score") >= threshold).cast("int")
-    return scored.select("doc_id", "score", predicted.alias("predicted"), F.col("cues.cue").alias("cues"))
+    judged = docs.select("doc_id", model.verdict(docs.sparkSession, F.col("text")).alias("verdict"))
+    predicted = (F.col("verdict.score") >= threshold).cast("int")
+    return judged.select("doc_id", "verdict.score", predicted.alias("predicted"), "verdict.cues")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, unchanged."""
-    return docs.where(model.score(model.cues(docs.sparkSession, F.col("text"))) < threshold)
+    return docs.where(model.verdict(docs.sparkSession, F.col("text"))["score"] < threshold)
 
 
 def _candidate_cues(examples: DataFrame, max_cues: int) -> list[str]:
@@ -97,7 +88,7 @@ def _candidate_cues(examples: DataFrame, max_cues: int) -> list[str]:
     Uses in toxic texts count once per pair of neighbours, so that copies of one toxic text do not make its harmless
     words suspect. A stem is judged without its commonest word, which is a candidate of its own.
     """
-    texts = examples.select("doc_id", "toxic", F.regexp_extract_all("text", F.lit(_LETTERS), 0).alias("words"))
+    texts = examples.select("doc_id", "toxic", F.regexp_extract_all("text", F.lit(LETTERS), 0).alias("words"))
     in_context = F.transform(
         "words", lambda word, at: F.struct(word, F.xxhash64(F.get("words", at - 1), F.get("words", at + 1)))
     )
@@ -134,58 +125,23 @@ def _candidate_cues(examples: DataFrame, max_cues: int) -> list[str]:
     return [row.cue for row in best.orderBy(evidence.desc(), "cue").limit(max_cues).collect()]
 
 
-def _fit_noisy_or(examples: pa.Table, cues: Sequence[str]) -> tuple[dict[str, float], float]:
-    """The convincing cues' chances, and the leak, by expectation-maximisation over the sampled examples.
-
-    A cue that also occurs in clean texts, and whose toxic texts have better explanations, fades to nearly 0.
-    """
-    examples = examples.sort_by("doc_id")
-    lists = examples["cues"].combine_chunks()
-    cue = pc.index_in(lists.flatten(), pa.array(cues, pa.string())).to_numpy()
-    example, toxic = pc.list_parent_indices(lists).to_numpy(), examples["toxic"].to_numpy()
-    uses = np.bincount(cue, minlength=len(cues))
-    convincing = _is_convincing(np.bincount(cue, toxic[example], len(cues)), uses, toxic.sum(), len(toxic))
-    cue, example = cue[convincing[cue]], example[convincing[cue]]
-    chances, leak = np.full(len(cues), PRIOR_CHANCE), 0.05
-    for _ in range(_PASSES):
-        harmless = (1 - leak) * np.exp(np.bincount(example, np.log1p(-chances[cue]), len(toxic)))
-        blame = np.divide(1, 1 - harmless, out=np.zeros(len(toxic)), where=toxic)
-        chances = (chances * np.bincount(cue, blame[example], len(cues)) + PRIOR_CHANCE) / (uses + 1)
-        leak = leak * blame.sum() / (len(toxic) + 1)
-    return {cues[number]: float(chances[number]) for number in np.flatnonzero(convincing)}, float(leak)
-
-
-def _is_convincing(toxic: np.ndarray, texts: np.ndarray, all_toxic: int, all_texts: int) -> np.ndarray:
-    """Whether enough of the texts with each cue are toxic. Uses alone would blame the words of two long texts."""
-
-    def uncertainty(hits, total):
-        return -sum(part * np.log(np.maximum(part, 1) / np.maximum(total, 1)) for part in (hits, total - hits))
-
-    before = uncertainty(all_toxic, all_texts)
-    explained = before - uncertainty(toxic, texts) - uncertainty(all_toxic - toxic, all_texts - texts)
-    return explained >= min(MIN_TEXT_EVIDENCE, MIN_EXPLAINED_SHARE * before)
-
-
-def _cues_in(restored: Column, chances: dict[str, float]) -> Column:
-    any_cue = "|".join(sorted({cue.rstrip("-") for cue in chances})) or r"\b\B"
-
-    def cues_of(token: str) -> set[str]:
-        words = regex.findall(_LETTERS, token)
-        stems = (f"{word[:size]}-" for word in words for size in STEM_LETTERS if size < len(word))
-        return chances.keys() & {*words, *stems}
-
-    @F.arrow_udf("array<struct<cue: string, chance: double>>")
-    def find_cues(texts: pa.Array) -> pa.Array:
-        rows = []
-        for part in text_slices(texts):
-            tokens = split_words(part)
-            possible = pc.match_substring_regex(tokens.vocabulary, any_cue).to_numpy(zero_copy_only=False)
-            by_code = {code: cues_of(tokens.vocabulary[code].as_py()) for code in np.flatnonzero(possible).tolist()}
-            places = np.flatnonzero(possible[tokens.codes])
-            found = [set() for _ in range(len(part))]
-            for text, code in zip(np.searchsorted(tokens.bounds, places, "right") - 1, tokens.codes[places].tolist()):
-                found[text] |= by_code[code]
-            rows += ([(cue, chances[cue]) for cue in sorted(cues)] for cues in found)
-        return pa.array(rows, pa.list_(pa.struct({"cue": pa.string(), "chance": pa.float64()})))
-
-    return find_cues(restored)
+def _sample(examples: DataFrame, candidates: Sequence[str]) -> Sample:
+    """The label, length and cue counts of each sampled document; of its versions, the one with the most cues."""
+    numbers = {cue: number for number, cue in enumerate(candidates)}
+
+    @F.arrow_udf("struct<n_words: int, cue: array<int>, forms: array<int>>")
+    def count_cues(texts: pa.Array) -> pa.Array:
+        found = (each for part in text_slices(texts) for each in find_cues(part, numbers))
+        rows = [
+            (n_words, [numbers[cue] for cue in sorted(forms)], [forms[cue] for cue in sorted(forms)])
+            for n_words, forms in found
+        ]
+        integers = pa.list_(pa.int32())
+        return pa.array(rows, pa.struct({"n_words": pa.int32(), "cue": integers, "forms": integers}))
+
+    fullest = F.max(F.struct(F.size("found.cue"), "found"))["found"].alias("found")
+    counted = examples.withColumn("found", count_cues("text")).groupBy("doc_id", "toxic").agg(fullest)
+    texts = counted.select("doc_id", "toxic", "found.*").toArrow().sort_by("doc_id")
+    cue, forms = (texts[name].combine_chunks() for name in ("cue", "forms"))
+    columns = texts["toxic"], texts["n_words"], cue.value_parent_indices(), cue.flatten(), forms.flatten()
+    return Sample(*(column.to_numpy() for column in columns))

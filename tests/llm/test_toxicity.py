@@ -66,7 +66,26 @@ def test_disguises_and_late_insults_are_caught_and_odd_rows_are_clean(spark, mod
 
 
 def test_the_words_of_two_long_mislabelled_texts_are_no_cues(model):
-    assert sorted(model.chances) == sorted(INSULTS)
+    assert sorted(model.causes.chances) == sorted(model.causes.cues) == sorted(INSULTS)
+
+
+def test_words_that_clean_texts_have_too_count_by_their_density(spark):
+    rng = random.Random(13)
+    family = [f"grox{ending}" for ending in "a el in or ut ys ak ep".split()]
+
+    def text(n_words, n_hints):
+        return " ".join(f"{prose(rng, n_words // n_hints)} {hint}" for hint in rng.sample(family, n_hints))
+
+    labelled = [(text(rng.randint(40, 150), 4), 1) for _ in range(40)]
+    labelled += [(text(rng.randint(200, 1500), 1), 0) for _ in range(30)] + [(prose(rng, 100), 0) for _ in range(200)]
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(labelled)])
+    fitted = fit_toxicity_model(docs, table(spark, [(n, toxic) for n, (_, toxic) in enumerate(labelled)], LABELS))
+    assert fitted.causes.hints == {"grox-"} and not fitted.causes.chances
+
+    unseen = [text(80, 3), f"{prose(rng, 60)} groxum gr0xil groxon", text(600, 1), text(9000, 2)]
+    unseen.append(f"{prose(rng, 600)}{' groxel' * 30}")
+    scores = score_toxicity(documents(spark, list(enumerate(unseen))), fitted)
+    assert tuples(scores, "doc_id", "predicted") == list(enumerate([1, 1, 0, 0, 0]))
 
 
 def test_without_documents_or_labels_nothing_is_toxic(spark):
