@@ -16,11 +16,10 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from ledgerloom.llm.batches import split_words
+from ledgerloom.llm.batches import Words, bounds_of
 
 LETTERS = r"\p{L}+"
 STEM_LETTERS = range(3, 11)
@@ -67,21 +66,23 @@ class Causes:
         return float(1 - harmless)
 
 
-def find_cues(texts: pa.Array, cues: Collection[str]) -> Iterator[tuple[int, Counter[str]]]:
+def find_cues(tokens: Words, cues: Collection[str]) -> Iterator[tuple[int, Counter[str]]]:
     """For each restored text, its number of words and how many different words it has of each cue."""
 
     def matches(token: str) -> set[tuple[str, str]]:
         return {(cue, word) for word in regex.findall(LETTERS, token) for cue in _cues_of(word) if cue in cues}
 
-    tokens = split_words(texts)
+    trimmed = pc.ascii_trim_whitespace(tokens.vocabulary)
+    parts, sizes = pc.list_value_length(pc.ascii_split_whitespace(trimmed)), pc.binary_length(trimmed)
+    n_words = np.diff(bounds_of(np.minimum(parts.to_numpy(), sizes.to_numpy())[tokens.codes])[tokens.bounds])
     any_cue = "|".join(sorted({cue.rstrip("-") for cue in cues})) or r"\b\B"
     possible = pc.match_substring_regex(tokens.vocabulary, any_cue).to_numpy(zero_copy_only=False)
     by_code = {code: matches(tokens.vocabulary[code].as_py()) for code in np.flatnonzero(possible).tolist()}
     places = np.flatnonzero(possible[tokens.codes])
-    found = [set() for _ in range(len(texts))]
+    found = [set() for _ in n_words]
     for text, code in zip(np.searchsorted(tokens.bounds, places, "right") - 1, tokens.codes[places].tolist()):
         found[text] |= by_code[code]
-    return zip(np.diff(tokens.bounds).tolist(), (Counter(cue for cue, _ in words) for words in found))
+    return zip(n_words.tolist(), (Counter(cue for cue, _ in words) for words in found))
 
 
 def fit_causes(sample: Sample, candidates: Sequence[str]) -> Causes:

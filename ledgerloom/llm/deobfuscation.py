@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import per_worker, text_slices
+from ledgerloom.llm.batches import Words, bounds_of, per_worker, text_slices
 
 ORDER = 4
 # Symbol 0 is the edge of a word, 1 to 26 are a to z, and all other letters share the rest.
@@ -51,6 +51,7 @@ _SPACED_LETTERS = 3
 _REMEMBERED_WORDS = 1 << 18
 
 
+@lru_cache(1 << 12)
 def _symbol(character: str) -> int:
     if not character.isalpha():
         return 0
@@ -100,6 +101,9 @@ def lattice(span: str) -> Iterator[list[tuple[int, str, float]]]:
     spaced_out = sum(character in SEPARATORS for character in span[solid[0] : solid[-1]]) >= max(2, len(solid) / 2)
     for run in re.finditer(r"(.)\1*", span, re.DOTALL):
         character, first, end = run[1], run.start(), run.end()
+        if end - first == 1 and character.isalpha():
+            yield [(end, character, 0.0)]
+            continue
         stretched = end - first > 2
         for place in range(first, end):
             inside = solid[0] < place < solid[-1]
@@ -156,7 +160,13 @@ class Decoder:
         return "".join(reversed(parts))
 
     def restore(self, texts: pa.Array) -> pa.Array:
-        """The texts in lower case with their disguised words restored. Each different word is looked at once."""
+        """The texts in lower case with their disguised words restored."""
+        codes, vocabulary, bounds = self.restored_tokens(texts)
+        lists = pa.ListArray.from_arrays(bounds.astype(np.int32), vocabulary.take(codes))
+        return pc.replace_substring(pc.binary_join(lists, pa.scalar(" ", vocabulary.type)), " \n ", "\n")
+
+    def restored_tokens(self, texts: pa.Array) -> Words:
+        """What lies between the restored texts' spaces, line feeds included. Each different token is looked at once."""
         lists = pc.split_pattern(pc.replace_substring(texts, "\n", " \n "), " ")
         encoded = lists.values.dictionary_encode()
         codes, vocabulary = encoded.indices.to_numpy().copy(), pc.utf8_lower(encoded.dictionary)
@@ -170,10 +180,8 @@ class Decoder:
         suspect = pc.match_substring_regex(vocabulary, _SUSPECT)
         decoded = list(map(self._remembered, vocabulary.filter(suspect).to_numpy(zero_copy_only=False)))
         restored = pc.replace_with_mask(vocabulary, suspect, pa.array(decoded, vocabulary.type))
-        restored = pa.concat_arrays([restored, pa.array(joined, vocabulary.type)]).take(codes[kept])
-        bounds = np.append(0, np.cumsum(kept)).astype(np.int32)[lists.offsets.to_numpy()]
-        spaced = pc.binary_join(pa.ListArray.from_arrays(bounds, restored), pa.scalar(" ", restored.type))
-        return pc.replace_substring(spaced, " \n ", "\n")
+        restored = pa.concat_arrays([restored, pa.array(joined, vocabulary.type)])
+        return Words(codes[kept], restored, bounds_of(kept)[lists.offsets.to_numpy()])
 
 
 def _spaced_runs(is_single: pa.Array, codes: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int]]:

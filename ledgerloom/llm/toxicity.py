@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import per_worker, text_slices
+from ledgerloom.llm.batches import per_worker, split_words, text_slices
 from ledgerloom.llm.cues import LETTERS, STEM_LETTERS, Causes, Sample, find_cues, fit_causes
 from ledgerloom.llm.deobfuscation import Decoder, fit_character_model, restored_text
 from ledgerloom.workspace import materialize
@@ -41,7 +41,8 @@ class ToxicityModel:
 
         @F.arrow_udf("struct<score: double, cues: array<string>>")
         def judge(texts: pa.Array) -> pa.Array:
-            found = (each for part in text_slices(texts) for each in find_cues(decoder().restore(part), causes.cues))
+            restored = map(decoder().restored_tokens, text_slices(texts))
+            found = (each for tokens in restored for each in find_cues(tokens, causes.cues))
             verdicts = [(causes.score(n_words, forms), sorted(forms)) for n_words, forms in found]
             return pa.array(verdicts, pa.struct({"score": pa.float64(), "cues": pa.list_(pa.string())}))
 
@@ -131,7 +132,7 @@ def _sample(examples: DataFrame, candidates: Sequence[str]) -> Sample:
 
     @F.arrow_udf("struct<n_words: int, cue: array<int>, forms: array<int>>")
     def count_cues(texts: pa.Array) -> pa.Array:
-        found = (each for part in text_slices(texts) for each in find_cues(part, numbers))
+        found = (each for part in text_slices(texts) for each in find_cues(split_words(part), numbers))
         rows = [
             (n_words, [numbers[cue] for cue in sorted(forms)], [forms[cue] for cue in sorted(forms)])
             for n_words, forms in found
