@@ -1,4 +1,4 @@
-"""Plain DuckDB statements of what two corpus queries return, written for clarity rather than scale."""
+"""Plain DuckDB statements of what some corpus queries return, written for clarity rather than scale."""
 
 NEAR_DUPLICATE_GROUPS = r"""
 WITH RECURSIVE worded AS (
@@ -47,3 +47,49 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (frequent) AS n_dropped,
 FROM keyed JOIN counted USING (line_key)
 GROUP BY row_no, doc_id
 """
+
+SOURCE_DIVERGENCES = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), uses AS MATERIALIZED (
+    SELECT row_no, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM texts
+), kept AS (
+    SELECT lang, term, count(*) AS overall FROM uses GROUP BY ALL HAVING count(DISTINCT row_no) >= 10
+), sources AS MATERIALIZED (
+    SELECT DISTINCT lang, source FROM texts
+), counted AS (
+    SELECT lang, source, term, overall + 2::HUGEINT AS overall, count(row_no) + 2::HUGEINT AS own
+    FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY ALL
+), shares AS MATERIALIZED (
+    SELECT *, 1 + 1000000000 * own // sum(own) OVER its_terms AS p,
+        1 + 1000000000 * overall // sum(overall) OVER its_terms AS q
+    FROM counted WINDOW its_terms AS (PARTITION BY lang, source)
+), differences AS (
+    SELECT lang, a.source, b.source AS item, (a.p - b.p) * (a.p - b.p) // (a.p + b.p) AS f
+    FROM shares a JOIN shares b USING (lang, term)
+    UNION ALL
+    SELECT lang, a.source, b.source, 0 FROM sources a JOIN sources b USING (lang)
+), parts AS (
+    SELECT lang, source, 'pair' AS part, item, sum(f) AS f FROM differences WHERE item != source GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q) FROM shares WHERE own > 2 AND p > q
+)
+SELECT lang, source, part, item, f::BIGINT AS value,
+    (row_number() OVER (PARTITION BY lang, source, part ORDER BY f DESC, item))::INT AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 10
+"""
+
+NEAREST_EMBEDDINGS = """
+WITH vectors AS MATERIALIZED (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT asking.vec_id AS query_id, other.vec_id, list_dot_product(asking.vector, other.vector)::BIGINT AS score
+    FROM vectors asking JOIN vectors other ON asking.vec_id != other.vec_id
+    WHERE asking.vec_id % 50 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 5
+"""

@@ -3,14 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import html_extraction, licences, mixing, near_dedup, packing, quality, toxicity
+from ledgerloom.llm import divergence, html_extraction, licences, mixing, near_dedup, packing, quality, top_k, toxicity
 from ledgerloom.llm.line_dedup import LineIndex
 
 MIX = mixing.Recipe(weights=(5, 2, 1), budget=1.5, max_epochs=2)
+# The embeddings whose id is a multiple of this are the queries of the search.
+QUERY_EVERY = 50
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``pages`` and ``conversations``, with all the columns it has."""
+    """One of ``documents``, ``labels``, ``pages``, ``conversations`` and ``embeddings``, with all its columns."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -76,3 +78,15 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     extracted = html_extraction.extract_main_text(read_corpus_table(spark, folder, "pages"))
     n_chars = F.length("text").cast("long").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars, "n_repeated", "n_marked")
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source lies from the others of its language, and the terms that it overuses most."""
+    return divergence.audit_sources(read_corpus_table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest integer inner products of each query among all other embeddings."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    vectors = embeddings.select("vec_id", top_k.quantised(F.col("embedding")).alias("vector"))
+    return top_k.search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors)

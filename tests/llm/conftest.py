@@ -19,8 +19,9 @@ def corpus():
 
 @pytest.fixture
 def stated(corpus):
-    """Runs a SQL definition over the corpus's documents."""
+    """Runs a SQL definition over the corpus's documents and embeddings."""
     connection = duckdb.connect()
-    connection.execute(f"CREATE VIEW documents AS SELECT * FROM '{corpus}/documents.parquet'")
+    for name in ("documents", "embeddings"):
+        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{corpus}/{name}.parquet'")
     yield lambda sql: connection.sql(sql).to_arrow_table()
     connection.close()
