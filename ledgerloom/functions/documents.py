@@ -9,8 +9,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from ledgerloom.functions import plain_xml
-
 _STRICT_JSON = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"""
 
@@ -32,25 +30,14 @@ def xml_fields(text: str, root: str, paths: Mapping[str, str]) -> Column:
     """A struct of ``well_formed`` and the first match of each path below the ``root`` element.
 
     A path names an element (``appmsg/title``) or an attribute (``emoji/@type``, ``@ticket``). Absent and empty
-    values are null. Plain documents are read in the JVM; only the text of the others goes to a full parser.
+    values are null. A null text is not well formed, and external entities are never loaded.
     """
-    document = F.expr(text)
-    plain = plain_xml.is_plain(document, list(paths.values()))
-    values = (plain_xml.first_match(document, root, path).alias(name) for name, path in paths.items())
-    unusual = F.when(document.isNull(), "").when(~plain, document)
-    return F.coalesce(parsed_xml_fields(unusual, root, paths), F.struct(F.lit(True).alias("well_formed"), *values))
-
-
-def parsed_xml_fields(document: Column, root: str, paths: Mapping[str, str]) -> Column:
-    """:func:`xml_fields` by expat, and null for null. External entities are never loaded."""
     schema = StructType([StructField("well_formed", BooleanType())] + [StructField(n, StringType()) for n in paths])
     arrow_type = pa.struct([("well_formed", pa.bool_())] + [(name, pa.string()) for name in paths])
     steps = [_split_path(path) for path in paths.values()]
 
-    def read(text: str | None) -> tuple | None:
-        if text is None:
-            return None
-        if not text or (tree := _parse_xml(text)) is None:
+    def read(document: str | None) -> tuple:
+        if not document or (tree := _parse_xml(document)) is None:
             return (False,) + (None,) * len(steps)
         return (True, *(_first_match(tree, *step) if tree.tag == root else None for step in steps))
 
@@ -59,7 +46,7 @@ def parsed_xml_fields(document: Column, root: str, paths: Mapping[str, str]) ->
         return pa.array(map(read, documents.to_numpy(zero_copy_only=False)), arrow_type)
 
     # Otherwise Catalyst copies the call into every filter on one of its fields, and parses again there.
-    return read_xml.asNondeterministic()(document)
+    return read_xml.asNondeterministic()(F.expr(text))
 
 
 def _parse_xml(document: str) -> ElementTree.Element | None:

@@ -2,12 +2,13 @@
 
 import random
 from datetime import date
+from xml.dom import expatbuilder
+from xml.parsers.expat import ExpatError
 
 import pytest
-from pyspark.sql import functions as F
 
-from ledgerloom.functions import dates, numbers, plain_xml, securities
-from ledgerloom.functions.documents import parsed_xml_fields, xml_fields
+from ledgerloom.functions import dates, numbers, securities
+from ledgerloom.functions.documents import xml_fields
 from ledgerloom.functions.syntax import literal
 from ledgerloom.operators.binning import binned
 from ledgerloom.plans.chat.messages import CARD_PATHS, DICE_PATHS, FRIEND_REQUEST_PATHS
@@ -44,7 +45,27 @@ def test_rounding_leaves_large_values_alone(spark):
     assert_maps(spark, lambda value: numbers.round_half_up(value, 9), {x: x for x in (5e6, -123456789.25, 1e300)})
 
 
-def test_xml_that_is_read_in_the_jvm_gives_what_a_full_parser_gives(spark):
+def fields_by_dom(text, paths):
+    def content(node):
+        is_text = node.nodeType in (node.TEXT_NODE, node.CDATA_SECTION_NODE)
+        return node.data if is_text else "".join(map(content, node.childNodes))
+
+    def first(path):
+        elements, _, attribute = f"msg/{path}".partition("/@")
+        nodes = [document]
+        for name in elements.split("/"):
+            nodes = [child for node in nodes for child in node.childNodes if getattr(child, "tagName", None) == name]
+        named = (node.getAttribute(attribute) for node in nodes if node.hasAttribute(attribute))
+        return next(named if attribute else map(content, nodes), None) or None
+
+    try:
+        document = expatbuilder.parseString(text, namespaces=False)
+    except ExpatError:
+        return {"well_formed": False} | dict.fromkeys(paths)
+    return {"well_formed": True} | {name: first(path) for name, path in paths.items()}
+
+
+def test_xml_fields_equal_a_walk_of_the_document_tree(spark):
     # Made-up documents, most of them corrupted on purpose.
     rng, ordinary = random.Random(12), [INVITATION, dice("ann", 5), "<msg ticket='t&amp;lt;' encryptusername=\"e\"/>"]
     insertions = [*"<>&'\"/= \t\n\r]\x01é", "", "]]>", "&#65;", "&lt;", "<!-- c -->", "<b/>", "<url>u</url>", " a='1'"]
@@ -53,16 +74,11 @@ def test_xml_that_is_read_in_the_jvm_gives_what_a_full_parser_gives(spark):
         place = rng.randrange(len(text))
         texts.append(text[:place] + rng.choice(insertions) + text[place + rng.randrange(3) :])
 
-    paths, text = CARD_PATHS | DICE_PATHS | FRIEND_REQUEST_PATHS, F.col("text")
-    read = spark.createDataFrame([(text,) for text in texts], "text string").select(
-        text,
-        plain_xml.is_plain(text, list(paths.values())).alias("is_plain"),
-        xml_fields("text", "msg", paths).alias("found"),
-        parsed_xml_fields(text, "msg", paths).alias("parsed"),
-    )
-    rows = records(read.coalesce(2))
-    assert [row for row in rows if row["found"] != row["parsed"]] == []
-    assert all(row["is_plain"] for row in rows if row["text"] in ordinary)
+    paths = CARD_PATHS | DICE_PATHS | FRIEND_REQUEST_PATHS
+    documents = spark.createDataFrame([(text,) for text in texts], "text string").coalesce(2)
+    rows = records(documents.withColumn("found", xml_fields("text", "msg", paths)))
+    assert [row for row in rows if row["found"] != fields_by_dom(row["text"], paths)] == []
+    assert all(row["found"]["well_formed"] for row in rows if row["text"] in ordinary)
 
 
 def test_iso_dates(spark):
