@@ -78,7 +78,7 @@ class AppendLog:
         return stored
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows that :meth:`unseen` returned."""
+        """Add rows unchecked: those known to be unseen, or any rows to a log whose readers do not mind copies."""
         writer = self.file_format.writer(rows.select(self.columns), self.partition_by)
         # A killed writer leaves finished task files in its attempt folder; a new attempt must not commit them too.
         writer.option("mapreduce.job.application.attempt.id", random.SystemRandom().randrange(1, 2**31))

@@ -18,9 +18,16 @@ class Folder:
     def _at(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme. The catalog would take a relative one to lie in its warehouse."""
+        return self._files.makeQualified(self._at("")).toString()
+
     def has(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
+    def create(self) -> None:
+        self._files.mkdirs(self._at(""))
+
     def children(self, name: str = "") -> list[str]:
         """The names inside the folder, or inside its subfolder ``name``, without hidden and marker files."""
         if not self.has(name):

@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.session import session_settings
@@ -28,9 +29,21 @@ class FileFormat:
         Partitioned output is rebalanced, which makes few files per value and splits hot values. With only a
         couple of values that shuffle is better left out.
         """
-        if partition_by and rebalance:
-            rows = rows.hint("rebalance", *partition_by)
-        return rows.write.format(self.name).options(**self.write_options).partitionBy(*partition_by)
+        arranged = _rebalanced(rows, partition_by) if rebalance else rows
+        return arranged.write.format(self.name).options(**self.write_options).partitionBy(*partition_by)
+
+    def save(self, rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> None:
+        """Write ``rows`` to a new folder."""
+        self.writer(rows, partition_by, rebalance).save(path)
+
+    def save_counted(self, rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> int:
+        """Like :meth:`save`, and return the number of rows as the writing tasks observed it.
+
+        They are counted after the last shuffle, where Spark counts a task once however often it has to be run.
+        """
+        arranged, written = _rebalanced(rows, partition_by) if rebalance else rows, Observation()
+        self.save(arranged.observe(written, F.count("*").alias("rows")), path, partition_by, rebalance=False)
+        return written.get["rows"]
 
     def with_options(self, **options: object) -> "FileFormat":
         return FileFormat(self.name, {**self.read_options, **options}, {**self.write_options, **options})
@@ -40,6 +53,10 @@ class FileFormat:
         return FileFormat(self.name, {**self.read_options, "multiLine": not wanted}, self.write_options)
 
 
+def _rebalanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
 PARQUET = FileFormat("parquet")
 
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"

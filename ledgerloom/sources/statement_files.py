@@ -2,35 +2,57 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.sources.records import decoded_path
+_LIST_RECURSIVELY = "mapreduce.input.fileinputformat.input.dir.recursive"
 
 
 def read_statement_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file, at any depth, in the shape of the ``statement_docs`` table.
+    """One row per file, at any depth, as in :func:`read_downloads`.
+
+    A file of zero length, which Spark's scan passes over, has a null body and time.
+    """
+    read = _contents(spark, folder)
+    empty = _listing(spark, folder).join(read.select("path"), "path", "left_anti")
+    return _as_downloads(read.unionByName(empty, allowMissingColumns=True))
+
+
+def read_downloads(spark: SparkSession, files: list[str]) -> DataFrame:
+    """One row per file that is not empty, in the shape of the ``statement_docs`` table.
 
     Files are read as bytes, so nothing in them can fail the scan. A file's modification time is its download
-    time and a hash of its path its number. A file of zero length, which Spark lists but does not read, has a null
-    body and time.
+    time and a hash of its path its number.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    read = files.selectExpr(
-        f"{_plain('_metadata.file_path')} AS path",
+    return _as_downloads(_contents(spark, files))
+
+
+def _contents(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return files.selectExpr(
+        f"{_plain('path')} AS path",
         "modificationTime AS fetched_at",
         r"trim(LEADING '\ufeff' FROM make_valid_utf8(string(content))) AS body",
     )
-    empty = _listing(files).join(read.select("path"), "path", "left_anti")
-    return read.unionByName(empty, allowMissingColumns=True).selectExpr(
-        "xxhash64(path) AS fetch_id", "substring_index(path, '/', -1) AS file_name", "fetched_at", "body"
-    )
 
 
-def _plain(uri: str) -> str:
-    return decoded_path(f"regexp_replace({uri}, '^([^:]+):/+', '$1:/')")
+def _as_downloads(files: DataFrame) -> DataFrame:
+    file_name = "substring_index(path, '/', -1) AS file_name"
+    return files.selectExpr("xxhash64(path) AS fetch_id", file_name, "fetched_at", "body")
+
+
+def _plain(path: str) -> str:
+    return f"regexp_replace({path}, '^([^:]+):/+', '$1:/')"
 
 
-def _listing(files: DataFrame) -> DataFrame:
-    """The listing that Spark already holds for a file source, as a table. It never passes through Python."""
-    spark, jvm = files.sparkSession, files.sparkSession._jvm
-    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
-    listed = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file's path, as named by the task whose split it is. No file is opened, and nothing passes through Python.
+
+    Of Spark's readers only ``binaryFiles`` makes splits for empty files, and it takes its options from the context.
+    """
+    hadoop = spark._jsc.hadoopConfiguration()
+    earlier = hadoop.get(_LIST_RECURSIVELY, "false")
+    hadoop.set(_LIST_RECURSIVELY, "true")
+    try:
+        paths = spark._jsc.binaryFiles(folder).keys()
+    finally:
+        hadoop.set(_LIST_RECURSIVELY, earlier)
+    listed = spark._jsparkSession.createDataset(paths.rdd(), spark._jvm.org.apache.spark.sql.Encoders.STRING())
     return DataFrame(listed.toDF(), spark).selectExpr(f"{_plain('value')} AS path")

@@ -22,6 +22,8 @@ _HINT = "_newest_version"
 Merge = Callable[[DataFrame], DataFrame]
 # The live data folders, each with how often its rows have been folded.
 Folders = dict[str, int]
+# The name of a change, or a function that makes it from the number of rows written.
+Batch = str | Callable[[int], str] | None
 
 
 class NothingCommitted(FileNotFoundError):
@@ -81,7 +83,7 @@ class VersionedTable:
         kept = {f: folds for f, folds in self._manifest()["folders"].items() if not self._is_among(f, {value})}
         self._commit(rows.where(rows[self.partition_by].eqNullSafe(value)), kept)
 
-    def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch: Batch = None) -> None:
         """Merge in ``rows``, which must already be at the table's grain.
 
         Only the new rows are written, and reads apply ``merge``. Whenever a partition has ``fold_every`` folders
@@ -100,7 +102,11 @@ class VersionedTable:
             if not ripe:
                 return
             kept = {f: folds for f, folds in folders.items() if f not in ripe}
-            folders = self._commit(self._load(ripe, rows.schema), kept, batch, folds=level + 1)
+            folders = self._commit(self._load(ripe, rows.schema), kept, self.last_batch(), folds=level + 1)
+
+    def live_folders(self) -> list[str]:
+        """The folders that hold the table's data now."""
+        return [f"{self.path}/{folder}" for folder in self._committed()["folders"]]
 
     def unused_folders(self) -> list[str]:
         """Older version folders that hold no live data."""
@@ -120,7 +126,7 @@ class VersionedTable:
             rows = self.merge(rows)
         return rows.select(schema.names)
 
-    def _commit(self, rows: DataFrame, kept: Folders, batch: str | None = None, folds: int = 0) -> Folders:
+    def _commit(self, rows: DataFrame, kept: Folders, batch: Batch = None, folds: int = 0) -> Folders:
         if VERSION in rows.columns:
             raise ValueError(f"A versioned table cannot have a column named {VERSION!r}")
         if any(_partition_of(folder).partition("=")[0] != (self.partition_by or "") for folder in kept):
@@ -128,8 +134,11 @@ class VersionedTable:
         root, number = Folder(self.spark, self.path), self._newest_version() + 1
         name = f"{VERSION}={number}"
         root.write_text(_HINT, f"{number}\n")
-        writer = self.file_format.writer(rows, [self.partition_by] if self.partition_by else [], self.rebalance)
-        writer.save(f"{self.path}/{name}")
+        layout = (f"{self.path}/{name}", [self.partition_by] if self.partition_by else [], self.rebalance)
+        if not callable(batch):
+            self.file_format.save(rows, *layout)
+        elif (batch := batch(self.file_format.save_counted(rows, *layout))) == self.last_batch():
+            return kept
         written = [f"{name}/{child}" for child in root.children(name)] if self.partition_by else [name]
         folders = kept | dict.fromkeys(written, folds)
         manifest = {"version": number, "batch": batch, "schema": rows.schema.jsonValue(), "folders": folders}
