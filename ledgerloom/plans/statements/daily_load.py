@@ -1,8 +1,12 @@
 """The daily incremental loads: calendar to backlog, backlog to quarterly table, and an audit line.
 
-Each step commits on its own and can be repeated, and a pair leaves the backlog only after its row is in the
-table. So a run that stops anywhere is finished by running it again. Stored rows carry the stamp of the fetches
-they came from, and are loaded again when a later one has landed, so a correction counts whenever it arrives.
+A run needs only what has landed since the last one. The latest fetch for each call or code is kept, so it may come
+before or after its quarter falls due, and of the stored data a run reads only the partitions that its fetches and its
+newly due quarters belong to. Stored rows carry the stamp of the fetches they came from, and are loaded again when a
+later one lands, so a correction counts whenever it arrives.
+
+Each step commits on its own and can be repeated, and a pair leaves the backlog only after its row is in the table. So
+a run that stops anywhere is finished by running it again on the same fetches.
 """
 
 import uuid
@@ -11,15 +15,15 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerloom.functions.securities import code_of_file
-from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.per_key import summarise
 from ledgerloom.plans.statements.audit import audit_lines, commit_audit
 from ledgerloom.plans.statements.documents import current_required_items, statement_rows
 from ledgerloom.plans.statements.due_dates import INDICATOR_FEED, STATEMENT_FEED, due_entries
-from ledgerloom.plans.statements.replies import FETCH_ORDER, call_values, join_calls, reply_stamps
+from ledgerloom.plans.statements.replies import CALL_KEY, FETCH_ORDER, call_values, join_calls
 from ledgerloom.plans.statements.vendor_fields import QUARTER_KEY
+from ledgerloom.sources.settings import bucket_count
 from ledgerloom.sources.tables import report_frame
 from ledgerloom.sources.versioned_table import VersionedTable, keep_latest
 from ledgerloom.workspace import materialize
@@ -29,22 +33,22 @@ CALENDAR_TABLES = ("disclosure_calendar", "stock", "daily_bars")
 
 _BACKLOG_KEY = ["feed", *QUARTER_KEY, "period"]
 _STAMPED_KEY = [*QUARTER_KEY, "fetch_stamp"]
-_DOWNLOADED = "struct(fetched_at, fetch_id)"
 
 Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class LoadFolders:
-    """Where one feed's load keeps its backlog, its quarterly table and its audit trail."""
+    """Where one feed's load keeps its backlog, its quarterly table, its audit trail and the latest fetches."""
 
     backlog: str
     table: str
     audit: str
+    fetches: str
 
     @classmethod
     def under(cls, root: str) -> "LoadFolders":
-        return cls(f"{root}/backlog", f"{root}/table", f"{root}/audit")
+        return cls(f"{root}/backlog", f"{root}/table", f"{root}/audit", f"{root}/fetches")
 
 
 class Backlog:
@@ -55,18 +59,50 @@ class Backlog:
 
     @staticmethod
     def _one_per_quarter(entries: DataFrame) -> DataFrame:
-        return summarise(entries, _BACKLOG_KEY, first_due_date="min(first_due_date)")
+        return summarise(entries, _BACKLOG_KEY, first_due_date="min(first_due_date)", is_new="bool_or(is_new)")
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().drop("is_new")
+
+    def new_entries(self) -> DataFrame:
+        """The entries that were added since the last :meth:`remove`."""
+        return self._table.read().where("is_new").drop("is_new")
 
     def add(self, due: DataFrame) -> None:
-        self._table.upsert(self._one_per_quarter(due.withColumnRenamed("due_date", "first_due_date")))
+        self._table.upsert(self._one_per_quarter(due.selectExpr("*", "due_date AS first_due_date", "true AS is_new")))
 
     def remove(self, loaded: DataFrame) -> None:
         """Keep only the entries that match no row of ``loaded`` on its columns."""
         waiting = self.read()
-        self._table.replace(waiting.join(loaded, loaded.columns, "left_anti").select(waiting.columns))
+        left = waiting.join(loaded, loaded.columns, "left_anti")
+        self._table.replace(left.selectExpr(*waiting.columns, "false AS is_new"))
+
+
+@dataclass(frozen=True)
+class _Fetches:
+    """The latest fetches of one feed. Those that agree in ``subject`` make stamped quarterly rows together."""
+
+    table: VersionedTable
+    subject: list[str]
+    # SQL over the subject for the table's partition.
+    partition: str
+    rows_of: Step
+
+    def take_in(self, delivered: DataFrame, newly_due: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The delivered fetches that are not stored yet; and the rows of every subject that is delivered or due."""
+        column = {self.table.partition_by: F.expr(self.partition)}
+        delivered = materialize(delivered.withColumns(column))
+        if not self.table.exists():
+            return delivered, self.rows_of(delivered)
+        subjects = materialize(delivered.select(self.subject).union(newly_due.select(self.subject)).distinct())
+        stored = self.table.read(_values(subjects, self.partition)).join(subjects, self.subject, "left_semi")
+        fresh = delivered.join(stored, [*self.subject, "fetch_id"], "left_anti").select(delivered.columns)
+        return fresh, self.rows_of(materialize(self.table.merge(delivered.unionByName(stored))))
+
+
+def calls_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The latest valid reply to each indicator call, in the form of ``call_values``, partitioned by report date."""
+    return VersionedTable(spark, path, "report_date", keep_latest(CALL_KEY, FETCH_ORDER))
 
 
 def quarterly_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -77,59 +113,66 @@ def quarterly_table(spark: SparkSession, path: str) -> VersionedTable:
 def load_indicators(
     calendar: DataFrame, stock: DataFrame, bars: DataFrame, replies: DataFrame, today: date, folders: LoadFolders
 ) -> DataFrame:
-    """Load every due quarter whose three indicator calls have landed, and return the stored table."""
-
-    def landed(wanted: DataFrame) -> DataFrame:
-        return join_calls(call_values(lookup(replies, wanted, QUARTER_KEY, "left_semi")), stamped=True)
+    """Load every due quarter whose three indicator calls have landed, and return the stored table.
 
-    def superseded(stored: DataFrame) -> DataFrame:
-        latest = reply_stamps(replies).withColumnRenamed("fetch_stamp", "latest")
-        is_later = "array_contains(zip_with(latest, fetch_stamp, (now, was) -> now > was), true)"
-        return stored.join(latest, QUARTER_KEY).where(is_later)
-
-    return _load(due_entries(calendar, stock, bars, today, [INDICATOR_FEED]), landed, superseded, today, folders)
+    ``replies`` need only hold what no finished run was given before; repeats do no harm.
+    """
+    calls = calls_table(replies.sparkSession, folders.fetches)
+    fetches = _Fetches(calls, QUARTER_KEY, "report_date", lambda latest: join_calls(latest, stamped=True))
+    due = due_entries(calendar, stock, bars, today, [INDICATOR_FEED])
+    return _load(due, calls.merge(call_values(replies)), fetches, today, folders)
 
 
 def load_statements(
     calendar: DataFrame, stock: DataFrame, bars: DataFrame, documents: DataFrame, today: date, folders: LoadFolders
 ) -> DataFrame:
-    """Load every due quarter that its code's current download covers, and return the stored table."""
-    named = documents.selectExpr("*", f"{code_of_file('file_name')} AS code")
+    """Load every due quarter that its code's current download covers, and return the stored table.
 
-    def landed(wanted: DataFrame) -> DataFrame:
-        current = current_required_items(lookup(named, wanted.select("code"), ["code"], "left_semi"))
-        rows = statement_rows(current, source=FETCH_ORDER).join(wanted, QUARTER_KEY, "left_semi")
-        return rows.selectExpr("* EXCEPT (fetched_at, fetch_id)", f"{_DOWNLOADED} AS fetch_stamp")
+    ``documents`` need only hold what no finished run was given before; repeats do no harm.
+    """
 
-    def superseded(stored: DataFrame) -> DataFrame:
-        latest = summarise(named, ["code"], latest=f"max({_DOWNLOADED})")
-        return stored.join(latest, "code").where("latest > fetch_stamp")
+    def rows_of(current: DataFrame) -> DataFrame:
+        stamp = "struct(fetched_at, fetch_id) AS fetch_stamp"
+        return statement_rows(current, source=FETCH_ORDER).selectExpr("* EXCEPT (fetched_at, fetch_id)", stamp)
 
-    return _load(due_entries(calendar, stock, bars, today, [STATEMENT_FEED]), landed, superseded, today, folders)
+    spark = documents.sparkSession
+    downloads = VersionedTable(spark, folders.fetches, "bucket", keep_latest(["code"], FETCH_ORDER))
+    fetches = _Fetches(downloads, ["code"], f"pmod(hash(code), {bucket_count(spark, folders.fetches)})", rows_of)
+    due = due_entries(calendar, stock, bars, today, [STATEMENT_FEED])
+    return _load(due, current_required_items(documents), fetches, today, folders)
 
 
-def _load(due: DataFrame, landed: Step, superseded: Step, today: date, folders: LoadFolders) -> DataFrame:
+def _load(due: DataFrame, delivered: DataFrame, fetches: _Fetches, today: date, folders: LoadFolders) -> DataFrame:
     spark = due.sparkSession
     backlog, table = Backlog(spark, folders.backlog), quarterly_table(spark, folders.table)
 
     backlog.add(due)
-    waiting = backlog.read().select(QUARTER_KEY)
+    fresh, rows = fetches.take_in(delivered, backlog.new_entries())
+    wanted, dates = backlog.read().select(QUARTER_KEY), None
     if table.exists():
         _audit_last_commit(table, folders.audit)
-        stored = materialize(table.read(columns=_STAMPED_KEY))
-        rows = landed(waiting.union(superseded(stored).select(QUARTER_KEY)))
+        dates = _values(rows.select(QUARTER_KEY).union(backlog.new_entries().select(QUARTER_KEY)), "report_date")
+        stored = table.read(dates, _STAMPED_KEY)
+        wanted = wanted.union(stored.select(QUARTER_KEY))
         rows = rows.join(stored, _STAMPED_KEY, "left_anti").select(rows.columns)
-    else:
-        rows = landed(waiting)
-    rows = materialize(rows)
-    row_count = rows.count()
-    if row_count or not (table.last_batch() or "").startswith(str(today)):
-        table.upsert(rows, batch=f"{today}/{row_count}/{uuid.uuid4().hex}")
-    backlog.remove(table.read(columns=_STAMPED_KEY).select(QUARTER_KEY))
+    table.upsert(rows.join(wanted, QUARTER_KEY, "left_semi"), lambda written: _commit_name(table, today, written))
     _audit_last_commit(table, folders.audit)
+    backlog.remove(table.read(dates, _STAMPED_KEY).select(QUARTER_KEY))
+    fetches.table.upsert(fresh)
     return table.read().drop("fetch_stamp")
 
 
+def _values(rows: DataFrame, partition: str) -> set:
+    """The partitions that ``rows`` belong to: report dates or buckets."""
+    return {row[0] for row in rows.selectExpr(partition).distinct().collect()}
+
+
+def _commit_name(table: VersionedTable, today: date, row_count: int) -> str:
+    """A day's further runs that write nothing repeat the last name, and so leave no commit and no audit line."""
+    last = table.last_batch() or ""
+    return last if not row_count and last.startswith(str(today)) else f"{today}/{row_count}/{uuid.uuid4().hex}"
+
+
 def _audit_last_commit(table: VersionedTable, audit_path: str) -> None:
     """A commit's name holds its day and its number of rows, so the next run can audit what a stopped one wrote."""
     batch = table.last_batch()

@@ -14,6 +14,7 @@ from ledgerloom.plans.statements.vendor_fields import INDICATOR_CALLS, INDICATOR
 CALL_KEY = [*QUARTER_KEY, "call_no"]
 VALUE_KEY = [*QUARTER_KEY, "indicator"]
 FETCH_ORDER = ["fetched_at", "fetch_id"]
+IS_VALID = "error_code = 0 AND size(indicators) > 0 AND size(indicators) = size(vals)"
 
 _FETCHED = "struct(fetched_at, fetch_id)"
 _STAMP = f"array({', '.join(f'max(IF(call_no = {number}, {_FETCHED}, NULL))' for number in INDICATOR_CALLS)})"
@@ -21,7 +22,7 @@ _STAMP = f"array({', '.join(f'max(IF(call_no = {number}, {_FETCHED}, NULL))' for
 
 def valid_replies(replies: DataFrame) -> DataFrame:
     """Successful replies whose names and values line up."""
-    return replies.where("error_code = 0 AND size(indicators) > 0 AND size(indicators) = size(vals)")
+    return replies.where(IS_VALID)
 
 
 def rejected_replies(replies: DataFrame) -> DataFrame:
@@ -53,11 +54,6 @@ def quarterly_rows(replies: DataFrame, columns: Sequence[str] = INDICATOR_COLUMN
     return join_calls(call_values(replies, columns), columns)
 
 
-def reply_stamps(replies: DataFrame) -> DataFrame:
-    """Per quarter, the ``fetch_stamp`` that :func:`join_calls` would give its row now."""
-    return summarise(valid_replies(replies), QUARTER_KEY, fetch_stamp=_STAMP)
-
-
 def call_values(replies: DataFrame, columns: Sequence[str] = INDICATOR_COLUMNS) -> DataFrame:
     """The valid replies with their values as ``texts`` in column order, so that the names need not be shuffled."""
     by_call = " ".join(f"WHEN {call} THEN {_values_named(list(fields))}" for call, fields in _calls(columns).items())

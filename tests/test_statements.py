@@ -163,7 +163,7 @@ def test_catching_up_in_several_runs_and_running_twice_equal_one_run(feed):
     assert check(run(queries.TODAY)) == 2
 
 
-@pytest.mark.parametrize("completed_writes", [1, 2, 3])
+@pytest.mark.parametrize("completed_writes", [1, 2, 3, 4])
 def test_a_stopped_load_is_finished_by_running_it_again(feed, completed_writes):
     run, check = feed
     with pytest.raises(Stopped), stop_at_write(completed_writes):
