@@ -6,6 +6,7 @@ from ledgerloom.functions.dates import whole_milliseconds
 from ledgerloom.functions.syntax import literal, literals
 from ledgerloom.operators.joins import lookup, pair_up
 from ledgerloom.operators.per_key import latest_per_key
+from ledgerloom.operators.running import running
 from ledgerloom.plans.chat import protocol
 from ledgerloom.plans.chat.protocol import EVENT_ORDER, SUCCEEDED
 from ledgerloom.sources.versioned_table import VersionedTable, keep_latest, store
@@ -19,6 +20,7 @@ RESPONSE_SCHEMA = """
     request_id string, event_id bigint, port bigint, event_type bigint, code int, error_text string,
     received_at timestamp"""
 RESPONSE_COLUMNS = tuple(column.split()[0] for column in RESPONSE_SCHEMA.split(","))
+ANSWER_TYPE = "struct<received_at: timestamp, event_id: bigint>"
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -90,6 +92,20 @@ def outcomes(requests: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def with_first_answer(calls: DataFrame, answers: DataFrame) -> DataFrame:
+    """Add each call's ``answer``: the earliest response to its id from ``sent_at`` on, or null. Reads ``calls`` twice.
+
+    Calls and responses are scanned together from the latest back, so a much reused id makes no pairs and no long task.
+    """
+    relevant = lookup(answers, calls.select("request_id").distinct(), ["request_id"], "left_semi").selectExpr(
+        "request_id", "-unix_micros(received_at) AS _age", "struct(received_at, event_id) AS _response"
+    )
+    both = calls.selectExpr("*", "-unix_micros(sent_at) AS _age").unionByName(relevant.distinct(), True)
+    # Responses have no call_id, which puts them before the calls of the same instant.
+    scanned = running(both, ["request_id"], ["_age", "call_id", "_response"], answer=("min", "_response"))
+    return scanned.where("call_id IS NOT NULL").drop("_age", "_response")
+
+
 def timely_pairs(calls: DataFrame, answers: DataFrame, within_seconds: int = ANSWER_WITHIN_SECONDS) -> DataFrame:
     """Each call with every response to its id that came in the following ``within_seconds``.
 

@@ -1,7 +1,9 @@
 """Structured Streaming jobs.
 
-Rows reach these streams repeated, out of order and days late, and every one of them has to count exactly once. A
-watermark would drop late rows, and a state store without one would grow for ever. So the jobs keep what they
-remember in tables, partitioned such that a micro-batch reads only the part it touches, and every write can be
-repeated. After a stop, the same call with the same folders carries on with nothing lost or doubled.
+Rows reach these streams repeated, out of order and days late, and every one of them has to count exactly once. So the
+jobs remember things in two places. Spark's state store holds what stays small: a row per code or connection, and the
+rows within a watermark. Tables hold the rest, partitioned such that a micro-batch reads only the part it touches. A
+watermark never drops a row here; it only decides whether the state store or the tables deal with it.
+
+Every write can be repeated. After a stop, the same call with the same folders carries on with nothing lost or doubled.
 """

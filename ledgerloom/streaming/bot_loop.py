@@ -10,6 +10,7 @@ from ledgerloom.sources.append_log import AppendLog
 from ledgerloom.sources.formats import JSON_LINES
 from ledgerloom.sources.schemas import MESSAGE_LIST
 from ledgerloom.sources.versioned_table import VersionedTable
+from ledgerloom.streaming.deduplication import into_log_by_state
 from ledgerloom.streaming.runner import StreamRun, each_batch, into_log
 
 ACTION_SCHEMA = "event_id bigint, pos int, port bigint, action string, target string, argument string"
@@ -52,13 +53,19 @@ def deliver_callbacks(run: StreamRun) -> DataFrame:
 def gateway(run: StreamRun) -> DataFrame:
     """Keep ``connections`` current, pass chat batches on to ``callback_queue`` and store real ``responses``.
 
-    Heartbeats and bare acknowledgements go nowhere. Returns the state of every connection.
+    Heartbeats and bare acknowledgements go nowhere. The state store has a row per connection, and a micro-batch
+    writes only those it touched. Returns the state of every connection.
     """
     events, connections = run.read("bot_events"), _connection_table(run.spark, run.output)
+
+    def publish(changed: DataFrame, _: str) -> None:
+        """A batch that is run again is written again, which changes nothing but lets the state store commit it."""
+        connections.upsert(changed)
+
     run.process(
-        connections=each_batch(_aspects(events), lambda batch, name: connections.upsert(_latest_aspects(batch), name)),
-        callback_queue=into_log(messages.chat_batches(events), callback_queue(run)),
-        responses=into_log(commands.responses(events), response_log(run)),
+        connections=each_batch(_latest_aspects(_aspects(events)), publish).outputMode("update"),
+        callback_queue=into_log_by_state(run, "callback_queue", messages.chat_batches(events), callback_queue(run)),
+        responses=into_log_by_state(run, "responses", commands.responses(events), response_log(run)),
     )
     return read_connections(run.spark, run.output)
 
@@ -87,5 +94,5 @@ def _aspects(events: DataFrame) -> DataFrame:
 
 
 def _latest_aspects(aspects: DataFrame) -> DataFrame:
-    """A maximum is the same whatever the order and however often an event is seen, so no event log is needed."""
+    """A maximum is the same whatever the order and however often an event is seen, so it needs no watermark."""
     return summarise(aspects, ["port"], **{name: f"max({name})" for name in _ASPECTS})

@@ -12,7 +12,7 @@ from ledgerloom.plans.chat import contacts, dice_game, messages
 from ledgerloom.plans.chat.protocol import MESSAGE_ORDER
 from ledgerloom.sources.append_log import AppendLog
 from ledgerloom.sources.versioned_table import VersionedTable
-from ledgerloom.streaming.replay import KEY_BUCKETS, OrderedReplay, read_results
+from ledgerloom.streaming.replay import OrderedReplay, read_results
 from ledgerloom.streaming.runner import StreamRun, each_batch, with_day
 from ledgerloom.workspace import materialize
 
@@ -103,8 +103,11 @@ def _count_once(
     return each_batch(with_day(rows), handle)
 
 
-def referee_dice(run: StreamRun, buckets: int = KEY_BUCKETS) -> DataFrame:
-    """Keep the ``results`` of every settlement of the dice game. A late message still takes its place."""
+def referee_dice(run: StreamRun, buckets: int | None = None) -> DataFrame:
+    """Keep the ``results`` of every settlement of the dice game. A late message still takes its place.
+
+    It has the recent history of one of the ``buckets`` of groups read again. The first run fixes their number.
+    """
     game = OrderedReplay(
         run.spark,
         run.output,

@@ -5,13 +5,12 @@ from pyspark.sql import DataFrame
 from ledgerloom.functions.syntax import literal
 from ledgerloom.operators.per_key import latest_per_key
 from ledgerloom.plans.statements.audit import audit_lines, commit_audit
-from ledgerloom.plans.statements.daily_load import quarterly_table
+from ledgerloom.plans.statements.daily_load import calls_table, quarterly_table
 from ledgerloom.plans.statements.replies import CALL_KEY, FETCH_ORDER, call_values, join_calls
 from ledgerloom.plans.statements.vendor_fields import QUARTER_KEY
 from ledgerloom.session import session_settings
 from ledgerloom.sources.append_log import AppendLog
 from ledgerloom.sources.folders import Folder
-from ledgerloom.sources.versioned_table import VersionedTable, keep_latest
 from ledgerloom.streaming.runner import StreamRun, each_batch
 from ledgerloom.workspace import materialize
 
@@ -28,7 +27,7 @@ def load_landed_replies(run: StreamRun, archive: str | None = None) -> DataFrame
     by Spark when the next batch begins, and the last batch's before returning. Use that only on a landing folder
     that belongs to this job.
     """
-    calls = VersionedTable(run.spark, f"{run.output}/calls", "report_date", keep_latest(CALL_KEY, FETCH_ORDER))
+    calls = calls_table(run.spark, f"{run.output}/calls")
     quarterly = quarterly_table(run.spark, f"{run.output}/quarterly")
 
     def handle(batch: DataFrame, name: str) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.plans.scorecard.standard_card import approved_card
 from ledgerloom.sources.tables import read_table, table_files
-from ledgerloom.streaming import bot_loop, groups, landing, request_pairs, scoring, signals
+from ledgerloom.streaming import bot_loop, groups, landing, request_pairs, request_timeouts, scoring, signals
 from ledgerloom.streaming.runner import StreamRun
 from ledgerloom.workspace import scratch_folder
 
@@ -51,6 +51,18 @@ def request_response_stream(spark: SparkSession, folder: str) -> DataFrame:
     return request_pairs.pair_requests(_run(spark, folder), table_files(folder, "bot_requests"))
 
 
+def request_timeout_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The commands without a response within a minute: pending, timed out or answered late."""
+    return request_timeouts.watch_timeouts(_run(spark, folder), table_files(folder, "bot_requests"))
+
+
+def request_timeout_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The commands that the watermarked join of both streams gave up on, ten minutes after their deadline."""
+    run = _run(spark, folder)
+    request_timeouts.watch_timeouts(run, table_files(folder, "bot_requests"))
+    return request_timeouts.alert_log(run).read().drop("day")
+
+
 def crossover_signal_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The crossover strategy's buy and sell signals, from the stream of daily bars."""
     return signals.watch_crossovers(_run(spark, folder, "daily_bars"), read_table(spark, folder, "price_fair"))

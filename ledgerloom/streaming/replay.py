@@ -11,11 +11,10 @@ from ledgerloom.functions.syntax import names
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.per_key import summarise
 from ledgerloom.sources.append_log import AppendLog
+from ledgerloom.sources.settings import bucket_count
 from ledgerloom.sources.versioned_table import VERSION, VersionedTable, keep_latest
 from ledgerloom.workspace import materialize
 
-KEY_BUCKETS = 4
-
 
 def read_results(spark: SparkSession, folder: str, key: Sequence[str], periods: set[date] | None = None) -> DataFrame:
     """The results that an :class:`OrderedReplay` in ``folder`` currently stands by: all, or those of ``periods``."""
@@ -26,7 +25,7 @@ def _results_table(spark: SparkSession, folder: str, key: Sequence[str]) -> Vers
     return VersionedTable(spark, f"{folder}/results", "period", keep_latest(key))
 
 
-@dataclass(frozen=True)
+@dataclass
 class OrderedReplay:
     """Keeps the results of ``evaluate`` equal to what it would give for all rows of each key in ``order``.
 
@@ -37,7 +36,7 @@ class OrderedReplay:
     ``period`` is SQL over the first ``order`` column for the date by which history and results are partitioned.
     A key's last memory in each period is kept as a snapshot. A row from the key's past goes back to the last
     snapshot before its period, reads only the history since then in the key's hash bucket, and marks the results
-    that no longer hold as withdrawn. ``buckets`` must stay the same for a folder.
+    that no longer hold as withdrawn. The folder stores its number of ``buckets``, and refuses another.
     """
 
     spark: SparkSession
@@ -49,7 +48,10 @@ class OrderedReplay:
     period: str
     result_key: Sequence[str]
     evaluate: Callable[[DataFrame], tuple[DataFrame, DataFrame]]
-    buckets: int = KEY_BUCKETS
+    buckets: int | None = None
+
+    def __post_init__(self) -> None:
+        self.buckets = bucket_count(self.spark, self.folder, self.buckets)
 
     @property
     def history(self) -> AppendLog:

@@ -4,8 +4,9 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from ledgerloom.functions.dates import utc_day
 from ledgerloom.sources.append_log import AppendLog
@@ -25,6 +26,8 @@ class StreamRun:
 
     Spark remembers the name of every file until it is ``max_file_age`` older than the newest, and ignores files
     that land with such an old time. The default loses nothing; a stream that runs for years should lower it.
+
+    Where a job has a watermark, it lies ``lateness`` behind the newest row. Older rows still count, but cost more.
     """
 
     spark: SparkSession
@@ -34,13 +37,27 @@ class StreamRun:
     files_per_batch: int | None = None
     interval: str | None = None
     max_file_age: str = "36500d"
+    lateness: str = "10 minutes"
 
     def read(self, table: str, source: str | None = None, **options: str) -> DataFrame:
         """The files landing in the source folder, against the declared schema of ``table``."""
-        reader = self.spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, **options)
+        reader = self._reader(SCHEMAS[table]).options(**options)
         if self.files_per_batch:
             reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.option("maxFileAge", self.max_file_age).parquet(source or self.source)
+        return reader.parquet(source or self.source)
+
+    def follow(self, log: AppendLog) -> DataFrame:
+        """The rows that another sink adds to a Parquet log, without its partition columns."""
+        Folder(self.spark, log.path).create()
+        return self._reader(log.schema).parquet(log.path).drop(*log.partition_by)
+
+    def _reader(self, schema: str) -> DataStreamReader:
+        return self.spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=self.max_file_age)
+
+    def is_behind_watermark(self, sink: str, batch: str, instant: str) -> Column:
+        """True for all rows that stateful operators may drop as late in this batch, by the watermark logged for it."""
+        logged = Folder(self.spark, f"{self.progress}/{sink}").read_text(f"offsets/{batch.rpartition('-')[2]}")
+        return F.unix_millis(instant) <= json.loads(logged.splitlines()[1])["batchWatermarkMs"]
 
     def last_committed_files(self, sink: str) -> list[str]:
         """The files of the last micro-batch that ``sink`` committed, from the logs in its progress folder."""
@@ -68,6 +85,11 @@ class StreamRun:
             for query in running:
                 query.stop()
 
+    def process_in_turn(self, **sinks: DataStreamWriter) -> None:
+        """Run sinks of which each follows the one before: side by side with an ``interval``, else one by one."""
+        for together in [sinks] if self.interval else ({name: sink} for name, sink in sinks.items()):
+            self.process(**together)
+
 
 def with_day(rows: DataFrame, instant: str = "received_at") -> DataFrame:
     """Add the UTC ``day`` by which the logs are partitioned. A redelivered row lands on its original's day."""

@@ -1,65 +1,129 @@
-"""Crossover signals as daily bars arrive."""
+"""Crossover signals as daily bars arrive, from keyed state.
 
+Whether a bar signals depends only on which side of its fair value it and the bars before it closed. The state store
+keeps that for each code as a :class:`Track`, a few hundred bytes for years of trading. So a new bar, even a late one,
+is placed and judged without reading earlier bars. Only when a late bar turns an old one into a signal are that bar's
+prices fetched, from its month of the bar log.
+"""
+
+import zlib
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ledgerloom.plans.backtest.crossover import BY_DAY, DEFAULT_INDICATOR, with_fair_value, with_signals
+from ledgerloom.plans.backtest.crossover import DEFAULT_INDICATOR, with_fair_value
 from ledgerloom.plans.backtest.prices import trading_bars
-from ledgerloom.streaming.replay import KEY_BUCKETS, OrderedReplay, read_results
+from ledgerloom.sources.append_log import AppendLog
+from ledgerloom.sources.settings import fixed_setting
+from ledgerloom.sources.tables import report_frame
+from ledgerloom.sources.versioned_table import VersionedTable, keep_latest
 from ledgerloom.streaming.runner import StreamRun, each_batch
 from ledgerloom.workspace import materialize
 
-# ``known_long`` is set only on the bar that is remembered for a code: the position after it.
-BAR_SCHEMA = "code string, bar_date date, close_price double, fair_value double, known_long boolean"
+BAR_SCHEMA = "code string, bar_date date, close_price double, fair_value double, month date"
+SIGNAL_SCHEMA = "code string, signal_date date, side string, close_price double, fair_value double"
+
+_BAR_KEY = ["code", "bar_date"]
+_MONTH = "trunc(bar_date, 'month') AS month"
+_STATE = "first_day int, stances binary"
+# A change without a side withdraws the signal of its day.
+_CHANGES = "code string, day int, side string, close_price double, fair_value double"
+_NO_BAR = -128
+
+
+@dataclass(frozen=True)
+class Track:
+    """A code's stance on each day from ``first_day``: 1 above its fair value, -1 below, 0 neither, or ``_NO_BAR``."""
 
-_SIGNAL_KEY = ["code", "signal_date"]
+    first_day: int
+    stances: np.ndarray
 
+    @classmethod
+    def restore(cls, first_day: int, packed: bytes) -> "Track":
+        return cls(first_day, np.frombuffer(zlib.decompress(packed), np.int8))
 
-def watch_crossovers(
-    run: StreamRun, lines: DataFrame, indicator: str = DEFAULT_INDICATOR, buckets: int = KEY_BUCKETS
-) -> DataFrame:
+    def packed(self) -> tuple[int, bytes]:
+        return self.first_day, zlib.compress(self.stances.tobytes())
+
+    def with_bars(self, days: np.ndarray, stances: np.ndarray) -> "Track":
+        earlier, later = self.first_day - days.min(), days.max() + 1 - self.first_day - len(self.stances)
+        widened = np.pad(self.stances, (max(earlier, 0), max(later, 0)), constant_values=_NO_BAR)
+        first_day = int(min(self.first_day, days.min()))
+        widened[days - first_day] = stances
+        return Track(first_day, widened)
+
+    def signals(self) -> dict[int, str]:
+        """The side of each crossing that changes the position, by day. A code starts flat."""
+        traded = np.flatnonzero(self.stances != _NO_BAR)
+        crossings = traded[1:][self.stances[traded[1:]] * self.stances[traded[:-1]] < 0]
+        counted = crossings[np.diff(self.stances[crossings], prepend=-1) != 0]
+        return {self.first_day + int(day): "buy" if self.stances[day] > 0 else "sell" for day in counted}
+
+
+def watch_crossovers(run: StreamRun, lines: DataFrame, indicator: str | None = None) -> DataFrame:
     """Keep the ``results`` of the crossover rule on a stream of bars, against the standing price ``lines``.
 
-    Each code's last bar and position are remembered. A late bar replays just its own code, from the snapshot before
-    its month. A code has one bar a day, so folders by day would hold little but overhead.
+    One query gives the bars their fair values, reading only the lines of their days, and logs them as ``bars``. A
+    second follows that log and holds the state. An output folder keeps the ``indicator`` it was begun with.
     """
-    signals = OrderedReplay(
-        run.spark,
-        run.output,
-        schema=BAR_SCHEMA,
-        row_key=["code", "bar_date"],
-        key="code",
-        order=["bar_date"],
-        period="trunc(bar_date, 'month')",
-        result_key=_SIGNAL_KEY,
-        evaluate=_evaluate,
-        buckets=buckets,
-    )
+    indicator = fixed_setting(run.spark, run.output, "indicator", indicator, DEFAULT_INDICATOR)
+    bars = AppendLog(run.spark, f"{run.output}/bars", BAR_SCHEMA, _BAR_KEY, ["month"])
 
-    def handle(batch: DataFrame, _: str) -> None:
+    def log_priced(batch: DataFrame, _: str) -> None:
+        """A copy of a bar changes no track, so the log need not be searched for copies."""
         first, last = batch.selectExpr("string(min(bar_date))", "string(max(bar_date))").first()
         priced = with_fair_value(trading_bars(batch), lines.where(F.col("price_date").between(first, last)), indicator)
-        signals.apply(priced.selectExpr("*", "boolean(NULL) AS known_long"))
+        bars.append(priced.selectExpr("*", _MONTH))
 
-    run.process(signals=each_batch(run.read("daily_bars"), handle))
+    def announce(batch: DataFrame, name: str) -> None:
+        _results(run.spark, run.output).upsert(_with_all_prices(materialize(batch), bars), name)
+
+    changes = (
+        run.follow(bars)
+        .selectExpr("*", "unix_date(bar_date) AS day", "int(coalesce(sign(close_price - fair_value), 0)) AS stance")
+        .drop("bar_date")
+        .groupBy("code")
+        .applyInPandasWithState(_advance, _CHANGES, _STATE, "append", GroupStateTimeout.NoTimeout)
+    )
+    run.process_in_turn(bars=each_batch(run.read("daily_bars"), log_priced), signals=each_batch(changes, announce))
     return read_signals(run.spark, run.output)
 
 
 def read_signals(spark: SparkSession, output: str) -> DataFrame:
     """The table that :func:`watch_crossovers` keeps, also while it runs."""
-    return read_results(spark, output, _SIGNAL_KEY)
+    results = _results(spark, output)
+    return results.read().where("side IS NOT NULL") if results.exists() else report_frame(spark, [], SIGNAL_SCHEMA)
 
 
-def _evaluate(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
-    notable = materialize(
-        with_signals(bars, "fair_value", known_long="known_long")
-        .selectExpr("*", f"lead(bar_date) OVER ({BY_DAY}) IS NULL AS is_last")
-        .where("side IS NOT NULL OR is_last")
-    )
-    signals = notable.where("side IS NOT NULL").selectExpr(
-        "code", "bar_date AS signal_date", "side", "close_price", "fair_value", "bar_date"
-    )
-    last_bars = notable.where("is_last").selectExpr(
-        "code", "bar_date", "close_price", "fair_value", "is_long AS known_long"
-    )
-    return signals, last_bars
+def _results(spark: SparkSession, output: str) -> VersionedTable:
+    return VersionedTable(spark, f"{output}/results", merge=keep_latest(["code", "signal_date"]))
+
+
+def _advance(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Enter one code's bars in its track, and give out the days whose signal is no longer what it was."""
+    prices, track = {}, Track.restore(*state.get) if state.exists else None
+    before = track.signals() if track else {}
+    for bars in batches:
+        days = bars["day"].to_numpy()
+        track = (track or Track(int(days[0]), np.zeros(0, np.int8))).with_bars(days, bars["stance"].to_numpy())
+        prices.update(zip(days.tolist(), zip(bars["close_price"], bars["fair_value"])))
+    state.update(track.packed())
+
+    after = track.signals()
+    if changed := {day for day, _ in before.items() ^ after.items()}:
+        rows = [(*key, day, after.get(day), *prices.get(day, (None, None))) for day in sorted(changed)]
+        yield pd.DataFrame(rows, columns=["code", "day", "side", "close_price", "fair_value"])
+
+
+def _with_all_prices(changes: DataFrame, bars: AppendLog) -> DataFrame:
+    dated = changes.selectExpr("* EXCEPT (day)", "date_from_unix_date(day) AS bar_date").selectExpr("*", _MONTH)
+    is_old_bar = F.isnull("close_price") & F.isnotnull("side")
+    if months := bars.partitions_of(dated.where(is_old_bar)):
+        fetched = bars.read(months).join(dated.where(is_old_bar).select(*_BAR_KEY, "side"), _BAR_KEY)
+        dated = dated.where(~is_old_bar).unionByName(fetched.dropDuplicates(_BAR_KEY))
+    return dated.selectExpr("code", "bar_date AS signal_date", "side", "close_price", "fair_value")

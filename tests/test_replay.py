@@ -4,6 +4,8 @@ from datetime import date, timedelta
 from itertools import accumulate
 from pathlib import Path
 
+import pytest
+
 from ledgerloom.operators.per_key import summarise
 from ledgerloom.streaming.replay import OrderedReplay, read_results
 from tests.support import tuples
@@ -39,3 +41,13 @@ def test_a_late_row_reads_only_its_bucket_since_the_last_snapshot(spark, tmp_pat
     sums = list(accumulate(10**number for number in range(len(DAYS))))
     expected = [(name, day, total) for name in "abcdef" for day, total in zip(DAYS[3:], sums[3:])]
     assert tuples(read_results(spark, str(tmp_path), RESULT_KEY, periods=set(DAYS[3:]))) == expected
+
+
+def test_a_folder_keeps_its_number_of_buckets(spark, tmp_path):
+    def opened(buckets):
+        row_key = ["name", "day"]
+        return OrderedReplay(spark, str(tmp_path), SCHEMA, row_key, "name", ["day"], "day", [], running_totals, buckets)
+
+    assert opened(32).buckets == opened(None).buckets == 32
+    with pytest.raises(ValueError, match="buckets = 32"):
+        opened(4)

@@ -2,6 +2,8 @@
 
 import json
 import random
+from dataclasses import replace
+from datetime import date
 from itertools import count
 from pathlib import Path
 
@@ -11,10 +13,11 @@ from pyspark.errors import StreamingQueryException
 
 from ledgerloom.plans.scorecard.standard_card import approved_card
 from ledgerloom.sources.tables import read_table
-from ledgerloom.streaming import bot_loop, groups, landing, queries, request_pairs, scoring, signals
+from ledgerloom.streaming import bot_loop, groups, landing, queries, request_pairs, request_timeouts, scoring, signals
 from ledgerloom.streaming.runner import StreamRun
 from tests import chat_rows
-from tests.support import assert_same_rows, defined_rows, records, stop_at_write, tuples
+from tests.support import arrow_table, assert_same_rows, defined_rows, frame, instant, records, stop_at_write, tuples
+from tests.unreadable import unreadable
 
 
 @pytest.fixture
@@ -113,7 +116,7 @@ def test_the_dice_game(run, noisy_chat, order, stops):
     assert_same_rows(settled, chat_rows.dice_game_stream(noisy_chat))
 
 
-@pytest.mark.parametrize(("order", "stops"), [(["bar_date", "code"], [2]), (None, [1])])
+@pytest.mark.parametrize(("order", "stops"), [(["bar_date", "code"], [1, 0]), (None, [0, 1])])
 def test_crossover_signals(spark, run, data, order, stops):
     lines = read_table(spark, data, "price_fair")
     parts = deliveries(data, "daily_bars", order=order)
@@ -121,6 +124,90 @@ def test_crossover_signals(spark, run, data, order, stops):
     assert_same_rows(found, defined_rows("crossover_signal_stream", data))
 
 
+def test_bars_advance_the_state_store_and_a_late_one_reads_only_the_month_it_revives(spark, run):
+    closes = {date(2013, month, 1): close for month, close in zip(range(1, 7), [3.0, 5.0, 5.0, 3.0, 6.0, 2.0])}
+    closes[date(2013, 2, 1)] = 4.0
+    late = date(2013, 2, 15)
+    estimate = {"code": "a", "f_factor": 1.0, "bps_stock": 4.0}
+    rows = [estimate | {"line_no": number, "price_date": str(day)} for number, day in enumerate([*closes, late])]
+    lines = frame(spark, "price_fair", rows)
+
+    def signals_after(*bars):
+        quote = {"code": "a", "paused": False, "open_price": 1.0}
+        land(arrow_table("daily_bars", [quote | {"bar_date": day, "close_price": at} for day, at in bars]), run.source)
+        found = tuples(signals.watch_crossovers(run, lines), "signal_date", "side", "close_price")
+        return [(day.month, side, close) for day, side, close in found]
+
+    *early, last = closes.items()
+    assert signals_after(*early) == [(5, "buy", 6.0)]
+    with unreadable(f"{run.output}/bars"):
+        assert signals_after(last, early[0]) == [(5, "buy", 6.0), (6, "sell", 2.0)]
+    with unreadable(f"{run.output}/bars", but="month=2013-0[34]"):
+        assert signals_after((late, 1.0)) == [(3, "buy", 5.0), (4, "sell", 3.0), (5, "buy", 6.0), (6, "sell", 2.0)]
+    with unreadable(f"{run.output}/bars"):
+        assert signals_after((date(2013, 3, 15), 4.0)) == [(3, "buy", 5.0), (6, "sell", 2.0)]
+    assert tuples(spark.read.format("statestore").load(f"{run.progress}/signals"), "key.code") == [("a",)]
+    with pytest.raises(ValueError, match="indicator"):
+        signals.watch_crossovers(run, lines, "epv")
+
+
+def response(event_id, request_id, time, event_type=400):
+    row = {"event_id": event_id, "port": 1, "event_type": event_type, "request_id": request_id, "code": 1}
+    return row | {"received_at": instant(f"2021-03-{time}")}
+
+
+def test_the_gateway_searches_its_log_only_for_rows_behind_the_watermark(spark, run):
+    def logged_after(run, *events):
+        land(arrow_table("bot_events", list(events)), run.source)
+        bot_loop.gateway(run)
+        return bot_loop.response_log(run).read()
+
+    old, recent, new = response(1, "a", "01T10:00"), response(2, "b", "03T10:00"), response(3, "c", "03T10:01")
+    logged_after(run, old, recent, response(9, None, "03T09:00", event_type=100))
+    with unreadable(f"{run.output}/responses", but="day=2021-03-01"):
+        logged = logged_after(run, recent, new, new, old, response(4, "late", "01T11:00"))
+    assert tuples(logged, "event_id") == [(1,), (2,), (3,), (4,)]
+    assert tuples(spark.read.format("statestore").load(f"{run.progress}/connections"), "key.port") == [(1,)]
+    assert logged_after(replace(run, progress=f"{run.progress}-anew", files_per_batch=2), new).count() == 4
+
+
+def test_commands_go_from_pending_to_timed_out_and_late_answers_still_count(run, tmp_path):
+    run = replace(run, files_per_batch=None)
+
+    def table_after(calls, events):
+        sent = {"port": 1, "request_type": 300}
+        rows = [sent | {"call_id": n, "request_id": f"r{n}", "sent_at": instant(f"2021-03-{at}")} for n, at in calls]
+        land(arrow_table("bot_requests", rows), tmp_path / "requests")
+        land(arrow_table("bot_events", events), run.source)
+        table = request_timeouts.watch_timeouts(run, f"{tmp_path}/requests")
+        alerts = [call_id for (call_id,) in tuples(request_timeouts.alert_log(run).read(), "call_id")]
+        return tuples(table, "call_id", "status", "latency_ms"), alerts
+
+    calls = [(1, "02T10:00"), (2, "02T10:00"), (3, "02T10:00")]
+    assert table_after(calls, [response(1, "r1", "02T10:01")]) == ([(2, "pending", None), (3, "pending", None)], [])
+    an_hour_on = table_after([(4, "02T11:00")], [response(2, "r4", "02T11:00"), response(3, "r5", "02T10:59")])
+    assert an_hour_on == ([(2, "timed_out", None), (3, "timed_out", None)], [2, 3])
+    stragglers = [response(4, "r2", "02T10:00:30"), response(5, "r3", "02T10:02"), response(6, "r6", "01T09:00")]
+    assert table_after([(5, "01T10:59"), (6, "01T10:00"), calls[0]], stragglers) == (
+        [(3, "answered_late", 120_000), (5, "answered_late", 86_400_000), (6, "timed_out", None)],
+        [2, 3, 5, 6],
+    )
+    with pytest.raises(ValueError, match="within_seconds"):
+        request_timeouts.watch_timeouts(run, f"{tmp_path}/requests", within_seconds=30)
+
+
+def test_unanswered_commands_do_not_depend_on_arrival_order_or_stops(run, noisy_chat, tmp_path):
+    early_calls, late_calls = deliveries(noisy_chat, "bot_requests", 2)
+
+    def job(run):
+        return request_timeouts.watch_timeouts(run, f"{tmp_path}/requests")
+
+    land(early_calls, tmp_path / "requests")
+    deliver(run, job, deliveries(noisy_chat, "bot_events", 2), stops=[2])
+    land(late_calls, tmp_path / "requests")
+    assert_same_rows(job(run), defined_rows("request_timeout_stream", noisy_chat))
+
+
 def test_requests_meet_their_responses_whichever_lands_first(run, noisy_chat, tmp_path):
     early_calls, late_calls = deliveries(noisy_chat, "bot_requests", 2)
 
