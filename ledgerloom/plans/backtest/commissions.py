@@ -1,29 +1,42 @@
-"""Brokerage commissions, which fell over the years."""
+"""Brokerage commissions, from a table of dated rates."""
 
 from datetime import date
 
-from ledgerloom.functions.syntax import literal
+from pyspark.sql import DataFrame, SparkSession
 
-MINIMUM_FEE = 5.0
+from ledgerloom.operators.intervals import in_force
+from ledgerloom.sources.tables import report_frame
 
-# (applies strictly after, buy rate, sell rate), newest first.
-RATES = (
-    (date(2013, 1, 1), 0.0003, 0.0013),
-    (date(2011, 1, 1), 0.001, 0.002),
-    (date(2009, 1, 1), 0.002, 0.003),
-    (None, 0.003, 0.004),
+# A period's rates apply strictly after its date, or from the beginning if it has none, and through the next one's.
+SCHEDULE_SCHEMA = "after date, buy_rate double, sell_rate double, minimum_fee double"
+
+# The broker's rates, which fell over the years.
+STANDARD_RATES = (
+    (None, 0.003, 0.004, 5.0),
+    (date(2009, 1, 1), 0.002, 0.003, 5.0),
+    (date(2011, 1, 1), 0.001, 0.002, 5.0),
+    (date(2013, 1, 1), 0.0003, 0.0013, 5.0),
 )
 
 
-def commission_rate(side: str, day: str) -> str:
-    """SQL for the rate charged on a ``buy`` or ``sell`` order of that day."""
-    branches = (
-        f"WHEN {f'{day} > {literal(after)}' if after else 'true'} THEN IF({side} = 'buy', {buy}D, {sell}D)"
-        for after, buy, sell in RATES
+def standard_schedule(spark: SparkSession) -> DataFrame:
+    return report_frame(spark, STANDARD_RATES, SCHEDULE_SCHEMA)
+
+
+def with_rates(orders: DataFrame, day: str, schedule: DataFrame | None = None) -> DataFrame:
+    """Add the ``rate`` and ``minimum_fee`` for each row's ``side`` and ``day``. Both are 0 for a row without a side.
+
+    A null minimum is none. An order for which the schedule has no rate fails the job.
+    """
+    schedule = standard_schedule(orders.sparkSession) if schedule is None else schedule
+    missing = f"raise_error(concat('No commission rate for a ', side, ' on ', {day}))"
+    return in_force(orders, schedule.select("after", "buy_rate", "sell_rate", "minimum_fee"), day).selectExpr(
+        "* EXCEPT (buy_rate, sell_rate, minimum_fee)",
+        f"IF(side IS NULL, 0D, coalesce(IF(side = 'buy', buy_rate, sell_rate), {missing})) AS rate",
+        "IF(side IS NULL, 0D, coalesce(minimum_fee, 0)) AS minimum_fee",
     )
-    return f"CASE {' '.join(branches)} END"
 
 
-def commission(amount: str, side: str, day: str) -> str:
+def commission(amount: str, rate: str = "rate", minimum_fee: str = "minimum_fee") -> str:
     """SQL for the fee on an order of that amount."""
-    return f"greatest({MINIMUM_FEE}D, {amount} * {commission_rate(side, day)})"
+    return f"greatest({minimum_fee}, {amount} * {rate})"

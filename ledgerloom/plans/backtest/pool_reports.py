@@ -1,15 +1,18 @@
-"""How each pool's account fared under the crossover strategy, against buying and holding the same pool."""
+"""How each pool's account fared under the crossover strategy, against holding the same pool or one security."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.numbers import finite, ratio
 from ledgerloom.functions.syntax import literal
+from ledgerloom.operators.intervals import in_force
 from ledgerloom.operators.joins import fan_out
 from ledgerloom.operators.per_key import summarise
-from ledgerloom.plans.backtest.commissions import MINIMUM_FEE
+from ledgerloom.plans.backtest.commissions import commission
 from ledgerloom.plans.backtest.crossover import BY_DAY, DEFAULT_INDICATOR, bars_with_orders
 from ledgerloom.plans.backtest.performance import RISK_FREE_RATE, TRADING_DAYS_PER_YEAR
 from ledgerloom.plans.backtest.pools import STARTING_CASH, account_flows, holdings, pool_members
+from ledgerloom.plans.backtest.prices import trading_bars
 from ledgerloom.workspace import materialize
 
 # The calendar bounds these windows: a pool has one row per day.
@@ -23,6 +26,7 @@ def equity_curve(
     lines: DataFrame,
     indicator: str = DEFAULT_INDICATOR,
     starting_cash: float = STARTING_CASH,
+    schedule: DataFrame | None = None,
 ) -> DataFrame:
     """Per pool and quoted day: cash, holdings and benchmark at the close, and that day's ``n_orders`` and ``fees``.
 
@@ -30,11 +34,11 @@ def equity_curve(
     close. Each figure is a running sum of daily changes, so no code needs a row for the days it is not quoted.
     """
     ordered, pools = materialize(bars_with_orders(bars, lines, indicator)), pool_members(watch_lists, bars)
-    traded = account_flows(materialize(holdings(ordered)), pools, starting_cash).selectExpr(
+    traded = account_flows(materialize(holdings(ordered, schedule)), pools, starting_cash).selectExpr(
         "list_id",
         "date_from_unix_date(day) AS bar_date",
         "n_orders",
-        f"n_orders * greatest({literal(MINIMUM_FEE)}, stake * fee_per_stake) AS fees",
+        f"n_orders * {commission('stake', 'fee_per_stake')} AS fees",
         "stake * cash_per_stake AS proceeds",
         "stake * gain_per_stake AS gain",
         "IF(stake > 0, n_opened, 0) AS n_opened",
@@ -73,40 +77,96 @@ def benchmark_report(
     lines: DataFrame,
     indicator: str = DEFAULT_INDICATOR,
     starting_cash: float = STARTING_CASH,
+    schedule: DataFrame | None = None,
 ) -> DataFrame:
     """Per pool: returns, volatility, Sharpe ratio, beta, drawdown and costs. Undefined figures are null."""
-    cash = literal(float(starting_cash))
-
-    def daily_return(value: str) -> str:
-        return finite(ratio(value, f"lag({value}, 1, {cash}) OVER ({_BY_LIST})") + " - 1")
-
-    days = equity_curve(watch_lists, bars, lines, indicator, starting_cash).selectExpr(
-        "*", f"{daily_return('total_value')} AS own", f"{daily_return('benchmark_value')} AS market"
-    )
-    beta = ratio("covar_samp(own, market)", "var_samp(market)")
-    totals = summarise(
-        days,
-        ["list_id"],
-        n_days="count(*)",
-        total_r=finite(f"max_by(total_value, bar_date) / {cash} - 1"),
-        benchmark_r=finite(f"max_by(benchmark_value, bar_date) / {cash} - 1"),
-        vol_r=finite(f"IF(count(own) = count(*), sqrt({TRADING_DAYS_PER_YEAR}) * stddev_samp(own), NULL)"),
-        beta=finite(f"IF(count(own, market) = count(*), {beta}, NULL)"),
+    totals = _compared(
+        equity_curve(watch_lists, bars, lines, indicator, starting_cash, schedule),
+        starting_cash,
+        vol_r=_volatility("own"),
         peak_drawdown_r=finite(f"max({ratio('peak_value - total_value', 'peak_value')})"),
         n_orders="sum(n_orders)",
         fees="sum(fees)",
     )
-    annual = finite(f"IF(total_r >= -1, pow(1 + total_r, {TRADING_DAYS_PER_YEAR} / n_days) - 1, NULL)")
     return totals.selectExpr(
         "list_id",
         "n_days",
         "total_r",
         "benchmark_r",
-        f"{annual} AS annual_r",
+        "annual_r",
         "vol_r",
-        f"{finite(ratio(f'{annual} - {literal(RISK_FREE_RATE)}', 'vol_r'))} AS sharpe_r",
+        f"{finite(ratio(_above_risk_free('annual_r'), 'vol_r'))} AS sharpe_r",
         "beta",
         "peak_drawdown_r",
         "n_orders",
         "fees",
     )
+
+
+def alpha_report(
+    watch_lists: DataFrame,
+    bars: DataFrame,
+    lines: DataFrame,
+    indicator: str = DEFAULT_INDICATOR,
+    starting_cash: float = STARTING_CASH,
+    schedule: DataFrame | None = None,
+    *,
+    benchmark_code: str | None,
+) -> DataFrame:
+    """Per pool, against holding one security: excess return, beta, alpha, tracking error and information ratio.
+
+    The security need not be in the pool. It is bought on the pool's first day, and marked at its latest close, or at
+    its first before it has one. Undefined figures are null, as are all that need a security which never traded.
+    """
+    closes = materialize(trading_bars(bars.where(F.col("code") == F.lit(benchmark_code))))
+    after = f"IF(row_number() OVER ({BY_DAY}) > 1, date_sub(bar_date, 1), NULL)"
+    marks = closes.selectExpr(f"{after} AS after", "close_price AS mark")
+    curve = in_force(equity_curve(watch_lists, bars, lines, indicator, starting_cash, schedule), marks, "bar_date")
+    held = F.expr(f"{literal(float(starting_cash))} * (mark / first(mark) OVER ({_BY_LIST}))")
+    tracking_error = _volatility("own - market")
+    totals = _compared(curve.withColumn("benchmark_value", held), starting_cash, tracking_error=tracking_error)
+    alpha = f"{_above_risk_free('annual_r')} - beta * {_above_risk_free('benchmark_annual_r')}"
+    return totals.selectExpr(
+        "list_id",
+        f"string({literal(benchmark_code)}) AS benchmark_code",
+        "n_days",
+        "total_r",
+        "annual_r",
+        "benchmark_r",
+        "benchmark_annual_r",
+        f"{finite('total_r - benchmark_r')} AS excess_r",
+        "beta",
+        f"{finite(alpha)} AS alpha",
+        "tracking_error",
+        f"{finite(ratio('annual_r - benchmark_annual_r', 'tracking_error'))} AS information_ratio",
+    )
+
+
+def _compared(curve: DataFrame, starting_cash: float, /, **further: str) -> DataFrame:
+    """Per pool, both returns and beta. ``further`` aggregates may use the daily returns ``own`` and ``market``."""
+    cash = literal(float(starting_cash))
+
+    def daily_return(value: str) -> str:
+        return finite(ratio(value, f"lag({value}, 1, {cash}) OVER ({_BY_LIST})") + " - 1")
+
+    def annual(total: str) -> str:
+        return finite(f"IF({total} >= -1, pow(1 + {total}, {TRADING_DAYS_PER_YEAR} / n_days) - 1, NULL)")
+
+    beta = ratio("covar_samp(own, market)", "var_samp(market)")
+    return summarise(
+        curve.selectExpr("*", f"{daily_return('total_value')} AS own", f"{daily_return('benchmark_value')} AS market"),
+        ["list_id"],
+        n_days="count(*)",
+        total_r=finite(f"max_by(total_value, bar_date) / {cash} - 1"),
+        benchmark_r=finite(f"max_by(benchmark_value, bar_date) / {cash} - 1"),
+        beta=finite(f"IF(count(own, market) = count(*), {beta}, NULL)"),
+        **further,
+    ).selectExpr("*", f"{annual('total_r')} AS annual_r", f"{annual('benchmark_r')} AS benchmark_annual_r")
+
+
+def _volatility(daily: str) -> str:
+    return finite(f"IF(count({daily}) = count(*), sqrt({TRADING_DAYS_PER_YEAR}) * stddev_samp({daily}), NULL)")
+
+
+def _above_risk_free(annual: str) -> str:
+    return f"({annual} - {literal(RISK_FREE_RATE)})"

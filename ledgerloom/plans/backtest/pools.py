@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ledgerloom.functions.numbers import ratio
 from ledgerloom.operators.joins import fan_out, lookup
 from ledgerloom.operators.per_key import summarise
-from ledgerloom.plans.backtest.commissions import MINIMUM_FEE, commission, commission_rate
+from ledgerloom.plans.backtest.commissions import commission, with_rates
 from ledgerloom.plans.backtest.crossover import BY_DAY, DEFAULT_INDICATOR, bars_with_orders, orders
 from ledgerloom.workspace import materialize
 
@@ -45,9 +46,13 @@ def backtest(
     lines: DataFrame,
     indicator: str = DEFAULT_INDICATOR,
     starting_cash: float = STARTING_CASH,
+    schedule: DataFrame | None = None,
 ) -> DataFrame:
-    """Every pool's orders, sized at an equal share of its account's value at the start of the day."""
-    held = materialize(holdings(bars_with_orders(bars, lines, indicator)))
+    """Every pool's orders, sized at an equal share of its account's value at the start of the day.
+
+    ``schedule`` is a table of dated commissions, by default the standard one.
+    """
+    held = materialize(holdings(bars_with_orders(bars, lines, indicator), schedule))
     pools = pool_members(watch_lists, bars)
     key = ["list_id", "day", "entry_day"]
     ordering = account_flows(held, pools, starting_cash).where("n_orders > 0")
@@ -64,7 +69,49 @@ def backtest(
             "stake / entry_price AS shares",
             "IF(side = 'buy', stake, stake / entry_price * open_price) AS amount",
         )
-        .selectExpr("*", f"{commission('amount', 'side', 'order_date')} AS fee")
+        .selectExpr("*", f"{commission('amount')} AS fee")
+    )
+
+
+def position_profits(
+    watch_lists: DataFrame,
+    bars: DataFrame,
+    lines: DataFrame,
+    indicator: str = DEFAULT_INDICATOR,
+    starting_cash: float = STARTING_CASH,
+    schedule: DataFrame | None = None,
+) -> DataFrame:
+    """Each pool's positions, from a buy to its sell, with their profit after fees. These add up to the pool's gain.
+
+    An open position is valued at the code's last close, and has paid no selling fee. Buys are matched with their sells
+    once per code, before the pools multiply them.
+    """
+    held = materialize(holdings(bars_with_orders(bars, lines, indicator), schedule))
+    pools = pool_members(watch_lists, bars)
+    order = "struct(date_from_unix_date(day) AS date, open_price, rate, minimum_fee)"
+    sides = {side: f"max(IF(side = '{side}', {order}, NULL))" for side in ("buy", "sell")}
+    positions = summarise(held, ["code", "entry_day"], **sides, last_close="max_by(close_price, day)")
+    opening = account_flows(held, pools, starting_cash).where("day = entry_day")
+    buy_fee = commission("cost", "buy.rate", "buy.minimum_fee")
+    sell_fee = commission("proceeds", "sell.rate", "sell.minimum_fee")
+    return (
+        fan_out(positions, pools.select("list_id", "code"), ["code"], spread_by="entry_day")
+        .join(summarise(opening, ["list_id", "entry_day"], cost="max(stake)"), ["list_id", "entry_day"])
+        .selectExpr("*", "cost / buy.open_price * coalesce(sell.open_price, last_close) AS proceeds")
+        .selectExpr(
+            "list_id",
+            "code",
+            "buy.date AS buy_date",
+            "sell.date AS sell_date",
+            "cost / buy.open_price AS shares",
+            "cost",
+            "proceeds",
+            "buy.rate AS buy_rate",
+            "sell.rate AS sell_rate",
+            f"{buy_fee} + coalesce({sell_fee}, 0) AS fees",
+        )
+        .selectExpr("*", "proceeds - cost - fees AS net_profit")
+        .selectExpr("*", f"{ratio('net_profit', 'cost')} AS net_r")
     )
 
 
@@ -81,30 +128,29 @@ def pool_members(watch_lists: DataFrame, bars: DataFrame) -> DataFrame:
     return materialize(lookup(members, seated, ["list_id"]))
 
 
-def holdings(ordered_bars: DataFrame) -> DataFrame:
+def holdings(ordered_bars: DataFrame, schedule: DataFrame | None = None) -> DataFrame:
     """The bars from each buy through its sell, with that day's gain, cash flow and fee on a stake of 1."""
     latest_buy = "last_value(IF(side = 'buy', struct(unix_date(bar_date) AS day, open_price AS price), NULL), true)"
     move = "IF(side = 'sell', open_price, close_price) - IF(side = 'buy', open_price, previous_close)"
-    rate = commission_rate("side", "bar_date")
-    return (
-        ordered_bars.selectExpr(
-            "*",
-            f"{latest_buy} OVER ({BY_DAY}) AS entry",
-            f"last_value(side, true) OVER ({BY_DAY}) AS latest_side",
-            f"lag(close_price) OVER ({BY_DAY}) AS previous_close",
-        )
-        .where("latest_side = 'buy' OR side = 'sell'")
-        .selectExpr(
-            "code",
-            "unix_date(bar_date) AS day",
-            "side",
-            "open_price",
-            "entry.day AS entry_day",
-            "entry.price AS entry_price",
-            f"({move}) / entry.price AS gain_per_stake",
-            "CASE side WHEN 'buy' THEN -1 WHEN 'sell' THEN open_price / entry.price ELSE 0 END AS cash_per_stake",
-            f"IF(side IS NULL, 0, {rate} * (open_price / entry.price)) AS fee_per_stake",
-        )
+    held = ordered_bars.selectExpr(
+        "*",
+        f"{latest_buy} OVER ({BY_DAY}) AS entry",
+        f"last_value(side, true) OVER ({BY_DAY}) AS latest_side",
+        f"lag(close_price) OVER ({BY_DAY}) AS previous_close",
+    ).where("latest_side = 'buy' OR side = 'sell'")
+    return with_rates(held, "bar_date", schedule).selectExpr(
+        "code",
+        "unix_date(bar_date) AS day",
+        "side",
+        "open_price",
+        "close_price",
+        "rate",
+        "minimum_fee",
+        "entry.day AS entry_day",
+        "entry.price AS entry_price",
+        f"({move}) / entry.price AS gain_per_stake",
+        "CASE side WHEN 'buy' THEN -1 WHEN 'sell' THEN open_price / entry.price ELSE 0 END AS cash_per_stake",
+        "IF(side IS NULL, 0, rate * (open_price / entry.price)) AS fee_per_stake",
     )
 
 
@@ -121,6 +167,7 @@ def account_flows(held: DataFrame, pools: DataFrame, starting_cash: float) -> Da
         gain_per_stake="sum(gain_per_stake)",
         cash_per_stake="sum(cash_per_stake)",
         n_orders="count(side)",
+        minimum_fee="max(minimum_fee)",
         n_opened="count_if(side = 'buy') - count_if(side = 'sell')",
     )
     first_day, last_day = held.selectExpr("min(day)", "max(day)").first()
@@ -148,7 +195,8 @@ def _compound(flows: DataFrame, starting_cash: float, calendar: range) -> DataFr
                 start_value[rows] = start_values[today - calendar.start, seat]
                 at_entry = start_values[flow["entry_day"][rows] - calendar.start, seat]
                 stake[rows] = np.maximum(at_entry, 0) / flow["pool_size"][rows]
-                fees = flow["n_orders"][rows] * np.maximum(MINIMUM_FEE, stake[rows] * flow["fee_per_stake"][rows])
+                fee = np.maximum(flow["minimum_fee"][rows], stake[rows] * flow["fee_per_stake"][rows])
+                fees = flow["n_orders"][rows] * fee
                 values += np.bincount(seat, stake[rows] * flow["gain_per_stake"][rows] - fees, len(values))
             yield batch.append_column("start_value", pa.array(start_value)).append_column("stake", pa.array(stake))
 

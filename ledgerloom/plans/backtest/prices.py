@@ -8,6 +8,7 @@ from ledgerloom.functions.dates import parse_iso_date
 from ledgerloom.operators.per_key import latest_per_key
 
 INDICATORS = ("bps_stock", "dividend_stock", "projected_fcf", "median_ps", "lynch_value", "graham_number", "epv")
+IS_TRADING = "NOT paused AND open_price > 0 AND close_price > 0"
 
 
 def adjusted_prices(lines: DataFrame, indicators: Sequence[str] = INDICATORS) -> DataFrame:
@@ -41,10 +42,16 @@ def fair_value_series(lines: DataFrame, indicators: Sequence[str] = INDICATORS)
 
 def trading_bars(bars: DataFrame) -> DataFrame:
     """The days on which a code could be traded: not suspended and with real prices."""
-    tradable = bars.where("NOT paused AND open_price > 0 AND close_price > 0").drop("paused")
+    tradable = bars.where(IS_TRADING).drop("paused")
     return tradable.dropDuplicates(["code", "bar_date"])
 
 
+def most_traded_code(bars: DataFrame) -> str | None:
+    """The code with the most trading bars, ties to the first in byte order; None if there are none."""
+    busiest = trading_bars(bars).groupBy("code").count().orderBy(["count", "code"], ascending=[False, True]).first()
+    return busiest and busiest.code
+
+
 def crossings(lines: DataFrame, indicators: Sequence[str] = INDICATORS) -> DataFrame:
     """The days on which the price moves through a fair value; ``is_strict`` is false if it started on it.
 

@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
         "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC and off the full hour, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

@@ -6,14 +6,14 @@ import random
 import statistics
 from collections import defaultdict
 from datetime import date, timedelta
-from itertools import pairwise
+from itertools import pairwise, zip_longest
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerloom.plans.backtest import fair_value, performance, pools, price_files, prices, queries
-from ledgerloom.plans.backtest.commissions import commission
+from ledgerloom.plans.backtest import fair_value, performance, pool_reports, pools, price_files, prices, queries
+from ledgerloom.plans.backtest.commissions import SCHEDULE_SCHEMA, commission, with_rates
 from ledgerloom.sources.code_export import CodeExport
 from ledgerloom.sources.tables import read_table
 from tests.support import assert_same_rows, defined_rows, frame, records, tuples, write_tables
@@ -221,7 +221,12 @@ def closes_and_members(folder):
     return closes, members
 
 
-def simulate_pools(folder, starting_cash):
+def standard_terms(day):
+    era = sum(day > date(year, 1, 1) for year in (2009, 2011, 2013))
+    return {"buy": (0.003, 0.002, 0.001, 0.0003)[era], "sell": (0.004, 0.003, 0.002, 0.0013)[era], "minimum": 5.0}
+
+
+def simulate_pools(folder, starting_cash, terms_on=standard_terms):
     (closes, members), orders = closes_and_members(folder), defaultdict(list)
     for order in records(defined_rows("crossover_orders", folder)):
         orders[order["order_date"]].append(order)
@@ -231,13 +236,12 @@ def simulate_pools(folder, starting_cash):
             if not (todays := [order for order in orders[day] if order["code"] in codes]):
                 continue
             value = cash + sum(n * closes[code][max(d for d in closes[code] if d < day)] for code, n in held.items())
-            era = sum(day > date(year, 1, 1) for year in (2009, 2011, 2013))
-            rates = {"buy": (0.003, 0.002, 0.001, 0.0003)[era], "sell": (0.004, 0.003, 0.002, 0.0013)[era]}
+            rates = terms_on(day)
             for order in todays:
                 code, side, price = order["code"], order["side"], order["order_price"]
                 shares = held.setdefault(code, max(value, 0) / len(codes) / price) if side == "buy" else held.pop(code)
                 amount = shares * price
-                fee = max(5.0, amount * rates[side])
+                fee = max(rates["minimum"], amount * rates[side])
                 cash += (amount if side == "sell" else -amount) - fee
                 line = {"list_id": list_id, "code": code, "order_date": day, "side": side, "order_price": price}
                 yield line | {"start_value": value, "shares": shares, "amount": amount, "fee": fee}
@@ -322,6 +326,101 @@ def test_equity_curves_and_their_benchmark_report(spark, market):
     assert_same_rows(queries.pool_benchmark_report(spark, market), [reported(*pool) for pool in simulated])
 
 
+def positions_of(folder, terms_on):
+    closes, _ = closes_and_members(folder)
+    by_holding = defaultdict(list)
+    for order in simulate_pools(folder, 1e5, terms_on):
+        by_holding[order["list_id"], order["code"]].append(order)
+    for (list_id, code), orders in by_holding.items():
+        for buy, sell in zip_longest(orders[::2], orders[1::2]):
+            bought, sold = buy["order_date"], sell and sell["order_date"]
+            proceeds = sell["amount"] if sell else buy["shares"] * closes[code][max(closes[code])]
+            fees = buy["fee"] + (sell["fee"] if sell else 0)
+            profit = proceeds - buy["amount"] - fees
+            yield (
+                {"list_id": list_id, "code": code, "buy_date": bought, "sell_date": sold, "shares": buy["shares"]}
+                | {"cost": buy["amount"], "proceeds": proceeds, "buy_rate": terms_on(bought)["buy"]}
+                | {"sell_rate": sold and terms_on(sold)["sell"], "fees": fees, "net_profit": profit}
+                | {"net_r": known(over(profit, buy["amount"]))}
+            )
+
+
+def test_position_profits(spark, data):
+    assert_same_rows(queries.pool_position_profits(spark, data), list(positions_of(data, standard_terms)))
+
+
+def test_positions_under_weekly_rates_add_up_to_their_pools_gain(spark, jumpy_market):
+    def weekly_terms(day):
+        week = ((day - FIRST_DAY).days - 1) // 7
+        return {"buy": week / 1e4, "sell": week / 5e3, "minimum": 20.0 * (week % 3)}
+
+    changes = [FIRST_DAY + timedelta(weeks=week) for week in range(14)]
+    periods = [(day, *weekly_terms(day + timedelta(1)).values()) for day in changes]
+    inputs = [read_table(spark, jumpy_market, name) for name in pools.POOL_TABLES]
+    schedule = spark.createDataFrame(periods, SCHEDULE_SCHEMA)
+    positions, gains = records(pools.position_profits(*inputs, schedule=schedule)), defaultdict(float)
+    assert_same_rows(positions, list(positions_of(jumpy_market, weekly_terms)))
+    for position in positions:
+        gains[position["list_id"]] += position["net_profit"]
+    for pool in records(pool_reports.benchmark_report(*inputs, schedule=schedule)):
+        assert pool["total_r"] * 1e5 == pytest.approx(gains[pool["list_id"]])
+
+
+def against_security(curve, code, closes):
+    marks = [closes[max((day for day in closes if day <= line["bar_date"]), default=min(closes))] for line in curve]
+    curve = [line | {"benchmark_value": 1e5 * (mark / marks[0])} for line, mark in zip(curve, marks)]
+    start, base = {"total_value": 1e5, "benchmark_value": 1e5}, reported(curve, [])
+    gaps = [
+        now["total_value"] / was["total_value"] - now["benchmark_value"] / was["benchmark_value"]
+        for was, now in pairwise([start, *curve])
+    ]
+    error = math.sqrt(250) * statistics.stdev(gaps) if len(gaps) > 1 else math.nan
+    annual, beta = (math.nan if base[name] is None else base[name] for name in ("annual_r", "beta"))
+    market = (1 + base["benchmark_r"]) ** (250 / len(curve)) - 1
+    return (
+        {"list_id": base["list_id"], "benchmark_code": code}
+        | {name: base[name] for name in ("n_days", "total_r", "annual_r", "benchmark_r")}
+        | {"benchmark_annual_r": market, "excess_r": base["total_r"] - base["benchmark_r"], "beta": base["beta"]}
+        | {"alpha": known(annual - 0.04 - beta * (market - 0.04)), "tracking_error": known(error)}
+        | {"information_ratio": known(over(annual - market, error))}
+    )
+
+
+def test_pools_against_the_most_traded_security_a_short_lived_one_and_an_unknown_one(spark, data):
+    curves, (closes, _) = [curve for curve, _ in simulate_equity(data)], closes_and_members(data)
+    by_length = sorted(closes, key=lambda code: (-len(closes[code]), code))
+    for asked, code in ((None, by_length[0]), (by_length[-2], by_length[-2])):
+        expected = [against_security(curve, code, closes[code]) for curve in curves]
+        assert_same_rows(queries.pool_alpha_report(spark, data, asked), expected)
+    own = ("list_id", "n_days", "total_r", "annual_r")
+    unknown = [{name: row[name] if name in own else None for name in row} | {"benchmark_code": "?"} for row in expected]
+    assert_same_rows(queries.pool_alpha_report(spark, data, "?"), unknown)
+
+
+def test_walking_forward_chooses_by_earlier_years_alone(spark, market):
+    factors, years = defaultdict(list), defaultdict(set)
+    for day in (day for trades, _ in simulate(market) for trade in trades for day in held_days(trade)):
+        if day["day_return"] is not None and day["day_return"] > -1:
+            factors[day["code"], day["indicator"], day["price_date"].year].append(1 + day["day_return"])
+    for row in records(defined_rows("adjusted_fair_values", market)):
+        years[row["code"]].add(row["price_date"].year)
+
+    def growths(code, span):
+        days = {name: [factor for year in span for factor in factors[code, name, year]] for name in prices.INDICATORS}
+        return {name: math.prod(held, start=1.0) for name, held in days.items()}
+
+    expected = []
+    for code, year in ((code, year) for code in years for year in sorted(years[code])[1:]):
+        past, test = growths(code, range(min(years[code]), year)), growths(code, [year])
+        best = min(past, key=lambda name: (-round(past[name], 9), name))
+        place = 1 + sum(round(growth, 9) > round(test[best], 9) for growth in test.values())
+        expected.append(
+            {"code": code, "test_year": year, "indicator": best, "past_growth": past[best], "test_growth": test[best]}
+            | {"days_held": len(factors[code, best, year]), "mean_growth": sum(test.values()) / 7, "test_place": place}
+        )
+    assert_same_rows(queries.indicator_walk_forward(spark, market), expected)
+
+
 def test_raw_price_files_give_the_same_backtests(spark, jumpy_market, tmp_path):
     by_code = defaultdict(list)
     for line in records(pq.read_table(f"{jumpy_market}/price_fair.parquet")):
@@ -371,8 +470,15 @@ def test_an_exit_can_be_both_a_profit_and_a_stop(spark):
 
 
 def test_a_new_rate_starts_the_day_after_its_date(spark):
-    fees = (commission("1e5", "'buy'", f"DATE '{day}'") for day in ("2013-01-01", "2013-01-02"))
-    assert tuple(spark.sql(f"SELECT {', '.join(fees)}").first()) == pytest.approx((100, 30))
+    orders = spark.sql("SELECT 'buy' AS side, explode(array(DATE '2013-01-01', DATE '2013-01-02')) AS day")
+    fees = tuples(with_rates(orders, "day").selectExpr("day", commission("1e5")))
+    assert [fee for _, fee in fees] == pytest.approx([100, 30])
+
+
+def test_an_order_before_the_first_period_is_refused(spark):
+    schedule = spark.createDataFrame([(date(2013, 1, 1), 0.1, 0.1, 5.0)], SCHEDULE_SCHEMA)
+    with pytest.raises(Exception, match="No commission rate for a sell on 2013-01-01"):
+        with_rates(spark.sql("SELECT 'sell' AS side, DATE '2013-01-01' AS day"), "day", schedule).collect()
 
 
 def test_an_unknown_indicator_is_refused(spark):
