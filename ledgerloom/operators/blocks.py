@@ -54,12 +54,16 @@ class Blocks:
 
     def sample(self, draw: BlockFunction) -> np.ndarray:
         """The rows that ``draw`` makes of each block, stacked. Their total number must not grow with the table."""
+        return np.vstack(self.gather(draw))
+
+    def gather(self, draw: BlockFunction) -> list[np.ndarray]:
+        """Like :meth:`sample`, with each block's rows as a matrix of their own."""
 
         def evaluate(batches: Batches) -> Batches:
             return (_pack(rows) for rows in map(draw, _unpack(batches)) if len(rows))
 
         drawn = self._packed.mapInArrow(evaluate, self._packed.schema).collect()
-        return np.vstack([np.frombuffer(row.cells).reshape(row.height, -1) for row in drawn])
+        return [np.frombuffer(row.cells).reshape(row.height, -1) for row in drawn]
 
 
 def sum_over(rows: DataFrame, statistic: BlockFunction) -> np.ndarray | None:
@@ -68,15 +72,15 @@ def sum_over(rows: DataFrame, statistic: BlockFunction) -> np.ndarray | None:
 
 
 @contextmanager
-def cached_blocks(rows: DataFrame) -> Iterator[Blocks]:
+def cached_blocks(rows: DataFrame, to_block: Callable[..., np.ndarray] = to_matrix) -> Iterator[Blocks]:
     """Keep ``rows`` on the executors as packed matrices, so that later passes convert nothing value by value."""
-    with cached(_packed(rows)) as packed:
+    with cached(_packed(rows, to_block)) as packed:
         yield Blocks(packed)
 
 
-def _packed(rows: DataFrame) -> DataFrame:
+def _packed(rows: DataFrame, to_block: Callable[..., np.ndarray] = to_matrix) -> DataFrame:
     def pack(batches: Batches) -> Batches:
-        return (_pack(to_matrix(*batch.columns)) for batch in batches if batch.num_rows)
+        return (_pack(to_block(*batch.columns)) for batch in batches if batch.num_rows)
 
     return rows.mapInArrow(pack, "height bigint, cells binary")
 

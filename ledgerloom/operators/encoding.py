@@ -1,6 +1,6 @@
 """Turning numbers and categories into inputs for distance-based models."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,18 +12,25 @@ from ledgerloom.workspace import staged
 
 _CLASS_ORDER = ["number", "class_value"]
 
+# The lowest and highest value of some columns; both are None for a column without values.
+Ranges = Mapping[str, tuple[float | None, float | None]]
 
-def min_max_scaled(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Map each of ``columns`` onto 0 to 1. A constant column becomes 0 and nulls stay null. Reads ``rows`` twice."""
-    extremes = (f"array(double(min({c})), double(max({c}))) AS {c}" for c in map(quoted, columns))
-    ranges = rows.selectExpr(*extremes).first()
+
+def value_ranges(rows: DataFrame, columns: Sequence[str]) -> Ranges:
+    extremes = (f"array(double(min({c})), double(max({c})))" for c in map(quoted, columns))
+    return dict(zip(columns, map(tuple, rows.selectExpr(*extremes).first())))
+
+
+def min_max_scaled(rows: DataFrame, ranges: Ranges) -> DataFrame:
+    """Map each column's range onto 0 to 1, and other values beyond. Nulls stay null; without a span, all is 0."""
 
     def scaled(column: str) -> str:
-        low, high = ranges[column]
-        span = 1.0 if low == high else high - low
-        return f"(double({quoted(column)}) - {literal(low)}) / {literal(span)} AS {quoted(column)}"
+        (low, high), value = ranges[column], f"double({quoted(column)})"
+        if low == high:
+            return f"IF({value} IS NULL, NULL, 0D) AS {quoted(column)}"
+        return f"({value} - {literal(low)}) / {literal(high - low)} AS {quoted(column)}"
 
-    return rows.selectExpr(*(scaled(column) if column in columns else quoted(column) for column in rows.columns))
+    return rows.selectExpr(*(scaled(column) if column in ranges else quoted(column) for column in rows.columns))
 
 
 def class_counts(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -46,8 +53,8 @@ def class_codes(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 class ClassFlags:
     """0/1 flags for the classes that occur in a group of rows, for any number of classes.
 
-    ``classes`` is a table of ``feature``, ``class_value``, ``slot`` and ``label``. Rows are joined to it, each group
-    gathers just its own slots, and the full list of flags is built last.
+    ``classes`` is a table of ``feature``, ``class_value``, ``slot`` and ``label``. Rows are joined to it, and each
+    group gathers just its own slots. Models work on those; only :meth:`flags` spells out the zeros.
     """
 
     features: Sequence[str]
@@ -67,15 +74,18 @@ class ClassFlags:
         return cls(features, classes, classes.count())
 
     def gather(self, rows: DataFrame, key: str) -> DataFrame:
-        """Per ``key``, the sorted ``slots`` of its rows' classes and their ``labels``."""
+        """Per ``key``, the sorted ``slots`` of its rows' classes, their ``labels``, and its ``unseen_classes``."""
         cells = ", ".join(f"{literal(feature)}, string({quoted(feature)})" for feature in self.features)
         values = rows.selectExpr(quoted(key), f"stack({len(self.features)}, {cells}) AS (feature, class_value)")
         found = summarise(
             values.join(self.classes, ["feature", "class_value"], "left"),
             [key],
             found="sort_array(collect_set(IF(slot IS NULL, NULL, struct(slot, label))))",
+            unseen="collect_set(IF(slot IS NULL AND class_value IS NOT NULL, struct(feature, class_value), NULL))",
+        )
+        return found.selectExpr(
+            quoted(key), "found.slot AS slots", "found.label AS labels", "size(unseen) AS unseen_classes"
         )
-        return found.selectExpr(quoted(key), "found.slot AS slots", "found.label AS labels")
 
     def flags(self) -> str:
         """SQL for the list of all flags: each of ``slots`` after the zeros before it, and then the last zeros."""

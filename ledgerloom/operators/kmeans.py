@@ -2,7 +2,7 @@
 
 MLlib's ``KMeans`` runs one start for one k per series of passes, and a single start often ends in a poor optimum.
 Here many starts compete on a small weighted sample, and the winners for all k are then refined together over
-the whole table, which takes only a few passes.
+the whole table, which takes only a few passes. Points are the sparse vectors of :mod:`~ledgerloom.operators.points`.
 """
 
 import warnings
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numbers import stable_uniform
-from ledgerloom.operators.blocks import Blocks, ConvergenceWarning, cached_blocks, to_matrix
+from ledgerloom.operators.blocks import Blocks, ConvergenceWarning, cached_blocks
+from ledgerloom.operators.points import Points, squared_norms
 
 SEED = 7
 SEEDING_SAMPLE = 1024
@@ -46,7 +47,7 @@ class Clustering:
 class Sample:
     """Weighted points that stand in for whole clusters, and each cluster's exact size, mean and scatter."""
 
-    points: np.ndarray
+    points: Points
     weights: np.ndarray
     labels: np.ndarray
     sizes: np.ndarray
@@ -55,20 +56,17 @@ class Sample:
 
 
 def cached_points(rows: DataFrame, key: str, vector: str = "vector") -> AbstractContextManager[Blocks]:
-    """The vectors as the functions here expect them: each behind a repeatable random number drawn from its key."""
-    return cached_blocks(rows.selectExpr(f"{stable_uniform(key, SEED)} AS draw", vector))
+    """The vectors as the functions here expect them: each with a repeatable random number drawn from its key."""
+    drawn = rows.selectExpr(vector, f"{stable_uniform(key, SEED)} AS draw")
+    return cached_blocks(drawn, lambda vectors, draws: Points.of(vectors, draws).packed())
 
 
-def nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def nearest(points: Points, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest centre and its squared distance to it. Equal points always get the same answer."""
-    squared = np.stack([squared_norms(points - centre) for centre in centres], axis=1)
+    squared = points.squared_distances(centres)
     return squared.argmin(axis=1), squared.min(axis=1)
 
 
-def squared_norms(vectors: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", vectors, vectors)
-
-
 def totals_by_label(labels: np.ndarray, count: int, *columns: np.ndarray) -> np.ndarray:
     """One row per label: its number of rows, then its sums of ``columns``."""
     return (labels == np.arange(count)[:, None]) @ np.column_stack([np.ones(len(labels)), *columns])
@@ -83,12 +81,12 @@ def importance_sample(blocks: Blocks, size: int, seeds: np.ndarray | None = None
     """
     count = 1 if seeds is None else len(seeds)
 
-    def labels_of(points: np.ndarray) -> np.ndarray:
+    def labels_of(points: Points) -> np.ndarray:
         return np.zeros(len(points), int) if seeds is None else nearest(points, seeds)[0]
 
     def moments(block: np.ndarray) -> np.ndarray:
-        points = block[:, 1:]
-        return totals_by_label(labels_of(points), count, squared_norms(points), points)
+        labels = labels_of(points := Points.unpacked(block))
+        return np.hstack([totals_by_label(labels, count, points.squared_norms()), points.sums(labels, count)])
 
     if (totals := blocks.sum(moments)) is None:
         return None
@@ -99,16 +97,19 @@ def importance_sample(blocks: Blocks, size: int, seeds: np.ndarray | None = None
     # Never below the true scatter, even after rounding, so a cluster's chances sum to at most twice ``size``.
     ceilings = scatters + 1e-9 * squares + _NOISE
 
+    def chances(points: Points) -> np.ndarray:
+        labels = labels_of(points)
+        remoteness = _to_own(points, means, labels) / ceilings[labels]
+        return np.minimum(size * (1 / sizes[labels] + remoteness), 1)
+
     def draw(block: np.ndarray) -> np.ndarray:
-        labels = labels_of(block[:, 1:])
-        remoteness = squared_norms(block[:, 1:] - means[labels]) / ceilings[labels]
-        chance = np.minimum(size * (1 / sizes[labels] + remoteness), 1)
-        chosen = block[:, 0] < chance
-        return np.column_stack([labels[chosen], 1 / chance[chosen], block[chosen]])
+        points = Points.unpacked(block)
+        chosen = np.flatnonzero(points.draws < chances(points))
+        return points.take(chosen).packed() if len(chosen) else chosen
 
-    drawn = blocks.sample(draw)
-    drawn = drawn[np.argsort(drawn[:, 2])]
-    return Sample(drawn[:, 3:].copy(), drawn[:, 1], drawn[:, 0].astype(int), sizes, means, scatters)
+    drawn = Points.unpacked(*blocks.gather(draw))
+    drawn = drawn.take(np.argsort(drawn.draws))
+    return Sample(drawn, 1 / chances(drawn), labels_of(drawn), sizes, means, scatters)
 
 
 def fit(blocks: Blocks, cluster_counts: Sequence[int], max_passes: int = MAX_PASSES) -> dict[int, Clustering]:
@@ -124,15 +125,24 @@ def fit(blocks: Blocks, cluster_counts: Sequence[int], max_passes: int = MAX_PAS
 
 def assign(rows: DataFrame, clustering: Clustering | None, vector: str = "vector") -> DataFrame:
     """Add each row's ``cluster`` and its Euclidean ``distance`` from that cluster's mean."""
+    return place(rows, clustering and clustering.seeds, clustering and clustering.means, vector)
+
+
+def place(rows: DataFrame, seeds: np.ndarray, means: np.ndarray, vector: str = "vector") -> DataFrame:
+    """Add the ``cluster`` whose seed is nearest, ties to the first, and the ``distance`` from that cluster's mean."""
 
     @F.arrow_udf("cluster int, distance double")
-    def place(vectors: pa.Array) -> pa.Array:
-        points = to_matrix(vectors)
-        labels, _ = nearest(points, clustering.seeds)
-        distances = np.sqrt(squared_norms(points - clustering.means[labels]))
+    def placed(vectors: pa.Array) -> pa.Array:
+        labels, _ = nearest(points := Points.of(vectors), seeds)
+        distances = np.sqrt(_to_own(points, means, labels))
         return pa.StructArray.from_arrays([labels.astype(np.int32), distances], ["cluster", "distance"])
 
-    return rows.withColumn("_placed", place(vector)).selectExpr("* EXCEPT (_placed)", "_placed.*")
+    return rows.withColumn("_placed", placed(vector)).selectExpr("* EXCEPT (_placed)", "_placed.*")
+
+
+def _to_own(points: Points, means: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Each point's squared distance from the mean of its label."""
+    return points.squared_distances(means)[np.arange(len(points)), labels]
 
 
 def _best_starts(sample: Sample) -> Iterator[np.ndarray]:
@@ -141,33 +151,32 @@ def _best_starts(sample: Sample) -> Iterator[np.ndarray]:
     points, weights = sample.points, sample.weights
     best = sample.means
     while True:
-        yield best[np.lexsort(best.round(9).T[::-1])]
+        yield np.array(sorted(best, key=lambda centre: centre.round(9).tolist()))
         k = len(best) + 1
-        fresh = (points[random.choice(len(points), 1, p=weights / weights.sum())] for _ in range(STARTS))
+        fresh = (points.as_centre(random.choice(len(points), p=weights / weights.sum()))[None] for _ in range(STARTS))
         starts = [_spread_out(points, weights, centres, k, random) for centres in (best, best, best, *fresh)]
         best = min((_settle(points, weights, start) for start in starts), key=lambda result: result[0])[1]
 
 
 def _spread_out(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, k: int, random: np.random.Generator
+    points: Points, weights: np.ndarray, centres: np.ndarray, k: int, random: np.random.Generator
 ) -> np.ndarray:
     """k-means++: add centres drawn by their squared distance from those already there."""
     while len(centres) < k:
         pull = weights * (nearest(points, centres)[1] + _NOISE)
-        centres = np.vstack([centres, points[random.choice(len(points), p=pull / pull.sum())]])
+        centres = np.vstack([centres, points.as_centre(random.choice(len(points), p=pull / pull.sum()))])
     return centres
 
 
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
-    labels = None
+def _settle(points: Points, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
+    labels, count = None, len(centres)
     for _ in range(MAX_PASSES):
-        earlier, labels = labels, (squared_norms(centres) - 2 * (points @ centres.T)).argmin(axis=1)
+        earlier, labels = labels, points.squared_distances(centres).argmin(axis=1)
         if np.array_equal(earlier, labels):
             break
-        members = (labels == np.arange(len(centres))[:, None]) * weights
-        mass = members.sum(axis=1, keepdims=True)
-        centres = np.divide(members @ points, mass, out=centres.copy(), where=mass > 0)
-    return float(weights @ squared_norms(points - centres[labels])), centres
+        mass = np.bincount(labels, weights, count)[:, None]
+        centres = np.divide(points.sums(labels, count, weights), mass, out=centres.copy(), where=mass > 0)
+    return float(weights @ _to_own(points, centres, labels)), centres
 
 
 def _refine(blocks: Blocks, starts: dict[int, np.ndarray], max_passes: int) -> dict[int, Clustering]:
@@ -197,11 +206,12 @@ def _lloyd_pass(blocks: Blocks, unsettled: dict[int, tuple[np.ndarray | None, np
     models = list(unsettled.values())
 
     def totals(block: np.ndarray) -> np.ndarray:
-        points, rows = block[:, 1:], []
+        points, rows = Points.unpacked(block), []
         for earlier, centres in models:
             labels, squared = nearest(points, centres)
             moved = labels != (labels if earlier is None else nearest(points, earlier)[0])
-            rows.append(totals_by_label(labels, len(centres), moved, squared, points))
+            tallies = totals_by_label(labels, len(centres), moved, squared)
+            rows.append(np.hstack([tallies, points.sums(labels, len(centres))]))
         return np.vstack(rows)
 
     return np.split(blocks.sum(totals).reshape(sum(unsettled), -1), np.cumsum(list(unsettled))[:-1])

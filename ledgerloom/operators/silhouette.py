@@ -5,19 +5,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from ledgerloom.operators.blocks import Blocks, to_matrix
-from ledgerloom.operators.kmeans import (
-    Clustering,
-    Sample,
-    assign,
-    importance_sample,
-    nearest,
-    squared_norms,
-    totals_by_label,
-)
+from ledgerloom.operators.blocks import Blocks
+from ledgerloom.operators.kmeans import Clustering, Sample, assign, importance_sample, nearest, totals_by_label
+from ledgerloom.operators.points import Points, squared_norms
 
 ANCHORS_PER_CLUSTER = 256
 _ROWS_AT_A_TIME = 256
+# A cluster's anchors can reproduce only so many of its flag shares. All flags count in their distances.
+_CALIBRATED_FLAGS = ANCHORS_PER_CLUSTER // 4
 
 
 def silhouettes(distance_sums: np.ndarray, labels: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -34,8 +29,9 @@ def first_rows_silhouette(rows: DataFrame, clustering: Clustering | None, key: s
     """The exact silhouettes of the ``size`` rows with the lowest key, measured among those rows only."""
 
     def measure(sample: pa.Table) -> pa.Table:
-        points, labels = to_matrix(sample["vector"].combine_chunks()), sample["cluster"].to_numpy()
-        sums = np.array([np.bincount(labels, np.sqrt(squared_norms(points - point))) for point in points])
+        points, labels = Points.of(sample["vector"].combine_chunks()), sample["cluster"].to_numpy()
+        in_numbers = np.array([squared_norms(points.numbers - numbers) for numbers in points.numbers])
+        sums = np.array([np.bincount(labels, row) for row in np.sqrt(in_numbers + points.differing_flags(points))])
         values = silhouettes(sums, labels, np.bincount(labels))
         return sample.select([key, "cluster"]).append_column("silhouette", pa.array(values))
 
@@ -54,13 +50,16 @@ def mean_silhouettes(blocks: Blocks, clustering: Clustering) -> list[tuple[int,
     sample = importance_sample(blocks, ANCHORS_PER_CLUSTER, seeds)
     anchors, sizes = sample.points, sample.sizes
     weights = (sample.labels[:, None] == np.arange(count)) * _calibrated_weights(sample)[:, None]
-    anchor_terms = np.column_stack([-2 * anchors, np.ones(len(anchors)), squared_norms(anchors)]).T
+    anchor_terms = np.column_stack([-2 * anchors.numbers, np.ones(len(anchors)), squared_norms(anchors.numbers)]).T
+
+    def distance_sums(points: Points) -> np.ndarray:
+        terms = np.column_stack([points.numbers, squared_norms(points.numbers), np.ones(len(points))])
+        return np.sqrt(np.abs(terms @ anchor_terms) + points.differing_flags(anchors)) @ weights
 
     def totals(block: np.ndarray) -> np.ndarray:
-        points = block[:, 1:]
-        terms = np.column_stack([points, squared_norms(points), np.ones(len(points))])
-        chunks = (terms[start : start + _ROWS_AT_A_TIME] for start in range(0, len(terms), _ROWS_AT_A_TIME))
-        sums = np.vstack([np.sqrt(np.abs(chunk @ anchor_terms)) @ weights for chunk in chunks])
+        points = Points.unpacked(block)
+        chunks = np.split(np.arange(len(points)), range(_ROWS_AT_A_TIME, len(points), _ROWS_AT_A_TIME))
+        sums = np.vstack([distance_sums(points.take(chunk)) for chunk in chunks])
         labels, _ = nearest(points, seeds)
         return totals_by_label(labels, count, silhouettes(sums, labels, sizes))
 
@@ -74,12 +73,14 @@ def _calibrated_weights(sample: Sample) -> np.ndarray:
     Those three fix a point's mean squared distance to the cluster, so little sampling error is left in the mean
     distance (Deville and Sarndal, "Calibration estimators", 1992).
     """
-    weights = sample.weights.copy()
+    weights, n_numbers = sample.weights.copy(), sample.points.numbers.shape[1]
     for cluster, mean in enumerate(sample.means):
-        members = sample.labels == cluster
-        offsets = sample.points[members] - mean
-        controls = np.column_stack([np.ones(len(offsets)), squared_norms(offsets), offsets])
-        exact = np.r_[sample.sizes[cluster], sample.scatters[cluster], np.zeros(len(mean))]
+        members = np.flatnonzero(sample.labels == cluster)
+        points, shares = sample.points.take(members), mean[n_numbers:]
+        most_varied = np.sort(np.argsort(np.abs(shares - 0.5), kind="stable")[:_CALIBRATED_FLAGS])
+        offsets = np.hstack([points.numbers - mean[:n_numbers], points.flags_among(most_varied) - shares[most_varied]])
+        controls = np.column_stack([np.ones(len(points)), points.squared_distances(mean[None]), offsets])
+        exact = np.r_[sample.sizes[cluster], sample.scatters[cluster], np.zeros(offsets.shape[1])]
         leeway = controls * (weights[members] - 1)[:, None]
         correction = np.linalg.lstsq(leeway.T @ controls, exact - weights[members] @ controls, rcond=1e-9)[0]
         weights[members] += leeway @ correction

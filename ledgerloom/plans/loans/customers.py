@@ -1,10 +1,13 @@
 """One row per customer from their clean loans. Loans without a customer are left out."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.numbers import ratio
-from ledgerloom.operators.encoding import ClassFlags, class_codes, min_max_scaled
+from ledgerloom.operators.encoding import ClassFlags, Ranges, class_codes, min_max_scaled, value_ranges
 from ledgerloom.operators.per_key import summarise
+from ledgerloom.operators.points import sparse_vector
 from ledgerloom.workspace import materialize
 
 AGGREGATES = {
@@ -43,7 +46,12 @@ def customer_features(loans: DataFrame) -> DataFrame:
 
 def scaled_features(features: DataFrame) -> DataFrame:
     """Customer features as clustering inputs: all doubles, the ``SCALED`` ones between 0 and 1, nulls as 0."""
-    return min_max_scaled(materialize(features), SCALED).selectExpr(
+    features = materialize(features)
+    return _scaled(features, value_ranges(features, SCALED))
+
+
+def _scaled(features: DataFrame, ranges: Ranges) -> DataFrame:
+    return min_max_scaled(features, ranges).selectExpr(
         f"* EXCEPT ({', '.join(AGGREGATES)})", *(f"coalesce(double({name}), 0) AS {name}" for name in UNSCALED + SCALED)
     )
 
@@ -84,8 +92,25 @@ def described_customers(loans: DataFrame, encoding: ClassFlags) -> DataFrame:
     return customer_features(loans).join(encoding.gather(_owned(loans), "cust_id").drop("labels"), "cust_id")
 
 
-def customer_vectors(loans: DataFrame) -> DataFrame:
-    """Each customer's scaled features followed by their flags. Only slots are shuffled and checkpointed."""
-    encoding = class_flags(loans)
-    vector = f"concat(array({', '.join(UNSCALED + SCALED)}), CAST({encoding.flags()} AS array<double>))"
-    return scaled_features(described_customers(loans, encoding)).selectExpr("cust_id", f"{vector} AS vector")
+@dataclass(frozen=True)
+class CustomerEncoding:
+    """Makes a sparse ``vector`` of each customer: their scaled features, followed by the flags of their classes."""
+
+    ranges: Ranges
+    flags: ClassFlags
+
+    @classmethod
+    def fit(cls, loans: DataFrame) -> tuple["CustomerEncoding", DataFrame]:
+        """The ranges and classes of these loans' customers, and their vectors."""
+        flags = class_flags(loans)
+        described = materialize(described_customers(loans, flags).drop("unseen_classes"))
+        encoding = cls(value_ranges(described, SCALED), flags)
+        return encoding, encoding._encoded(described)
+
+    def vectors(self, loans: DataFrame) -> DataFrame:
+        """The vectors of any loans' customers, each with its number of ``unseen_classes``, which set no flag."""
+        return self._encoded(described_customers(loans, self.flags))
+
+    def _encoded(self, described: DataFrame) -> DataFrame:
+        vector = sparse_vector(UNSCALED + SCALED, "slots", self.flags.size)
+        return _scaled(described, self.ranges).selectExpr("*", f"{vector} AS vector").drop("slots", *AGGREGATES)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.profile import approximate_percentiles
 from ledgerloom.plans.loans import customers, ingest
+from ledgerloom.plans.loans.segment_model import segment_by_tenure
 from ledgerloom.plans.loans.segmentation import ELBOW_RANGE, run_segmentation, segment_customers, segment_profiles
 from ledgerloom.sources.tables import read_table, spread
 from ledgerloom.workspace import materialize, scratch_folder
@@ -89,3 +90,8 @@ def loan_segment_profiles(spark: SparkSession, folder: str) -> DataFrame:
     loans = materialize(_loans(spark, folder))
     with segment_customers(loans) as segmentation:
         return segment_profiles(loans, segmentation.segments())
+
+
+def loan_segment_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the segmentation of the established customers as a model, and place the new customers by it."""
+    return segment_by_tenure(_loans(spark, folder), scratch_folder(spark, "segment-model"))

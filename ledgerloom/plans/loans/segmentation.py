@@ -11,7 +11,7 @@ from ledgerloom.functions.syntax import literal, literals
 from ledgerloom.operators import kmeans, silhouette
 from ledgerloom.operators.blocks import Blocks
 from ledgerloom.operators.per_key import summarise
-from ledgerloom.plans.loans.customers import AGGREGATES, class_flags, customer_vectors, described_customers
+from ledgerloom.plans.loans.customers import AGGREGATES, CustomerEncoding, class_flags, described_customers
 from ledgerloom.plans.loans.ingest import clean_loans, export_profile, read_export
 from ledgerloom.sources.formats import gb2312_enabled
 from ledgerloom.sources.tables import report_frame
@@ -28,6 +28,7 @@ ALL_CUSTOMERS = -1
 class Segmentation:
     """Customer vectors and their clusterings by number of clusters. Without customers there are no clusterings."""
 
+    encoding: CustomerEncoding
     vectors: DataFrame
     points: Blocks
     clusterings: Mapping[int, kmeans.Clustering]
@@ -61,9 +62,9 @@ class Segmentation:
 @contextmanager
 def segment_customers(loans: DataFrame, cluster_counts: Sequence[int] = (SEGMENTS,)) -> Iterator[Segmentation]:
     """Cluster the customers of a stored or checkpointed clean loan table; their vectors stay cached in the block."""
-    vectors = customer_vectors(loans)
+    encoding, vectors = CustomerEncoding.fit(loans)
     with kmeans.cached_points(vectors, "cust_id") as points:
-        yield Segmentation(vectors, points, kmeans.fit(points, cluster_counts))
+        yield Segmentation(encoding, vectors, points, kmeans.fit(points, cluster_counts))
 
 
 def segment_profiles(loans: DataFrame, segments: DataFrame) -> DataFrame:

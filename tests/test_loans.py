@@ -1,6 +1,9 @@
 """Loan cleaning and encoding on awkward rows, and the segmentation against exhaustive numpy."""
 
 import random
+import re
+from contextlib import suppress
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -8,8 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.catalog import QUERIES
-from ledgerloom.plans.loans import ingest, queries
-from ledgerloom.plans.loans.segmentation import run_segmentation
+from ledgerloom.plans.loans import customers, ingest, queries
+from ledgerloom.plans.loans.segment_model import SegmentModel, assign_customers, segment_by_tenure
+from ledgerloom.plans.loans.segmentation import run_segmentation, segment_customers
 from ledgerloom.session import session_settings
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.versioned_table import VersionedTable
@@ -168,3 +172,55 @@ def test_the_job_stores_its_reports(spark, awkward_loans, tmp_path):
     assert tuples(profile.where("column_name = 'age'"), "data_type", "row_count", "non_null") == [("int", 260, 0)]
     assert elbow.count() == 2 + 3 + 4 + 5 + 6
     assert tuples(silhouette, "cluster", "is_estimate") == [(-1, True), (0, True), (1, True), (2, True)]
+
+
+def test_seventy_thousand_classes_are_clustered_as_sparse_vectors(spark):
+    size, blank = 70_000, frame(spark, "loan_details", [])
+    described = ["id AS line_no", "id AS cust_id", "string(id) AS business_type_code"]
+    described += [f"int(id % 2) AS {name}" for name in ("rural", "repay_way", "credit_level")]
+    loans = spark.range(size).selectExpr(*described).unionByName(blank, allowMissingColumns=True)
+    with segment_customers(loans, [2]) as segmentation:
+        shapes = segmentation.vectors.selectExpr("size(vector.slots)", "vector.n_flags")
+        assert tuples(shapes.distinct()) == [(4, size + 6)]
+        segments = segmentation.segments(2).selectExpr("cust_id % 2 AS kind", "cluster", "round(distance, 9)")
+        found, silhouettes = tuples(segments.distinct()), tuples(segmentation.silhouettes(2), "mean_silhouette")
+    assert sorted(cluster for _, cluster, _ in found) == [0, 1]
+    assert [distance for _, _, distance in found] == pytest.approx([(1 - 2 / size) ** 0.5] * 2, abs=1e-8)
+    assert [mean for (mean,) in silhouettes] == pytest.approx([0.5] * 3, abs=0.001)
+
+
+def test_new_customers_are_placed_by_the_model_of_the_established_ones(spark, data):
+    lines, first_starts = records(pq.read_table(f"{data}/loan_details.parquet")), {}
+    for line in (line for line in lines if re.fullmatch(r"\d{4}-\d\d-\d\d", line["start_date"] or "")):
+        with suppress(ValueError):
+            start = date.fromisoformat(line["start_date"])
+            first_starts[line["cust_id"]] = min(start, first_starts.get(line["cust_id"], start))
+    found = queries.loan_segment_assignment(spark, data).toArrow().sort_by("cust_id").to_pandas()
+    is_new = np.array([first_starts.get(customer, date.min).year >= 2014 for customer in found["cust_id"]])
+    assert found["is_new"].tolist() == is_new.tolist() and 0 < is_new.mean() < 1
+
+    values = defined_rows("loan_customer_features", data).sort_by("cust_id").to_pandas().drop(columns="cust_id")
+    for name in customers.SCALED:
+        values[name] = (values[name] - values[name][~is_new].min()) / np.ptp(values[name][~is_new].dropna())
+    classes = defined_rows("loan_customer_one_hot", data).sort_by("cust_id")["hot_columns"].to_pylist()
+    known = set().union(*(own for own, new in zip(classes, is_new) if not new))
+    vectors = np.hstack([values.fillna(0), [[label in own for label in known] for own in classes]])
+    labels = found["cluster"].to_numpy()
+    squared = squared_distances(vectors, np.array([vectors[~is_new & (labels == k)].mean(axis=0) for k in range(3)]))
+    assert found["unseen_classes"].tolist() == [len(set(own) - known) for own in classes]
+    assert found["distance"].to_numpy() == pytest.approx(np.sqrt(squared[np.arange(len(labels)), labels]))
+    assert (squared.argmin(axis=1) == labels)[is_new].all()
+    assert (found["distance"][~is_new] ** 2).sum() <= 1.02 * best_kmeans_cost(vectors[~is_new], 3)
+
+
+def test_a_stored_model_takes_unseen_classes_and_values_beyond_its_ranges(spark, tmp_path):
+    usual = {"line_no": 0, "loan_term": 12, "gender": "f", "start_date": "2014-01-01"}
+    established = [usual | {"cust_id": 1, "loan_amt": 100.0}, usual | {"cust_id": 2, "loan_amt": 200.0}]
+    model, segments = SegmentModel.fit(frame(spark, "loan_details", established))
+    model.save(f"{tmp_path}/model")
+    unusual = {"cust_id": 3, "loan_amt": 500.0, "loan_term": 99, "interest_rate": 5.0, "gender": "m", "rural": 1}
+    new = frame(spark, "loan_details", [usual | unusual])
+    larger = dict(tuples(segments, "cust_id", "cluster"))[2]
+    placed = assign_customers(f"{tmp_path}/model", new, f"{tmp_path}/segments")
+    assert len(model.means) == 2 and tuples(placed) == [(3, 2, larger, pytest.approx((3**2 + 3**2 + 1) ** 0.5))]
+    assert tuples(segment_by_tenure(new, f"{tmp_path}/nobody-established")) == [(3, True, 2, None, None)]
