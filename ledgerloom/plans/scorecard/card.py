@@ -1,7 +1,7 @@
 """A finished scorecard: cut points, weights of evidence and coefficients, and how it scores accounts."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -84,16 +84,18 @@ class Scorecard:
     def features(self) -> list[str]:
         return sorted({line.feature for line in self.lines})
 
+    def by_bin(self, feature: str, value_of: Callable[[CardLine], float]) -> str:
+        """SQL for the value of the line in whose bin the column ``feature`` lies."""
+        *bounded, last = (line for line in self.lines if line.feature == feature)
+        chosen = literal(value_of(last))
+        for line in reversed(bounded):
+            chosen = f"IF({feature} <= {literal(line.upper_cut)}, {literal(value_of(line))}, {chosen})"
+        return chosen
+
     def log_odds(self) -> str:
         """SQL for the log-odds of default, over columns named after the features."""
-        terms = [literal(self.intercept)]
-        for feature in self.features:
-            *bounded, last = (line for line in self.lines if line.feature == feature)
-            term = literal(last.coef * last.woe)
-            for line in reversed(bounded):
-                term = f"IF({feature} <= {literal(line.upper_cut)}, {literal(line.coef * line.woe)}, {term})"
-            terms.append(term)
-        return " + ".join(terms)
+        terms = (self.by_bin(feature, lambda line: line.coef * line.woe) for feature in self.features)
+        return " + ".join([literal(self.intercept), *terms])
 
     def score(self, accounts: DataFrame) -> DataFrame:
         """Log-odds and score of every account that has features."""

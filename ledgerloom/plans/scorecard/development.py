@@ -1,16 +1,16 @@
 """The two scorecard jobs: develop a card on the training accounts, and validate it on the held-out ones."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators.binning import binned, chi_merge, starting_bins
-from ledgerloom.operators.logistic import INTERCEPT
+from ledgerloom.operators.binning import MAX_BINS, MIN_BIN_SHARE, binned, chi_merge, starting_bins
+from ledgerloom.operators.logistic import INTERCEPT, LogitFit
 from ledgerloom.operators.separation import score_bands, separation
 from ledgerloom.plans.scorecard.card import Scorecard, points
 from ledgerloom.plans.scorecard.features import FEATURES, account_features, labelled
 from ledgerloom.plans.scorecard.split import TEST, TRAIN, freeze_split, split_table
-from ledgerloom.plans.scorecard.study import reported_p_value, study_of
+from ledgerloom.plans.scorecard.study import Study, reported_p_value, study_of
 from ledgerloom.sources.formats import CSV_LINES
 from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.sources.versioned_table import store
@@ -25,15 +25,29 @@ def score_separation(scored: DataFrame) -> DataFrame:
     return _separation(labelled(scored).selectExpr("score", "1 - label AS n_good", "label AS n_bad"))
 
 
-def monotone_cuts(sample: DataFrame, features: Sequence[str]) -> dict[str, list[float]]:
+def monotone_cuts(
+    sample: DataFrame, features: Sequence[str], max_bins: int = MAX_BINS, min_share: float = MIN_BIN_SHARE
+) -> dict[str, list[float]]:
     """Cut points under which each feature's bad rate is monotone and no bin is small.
 
     Features with few values go the same way, which merges their rare and out-of-order categories.
     """
-    merged = {name: chi_merge(start.bins, monotone=True)[1] for name, start in starting_bins(sample, features).items()}
+    starts = starting_bins(sample, features)
+    merged = {name: chi_merge(start.bins, max_bins, min_share, monotone=True)[1] for name, start in starts.items()}
     return {name: [part.largest for part in bins[:-1]] for name, bins in merged.items()}
 
 
+def card_of(cuts: Mapping[str, Sequence[float]], study: Study, model: LogitFit) -> Scorecard:
+    """The card of a model that was fitted in a study of these cuts' bins."""
+    return Scorecard.assemble(
+        cuts,
+        study.encoding,
+        model.coef[INTERCEPT],
+        {feature: model.coef[feature] for feature in model.features},
+        {feature: reported_p_value(model, feature) for feature in model.features},
+    )
+
+
 def build_scorecard(spark: SparkSession, account_folder: str, model_folder: str) -> DataFrame:
     """Develop a card from CSV account histories, store it as ``card`` in ``model_folder`` and return its lines.
 
@@ -49,16 +63,9 @@ def build_scorecard(spark: SparkSession, account_folder: str, model_folder: str)
             store(study.inflation_report(), f"{model_folder}/inflation")
             store(study.sign_report(), f"{model_folder}/signs")
         model = study.final_model()
-    card = Scorecard.assemble(
-        cuts,
-        study.encoding,
-        model.coef[INTERCEPT],
-        {feature: model.coef[feature] for feature in model.features},
-        {feature: reported_p_value(model, feature) for feature in model.features},
-    )
     patterns = study.patterns.selectExpr("n_good", "n_bad", f"{points(model.log_odds())} AS score")
     store(_against_standard(_separation(patterns)), f"{model_folder}/train_separation")
-    return card.save(spark, f"{model_folder}/card")
+    return card_of(cuts, study, model).save(spark, f"{model_folder}/card")
 
 
 def validate_scorecard(spark: SparkSession, model_folder: str) -> DataFrame:

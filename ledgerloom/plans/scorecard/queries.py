@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from contextlib import AbstractContextManager
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import binning, categories, separation
@@ -10,8 +11,10 @@ from ledgerloom.operators.moments import Moments
 from ledgerloom.operators.profile import approximate_percentiles
 from ledgerloom.operators.woe import woe_table
 from ledgerloom.plans.scorecard import development, standard_card
+from ledgerloom.plans.scorecard.estimator import BehaviourFeatures, ScorecardEstimator
 from ledgerloom.plans.scorecard.features import FEATURES, RATIO_FEATURES, account_features, labelled, month_panel
-from ledgerloom.plans.scorecard.split import TEST, TRAIN, freeze_split, split_table
+from ledgerloom.plans.scorecard.reasons import reason_codes
+from ledgerloom.plans.scorecard.split import TEST, TRAIN, freeze_split, split_table, with_split
 from ledgerloom.plans.scorecard.stability import stability_report
 from ledgerloom.plans.scorecard.study import Study, study_of
 from ledgerloom.sources.formats import CSV
@@ -53,6 +56,22 @@ def scorecard_stability_report(spark: SparkSession, folder: str) -> DataFrame:
     return stability_report(f"{model_folder}/card", split.read({TRAIN}), split.read({TEST}))
 
 
+def scorecard_pipeline_scoring(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
+    """Fit features and card as a Spark ML pipeline, save it, and score the held-out accounts with the loaded model."""
+    accounts, path = with_split(_accounts(spark, folder)), model_folder or scratch_folder(spark, "pipeline-model")
+    pipeline = Pipeline(stages=[BehaviourFeatures(), ScorecardEstimator(selection="backward")])
+    pipeline.fit(accounts.where(accounts["split"] == TRAIN)).save(path)
+    scored = PipelineModel.load(path).transform(accounts.where(accounts["split"] == TEST))
+    return scored.select("account_id", "label", "log_odds", "score")
+
+
+def score_reason_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the approved card, then give every account's points per feature, ranked by the points they cost."""
+    card_folder = scratch_folder(spark, "card")
+    standard_card.approved_card(_accounts(spark, folder)).save(spark, card_folder)
+    return reason_codes(card_folder, _accounts(spark, folder))
+
+
 def account_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's side of the 70/30 split, as read back from the frozen sets."""
     frozen = freeze_split(_accounts(spark, folder), scratch_folder(spark, "split"))

@@ -1,8 +1,3 @@
 SELECT account_id, label, -1.800796 + sum(coef * woe ORDER BY feature) AS log_odds, 500 - 50 / ln(2) * log_odds AS score
-FROM ${account_weights}
-JOIN (VALUES ('max_delq_3m', -0.804901), ('avg_pay_3m', -0.420981), ('increase_urate_6m', -1.401236),
-             ('avg_urate_1m', -0.665617), ('m2_freq_3m', -0.680432), ('m1_freq_6m', -0.060098),
-             ('max_delq_1m', -0.064856), ('avg_pay_6m', -0.121531), ('avg_urate_3m', -0.306087),
-             ('avg_urate_6m', -0.713439), ('max_urate_6m', -0.403431), ('m1_freq_12m', -0.105167)
-     ) model(feature, coef) USING (feature)
+FROM ${account_weights} JOIN ${approved_coefficients} USING (feature)
 GROUP BY account_id, label
