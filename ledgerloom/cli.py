@@ -5,26 +5,29 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from pathlib import Path
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.catalog import QUERIES
-from ledgerloom.plans.backtest import fair_value, performance, pool_reports, pools, price_files
+from ledgerloom.plans.backtest import fair_value, market, performance, pool_reports, pools, price_files
+from ledgerloom.plans.backtest.commissions import SCHEDULE_SCHEMA
 from ledgerloom.plans.backtest.crossover import DEFAULT_INDICATOR
-from ledgerloom.plans.backtest.prices import INDICATORS
-from ledgerloom.plans.loans import ingest, segmentation
-from ledgerloom.plans.scorecard import development, stability
-from ledgerloom.plans.statements import daily_load, documents, maintenance, watched_load
+from ledgerloom.plans.backtest.prices import INDICATORS, most_traded_code
+from ledgerloom.plans.loans import ingest, segment_model, segmentation
+from ledgerloom.plans.scorecard import development, reasons, stability
+from ledgerloom.plans.statements import daily_load, documents, landing_load, maintenance, watched_load
 from ledgerloom.session import build_session
 from ledgerloom.sources.database import Database
 from ledgerloom.sources.formats import CSV_LINES
+from ledgerloom.sources.landing_folder import LandingFolder
 from ledgerloom.sources.schemas import SCHEMAS
-from ledgerloom.sources.statement_files import read_statement_files
+from ledgerloom.sources.statement_files import read_downloads, read_statement_files
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.versioned_table import NothingCommitted, store
-from ledgerloom.streaming import bot_loop, groups, landing, request_pairs, scoring, signals
+from ledgerloom.streaming import bot_loop, groups, landing, request_pairs, request_timeouts, scoring, signals
 from ledgerloom.streaming.runner import StreamRun
 
 EVENT_STREAMS = {
@@ -39,6 +42,8 @@ POOL_REPORTS = {
     "orders": pools.backtest,
     "equity": pool_reports.equity_curve,
     "benchmark": pool_reports.benchmark_report,
+    "positions": pools.position_profits,
+    "alpha": pool_reports.alpha_report,
 }
 
 _MOST_CHOICES_SHOWN = 10
@@ -53,17 +58,25 @@ def query(spark: SparkSession, name: Literal[*QUERIES], data: str, output: str |
     return rows
 
 
-def load_indicators(spark: SparkSession, data: str, output: str, today: date) -> DataFrame:
-    """Load the quarterly indicators that have fallen due and landed."""
-    inputs = (read_table(spark, data, name) for name in (*daily_load.CALENDAR_TABLES, "indicator_vectors"))
-    return daily_load.load_indicators(*inputs, today, daily_load.LoadFolders.under(output))
+def load_indicators(spark: SparkSession, data: str, output: str, today: date, files: str | None = None) -> DataFrame:
+    """Load the indicators that have fallen due, from the unread files of the table in --data or the folder --files."""
+    inputs = (read_table(spark, data, name) for name in daily_load.CALENDAR_TABLES)
+    with LandingFolder(spark, files or f"{data}/indicator_vectors.parquet", f"{output}/runs").next_delivery() as new:
+        landed = new.read("indicator_vectors")
+        return daily_load.load_indicators(*inputs, landed, today, daily_load.LoadFolders.under(output))
 
 
 def load_statements(spark: SparkSession, data: str, output: str, today: date, files: str | None = None) -> DataFrame:
-    """Load the statements that have fallen due, from the table in --data or a folder of JSON --files."""
-    landed = read_statement_files(spark, files) if files else read_table(spark, data, "statement_docs")
+    """Load the statements that have fallen due, from the unread files of the table in --data or of the JSON --files."""
     inputs = (read_table(spark, data, name) for name in daily_load.CALENDAR_TABLES)
-    return daily_load.load_statements(*inputs, landed, today, daily_load.LoadFolders.under(output))
+    with LandingFolder(spark, files or f"{data}/statement_docs.parquet", f"{output}/runs").next_delivery() as new:
+        landed = read_downloads(spark, new.files) if files else new.read("statement_docs")
+        return daily_load.load_statements(*inputs, landed, today, daily_load.LoadFolders.under(output))
+
+
+def drain_replies(spark: SparkSession, landing: str, output: str, archive: str | None = None) -> DataFrame:
+    """Load all indicator replies in a landing folder, audit the run, and move its files to --archive."""
+    return landing_load.drain_landing_folder(spark, landing, output, archive)
 
 
 def load_watched(spark: SparkSession, data: str, output: str, today: date) -> DataFrame:
@@ -109,11 +122,39 @@ def backtest_pools(
     cash: float = pools.STARTING_CASH,
     report: Literal[*POOL_REPORTS] = "orders",
     prices: str | None = None,
+    commissions: str | None = None,
+    benchmark: str | None = None,
 ) -> DataFrame:
-    """Backtest the crossover strategy on every watch list, on the prices in --data or --prices, and store a report."""
+    """Backtest the crossover strategy on every watch list, on the prices in --data or --prices, and store a report.
+
+    --commissions is a CSV file of after, buy_rate, sell_rate and minimum_fee. The alpha report compares with the code
+    --benchmark, by default the most traded one.
+    """
     lines = price_files.read_price_lines(spark, prices) if prices else read_table(spark, data, "price_fair")
-    inputs = (read_table(spark, data, name) for name in ("watch_lists", "daily_bars"))
-    return store(POOL_REPORTS[report](*inputs, lines, indicator, cash), output)
+    watch_lists, bars = (read_table(spark, data, name) for name in ("watch_lists", "daily_bars"))
+    schedule = CSV_LINES.reader(spark, SCHEDULE_SCHEMA).load(commissions, mode="FAILFAST") if commissions else None
+    make_report = POOL_REPORTS[report]
+    if report == "alpha":
+        make_report = partial(make_report, benchmark_code=benchmark or most_traded_code(bars))
+    return store(make_report(watch_lists, bars, lines, indicator, cash, schedule), output)
+
+
+def publish_market(
+    spark: SparkSession,
+    data: str,
+    location: str,
+    quotes: str = market.QUOTES,
+    fair_values: str = market.FAIR_VALUES,
+    reload: date | None = None,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Store quotes and fair values as named tables, or just --reload one date's quotes, and show the valuation."""
+    tables, bars = market.Market.at(spark, location, quotes, fair_values, buckets), read_table(spark, data, "daily_bars")
+    if reload:
+        tables.reload_quotes(bars, reload)
+    else:
+        tables.publish(bars, read_table(spark, data, "price_fair"))
+    return store(tables.valuation_report(), f"{location}/valuation")
 
 
 def number_loans(spark: SparkSession, export: str, output: str, splittable: bool = False) -> DataFrame:
@@ -128,6 +169,19 @@ def segment_customers(
     return segmentation.run_segmentation(spark, export, output, k, splittable)
 
 
+def fit_segments(
+    spark: SparkSession, export: str, output: str, new_from: date = date.max, k: int = segmentation.SEGMENTS
+) -> DataFrame:
+    """Store a segmentation model of the customers from before --new-from, and everyone's segments by it."""
+    return segment_model.segment_by_tenure(ingest.ingest_export(spark, export, f"{output}/loans"), output, new_from, k)
+
+
+def assign_segments(spark: SparkSession, model: str, export: str, output: str) -> DataFrame:
+    """Place the customers of a loan export in the segments of a stored model."""
+    loans = ingest.ingest_export(spark, export, f"{output}/loans")
+    return segment_model.assign_customers(model, loans, f"{output}/segments")
+
+
 def build_scorecard(spark: SparkSession, accounts: str, model: str) -> DataFrame:
     """Develop a scorecard from a folder of CSV account histories."""
     return development.build_scorecard(spark, accounts, model)
@@ -144,9 +198,19 @@ def monitor_scorecard(spark: SparkSession, card: str, base: str, new: str, outpu
     return store(stability.stability_report(card, *populations), output)
 
 
-def stream_events(run: StreamRun, job: Literal[*EVENT_STREAMS]) -> DataFrame:
-    """Run one of the consumers of the bots' event stream."""
-    return EVENT_STREAMS[job](run)
+def explain_scores(spark: SparkSession, card: str, accounts: str, output: str) -> DataFrame:
+    """Give the points and reason codes of a folder of CSV account histories under a stored card."""
+    histories = CSV_LINES.reader(spark, SCHEMAS["behaviour_accounts"]).load(accounts)
+    return store(reasons.reason_codes(card, histories), output)
+
+
+def stream_events(run: StreamRun, job: Literal[*EVENT_STREAMS], buckets: int | None = None) -> DataFrame:
+    """Run one of the consumers of the bots' event stream. The dice game deals its groups into --buckets."""
+    if buckets is None:
+        return EVENT_STREAMS[job](run)
+    if job != "dice":
+        raise ValueError("Only the dice game has buckets")
+    return groups.referee_dice(run, buckets)
 
 
 def stream_pairs(run: StreamRun, requests: str) -> DataFrame:
@@ -154,7 +218,12 @@ def stream_pairs(run: StreamRun, requests: str) -> DataFrame:
     return request_pairs.pair_requests(run, requests)
 
 
-def stream_signals(run: StreamRun, data: str, indicator: str = DEFAULT_INDICATOR) -> DataFrame:
+def stream_timeouts(run: StreamRun, requests: str, within_seconds: int | None = None) -> DataFrame:
+    """Keep the commands of --requests that are pending, timed out or answered late by the events of --source."""
+    return request_timeouts.watch_timeouts(run, requests, within_seconds)
+
+
+def stream_signals(run: StreamRun, data: str, indicator: str | None = None) -> DataFrame:
     """Watch a stream of daily bars for crossings of the fair values in --data."""
     return signals.watch_crossovers(run, read_table(run.spark, data, "price_fair"), indicator)
 
@@ -174,19 +243,25 @@ JOBS = (
     load_indicators,
     load_statements,
     load_watched,
+    drain_replies,
     scan_statements,
     append_to_database,
     ingest_prices,
     backtest,
     resume_backtest,
     backtest_pools,
+    publish_market,
     number_loans,
     segment_customers,
+    fit_segments,
+    assign_segments,
     build_scorecard,
     validate_scorecard,
     monitor_scorecard,
+    explain_scores,
     stream_events,
     stream_pairs,
+    stream_timeouts,
     stream_signals,
     stream_replies,
     stream_scores,
