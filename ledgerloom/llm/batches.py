@@ -27,14 +27,14 @@ class Words(NamedTuple):
         return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[self.codes]
 
 
-def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Cut a batch into runs of whole texts of about ``SLICE_BYTES``, which bounds a task's working memory.
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Cut a batch into runs of whole texts of about ``slice_bytes``, which bounds a task's working memory.
 
     Nulls become empty texts. There is always at least one slice.
     """
     texts = texts.fill_null("")
     starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
-    edges = [0, *(np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1), len(texts)]
+    edges = [0, *(np.flatnonzero(np.diff(starts // slice_bytes)) + 1), len(texts)]
     return (texts[first:last] for first, last in zip(edges, edges[1:]))
 
 

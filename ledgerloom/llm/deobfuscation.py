@@ -48,10 +48,12 @@ _DOUBLED = "|".join(2 * letter for letter in "abcdefghijklmnopqrstuvwxyzàáâä
 _SUSPECT = rf"\pL[^\pL\s]+\pL|{_LEET_MARK}\pL|\pL{_LEET_MARK}|[!|+(/\\]\S*\pL|\pL\S*[|+/\\]|{_DOUBLED}"
 _SPACED_OUT = r"^[\"'(]?[\pL\pN@$!|+€£][.,;:!?\"')]*$"
 _SPACED_LETTERS = 3
+# All white space but the space and the line feed.
+_OTHER_BLANKS = r"[\t\v\f\r\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _REMEMBERED_WORDS = 1 << 18
+_REMEMBERED_CHARACTERS = 1 << 12
 
 
-@lru_cache(1 << 12)
 def _symbol(character: str) -> int:
     if not character.isalpha():
         return 0
@@ -134,6 +136,7 @@ class Decoder:
 
     def __init__(self, costs: np.ndarray):
         self._costs = memoryview(costs)
+        self._symbol = lru_cache(_REMEMBERED_CHARACTERS)(_symbol)
         self._remembered = lru_cache(_REMEMBERED_WORDS)(self.decode)
 
     def decode(self, span: str) -> str:
@@ -144,7 +147,7 @@ class Decoder:
         for place, arcs in enumerate(lattice(span)):
             arrived = paths.pop(place).items()
             for end, read, channel in arcs:
-                ahead, symbol = paths.setdefault(end, {}), _symbol(read)
+                ahead, symbol = paths.setdefault(end, {}), self._symbol(read)
                 for context, (cost, reading) in arrived:
                     if read and (symbol or context):
                         gram = context * SYMBOLS + symbol
@@ -167,12 +170,14 @@ class Decoder:
 
     def restored_tokens(self, texts: pa.Array) -> Words:
         """What lies between the restored texts' spaces, line feeds included. Each different token is looked at once."""
-        lists = pc.split_pattern(pc.replace_substring(texts, "\n", " \n "), " ")
+        spaced = pc.replace_substring(pc.replace_substring_regex(texts, _OTHER_BLANKS, " "), "\n", " \n ")
+        lists = pc.split_pattern(spaced, " ")
         encoded = lists.values.dictionary_encode()
         codes, vocabulary = encoded.indices.to_numpy().copy(), pc.utf8_lower(encoded.dictionary)
 
-        runs = _spaced_runs(pc.match_substring_regex(vocabulary, _SPACED_OUT), codes, lists.offsets.to_numpy())
-        joined = [self.decode(" ".join(vocabulary.take(codes[first:end]).to_pylist())) for first, end in runs]
+        runs = _spaced_runs(vocabulary, codes, lists.offsets.to_numpy())
+        spans = (" ".join(vocabulary.take(codes[first:end]).to_pylist()) for first, end in runs)
+        joined = [self.decode(" ".join(span.split())) for span in spans]
         kept = np.ones(len(codes), bool)
         for number, (first, end) in enumerate(runs):
             codes[first], kept[first + 1 : end] = len(vocabulary) + number, False
@@ -184,15 +189,20 @@ class Decoder:
         return Words(codes[kept], restored, bounds_of(kept)[lists.offsets.to_numpy()])
 
 
-def _spaced_runs(is_single: pa.Array, codes: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int]]:
-    """The stretches of single characters, within one text, that are long enough to be a spaced-out word."""
-    single = is_single.to_numpy(zero_copy_only=False)[codes]
-    continues = np.zeros(len(codes) + 1, np.int8)
+def _spaced_runs(vocabulary: pa.Array, codes: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int]]:
+    """The stretches of single characters, within one text, that are long enough to be a spaced-out word.
+
+    Any amount of white space may lie between two of them, line breaks included.
+    """
+    is_blank = pc.is_in(vocabulary, pa.array(["", "\n"], vocabulary.type)).to_numpy(zero_copy_only=False)
+    solid = np.flatnonzero(~is_blank[codes])
+    single = pc.match_substring_regex(vocabulary, _SPACED_OUT).to_numpy(zero_copy_only=False)[codes[solid]]
+    continues = np.zeros(len(solid) + 1, np.int8)
     continues[1:-1] = single[1:] & single[:-1]
-    continues[bounds] = 0
-    steps = np.diff(continues)
-    runs = zip(np.flatnonzero(steps > 0).tolist(), (np.flatnonzero(steps < 0) + 1).tolist())
-    return [(first, end) for first, end in runs if end - first >= _SPACED_LETTERS]
+    continues[np.searchsorted(solid, bounds)] = 0
+    firsts, lasts = np.flatnonzero(np.diff(continues)).reshape(-1, 2).T
+    long_enough = lasts + 1 - firsts >= _SPACED_LETTERS
+    return list(zip(solid[firsts[long_enough]].tolist(), (solid[lasts[long_enough]] + 1).tolist()))
 
 
 def restored_text(spark: SparkSession, text: Column, costs: np.ndarray) -> Column:

@@ -1,10 +1,11 @@
 """Toxicity scores for texts whose disguised words have been restored first.
 
-The restored text is searched for cues, which :mod:`ledgerloom.llm.cues` weighs. Cues and weights are learned from
-labels; the score reads nothing but the text.
+A regularised logistic model weighs the hashed :mod:`~ledgerloom.llm.ngrams` of the restored text. Its intercept is the
+risk of a text about which nothing is known, and depends on how the labels were sampled. So the score leaves it out: it
+is the share of the remaining chance of being clean that the text's own n-grams take away.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,65 +14,82 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import per_worker, split_words, text_slices
-from ledgerloom.llm.cues import LETTERS, STEM_LETTERS, Causes, Sample, find_cues, fit_causes
 from ledgerloom.llm.deobfuscation import Decoder, fit_character_model, restored_text
+from ledgerloom.llm.ngrams import Entries, FeatureSet, NGrams
+from ledgerloom.llm.sparse_logit import MIN_POSITIVES, Examples, fit_logit, is_candidate
 from ledgerloom.workspace import materialize
 
 THRESHOLD = 0.3
 MAX_EXAMPLES = 20_000
-MAX_CUES = 2_000
 
-# A cue's uses need this log-likelihood ratio against chance, and this share of them must be in toxic texts.
-MIN_EVIDENCE = 12.0
-MIN_PURITY = 0.5
+# Listing all n-grams of a text takes a few hundred times its size, so training takes examples in small slices.
+_TRAINING_SLICE_BYTES = 256 << 10
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """The character model; and the intercept, with the ascending ``features`` whose ``weights`` are not zero."""
+
     character_costs: np.ndarray
-    causes: Causes
+    intercept: float
+    features: np.ndarray
+    weights: np.ndarray
 
     def restored(self, spark: SparkSession, text: Column) -> Column:
         return restored_text(spark, text, self.character_costs)
 
     def verdict(self, spark: SparkSession, text: Column) -> Column:
         """The ``score`` of ``text`` and the ``cues`` in it. Only one slice of a batch is held restored at a time."""
-        costs, causes = self.character_costs, self.causes
-        decoder = per_worker(spark, lambda: Decoder(costs))
+        costs, intercept, features, weights = self.character_costs, self.intercept, self.features, self.weights
+        tools = per_worker(spark, lambda: (Decoder(costs), FeatureSet(features)))
+
+        def judged(texts: pa.Array) -> Iterator[tuple[float, list[str]]]:
+            decoder, weighed = tools()
+            grams = NGrams(decoder.restored_tokens(texts))
+            found, cues = grams.entries(weighed), [set() for _ in range(len(texts))]
+            evidence = np.bincount(found.text, found.value * weights[weighed.numbers(found.feature)], len(texts))
+            for number, word in zip(found.text.tolist(), found.word.tolist()):
+                cues[number].add(grams.spelled(word))
+            return zip(_scores(intercept, evidence).tolist(), map(sorted, cues))
 
         @F.arrow_udf("struct<score: double, cues: array<string>>")
         def judge(texts: pa.Array) -> pa.Array:
-            restored = map(decoder().restored_tokens, text_slices(texts))
-            found = (each for tokens in restored for each in find_cues(tokens, causes.cues))
-            verdicts = [(causes.score(n_words, forms), sorted(forms)) for n_words, forms in found]
+            verdicts = [verdict for part in text_slices(texts) for verdict in judged(part)]
             return pa.array(verdicts, pa.struct({"score": pa.float64(), "cues": pa.list_(pa.string())}))
 
         return judge(text)
 
 
-def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_cues: int = MAX_CUES
-) -> ToxicityModel:
-    """Count the character model over all of ``docs``, and learn cues from a sample of the labelled ones.
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
+    """Count the character model over all of ``docs``, and learn weights from a sample of the labelled ones.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Null labels are ignored, and a document with both is toxic.
-    The sample is at most ``max_examples`` documents, chosen by a hash of their ids. Without labels there are no
-    cues, and every text scores 0.
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Null labels are ignored. The sample is the documents of at most
+    ``max_examples`` ids, chosen by a hash. Equal texts are one example, which is toxic if any of its labels is. The
+    penalty is tuned by cross-validation within the sample. Without both kinds of label, every text scores 0. A model
+    that would reject all its clean examples is refused.
     """
     spark = docs.sparkSession
     costs = fit_character_model(docs)
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
     sample = known.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").distinct()
-    examples = materialize(labelled.withColumn("text", restored_text(spark, F.col("text"), costs)))
-    candidates = _candidate_cues(examples, max_cues)
-    return ToxicityModel(costs, fit_causes(_sample(examples, candidates), candidates))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    distinct = labelled.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("example", F.xxhash64("text"))
+    texts = materialize(distinct.withColumn("text", restored_text(spark, F.col("text"), costs)))
+
+    keys, toxic = _arrays(texts.select("example", "toxic"), "example")
+    candidates = _candidates(texts, toxic.sum(), (~toxic).sum())
+    examples = _examples(texts, keys, toxic, candidates)
+    intercept, weights = fit_logit(examples)
+    if not toxic.all() and _scores(intercept, examples.evidence(weights))[~toxic].min() >= THRESHOLD:
+        raise ValueError("These labels give a model that rejects every clean example")
+    return ToxicityModel(costs, intercept, candidates[weights > 0], weights[weights > 0])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """Per row: ``doc_id``, ``score`` from 0 to 1, ``predicted`` (1 from ``threshold`` on) and the ``cues`` found.
+    """Per row: ``doc_id``, ``score`` from 0 to 1, ``predicted`` (1 from ``threshold`` on) and the words that counted.
 
-    Whole texts are read. A null or empty text has no cues and scores the model's leak.
+    Whole texts are read, and no other column. A text without such ``cues``, as a null or empty one, scores 0. A
+    repeated row gives a repeated result, and an empty table none.
     """
     judged = docs.select("doc_id", model.verdict(docs.sparkSession, F.col("text")).alias("verdict"))
     predicted = (F.col("verdict.score") >= threshold).cast("int")
@@ -79,70 +97,61 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` that score below ``threshold``, unchanged."""
+    """The rows of ``docs`` that score below ``threshold``, with all their columns. Texts without words always stay."""
     return docs.where(model.verdict(docs.sparkSession, F.col("text"))["score"] < threshold)
 
 
-def _candidate_cues(examples: DataFrame, max_cues: int) -> list[str]:
-    """The words and stems that are far more common in toxic examples than chance allows.
+def _scores(intercept: float, evidence: np.ndarray) -> np.ndarray:
+    """One minus the chance of being clean with the evidence, over that without. Rounded, so no sum's order shows."""
+    return (1 - np.exp(np.logaddexp(0, intercept) - np.logaddexp(0, intercept + evidence))).round(12)
 
-    Uses in toxic texts count once per pair of neighbours, so that copies of one toxic text do not make its harmless
-    words suspect. A stem is judged without its commonest word, which is a candidate of its own.
-    """
-    texts = examples.select("doc_id", "toxic", F.regexp_extract_all("text", F.lit(LETTERS), 0).alias("words"))
-    in_context = F.transform(
-        "words", lambda word, at: F.struct(word, F.xxhash64(F.get("words", at - 1), F.get("words", at + 1)))
-    )
-    toxic_uses = (
-        texts.where("toxic")
-        .select("doc_id", F.inline(in_context).alias("word", "context"))
-        .groupBy("word", "context")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .groupBy("word")
-        .agg(F.count("*").alias("toxic"), F.min("doc_id").alias("first_text"), F.max("doc_id").alias("last_text"))
-    )
-    clean_words = texts.where("NOT toxic").select(F.explode_outer("words").alias("word"))
-    clean_uses = clean_words.groupBy("word").agg(F.count("*").alias("clean"))
-    uses = materialize(toxic_uses.join(clean_uses, "word", "full").fillna(0, ["toxic", "clean"]))
-    all_toxic, all_clean = uses.agg(F.sum("toxic"), F.sum("clean")).first()
-    if not all_toxic or not all_clean:
-        return []
-
-    word, toxic, clean = F.col("word"), F.col("toxic"), F.col("clean")
-    stems = (F.when(F.length(word) > size, F.concat(F.left(word, F.lit(size)), F.lit("-"))) for size in STEM_LETTERS)
-    by_cue = uses.select("*", F.explode(F.array_compact(F.array(word, *stems))).alias("cue")).groupBy("cue")
-    counted = by_cue.agg(
-        (F.sum(toxic) - F.when(F.col("cue").endswith("-"), F.max(toxic)).otherwise(0)).alias("toxic"),
-        F.sum(clean).alias("clean"),
-        (F.min("first_text") < F.max("last_text")).alias("in_several_texts"),
-    ).where(F.col("in_several_texts") & (toxic > 0) & (toxic >= MIN_PURITY * (toxic + clean)))
-
-    def surprise(count: Column, total: int) -> Column:
-        expected = (toxic + clean) * (total / (all_toxic + all_clean))
-        return F.when(count > 0, count * F.log(count / expected)).otherwise(0)
-
-    evidence = surprise(toxic, all_toxic) + surprise(clean, all_clean)
-    best = counted.where((evidence >= MIN_EVIDENCE) & (toxic * all_clean > clean * all_toxic))
-    return [row.cue for row in best.orderBy(evidence.desc(), "cue").limit(max_cues).collect()]
-
-
-def _sample(examples: DataFrame, candidates: Sequence[str]) -> Sample:
-    """The label, length and cue counts of each sampled document; of its versions, the one with the most cues."""
-    numbers = {cue: number for number, cue in enumerate(candidates)}
-
-    @F.arrow_udf("struct<n_words: int, cue: array<int>, forms: array<int>>")
-    def count_cues(texts: pa.Array) -> pa.Array:
-        found = (each for part in text_slices(texts) for each in find_cues(split_words(part), numbers))
-        rows = [
-            (n_words, [numbers[cue] for cue in sorted(forms)], [forms[cue] for cue in sorted(forms)])
-            for n_words, forms in found
-        ]
-        integers = pa.list_(pa.int32())
-        return pa.array(rows, pa.struct({"n_words": pa.int32(), "cue": integers, "forms": integers}))
-
-    fullest = F.max(F.struct(F.size("found.cue"), "found"))["found"].alias("found")
-    counted = examples.withColumn("found", count_cues("text")).groupBy("doc_id", "toxic").agg(fullest)
-    texts = counted.select("doc_id", "toxic", "found.*").toArrow().sort_by("doc_id")
-    cue, forms = (texts[name].combine_chunks() for name in ("cue", "forms"))
-    columns = texts["toxic"], texts["n_words"], cue.value_parent_indices(), cue.flatten(), forms.flatten()
-    return Sample(*(column.to_numpy() for column in columns))
+
+def _candidates(texts: DataFrame, n_toxic: int, n_clean: int) -> np.ndarray:
+    """The features that are far more common among toxic examples. Clean ones are searched only for what those have."""
+
+    def holders(examples: DataFrame, wanted: np.ndarray | None) -> DataFrame:
+        def tally(found: Entries, _: np.ndarray) -> dict[str, np.ndarray]:
+            features, counts = np.unique(found.feature, return_counts=True)
+            return {"feature": features.view(np.int64), "n": counts}
+
+        tallies = _map_entries(examples, wanted, tally, "feature long, n long")
+        return tallies.groupBy("feature").agg(F.sum("n").alias("n"))
+
+    common = holders(texts.where("toxic"), None).where(F.col("n") >= MIN_POSITIVES)
+    features, in_toxic = _arrays(common, "feature")
+    in_order = np.argsort(features.view(np.uint64))
+    features, in_toxic, in_clean = features.view(np.uint64)[in_order], in_toxic[in_order], np.zeros(len(features))
+    also_clean, counts = _arrays(holders(texts.where("NOT toxic"), features), "feature")
+    in_clean[np.searchsorted(features, also_clean.view(np.uint64))] = counts
+    return features[is_candidate(in_toxic, in_clean, n_toxic, n_clean)]
+
+
+def _examples(texts: DataFrame, keys: np.ndarray, toxic: np.ndarray, features: np.ndarray) -> Examples:
+    def listed(found: Entries, examples: np.ndarray) -> dict[str, np.ndarray]:
+        return {"example": examples[found.text], "feature": found.feature.view(np.int64), "value": found.value}
+
+    entries = _map_entries(texts, features, listed, "example long, feature long, value double")
+    example, feature, value = _arrays(entries, "example", "feature")
+    column = np.searchsorted(features, feature.view(np.uint64))
+    return Examples(toxic, np.searchsorted(keys, example), column, value, len(features))
+
+
+def _map_entries(
+    texts: DataFrame, wanted: np.ndarray | None, columns_of: Callable[[Entries, np.ndarray], dict], schema: str
+) -> DataFrame:
+    """What ``columns_of`` makes of each slice of examples, given their ``wanted`` features and their keys."""
+    feature_set = per_worker(texts.sparkSession, lambda: None if wanted is None else FeatureSet(wanted))
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch["example"].to_numpy()
+            for part in text_slices(batch["text"], _TRAINING_SLICE_BYTES):
+                yield pa.record_batch(columns_of(NGrams(split_words(part)).entries(feature_set()), keys))
+                keys = keys[len(part) :]
+
+    return texts.mapInArrow(convert, schema)
+
+
+def _arrays(rows: DataFrame, *order: str) -> list[np.ndarray]:
+    """Collect a table whose size the sample bounds."""
+    return [column.to_numpy() for column in rows.toArrow().sort_by([(name, "ascending") for name in order]).columns]

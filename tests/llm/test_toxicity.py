@@ -1,15 +1,22 @@
 """Restoration of disguised words, and accuracy on held-out documents. All texts and insults are made up."""
 
 import random
+from collections import Counter
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+import regex
 
 from ledgerloom.llm import queries
-from ledgerloom.llm.deobfuscation import Decoder
+from ledgerloom.llm.batches import split_words
+from ledgerloom.llm.deobfuscation import ORDER, SYMBOLS, Decoder, lattice
+from ledgerloom.llm.ngrams import GRAM_SIZES, NGrams, family_value
 from ledgerloom.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
 from tests.llm.corpus import documents, prose, table
-from tests.support import records, tuples
+from tests.support import data_folder, records, tuples
 
 INSULTS = ["idiot", "stupid", "loser", "fool"]
 LABELS = "doc_id long, toxic int"
@@ -19,6 +26,8 @@ DISGUISES = {
     "$tup1d": "stupid",
     "l0s3r!": "loser!",
     "i d i o t": "idiot",
+    "i  d  i  o  t": "idiot",
+    "l\to\u00a0s \r\ne   r": "loser",
     "s.t.u.p.i.d": "stupid",
     "l-o-s-e-r": "loser",
     "stuuuupiiid": "stupid",
@@ -65,8 +74,49 @@ def test_disguises_and_late_insults_are_caught_and_odd_rows_are_clean(spark, mod
     assert tuples(drop_toxic(docs, model)) == tuples(documents(spark, clean))
 
 
-def test_the_words_of_two_long_mislabelled_texts_are_no_cues(model):
-    assert sorted(model.causes.chances) == sorted(model.causes.cues) == sorted(INSULTS)
+def test_viterbi_finds_the_cheapest_of_all_paths_through_the_lattice(model):
+    rng, decoder = random.Random(29), Decoder(model.character_costs)
+    costs = model.character_costs.reshape([SYMBOLS] * ORDER).astype(float)
+
+    def paths(arcs, place):
+        if place == len(arcs):
+            return [("", 0.0)]
+        return [(read + rest, cost + more) for end, read, cost in arcs[place] for rest, more in paths(arcs, end)]
+
+    def source_cost(word):
+        symbols = [0] * (ORDER - 1) + [ord(letter) - 96 for letter in word] + [0]
+        return sum(costs[*symbols[first : first + ORDER]] for first in range(len(word) + 1))
+
+    for span in ("".join(rng.choices("idotoo10$!|() .*", k=rng.randint(1, 7))) for _ in range(400)):
+        readings = paths(list(lattice(span)), 0)
+        totals = [(channel + sum(map(source_cost, regex.findall("[a-z]+", text))), text) for text, channel in readings]
+        assert min(total for total, text in totals if text == decoder.decode(span)) == pytest.approx(min(totals)[0])
+
+
+def test_hashed_n_grams_equal_listing_them():
+    rng = random.Random(30)
+    texts = [prose(rng, size).lower() for size in (300, 0, 1, 40)] + ["l'été, l'étés; 42 été-été 😀", "!"]
+    found = NGrams(split_words(pa.array(texts))).entries()
+    for number, text in enumerate(texts):
+        parts = regex.findall(r"\p{L}+", text)
+        edged = [f" {word} " for word in set(parts)]
+        grams = ({word[at : at + n] for n in GRAM_SIZES for at in range(len(word) - n + 1)} for word in edged)
+        families = np.array([size for size in Counter(gram for own in grams for gram in own).values() if size > 1])
+        expected = [1.0] * len({*parts, *pairwise(parts)}) + family_value(families, len(parts)).tolist()
+        assert sorted(found.value[found.text == number]) == pytest.approx(sorted(expected))
+
+
+def test_the_words_of_two_long_mislabelled_texts_are_no_cues(spark, model):
+    scores = score_toxicity(documents(spark, [(1, "bonjour " * 50), (2, " bonjour ".join(INSULTS))]), model)
+    assert tuples(scores, "doc_id", "cues") == [(1, []), (2, sorted(INSULTS))]
+
+
+def test_balanced_labels_that_no_words_explain_do_not_empty_the_corpus(spark):
+    rng = random.Random(31)
+    rows = [(n, f"{prose(rng, 40)} {'idiot' * (n % 4 == 0)}") for n in range(400)] + [(400, None), (401, "")]
+    fitted = fit_toxicity_model(documents(spark, rows), table(spark, [(n, 1 - n % 2) for n in range(400)], LABELS))
+    kept = {doc_id for (doc_id,) in tuples(drop_toxic(documents(spark, rows), fitted), "doc_id")}
+    assert kept >= {*range(1, 400, 2), 400, 401} and kept.isdisjoint(range(0, 400, 4))
 
 
 def test_words_that_clean_texts_have_too_count_by_their_density(spark):
@@ -80,7 +130,6 @@ def test_words_that_clean_texts_have_too_count_by_their_density(spark):
     labelled += [(text(rng.randint(200, 1500), 1), 0) for _ in range(30)] + [(prose(rng, 100), 0) for _ in range(200)]
     docs = documents(spark, [(n, text) for n, (text, _) in enumerate(labelled)])
     fitted = fit_toxicity_model(docs, table(spark, [(n, toxic) for n, (_, toxic) in enumerate(labelled)], LABELS))
-    assert fitted.causes.hints == {"grox-"} and not fitted.causes.chances
 
     unseen = [text(80, 3), f"{prose(rng, 60)} groxum gr0xil groxon", text(600, 1), text(9000, 2)]
     unseen.append(f"{prose(rng, 600)}{' groxel' * 30}")
@@ -100,3 +149,17 @@ def test_accuracy_on_held_out_labels(spark, data):
     held_out = tuples(scores.join(labels, "doc_id"), "toxic", "predicted")
     hits, misses = held_out.count((1, 1)), held_out.count((1, 0)) + held_out.count((0, 1))
     assert 2 * hits / (2 * hits + misses) >= 0.75
+
+
+def test_held_out_recall_on_plain_and_on_disguised_texts(spark):
+    folder, rng, leet = data_folder("sf0.1"), random.Random(32), str.maketrans("aeio", "4310")
+    disguises = [" ".join, "  ".join, ".".join, lambda word: word.translate(leet), lambda word: word + word[-1] * 3]
+    insult = r"(?i)\b(?:clown|disgusting|idiot|loser|moron|pathetic|scum|stupid|trash|worthless)\b"
+    texts = {row["doc_id"]: row["text"] for row in records(pq.read_table(f"{folder}/documents.parquet"))}
+    held_out = queries.read_corpus_table(spark, folder, "labels").where(queries.is_held_out())
+    rows = [(toxic, texts[doc_id]) for doc_id, toxic in tuples(held_out, "doc_id", "toxic")]
+    insulting = [text for toxic, text in rows if toxic and regex.search(insult, text)]
+    rows += [(2, regex.sub(insult, lambda found: rng.choice(disguises)(found[0]), text)) for text in insulting]
+    scores = score_toxicity(documents(spark, rows), queries.toxicity_model(spark, folder))
+    clean, plain, disguised = (share for _, share in tuples(scores.groupBy("doc_id").avg("predicted")))
+    assert clean <= 0.01 and plain >= 0.9 and disguised >= 0.9
