@@ -1,26 +1,45 @@
 """One page's text blocks, with what the markup says about each. Broken markup is read as far as it goes."""
 
 import re
+from collections import Counter
+from dataclasses import dataclass
+from enum import IntEnum
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
+import xxhash
+
+IN_MAIN, IN_ARTICLE = 1, 2
+
 BLOCK_TAGS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td
     tfoot th thead tr ul""".split()
 )
-# Elements, ARIA roles, and words in class names or ids that mark page furniture.
-FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter notice popup promo related
-    replies search share sidebar social sponsor sponsored subscribe""".split()
+# Elements and ARIA roles that are page furniture by definition.
+FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
+FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
+# Words in class names and ids for furniture that changes from page to page, and for other furniture.
+CHANGING_WORDS = frozenset("ad ads advert adverts advertisement comment comments replies sponsor sponsored".split())
+FURNITURE_WORDS = CHANGING_WORDS | frozenset(
+    """alert banner breadcrumb breadcrumbs consent cookie cookies footer masthead menu nav navbar navigation newsletter
+    notice popup promo related search share sharing sidebar social subscribe""".split()
 )
+# Words that only say where or in what shape an element is shown.
+LAYOUT_WORDS = frozenset(
+    """area article articles bar block body bottom box button buttons container content form global icons inner item
+    left link links list main media mobile outer page panel post posts primary right secondary section side signup
+    site stories sub text top widget wrap wrapper""".split()
+)
+# A class name that begins with one of these tells a page's topic or state.
+DESCRIBING_WORDS = frozenset("category has is no tag topic with without".split())
+
+_TELLING_TAGS = FURNITURE_TAGS | {"form", "header"}
+_VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # A tag of these kinds ends an open element of the same kind.
 _SELF_ENDING = frozenset("dd dt li p td th tr".split())
 _CONTAINERS = frozenset("article body div main td".split())
-# Only the end of a path is kept, so that deep nesting costs no more than flat markup.
-_PATH_CHARS = 200
 
 # Elements whose content is never shown as the page's text.
 _UNSEEN = "script|style|title|noscript|template|textarea|select|button|svg|iframe"
@@ -31,88 +50,169 @@ _MARKUP = re.compile(
       | <[!?][^>]*+>?""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
-_NAMING = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
-_HIDDEN = re.compile(r"""(?:^|["']\s)\s*hidden(?:\s|=|$)|display\s*:\s*none""")
+_ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S++)))?""")
 
 
 class Block(NamedTuple):
     text: str
-    # The tags from the root down, which tell equal texts in different places apart.
-    path: str
+    # A hash of all tags from the root down, which tells equal texts in different places apart.
+    place: int
     # The number of the element that holds this block and its sibling paragraphs.
     container: int
-    # 2 inside <article>, 1 inside <main> only, else 0.
+    # The number of the outermost <article> around it, or else of its <main>, or else of its container.
+    region: int
+    # IN_MAIN and IN_ARTICLE, where they apply.
     declared: int
-    is_furniture: bool
     is_link: bool
+    # The first block of the innermost element around it that looks like furniture, and the first after that element.
+    marked: tuple[int, int] | None
+    # Whether an element around it is plainly furniture, and holds neither a first-rank heading nor a <main>.
+    is_furniture: bool
+
+
+class _Look(IntEnum):
+    CONTENT = 0
+    LIKE_FURNITURE = 1
+    FURNITURE = 2
+
+
+@dataclass
+class _Mark:
+    outer: "_Mark | None"
+    look: _Look
+    first: int
+    end: int = 0
+    holds_main: bool = False
+    is_furniture: bool = False
 
 
 class _Element(NamedTuple):
-    tag: str
-    path: str
-    container: int
-    declared: int
-    is_furniture: bool
+    tag: str = ""
+    place: int = 0
+    container: int = 0
+    region: int = 0
+    declared: int = 0
+    mark: _Mark | None = None
 
 
 def page_blocks(html: str) -> list[Block]:
-    """The non-empty blocks in page order, with references decoded and runs of ASCII white space as one space."""
-    blocks, stack, open_counts = [], [_Element("", "", 0, 0, False)], dict.fromkeys(BLOCK_TAGS, 0)
-    pending, linked, in_link = [], 0, False
+    """The non-empty blocks in page order, with references decoded and runs of ASCII white space as one space.
 
-    def end_block() -> None:
-        nonlocal linked
-        raw = "".join(pending)
-        if text := b" ".join(raw.encode().split()).decode():
-            blocks.append(Block(text, *stack[-1][1:], 2 * linked > len(raw)))
-        pending.clear()
-        linked = 0
-
-    def close(tag: str) -> None:
-        while open_counts[tag]:
-            ended = stack.pop().tag
-            open_counts[ended] -= 1
-            if ended == tag:
-                break
-
-    pieces = _MARKUP.split(html) + [None] * _MARKUP.groups
-    for number, (text, _, closing, tag, attributes) in enumerate(zip(*[iter(pieces)] * (_MARKUP.groups + 1))):
+    Text directly inside an inline element that looks like furniture, such as ``<ins class="ad">``, is left out.
+    """
+    reader, pieces = _Reader(), _MARKUP.split(html) + [None] * _MARKUP.groups
+    for number, (text, _, closing, tag, attributes) in enumerate(zip(*[iter(pieces)] * (_MARKUP.groups + 1)), 1):
         if text:
-            pending.append(unescape(text))
-            linked += in_link and len(pending[-1])
-        tag = tag and tag.lower()
-        if tag == "a":
-            in_link = not closing
-        elif tag == "br":
-            pending.append(" ")
+            reader.read_text(text)
+        if closing:
+            reader.close(tag.lower())
+        elif tag:
+            reader.open(tag.lower(), attributes, number)
+    return reader.blocks()
+
+
+class _Reader:
+    """The open block elements, and the inline ones that look like furniture, as a page is read."""
+
+    def __init__(self):
+        self._stack, self._n_open, self._marks, self._found = [_Element()], Counter(), [], []
+        self._pending, self._linked, self._in_link, self._in_code = [], 0, False, False
+
+    def read_text(self, text: str) -> None:
+        if len(self._stack) == 1 or self._stack[-1].tag in BLOCK_TAGS:
+            self._pending.append(unescape(text))
+            self._linked += self._in_link and len(self._pending[-1])
+
+    def open(self, tag: str, attributes: str, number: int) -> None:
+        self._in_link, self._in_code = self._in_link or tag == "a", self._in_code or tag in ("code", "pre")
+        if tag == "br":
+            self._pending.append(" ")
         elif tag in BLOCK_TAGS:
-            if pending:
-                end_block()
-            if closing:
-                close(tag)
-                continue
-            if stack[-1].tag == "p":
-                close("p")
-            if tag in _SELF_ENDING and stack[-1].tag == tag:
-                close(tag)
-            if tag != "hr":
-                stack.append(_opened(stack[-1], tag, attributes.lower(), number + 1))
-                open_counts[tag] += 1
-    end_block()
-    return blocks
-
-
-def _opened(parent: _Element, tag: str, attributes: str, number: int) -> _Element:
-    names = set(re.findall("[a-z]+", " ".join(_NAMING.findall(attributes)))) if attributes else set()
-    declared = max(parent.declared, 2 if tag == "article" else int(tag == "main"))
-    # Class names of the outermost elements describe the layout ("has-sidebar"), not the element.
-    named_furniture = tag not in ("html", "body", "main") and not names.isdisjoint(FURNITURE_WORDS)
-    is_furniture = (
-        (parent.is_furniture and tag != "main")
-        or tag in FURNITURE_TAGS
-        or (named_furniture and names.isdisjoint(("has", "with", "no")))
-        or ((tag == "header" or "header" in names) and declared < 2)
-        or bool(attributes and _HIDDEN.search(attributes))
-    )
+            self._end_block()
+            if self._stack[-1].tag == "p":
+                self.close("p")
+            if tag in _SELF_ENDING and self._stack[-1].tag == tag:
+                self.close(tag)
+        if tag in _VOID_TAGS:
+            return
+        parent = self._stack[-1]
+        look = _Look.CONTENT if self._in_code else _look_of(tag, attributes.lower(), bool(parent.declared))
+        if tag in BLOCK_TAGS:
+            self._push(_inside(parent, tag, number), look)
+        elif (look or self._n_open[tag]) and not attributes.endswith("/"):
+            self._push(parent._replace(tag=tag), look)
+
+    def close(self, tag: str) -> None:
+        self._in_link, self._in_code = self._in_link and tag != "a", self._in_code and tag not in ("code", "pre")
+        if tag in BLOCK_TAGS or (self._n_open[tag] and self._stack[-1].tag in BLOCK_TAGS):
+            self._end_block()
+        while self._n_open[tag] and self._pop() != tag:
+            pass
+
+    def blocks(self) -> list[Block]:
+        self._end_block()
+        while len(self._stack) > 1:
+            self._pop()
+        headings = [0, *accumulate(element.tag == "h1" for _, element, _ in self._found)]
+        for mark in self._marks:
+            holds_article = mark.holds_main or headings[mark.end] > headings[mark.first]
+            is_plain = mark.look == _Look.FURNITURE and not holds_article
+            mark.is_furniture = is_plain or bool(mark.outer and mark.outer.is_furniture)
+        return [
+            Block(text, *placement, is_link, mark and (mark.first, mark.end), bool(mark and mark.is_furniture))
+            for text, (_, *placement, mark), is_link in self._found
+        ]
+
+    def _push(self, element: _Element, look: _Look) -> None:
+        if look:
+            self._marks.append(_Mark(element.mark, look, len(self._found) + bool(self._pending)))
+            element = element._replace(mark=self._marks[-1])
+        if element.tag == "main" and element.mark:
+            element.mark.holds_main = True
+        self._stack.append(element)
+        self._n_open[element.tag] += 1
+
+    def _pop(self) -> str:
+        tag, *_, mark = self._stack.pop()
+        self._n_open[tag] -= 1
+        if mark is not self._stack[-1].mark:
+            mark.end = len(self._found)
+            mark.first = min(mark.first, mark.end)
+            if mark.outer:
+                mark.outer.holds_main |= mark.holds_main
+        return tag
+
+    def _end_block(self) -> None:
+        raw = "".join(self._pending)
+        if text := b" ".join(raw.encode().split()).decode():
+            holder = next(each for each in reversed(self._stack) if not each.tag or each.tag in BLOCK_TAGS)
+            self._found.append((text, holder, 2 * self._linked > len(raw)))
+        self._pending, self._linked = [], 0
+
+
+def _inside(parent: _Element, tag: str, number: int) -> _Element:
     container = number if tag in _CONTAINERS else parent.container
-    return _Element(tag, f"{parent.path[-_PATH_CHARS:]}/{tag}", container, declared, is_furniture)
+    declares = {"main": IN_MAIN, "article": IN_ARTICLE}.get(tag, 0)
+    region = container if declares > parent.declared or not parent.declared else parent.region
+    place = xxhash.xxh3_64_intdigest(tag.encode(), parent.place)
+    return _Element(tag, place, container, region, parent.declared | declares, parent.mark)
+
+
+def _look_of(tag: str, attributes: str, is_declared: bool) -> _Look:
+    """What an opening tag says of its element. Inside an article, a header is the article's own."""
+    if not attributes and tag not in _TELLING_TAGS:
+        return _Look.CONTENT
+    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    if tag in FURNITURE_TAGS or values.get("role") in FURNITURE_ROLES or is_hidden:
+        return _Look.FURNITURE
+
+    telling = FURNITURE_WORDS if is_declared else FURNITURE_WORDS | {"header"}
+    classes, ids = ([re.findall("[a-z]+", name) for name in values.get(key, "").split()] for key in ("class", "id"))
+    # Ids are often made from headings, so "binary-search" must not count. Only a class may have unknown words.
+    named = [words for words in classes + ids if telling.intersection(words) and set(words) <= telling | LAYOUT_WORDS]
+    named += [words for words in classes if CHANGING_WORDS.intersection(words) and words[0] not in DESCRIBING_WORDS]
+    if not named:
+        return _Look(tag == "form" or (tag == "header" and not is_declared))
+    is_only_that = all(words in named and CHANGING_WORDS.intersection(words) for words in classes or ids)
+    return _Look.FURNITURE if is_only_that and tag not in ("article", "body", "html") else _Look.LIKE_FURNITURE

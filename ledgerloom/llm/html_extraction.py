@@ -2,64 +2,60 @@
 
 A page's token stream is, block by block, a token for the block's place in the markup and then its words. The streams
 of a host's pages are concatenated, and a suffix array finds the runs of ``min_run`` or more tokens that different
-pages share. Blocks that those runs cover are removed, and the unique ones stay.
+pages share. :mod:`~ledgerloom.llm.main_text` removes the blocks that those runs cover, and keeps the unique ones.
 
-Repetition alone would be wrong in two ways, so the markup has a say in both:
-
-- An article may be copied, or quote a stock sentence. Inside the page's main region, a run therefore counts only
-  if nearly all of the host's pages have it. That region is the declared ``<article>`` or ``<main>``; on a page that
-  declares none, it is the element with the most text that the suffix array found to be rare.
-- Reader comments, rotating adverts and the menus of a host with one page are not repeated. Unique blocks that are
-  marked as such furniture, or lie outside a declared region, are removed afterwards.
-
-A large host is dealt into shards with a suffix array each, and the shards' counts are added up per run. That is
-exact for runs outside declared regions. Inside them, a shard reports only runs on more than ``COUNT_SLACK`` of its
-pages, so a share is underestimated by at most that much, at every size.
+A large host is dealt into shards with a suffix array each. A run that enough of the host's pages have must be at least
+half that common in shards which hold half of those pages. So the suffix arrays nominate the runs that are, and all
+shards then count the nominees. That is exact at any shard size, and the text of articles is never shuffled run by run.
 """
 
 import json
-from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgerloom.llm.batches import bounds_of, split_words, window_hashes
 from ledgerloom.llm.columns import or_empty
 from ledgerloom.llm.html_blocks import Block, page_blocks
+from ledgerloom.llm.main_text import KEPT, MARKED, REPEATED, Evidence, fates
 from ledgerloom.llm.suffix_array import suffix_intervals
-from ledgerloom.operators.joins import lookup
 from ledgerloom.workspace import staged
 
 SHARD_BYTES = 2 << 20
-COUNT_SLACK = 0.05
-# A main region of more characters than this, which is mostly repeated, is a copied article and not a template.
-MIN_ARTICLE_CHARS = 500
 # A page weighs so much more than its markup, which also bounds the number of pages in a shard.
 _PAGE_BYTES = 256
+# One task copies a host's runs for at most so many of its shards.
+_SHARDS_PER_LANE = 64
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-_RUNS = "host string, shard long, run long, pages long, least long, most long"
+_SHARD_RUNS = "host string, host_pages long, shards long, run long, pages long, least long, most long"
 _EXTRACTED = "page_id long, url string, text string, n_repeated long, n_marked long"
+_EXPLAINED = "page_id long, position long, text string, repeated_words long, template_words long, fate string"
 
 
 @dataclass(frozen=True)
 class Boilerplate:
     """What counts as boilerplate.
 
-    A block goes if runs of ``min_run`` tokens cover ``min_cover`` of it. Outside the main region, a run must be on
-    two pages that differ; inside, on ``template_pages`` pages and ``template_share`` of the host's pages.
+    A run of ``min_run`` tokens is *repeated* if it is on two pages that differ, and on ``repeated_percent`` of the
+    host's pages. It is *template* if it is also on ``template_pages`` pages and ``template_percent`` of them. A block
+    is either if such runs cover ``min_cover`` of its words.
     """
 
     min_run: int = 8
     min_cover: float = 0.6
+    repeated_percent: int = 1
     template_pages: int = 5
-    template_share: float = 0.8
+    template_percent: int = 80
 
 
 def extract_main_text(
@@ -68,175 +64,179 @@ def extract_main_text(
     """For each row of ``page_id``, ``url`` and ``html``: its main ``text``, blocks joined by two line feeds.
 
     ``n_repeated`` counts the blocks that were removed as repeats, and ``n_marked`` the unique ones removed by their
-    markup. Null or empty html gives the empty text. Pages without a host in their ``url`` count as one host.
-    Repeated rows are each returned, and pages with the same content never make each other's text boilerplate.
+    markup. ``shard_bytes`` does not change the result, and other columns are not read.
+
+    Null or empty html gives the empty text, and an empty table no rows. Pages without a host in their ``url`` count as
+    one host. Repeated rows are each returned, and pages with the same content never make each other's text boilerplate.
+    Of regions with equally much rare text, the first is the main one.
     """
+    return _with_repeats(pages, boilerplate, shard_bytes, _Shard.texts, _EXTRACTED)
+
+
+def explain_blocks(
+    pages: DataFrame, boilerplate: Boilerplate = Boilerplate(), shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
+    """A row per block, with the words that repeated and template runs cover, and its ``fate`` in the extraction."""
+    return _with_repeats(pages, boilerplate, shard_bytes, _Shard.explained, _EXPLAINED)
+
+
+def _with_repeats(
+    pages: DataFrame, rules: Boilerplate, shard_bytes: int, finish: Callable[..., dict], schema: str
+) -> DataFrame:
+    """What ``finish`` makes of each shard and its host's repeated runs. All three passes read one shuffle."""
+    shards = _shards(pages, shard_bytes)
+
+    def on_shards(runs: DataFrame, step: Callable[..., dict], columns: str) -> DataFrame:
+        layout = to_arrow_schema(StructType.fromDDL(columns))
+
+        def apply(rows: pa.Table, sent: pa.Table) -> pa.Table:
+            is_idle = not rows.num_rows or (step is not finish and not sent.num_rows)
+            return layout.empty_table() if is_idle else pa.table(step(_Shard(rows, rules, sent)), layout)
+
+        return shards.cogroup(_for_every_shard(runs)).applyInArrow(apply, columns)
+
+    needed = F.greatest(F.lit(200), rules.repeated_percent * F.col("host_pages"))
+    nominated = _totals(shards.applyInArrow(lambda rows: pa.table(_Shard(rows, rules).nominees()), _SHARD_RUNS))
+    counted = _totals(on_shards(nominated.where(200 * F.col("pages") >= needed), _Shard.counts, _SHARD_RUNS))
+    return on_shards(counted.where((100 * F.col("pages") >= needed) & F.col("pages_differ")), finish, schema)
+
+
+def _shards(pages: DataFrame, shard_bytes: int) -> GroupedData:
+    """The parsed pages by ``host`` and ``shard``. Those of a host with several shards know its size."""
     host = F.lower(F.regexp_extract(or_empty("url"), _HOST, 1))
-    pages = pages.select("page_id", "url", or_empty("html").alias("html"), host.alias("host"))
+    pages = pages.select(F.col("page_id").cast("long"), "url", or_empty("html").alias("html"), host.alias("host"))
     shards = F.ceil(F.sum(F.octet_length("html") + _PAGE_BYTES) / shard_bytes).alias("shards")
-    hosts = staged(pages.groupBy("host").agg(F.count("*").alias("host_pages"), shards).hint("rebalance"), "hosts")
-
+    large = pages.groupBy("host").agg(F.count("*").alias("host_pages"), shards).where("shards > 1")
     shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1)))
-    parsed = pages.join(hosts.where("shards > 1"), "host", "left").select(
-        "host", shard.alias("shard"), "page_id", "url", F.arrow_udf(_packed_blocks, "binary")("html").alias("blocks")
-    )
-    # All passes over the shards read this one shuffle, so pages are parsed and moved once.
-    by_shard = parsed.groupBy("host", "shard")
-
-    def count_runs(rows: pa.Table) -> pa.Table:
-        return _Shard(rows, boilerplate).runs()
-
-    def clean_pages(rows: pa.Table, repeats: pa.Table) -> pa.Table:
-        return _Shard(rows, boilerplate).cleaned(repeats)
-
-    totals = (
-        by_shard.applyInArrow(count_runs, _RUNS)
-        .groupBy("host", "run")
-        .agg(F.sum("pages").alias("pages"), (F.min("least") < F.max("most")).alias("pages_differ"))
-    )
-    repeated = lookup(totals.where("pages_differ").drop("pages_differ"), hosts.drop("shards"), ["host"])
-    # Totals go back to the shards by a join, because a large host's menu is in more shards than one row can list.
-    asked = by_shard.applyInArrow(count_runs, _RUNS).select("host", "shard", "run")
-    repeats = lookup(asked, repeated, ["host", "run"], "inner")
-    return by_shard.cogroup(repeats.groupBy("host", "shard")).applyInArrow(clean_pages, _EXTRACTED)
+    placed = pages.join(staged(large.hint("rebalance"), "hosts"), "host", "left").withColumn("shard", shard)
+    parsed = placed.withColumn("blocks", F.arrow_udf(_packed_blocks, "binary")("html"))
+    return parsed.drop("html").groupBy("host", "shard")
 
 
 def _packed_blocks(pages: pa.Array) -> pa.Array:
     """Each page's blocks, compressed for the shuffle."""
     compressor = zstandard.ZstdCompressor(level=1)
     decoded = (html.as_py().decode(errors="replace") for html in pages.cast(pa.large_binary()))
-    packed = (json.dumps(page_blocks(html), ensure_ascii=False).encode() for html in decoded)
+    packed = (json.dumps(page_blocks(html), ensure_ascii=False, separators=(",", ":")).encode() for html in decoded)
     return pa.array([compressor.compress(blocks) for blocks in packed], pa.binary())
 
 
-class _Evidence(NamedTuple):
-    """What the host's repeats say about one block."""
+def _totals(runs: DataFrame) -> DataFrame:
+    pages_differ = (F.min("least") < F.max("most")).alias("pages_differ")
+    return runs.groupBy("host", "host_pages", "shards", "run").agg(F.sum("pages").alias("pages"), pages_differ)
+
+
+def _for_every_shard(runs: DataFrame) -> GroupedData:
+    """Each host's ``runs`` as one sorted list for each of its shards.
+
+    Only so many runs can be on a fixed share of a host's pages: by default as many as 200 of its pages have.
+    """
+
+    def numbers(first: Column, end: Column, step: int) -> Column:
+        return F.explode(F.sequence(first, F.least(end, F.col("shards")) - 1, F.lit(step)))
 
-    is_repeated: bool
-    is_template: bool
-    # Each token counts as one over the number of pages that have it.
-    rare_tokens: float
+    listed = runs.groupBy("host", "shards").agg(F.sort_array(F.collect_list(F.struct("run", "pages"))).alias("runs"))
+    lanes = listed.withColumn("lane", numbers(F.lit(0), F.col("shards"), _SHARDS_PER_LANE)).repartition("host", "lane")
+    shard = numbers(F.col("lane"), F.col("lane") + _SHARDS_PER_LANE, 1)
+    return lanes.select("host", shard.alias("shard"), "runs").groupBy("host", "shard")
 
 
 class _Shard:
-    """Some pages of one host, as one token stream."""
+    """Some pages of one host as one token stream, and the runs that were ``sent`` to it."""
 
-    def __init__(self, rows: pa.Table, boilerplate: Boilerplate):
-        self._rows, self._rules = rows, boilerplate
+    def __init__(self, rows: pa.Table, rules: Boilerplate, sent: pa.Table | None = None):
+        self._rows, self._rules, self._sent = rows, rules, sent
+        self._host_pages = rows["host_pages"][0].as_py() or rows.num_rows
         unpack = zstandard.ZstdDecompressor().decompress
-        self._pages = [[Block(*fields) for fields in json.loads(unpack(page))] for page in rows["blocks"].to_pylist()]
-        self._blocks = [block for page in self._pages for block in page]
-        self._stream = split_words(pa.array([f"<{block.path}> {block.text}" for block in self._blocks], pa.string()))
+        self._pages = [list(map(Block._make, json.loads(unpack(page)))) for page in rows["blocks"].to_pylist()]
+        blocks = [f"<{block.place}> {block.text}" for page in self._pages for block in page]
+        self._stream = split_words(pa.array(blocks, pa.string()))
         self._page_bounds = self._stream.bounds[bounds_of([len(page) for page in self._pages])]
         self._page_at = np.repeat(np.arange(len(self._pages)), np.diff(self._page_bounds))
 
+    def nominees(self) -> dict:
+        """The intervals of the suffix array that are on more than half the share of pages that a repeat needs."""
+        order, begins = suffix_intervals(self._stream.codes, self._rules.min_run)
+        needed = max(200, self._rules.repeated_percent * self._host_pages)
+        too_few = needed * len(self._pages) // (200 * self._host_pages)
+        sizes = np.diff(begins, append=len(order))
+        return self._tallied(self._within_pages(order[np.repeat(sizes > too_few, sizes)]), too_few)
+
+    def counts(self) -> dict:
+        """The runs that were sent, each with its pages here."""
+        return self._tallied(self._occurrences[0], 0)
+
+    def texts(self) -> dict:
+        judged = self._fates()
+        kept = ((block.text for block, fate in zip(*page) if fate == KEPT) for page in zip(self._pages, judged))
+        return {
+            "page_id": self._rows["page_id"],
+            "url": self._rows["url"],
+            "text": list(map("\n\n".join, kept)),
+            "n_repeated": [page.count(REPEATED) for page in judged],
+            "n_marked": [page.count(MARKED) for page in judged],
+        }
+
+    def explained(self) -> dict:
+        _, _, repeated, template = self._cover
+        return {
+            "page_id": self._rows["page_id"].take(self._page_at[self._stream.bounds[:-1]]),
+            "position": [position for page in self._pages for position in range(len(page))],
+            "text": [block.text for page in self._pages for block in page],
+            "repeated_words": repeated,
+            "template_words": template,
+            "fate": [fate for page in self._fates() for fate in page],
+        }
+
     @cached_property
     def _run_keys(self) -> np.ndarray:
         """A key for the run that starts at each token; equal runs have it in every shard."""
         return window_hashes(self._stream.hashes(), self._rules.min_run).view(np.int64)
 
-    def _stays_on_page(self, positions: np.ndarray) -> np.ndarray:
-        return positions + self._rules.min_run <= self._page_bounds[self._page_at[positions] + 1]
+    def _within_pages(self, starts: np.ndarray) -> np.ndarray:
+        return starts[starts + self._rules.min_run <= self._page_bounds[self._page_at[starts] + 1]]
 
-    def runs(self) -> pa.Table:
-        """A row per interval of the suffix array: its run, its number of pages, and the range of their digests."""
-        order, begins = suffix_intervals(self._stream.codes, self._rules.min_run)
-        interval = np.repeat(np.arange(len(begins)), np.diff(begins, append=len(order)))
-        whole = self._stays_on_page(order)
-        order, interval = order[whole], interval[whole]
+    def _tallied(self, starts: np.ndarray, too_few: int) -> dict:
+        """Each run at ``starts`` that is on more than ``too_few`` pages, with those and the range of their digests."""
+        digests = np.array([_content_digest(page) for page in self._pages], np.uint64).view(np.int64)
+        page = self._page_at[starts]
+        uses = pa.table({"run": self._run_keys[starts], "page": page, "digest": digests[page]})
+        by_run = uses.group_by("run", use_threads=False)
+        runs = by_run.aggregate([("page", "count_distinct"), ("digest", "min"), ("digest", "max")])
+        runs = runs.filter(runs["page_count_distinct"].to_numpy() > too_few)
+        facts = self._rows["host"][0], self._host_pages, self._rows["shards"][0].as_py() or 1
+        host = {name: pa.repeat(fact, runs.num_rows) for name, fact in zip(("host", "host_pages", "shards"), facts)}
+        names = {"run": "run", "pages": "page_count_distinct", "least": "digest_min", "most": "digest_max"}
+        return host | {name: runs[column] for name, column in names.items()}
 
-        undeclared = np.repeat([not block.declared for block in self._blocks], np.diff(self._stream.bounds))
-        undeclared_before = bounds_of(undeclared)
-        reported = np.zeros(len(begins), bool)
-        reported[interval[undeclared_before[order + self._rules.min_run] > undeclared_before[order]]] = True
-        reported |= np.bincount(interval, minlength=len(begins)) > COUNT_SLACK * len(self._pages)
-        order, interval = order[reported[interval]], interval[reported[interval]]
+    @cached_property
+    def _occurrences(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where the runs that were sent start, and the number of pages that was sent with each."""
+        if not self._sent.num_rows:
+            return np.zeros(0, int), np.zeros(0, int)
+        runs, pages = (field.to_numpy() for field in self._sent["runs"][0].values.flatten())
+        nearest = np.minimum(np.searchsorted(runs, self._run_keys), len(runs) - 1)
+        starts = self._within_pages(np.flatnonzero(runs[nearest] == self._run_keys))
+        return starts, pages[nearest[starts]]
 
-        digests = np.array([_content_digest(page) for page in self._pages], np.uint64).view(np.int64)
-        page = self._page_at[order]
-        uses = pa.table({"interval": interval, "run": self._run_keys[order], "page": page, "digest": digests[page]})
-        counted = uses.group_by("interval", use_threads=False).aggregate(
-            [("run", "min"), ("page", "count_distinct"), ("digest", "min"), ("digest", "max")]
-        )
-        place = {name: pa.repeat(self._rows[name][0], counted.num_rows) for name in ("host", "shard")}
-        names = {"run": "run_min", "pages": "page_count_distinct", "least": "digest_min", "most": "digest_max"}
-        return pa.table(place | {name: counted[column] for name, column in names.items()})
-
-    def cleaned(self, repeats: pa.Table) -> pa.Table:
-        """The pages' main texts, given the runs of this shard that the whole host repeats."""
-        rules, bounds = self._rules, self._stream.bounds
-        host_pages = repeats["host_pages"][0].as_py() if repeats.num_rows else 0
-        spread = self._pages_per_token(repeats.sort_by("run"))
-
-        def per_block(values: np.ndarray) -> np.ndarray:
-            return np.diff(np.append(0, np.cumsum(values))[bounds])
-
-        needed = rules.min_cover * np.diff(bounds)
-        repeated = per_block(spread > 1) >= needed
-        template = per_block(spread >= max(rules.template_pages, rules.template_share * host_pages)) >= needed
-        evidence = map(_Evidence, repeated.tolist(), template.tolist(), per_block(1 / spread).tolist())
-        judged = [_main_text(page, [next(evidence) for _ in page]) for page in self._pages]
-        texts, n_repeated, n_marked = zip(*judged)
-        return pa.table(
-            {
-                "page_id": self._rows["page_id"].cast(pa.int64()),
-                "url": self._rows["url"],
-                "text": texts,
-                "n_repeated": n_repeated,
-                "n_marked": n_marked,
-            }
-        )
-
-    def _pages_per_token(self, repeats: pa.Table) -> np.ndarray:
-        """For each token, on how many pages the most widespread run that covers it occurs."""
-        starting = np.ones(len(self._page_at), np.int64)
-        if repeats.num_rows:
-            runs, pages = repeats["run"].to_numpy(), repeats["pages"].to_numpy()
-            nearest = np.minimum(np.searchsorted(runs, self._run_keys), len(runs) - 1)
-            found = np.flatnonzero(runs[nearest] == self._run_keys)
-            found = found[self._stays_on_page(found)]
-            starting[found] = pages[nearest[found]]
-        covering = starting.copy()
-        for step in range(1, self._rules.min_run):
-            np.maximum(covering[step:], starting[:-step], out=covering[step:])
-        return covering
+    @cached_property
+    def _cover(self) -> list[np.ndarray]:
+        """Per block: its words, its rare words, and its words in repeated runs and in template runs."""
+        rules, (starts, pages), firsts = self._rules, self._occurrences, self._stream.bounds[:-1]
+        spread, is_word = np.ones((2, len(self._page_at)), np.int64)
+        for step in range(rules.min_run):
+            spread[starts + step] = np.maximum(spread[starts + step], pages)
+        is_word[firsts] = 0
+        is_template = (spread >= rules.template_pages) & (100 * spread >= rules.template_percent * self._host_pages)
+        return [np.add.reduceat(is_word * counted, firsts) for counted in (1, 1 / spread, spread > 1, is_template)]
+
+    def _fates(self) -> list[list[str]]:
+        n_words, rare, *covered = self._cover
+        verdicts = ((words >= self._rules.min_cover * n_words).tolist() for words in covered)
+        evidence = map(Evidence, n_words.tolist(), rare.round(9).tolist(), *verdicts)
+        return [fates(page, list(islice(evidence, len(page)))) for page in self._pages]
 
 
 def _content_digest(page: list[Block]) -> int:
-    """Equal for pages with the same content, whatever furniture surrounds it."""
-    level = _declared_level(page)
-    content = (block.text for block in page if block.declared == level and not block.is_furniture)
-    return xxhash.xxh3_64_intdigest("\n".join(content).encode())
-
-
-def _declared_level(page: list[Block]) -> int:
-    return max((block.declared for block in page if not block.is_furniture), default=0)
-
-
-def _main_region(page: list[Block], evidence: list[_Evidence]) -> list[bool]:
-    """Which blocks lie in the declared region or, without one, in the element with the most rare text."""
-    if level := _declared_level(page):
-        return [block.declared == level and not block.is_furniture for block in page]
-    rare_text = Counter()
-    for block, found in zip(page, evidence):
-        rare_text[block.container] += 0 if block.is_furniture or block.is_link else found.rare_tokens
-    richest = max(rare_text, key=rare_text.get, default=None)
-    return [block.container == richest and not block.is_furniture for block in page]
-
-
-def _main_text(page: list[Block], evidence: list[_Evidence]) -> tuple[str, int, int]:
-    """A page's text, the number of blocks removed as repeats, and the number removed by their markup."""
-    blocks = list(zip(page, evidence, _main_region(page, evidence)))
-    main_chars = sum(len(block.text) for block, _, in_main in blocks if in_main)
-    template_chars = sum(len(block.text) for block, found, in_main in blocks if in_main and found.is_template)
-    is_copied_article = main_chars > MIN_ARTICLE_CHARS and 2 * template_chars > main_chars
-    declares_region = _declared_level(page) > 0
-
-    kept, n_repeated = [], 0
-    for block, found, in_main in blocks:
-        is_boilerplate = (found.is_template and not is_copied_article) if in_main else found.is_repeated
-        if is_boilerplate:
-            n_repeated += 1
-        elif in_main or not (declares_region or block.is_furniture or block.is_link):
-            kept.append(block.text)
-    return "\n\n".join(kept), n_repeated, len(page) - len(kept) - n_repeated
+    """Equal for pages with the same content, whatever plain furniture surrounds it."""
+    return xxhash.xxh3_64_intdigest("\n".join(block.text for block in page if not block.is_furniture).encode())

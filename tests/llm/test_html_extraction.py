@@ -1,15 +1,20 @@
 """Main-text extraction on made-up sites whose articles are known."""
 
 import random
+import re
+from collections import Counter, defaultdict
+from html import unescape
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from ledgerloom.llm import queries
 from ledgerloom.llm.html_blocks import page_blocks
-from ledgerloom.llm.html_extraction import extract_main_text
+from ledgerloom.llm.html_extraction import Boilerplate, explain_blocks, extract_main_text
 from ledgerloom.llm.suffix_array import suffix_intervals
 from tests.llm.corpus import prose, table, with_clashing_columns
-from tests.support import tuples
+from tests.support import records, tuples
 
 PAGES = "page_id long, url string, html string"
 
@@ -55,10 +60,88 @@ def test_markup_removes_what_is_not_repeated(spark):
     assert extracted(spark, [(1, "http://one.example/", html)]) == [(1, article)]
 
 
-def test_an_article_that_most_of_a_host_copies_stays(spark):
-    story = prose(random.Random(24), 200)
-    rows = [(n, "http://one.example/", f"<article><p>{story}<p>Edition {n}</article>") for n in range(8)]
-    assert extracted(spark, rows) == [(n, f"{story}\n\nEdition {n}") for n in range(8)]
+def test_an_article_that_most_of_a_host_copies_stays_whatever_its_length(spark):
+    stories = [(size, prose(random.Random(24), size)) for size in (12, 70, 200) for _ in range(8)]
+    rows = [(n, f"//{size}.example", f"<article><p>{story}<p>Edition {n}") for n, (size, story) in enumerate(stories)]
+    assert extracted(spark, rows) == [(n, f"{story}\n\nEdition {n}") for n, (_, story) in enumerate(stories)]
+
+
+def test_no_name_vetoes_the_main_text_and_none_hides_comments_or_adverts(spark):
+    rng = random.Random(33)
+    first, second, other = prose(rng, 40), prose(rng, 30), prose(rng, 120)
+    story = f"<p>{first}</p><p>{second}</p>"
+    layouts = [
+        f'<article class="post category-social">{story}</article>',
+        f'<article class="sponsored">{story}</article>',
+        f'<div class="layout sidebar-right"><article>{story}</article><div class="sidebar">{other}</div></div>',
+        f'<div class="sidebar-right">{story}</div><footer>{other}</footer>',
+        f"<form><nav>Home</nav><article>{story}</article></form>",
+        f'<main><form>{story}</form><div id="cookie-notice">We use cookies.</div></main>',
+        f'<article><p>{first}</p><section id="binary-search"><p>{second}</p></section></article>',
+        f"<main>{story}</main><article>Read this next</article>",
+        f'<main>{story}<article><a href="/next">Read this next</a></article></main>',
+        f'<article>{story}<div class="comments no-print"><p>{other}</p></div></article>',
+        f'<article><p>{first}<ins class="ad">Buy <ins>this</ins> now</ins></p><p>{second}</p></article>',
+        f'<article><p>{first}</p><ins class="ad"><div>Buy</div></ins><pre><span class="comment">{second}</span></pre>',
+        f'<div>{story}</div><div class="reader-comments"><article>{other}</article></div>',
+    ]
+    rows = [(n, f"http://site{n}.example/", html) for n, html in enumerate(layouts)]
+    assert extracted(spark, rows) == [(n, f"{first}\n\n{second}") for n in range(len(rows))]
+
+
+def test_of_equally_rich_regions_the_first_is_the_main_one(spark):
+    assert extracted(spark, [(1, None, "<form>one two</form><form>three four</form>")]) == [(1, "one two")]
+
+
+@pytest.mark.parametrize("shard_bytes", [1 << 21, 9000, 700])
+def test_covered_words_equal_a_search_of_all_runs_at_every_shard_size(spark, shard_bytes):
+    rng = random.Random(34)
+    stock = {prose(rng, rng.randint(1, 9)): chance for chance in (1, 0.85, 0.8, 0.75, 0.3, 0.12, 0.1, 0.08, 0.04)}
+    pages = [[text for text in stock if rng.random() < stock[text]] + [prose(rng, 6)] for _ in range(80)]
+    pages += [[prose(rng, 9)]] * 20
+    streams = [[token for text in page for token in ["<p>", *text.split()]] for page in pages]
+    holders = defaultdict(set)
+    for number, stream in enumerate(streams):
+        for first in range(len(stream) - 3):
+            holders[tuple(stream[first : first + 4])].add(number)
+
+    expected = []
+    for number, (page, stream) in enumerate(zip(pages, streams)):
+        runs = [holders[tuple(stream[first : first + 4])] for first in range(len(stream) - 3)]
+        counts = [len(held) * (len({tuple(pages[holder]) for holder in held}) > 1) for held in runs]
+        spread = (max(counts[max(at - 3, 0) : at + 1]) for at, token in enumerate(stream) if token != "<p>")
+        for position, text in enumerate(page):
+            of_words = [next(spread) for _ in text.split()]
+            expected.append((number, position, sum(n >= 10 for n in of_words), sum(n >= 64 for n in of_words)))
+    rows = [(number, "//site.example", "<p>" + "<p>".join(page)) for number, page in enumerate(pages)]
+    rules = Boilerplate(min_run=4, repeated_percent=10, template_percent=64)
+    blocks = explain_blocks(table(spark, rows, PAGES), rules, shard_bytes)
+    assert tuples(blocks, "page_id", "position", "repeated_words", "template_words") == expected
+
+
+def article_of(html):
+    inside = re.search("<article>(.*)</article>", html, re.DOTALL)[1].replace("<br>", " ")
+    blocks = (unescape(re.sub("<[^>]*>", "", block)).split() for block in re.split("</?(?:p|h1)>", inside))
+    return "\n\n".join(" ".join(block) for block in blocks if block)
+
+
+def test_the_query_returns_the_articles(spark, data):
+    expected = [(page["page_id"], article_of(page["html"])) for page in records(pq.read_table(f"{data}/pages.parquet"))]
+    assert tuples(queries.page_main_texts(spark, data), "page_id", "text") == sorted(expected)
+
+
+def test_without_telling_markup_the_repeats_decide_what_goes(spark, data):
+    pages = records(pq.read_table(f"{data}/pages.parquet"))
+    telling = re.compile("<(/?)(?:nav|article|footer|div)[^>]*>")
+    plain = [(page["page_id"], page["url"], telling.sub(r"<\1div>", page["html"])) for page in pages]
+    cleaned, uncleaned = (dict(extracted(spark, plain, boilerplate=Boilerplate(repeated_percent=n))) for n in (1, 101))
+    assert all(article_of(page["html"]) in cleaned[page["page_id"]] for page in pages)
+
+    # A footer names its host. With its place, one of seven words is a whole run.
+    footers = {page["page_id"]: page_blocks(page["html"])[-1].text for page in pages}
+    uses = Counter(footer for footer in footers.values() if footer.startswith("©") and len(footer.split()) >= 7)
+    shared = {page_id: footer for page_id, footer in footers.items() if uses[footer] > 1}
+    assert shared and all(footer in uncleaned[n] and footer not in cleaned[n] for n, footer in shared.items())
 
 
 def test_odd_rows(spark):
