@@ -1,120 +1,111 @@
 """Licence scans by canonical digest lookup, in built-in Spark functions only.
 
-Documents and known licence texts go through the same normalisation, which follows the SPDX matching guidelines:
-case, punctuation, white space, comment marks, list numbers, copyright lines and equivalent spellings do not
-matter, and every other word does. Digests of what is left are hash-joined. Besides a document's entire text, each
-entire paragraph and line is looked up, which finds a header or a notice inside a longer document.
+Documents and known wordings are brought into the same :mod:`~ledgerloom.llm.canonical_text`, and the digest of each
+entire document is hash-joined to those of the wordings. A wording may also be a run of lines inside a longer document.
+So each line's opening is joined to the wordings' openings, and where one agrees, the lines from there to the wording's
+length are digested and looked up as well.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.columns import broadcast_if_small, or_empty
-from ledgerloom.llm.known_licences import CATEGORIES, known_texts
+from ledgerloom.llm.canonical_text import with_canonical_lines
+from ledgerloom.llm.known_licences import CATEGORIES, PROPRIETARY, RESTRICTED, known_digests, known_texts
+from ledgerloom.operators.joins import lookup
 from ledgerloom.sources.tables import report_frame
-from ledgerloom.workspace import materialize
-
-# A catalogue with more digests than this is joined by a shuffle instead of a broadcast.
-MAX_BROADCAST_DIGESTS = 200_000
-
-# Spellings that mean the same in a licence, each with the form that is kept.
-EQUIVALENT_WORDS = {
-    "acknowledgement": "acknowledgment", "analogue": "analog", "analyse": "analyze", "artefact": "artifact",
-    "authorisation": "authorization", "authorised": "authorized", "cancelled": "canceled", "catalogue": "catalog",
-    "centre": "center", "favour": "favor", "fulfil": "fulfill", "https": "http", "judgement": "judgment",
-    "labelling": "labeling", "labour": "labor", "licence": "license", "licenced": "licensed", "licences": "licenses",
-    "licencing": "licensing", "offence": "offense", "organisation": "organization", "owner": "holder",
-    "owners": "holders", "practise": "practice", "programme": "program", "recognise": "recognize",
-    "sublicence": "sublicense", "utilisation": "utilization", "whilst": "while", "wilful": "willful",
-}
-
-_LEADING_MARKS = r"^[^\p{L}\p{N}©]*?"
-_COPYRIGHT_LINE = _LEADING_MARKS + r"(?:copyright\s*(?:\(c\)|©|:?\s*\d{4}|[<\[{])|©|\(c\)\s*\d{4})"
-_LIST_NUMBER = _LEADING_MARKS + r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]\s+(?=\D)"
-_RESERVED_RIGHTS = "allrightsreserved"
-_UNIT = "struct<scope: string, position: int, unit_digest: string>"
+from ledgerloom.workspace import staged
+
+OPENING_CHARS = 16
+# The openings of a larger catalogue are broadcast in parts of this size, each for a scan of its own.
+MAX_BROADCAST_OPENINGS = 1_000_000
+
+_DIGESTS = "licence string, category string, opening string, n_bytes int, unit_digest string"
+_TEXT = ["digest", "text_hash"]
+
+
+def wording_digests(wordings: DataFrame) -> DataFrame:
+    """The catalogue rows for ``licence``, ``category`` and ``text``: its canonical opening, length and SHA-256."""
+    known = with_canonical_lines(wordings.select("licence", "category", "text").where("licence IS NOT NULL"))
+    whole = F.array_join("lines", "")
+    return known.where(F.size("lines") > 0).select(
+        "licence",
+        "category",
+        F.substring(whole, 1, OPENING_CHARS).alias("opening"),
+        F.octet_length(whole).alias("n_bytes"),
+        F.sha2(whole, 256).alias("unit_digest"),
+    )
 
 
 def built_in_catalogue(spark: SparkSession) -> DataFrame:
-    """Known wordings as ``licence``, ``category`` and ``text``. Add rows of your own by a union."""
-    return report_frame(spark, known_texts(), "licence string, category string, text string")
+    """The known wordings. Add your own by a union with :func:`wording_digests`."""
+    spelled_out = report_frame(spark, known_texts(), "licence string, category string, text string")
+    return wording_digests(spelled_out).union(report_frame(spark, known_digests(), _DIGESTS))
 
 
 def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
-    """The licences of each document.
+    """The licences of each row's whole ``text``.
 
     Columns are ``doc_id``; ``digest``, the SHA-256 of the canonical text; ``whole_text_licence``, if the entire text
     is a known one; all ``licences`` found, sorted; the strictest ``category`` among them; and ``matches``, each with
-    its ``scope`` (text, paragraph or line), its ``position`` in that scope from 0, and its ``licence``. Where the
-    entire text is a known licence, notices among its lines do not add to ``licences``.
+    the ``line`` it begins on, from 0. Where the entire text is a known licence, notices inside it do not add to
+    ``licences``. A text that reserves all rights and has no known wording is proprietary.
 
-    Null and empty texts have the digest of the empty text and no licences. Rows with the same ``doc_id``, null
-    included, and the same canonical text are one document. A wording that is listed for two licences gives both.
+    Null and empty texts have the digest of the empty text and no licences. A wording that is listed for two licences
+    gives both. A repeated row gives a repeated result, and an empty table none. Other columns are not read.
     """
-    digests = _known_digests(built_in_catalogue(docs.sparkSession) if catalogue is None else catalogue)
-    looked_up = (
-        _units(docs)
-        .join(broadcast_if_small(digests, MAX_BROADCAST_DIGESTS), "unit_digest", "left")
-        .where("scope = 'text' OR licence IS NOT NULL")
-    )
-    match = F.when(F.col("licence").isNotNull(), F.struct("scope", "position", "licence", "category"))
-    found = looked_up.groupBy("doc_id", "digest").agg(F.sort_array(F.collect_set(match)).alias("matches"))
-    whole = F.filter("matches", lambda each: each["scope"] == "text")
+    known = staged((built_in_catalogue(docs.sparkSession) if catalogue is None else catalogue).distinct(), "catalogue")
+    units = staged(_units(docs, known), "licence-units")
+    match = F.struct("line", "licence", "category", (F.col("unit_digest") == F.col("digest")).alias("is_whole_text"))
+    found = units.join(known, "unit_digest").groupBy(*_TEXT).agg(F.sort_array(F.collect_set(match)).alias("matches"))
+    rows = lookup(units.where("is_row"), found, _TEXT).withColumn("matches", F.coalesce("matches", F.array()))
+
+    whole = F.filter("matches", lambda each: each["is_whole_text"])
     deciding = F.when(F.size(whole) > 0, whole).otherwise(F.col("matches"))
     strictness = F.transform(
         deciding["category"], lambda name: F.struct(F.array_position(F.lit(list(CATEGORIES)), name), name.alias("name"))
     )
-    return found.select(
+    is_proprietary = F.col("reserves_rights") & (F.size("matches") == 0)
+    licences = F.when(is_proprietary, F.lit([PROPRIETARY])).otherwise(F.array_distinct(deciding["licence"]))
+    return rows.select(
         "doc_id",
         "digest",
         F.array_min(whole["licence"]).alias("whole_text_licence"),
-        F.sort_array(F.array_distinct(deciding["licence"])).alias("licences"),
-        F.array_max(strictness)["name"].alias("category"),
+        F.sort_array(licences).alias("licences"),
+        F.when(is_proprietary, RESTRICTED).otherwise(F.array_max(strictness)["name"]).alias("category"),
         "matches",
     )
 
 
-def _known_digests(catalogue: DataFrame) -> DataFrame:
-    known = _canonical(catalogue.select("licence", "category", "text"))
-    known = known.withColumn("unit", F.coalesce(F.nullif("whole", F.lit("")), F.array_join("lines", "")))
-    usable = known.where("unit != '' AND licence IS NOT NULL")
-    return materialize(usable.select(F.sha2("unit", 256).alias("unit_digest"), "licence", "category").distinct())
-
+def _units(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``unit_digest`` of each row's entire text, and of each run of its lines that opens like a known wording."""
+    n_known, width = known.agg(F.count("*"), F.coalesce(F.min(F.length("opening")), F.lit(1))).first()
+    openings = known.select(F.substring("opening", 1, width).alias("opening"), "n_bytes").distinct()
+    n_parts = n_known // MAX_BROADCAST_OPENINGS + 1
 
-def _units(docs: DataFrame) -> DataFrame:
-    """A row for each document's entire text, and for each of its paragraphs and lines."""
-
-    def digested(scope: str, texts: Column) -> Column:
-        return F.transform(texts, lambda unit, at: F.struct(F.lit(scope), at, F.sha2(unit, 256)).cast(_UNIT))
-
-    scopes = {"text": F.array("whole"), "paragraph": F.col("paragraphs"), "line": F.col("lines")}
-    units = F.concat(*(digested(scope, texts) for scope, texts in scopes.items()))
-    return (
-        _canonical(docs.select("doc_id", "text"))
-        .select("doc_id", F.sha2("whole", 256).alias("digest"), units.alias("units"))
-        .select("doc_id", "digest", F.inline_outer("units"))
-    )
-
-
-def _canonical(texts: DataFrame) -> DataFrame:
-    """Add the canonical ``lines`` (null for blank ones), ``paragraphs`` and ``whole`` text.
-
-    "All rights reserved" is a notice when it is a line of its own, but no part of a licence that it precedes.
-    """
-    texts = texts.withColumn("lines", F.transform(F.split(F.lower(or_empty("text")), "\n"), _canonical_line))
-    flowing = F.transform("lines", lambda line: F.when(line == _RESERVED_RIGHTS, "").otherwise(line))
-    texts = texts.withColumn("paragraphs", F.array_remove(F.split(F.array_join(flowing, "", "\n"), "\n"), ""))
-    return texts.withColumn("whole", F.array_join("paragraphs", ""))
-
-
-def _canonical_line(line: Column) -> Column:
-    """The letters and digits of a lower-case line. Spaces go too, so "non-commercial" equals "noncommercial"."""
-    usual = F.create_map(*(F.lit(word) for pair in EQUIVALENT_WORDS.items() for word in pair))
-    bare = F.replace(F.regexp_replace(line, _LIST_NUMBER, ""), F.lit("&"), F.lit(" and "))
-    words = F.split(bare, r"[^a-z\p{L}\p{N}]+")
-    respelled = F.transform(words, lambda word: F.when(word.isin(*EQUIVALENT_WORDS), usual[word]).otherwise(word))
-    return (
-        F.when(line.rlike(r"^\s*$"), F.lit(None))
-        .when(line.rlike(_COPYRIGHT_LINE), "")
-        .otherwise(F.array_join(respelled, ""))
+    texts = with_canonical_lines(docs.select("doc_id", "text")).withColumns(
+        {"digest": F.sha2(F.array_join("lines", ""), 256), "text_hash": F.xxhash64("text")}
     )
+    # Start 0 stands for the row itself. Every line has a character, so an opening spans at most as many lines.
+    starts = texts.withColumn("start", F.explode_outer(F.sequence(F.lit(0), F.size("lines"))))
+    is_row, opening = F.col("start") == 0, F.expr(f"left(array_join(slice(lines, start, {width}), ''), {width})")
+    line = F.get("line_numbers", F.greatest(F.col("start") - 1, F.lit(0)))
+    opened = starts.withColumns({"is_row": is_row, "line": line, "opening": F.when(~is_row, opening)})
+
+    def scan(part: int) -> DataFrame:
+        some = F.broadcast(openings.where(F.pmod(F.xxhash64("opening", "n_bytes"), F.lit(n_parts)) == part))
+        met = opened.join(some, "opening", "left").where(F.isnotnull("n_bytes") | (is_row & F.lit(part == 0)))
+        runs = met.withColumn("run", F.slice("lines", "start", "n_bytes"))
+        unit_digest = F.when(is_row, F.col("digest")).otherwise(_digest_through("run", "n_bytes"))
+        return runs.select("doc_id", *_TEXT, "reserves_rights", "is_row", "line", unit_digest.alias("unit_digest"))
+
+    return reduce(DataFrame.union, map(scan, range(n_parts)))
+
+
+def _digest_through(lines: str, n_bytes: str) -> Column:
+    """The digest of as many whole ``lines`` as it takes to have ``n_bytes``."""
+    one_more = "named_struct('n', taken.n + 1, 'bytes', taken.bytes + octet_length(line))"
+    step = f"(taken, line) -> IF(taken.bytes < {n_bytes}, {one_more}, taken)"
+    needed = f"aggregate({lines}, named_struct('n', 0, 'bytes', 0), {step}).n"
+    return F.expr(f"sha2(array_join(slice({lines}, 1, {needed}), ''), 256)")

@@ -1,13 +1,26 @@
 """Licence texts are found however they are laid out, and not once their wording changes. Holders are made up."""
 
 import hashlib
+import re
 import textwrap
+from itertools import combinations
+from pathlib import Path
 
-from ledgerloom.llm.known_licences import TEXTS
-from ledgerloom.llm.licences import scan_licences
+import pyarrow.parquet as pq
+import pytest
+
+from ledgerloom.llm import licences, queries
+from ledgerloom.llm.canonical_text import EQUIVALENT_WORDS
+from ledgerloom.llm.known_licences import PROPRIETARY, TEXTS, known_texts
+from ledgerloom.llm.licences import scan_licences, wording_digests
 from tests.llm.corpus import documents, table
 from tests.support import physical_plan, records, tuples
 
+# Where Debian systems keep the published licence texts, and the identifier of each file.
+PUBLISHED = Path("/usr/share/common-licenses")
+IDENTIFIERS = {"BSD": "BSD-3-Clause"} | {name: f"{name}.0" for name in ("GPL-2", "GPL-3", "LGPL-2", "LGPL-3")}
+IDENTIFIERS |= {name: name for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.3", "LGPL-2.1", "MPL-1.1", "MPL-2.0")}
+
 
 def test_layout_spelling_and_copyright_lines_do_not_matter_but_words_do(spark):
     commented = textwrap.indent(textwrap.fill(TEXTS["MIT"], 50), " * ").replace("sublicense", "sub-licence")
@@ -20,6 +33,11 @@ def test_layout_spelling_and_copyright_lines_do_not_matter_but_words_do(spark):
         "Some prose.\nreleased under the MIT licence\nMore prose.\nLicensed under CC BY-NC 4.0.",
         "It was never released under the MIT License.",
         "filler line\n" * 30_000 + "This work is licensed under the GNU General Public License, version 3.",
+        f"An opening paragraph.\n\n{TEXTS['MIT']}\n\nA closing paragraph.",
+        "Copyright 2031 J. Doe and Example Inc. All rights reserved. Licensed under Apache 2.",
+        f"Copyright (c) 2031 Jane Doe {' '.join(TEXTS['ISC'].split())}",
+        TEXTS["BSD-3-Clause"].replace("the copyright holder", "Example\nLabs").replace("COPYRIGHT HOLDER", "LAB"),
+        "Some prose.\n© 2031 Example Ltd. All rights reserved.",
     ]
     found = scan_licences(documents(spark, list(enumerate(texts))))
     assert tuples(found, "doc_id", "whole_text_licence", "licences", "category") == [
@@ -30,17 +48,61 @@ def test_layout_spelling_and_copyright_lines_do_not_matter_but_words_do(spark):
         (4, None, ["CC-BY-NC-4.0", "MIT"], "restricted"),
         (5, None, [], None),
         (6, None, ["GPL-3.0"], "copyleft"),
+        (7, None, ["MIT"], "permissive"),
+        (8, "Apache-2.0", ["Apache-2.0"], "permissive"),
+        (9, "ISC", ["ISC"], "permissive"),
+        (10, "BSD-3-Clause", ["BSD-3-Clause"], "permissive"),
+        (11, None, [PROPRIETARY], "restricted"),
     ]
     assert "Python" not in physical_plan(found)
 
 
-def test_odd_rows_and_a_catalogue_of_one_s_own(spark):
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="this system has no published licence texts")
+def test_published_licences_are_found_alone_and_inside_a_longer_document(spark):
+    texts, expected = [], []
+    for name, licence in IDENTIFIERS.items():
+        text = (PUBLISHED / name).read_text()
+        texts += [text, f"About this project.\n\n{textwrap.indent(text, '# ')}\nThanks for reading."]
+        rewrapped = (textwrap.fill(" ".join(paragraph.split()), 55) for paragraph in re.split(r"\n\s*\n", text))
+        texts.append("\n\n".join([*rewrapped, "The end."]))
+        expected += [(licence, [licence]), (None, [licence]), (None, [licence])]
+    found = tuples(scan_licences(documents(spark, list(enumerate(texts)))), "doc_id", "whole_text_licence", "licences")
+    assert [row[1:] for row in found] == expected
+
+
+def canonical(line):
+    """The rules word by word, for lines on which a notice or list number comes first."""
+    plain = line.lower().replace("all rights reserved", "").replace("&", " and ").split()
+    if plain[:1] in (["copyright"], ["©"]):
+        plain = next((plain[at + 1 :] for at, word in enumerate(plain) if word.endswith(".")), [])
+    numbers = {*map(str, range(100)), *"abcdefghijklmnopqrstuwxyz", "ii", "iii", "iv", "vi", "vivi"}
+    markers = {number + mark for number in numbers for mark in ".)"}
+    plain = [word for before, word in zip(["", *plain], plain) if word not in markers or before == "version"]
+    parts = "".join(character if character.isalnum() else " " for character in " ".join(plain)).split()
+    return "".join(EQUIVALENT_WORDS.get(word, word) for word in parts)
+
+
+def test_the_query_equals_trying_every_run_of_lines(spark, corpus):
+    notices = {canonical(text): licence for licence, _, text in known_texts() if "\n" not in text}
+    expected = []
+    for row in records(pq.read_table(f"{corpus}/documents.parquet")):
+        lines = list(map(canonical, row["text"].split("\n")))
+        runs = ((first, "".join(lines[first:end])) for first, end in combinations(range(len(lines) + 1), 2))
+        matches = sorted({(first, notices[run]) for first, run in runs if lines[first] and run in notices})
+        expected.append((row["doc_id"], hashlib.sha256("".join(lines).encode()).hexdigest(), matches))
+    found = tuples(queries.licence_scan(spark, corpus), "doc_id", "digest", "matches")
+    assert any(matches for *_, matches in expected)
+    assert [(*row, [(m["line"], m["licence"]) for m in matches]) for *row, matches in found] == sorted(expected)
+
+
+def test_odd_rows_and_a_catalogue_of_one_s_own(spark, monkeypatch):
+    monkeypatch.setattr(licences, "MAX_BROADCAST_OPENINGS", 2)
     wordings = [("Own", "custom", "Use & enjoy."), ("Twin", None, "use and enjoy"), ("Blank", "custom", None)]
-    catalogue = table(spark, wordings, "licence string, category string, text string")
+    catalogue = wording_digests(table(spark, wordings, "licence string, category string, text string"))
     rows = [(1, None), (2, ""), (None, "USE AND ENJOY"), (3, "Use, and enjoy!"), (3, "Use, and enjoy!")]
-    found = {row["doc_id"]: row for row in records(scan_licences(documents(spark, rows), catalogue))}
-    both = ["Own", "Twin"]
-    assert {doc_id: row["licences"] for doc_id, row in found.items()} == {1: [], 2: [], None: both, 3: both}
+    scanned = records(scan_licences(documents(spark, [*rows, (4, "First.\nUse\n\nand enjoy\nLast.")]), catalogue))
+    found, both = {row["doc_id"]: row for row in scanned}, dict.fromkeys([None, 3, 4], ["Own", "Twin"])
+    assert {doc_id: row["licences"] for doc_id, row in found.items()} == {1: [], 2: []} | both and len(scanned) == 6
     assert found[1]["digest"] == hashlib.sha256(b"").hexdigest()
     assert found[3]["digest"] == hashlib.sha256(b"useandenjoy").hexdigest()
     assert scan_licences(documents(spark, []), catalogue).count() == 0
