@@ -1,167 +1,102 @@
 """Quality rules by distribution divergence, in built-in Spark functions only.
 
 Prose in a language has a typical mix of character classes and a typical use of its commonest words. Symbol runs,
-shouting, menus and word lists do not. Each document's two histograms are compared with those of the language
-references by Jensen-Shannon distance (base 2, so from 0 to 1).
-"""
+shouting, menus and word lists do not. Each document's two histograms are compared with the
+:mod:`~ledgerloom.llm.language_references` by Jensen-Shannon distance.
 
-from dataclasses import dataclass
+Words are joined to the references that have them, so a text meets all references that it has a word in common with,
+however many there are and whatever its label says. Only counts are shuffled, never texts.
+"""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.columns import broadcast_if_small, or_empty
-from ledgerloom.llm.text_measures import N_CLASSES, with_class_counts, with_measures, with_word_counts, words_of
-from ledgerloom.workspace import materialize
+from ledgerloom.llm.language_references import MIN_WORDS, Limits, jensen_shannon, word_distance
+from ledgerloom.llm.text_measures import with_measures, words_of
+from ledgerloom.operators.joins import lookup
+from ledgerloom.workspace import staged
 
-MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-# More references than this are joined by a shuffle instead of a broadcast.
-MAX_BROADCAST_REFERENCES = 10_000
-
-_REFERENCE = "struct<lang: string, character_shares: array<double>, words: array<string>, word_shares: array<double>>"
+# More references, or words of references, than this are joined by a shuffle instead of a broadcast.
+MAX_BROADCAST_ROWS = 200_000
 
+_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-@dataclass(frozen=True)
-class Limits:
-    """How far a document may lie from a reference.
-
-    A histogram of ``n`` draws strays by chance in proportion to ``1 / sqrt(n)``, so each limit is widened by its
-    ``slack / sqrt(n)``. Below ``min_chars`` or ``min_words``, that histogram is not judged at all.
-    """
 
-    character_distance: float = 0.15
-    character_slack: float = 1.5
-    min_chars: int = 100
-    word_distance: float = 0.25
-    word_slack: float = 1.5
-    min_words: int = 50
+def judge_quality(docs: DataFrame, references: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """Measure and judge every row's whole ``text``; ``kept`` is the verdict.
 
+    The measures are those of :func:`~ledgerloom.llm.text_measures.with_measures`. ``base_failed`` marks too few
+    words, as in null and empty texts, or too many repeated ones.
 
-def fit_language_references(docs: DataFrame, common_words: int = 24, min_documents: int = 10) -> DataFrame:
-    """A reference for every value of ``lang``, null included, from all its documents of at least ``MIN_WORDS`` words.
+    ``character_distance`` and ``word_distance`` are taken to ``nearest_lang``: the admitted reference that is nearest
+    in both together, ties to the first name. They are null where the text is too short for them. A text that has no
+    word of any reference is compared with the pooled one instead. So is one that fits none and whose ``lang`` is named
+    but has no row in ``references``; its words cannot be judged, but its characters are. Without any references, the
+    base rules decide.
 
-    Columns are ``lang``, ``n_documents``, ``character_shares``, the commonest ``words`` and their ``word_shares``
-    among all words. Character shares are medians over documents, which junk does not move. Common words are of
-    letters alone, ties in code point order. A language with fewer than ``min_documents`` gets no reference.
+    A repeated row gives a repeated result, and an empty table none. Other columns than those named are not read.
     """
-    is_long_enough = F.col("text").rlike(rf"^\s*+(?:\S++\s++){{{MIN_WORDS - 1}}}\S")
-    prose = docs.select(F.col("lang").cast("string"), "text").where(is_long_enough)
-    languages = _character_shares(prose).where(F.col("n_documents") >= min_documents)
-    commonest = _commonest_words(prose, common_words).withColumnRenamed("lang", "spoken")
-    joined = languages.join(commonest, F.col("lang").eqNullSafe(F.col("spoken")))
-    return materialize(joined.drop("spoken"))
+    texts = docs.select("doc_id", F.col("lang").cast("string"), or_empty("text").alias("text"))
+    texts = texts.withColumn("digest", F.unhex(F.md5("text")))
+    measured = with_measures(texts).select("doc_id", "lang", "digest", "n_chars", "classes", *_MEASURES)
+    measured = staged(measured, "measures")
+    known = broadcast_if_small(references.selectExpr("lang", "true AS is_known"), MAX_BROADCAST_ROWS)
+    compared = lookup(measured.join(known, "lang", "left"), _nearest(texts, measured, references), ["digest"])
 
+    n_words, is_foreign = F.col("n_words"), F.isnotnull("lang") & F.isnull("is_known")
 
-def judge_quality(
-    docs: DataFrame, references: DataFrame, limits: Limits = Limits(), main_languages: int = 8
-) -> DataFrame:
-    """Measure and judge every row's whole text; ``kept`` is the verdict.
+    def fits(distances: str) -> Column:
+        allowance = F.when(is_foreign & F.col(distances)["lang"].isNull(), limits.pooled_allowance).otherwise(0)
+        return limits.are_met(F.col(distances)["characters"] - allowance, F.col(distances)["words"])
 
-    The measures are those of :func:`~ledgerloom.llm.text_measures.with_measures`. ``base_failed`` marks too few
-    words, as in null and empty texts, or too many repeated ones.
-
-    A text is compared with the reference of its own ``lang`` and, in case that is wrong or null, with those of the
-    ``main_languages`` largest. ``character_distance`` and ``word_distance`` are taken to the one that is nearest in
-    both together, ``nearest_lang``, and are null where the text is too short for them. A document whose ``lang`` is
-    named but has no reference is judged by the base rules alone.
-    """
-    texts = docs.select("doc_id", F.col("lang").cast("string"), or_empty("text").alias("text"))
-    measured = _with_nearest_reference(texts, references, main_languages)
-
-    n_chars, n_words = F.col("n_chars"), F.col("n_words")
-    character_distance = F.when(n_chars >= limits.min_chars, F.col("nearest.characters"))
-    word_distance = F.when(n_words >= limits.min_words, F.col("nearest.words"))
-    character_limit = limits.character_distance + F.try_divide(F.lit(limits.character_slack), F.sqrt(n_chars))
-    word_limit = limits.word_distance + F.try_divide(F.lit(limits.word_slack), F.sqrt(n_words))
-    has_reference = F.isnull("lang") | F.isnotnull("own")
-    diverges = has_reference & ((character_distance > character_limit) | (word_distance > word_limit))
+    falls_back = F.isnull("nearest") | (is_foreign & ~fits("nearest"))
+    deciding = F.when(falls_back, _to_pooled(references, is_foreign)).otherwise(F.col("nearest"))
     base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
-    verdict = F.struct(
+    return compared.withColumn("to", deciding).select(
         "doc_id",
-        "n_words",
-        "word_chars",
-        "n_symbols",
-        "n_dup_lines",
-        "n_repeat_words",
+        *_MEASURES,
         base_failed.alias("base_failed"),
-        (~base_failed & ~F.coalesce(diverges, F.lit(False))).alias("kept"),
-        character_distance.alias("character_distance"),
-        word_distance.alias("word_distance"),
-        F.when(n_words > 0, F.col("nearest.lang")).alias("nearest_lang"),
-    )
-    # A caller's filter stops at a generator. Pushed further down, it would compute each array again for every word.
-    return measured.select(F.inline_outer(F.array(verdict)))
-
-
-def jensen_shannon(counts: Column, total: Column, shares: Column) -> Column:
-    """The distance between a histogram, whose ``counts`` add up to ``total``, and the expected ``shares``."""
-
-    def term(count: Column, expected: Column) -> Column:
-        seen = count / F.greatest(total, F.lit(1))
-        middle = (seen + expected) / 2
-        return sum(F.when(share > 0, share * F.log2(share / middle)).otherwise(0) for share in (seen, expected)) / 2
-
-    return F.sqrt(F.greatest(_total(F.zip_with(counts, shares, term)), F.lit(0.0)))
-
-
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
-
-def _character_shares(prose: DataFrame) -> DataFrame:
-    # Shares are rounded to thousandths, so that an exact median needs a bounded number of counters.
-    rounded = (F.floor(1000 * F.col("classes")[at] / F.col("n_chars") + 0.5) for at in range(N_CLASSES))
-    by_language = with_class_counts(prose).groupBy("lang")
-    medians = by_language.agg(F.count("*").alias("n_documents"), F.array(*map(F.median, rounded)).alias("medians"))
-    shares = F.transform("medians", lambda median: median / F.greatest(_total(F.col("medians")), F.lit(1)))
-    return medians.select("lang", "n_documents", shares.alias("character_shares"))
-
-
-def _commonest_words(prose: DataFrame, common_words: int) -> DataFrame:
-    """Each task keeps only its own best words of a language, so no task ranks a whole vocabulary."""
-    uses = prose.select("lang", F.explode_outer(words_of(F.col("text"))).alias("word"))
-    counts = materialize(uses.groupBy("lang", "word").count())
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    ranked = counts.where(F.col("word").rlike(r"\A\p{L}+\z")).withColumn("place", place)
-    best = ranked.where(F.col("place") <= common_words).select("lang", F.struct("place", "word", "count").alias("best"))
-    return (
-        best.unionByName(counts.select("lang", "count"), allowMissingColumns=True)
-        .groupBy("lang")
-        .agg(F.sort_array(F.collect_list("best")).alias("best"), F.sum("count").alias("total"))
-        .select(
-            "lang",
-            F.col("best.word").alias("words"),
-            F.transform("best.count", lambda count: count / F.col("total")).alias("word_shares"),
-        )
+        (~base_failed & fits("to")).alias("kept"),
+        F.when(F.col("n_chars") >= limits.min_chars, F.col("to.characters")).alias("character_distance"),
+        F.when(n_words >= limits.min_words, F.col("to.words")).alias("word_distance"),
+        F.col("to.lang").alias("nearest_lang"),
     )
 
 
-def _with_nearest_reference(texts: DataFrame, references: DataFrame, main_languages: int) -> DataFrame:
-    """Add the measures, the text's ``own`` reference, and the distances to the ``nearest``."""
-    reference = F.struct("lang", "character_shares", "words", "word_shares").cast(_REFERENCE).alias("own")
-    largest = references.orderBy(F.desc("n_documents"), "lang").limit(main_languages).select(reference)
-    main = [row.own for row in largest.collect()]
-    main_words = sorted({word for known in main for word in known.words})
-    further_words = F.array_except("words", F.lit(main_words).cast("array<string>")).alias("further_words")
-    own = broadcast_if_small(references.select(reference, further_words), MAX_BROADCAST_REFERENCES)
-
-    measured = with_measures(texts.join(own, F.col("lang").eqNullSafe(F.col("own.lang")), "left"))
-    counted = with_word_counts(measured, lambda word: word.isin(main_words) | F.array_contains("further_words", word))
-    candidates = F.array("own", *(F.struct(*map(F.lit, known)).cast(_REFERENCE) for known in main))
-    by_sum = F.transform("distances", lambda to: F.struct(to["characters"] + to["words"], to.alias("to")))
-    return counted.withColumn("distances", F.transform(F.array_compact(candidates), _distances_to)).withColumn(
-        "nearest", F.array_min(by_sum)["to"]
-    )
+def _character_distance(expected: Column) -> Column:
+    return jensen_shannon(F.transform("classes", lambda count: F.try_divide(count, "n_chars")), expected)
+
+
+def _distances(characters: Column, words: Column, lang: Column) -> Column:
+    return F.struct(characters.alias("characters"), words.alias("words"), lang.alias("lang"))
+
+
+def _to_pooled(references: DataFrame, is_foreign: Column) -> Column:
+    """The distances to the pooled reference, none of whose words the text has."""
+    pooled = references.where("lang IS NULL").first()
+    if pooled is None:
+        return F.lit(None)
+    no_words, usual = (F.lit(shares).cast("array<double>") for shares in ([], pooled.word_shares))
+    words = F.when(~is_foreign & F.lit(bool(pooled.word_shares)), word_distance(no_words, usual))
+    return _distances(_character_distance(F.lit(pooled.character_shares)), words, F.lit(None))
 
 
-def _distances_to(reference: Column) -> Column:
-    """Both distances. In the word histograms, a last bin holds all words that are not common."""
-    common = F.transform(reference["words"], lambda word: F.coalesce(F.try_element_at("word_counts", word), F.lit(0.0)))
-    seen = F.array_append(common, F.col("n_words") - _total(common))
-    expected = F.array_append(reference["word_shares"], F.greatest(1 - _total(reference["word_shares"]), F.lit(0.0)))
-    return F.struct(
-        jensen_shannon(F.col("classes"), F.col("n_chars"), reference["character_shares"]).alias("characters"),
-        jensen_shannon(seen, F.col("n_words"), expected).alias("words"),
-        reference["lang"].alias("lang"),
+def _nearest(texts: DataFrame, measured: DataFrame, references: DataFrame) -> DataFrame:
+    """Per ``digest`` of a text with a common word, the distances to its ``nearest`` reference."""
+    admitted = references.where("is_admitted")
+    places = range(admitted.agg(F.max(F.size("words"))).first()[0] or 1)
+    common = admitted.select("lang", F.posexplode("words").alias("place", "word"))
+    uses = (
+        texts.select("digest", F.explode_outer(words_of(F.col("text"))).alias("word"))
+        .join(broadcast_if_small(common, MAX_BROADCAST_ROWS), "word")
+        .groupBy("digest", "lang")
+        .agg(F.array(*(F.count_if(F.col("place") == place) for place in places)).alias("uses"))
     )
+    sizes = measured.groupBy("digest", "classes", "n_chars").agg(F.sum("n_words").alias("words_of_copies"))
+    expected = broadcast_if_small(admitted.select("lang", "character_shares", "word_shares"), MAX_BROADCAST_ROWS)
+    in_words = word_distance(F.transform("uses", lambda count: count / F.col("words_of_copies")), F.col("word_shares"))
+    distances = _distances(_character_distance(F.col("character_shares")), in_words, F.col("lang"))
+    candidates = uses.join(sizes, "digest").join(expected, "lang").select("digest", distances.alias("to"))
+    return candidates.groupBy("digest").agg(F.expr("min_by(to, (to.characters + to.words, to.lang)) AS nearest"))

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import divergence, html_extraction, licences, mixing, near_dedup, packing, quality, top_k, toxicity
+from ledgerloom.llm.language_references import fit_language_references
 from ledgerloom.llm.line_dedup import LineIndex
+from ledgerloom.sources.tables import spread
 
 MIX = mixing.Recipe(weights=(5, 2, 1), budget=1.5, max_epochs=2)
 # The embeddings whose id is a multiple of this are the queries of the search.
@@ -16,6 +18,11 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents for work that costs far more than reading them, on all cores even if they are one small file."""
+    return spread(read_corpus_table(spark, folder, "documents"))
+
+
 def is_held_out() -> Column:
     """A fixed quarter of the documents, whose labels are kept back to measure accuracy."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
@@ -24,7 +31,7 @@ def is_held_out() -> Column:
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """The model that the folder's documents give, with the labels that are not held out."""
     labels = read_corpus_table(spark, folder, "labels").where(~is_held_out())
-    return toxicity.fit_toxicity_model(read_corpus_table(spark, folder, "documents"), labels)
+    return toxicity.fit_toxicity_model(_documents(spark, folder), labels)
 
 
 def checksummed_pieces(docs: DataFrame) -> DataFrame:
@@ -35,12 +42,12 @@ def checksummed_pieces(docs: DataFrame) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one that stays."""
-    return near_dedup.near_duplicate_groups(read_corpus_table(spark, folder, "documents"))
+    return near_dedup.near_duplicate_groups(_documents(spark, folder))
 
 
 def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The known licence texts and notices in each document."""
-    return licences.scan_licences(read_corpus_table(spark, folder, "documents"))
+    return licences.scan_licences(_documents(spark, folder))
 
 
 def packing_plan(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +57,7 @@ def packing_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity score, and whether its label was held out of training."""
-    scores = toxicity.score_toxicity(read_corpus_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    scores = toxicity.score_toxicity(_documents(spark, folder), toxicity_model(spark, folder))
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "cues")
 
 
@@ -64,8 +71,8 @@ def frequent_line_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality measures and verdict, against language references fitted on the corpus itself."""
-    docs = read_corpus_table(spark, folder, "documents")
-    return quality.judge_quality(docs, quality.fit_language_references(docs))
+    docs = _documents(spark, folder)
+    return quality.judge_quality(docs, fit_language_references(docs))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +89,7 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
     """How far each source lies from the others of its language, and the terms that it overuses most."""
-    return divergence.audit_sources(read_corpus_table(spark, folder, "documents"))
+    return divergence.audit_sources(_documents(spark, folder))
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

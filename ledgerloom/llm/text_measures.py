@@ -4,8 +4,6 @@ Each step adds columns to rows that have a non-null ``text``. An array that is u
 its own, because Spark would otherwise compute it again for every use.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +18,12 @@ CHARACTER_CLASSES = {
     "digits": r"\p{N}",
 }
 N_CLASSES = len(CHARACTER_CLASSES) + 2
+SMALL_LETTERS = 1
 SYMBOLS = "#*$%&|<>"
 # A power of two, because windows are built by doubling.
 REPEAT_WINDOW = 8
+# A window's start takes the place of so many last bits of its hash.
+_START_BITS = 31
 
 
 def words_of(text: Column) -> Column:
@@ -62,44 +63,41 @@ def with_measures(texts: DataFrame) -> DataFrame:
     return _with_repeat_words(texts.withColumns({name: value.cast("long") for name, value in measures.items()}))
 
 
-def with_word_counts(texts: DataFrame, is_wanted: Callable[[Column], Column]) -> DataFrame:
-    """Add the map ``word_counts`` for the wanted ones among ``words``, as the run lengths of their sorted uses."""
-
-    def end_of_run(word: Column, at: Column) -> Column:
-        return F.when(~word.eqNullSafe(F.get("uses", at + 1)), at)
+def _with_plain_blanks(text: Column) -> Column:
+    return F.regexp_replace(text, r"[\x09-\x0D]", " ")
 
-    def run(end: Column, at: Column) -> Column:
-        return F.struct(F.get("uses", end), end - F.coalesce(F.get("ends", at - 1), F.lit(-1)))
 
-    return (
-        texts.withColumn("uses", F.sort_array(F.filter("words", is_wanted)))
-        .withColumn("ends", F.array_compact(F.transform("uses", end_of_run)))
-        .withColumn("word_counts", F.map_from_entries(F.transform("ends", run)))
-    )
+def _with_colliding_starts(texts: DataFrame) -> DataFrame:
+    """Add ``colliding``: the starts of the windows of ``words`` whose hash another one has too, or null if none has.
 
+    A window's hash is put together from those of its two halves. Most texts have no two that agree, and skip the sort.
+    """
+    texts, width = texts.withColumn("hashes", F.transform("words", lambda word: F.crc32(word))), 1
+    while width < REPEAT_WINDOW:
+        count = f"greatest(size(hashes) - {width}, 0)"
+        halves = f"slice(hashes, 1, {count}), slice(hashes, {width + 1}, {count})"
+        texts = texts.withColumn("hashes", F.expr(f"zip_with({halves}, (one, other) -> one + (other << {4 * width}))"))
+        width *= 2
 
-def _with_plain_blanks(text: Column) -> Column:
-    return F.regexp_replace(text, r"[\x09-\x0D]", " ")
+    def placed(window: Column, start: Column) -> Column:
+        return F.shiftleft(window.bitwiseXOR(F.shiftright(window, _START_BITS)), _START_BITS) + start
 
+    def has_twin(own: Column, at: Column) -> Column:
+        neighbours = (F.shiftright(F.get("hashes", at + step), _START_BITS) for step in (-1, 1))
+        return F.shiftright(own, _START_BITS).isin(*neighbours)
 
-def _with_windows(texts: DataFrame, words: Column, join: Callable[[Column, Column], Column]) -> DataFrame:
-    """Add ``windows``: every ``REPEAT_WINDOW`` neighbours among ``words``, joined two halves at a time."""
-    texts, width = texts.withColumn("windows", words), 1
-    while width < REPEAT_WINDOW:
-        count = F.greatest(F.size("windows") - width, F.lit(0))
-        halves = (F.slice("windows", first, count) for first in (1, width + 1))
-        texts, width = texts.withColumn("windows", F.zip_with(*halves, join)), 2 * width
-    return texts
+    some_agree = F.size(F.array_distinct("hashes")) < F.size("hashes")
+    texts = texts.withColumn("hashes", F.when(some_agree, F.sort_array(F.transform("hashes", placed))))
+    start_of = F.transform(F.filter("hashes", has_twin), lambda own: own.bitwiseAND((1 << _START_BITS) - 1).cast("int"))
+    return texts.withColumn("colliding", start_of)
 
 
 def _with_repeat_words(texts: DataFrame) -> DataFrame:
-    """Sort each text's windows, so that equal ones are neighbours, and count the words that those cover.
-
-    Most texts have no two windows with the same hash, and skip the sort.
-    """
+    """Spell out and sort the colliding windows, so that equal ones are neighbours, and count the words they cover."""
 
-    def placed(window: Column, start: Column) -> Column:
-        return F.struct(window.alias("words"), start.alias("start"))
+    def spelled(start: Column) -> Column:
+        words = (F.get("words", start + step) for step in range(REPEAT_WINDOW))
+        return F.struct(F.concat_ws(" ", *words).alias("words"), start.alias("start"))
 
     def has_twin(own: Column, at: Column) -> Column:
         return own["words"].isin(F.get("windows", at - 1)["words"], F.get("windows", at + 1)["words"])
@@ -107,12 +105,10 @@ def _with_repeat_words(texts: DataFrame) -> DataFrame:
     def newly_covered(start: Column, at: Column) -> Column:
         return F.least(start - F.get("repeated", at - 1), F.lit(REPEAT_WINDOW))
 
-    hashed = _with_windows(texts, F.col("words"), lambda first, second: F.xxhash64(first, second))
-    suspect_words = F.when(F.size(F.array_distinct("windows")) < F.size("windows"), F.col("words"))
     covered = F.aggregate(F.transform("repeated", newly_covered), F.lit(0), lambda so_far, words: so_far + words)
     return (
-        _with_windows(hashed, suspect_words, lambda first, second: F.concat_ws(" ", first, second))
-        .withColumn("windows", F.sort_array(F.transform("windows", placed)))
+        _with_colliding_starts(texts)
+        .withColumn("windows", F.sort_array(F.transform("colliding", spelled)))
         .withColumn("repeated", F.sort_array(F.filter("windows", has_twin)["start"]))
         .withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long"))
     )

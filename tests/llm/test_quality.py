@@ -1,22 +1,33 @@
-"""Quality measures against plain Python, and verdicts on prose and on deliberately made-up junk."""
+"""Quality measures and verdicts against plain Python, on prose and on deliberately made-up junk."""
 
 import math
 import random
+import statistics
 from collections import Counter
+from itertools import zip_longest
 
+import pyarrow.parquet as pq
 import pytest
+import regex
 
-from ledgerloom.llm.quality import fit_language_references, judge_quality
+from ledgerloom.llm import queries
+from ledgerloom.llm.language_references import fit_language_references
+from ledgerloom.llm.quality import judge_quality
+from ledgerloom.llm.text_measures import CHARACTER_CLASSES
 from tests.llm.corpus import COMMON_WORDS, documents, invented_word, prose, words
 from tests.support import assert_same_rows, physical_plan, records, tuples
 
 
 @pytest.fixture(scope="module")
-def references(spark):
+def two_languages():
     rng = random.Random(13)
     rows = [(n, prose(rng, 300, lang), lang) for n, lang in enumerate(["en", "de"] * 20)]
-    rows += [(99, "слово " * 30, "ru"), (100, None, None)]
-    return fit_language_references(documents(spark, rows), common_words=10)
+    return rows + [(99, "слово " * 30, "ru"), (100, None, None)]
+
+
+@pytest.fixture(scope="module")
+def references(spark, two_languages):
+    return fit_language_references(documents(spark, two_languages), common_words=10)
 
 
 def measures(doc_id, text):
@@ -35,44 +46,117 @@ def measures(doc_id, text):
     }
 
 
+def class_shares(text):
+    patterns, counts = [r"[ \t-\r]", *(f"[{members}]" for members in CHARACTER_CLASSES.values()), "(?s)."], Counter()
+    for character, count in Counter(text).items():
+        counts[next(pattern for pattern in patterns if regex.match(pattern, character))] += count
+    return [counts[pattern] / len(text) for pattern in patterns]
+
+
+def distance(one, other):
+    pairs = list(zip_longest(one, other, fillvalue=0))
+    divergence = sum(share * math.log2(2 * share / sum(pair)) / 2 for pair in pairs for share in pair if share)
+    return math.sqrt(max(divergence, 0))
+
+
+def verdict(doc_id, text, lang, references):
+    base, parts = measures(doc_id, text), Counter(words(text))
+    n_chars, n_words = len(text or ""), base["n_words"]
+
+    def to(reference):
+        seen = [parts[word] / n_words for word in reference["words"] or []]
+        in_words = distance(*([max(1 - sum(shares), 0), *shares] for shares in (seen, reference["word_shares"])))
+        return distance(class_shares(text or " "), reference["character_shares"]), in_words, reference["lang"]
+
+    def fits(characters, in_words, named):
+        usual_words = n_words < 50 or in_words is None or in_words <= 0.25 + 1.5 / math.sqrt(n_words)
+        limit = 0.15 if named or lang in references else 0.25
+        return usual_words and (n_chars < 100 or characters <= limit + 1.5 / math.sqrt(n_chars))
+
+    met = [to(each) for each in references.values() if each["is_admitted"] and parts.keys() & each["words"]]
+    nearest = min(met, key=lambda found: (found[0] + found[1], found[2]), default=None)
+    if not nearest or (lang not in references and not fits(*nearest)):
+        characters, in_words, _ = to(references[None])
+        nearest = characters, in_words if lang in references else None, None
+    return base | {
+        "kept": not base["base_failed"] and fits(*nearest),
+        "character_distance": nearest[0] if n_chars >= 100 else None,
+        "word_distance": nearest[1] if n_words >= 50 else None,
+        "nearest_lang": nearest[2],
+    }
+
+
+def junk(rng):
+    listed = [invented_word(rng) for _ in range(900)]
+    marked_up = [prose(rng, 200).upper(), prose(rng, 200).replace(" ", "### "), " | ".join(listed)]
+    return [*marked_up, " ".join(listed), " ".join(map(str, range(200))), "too short"]
+
+
 def test_base_measures(spark, references):
     rng = random.Random(14)
     rows = [(n, "".join(rng.choices(["a ", "a ", "a ", "b\n", "\n", "😀<\t", "\xa0 "], k=n * 3))) for n in range(60)]
     rows += [(60, None), (None, "x " * 8), (61, "x " * 9), (61, "x " * 9), (62, prose(rng, 40_000) * 2)]
+    # The last words of the two windows differ, but have the same CRC-32.
+    rows.append((63, "a b c d e f g plumless a b c d e f g buckeroo"))
     expected = [measures(*row) for row in rows]
     assert_same_rows(judge_quality(documents(spark, rows), references).select(*expected[0]), expected)
 
 
+def test_references_equal_plain_counting(references, two_languages):
+    found = {row["lang"]: row for row in records(references)}
+    assert found.keys() == {"en", "de", None} and set(COMMON_WORDS["en"][:5]) <= set(found["en"]["words"])
+    for lang, reference in found.items():
+        texts = [text for _, text, label in two_languages if text and lang in (label, None)]
+        thousandths = [[math.floor(1000 * share + 0.5) for share in class_shares(text)] for text in texts]
+        medians = list(map(statistics.median, zip(*thousandths)))
+        assert reference["character_shares"] == pytest.approx([median / sum(medians) for median in medians])
+        counts = Counter(words(" ".join(texts)))
+        common = sorted(filter(str.isalpha, counts), key=lambda word: (-counts[word], word))[:10]
+        shares = [counts[word] / counts.total() for word in common]
+        assert lang is None or (reference["words"], reference["word_shares"]) == (common, pytest.approx(shares))
+
+
 def test_prose_is_kept_and_junk_is_not(spark, references):
     rng = random.Random(15)
     clean = [(prose(rng, n), "en") for n in (20, 60, 5000)]
-    clean += [(prose(rng, 900, "de"), lang) for lang in ("de", "en", None)]
+    clean += [(prose(rng, 900, "de"), lang) for lang in ("de", "en", None)] * 2
     clean.append((" ".join(f"слово{invented_word(rng)}" for _ in range(900)), "ru"))
-    listed = [invented_word(rng) for _ in range(900)]
-    junk = [prose(rng, 200).upper(), prose(rng, 200).replace(" ", "### "), " | ".join(listed), " ".join(listed)]
-    junk += [" ".join(map(str, range(200))), "too short"]
-    rows = [(n, *row) for n, row in enumerate([*clean, *((text, "en") for text in junk)])]
+    labelled = [*clean, *((text, "en") for text in junk(rng)), *((text, "xx") for text in junk(rng)[:3])]
+    rows = [(n, *row) for n, row in enumerate(labelled)]
+    known = {row["lang"]: row for row in records(references)}
     verdicts = judge_quality(documents(spark, rows), references)
     assert tuples(verdicts.where("kept"), "doc_id") == [(n,) for n in range(len(clean))]
-    plan = physical_plan(verdicts)
-    assert "Python" not in plan and "hashpartitioning" not in plan
+    assert_same_rows(verdicts, [verdict(*row, known) for row in rows], tolerance=1e-7)
+    assert not regex.search("Python|Arrow|NestedLoop", physical_plan(verdicts))
 
 
-def test_a_small_language_is_judged_by_its_own_reference(spark, references):
-    german = prose(random.Random(27), 900, "de")
-    docs = documents(spark, [(1, german, "de"), (2, german.upper(), "de"), (3, german, "en")])
-    verdicts = judge_quality(docs, references, main_languages=0)
-    assert tuples(verdicts, "doc_id", "nearest_lang", "kept") == [(1, "de", True), (2, "de", False), (3, "en", False)]
+def test_added_junk_turns_no_rejection_into_a_keep(spark, two_languages):
+    rng = random.Random(28)
 
+    def kinds():
+        return [*junk(rng)[:3], " ".join(invented_word(rng) + invented_word(rng) + "x" for _ in range(900))]
+
+    added = [(text, lang) for lang in (None, "xx", "en") for _ in range(12) for text in kinds()]
+    added += [(text, f"only-{number}") for number, text in enumerate(kinds())]
+    docs = documents(spark, two_languages + [(1000 + n, *row) for n, row in enumerate(added)])
+    verdicts = judge_quality(docs, fit_language_references(docs))
+    assert tuples(verdicts.where("kept"), "doc_id") == [(n,) for n in range(40)]
 
-def test_the_word_distance_is_jensen_shannon(spark, references):
-    text, english = prose(random.Random(16), 200), references.where("lang = 'en'").first()
-    assert references.count() == 2 and set(COMMON_WORDS["en"][:5]) <= set(english.words)
-    seen, expected = [words(text).count(word) / 200 for word in english.words], english.word_shares
-    pairs = list(zip([*seen, 1 - sum(seen)], [*expected, 1 - sum(expected)]))
-    divergence = sum(share * math.log2(2 * share / sum(pair)) / 2 for pair in pairs for share in pair if share)
-    (found,) = records(judge_quality(documents(spark, [(1, text)]), references))
-    assert (found["nearest_lang"], found["word_distance"]) == ("en", pytest.approx(math.sqrt(divergence)))
+
+def test_a_text_meets_every_reference_whatever_its_label_and_ties_go_to_the_first_name(spark):
+    rng, letters = random.Random(27), "abcdefghijklmnopqrstuvwxyz"
+
+    def written(number):
+        return prose(rng, 900).translate(str.maketrans(letters, letters[number:] + letters[:number]))
+
+    rows = [(0, written(number), f"lang{number:02}") for number in range(12) for _ in range(14 - number)]
+    rows += [(0, text, "twin") for _, text, lang in rows if lang == "lang11"]
+    rows.append((0, " ".join(invented_word(rng) * 9 for _ in range(900)), "unspaced"))
+    text = written(11)
+    asked = [(1, text, None), (2, text, "lang00"), (3, text, "twin"), (4, text.upper(), "lang11"), (5, *rows[-1][1:])]
+    references = fit_language_references(documents(spark, rows), trusted=["unspaced"])
+    found = tuples(judge_quality(documents(spark, asked), references), "doc_id", "nearest_lang", "kept")
+    assert found == [*((n, "lang11", True) for n in (1, 2, 3)), (4, None, False), (5, "unspaced", True)]
 
 
 def test_without_references_the_base_rules_decide(spark):
@@ -80,3 +164,8 @@ def test_without_references_the_base_rules_decide(spark):
     assert none.count() == judge_quality(documents(spark, []), none).count() == 0
     shouting = documents(spark, [(1, prose(random.Random(17), 200).upper())])
     assert tuples(judge_quality(shouting, none), "kept") == [(True,)]
+
+
+def test_the_query_measures_every_document(spark, corpus):
+    expected = [measures(row["doc_id"], row["text"]) for row in records(pq.read_table(f"{corpus}/documents.parquet"))]
+    assert_same_rows(queries.quality_verdicts(spark, corpus).select(*expected[0]), expected)
