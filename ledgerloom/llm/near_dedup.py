@@ -11,7 +11,7 @@
 
 Words are runs between ASCII white space, with A-Z in lower case. Shingles are compared by 64-bit hashes. A null
 text, or one without words, has no shingles and is linked with nothing; so is a row without ``doc_id``. Rows that
-share a ``doc_id`` are versions of one document, which is linked wherever one of them is.
+share a ``doc_id`` are judged each by its own text. Other columns are not read, and an empty table gives no rows.
 """
 
 from collections.abc import Iterator
@@ -33,7 +33,7 @@ BLOCK_SHINGLES = 1 << 19
 # A document weighs so much more than its shingles, which also bounds the number of documents in a block.
 _DOCUMENT_WEIGHT = 64
 _VERSION = ["doc_id", "text_hash"]
-_MEMBER = [*_VERSION, "n_shingles"]
+_MEMBER = ["set_no", "n_shingles"]
 
 
 def near_duplicate_groups(
@@ -44,28 +44,45 @@ def near_duplicate_groups(
     A row without ``doc_id`` has no ``component_id`` and is kept. ``block_shingles`` bounds the work of one
     comparison and does not change the result.
     """
-    sketches = _sketches(docs, likeness)
-    roots = _roots(docs, sketches, likeness, block_shingles)
-    return sketches.join(roots, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"), F.isnull("root").alias("kept")
-    )
+    component_id = F.coalesce("first.doc_id", "doc_id")
+    rows = _with_first_of_group(docs, likeness, block_shingles).withColumn("component_id", component_id)
+    return rows.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
 
 
 def drop_near_duplicates(
     docs: DataFrame, likeness: Likeness = Likeness(), block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
-    """``docs`` with all its columns and, of each group, one row: that with the smallest ``doc_id``, then text."""
-    sketches = _sketches(docs, likeness)
-    losers = _roots(docs, sketches, likeness, block_shingles).select(F.col("node").alias("doc_id"))
-    repeated = sketches.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    unsettled = staged(losers.union(repeated), "unsettled-ids")
-    settled = docs.join(unsettled, docs["doc_id"] == unsettled["doc_id"], "left_anti")
-    tied = staged(repeated.join(losers, "doc_id", "left_anti"), "tied-ids")
-    if tied.isEmpty():
+    """``docs`` with all its columns and one row of each group: that with the smallest ``doc_id``, ties by a hash."""
+    linked = _with_first_of_group(docs, likeness, block_shingles).where("first IS NOT NULL")
+    versions = linked.groupBy(F.struct(*_VERSION).alias("version"), "first").count()
+    unsettled = staged(versions.where("version != first OR count > 1"), "unsettled-versions")
+
+    def among(listed: DataFrame, how: str) -> DataFrame:
+        version = listed["version"]
+        is_listed = (docs["doc_id"] == version["doc_id"]) & (F.xxhash64(docs["text"]) == version["text_hash"])
+        return docs.join(listed.select(version), is_listed, how)
+
+    settled, repeated = among(unsettled, "left_anti"), unsettled.where("version = first")
+    if repeated.isEmpty():
         return settled
     row = free_name(docs, "row")
-    versions = docs.join(tied, docs["doc_id"] == tied["doc_id"], "left_semi").withColumn(row, F.struct("*"))
-    return settled.union(versions.groupBy("doc_id").agg(F.min_by(row, F.struct("text")).alias(row)).select(f"{row}.*"))
+    copies = among(repeated, "left_semi").withColumn(row, F.struct("*")).groupBy("doc_id", F.xxhash64("text"))
+    return settled.union(copies.agg(F.first(row).alias(row)).select(f"{row}.*"))
+
+
+def _with_first_of_group(docs: DataFrame, likeness: Likeness, block_shingles: int) -> DataFrame:
+    """Per row, its version and ``n_shingles`` and, if it can be linked, the ``first`` version in its group."""
+    sketches, is_linkable = _sketches(docs, likeness), F.expr("n_shingles > 0 AND doc_id IS NOT NULL")
+    first = F.min(F.struct(*_VERSION, "n_shingles", "buckets")).alias("first")
+    distinct = sketches.where(is_linkable).groupBy("set_digest").agg(first).select("set_digest", "first.*")
+    sets = compacted(distinct.withColumn("set_no", F.monotonically_increasing_id()))
+
+    roots = _roots(docs, sets, likeness, block_shingles)
+    grouped = sets.join(roots.toDF("set_no", "root"), "set_no", "left").withColumn("root", F.coalesce("root", "set_no"))
+    firsts = grouped.groupBy("root").agg(F.min(F.struct(*_VERSION)).alias("first"))
+    by_set = lookup(grouped.select("set_digest", "root"), firsts, ["root"], "inner")
+    rows = lookup(sketches.drop("buckets"), by_set, ["set_digest"])
+    return rows.select(*_VERSION, "n_shingles", F.when(is_linkable, F.col("first")).alias("first"))
 
 
 def _versions(docs: DataFrame) -> DataFrame:
@@ -96,21 +113,15 @@ def _sketches(docs: DataFrame, likeness: Likeness) -> DataFrame:
     return staged(_versions(docs).mapInArrow(sketch, schema), "sketches")
 
 
-def _roots(docs: DataFrame, sketches: DataFrame, likeness: Likeness, block_shingles: int) -> DataFrame:
-    """Each document that is not the first of its group, as ``node``, with that first as ``root``."""
-    linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    first = F.min(F.struct(*_MEMBER, "buckets")).alias("first")
-    classes = compacted(linkable.groupBy("set_digest").agg(first).select("set_digest", "first.*"))
-    leaders = classes.select("set_digest", F.col("doc_id").alias("root"))
-    same_set = lookup(linkable.select("doc_id", "set_digest"), leaders, ["set_digest"]).select("doc_id", "root")
-
-    cells = _cells(classes.select(*_MEMBER, F.explode("buckets").alias("bucket")))
+def _roots(docs: DataFrame, sets: DataFrame, likeness: Likeness, block_shingles: int) -> DataFrame:
+    """The ``set_no`` of each shingle set that is not the lowest of its group, as ``node``, with that as ``root``."""
+    cells = _cells(sets.select(*_MEMBER, F.explode("buckets").alias("bucket")))
     placed = compacted(_with_block_counts(cells, ["cell"], block_shingles))
-    texts = materialize(_texts_of(placed, docs))
-    is_centre = F.col("doc_id") == F.col("cell")
+    texts = materialize(_texts_of(sets.join(placed, "set_no", "left_semi"), docs))
+    is_centre = F.col("set_no") == F.col("cell")
     blocks = F.when(is_centre, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_own_block()))
-    tiles = placed.select(*_VERSION, "cell", F.explode(blocks).alias("tile"), F.col("doc_id").alias("label"))
-    roots = components(same_set.union(_compare(tiles.withColumn("leads", is_centre), texts, likeness)))
+    tiles = placed.select("set_no", "cell", F.explode(blocks).alias("tile"), F.col("set_no").alias("label"))
+    roots = components(_compare(tiles.withColumn("leads", is_centre), texts, likeness))
 
     split = placed.where("blocks > 1")
     if split.isEmpty():
@@ -125,14 +136,14 @@ def _roots(docs: DataFrame, sketches: DataFrame, likeness: Likeness, block_shing
 
 
 def _cells(memberships: DataFrame) -> DataFrame:
-    """Merge the buckets that have company by their most popular member, whose ``doc_id`` names the ``cell``."""
+    """Merge the buckets that have company by their most popular member, whose ``set_no`` names the ``cell``."""
     sizes = memberships.groupBy("bucket").count().where("count > 1")
     accompanied = compacted(
         lookup(memberships, sizes, ["bucket"], "inner")
         .groupBy(*_MEMBER)
         .agg(F.sum("count").alias("popularity"), F.collect_list("bucket").alias("buckets"))
     ).select(*_MEMBER, "popularity", F.explode("buckets").alias("bucket"))
-    elected = accompanied.groupBy("bucket").agg(F.max(F.struct("popularity", "doc_id"))["doc_id"].alias("cell"))
+    elected = accompanied.groupBy("bucket").agg(F.max(F.struct("popularity", "set_no"))["set_no"].alias("cell"))
     return compacted(lookup(accompanied, elected, ["bucket"], "inner").select("cell", *_MEMBER).distinct())
 
 
@@ -143,17 +154,17 @@ def _with_block_counts(members: DataFrame, key: list[str], block_shingles: int)
 
 
 def _own_block() -> Column:
-    return F.pmod(F.xxhash64(*_VERSION), F.col("blocks"))
+    return F.pmod(F.xxhash64("set_no"), F.col("blocks"))
 
 
 def _texts_of(members: DataFrame, docs: DataFrame) -> DataFrame:
-    wanted = _versions(docs).join(members.select(*_VERSION), _VERSION, "left_semi")
-    return wanted.dropDuplicates(_VERSION)
+    wanted = _versions(docs).join(members.select("set_no", *_VERSION), _VERSION)
+    return wanted.select("set_no", "text").dropDuplicates(["set_no"])
 
 
 def _labelled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = members.join(roots, F.col("doc_id") == F.col("node"), "left")
-    return compacted(joined.select("cell", *_MEMBER, F.coalesce("root", "doc_id").alias("label")))
+    joined = members.join(roots, F.col("set_no") == F.col("node"), "left")
+    return compacted(joined.select("cell", *_MEMBER, F.coalesce("root", "set_no").alias("label")))
 
 
 def _compare(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -166,7 +177,7 @@ def _compare(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFram
         merged = link_sets(sets, labels, likeness.percent)
         return pa.table({"node": labels[merged != labels], "root": merged[merged != labels]})
 
-    filled = tiles.join(texts, _VERSION).select("cell", "tile", "label", "leads", "text")
+    filled = tiles.join(texts, "set_no").select("cell", "tile", "label", "leads", "text")
     return filled.groupBy("cell", "tile").applyInArrow(link_tile, "node long, root long")
 
 
@@ -184,9 +195,9 @@ def _contested_shingles(members: DataFrame, texts: DataFrame, likeness: Likeness
         return pa.array([shingles.view(np.int64) for shingles in sets], pa.list_(pa.int64()))
 
     undecided = lookup(members, _mixed(members, "cell"), ["cell"], "inner").drop("cell").distinct()
-    sets = materialize(undecided.join(texts, _VERSION).withColumn("shingles", shingles_of("text")).drop("text"))
+    sets = materialize(undecided.join(texts, "set_no").withColumn("shingles", shingles_of("text")).drop("text"))
     entries = sets.select(*_MEMBER, "label", F.explode("shingles").alias("shingle"))
-    by_rarity = Window.partitionBy(*_VERSION).orderBy("count", "shingle")
+    by_rarity = Window.partitionBy("set_no").orderBy("count", "shingle")
     size, behind, percent = F.col("n_shingles"), F.col("behind"), likeness.percent
     prefixes = compacted(
         lookup(entries, entries.groupBy("shingle").count(), ["shingle"], "inner")

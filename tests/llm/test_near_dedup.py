@@ -19,14 +19,15 @@ def by_all_pairs(rows):
     for _, text in rows:
         parts = words(ascii_lower(text or ""))
         sets.append({tuple(parts[first : first + 5]) for first in range(max(len(parts) - 4, 1))} if parts else set())
-    group = {doc_id: doc_id for doc_id, _ in rows}
-    for ((one, _), first), ((other, _), second) in combinations(zip(rows, sets), 2):
-        if first and None not in (one, other) and 100 * len(first & second) >= 75 * len(first | second):
-            low, high = sorted((group[one], group[other]))
-            group = {doc_id: low if label == high else label for doc_id, label in group.items()}
+    ids, groups = [doc_id for doc_id, _ in rows], [{number} for number in range(len(rows))]
+    for (one, first), (other, second) in combinations(enumerate(sets), 2):
+        if first and None not in (ids[one], ids[other]) and 100 * len(first & second) >= 75 * len(first | second):
+            merged = groups[one] | groups[other]
+            groups = [merged if number in merged else group for number, group in enumerate(groups)]
+    lowest = [min(ids[number] for number in group) for group in groups]
     return [
-        {"doc_id": doc_id, "n_shingles": len(own), "component_id": group[doc_id], "kept": group[doc_id] == doc_id}
-        for (doc_id, _), own in zip(rows, sets)
+        {"doc_id": doc_id, "n_shingles": len(own), "component_id": first, "kept": first == doc_id}
+        for doc_id, own, first in zip(ids, sets, lowest)
     ]
 
 
@@ -47,7 +48,13 @@ def test_odd_rows_and_pairs_on_the_threshold(spark):
     assert_same_rows(near_duplicate_groups(docs), by_all_pairs(rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id or 0 for row in kept.collect()) == [-13, 0, 1, 2, 3, 4, 6, 7, 8, 10, 11, 14]
+    assert sorted(row.doc_id or 0 for row in kept.collect()) == [-13, 0, 1, 2, 3, 4, 6, 7, 8, 10, 11, 14, 15]
+
+
+def test_unrelated_texts_with_one_id_both_stay_and_link_nothing(spark):
+    rows = [(1, numbered(0, 50)), (1, numbered(0, 51)), (1, "quite another text"), (2, "second"), (2, "third")]
+    kept = tuples(drop_near_duplicates(documents(spark, [*rows, (3, "third")])), "doc_id", "text")
+    assert [(doc_id, text[:5]) for doc_id, text in kept] == [(1, "quite"), (1, "w0 w1"), (2, "secon"), (2, "third")]
 
 
 def test_no_link_is_lost_when_groups_are_cut_into_blocks(spark, many_partitions):
