@@ -179,3 +179,23 @@ def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
         return pa.array(cut, pa.list_(pa.string()))
 
     return F.array_join(F.transform(cut_spans(formatted, loss_spans), unescape), "")
+
+
+def read_back_digests(examples: DataFrame) -> DataFrame:
+    """Read formatted conversations back, and digest their turns and the text under their loss masks.
+
+    ``turns_sha256`` is of each turn's role and text, each followed by a line feed. Comparing both digests with those of
+    the input proves that formatting lost nothing.
+    """
+    formatted, spans = F.col("formatted"), F.col("loss_spans")
+    read = examples.withColumns({"turns": read_turns(formatted), "loss": read_loss_text(formatted, spans)})
+    listed = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(listed, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        "n_tokens",
+    )

@@ -78,7 +78,10 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with the column ``fingerprint`` added or replaced. There is no shuffle."""
+    """``docs`` with the column ``fingerprint`` added or replaced. There is no shuffle.
+
+    A repeated row gives a repeated result, and an empty table none.
+    """
     return docs.withColumn("fingerprint", fingerprint(F.col("text")))
 
 

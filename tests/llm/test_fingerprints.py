@@ -1,10 +1,12 @@
 """Piecewise hashes change where their text changes, and nowhere else."""
 
 import random
+import string
 
 import pytest
 
 from ledgerloom.llm.fingerprints import compare_revisions, fingerprint_documents, likeness, piecewise_hash
+from ledgerloom.llm.neighbours import with_next_document
 from tests.llm.corpus import documents, prose, table, with_clashing_columns
 from tests.support import tuples
 
@@ -45,3 +47,59 @@ def test_only_signatures_of_the_same_block_size_are_compared(spark):
 
 def test_an_empty_table_has_no_fingerprints(spark):
     assert fingerprint_documents(documents(spark, [])).collect() == []
+
+
+def mixed(value):
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value
+
+
+def signature_byte_by_byte(data, block):
+    digits, window, chunk, signature = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/", 0, 0, ""
+    for place, byte in enumerate(data, 1):
+        window = window >> 8 | byte << 48
+        rolling = mixed(2**64 - 1 - window)
+        chunk = (chunk + rolling) % 2**64
+        if rolling < 2**64 // block or place == len(data):
+            chunk, signature = 0, signature + digits[mixed(chunk) >> 58]
+    return signature
+
+
+@pytest.mark.parametrize("n_words", [0, 1, 9, 200, 3000])
+def test_fingerprints_equal_rolling_the_hash_byte_by_byte(n_words):
+    data = prose(random.Random(35), n_words).replace("o", "ö").encode()
+    block, *signatures = piecewise_hash(data).split(":")
+    assert signatures == [signature_byte_by_byte(data, factor * int(block)) for factor in (1, 2)]
+
+
+def test_likeness_is_one_minus_the_plain_edit_distance(spark):
+    def alike(one, other):
+        costs = range(len(other) + 1)
+        for row, letter in enumerate(one, 1):
+            above, costs = costs, [row]
+            for column, other_letter in enumerate(other):
+                costs.append(min(above[column] + (letter != other_letter), above[column + 1] + 1, costs[-1] + 1))
+        return 1 - costs[-1] / max(len(one), len(other))
+
+    rng = random.Random(36)
+    drawn = [["".join(rng.choices("abc", k=rng.randint(1, 30))) for _ in range(4)] for _ in range(50)]
+    rows = [(n, f"6:{fine}:{coarse}", f"6:{other}:{last}") for n, (fine, coarse, other, last) in enumerate(drawn)]
+    pairs = table(spark, rows, "n int, one string, other string")
+    found = [value for _, value in tuples(pairs.select("n", likeness(pairs.one, pairs.other)))]
+    assert found == pytest.approx([max(alike(*parts[::2]), alike(*parts[1::2])) for parts in drawn])
+
+
+ODD_IDS = [None, None, 2**63 - 1, -(2**63), 255, 255, 255, *range(-300, 900, 7)]
+
+
+@pytest.mark.parametrize("ids", [[], [5], [None], ODD_IDS], ids=["no rows", "one row", "no id", "ties and gaps"])
+def test_each_document_meets_the_next_by_descending_id(spark, ids):
+    rows = [(doc_id, f"text {number % 2}" if number else None) for number, doc_id in enumerate(ids)]
+    in_order = sorted(rows, key=lambda row: (row[0] is None, -(row[0] or 0), row[1] or ""))
+    expected = [(*row, *following) for row, following in zip(in_order, in_order[1:] + in_order[:1])]
+    docs = documents(spark, rows).selectExpr("*", "1 AS link", "2 AS visit", "3 AS slice")
+    paired = with_next_document(docs, ["doc_id", "text"])
+    assert paired.columns == [*docs.columns, "next"]
+    found = [(row.doc_id, row.text, *row.next) for row in paired.collect()]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
