@@ -119,7 +119,7 @@ class NGrams:
 
 def family_value(n_members: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     """The value of an n-gram that so many different words of a text of that length have."""
-    return np.log2(1 + (n_members - 1) * np.sqrt(2 * USUAL_WORDS / (n_words + USUAL_WORDS)))
+    return np.log2(1 + (n_members - 1) * 2 * USUAL_WORDS / (n_words + USUAL_WORDS))
 
 
 def _tallied(texts: np.ndarray, features: np.ndarray, words: np.ndarray) -> Entries:
