@@ -132,7 +132,8 @@ def format_conversations(
     placeholders, and ``n_tokens``: the tokens of every turn's text plus those that the attachments expand to.
 
     Every row is a turn, repeated ones too. Turns go by ``turn``, nulls last, and ties by their formatted text. A
-    null role or text is empty, null parts are none, and rows without ``conv_id`` form one conversation.
+    null role or text is empty, null parts are none, and rows without ``conv_id`` form one conversation. Other columns
+    are not read, and an empty table gives no rows.
     """
     order = [F.isnull("turn").alias("unnumbered"), F.col("turn"), F.col("formatted"), F.col("attachments")]
     earlier = Window.partitionBy("conv_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

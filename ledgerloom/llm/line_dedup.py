@@ -6,7 +6,8 @@ Deleting documents lowers the counts and takes lines out of the filters again, s
 
 Texts are split at line feeds; a null or empty text is one empty line. A line's key is the line without ASCII white
 space at its ends and with A-Z in lower case, held as a 128-bit digest. Blank lines are never removed. A document is
-known by its ``doc_id`` (which may be null) and its text, so a repeated row counts once.
+known by its ``doc_id`` (which may be null) and its text, so a repeated row counts once. Other columns, whatever their
+names, pass through, and an empty table gives no rows.
 """
 
 from collections.abc import Iterator

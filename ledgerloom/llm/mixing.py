@@ -42,6 +42,7 @@ def allocate(docs: DataFrame, recipe: Recipe) -> DataFrame:
     A source's taken words miss its target by at most half the document at the cut. A null source is a source like
     any other, and one without words gets no copies. If the caps add up to less than the budget, every source stops
     at its cap. Repeated rows each count, and are taken equally often. Results depend on the seed and the rows only.
+    Other columns are not read, and an empty table gives no rows.
     """
     sized = _sizes(docs, recipe)
     plan = _plan(sized, recipe)

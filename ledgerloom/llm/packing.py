@@ -45,7 +45,7 @@ def split_into_pieces(
     A document is its tokens followed by ``end_id``, so a null or empty text is one piece of length 1. Only a
     document longer than ``capacity`` is cut; its first piece takes the remainder and all others are full.
     ``ids`` holds little-endian unsigned 32-bit integers. Every row counts, whatever its ``doc_id``: a document
-    that is there twice gives its pieces twice.
+    that is there twice gives its pieces twice. Other columns are not read, and an empty table gives no pieces.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer)
 

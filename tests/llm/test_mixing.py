@@ -3,10 +3,11 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.llm.mixing import Recipe, allocate, mix
-from ledgerloom.llm.queries import MIX
+from ledgerloom.llm.queries import MIX, source_mix
 from tests.llm.corpus import documents, words
 from tests.support import assert_same_rows, records, tuples
 
@@ -65,3 +66,20 @@ def test_a_budget_beyond_all_caps_stops_at_the_caps(spark):
 
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert allocate(documents(spark, []), MIX).count() == 0
+
+
+def test_the_query_brings_every_source_near_its_target(spark, corpus):
+    docs = {doc["doc_id"]: doc for doc in records(pq.read_table(f"{corpus}/documents.parquet"))}
+    sizes, taken = Counter(), Counter()
+    for doc in docs.values():
+        sizes[doc["source"]] += len(words(doc["text"]))
+    targets = targets_by_hand(sizes, {source: (5, 2, 1)[n % 3] for n, source in enumerate(sorted(sizes))}, 1.5, 2)
+    rows = records(source_mix(spark, corpus))
+    for row in rows:
+        source = docs[row["doc_id"]]["source"]
+        assert (row["source_size"], row["target"]) == (sizes[source], pytest.approx(targets[source]))
+        taken[source] += row["taken"]
+    assert len(rows) == len(docs) and all(row["taken"] <= 2 * row["size"] for row in rows)
+    for source, target in targets.items():
+        longest = max(len(words(doc["text"])) for doc in docs.values() if doc["source"] == source)
+        assert abs(taken[source] - target) <= longest / 2 + 1

@@ -1,16 +1,19 @@
 """Packing is an exact round trip of the token ids, and no worse than best-fit decreasing."""
 
 import random
+import zlib
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from ledgerloom.llm import queries
 from ledgerloom.llm.genetic import Island, lower_bound
 from ledgerloom.llm.packing import Evolution, pack, sequences, split_into_pieces
 from ledgerloom.llm.tokens import Encoder, default_tokenizer
@@ -78,6 +81,34 @@ def test_the_islands_beat_best_fit_decreasing_and_reruns_agree(spark):
     assert lower_bound(np.array(lengths), 1000) == 20 <= len({row[1] for row in plan}) < best_fit_bins
 
 
+def fewest_bins(lengths, capacity, fills=()):
+    """By trying every bin for every item."""
+    if not lengths:
+        return len(fills)
+    first, *rest = lengths
+    options = {tuple(sorted([*fills[:at], fill + first, *fills[at + 1 :]])) for at, fill in enumerate([*fills, 0])}
+    return min(fewest_bins(rest, capacity, option) for option in options if option[-1] <= capacity)
+
+
+def test_an_island_finds_as_few_bins_as_an_exhaustive_search():
+    rng = random.Random(37)
+    for lengths in [triplets(3), *([rng.randint(200, 600) for _ in range(9)] for _ in range(30))]:
+        island = Island(np.array(lengths), 1000, np.random.default_rng(0))
+        n_bins, _ = island.cost(island.evolve(island.founders(8), 8, 300)[0])
+        assert lower_bound(np.array(lengths), 1000) <= n_bins == fewest_bins(lengths, 1000)
+
+
+def test_the_query_checksums_every_piece_and_leaves_no_gaps(spark, corpus):
+    tokenizer, docs = Tokenizer.from_file(default_tokenizer()), records(pq.read_table(f"{corpus}/documents.parquet"))
+    ids = {doc["doc_id"]: [*tokenizer.encode(doc["text"], add_special_tokens=False).ids, 2] for doc in docs}
+    filled = {}
+    for piece in sorted(records(queries.packing_plan(spark, corpus)), key=lambda piece: piece["offset"]):
+        own = np.array(ids[piece["doc_id"]][piece["start"] :][: piece["length"]], "<u4")
+        assert (piece["ids_crc32"], piece["offset"]) == (zlib.crc32(own), filled.get(piece["sequence_id"], 0))
+        filled[piece["sequence_id"]] = piece["offset"] + len(own)
+    assert max(filled.values()) <= 1024 and sum(filled.values()) == sum(map(len, ids.values()))
+
+
 def test_the_bound_knows_that_large_items_cannot_share():
     assert lower_bound(np.array([6, 6, 6, 5, 5, 5]), 10) == 5
 
