@@ -149,7 +149,8 @@ def publish_market(
     buckets: int | None = None,
 ) -> DataFrame:
     """Store quotes and fair values as named tables, or just --reload one date's quotes, and show the valuation."""
-    tables, bars = market.Market.at(spark, location, quotes, fair_values, buckets), read_table(spark, data, "daily_bars")
+    tables = market.Market.at(spark, location, quotes, fair_values, buckets)
+    bars = read_table(spark, data, "daily_bars")
     if reload:
         tables.reload_quotes(bars, reload)
     else:

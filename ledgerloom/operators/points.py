@@ -96,7 +96,8 @@ class Points:
 
     def differing_flags(self, others: "Points") -> np.ndarray:
         """For each of these points, a row with the number of flags in which it differs from each of the others."""
-        differing, common = np.add.outer(self.n_set, others.n_set, dtype=float), np.intersect1d(self.slots, others.slots)
+        differing = np.add.outer(self.n_set, others.n_set, dtype=float)
+        common = np.intersect1d(self.slots, others.slots)
         for first in range(0, len(common), _FLAGS_AT_A_TIME):
             some = common[first : first + _FLAGS_AT_A_TIME]
             differing -= 2 * self.flags_among(some) @ others.flags_among(some).T

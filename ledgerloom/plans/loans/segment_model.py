@@ -49,11 +49,12 @@ class SegmentModel:
     def save(self, path: str) -> None:
         """Store the model as one table, so that it replaces an earlier one in a single step."""
         classes = self.encoding.flags.classes
+        spark = classes.sparkSession
         ranges = [("range", feature, *extremes) for feature, extremes in self.encoding.ranges.items()]
         means = [("mean", cluster, mean.tolist()) for cluster, mean in self.means.items()]
         parts = (
-            report_frame(classes.sparkSession, ranges, "part string, feature string, low double, high double")
-            .unionByName(report_frame(classes.sparkSession, means, "part string, cluster int, mean array<double>"), True)
+            report_frame(spark, ranges, "part string, feature string, low double, high double")
+            .unionByName(report_frame(spark, means, "part string, cluster int, mean array<double>"), True)
             .unionByName(classes.selectExpr("'class' AS part", "*"), True)
         )
         store(parts, path, "part")

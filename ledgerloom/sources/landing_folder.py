@@ -48,31 +48,41 @@ class LandingFolder:
 
         Until then, every call gives the same number and the same files. Files that land meanwhile wait for the next.
         """
-        taken, marks = VersionedTable(self.spark, self.progress, "run_no"), Folder(self.spark, self.progress)
-        run_no = int(taken.last_batch() or 0)
-        if not run_no or marks.has(f"_finished/{run_no}"):
+        marks, run_no = Folder(self.spark, self.progress), int(self._taken.last_batch() or 0)
+        if marks.has(f"_loaded/{run_no}"):
+            self._retire(run_no)
+        if not run_no or marks.has(f"_loaded/{run_no}"):
             run_no += 1
-            taken.upsert(self._untaken(taken).withColumn("run_no", F.lit(run_no)), batch=str(run_no))
-        # Spark plans any scan from a list of its files, and this one is only as long as one delivery.
-        paths = sorted(row.path for row in taken.read({run_no}).select("path").collect())
-
-        if not marks.has(f"_loaded/{run_no}"):
-            yield Delivery(self.spark, run_no, [re.sub(r"([][{}*?\\])", r"\\\1", path) for path in paths])
-            marks.write_text(f"_loaded/{run_no}", "")
-            self._finish(run_no, paths)
-            return
-        self._finish(run_no, paths)
-        with self.next_delivery() as delivery:
-            yield delivery
-
-    def _untaken(self, taken: VersionedTable) -> DataFrame:
-        """No file is opened. Where finished files are moved away, all that are left are new."""
-        landed = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path).select(_FILE)
-        return landed.join(taken.read(), _FILE, "left_anti") if taken.exists() and not self.archive else landed
-
-    def _finish(self, run_no: int, paths: list[str]) -> None:
-        if self.archive:
+            self._taken.upsert(self._untaken().withColumn("run_no", F.lit(run_no)), batch=str(run_no))
+        paths = _paths(self._taken.read({run_no}))
+        yield Delivery(self.spark, run_no, [re.sub(r"([][{}*?\\])", r"\\\1", path) for path in paths])
+        marks.write_text(f"_loaded/{run_no}", "")
+        self._retire(run_no)
+
+    @property
+    def _taken(self) -> VersionedTable:
+        return VersionedTable(self.spark, self.progress, "run_no")
+
+    def _landed(self) -> DataFrame:
+        """The files that are there now. None of them is opened."""
+        return self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path).select(_FILE)
+
+    def _untaken(self) -> DataFrame:
+        """Where finished files are moved away, all that are left are new."""
+        if self.archive or not self._taken.exists():
+            return self._landed()
+        return self._landed().join(self._taken.read(), _FILE, "left_anti")
+
+    def _retire(self, run_no: int) -> None:
+        """Move the files of a run to the archive, unless they are there already or have been replaced since."""
+        marks = Folder(self.spark, self.progress)
+        if self.archive and not marks.has(f"_archived/{run_no}"):
             archive = Folder(self.spark, f"{self.archive}/run_no={run_no}")
-            for path in paths:
+            for path in _paths(self._landed().join(self._taken.read({run_no}), _FILE, "left_semi")):
                 archive.take_in(quote(path))
-        Folder(self.spark, self.progress).write_text(f"_finished/{run_no}", "")
+            marks.write_text(f"_archived/{run_no}", "")
+
+
+def _paths(files: DataFrame) -> list[str]:
+    """Spark plans any scan from a list of its files, and this one is only as long as one delivery."""
+    return sorted(row.path for row in files.select("path").collect())

@@ -15,6 +15,7 @@ from ledgerloom.functions.dates import utc_day, whole_milliseconds
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.per_key import summarise
 from ledgerloom.plans.chat import commands
+from ledgerloom.session import session_settings
 from ledgerloom.sources.append_log import AppendLog
 from ledgerloom.sources.settings import fixed_setting
 from ledgerloom.sources.versioned_table import VersionedTable, keep_latest
@@ -32,8 +33,8 @@ _BEFORE_ALL_ROWS = -(2**63)
 def watch_timeouts(run: StreamRun, request_source: str, within_seconds: int | None = None) -> DataFrame:
     """Keep ``unanswered``, the commands without a response within the time limit, and return it.
 
-    Each command that still has none when ``run.lateness`` has passed as well is added once to ``alerts``. An output
-    folder keeps the limit it was begun with, by default a minute.
+    A command that has none when a command or response from ``run.lateness`` after its deadline has come is added once
+    to ``alerts``. An output folder keeps the limit it was begun with, by default a minute.
     """
     limit = fixed_setting(run.spark, run.output, "within_seconds", within_seconds, commands.ANSWER_WITHIN_SECONDS)
     events, requests = run.read("bot_events"), run.read("bot_requests", request_source)
@@ -45,7 +46,9 @@ def watch_timeouts(run: StreamRun, request_source: str, within_seconds: int | No
         .unionByName(events.selectExpr("unix_micros(received_at) AS clock"), allowMissingColumns=True)
         .unionByName(_join_verdicts(calls, answers, limit, run.lateness), allowMissingColumns=True)
     )
-    run.process(**{_SINK: each_batch(news, lambda batch, name: _reconcile(run, batch, name))})
+    # The faster stream moves the watermark, or else bots that have stopped answering would never cause an alert.
+    with session_settings(run.spark, {"spark.sql.streaming.multipleWatermarkPolicy": "max"}):
+        run.process(**{_SINK: each_batch(news, lambda batch, name: _reconcile(run, batch, name))})
     return read_unanswered(run.spark, run.output)
 
 

@@ -6,8 +6,10 @@ import pytest
 
 from ledgerloom import cli
 from ledgerloom.catalog import QUERIES
+from ledgerloom.plans.loans.ingest import write_export
 from ledgerloom.plans.statements.daily_load import quarterly_table
-from tests.support import assert_same_rows, defined_rows
+from ledgerloom.sources.versioned_table import VersionedTable
+from tests.support import assert_same_rows, defined_rows, frame, tuples
 
 
 def test_every_query_is_listed_with_what_it_does(capsys):
@@ -22,6 +24,7 @@ def test_options_follow_the_job_s_parameters():
     assert parse("backtest --prices p --output o --indicators epv median_ps".split()).indicators == ["epv", "median_ps"]
     assert parse("backtest-pools --data d --output o --cash 50".split()).cash == 50.0
     assert parse("number-loans --export e --output o --splittable".split()).splittable
+    assert parse("stream-events --job dice --source s --output o --progress p --buckets 64".split()).buckets == 64
     with pytest.raises(SystemExit):
         parse("load-indicators --data d --output o".split())
 
@@ -46,3 +49,22 @@ def test_a_stream(spark, data, tmp_path, capsys):
     shutil.copy(f"{data}/bot_events.parquet", tmp_path / "source")
     cli.main(["stream-events", "--job", "membership", "--files-per-batch", "1", *folders])
     assert "@chatroom" in capsys.readouterr().out
+
+
+def test_pools_under_commissions_from_a_file(spark, data, tmp_path):
+    (tmp_path / "rates.csv").write_text("after,buy_rate,sell_rate,minimum_fee\n,0.01,0.02,1\n2012-01-01,0,0,0\n")
+    options = ["--data", data, "--output", f"{tmp_path}/out", "--commissions", f"{tmp_path}/rates.csv"]
+    cli.main(["backtest-pools", "--report", "positions", *options])
+    positions = VersionedTable(spark, f"{tmp_path}/out").read()
+    rates = positions.selectExpr("buy_date > '2012-01-01'", "buy_rate").distinct()
+    assert tuples(rates) == [(False, 0.01), (True, 0.0)]
+
+
+def test_a_segmentation_is_fitted_once_and_applied_later(spark, tmp_path):
+    for name, amounts in (("known", [1.0, 2.0, 100.0]), ("new", [99.0])):
+        loans = [{"line_no": n, "cust_id": int(amount), "loan_amt": amount} for n, amount in enumerate(amounts)]
+        write_export(frame(spark, "loan_details", loans), f"{tmp_path}/{name}")
+    cli.main(["fit-segments", "--export", f"{tmp_path}/known", "--output", f"{tmp_path}/fit", "--k", "2"])
+    cli.main(f"assign-segments --model {tmp_path}/fit/model --export {tmp_path}/new --output {tmp_path}/use".split())
+    known, new = (VersionedTable(spark, f"{tmp_path}/{name}/segments").read() for name in ("fit", "use"))
+    assert tuples(new, "cluster") == tuples(known.where("cust_id = 100"), "cluster")

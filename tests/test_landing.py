@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom import cli
-from ledgerloom.plans.statements import daily_load, queries
+from ledgerloom.plans.statements import daily_load
 from ledgerloom.plans.statements.audit import commit_audit
 from ledgerloom.plans.statements.landing_load import drain_landing_folder, read_quarters
 from ledgerloom.sources.folders import Folder
@@ -29,7 +29,7 @@ def all_calls(first_id, value, **changes):
     return [reply(first_id + call, call, {"BPS": value}, **changes) for call in (1, 2, 3)]
 
 
-def test_the_audit_equals_comparing_the_table_before_and_after_each_delivery(spark, data, tmp_path):
+def test_the_audit_s_definition_equals_comparing_the_table_before_and_after_each_delivery(spark, data, tmp_path):
     deliveries = defaultdict(dict)
     for row in records(pq.read_table(f"{data}/indicator_vectors.parquet")):
         on_time = min(max((row["fetched_at"].date() - date(2014, 8, 29)).days, 1), 4)
@@ -49,7 +49,7 @@ def test_the_audit_equals_comparing_the_table_before_and_after_each_delivery(spa
             counts = (replies, replies - accepted, inserted, changed - inserted, len(rows), waiting, 39 * changed)
             expected.append((run_no, day, *counts))
         before = {(row["code"], row["report_date"]): row for row in table}
-    assert tuples(queries.landing_folder_daily_load(spark, data)) == sorted(expected)
+    assert tuples(defined_rows("landing_folder_daily_load", data)) == sorted(expected)
 
 
 def test_a_stopped_run_is_finished_first_and_files_that_landed_meanwhile_stay(spark, tmp_path):

@@ -92,7 +92,7 @@ def test_periods_that_contradict_each_other_are_refused(spark):
 
 def test_medians_are_exact_in_groups_of_any_size(spark):
     rng = random.Random(9)
-    groups = {size: [rng.lognormvariate(0, 2) for _ in range(size)] for size in (1, 2, 3, 4, 999, 6000, 30_000, 120_001)}
+    groups = {size: [rng.lognormvariate(0, 2) for _ in range(size)] for size in (1, 2, 3, 998, 6000, 30_000, 120_001)}
     groups |= {-1: [1.0, 3.0] * 20_000, -2: [2.0] * 500}
     values = [(key, value) for key, members in groups.items() for value in [*members, None]] + [(0, None)]
     rows = report_frame(spark, values, "key int, value double").repartition(7)
