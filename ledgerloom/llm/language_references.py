@@ -12,15 +12,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.text_measures import N_CLASSES, SMALL_LETTERS, with_class_counts, words_of
+from ledgerloom.llm.text_measures import N_CLASSES, SMALL_LETTERS, measure_documents
 from ledgerloom.sources.tables import report_frame
 from ledgerloom.workspace import staged
 
 MIN_WORDS = 20
 COMMON_WORDS = 24
-# Prose has at least so many small letters in a thousand characters, and at most this share of different words.
+# Prose has at least so many small letters in a thousand characters, and this share of repeated short words.
 PROSE_SMALL_LETTERS = 500
-PROSE_VARIETY = 0.9
+PROSE_REUSE = 0.1
 
 _POOLED = "n_documents long, character_shares array<double>, word_shares array<double>"
 
@@ -53,12 +53,19 @@ class Limits:
 
 def fit_language_references(
     docs: DataFrame, common_words: int = COMMON_WORDS, limits: Limits = Limits(), trusted: Collection[str] = ()
+) -> DataFrame:
+    """:func:`references_of` the rows of ``doc_id``, ``lang`` and ``text``."""
+    return references_of(measure_documents(docs), common_words, limits, trusted)
+
+
+def references_of(
+    measured: DataFrame, common_words: int = COMMON_WORDS, limits: Limits = Limits(), trusted: Collection[str] = ()
 ) -> DataFrame:
     """A row for each named ``lang`` that is admitted or refused, and the *pooled* row, whose ``lang`` is null.
 
-    Columns are ``is_admitted``, ``n_documents``, ``character_shares``, the commonest ``words``, and their
-    ``word_shares`` among all words. Common words are of letters alone and used more than once, ties in code point
-    order. The pooled row has no words, but the usual share of a language's first, second and further word.
+    Columns are ``is_admitted``, ``is_trusted``, ``n_documents``, ``character_shares``, the commonest ``words``, and
+    their ``word_shares`` among all words. Common words are short, of letters alone and used more than once, ties in
+    code point order. The pooled row has no words, but the usual share of a language's first, second and further word.
 
     A language is refused if it has no prose or lies far from the pooled row. One that has too few words to tell, or
     is near only with the allowance, gets no row. Languages that are unlike the rest of the corpus, such as those
@@ -67,24 +74,27 @@ def fit_language_references(
     Only texts of ``MIN_WORDS`` words count, and a repeated row counts again. An empty table gives no rows.
     """
     is_trusted = F.col("lang").isin(*trusted)
-    tallies = _tallies(docs, is_trusted)
-    shares = tallies.where("word IS NULL AND class IS NOT NULL")
-    named = _character_shares(shares, "lang").join(_commonest_words(tallies, common_words), "lang")
-    named = staged(named, "languages")
+    texts = measured.where(F.col("n_words") >= MIN_WORDS)
+    is_repetitive = F.col("n_reused") >= PROSE_REUSE * F.col("n_words")
+    prose = texts.where(is_trusted | ((_thousandths(SMALL_LETTERS) >= PROSE_SMALL_LETTERS) & is_repetitive))
+    described = _character_shares(prose, "lang").dropna().join(_commonest_words(prose, common_words), "lang", "left")
+    word_shares = "transform(coalesce(best.count, array()), uses -> uses / n_words) AS word_shares"
+    named = staged(described.selectExpr("* EXCEPT (best)", "best.word AS words", word_shares), "languages")
     languages = named.where(F.col("n_words") >= limits.min_words)
 
     at_place = (F.coalesce(F.get("word_shares", place), F.lit(0.0)) for place in range(common_words))
     usual = F.array(*(F.percentile(share, 0.5, F.col("n_documents")) for share in at_place))
-    pooled, word_shares = _character_shares(shares).first(), languages.agg(F.array_compact(usual)).first()[0]
+    usual_shares = languages.agg(F.array_compact(usual)).first()[0]
+    pooled = _character_shares(prose).select("n_documents", "character_shares").first()
     in_characters = jensen_shannon(F.col("character_shares"), F.lit(pooled.character_shares).cast("array<double>"))
-    in_words = word_distance(F.col("word_shares"), F.lit(word_shares).cast("array<double>"))
-    judged = languages.withColumn("is_admitted", is_trusted | limits.are_met(in_characters, in_words))
+    in_words = word_distance(F.col("word_shares"), F.lit(usual_shares).cast("array<double>"))
+    is_admitted = is_trusted | limits.are_met(in_characters, in_words)
+    judged = languages.withColumns({"is_admitted": is_admitted, "is_trusted": is_trusted})
     is_far = ~limits.are_met(in_characters - limits.pooled_allowance, in_words)
     decided = judged.where(F.col("is_admitted") | is_far).drop("n_words", "n_chars")
 
-    passed_over = tallies.where("lang IS NOT NULL AND word IS NULL AND class IS NULL")
-    without_prose = passed_over.join(named, "lang", "left_anti")
-    pooled_rows = report_frame(docs.sparkSession, [(*pooled, word_shares)] if pooled.n_documents else [], _POOLED)
+    without_prose = texts.select("lang").dropna().distinct().join(named, "lang", "left_anti")
+    pooled_rows = report_frame(texts.sparkSession, [(*pooled, usual_shares)] if pooled.n_documents else [], _POOLED)
     others = without_prose.selectExpr("lang", "false AS is_admitted").unionByName(pooled_rows, allowMissingColumns=True)
     return staged(decided.unionByName(others, allowMissingColumns=True).hint("rebalance"), "references")
 
@@ -109,51 +119,26 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
-def _tallies(docs: DataFrame, is_trusted: Column) -> DataFrame:
-    """Per language, the ``count`` of each ``word``, and of the texts with each ``share`` of each character ``class``.
+def _thousandths(character_class: int) -> Column:
+    """A share is rounded, so that its exact median needs a bounded number of counters."""
+    return F.floor(1000 * F.try_divide(F.col("classes")[character_class], "n_chars") + 0.5)
 
-    One pass counts both, for which a class and share are written as an item that no word can be: one with spaces.
-    Shares are rounded to thousandths, so that an exact median needs a bounded number of counters. The row with
-    neither counts the texts that are no prose.
-    """
-    is_long_enough = F.col("text").rlike(rf"^\s*+(?:\S++\s++){{{MIN_WORDS - 1}}}\S")
-    texts = with_class_counts(docs.select(F.col("lang").cast("string"), "text").where(is_long_enough))
-    thousandths = [F.floor(1000 * (F.col("classes")[number] / F.col("n_chars")) + 0.5) for number in range(N_CLASSES)]
-    shares = F.array(*(F.concat(F.lit(f" {number} "), share) for number, share in enumerate(thousandths)))
-    is_repetitive = F.size(F.array_distinct("words")) <= PROSE_VARIETY * F.size("words")
-    is_prose = is_trusted | ((thousandths[SMALL_LETTERS] >= PROSE_SMALL_LETTERS) & is_repetitive)
-    texts, items = texts.withColumn("words", words_of(F.col("text"))), F.when(is_prose, F.concat("words", shares))
-    counted = texts.select("lang", F.explode_outer(items).alias("item")).groupBy("lang", "item").count()
-
-    is_share, parts = F.col("item").startswith(" "), F.split("item", " ")
-    decoded = {name: F.when(is_share, parts[place].cast("int")) for place, name in enumerate(("class", "share"), 1)}
-    return staged(counted.withColumns(decoded | {"word": F.when(~is_share, F.col("item"))}).drop("item"), "tallies")
-
-
-def _character_shares(shares: DataFrame, *key: str) -> DataFrame:
-    of_class = (F.when(F.col("class") == number, F.col("share")) for number in range(N_CLASSES))
-    medians = shares.groupBy(*key).agg(
-        F.expr(f"sum(count) div {N_CLASSES} AS n_documents"),
-        F.array(*(F.percentile(share, 0.5, F.col("count")) for share in of_class)).alias("medians"),
+
+def _character_shares(prose: DataFrame, *key: str) -> DataFrame:
+    totals = prose.groupBy(*key).agg(
+        F.count("*").alias("n_documents"),
+        *(F.sum(size).alias(size) for size in ("n_words", "n_chars")),
+        F.array(*(F.median(_thousandths(number)) for number in range(N_CLASSES))).alias("medians"),
     )
-    normalised = F.transform("medians", lambda median: median / _total(F.col("medians")))
-    return medians.select(*key, "n_documents", normalised.alias("character_shares"))
+    normalised = F.transform("medians", lambda median: median / F.greatest(_total(F.col("medians")), F.lit(1)))
+    return totals.withColumn("character_shares", normalised).drop("medians")
 
 
-def _commonest_words(tallies: DataFrame, common_words: int) -> DataFrame:
-    """Each task keeps only its own best words of a language, so no task ranks a whole vocabulary."""
-    counts = tallies.where("lang IS NOT NULL AND word IS NOT NULL")
+def _commonest_words(prose: DataFrame, common_words: int) -> DataFrame:
+    """Each language's ``best`` words with their counts. A task keeps only its own best, so none ranks them all."""
+    counts = prose.select("lang", F.explode("short_words").alias("word")).groupBy("lang", "word").count()
+    # As one condition that needs the count, the pattern is tried once for each word instead of once for each use.
+    eligible = counts.where(F.col("count") * F.col("word").rlike(r"\A\p{L}+\z").cast("int") > 1)
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    ranked = counts.where((F.col("count") > 1) & F.col("word").rlike(r"\A\p{L}+\z")).withColumn("place", place)
-    best = ranked.where(F.col("place") <= common_words).select("lang", F.struct("place", "word", "count").alias("best"))
-    return (
-        best.unionByName(counts.select("lang", "word", "count"), allowMissingColumns=True)
-        .groupBy("lang")
-        .agg(
-            F.sort_array(F.collect_list("best")).alias("best"),
-            F.sum("count").alias("n_words"),
-            F.sum(F.col("count") * (F.length("word") + 1)).alias("n_chars"),
-        )
-        .withColumns({"words": F.col("best.word"), "word_shares": F.expr("transform(best.count, n -> n / n_words)")})
-        .drop("best")
-    )
+    best = eligible.withColumn("place", place).where(F.col("place") <= common_words)
+    return best.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "word", "count"))).alias("best"))

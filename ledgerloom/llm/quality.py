@@ -4,24 +4,27 @@ Prose in a language has a typical mix of character classes and a typical use of
 shouting, menus and word lists do not. Each document's two histograms are compared with the
 :mod:`~ledgerloom.llm.language_references` by Jensen-Shannon distance.
 
-Words are joined to the references that have them, so a text meets all references that it has a word in common with,
-however many there are and whatever its label says. Only counts are shuffled, never texts.
+Short words are joined to the references that have them, so a text meets all references that it has a word in common
+with, however many there are and whatever its label says. Texts are read once, and only counts are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.columns import broadcast_if_small, or_empty
-from ledgerloom.llm.language_references import MIN_WORDS, Limits, jensen_shannon, word_distance
-from ledgerloom.llm.text_measures import with_measures, words_of
+from ledgerloom.llm.columns import broadcast_if_small
+from ledgerloom.llm.language_references import MIN_WORDS, Limits, jensen_shannon, references_of, word_distance
+from ledgerloom.llm.text_measures import MEASURES, measure_documents
 from ledgerloom.operators.joins import lookup
-from ledgerloom.workspace import staged
 
 MAX_REPEAT_PERCENT = 30
 # More references, or words of references, than this are joined by a shuffle instead of a broadcast.
 MAX_BROADCAST_ROWS = 200_000
 
-_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+def assess_quality(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """:func:`judge_quality` against references that are fitted on ``docs`` themselves, in the same pass over them."""
+    measured = measure_documents(docs)
+    return _verdicts(measured, references_of(measured, limits=limits), limits)
 
 
 def judge_quality(docs: DataFrame, references: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -33,17 +36,18 @@ def judge_quality(docs: DataFrame, references: DataFrame, limits: Limits = Limit
     ``character_distance`` and ``word_distance`` are taken to ``nearest_lang``: the admitted reference that is nearest
     in both together, ties to the first name. They are null where the text is too short for them. A text that has no
     word of any reference is compared with the pooled one instead. So is one that fits none and whose ``lang`` is named
-    but has no row in ``references``; its words cannot be judged, but its characters are. Without any references, the
-    base rules decide.
+    but has no row in ``references``; its words cannot be judged, but its characters are. A trusted language has its own
+    characters in place of the pooled reference. Without any references, the base rules decide.
 
     A repeated row gives a repeated result, and an empty table none. Other columns than those named are not read.
     """
-    texts = docs.select("doc_id", F.col("lang").cast("string"), or_empty("text").alias("text"))
-    texts = texts.withColumn("digest", F.unhex(F.md5("text")))
-    measured = with_measures(texts).select("doc_id", "lang", "digest", "n_chars", "classes", *_MEASURES)
-    measured = staged(measured, "measures")
-    known = broadcast_if_small(references.selectExpr("lang", "true AS is_known"), MAX_BROADCAST_ROWS)
-    compared = lookup(measured.join(known, "lang", "left"), _nearest(texts, measured, references), ["digest"])
+    return _verdicts(measure_documents(docs), references, limits)
+
+
+def _verdicts(measured: DataFrame, references: DataFrame, limits: Limits) -> DataFrame:
+    labels = references.selectExpr("lang", "true AS is_known", "IF(is_trusted, character_shares, NULL) AS trusted")
+    known = broadcast_if_small(labels, MAX_BROADCAST_ROWS)
+    compared = lookup(measured.join(known, "lang", "left"), _nearest(measured, references), ["digest"])
 
     n_words, is_foreign = F.col("n_words"), F.isnotnull("lang") & F.isnull("is_known")
 
@@ -56,7 +60,7 @@ def judge_quality(docs: DataFrame, references: DataFrame, limits: Limits = Limit
     base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
     return compared.withColumn("to", deciding).select(
         "doc_id",
-        *_MEASURES,
+        *MEASURES,
         base_failed.alias("base_failed"),
         (~base_failed & fits("to")).alias("kept"),
         F.when(F.col("n_chars") >= limits.min_chars, F.col("to.characters")).alias("character_distance"),
@@ -79,17 +83,18 @@ def _to_pooled(references: DataFrame, is_foreign: Column) -> Column:
     if pooled is None:
         return F.lit(None)
     no_words, usual = (F.lit(shares).cast("array<double>") for shares in ([], pooled.word_shares))
-    words = F.when(~is_foreign & F.lit(bool(pooled.word_shares)), word_distance(no_words, usual))
-    return _distances(_character_distance(F.lit(pooled.character_shares)), words, F.lit(None))
+    words = F.when(~is_foreign & F.isnull("trusted") & (F.size(usual) > 0), word_distance(no_words, usual))
+    characters = _character_distance(F.coalesce("trusted", F.lit(pooled.character_shares)))
+    return _distances(characters, words, F.when(F.isnotnull("trusted"), F.col("lang")))
 
 
-def _nearest(texts: DataFrame, measured: DataFrame, references: DataFrame) -> DataFrame:
+def _nearest(measured: DataFrame, references: DataFrame) -> DataFrame:
     """Per ``digest`` of a text with a common word, the distances to its ``nearest`` reference."""
     admitted = references.where("is_admitted")
     places = range(admitted.agg(F.max(F.size("words"))).first()[0] or 1)
     common = admitted.select("lang", F.posexplode("words").alias("place", "word"))
     uses = (
-        texts.select("digest", F.explode_outer(words_of(F.col("text"))).alias("word"))
+        measured.select("digest", F.explode("short_words").alias("word"))
         .join(broadcast_if_small(common, MAX_BROADCAST_ROWS), "word")
         .groupBy("digest", "lang")
         .agg(F.array(*(F.count_if(F.col("place") == place) for place in places)).alias("uses"))

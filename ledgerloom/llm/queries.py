@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import divergence, html_extraction, licences, mixing, near_dedup, packing, quality, top_k, toxicity
-from ledgerloom.llm.language_references import fit_language_references
 from ledgerloom.llm.line_dedup import LineIndex
 from ledgerloom.sources.tables import spread
 
@@ -71,8 +70,7 @@ def frequent_line_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality measures and verdict, against language references fitted on the corpus itself."""
-    docs = _documents(spark, folder)
-    return quality.judge_quality(docs, fit_language_references(docs))
+    return quality.assess_quality(_documents(spark, folder))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

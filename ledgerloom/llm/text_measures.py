@@ -4,10 +4,13 @@ Each step adds columns to rows that have a non-null ``text``. An array that is u
 its own, because Spark would otherwise compute it again for every use.
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.columns import WORD
+from ledgerloom.llm.columns import WORD, or_empty
+from ledgerloom.workspace import staged
 
 # Characters are counted in the first class that takes them. ASCII white space comes before these, and a last class
 # holds all others.
@@ -20,24 +23,45 @@ CHARACTER_CLASSES = {
 N_CLASSES = len(CHARACTER_CLASSES) + 2
 SMALL_LETTERS = 1
 SYMBOLS = "#*$%&|<>"
-# A power of two, because windows are built by doubling.
 REPEAT_WINDOW = 8
+# The words that mark a language, rather than a topic, have at most so many characters.
+SHORT_WORD_CHARS = 5
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+# Windows are first compared by a hash of words 0, 2, 5 and 7: of two words two apart, and two such five apart.
+_HASHED_DISTANCES = (2, 5)
 # A window's start takes the place of so many last bits of its hash.
 _START_BITS = 31
 
 
-def words_of(text: Column) -> Column:
-    """The runs of characters between ASCII white space."""
-    return F.array_remove(F.split(_with_plain_blanks(text), " "), "")
+def measure_documents(docs: DataFrame) -> DataFrame:
+    """Read every text once, and store what quality rules need of it. A null text is empty.
+
+    That is ``doc_id``, ``lang``, a ``digest``, ``n_chars``, ``classes``, the ``MEASURES``, the ``short_words``, and how
+    many of those repeat an earlier one, ``n_reused``.
+    """
+    texts = with_measures(docs.select("doc_id", F.col("lang").cast("string"), or_empty("text").alias("text")))
+    measured = texts.withColumn("short_words", F.filter("words", lambda word: F.length(word) <= SHORT_WORD_CHARS))
+    described = ("doc_id", "lang", "unhex(md5(text)) AS digest", "n_chars", "classes", *MEASURES, "short_words")
+    n_reused = "size(short_words) - size(array_distinct(short_words)) AS n_reused"
+    return staged(measured.selectExpr(*described, n_reused), "measures")
 
 
 def with_class_counts(texts: DataFrame) -> DataFrame:
-    """Add ``n_chars``, the ``N_CLASSES`` counts ``classes``, and the ``rest`` of the text that is in no named class.
+    """Add ``words``, ``n_chars``, the ``N_CLASSES`` counts ``classes``, and the ``rest`` that is in no named class.
 
-    Classes are stripped off one after the other, commonest first, so only the first pattern reads the whole text.
+    Classes are stripped off one after the other. Only the first pattern, of blanks and a to z, reads the whole text.
     """
-    texts = texts.withColumns({"rest": _with_plain_blanks(F.col("text")), "n_chars": F.length("text").cast("long")})
-    texts = texts.withColumn("rest", F.replace("rest", F.lit(" "))).withColumn("after_blanks", F.length("rest"))
+    # Splitting at one character needs no regular expression.
+    parts = F.split(F.regexp_replace("text", r"[\x09-\x0D]", " "), " ")
+    texts = texts.withColumns({"parts": parts, "n_chars": F.length("text").cast("long")})
+    texts = texts.withColumns(
+        {
+            "words": F.array_remove("parts", ""),
+            "after_blanks": F.col("n_chars") + 1 - F.size("parts"),
+            "rest": F.regexp_replace("text", f"[{string.ascii_lowercase}{string.whitespace}]+", ""),
+        }
+    )
     for name, members in CHARACTER_CLASSES.items():
         texts = texts.withColumn("rest", F.regexp_replace("rest", f"[{members}]+", ""))
         texts = texts.withColumn(f"after_{name}", F.length("rest"))
@@ -53,7 +77,7 @@ def with_measures(texts: DataFrame) -> DataFrame:
     ``REPEAT_WINDOW`` words that occurs more than once.
     """
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    texts = with_class_counts(texts).withColumns({"words": words_of(F.col("text")), "lines": lines})
+    texts = with_class_counts(texts).withColumn("lines", lines)
     measures = {
         "n_words": F.size("words"),
         "word_chars": F.col("after_blanks"),
@@ -63,41 +87,33 @@ def with_measures(texts: DataFrame) -> DataFrame:
     return _with_repeat_words(texts.withColumns({name: value.cast("long") for name, value in measures.items()}))
 
 
-def _with_plain_blanks(text: Column) -> Column:
-    return F.regexp_replace(text, r"[\x09-\x0D]", " ")
-
+def _with_colliding_windows(texts: DataFrame) -> DataFrame:
+    """Add ``colliding``: hash and start, as one number, of the windows of ``words`` whose hash another has too.
 
-def _with_colliding_starts(texts: DataFrame) -> DataFrame:
-    """Add ``colliding``: the starts of the windows of ``words`` whose hash another one has too, or null if none has.
-
-    A window's hash is put together from those of its two halves. Most texts have no two that agree, and skip the sort.
+    Spark interprets every operation inside a function of list elements, so as few as possible are spent on all words.
+    Most texts have no two hashes that agree, skip the sort, and get null.
     """
-    texts, width = texts.withColumn("hashes", F.transform("words", lambda word: F.crc32(word))), 1
-    while width < REPEAT_WINDOW:
-        count = f"greatest(size(hashes) - {width}, 0)"
-        halves = f"slice(hashes, 1, {count}), slice(hashes, {width + 1}, {count})"
-        texts = texts.withColumn("hashes", F.expr(f"zip_with({halves}, (one, other) -> one + (other << {4 * width}))"))
-        width *= 2
-
-    def placed(window: Column, start: Column) -> Column:
-        return F.shiftleft(window.bitwiseXOR(F.shiftright(window, _START_BITS)), _START_BITS) + start
-
-    def has_twin(own: Column, at: Column) -> Column:
-        neighbours = (F.shiftright(F.get("hashes", at + step), _START_BITS) for step in (-1, 1))
-        return F.shiftright(own, _START_BITS).isin(*neighbours)
+    texts = texts.withColumn("hashes", F.expr("transform(words, word -> crc32(word))"))
+    for distance in _HASHED_DISTANCES:
+        paired = f"zip_with(hashes, slice(hashes, {distance + 1}, size(hashes)), (one, other) -> xxhash64(one, other))"
+        texts = texts.withColumn("hashes", F.expr(paired))
+    texts = texts.withColumn("hashes", F.expr(f"slice(hashes, 1, greatest(size(hashes) - {REPEAT_WINDOW - 1}, 0))"))
 
-    some_agree = F.size(F.array_distinct("hashes")) < F.size("hashes")
-    texts = texts.withColumn("hashes", F.when(some_agree, F.sort_array(F.transform("hashes", placed))))
-    start_of = F.transform(F.filter("hashes", has_twin), lambda own: own.bitwiseAND((1 << _START_BITS) - 1).cast("int"))
-    return texts.withColumn("colliding", start_of)
+    placed = f"sort_array(transform(hashes, (own, start) -> (own << {_START_BITS}) | start))"
+    has_twin = " OR ".join(f"(own ^ get(placed, at {step})) >> {_START_BITS} = 0" for step in ("- 1", "+ 1"))
+    texts = texts.withColumn("placed", F.expr(f"IF(size(array_distinct(hashes)) < size(hashes), {placed}, NULL)"))
+    return texts.withColumn("colliding", F.expr(f"filter(placed, (own, at) -> {has_twin})"))
 
 
 def _with_repeat_words(texts: DataFrame) -> DataFrame:
-    """Spell out and sort the colliding windows, so that equal ones are neighbours, and count the words they cover."""
+    """Spell out the colliding windows, and count the words that equal ones cover.
+
+    They are in order of their hashes already, so sorting them has little to do to make equal ones neighbours.
+    """
 
-    def spelled(start: Column) -> Column:
-        words = (F.get("words", start + step) for step in range(REPEAT_WINDOW))
-        return F.struct(F.concat_ws(" ", *words).alias("words"), start.alias("start"))
+    def spelled(window: Column, start: Column) -> Column:
+        words = F.concat_ws(" ", *(F.get("words", start + step) for step in range(REPEAT_WINDOW)))
+        return F.struct(F.shiftright(window, _START_BITS).alias("hash"), words.alias("words"), start.alias("start"))
 
     def has_twin(own: Column, at: Column) -> Column:
         return own["words"].isin(F.get("windows", at - 1)["words"], F.get("windows", at + 1)["words"])
@@ -105,10 +121,11 @@ def _with_repeat_words(texts: DataFrame) -> DataFrame:
     def newly_covered(start: Column, at: Column) -> Column:
         return F.least(start - F.get("repeated", at - 1), F.lit(REPEAT_WINDOW))
 
+    starts = F.transform("colliding", lambda window: window.bitwiseAND((1 << _START_BITS) - 1).cast("int"))
     covered = F.aggregate(F.transform("repeated", newly_covered), F.lit(0), lambda so_far, words: so_far + words)
     return (
-        _with_colliding_starts(texts)
-        .withColumn("windows", F.sort_array(F.transform("colliding", spelled)))
+        _with_colliding_windows(texts)
+        .withColumn("windows", F.sort_array(F.zip_with("colliding", starts, spelled)))
         .withColumn("repeated", F.sort_array(F.filter("windows", has_twin)["start"]))
         .withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long"))
     )

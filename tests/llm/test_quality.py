@@ -111,7 +111,8 @@ def test_references_equal_plain_counting(references, two_languages):
         medians = list(map(statistics.median, zip(*thousandths)))
         assert reference["character_shares"] == pytest.approx([median / sum(medians) for median in medians])
         counts = Counter(words(" ".join(texts)))
-        common = sorted(filter(str.isalpha, counts), key=lambda word: (-counts[word], word))[:10]
+        short = (word for word in counts if word.isalpha() and len(word) <= 5)
+        common = sorted(short, key=lambda word: (-counts[word], word))[:10]
         shares = [counts[word] / counts.total() for word in common]
         assert lang is None or (reference["words"], reference["word_shares"]) == (common, pytest.approx(shares))
 
