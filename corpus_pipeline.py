@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import line_dedup, mixing, near_dedup, packing, queries, toxicity
+from ledgerloom.sources.tables import spread
 from ledgerloom.workspace import staged
 
 
@@ -51,7 +52,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
-    docs = queries.read_corpus_table(spark, sf_dir, "documents")
+    docs = spread(queries.read_corpus_table(spark, sf_dir, "documents"))
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name)
     return docs
