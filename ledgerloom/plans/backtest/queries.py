@@ -1,6 +1,5 @@
 """The backtests and their reports, run on the tables of one data folder."""
 
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.plans.backtest import crossover, fair_value, performance, pool_reports, pools, price_files, prices
 from ledgerloom.plans.backtest.commissions import standard_schedule
-from ledgerloom.plans.backtest.market import Market
 from ledgerloom.plans.backtest.walk_forward import walk_forward
 from ledgerloom.sources.tables import read_table, spread
 from ledgerloom.workspace import scratch_folder
@@ -60,18 +58,6 @@ def pool_position_profits(spark: SparkSession, folder: str) -> DataFrame:
     return pools.position_profits(*inputs, schedule=standard_schedule(spark))
 
 
-def market_valuation_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish quotes and fair values before the last close, reload that day, and report the market's valuation."""
-    bars, unused = _bars(spark, folder), uuid.uuid4().hex
-    market = Market.at(spark, scratch_folder(spark, "market"), f"quotes_{unused}", f"fair_values_{unused}")
-    latest = bars.agg(F.max("bar_date")).first()[0]
-    before_the_close = bars.withColumn("close_price", F.when(F.col("bar_date") < latest, F.col("close_price")))
-    market.publish(before_the_close, _lines(spark, folder))
-    if latest:
-        market.reload_quotes(bars, latest)
-    return market.valuation_report()
-
-
 def indicator_walk_forward(spark: SparkSession, folder: str) -> DataFrame:
     """Each code's best indicator of all earlier years, and how that choice did in the next."""
     return walk_forward(_lines(spark, folder))

@@ -5,11 +5,9 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import utc_day
 from ledgerloom.plans.statements import daily_load, documents, due_dates, maintenance, quota, replies, valuation
 from ledgerloom.plans.statements.audit import audit_folder, audit_lines
 from ledgerloom.plans.statements.due_dates import INDICATOR_FEED, STATEMENT_FEED
-from ledgerloom.plans.statements.landing_load import drain_landing_folder
 from ledgerloom.plans.statements.vendor_fields import INDICATOR_COLUMNS, QUARTER_KEY
 from ledgerloom.plans.statements.watched_load import WATCHED_LOAD_TABLES, load_watched
 from ledgerloom.sources.code_export import CodeExport
@@ -24,9 +22,6 @@ TODAY = date(2014, 9, 2)
 FIRST_LOAD_BEFORE = datetime(2014, 5, 1, tzinfo=UTC)
 RELOADED_QUARTER = date(2014, 3, 31)
 HEADLINE_COLUMNS = ("bps", "total_assets", "eps_ttm", "roe_ttm", "cfo_ttm")
-DAILY_RUNS = 4
-# One reply in this many is held up on its way, and lands only with the last delivery.
-STRAGGLER_EVERY = 100
 
 
 def _calendar_inputs(spark: SparkSession, folder: str) -> list[DataFrame]:
@@ -59,18 +54,6 @@ def watch_list_quarterly_load(spark: SparkSession, folder: str, today: date = TO
     return load_watched(*inputs, today, scratch_folder(spark, "watched-load"))
 
 
-def landing_folder_daily_load(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
-    """Land the replies in four daily deliveries up to ``today``, drain the folder after each, and return the audit."""
-    work = scratch_folder(spark, "landing-load")
-    days_ago = F.datediff(F.lit(today), F.expr(utc_day("fetched_at")))
-    on_time = F.least(F.greatest(DAILY_RUNS - days_ago, F.lit(1)), F.lit(DAILY_RUNS))
-    delivery = F.when(F.col("fetch_id") % STRAGGLER_EVERY == 0, DAILY_RUNS).otherwise(on_time)
-    for run_no in range(1, DAILY_RUNS + 1):
-        _replies(spark, folder).where(delivery == run_no).write.mode("append").parquet(f"{work}/landing")
-        audit = drain_landing_folder(spark, f"{work}/landing", f"{work}/target")
-    return audit
-
-
 def disclosure_due_list(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """What fell due on each day since the high-water mark, for both feeds, as written to the CSV work lists."""
     work_lists = due_dates.due_list_folder(spark, scratch_folder(spark, "due-list"))

@@ -18,8 +18,8 @@ from ledgerloom.sources.settings import bucket_count
 from ledgerloom.sources.versioned_table import VersionedTable
 
 MONTH = "month"
-# A table property that tells the catalog entries made here from all others.
-_STORED_AT = "ledgerloom.path"
+# Table properties: one tells the catalog entries made here from all others, the other how recent they are.
+_STORED_AT, _KNOWN_VERSION = "ledgerloom.path", "ledgerloom.version"
 
 
 def bucket_joins(spark: SparkSession) -> AbstractContextManager[None]:
@@ -72,13 +72,13 @@ class CatalogTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._refuse_foreign_table()
+        self._check_entry()
         self._stored.replace(self._with_month(rows))
         self.register()
 
     def replace_date(self, rows: DataFrame, day: date) -> None:
         """Swap one date's rows for those of ``rows``, even if there are none. No other month is read or written."""
-        self._refuse_foreign_table()
+        self._check_entry()
         month, on_day = day.replace(day=1), F.col(self.date_column) == day
         other_days = self._stored.read({month}).where(~on_day)
         self._stored.replace_partition(other_days.unionByName(self._with_month(rows.where(on_day))), month)
@@ -86,19 +86,22 @@ class CatalogTable:
 
     def register(self) -> None:
         """Bring the catalog up to date with what is stored. A catalog that forgets needs this in every session."""
-        self._refuse_foreign_table()
+        known_version = int(self._check_entry().get(_KNOWN_VERSION, 0))
         table, stored, key = self._identifier, self._stored, quoted(self.key)
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {table} ({stored.schema().toNullable().toDDL()}) USING parquet
             PARTITIONED BY ({MONTH}) CLUSTERED BY ({key}) SORTED BY ({key}) INTO {stored.file_format.buckets} BUCKETS
             LOCATION {literal(stored.path)} TBLPROPERTIES ('{_STORED_AT}' = {literal(stored.path)})"""
         )
-        live = {_partition(folder): literal(folder) for folder in stored.live_folders()}
+        versions = stored.live_folders()
+        live = {_partition(folder): literal(folder) for folder in versions}
         listed = {_partition(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
-        changes = [f"{partition} SET LOCATION {live[partition]}" for partition in listed & live.keys()]
+        moved = listed & {_partition(folder) for folder, version in versions.items() if version > known_version}
+        changes = [f"{partition} SET LOCATION {live[partition]}" for partition in moved]
         changes += [f"DROP {partition}" for partition in listed - live.keys()]
         if added := live.keys() - listed:
             changes.append("ADD " + " ".join(f"{partition} LOCATION {live[partition]}" for partition in added))
+        changes.append(f"SET TBLPROPERTIES ('{_KNOWN_VERSION}' = {max(versions.values(), default=0)})")
         for change in changes:
             self.spark.sql(f"ALTER TABLE {table} {change}")
         self.spark.catalog.refreshTable(table)
@@ -106,11 +109,14 @@ class CatalogTable:
     def _with_month(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(MONTH, F.trunc(self.date_column, "month"))
 
-    def _refuse_foreign_table(self) -> None:
-        if self.spark.catalog.tableExists(self._identifier):
-            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._identifier}").collect())
-            if properties.get(_STORED_AT) != self._stored.path:
-                raise ValueError(f"The name {self.name} is taken by a table that is not stored at {self.path}")
+    def _check_entry(self) -> dict[str, str]:
+        """Refuse a name that another table has, and return the properties of this one's entry."""
+        if not self.spark.catalog.tableExists(self._identifier):
+            return {}
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._identifier}").collect())
+        if properties.get(_STORED_AT) != self._stored.path:
+            raise ValueError(f"The name {self.name} is taken by a table that is not stored at {self.path}")
+        return properties
 
 
 def _partition(folder: str) -> str:

@@ -104,9 +104,9 @@ class VersionedTable:
             kept = {f: folds for f, folds in folders.items() if f not in ripe}
             folders = self._commit(self._load(ripe, rows.schema), kept, self.last_batch(), folds=level + 1)
 
-    def live_folders(self) -> list[str]:
-        """The folders that hold the table's data now."""
-        return [f"{self.path}/{folder}" for folder in self._committed()["folders"]]
+    def live_folders(self) -> dict[str, int]:
+        """The folders that hold the table's data now, each with the version that wrote it."""
+        return {f"{self.path}/{name}": int(name.split("/")[0].split("=")[1]) for name in self._committed()["folders"]}
 
     def unused_folders(self) -> list[str]:
         """Older version folders that hold no live data."""

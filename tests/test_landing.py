@@ -1,6 +1,6 @@
 """Daily runs read only what is new, account for it, and finish after any stop."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import date, timedelta
 from unittest.mock import patch
 
@@ -13,7 +13,16 @@ from ledgerloom.plans.statements.audit import commit_audit
 from ledgerloom.plans.statements.landing_load import drain_landing_folder, read_quarters
 from ledgerloom.sources.folders import Folder
 from ledgerloom.sources.versioned_table import VersionedTable
-from tests.support import Stopped, arrow_table, defined_rows, records, stop_at_write, tuples, write_tables
+from tests.support import (
+    Stopped,
+    arrow_table,
+    assert_same_rows,
+    defined_rows,
+    records,
+    stop_at_write,
+    tuples,
+    write_tables,
+)
 from tests.test_statements import CODE, Q1, disclosed_in_april, landed_by, reply
 from tests.unreadable import unreadable
 
@@ -29,14 +38,15 @@ def all_calls(first_id, value, **changes):
     return [reply(first_id + call, call, {"BPS": value}, **changes) for call in (1, 2, 3)]
 
 
-def test_the_audit_s_definition_equals_comparing_the_table_before_and_after_each_delivery(spark, data, tmp_path):
-    deliveries = defaultdict(dict)
-    for row in records(pq.read_table(f"{data}/indicator_vectors.parquet")):
-        on_time = min(max((row["fetched_at"].date() - date(2014, 8, 29)).days, 1), 4)
-        deliveries[on_time if row["fetch_id"] % 100 else 4][row["fetch_id"]] = row
+def test_the_audit_equals_comparing_the_table_before_and_after_each_delivery(spark, data, tmp_path):
+    landed, target = records(pq.read_table(f"{data}/indicator_vectors.parquet")), f"{tmp_path}/target"
+    deliveries = {1: {row["fetch_id"]: row for row in landed if row["fetch_id"] % 5}}
+    deliveries[2] = {row["fetch_id"]: row for row in landed if row["fetch_id"] % 5 < 2}
 
     expected, so_far, before = [], [], {}
-    for run_no in (1, 2, 3, 4):
+    for run_no in deliveries:
+        land(tmp_path / "landing", "replies", list(deliveries[run_no].values()))
+        audit = drain_landing_folder(spark, f"{tmp_path}/landing", target)
         so_far += deliveries[run_no].values()
         folder = write_tables(tmp_path / str(run_no), indicator_vectors=so_far)
         valid = {row["fetch_id"]: row for row in records(defined_rows("valid_replies", folder))}
@@ -49,7 +59,8 @@ def test_the_audit_s_definition_equals_comparing_the_table_before_and_after_each
             counts = (replies, replies - accepted, inserted, changed - inserted, len(rows), waiting, 39 * changed)
             expected.append((run_no, day, *counts))
         before = {(row["code"], row["report_date"]): row for row in table}
-    assert tuples(defined_rows("landing_folder_daily_load", data)) == sorted(expected)
+    assert tuples(audit) == sorted(expected) and any(line[5] for line in expected)
+    assert_same_rows(read_quarters(spark, target), table)
 
 
 def test_a_stopped_run_is_finished_first_and_files_that_landed_meanwhile_stay(spark, tmp_path):

@@ -12,8 +12,8 @@ from ledgerloom.operators.intervals import in_force
 from ledgerloom.operators.medians import summarise_with_median
 from ledgerloom.plans.backtest.market import Market
 from ledgerloom.sources.catalog_table import bucket_joins
-from ledgerloom.sources.tables import report_frame
-from tests.support import frame, physical_plan, tuples
+from ledgerloom.sources.tables import read_table, report_frame
+from tests.support import assert_same_rows, defined_rows, frame, physical_plan, tuples
 from tests.unreadable import unreadable
 
 DAYS = [date(2013, 1, 31), date(2013, 2, 1), date(2013, 2, 4)]
@@ -39,6 +39,11 @@ def closes(spark):
     return [row[1:] for row in tuples(by_day)]
 
 
+def test_the_valuation_report_matches_its_definition(spark, market, data):
+    market.publish(read_table(spark, data, "daily_bars"), read_table(spark, data, "price_fair"))
+    assert_same_rows(market.valuation_report(), defined_rows("valuation_report", data))
+
+
 def test_a_reload_replaces_one_date_and_the_tables_still_join_without_a_shuffle(spark, market, many_partitions):
     for _ in range(2):
         with unreadable(market.quotes.path, but="month=2013-02"):

@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerloom.plans.scorecard.standard_card import approved_card
+from ledgerloom.session import session_settings
 from ledgerloom.sources.tables import read_table
 from ledgerloom.streaming import bot_loop, groups, landing, queries, request_pairs, request_timeouts, scoring, signals
 from ledgerloom.streaming.runner import StreamRun
@@ -22,7 +23,9 @@ from tests.unreadable import unreadable
 
 @pytest.fixture
 def run(spark, tmp_path):
-    return StreamRun(spark, f"{tmp_path}/source", f"{tmp_path}/output", f"{tmp_path}/progress", files_per_batch=1)
+    """Every partition has its own state stores, which take longer to commit than these small inputs to process."""
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        yield StreamRun(spark, f"{tmp_path}/source", f"{tmp_path}/output", f"{tmp_path}/progress", files_per_batch=1)
 
 
 def deliveries(folder, table, parts=3, order=None, repeats=True):
