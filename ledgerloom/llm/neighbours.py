@@ -1,19 +1,22 @@
-"""Each document beside the next in the order of their ids, without sorting the table in one place."""
+"""Each document beside the next in the order of their ids, with the texts shuffled once and never sorted as a whole.
+
+The ids alone are ranked and cut into slices of equally many. A document finds its slice by a broadcast join, and slices
+are ordered on their own. The top row of each also goes, as a guest, to the end of the slice before it.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.columns import broadcast_if_small, free_name
+from ledgerloom.llm.columns import free_name
+from ledgerloom.operators.per_key import summarise
 from ledgerloom.operators.running import running
 from ledgerloom.workspace import staged
 
-# A slice has the ids that agree in all but so many last bits.
-SLICE_BITS = 8
-# More slices than this are joined by a shuffle instead of a broadcast.
-MAX_BROADCAST_SLICES = 2_000_000
-_SLICE_OF_NULL = -(2**63)
+# Slices have at least so many ids, and as many more as it takes to keep their number, and so the broadcast, bounded.
+MIN_SLICE_IDS = 256
+MAX_SLICES = 1_000_000
 
 
 def with_next_document(docs: DataFrame, columns: Sequence[str] = ("text",)) -> DataFrame:
@@ -21,30 +24,40 @@ def with_next_document(docs: DataFrame, columns: Sequence[str] = ("text",)) -> D
 
     After the last row comes the first, so a single row is its own next. Null ids go last, and ties by ``text``; a
     repeated row follows its copy. An empty table gives no rows.
-
-    Slices of neighbouring ids are ordered on their own. A table of just the slices tells the top row of each in which
-    other slice it is needed as the last, so texts are shuffled once as long as ids lie close together.
     """
-    own_slice = F.coalesce(F.shiftright(F.col("doc_id").cast("long"), SLICE_BITS), F.lit(_SLICE_OF_NULL))
-    link, visit = free_name(docs, "link"), free_name(docs, "visit")
-    links = _links(docs.groupBy(own_slice.alias("slice")).agg(F.max("doc_id").alias("top")))
-    joinable = broadcast_if_small(links.select(F.struct("*").alias(link)), MAX_BROADCAST_SLICES)
-
-    at_home = F.struct(F.col(link)["slice"].alias("slice"), F.lit(False).alias("is_guest"))
-    as_guest = F.struct(F.col(link)["before"].alias("slice"), F.lit(True).alias("is_guest"))
-    visits = F.when(F.col("doc_id").eqNullSafe(F.col(link)["top"]), F.array(at_home, as_guest))
-    visiting = docs.join(joinable, own_slice == F.col(link)["slice"]).withColumn(
-        visit, F.explode(visits.otherwise(F.array(at_home)))
+    doc_id, (scale, link, visit) = F.col("doc_id"), (free_name(docs, name) for name in ("scale", "link", "visit"))
+    slices = _slices(docs.select(doc_id.cast("long")))
+    last, scales = slices.agg(F.max("slice"), F.collect_set("scale")).first()
+    found = F.col(link)
+    holds_id = (
+        (F.col(scale) == found["scale"])
+        & F.expr(f"bigint(doc_id) >> {scale}").eqNullSafe(found["bucket"])
+        & (doc_id.isNull() | doc_id.between(found["bottom"], found["top"]))
     )
-    in_slice = Window.partitionBy(f"{visit}.slice").orderBy(f"{visit}.is_guest", F.desc_nulls_last("doc_id"), "text")
-    followed = visiting.withColumn("next", F.lead(F.struct(*columns)).over(in_slice))
-    return followed.where(~F.col(visit)["is_guest"]).drop(link, visit)
-
-
-def _links(slices: DataFrame) -> DataFrame:
-    """Each ``slice`` with its ``top`` id and the slice ``before`` it: the next higher, or else the lowest of all."""
-    slices = staged(slices, "id-slices")
-    lowest = slices.agg(F.min("slice")).first()[0]
-    asked_then_passed = slices.selectExpr("*", "~slice AS descending", "explode(array(NULL, slice)) AS passed")
-    scanned = running(asked_then_passed, [], ["descending", "passed"], higher=("min", "passed")).where("passed IS NULL")
-    return scanned.select("slice", "top", F.coalesce("higher", F.lit(lowest)).alias("before"))
+    at_each_scale = docs.withColumn(scale, F.explode(F.lit(scales).cast("array<int>")))
+    placed = at_each_scale.join(F.broadcast(slices.select(F.struct("*").alias(link))), holds_id)
+
+    at_home = F.struct(found["slice"].alias("slice"), F.lit(False).alias("is_guest"))
+    as_guest = F.struct(((found["slice"] + 1) % ((last or 0) + 1)).alias("slice"), F.lit(True).alias("is_guest"))
+    visits = F.when(doc_id.eqNullSafe(found["top"]), F.array(at_home, as_guest)).otherwise(F.array(at_home))
+    in_slice = Window.partitionBy(f"{visit}.slice").orderBy(f"{visit}.is_guest", doc_id.desc_nulls_last(), "text")
+    # One lead per column: a struct would be built before the shuffle, and go through it beside its own fields.
+    following = F.struct(*(F.lead(name).over(in_slice).alias(name) for name in columns))
+    followed = placed.withColumn(visit, F.explode(visits)).withColumn("next", following)
+    return followed.where(~F.col(visit)["is_guest"]).drop(scale, link, visit)
+
+
+def _slices(ids: DataFrame) -> DataFrame:
+    """Each ``slice``, with its ``bottom`` and ``top`` id, under the few values of ``id >> scale`` that it spans.
+
+    The ``scale`` follows the slice's width in steps of four bits, so few slices share a ``bucket`` however unevenly the
+    ids are spread. The null id, if there is one, is slice 0.
+    """
+    n_rows, n_ids = ids.agg(F.count("*"), F.count("doc_id")).first()
+    size = max(MIN_SLICE_IDS, -(-n_ids // MAX_SLICES))
+    shift = size - 2 if n_ids < n_rows else -1
+    ranked = running(ids.distinct(), [], ["doc_id"], place=("sum", "1"))
+    numbered = ranked.selectExpr("doc_id", f"(place + {shift}) div {size} AS slice")
+    scale = "least(4 * int(ceil(log2(1 + coalesce(double(top) - bottom, 0)) / 4)), 60) AS scale"
+    spans = summarise(numbered, ["slice"], bottom="min(doc_id)", top="max(doc_id)").selectExpr("*", scale)
+    return staged(spans.selectExpr("*", "explode_outer(sequence(bottom >> scale, top >> scale)) AS bucket"), "slices")

@@ -94,7 +94,8 @@ ODD_IDS = [None, None, 2**63 - 1, -(2**63), 255, 255, 255, *range(-300, 900, 7)]
 
 
 @pytest.mark.parametrize("ids", [[], [5], [None], ODD_IDS], ids=["no rows", "one row", "no id", "ties and gaps"])
-def test_each_document_meets_the_next_by_descending_id(spark, ids):
+def test_each_document_meets_the_next_by_descending_id(spark, monkeypatch, ids):
+    monkeypatch.setattr("ledgerloom.llm.neighbours.MIN_SLICE_IDS", 7)
     rows = [(doc_id, f"text {number % 2}" if number else None) for number, doc_id in enumerate(ids)]
     in_order = sorted(rows, key=lambda row: (row[0] is None, -(row[0] or 0), row[1] or ""))
     expected = [(*row, *following) for row, following in zip(in_order, in_order[1:] + in_order[:1])]
