@@ -10,20 +10,27 @@ import io
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgerloom.llm.batches import ranges
 from ledgerloom.workspace import staged
 
-_ENTRY = ("query", "row", "vec_id", "list", "partial")
-_ENTRIES = ", ".join(f"{name} long" for name in _ENTRY)
-_TILE = ["query_block", "row_block", "list"]
+_BLOCK_PAIR = ["query_block", "row_block"]
+_TILE = [*_BLOCK_PAIR, "list"]
+_ENTRIES = "query long, row long, vec_id long, list long, partial long"
+# A cell is the number of a query and a row within their pair of blocks.
+_PACKED_ENTRIES = "query_block long, row_block long, list long, cells array<long>, partials array<long>"
+_SCORES = "query long, vec_id long, score long"
 _BLOCKS = "is_query boolean, block long, list long, keys array<long>, vec_ids array<long>, matrix binary"
 _QUERIES_AT_A_TIME = 128
+_ENTRIES_AT_A_TIME = 4096
 # Doubles hold every integer below this.
 _EXACT_IN_DOUBLES = 2**53
 
@@ -40,8 +47,9 @@ class Tiling:
 class ScoreLists:
     """The lists of ``queries`` (``query``, ``vector``) against ``rows`` (``row``, ``vec_id``, ``vector``).
 
-    Both tables are stored, and their first column is unique. Every method returns entries: ``query``, ``row``,
-    ``vec_id``, ``list`` and the ``partial`` score.
+    Both tables are stored, and their first column is unique. *Scores* are ``query``, ``vec_id`` and ``score``.
+    *Thresholds* have a row per ``query`` and ``list``: a row must have ``to_tie`` there if its ``vec_id`` is at most
+    ``last_id``, and ``to_beat`` if not, or else as much in another list, to tie with or beat the ``cutoff``.
     """
 
     def __init__(self, queries: DataFrame, rows: DataFrame, tiling: Tiling):
@@ -58,32 +66,38 @@ class ScoreLists:
             staged(packed, "vector-blocks")
             .selectExpr("*", f"explode({partners}) AS other")
             .selectExpr("*", "IF(is_query, block, other) AS query_block", "IF(is_query, other, block) AS row_block")
-            .groupBy(*_TILE)
         )
 
     def local_best(self, depth: int) -> DataFrame:
-        """The first ``depth`` entries of each tile's share of each list, ties by ``vec_id``."""
-        return self._tiles.applyInArrow(lambda blocks: _answer(_Tile.best, blocks, depth), _ENTRIES)
+        """Each tile's first ``depth`` rows per ``query`` and ``list``, ties by ``vec_id``, with their ``partial``."""
+        answer = _answering(_Tiles.best, _ENTRIES)
+        return self._tiles.groupBy(*_TILE).applyInArrow(lambda blocks: answer(blocks, depth), _ENTRIES)
+
+    def scored(self, pairs: DataFrame) -> DataFrame:
+        """The scores of the given values of ``query`` and ``row``."""
+        placed = pairs.select(self._query_block(), self._row_block(), "query", "row")
+        return self._ask(_BLOCK_PAIR, placed, _Tiles.scored)
 
     def reaching(self, thresholds: DataFrame) -> DataFrame:
-        """The entries that reach the threshold of their ``query`` and ``list``, which every tile of theirs is sent.
-
-        That is ``to_tie`` for a ``vec_id`` up to ``last_id``, and ``to_beat`` for the others.
-        """
-        threshold = F.struct("query", "last_id", "to_tie", "to_beat")
-        sent = (
-            thresholds.groupBy(self._query_block(), "list")
-            .agg(F.sort_array(F.collect_list(threshold)).alias("thresholds"))
-            .withColumn("row_block", F.explode(F.expr(f"sequence(0L, {self._row_blocks - 1})")))
-        )
-        asked = self._tiles.cogroup(sent.groupBy(*_TILE))
-        return asked.applyInArrow(lambda blocks, given: _answer(_Tile.reaching, blocks, given), _ENTRIES)
+        """All entries that reach their threshold, packed into a few rows per tile."""
+        return self._ask(_TILE, self._to_every_tile(thresholds), _Tiles.reaching, _PACKED_ENTRIES)
+
+    def fully_seen(self, entries: DataFrame) -> DataFrame:
+        """The scores of the rows that have one of these entries in every list."""
+        return self._ask(_BLOCK_PAIR, entries, _Tiles.fully_seen)
+
+    def resolved(self, entries: DataFrame, thresholds: DataFrame) -> DataFrame:
+        """The scores that reach the cutoff, of the rows that have one of these entries."""
+        given = entries.unionByName(self._to_every_tile(thresholds), allowMissingColumns=True)
+        return self._ask(_BLOCK_PAIR, given, _Tiles.resolved)
 
-    def fetch(self, wanted: DataFrame) -> DataFrame:
-        """The entries named by ``query``, ``row`` and ``list``."""
-        sent = wanted.select(self._query_block(), self._row_block(), "list", "query", "row")
-        asked = self._tiles.cogroup(sent.groupBy(*_TILE))
-        return asked.applyInArrow(lambda blocks, named: _answer(_Tile.fetch, blocks, named), _ENTRIES)
+    def _ask(self, key: list[str], given: DataFrame, question: Callable, schema: str = _SCORES) -> DataFrame:
+        return self._tiles.groupBy(*key).cogroup(given.groupBy(*key)).applyInArrow(_answering(question, schema), schema)
+
+    def _to_every_tile(self, thresholds: DataFrame) -> DataFrame:
+        listed = F.sort_array(F.collect_list(F.struct("query", "last_id", "cutoff", "to_tie", "to_beat")))
+        by_block = thresholds.groupBy(self._query_block(), "list").agg(listed.alias("thresholds"))
+        return by_block.withColumn("row_block", F.explode(F.expr(f"sequence(0L, {self._row_blocks - 1})")))
 
     def _query_block(self) -> Column:
         return F.pmod(F.xxhash64("query"), F.lit(self._query_blocks)).alias("query_block")
@@ -116,62 +130,103 @@ def _pack(block: pa.Table, n_lists: int) -> pa.Table:
     )
 
 
-def _answer(question: Callable[..., pa.Table], blocks: pa.Table, argument: object) -> pa.Table:
-    """A tile that lacks one of its two blocks has no entries."""
-    if blocks.num_rows < 2:
-        return pa.schema(dict.fromkeys(_ENTRY, pa.int64())).empty_table()
-    return question(_Tile(blocks), argument)
+def _answering(question: Callable[..., Iterator[list]], schema: str) -> Callable[..., pa.Table]:
+    """A function of some tiles' blocks and an argument that gathers the columns which ``question`` yields."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def answer(blocks: pa.Table, argument: pa.Table) -> pa.Table:
+        parts = question(_Tiles(blocks), argument) if len(blocks["is_query"].unique()) == 2 else ()
+        return pa.Table.from_batches([pa.record_batch(columns, schema=layout) for columns in parts], layout)
+
+    return answer
 
 
-class _Tile:
-    """One list's entries for a block of queries and a block of rows."""
+class _Tiles:
+    """The tile of one list, or those of all lists, for a block of queries and a block of rows.
+
+    Within them, ``query`` and ``row`` are positions in their blocks.
+    """
 
     def __init__(self, blocks: pa.Table):
-        blocks = blocks.sort_by("is_query")
-        self._list = blocks["list"][0]
-        self._row_keys, self._query_keys = (keys.values.to_numpy() for keys in blocks["keys"])
+        blocks = blocks.sort_by([("list", "ascending"), ("is_query", "ascending")])
+        self._place = {name: blocks[name][0].as_py() for name in _TILE}
+        self._row_keys, self._query_keys = (keys.values.to_numpy() for keys in blocks["keys"][:2])
         self._vec_ids = blocks["vec_ids"][0].values.to_numpy()
-        sides = [np.load(io.BytesIO(matrix.as_py())) for matrix in blocks["matrix"]]
-        width = min(side.shape[1] for side in sides)
-        largest = width * math.prod(max(int(side.max(initial=0)), -int(side.min(initial=0))) for side in sides)
-        exact_type = float if largest < _EXACT_IN_DOUBLES else object
-        self._rows, self._queries = (side[:, :width].astype(exact_type) for side in sides)
-
-    def best(self, depth: int) -> pa.Table:
-        found, last = [], max(len(self._rows) - depth, 0)
+        parts = [np.load(io.BytesIO(matrix.as_py())) for matrix in blocks["matrix"]]
+        largest = max(max(int(part.max(initial=0)), -int(part.min(initial=0))) for part in parts)
+        fits_doubles = largest**2 * sum(part.shape[1] for part in parts[::2]) < _EXACT_IN_DOUBLES
+        self._product_type, self._sum_type = (float, np.int64) if fits_doubles else (object, object)
+        self._parts = [(one[:, : other.shape[1]], other[:, : one.shape[1]]) for other, one in batched(parts, 2)]
+
+    def best(self, depth: int) -> Iterator[list]:
+        last = max(len(self._row_keys) - depth, 0)
         for first, partials in self._strips():
             query, row = np.nonzero(partials >= np.partition(partials, last)[:, last, None])
             order = np.lexsort((row, ~partials[query, row], query))
             chosen = order[np.arange(len(order)) - np.searchsorted(query, query) < depth]
-            found.append(self._entries(first + query[chosen], row[chosen], partials[query[chosen], row[chosen]]))
-        return pa.concat_tables(found)
-
-    def reaching(self, given: pa.Table) -> pa.Table:
-        thresholds = given["thresholds"][0].values
-        limits = np.column_stack([thresholds.field(name).to_numpy() for name in ("last_id", "to_tie", "to_beat")])
-        found = []
-        for first, partials in self._strips():
-            last_id, to_tie, to_beat = limits[first : first + len(partials)].T
-            query, row = np.nonzero(partials >= to_tie[:, None])
-            enough = (self._vec_ids[row] <= last_id[query]) | (partials[query, row] >= to_beat[query])
-            found.append(self._entries(first + query[enough], row[enough], partials[query[enough], row[enough]]))
-        return pa.concat_tables(found)
+            query, row = query[chosen], row[chosen]
+            named = self._query_keys[first + query], self._row_keys[row], self._vec_ids[row]
+            yield [*named, np.full(len(row), self._place["list"]), partials[query, row]]
 
-    def fetch(self, wanted: pa.Table) -> pa.Table:
+    def scored(self, pairs: pa.Table) -> Iterator[list]:
         by_key = np.argsort(self._row_keys)
-        query = np.searchsorted(self._query_keys, wanted["query"].to_numpy())
-        row = by_key[np.searchsorted(self._row_keys, wanted["row"].to_numpy(), sorter=by_key)]
-        partials = np.zeros(len(row), np.int64)
-        for first in range(0, len(row), len(self._rows)):
-            some = slice(first, first + len(self._rows))
-            partials[some] = (self._queries[query[some]] * self._rows[row[some]]).sum(axis=1)
-        return self._entries(query, row, partials)
+        query = np.searchsorted(self._query_keys, pairs["query"].to_numpy())
+        row = by_key[np.searchsorted(self._row_keys, pairs["row"].to_numpy(), sorter=by_key)]
+        yield self._scores(query, row, sum(self._fetch(part, query, row) for part in range(len(self._parts))))
 
-    def _strips(self) -> Iterator[tuple[int, np.ndarray]]:
-        """The position of a few queries in their block, and all their entries."""
-        for first in range(0, len(self._queries), _QUERIES_AT_A_TIME):
-            yield first, (self._queries[first : first + _QUERIES_AT_A_TIME] @ self._rows.T).astype(np.int64)
+    def reaching(self, given: pa.Table) -> Iterator[list]:
+        last_id, to_tie, to_beat = (_by_list(given, name)[0] for name in ("last_id", "to_tie", "to_beat"))
+        for first, partials in self._strips():
+            in_strip, row = np.nonzero(partials >= to_tie[first : first + len(partials), None])
+            query, found = first + in_strip, partials[in_strip, row]
+            enough = (self._vec_ids[row] <= last_id[query]) | (found >= to_beat[query])
+            cells = query[enough] * len(self._row_keys) + row[enough]
+            yield [[value] for value in (*self._place.values(), cells, found[enough])]
+
+    def fully_seen(self, entries: pa.Table) -> Iterator[list]:
+        query, row, partials, seen = self._gathered(entries)
+        whole = seen.all(axis=0)
+        yield self._scores(query[whole], row[whole], partials[:, whole].sum(axis=0))
+
+    def resolved(self, given: pa.Table) -> Iterator[list]:
+        """An entry that was not seen lies below its threshold. It is fetched only if the row may still qualify."""
+        query, row, partials, seen = self._gathered(given.filter(given["cells"].is_valid()))
+        last_id, cutoff = (_by_list(given, name)[0, query] for name in ("last_id", "cutoff"))
+        needed = cutoff + (self._vec_ids[row] > last_id)
+        bounds = np.where(seen, partials, _by_list(given, "to_beat")[:, query] - 1)
+        for part in range(len(self._parts)):
+            wanted = ~seen[part] & (bounds.sum(axis=0) >= needed)
+            bounds[part, wanted] = self._fetch(part, query[wanted], row[wanted])
+        enough = bounds.sum(axis=0) >= needed
+        yield self._scores(query[enough], row[enough], bounds[:, enough].sum(axis=0))
 
-    def _entries(self, query: np.ndarray, row: np.ndarray, partials: np.ndarray) -> pa.Table:
-        named = {"query": self._query_keys[query], "row": self._row_keys[row], "vec_id": self._vec_ids[row]}
-        return pa.table(named | {"list": pa.repeat(self._list, len(row)), "partial": partials})
+    def _strips(self) -> Iterator[tuple[int, np.ndarray]]:
+        """For one tile: the position of a few queries, and all their entries."""
+        queries, rows = (side.astype(self._product_type) for side in self._parts[0])
+        for first in range(0, len(queries), _QUERIES_AT_A_TIME):
+            yield first, (queries[first : first + _QUERIES_AT_A_TIME] @ rows.T).astype(np.int64)
+
+    def _fetch(self, part: int, query: np.ndarray, row: np.ndarray) -> np.ndarray:
+        (queries, rows), partials = self._parts[part], np.zeros(len(row), self._sum_type)
+        for first in range(0, len(row), _ENTRIES_AT_A_TIME):
+            some = slice(first, first + _ENTRIES_AT_A_TIME)
+            partials[some] = (queries[query[some]].astype(self._sum_type) * rows[row[some]]).sum(axis=1)
+        return partials
+
+    def _gathered(self, entries: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The queries and rows with an entry and, for each list, their entries there and whether they have one."""
+        listed = entries["cells"].combine_chunks()
+        cells, column = np.unique(listed.flatten().to_numpy(), return_inverse=True)
+        part = np.repeat(entries["list"].to_numpy(), listed.value_lengths().to_numpy())
+        partials, seen = (np.zeros((len(self._parts), len(cells)), kind) for kind in (self._sum_type, bool))
+        partials[part, column], seen[part, column] = entries["partials"].combine_chunks().flatten().to_numpy(), True
+        return *np.divmod(cells, len(self._row_keys)), partials, seen
+
+    def _scores(self, query: np.ndarray, row: np.ndarray, scores: np.ndarray) -> list:
+        return [self._query_keys[query], self._vec_ids[row], scores.astype(np.int64)]
+
+
+def _by_list(given: pa.Table, field: str) -> np.ndarray:
+    """One field of the thresholds, with a row for each list and a column for each query."""
+    listed = given.select(["list", "thresholds"]).drop_null().sort_by("list")["thresholds"]
+    return np.stack([thresholds.values.field(field).to_numpy() for thresholds in listed])

@@ -1,11 +1,11 @@
 """Exact top-k search by inner product, with the three-phase uniform threshold algorithm (Cao and Wang, 2004).
 
-A row's score is the sum of its entries in ``m`` :mod:`~ledgerloom.llm.score_lists`, which no task holds together.
+A row's score is the sum of its entries in ``m`` :mod:`~ledgerloom.llm.score_lists`.
 
 1. The heads of the local lists are gathered and their rows scored in full. The k-th best of those scores is a *cutoff*
    that the answer must reach.
-2. Entries may be negative, so they are measured by how far they fall short of their list's best. If the best entries
-   add up to ``gap`` more than the cutoff, a row that reaches it is at most ``gap / m`` short in at least one list.
+2. Entries may be negative, and lists lie at different heights, so each is measured from its k-th entry. If those add up
+   to ``gap`` more than the cutoff, a row that reaches the cutoff is at most ``gap / m`` lower in at least one list.
    That one threshold is sent to all tiles, which return every entry within it.
 3. Those entries raise the cutoff and bound each row's score from above. The missing entries of the rows that may still
    reach the cutoff are fetched, and the exact scores are ranked.
@@ -27,8 +27,7 @@ SCALE = 256
 # The head of a list is this many times as long as the answer. Longer heads give a sharper cutoff, not another result.
 HEAD_FACTOR = 8
 
-_PAIR = ["query", "row", "vec_id"]
-_NO_THRESHOLD = -(2**63)
+_ANY_SCORE = -(2**63)
 
 
 def quantised(vector: Column, scale: int = SCALE) -> Column:
@@ -54,11 +53,10 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = TOP, tiling: Tiling
     lists = ScoreLists(distinct, rows, tiling)
 
     heads, leaders = _gather_heads(lists, depth)
-    thresholds = staged(_thresholds(heads, _cutoffs(leaders, depth), lists.n_lists), "thresholds")
-    seen = staged(_summed(lists.reaching(thresholds)), "entries")
-    complete = seen.where(F.size("lists") == lists.n_lists).select(leaders.columns)
-    contenders = _may_reach(seen, thresholds, _cutoffs(_best(leaders.union(complete), "query", depth), depth))
-    found = _best(_resolved(contenders, lists), "query", depth)
+    thresholds = _thresholds(heads.where(F.col("place") <= depth), _cutoffs(leaders, depth), lists.n_lists)
+    entries = staged(lists.reaching(thresholds), "entries")
+    raised = _cutoffs(_best(leaders.union(lists.fully_seen(entries)), "query", depth), depth)
+    found = _best(lists.resolved(entries, thresholds.drop("cutoff", "last_id").join(raised, "query")), "query", depth)
 
     askers = asking.distinct().join(distinct, "vector").select("query", F.col("vec_id").alias("query_id"))
     others = lookup(askers, found, ["query"], "inner").where("vec_id != query_id")
@@ -85,50 +83,29 @@ def _gather_heads(lists: ScoreLists, depth: int) -> tuple[DataFrame, DataFrame]:
     """The first entries of every list, and the best of their rows by whole score."""
     place = F.row_number().over(Window.partitionBy("query", "list").orderBy(F.desc("partial"), "vec_id"))
     merged = lists.local_best(depth).withColumn("place", place).where(F.col("place") <= HEAD_FACTOR * depth)
-    heads = staged(merged.drop("place"), "list-heads")
-    return heads, staged(_best(_resolved(_summed(heads), lists), "query", depth), "leaders")
+    heads = staged(merged, "list-heads")
+    return heads, staged(_best(lists.scored(heads), "query", depth), "leaders")
 
 
 def _cutoffs(leaders: DataFrame, depth: int) -> DataFrame:
-    """The score, ``cutoff``, and the id of the last leader of each query that has enough leaders."""
-    last = summarise(leaders, ["query"], n="count(*)", cutoff="min(score)", last_id="max_by(vec_id, (~score, vec_id))")
-    return last.where(F.col("n") == depth).drop("n")
+    """The score, ``cutoff``, and the id of each query's last leader. With too few leaders, any score will do."""
+    cutoff = f"IF(count(*) = {depth}, min(score), {_ANY_SCORE}L)"
+    return summarise(leaders, ["query"], cutoff=cutoff, last_id="max_by(vec_id, (~score, vec_id))")
 
 
 def _thresholds(heads: DataFrame, cutoffs: DataFrame, n_lists: int) -> DataFrame:
     """Per query and list, the least entry with which a row may tie with the cutoff, and with which it may beat it."""
-    return (
-        summarise(heads, ["query", "list"], best="max(partial)")
-        .join(cutoffs, "query", "left")
-        .selectExpr("*", "sum(best) OVER (PARTITION BY query) - cutoff AS gap")
-        .selectExpr(
-            "query",
-            "list",
-            "coalesce(last_id, 0) AS last_id",
-            f"coalesce(best - gap div {n_lists}, {_NO_THRESHOLD}L) AS to_tie",
-            f"coalesce(best + 1 - (gap + {n_lists - 1}) div {n_lists}, {_NO_THRESHOLD}L) AS to_beat",
-        )
-    )
-
-
-def _summed(entries: DataFrame) -> DataFrame:
-    """Per query and row, the ``score`` so far and the ``lists`` it comes from."""
-    return summarise(entries, _PAIR, score="sum(partial)", lists="collect_list(list)")
 
+    def lowered(gap: str) -> str:
+        return f"coalesce(level - ({gap} - pmod({gap}, {n_lists})) div {n_lists}, {_ANY_SCORE}L)"
 
-def _may_reach(seen: DataFrame, thresholds: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """The rows that would reach the cutoff if each of their missing entries lay just below its threshold."""
-    limits = summarise(thresholds, ["query"], limits="collect_list(struct(list, to_beat))")
-    unseen = "IF(array_contains(lists, unmet.list), 0, unmet.to_beat - 1)"
-    bounded = lookup(seen, limits.join(cutoffs, "query", "left"), ["query"], "inner")
-    return bounded.where(f"cutoff IS NULL OR aggregate(limits, score, (total, unmet) -> total + {unseen}) >= cutoff")
-
-
-def _resolved(partly_scored: DataFrame, lists: ScoreLists) -> DataFrame:
-    """Complete each ``score`` by the entries that it lacks."""
-    lacking = F.explode(F.array_except(F.expr(f"sequence(0L, {lists.n_lists - 1})"), "lists"))
-    fetched = lists.fetch(partly_scored.withColumn("list", lacking)).select(*_PAIR, "partial")
-    return summarise(partly_scored.select(*_PAIR, "score").union(fetched), _PAIR, score="sum(score)")
+    thresholds = (
+        summarise(heads, ["query", "list"], level="min(partial)")
+        .join(cutoffs, "query")
+        .selectExpr("*", f"sum(level) OVER (PARTITION BY query) - nullif(cutoff, {_ANY_SCORE}L) AS gap")
+        .selectExpr("* EXCEPT (level, gap)", f"{lowered('gap')} AS to_tie", f"{lowered('gap - 1')} AS to_beat")
+    )
+    return staged(thresholds, "thresholds")
 
 
 def _ranked(scored: DataFrame, query: str) -> DataFrame:
