@@ -189,7 +189,7 @@ def _refine(blocks: Blocks, starts: dict[int, np.ndarray], max_passes: int) -> d
             means = np.divide(sums, sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)
             if not sizes.all() and costs.sum() > _NOISE * sizes.sum():
                 far = importance_sample(blocks, SEEDING_SAMPLE, centres).points
-                means[sizes.argmin()] = far[nearest(far, means)[1].argmax()]
+                means[sizes.argmin()] = far.as_centre(nearest(far, means)[1].argmax())
                 unsettled[k] = (None, means)
             elif earlier is None or moved.sum() > SETTLED_SHARE * sizes.sum():
                 unsettled[k] = (centres, means)

@@ -68,8 +68,10 @@ def backtest(
             "start_value",
             "stake / entry_price AS shares",
             "IF(side = 'buy', stake, stake / entry_price * open_price) AS amount",
+            "rate",
+            "minimum_fee",
         )
-        .selectExpr("*", f"{commission('amount')} AS fee")
+        .selectExpr("* EXCEPT (rate, minimum_fee)", f"{commission('amount')} AS fee")
     )
 
 
