@@ -3,7 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ledgerloom.functions.securities import code_of_file
 from ledgerloom.functions.syntax import literal
 from ledgerloom.operators.per_key import summarise
 from ledgerloom.plans.statements.daily_load import CALENDAR_TABLES, LoadFolders, load_indicators, load_statements
@@ -31,7 +33,10 @@ def load_watched(
 
     Returns, per list and due quarter, whether each feed is ``not_due``, ``loaded`` or ``waiting``, and a few figures.
     """
-    due_from = (calendar, stock.join(watch_lists, "code", "left_semi"), bars)
+    watched = watch_lists.select("code").distinct()
+    due_from = (calendar, stock.join(watched, "code", "left_semi"), bars)
+    replies = replies.join(watched, "code", "left_semi")
+    documents = documents.join(watched, F.expr(f"code = {code_of_file('file_name')}"), "left_semi")
     indicators = load_indicators(*due_from, replies, today, LoadFolders.under(f"{root}/{INDICATOR_FEED}"))
     statements = load_statements(*due_from, documents, today, LoadFolders.under(f"{root}/{STATEMENT_FEED}"))
 

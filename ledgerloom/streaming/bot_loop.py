@@ -6,6 +6,7 @@ from ledgerloom.functions.syntax import literals
 from ledgerloom.operators.per_key import summarise
 from ledgerloom.plans.chat import commands, messages, reactions
 from ledgerloom.plans.chat.protocol import CONNECTED, DISCONNECTED, LOGIN, LOGOUT
+from ledgerloom.session import session_settings
 from ledgerloom.sources.append_log import AppendLog
 from ledgerloom.sources.formats import JSON_LINES
 from ledgerloom.sources.schemas import MESSAGE_LIST
@@ -62,11 +63,13 @@ def gateway(run: StreamRun) -> DataFrame:
         """A batch that is run again is written again, which changes nothing but lets the state store commit it."""
         connections.upsert(changed)
 
-    run.process(
-        connections=each_batch(_latest_aspects(_aspects(events)), publish).outputMode("update"),
-        callback_queue=into_log_by_state(run, "callback_queue", messages.chat_batches(events), callback_queue(run)),
-        responses=into_log_by_state(run, "responses", commands.responses(events), response_log(run)),
-    )
+    # A batch without rows would only evict old keys, which the next one with rows does as well.
+    with session_settings(run.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        run.process(
+            connections=each_batch(_latest_aspects(_aspects(events)), publish).outputMode("update"),
+            callback_queue=into_log_by_state(run, "callback_queue", messages.chat_batches(events), callback_queue(run)),
+            responses=into_log_by_state(run, "responses", commands.responses(events), response_log(run)),
+        )
     return read_connections(run.spark, run.output)
 
 
