@@ -80,9 +80,10 @@ def drain_replies(spark: SparkSession, landing: str, output: str, archive: str |
 
 
 def load_watched(spark: SparkSession, data: str, output: str, today: date) -> DataFrame:
-    """Run both loads for the codes on the watch lists only."""
-    inputs = (read_table(spark, data, name) for name in watched_load.WATCHED_LOAD_TABLES)
-    return watched_load.load_watched(*inputs, today, output)
+    """Run both loads for the codes on the watch lists only, from the unread files of the two vendors' tables."""
+    inputs = (read_table(spark, data, name) for name in ("watch_lists", *daily_load.CALENDAR_TABLES))
+    landed = (f"{data}/{name}.parquet" for name in ("indicator_vectors", "statement_docs"))
+    return watched_load.load_watched_files(*inputs, *landed, today, output)
 
 
 def scan_statements(spark: SparkSession, files: str, output: str) -> DataFrame:

@@ -11,6 +11,9 @@ from ledgerloom.operators.per_key import summarise
 from ledgerloom.plans.statements.daily_load import CALENDAR_TABLES, LoadFolders, load_indicators, load_statements
 from ledgerloom.plans.statements.due_dates import INDICATOR_FEED, STATEMENT_FEED, due_entries
 from ledgerloom.plans.statements.vendor_fields import QUARTER_KEY
+from ledgerloom.sources.landing_folder import Delivery, LandingFolder
+from ledgerloom.sources.versioned_table import VersionedTable
+from ledgerloom.workspace import materialize
 
 # The input tables, in the order in which the load takes them.
 WATCHED_LOAD_TABLES = ("watch_lists", *CALENDAR_TABLES, "indicator_vectors", "statement_docs")
@@ -35,8 +38,7 @@ def load_watched(
     """
     watched = watch_lists.select("code").distinct()
     due_from = (calendar, stock.join(watched, "code", "left_semi"), bars)
-    replies = replies.join(watched, "code", "left_semi")
-    documents = documents.join(watched, F.expr(f"code = {code_of_file('file_name')}"), "left_semi")
+    replies, documents = _of_codes(replies, watched), _of_codes(documents, watched)
     indicators = load_indicators(*due_from, replies, today, LoadFolders.under(f"{root}/{INDICATOR_FEED}"))
     statements = load_statements(*due_from, documents, today, LoadFolders.under(f"{root}/{STATEMENT_FEED}"))
 
@@ -57,3 +59,45 @@ def load_watched(
             *_ITEMS_SHOWN,
         )
     )
+
+
+def load_watched_files(
+    watch_lists: DataFrame,
+    calendar: DataFrame,
+    stock: DataFrame,
+    bars: DataFrame,
+    reply_folder: str,
+    document_folder: str,
+    today: date,
+    root: str,
+) -> DataFrame:
+    """Run :func:`load_watched` on the Parquet files that have landed in the two folders since the last run.
+
+    Earlier runs passed over the fetches of codes that nobody watched. So when such a code joins a list, their files are
+    searched once more, for the newcomers only. ``followed`` holds the codes that have missed no delivery. It is written
+    after both loads and before their deliveries count as finished, so a stopped run is made up for by the next.
+    """
+    spark, watch_lists = watch_lists.sparkSession, materialize(watch_lists)
+    followed = VersionedTable(spark, f"{root}/followed")
+    watched = watch_lists.select("code").where("code IS NOT NULL").distinct()
+    newcomers = watched.join(followed.read(), "code", "left_anti") if followed.exists() else watched
+    has_newcomers = not newcomers.isEmpty()
+
+    def fetches(landing: LandingFolder, delivery: Delivery, table: str) -> DataFrame:
+        if not has_newcomers:
+            return delivery.read(table)
+        return delivery.read(table).unionByName(_of_codes(landing.taken_before(delivery).read(table), newcomers))
+
+    replies = LandingFolder(spark, reply_folder, f"{root}/{INDICATOR_FEED}/runs")
+    documents = LandingFolder(spark, document_folder, f"{root}/{STATEMENT_FEED}/runs")
+    with replies.next_delivery() as new_replies, documents.next_delivery() as new_documents:
+        landed = fetches(replies, new_replies, "indicator_vectors"), fetches(documents, new_documents, "statement_docs")
+        report = load_watched(watch_lists, calendar, stock, bars, *landed, today, root)
+        followed.replace(watched)
+    return report
+
+
+def _of_codes(fetches: DataFrame, codes: DataFrame) -> DataFrame:
+    """A reply names its code, and a download has it in its file name."""
+    code = "code" if "code" in fetches.columns else code_of_file("file_name")
+    return fetches.join(codes.selectExpr("code AS wanted"), F.expr(f"wanted = {code}"), "left_semi")

@@ -54,11 +54,18 @@ class LandingFolder:
         if not run_no or marks.has(f"_loaded/{run_no}"):
             run_no += 1
             self._taken.upsert(self._untaken().withColumn("run_no", F.lit(run_no)), batch=str(run_no))
-        paths = _paths(self._taken.read({run_no}))
-        yield Delivery(self.spark, run_no, [re.sub(r"([][{}*?\\])", r"\\\1", path) for path in paths])
+        yield self._delivery(run_no, self._taken.read({run_no}))
         marks.write_text(f"_loaded/{run_no}", "")
         self._retire(run_no)
 
+    def taken_before(self, delivery: Delivery) -> Delivery:
+        """The files of all runs before ``delivery`` that still lie in the folder as they were taken."""
+        earlier = self._taken.read().where(F.col("run_no") < delivery.run_no)
+        return self._delivery(delivery.run_no - 1, self._landed().join(earlier, _FILE, "left_semi"))
+
+    def _delivery(self, run_no: int, files: DataFrame) -> Delivery:
+        return Delivery(self.spark, run_no, [re.sub(r"([][{}*?\\])", r"\\\1", path) for path in _paths(files)])
+
     @property
     def _taken(self) -> VersionedTable:
         return VersionedTable(self.spark, self.progress, "run_no")
@@ -84,5 +91,5 @@ class LandingFolder:
 
 
 def _paths(files: DataFrame) -> list[str]:
-    """Spark plans any scan from a list of its files, and this one is only as long as one delivery."""
+    """Spark plans any scan from a list of its files, and this one holds only those that are about to be read."""
     return sorted(row.path for row in files.select("path").collect())

@@ -11,6 +11,7 @@ from ledgerloom import cli
 from ledgerloom.plans.statements import daily_load
 from ledgerloom.plans.statements.audit import commit_audit
 from ledgerloom.plans.statements.landing_load import drain_landing_folder, read_quarters
+from ledgerloom.plans.statements.watched_load import load_watched_files
 from ledgerloom.sources.folders import Folder
 from ledgerloom.sources.versioned_table import VersionedTable
 from tests.support import (
@@ -18,6 +19,7 @@ from tests.support import (
     arrow_table,
     assert_same_rows,
     defined_rows,
+    frame,
     records,
     stop_at_write,
     tuples,
@@ -121,6 +123,28 @@ def test_a_download_that_lands_before_its_due_day_need_not_be_given_again(spark,
     assert tuples(table, "quick_ratio") == [(7.0,)]
 
 
+def test_a_watched_load_reads_old_files_only_for_a_code_that_joins_a_list(spark, tmp_path):
+    today, other, landing = date(2014, 4, 30), "000002.SZ", tmp_path / "landing"
+    due_from = disclosed_in_april(spark, [CODE, other], date(2014, 4, 19))
+    landed_by(spark, "statements", today, [(other, 20, "7")]).write.parquet(f"{landing}/documents")
+
+    def load(*codes):
+        lists = frame(spark, "watch_lists", [{"list_id": 1, "code": code} for code in (*codes, None)])
+        folders = f"{landing}/replies", f"{landing}/documents"
+        report = load_watched_files(lists, *due_from, *folders, today, f"{tmp_path}/output")
+        return tuples(report, "code", "bps", "statement_status")
+
+    land(landing / "replies", "first", all_calls(0, "1") + all_calls(10, "2", code=other))
+    assert load(CODE, other) == [(CODE, 1.0, "waiting"), (other, 2.0, "loaded")]
+    with unreadable(landing):
+        restated = [reply(20 + n, 1, {"BPS": "3"}, "2014-04-21T10:00", code=c) for n, c in enumerate((CODE, other))]
+        land(landing / "replies", "second", restated)
+        assert load(CODE) == [(CODE, 3.0, "waiting")]
+    with pytest.raises(Stopped), stop_at_write(3):
+        load(CODE, other)
+    assert load(CODE, other) == [(CODE, 3.0, "waiting"), (other, 3.0, "loaded")]
+
+
 @pytest.mark.parametrize("size", [0, 100])
 def test_a_commit_learns_its_row_count_from_the_write_itself(spark, tmp_path, size):
     evaluated = spark.sparkContext.accumulator(0)
