@@ -4,6 +4,9 @@ A :class:`LineIndex` counts exactly how many documents hold each line, and keeps
 threshold in sharded cuckoo filters. Cleaning probes the filters and confirms only their hits against the counts.
 Deleting documents lowers the counts and takes lines out of the filters again, so those lines come back.
 
+An insertion or deletion writes only a *layer*: its documents, the changes to their lines' counts, and the filters of
+the shards in which a line crossed the threshold. The index is the sum of its layers.
+
 Texts are split at line feeds; a null or empty text is one empty line. A line's key is the line without ASCII white
 space at its ends and with A-Z in lower case, held as a 128-bit digest. Blank lines are never removed. A document is
 known by its ``doc_id`` (which may be null) and its text, so a repeated row counts once. Other columns, whatever their
@@ -12,6 +15,7 @@ names, pass through, and an empty table gives no rows.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,64 +24,110 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import bounds_of
+from ledgerloom.llm.bloom import sieve
 from ledgerloom.llm.columns import free_name, or_empty
 from ledgerloom.llm.cuckoo import CuckooFilter
 from ledgerloom.sources.tables import report_frame
 from ledgerloom.workspace import materialize
 
 MIN_DOCUMENTS = 10
-# Each filter is copied so often, and a line's probes are dealt over the copies by document.
-PROBE_SALTS = 32
+# A shard's filter is copied once for so many of its probes, which are dealt over the copies.
+PROBES_PER_COPY = 10_000
 
 _LINE = ["high", "low"]
+# In a layer, ``change`` and ``n_documents`` are signed. ``crossing`` is 1 where a line became frequent, -1 where it
+# ceased to be, and else 0. A shard that lost its last frequent line has a null filter.
 _SCHEMAS = {
-    "members": "document struct<doc_id: long, digest: long>",
-    "counts": "high long, low long, n_documents long",
+    "members": "document struct<doc_id: long, digest: long>, change long",
+    "counts": "high long, low long, n_documents long, crossing long",
     "filters": "shard long, cuckoo binary",
 }
+_SETTINGS = "min_documents int, shards int, layers array<string>"
 
 
 @dataclass(frozen=True)
-class LineIndex:
-    """The line counts of a set of documents. Changes return a new index and leave this one usable."""
+class Layer:
+    """What one insertion or deletion changed, and the folder it was loaded from, if any."""
 
     members: DataFrame
     counts: DataFrame
     filters: DataFrame
+    path: str | None = None
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Layer":
+        return cls(*(spark.read.schema(ddl).parquet(f"{path}/{name}") for name, ddl in _SCHEMAS.items()), path)
+
+    def save(self, path: str) -> str:
+        for name in _SCHEMAS:
+            getattr(self, name).write.parquet(f"{path}/{name}")
+        return path
+
+
+@dataclass(frozen=True)
+class LineIndex:
+    """The line counts of a set of documents. Changes return a new index and leave this one usable."""
+
+    spark: SparkSession
     min_documents: int
     shards: int
+    layers: tuple[Layer, ...] = ()
 
     @classmethod
     def empty(cls, spark: SparkSession, min_documents: int = MIN_DOCUMENTS, shards: int | None = None) -> "LineIndex":
         """A task holds one shard's frequent lines at a time; by default there is a shard per shuffle partition."""
         if min_documents < 1:
             raise ValueError("min_documents must be at least 1")
-        tables = (report_frame(spark, [], schema).limit(0) for schema in _SCHEMAS.values())
-        return cls(*tables, min_documents, shards or int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return cls(spark, min_documents, shards or int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LineIndex":
-        settings = spark.read.parquet(f"{path}/settings").first()
-        return cls(*(spark.read.schema(ddl).parquet(f"{path}/{name}") for name, ddl in _SCHEMAS.items()), *settings)
+        min_documents, shards, layers = spark.read.parquet(f"{path}/settings").first()
+        return cls(spark, min_documents, shards, tuple(Layer.load(spark, layer) for layer in layers))
 
     def save(self, path: str) -> None:
-        """Write the index to a new folder. The settings go last, so a half-written index cannot be loaded."""
-        for name in _SCHEMAS:
-            getattr(self, name).write.parquet(f"{path}/{name}")
-        settings = [(self.min_documents, self.shards)]
-        report_frame(self.counts.sparkSession, settings, "min_documents int, shards int").write.parquet(
-            f"{path}/settings"
-        )
+        """Write the index to a new folder. The settings go last, so a half-written index cannot be loaded.
+
+        Layers that were loaded are referred to where they lie. Save :meth:`compact` for a folder that needs no other.
+        """
+        layers = [layer.path or layer.save(f"{path}/layer-{number}") for number, layer in enumerate(self.layers)]
+        settings = report_frame(self.spark, [(self.min_documents, self.shards, layers)], _SETTINGS)
+        settings.write.parquet(f"{path}/settings")
+
+    @property
+    def members(self) -> DataFrame:
+        """The documents that are counted in."""
+        return self._summed(self._log("members"), ["document"]).where("change > 0")
+
+    @property
+    def counts(self) -> DataFrame:
+        """Each line that a member has, with its ``n_documents``."""
+        return self._summed(self._log("counts"), _LINE).where("n_documents > 0")
+
+    @property
+    def frequent(self) -> DataFrame:
+        """The lines whose count is at or above the threshold."""
+        return self._summed(self._log("counts").where("crossing != 0"), _LINE).where("crossing > 0").select(*_LINE)
+
+    @property
+    def filters(self) -> DataFrame:
+        """The newest filter of each shard that has frequent lines."""
+        filters = self._log("filters")
+        if len(self.layers) > 1:
+            filters = filters.groupBy("shard").agg(F.max_by("cuckoo", "layer").alias("cuckoo"))
+        return filters.where("cuckoo IS NOT NULL").select("shard", "cuckoo")
 
     def insert(self, docs: DataFrame) -> "LineIndex":
         """Count in these documents. Those that are in the index already are passed over."""
-        new = materialize(_distinct_documents(docs).join(self.members, "document", "left_anti"))
-        return self._counted(new, +1, self.members.union(new.select("document")))
+        return self._counted(self._against_members(docs, "left_anti"), +1)
 
     def delete(self, docs: DataFrame) -> "LineIndex":
         """Count out these documents, given with the texts they were inserted with. Others are passed over."""
-        gone = materialize(_distinct_documents(docs).join(self.members, "document", "left_semi"))
-        return self._counted(gone, -1, self.members.join(gone.select("document"), "document", "left_anti"))
+        return self._counted(self._against_members(docs, "left_semi"), -1)
+
+    def compact(self) -> "LineIndex":
+        """The same index in one layer. Every change scans all layers, so do this after some dozens of changes."""
+        return replace(self, layers=(Layer(*map(materialize, (self.members, self.counts, self.filters))),))
 
     def clean(self, docs: DataFrame) -> DataFrame:
         """``docs`` with all its rows and columns, and its texts without the frequent lines. Null texts stay null."""
@@ -99,45 +149,85 @@ class LineIndex:
     def _shard(self) -> Column:
         return F.pmod("high", F.lit(self.shards)).alias("shard")
 
-    def _counted(self, documents: DataFrame, sign: int, members: DataFrame) -> "LineIndex":
-        changes = documents.select(F.inline(F.array_distinct(F.array_compact("keys"))), F.lit(sign).alias("change"))
-        before, change = (F.coalesce(F.sum(name), F.lit(0)) for name in ("n_documents", "change"))
-        counted = materialize(
-            self.counts.unionByName(changes, allowMissingColumns=True)
-            .groupBy(*_LINE)
-            .agg((before >= self.min_documents).alias("was_frequent"), (before + change).alias("n_documents"))
+    def _log(self, name: str) -> DataFrame:
+        """One table of all layers, each row with the number of its ``layer``."""
+        tables = [getattr(layer, name) for layer in self.layers]
+        tables = tables or [report_frame(self.spark, [], _SCHEMAS[name]).limit(0)]
+        return reduce(DataFrame.union, (rows.withColumn("layer", F.lit(number)) for number, rows in enumerate(tables)))
+
+    def _summed(self, log: DataFrame, key: list[str]) -> DataFrame:
+        if len(self.layers) <= 1:
+            return log.drop("layer")
+        return log.groupBy(*key).agg(*(F.sum(name).alias(name) for name in log.drop("layer", *key).columns))
+
+    def _stored(self, name: str, keys: DataFrame) -> DataFrame:
+        """The sums of at least these keys. The layers are scanned, but little else of them is shuffled."""
+        log = self._log(name)
+        return self._summed(sieve(log, keys.columns, keys).possible if self.layers else log, keys.columns)
+
+    def _against_members(self, docs: DataFrame, how: str) -> DataFrame:
+        given = materialize(_distinct_documents(docs)) if self.layers else _distinct_documents(docs)
+        members = self._stored("members", given.select("document")).where("change > 0")
+        return materialize(given.join(members, "document", how))
+
+    def _counted(self, documents: DataFrame, sign: int) -> "LineIndex":
+        lines = documents.select(F.inline(F.array_distinct(F.array_compact("keys"))))
+        changes = lines.groupBy(*_LINE).agg((sign * F.count("*")).alias("change"))
+        changes = materialize(changes) if self.layers else changes
+        before = F.coalesce("n_documents", F.lit(0))
+        was, now = ((count >= self.min_documents).cast("long") for count in (before, before + F.col("change")))
+        counts = materialize(
+            changes.join(self._stored("counts", changes.select(*_LINE)), _LINE, "left").select(
+                *_LINE, F.col("change").alias("n_documents"), (now - was).alias("crossing")
+            )
         )
-        frequent = counted.select(
-            self._shard(), "low", "was_frequent", (F.col("n_documents") >= self.min_documents).alias("is_frequent")
-        ).where("was_frequent OR is_frequent")
-        filters = frequent.groupBy("shard").cogroup(self.filters.groupBy("shard"))
-        return replace(
-            self,
-            members=materialize(members.hint("rebalance")),
-            counts=counted.where("n_documents > 0").drop("was_frequent"),
-            filters=materialize(filters.applyInArrow(_updated_filter, _SCHEMAS["filters"])),
+        members = documents.select("document", F.lit(sign).cast("long").alias("change"))
+        layer = Layer(members, counts, self._changed_filters(counts.where("crossing != 0")))
+        return replace(self, layers=(*self.layers, layer))
+
+    def _changed_filters(self, crossed: DataFrame) -> DataFrame:
+        """The new filters of the shards that the ``crossed`` lines lie in."""
+        touched = crossed.select(self._shard()).distinct()
+        unchanged = self.frequent.join(crossed, _LINE, "left_anti").withColumn("crossing", F.lit(0))
+        lines = unchanged.select("*", self._shard()).join(touched, "shard", "left_semi")
+        lines = lines.unionByName(crossed.select(*_LINE, "crossing", self._shard())).selectExpr(
+            "shard", "low", "crossing <= 0 AS was_frequent", "crossing >= 0 AS is_frequent"
         )
-
-    def _marked(self, docs: DataFrame, lines: str, dropped: str) -> DataFrame:
-        """Add the columns ``lines`` and ``dropped``; the second is null where no line is frequent."""
-        probes = _keyed(docs).select("document", F.posexplode("keys").alias("line", "key")).where("key IS NOT NULL")
-        salt = F.pmod(F.xxhash64("document"), F.lit(PROBE_SALTS))
-        routed = probes.select("document", "line", "key.*").withColumn("route", self._shard() * PROBE_SALTS + salt)
-        first_route = F.col("shard") * PROBE_SALTS
-        copies = self.filters.select(
-            F.explode(F.sequence(first_route, first_route + PROBE_SALTS - 1)).alias("route"), "cuckoo"
-        )
-        hits = (
-            routed.unionByName(copies, allowMissingColumns=True)
+        shards = lines.groupBy("shard").cogroup(self.filters.join(touched, "shard", "left_semi").groupBy("shard"))
+        return materialize(shards.applyInArrow(_updated_filter, _SCHEMAS["filters"]))
+
+    def _hits(self, docs: DataFrame) -> DataFrame:
+        """The lines that their shard's filter may hold. A shard gets as many copies as its probes call for."""
+        keys = materialize(_keyed(docs)).select("document", F.posexplode("keys").alias("line", "key"))
+        probes = keys.where("key IS NOT NULL").select("document", "line", "key.*")
+        copies = F.ceil(F.count("*") / PROBES_PER_COPY).alias("copies")
+        # At most one row per shard.
+        sizes = F.broadcast(materialize(probes.groupBy(self._shard()).agg(copies)))
+
+        def routed(rows: DataFrame, copy: Column) -> DataFrame:
+            dealt = rows.join(sizes, "shard").withColumn("copy", copy)
+            return dealt.selectExpr("* EXCEPT (shard, copies, copy)", f"copy * {self.shards} + shard AS route")
+
+        asked = routed(probes.select("*", self._shard()), F.pmod(F.xxhash64("document", "line"), F.col("copies")))
+        filters = routed(self.filters, F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+        return (
+            asked.unionByName(filters, allowMissingColumns=True)
             .repartition("route")
             .sortWithinPartitions("route", F.isnull("cuckoo"))
-            .mapInArrow(_probe, routed.drop("route").schema.toNullable())
+            .mapInArrow(_probe, probes.schema.toNullable())
         )
-        confirmed = hits.join(self.counts.where(F.col("n_documents") >= self.min_documents), _LINE, "left_semi")
-        owner = free_name(docs, "document")
+
+    def _marked(self, docs: DataFrame, lines: str, dropped: str) -> DataFrame:
+        """Add the columns ``lines`` and ``dropped``; the second is null where no line is frequent.
+
+        Texts that lose no line are sieved out before the join, and stay where they are.
+        """
+        confirmed, owner = self._hits(docs).join(self.frequent, _LINE, "left_semi"), free_name(docs, "document")
         by_document = confirmed.groupBy(F.col("document").alias(owner)).agg(F.collect_set("line").alias(dropped))
-        joined = docs.join(materialize(by_document), _document() == F.col(owner), "left").drop(owner)
-        return joined.withColumn(lines, F.split(or_empty("text"), "\n"))
+        by_document = materialize(by_document)
+        affected, whole = sieve(docs, [F.col("doc_id").cast("long")], by_document.select(f"{owner}.doc_id"))
+        joined = affected.join(by_document, _document() == F.col(owner), "left").drop(owner)
+        return joined.union(whole.withColumn(dropped, F.lit(None))).withColumn(lines, F.split(or_empty("text"), "\n"))
 
 
 def drop_frequent_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -181,7 +271,7 @@ def _updated_filter(lines: pa.Table, stored: pa.Table) -> pa.Table:
     """Move one shard's lines that crossed the threshold into or out of its filter; rebuild a filter that is full."""
     keys, was, now = (lines[name].to_numpy() for name in ("low", "was_frequent", "is_frequent"))
     if not now.any():
-        return stored.slice(0, 0)
+        return pa.table({"shard": lines["shard"][:1], "cuckoo": pa.nulls(1, pa.binary())})
     cuckoo = CuckooFilter(stored["cuckoo"][0].as_py()) if stored.num_rows else None
     if cuckoo:
         cuckoo.delete(keys[was & ~now])

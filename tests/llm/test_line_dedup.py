@@ -5,11 +5,11 @@ from collections import Counter
 
 import numpy as np
 
-from ledgerloom.llm import definitions, queries
+from ledgerloom.llm import definitions, line_dedup, queries
 from ledgerloom.llm.cuckoo import CuckooFilter
 from ledgerloom.llm.line_dedup import LineIndex, drop_frequent_lines
 from tests.llm.corpus import ascii_lower, documents
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, largest_task_share, tuples
 
 
 def by_counting(indexed, rows, min_documents):
@@ -53,6 +53,31 @@ def test_insertions_and_deletions_equal_counting_what_is_left(spark, tmp_path, m
     assert emptied.counts.count() == emptied.filters.count() == emptied.members.count() == 0
 
 
+def test_a_change_stores_only_its_own_lines_and_the_shards_that_cross(spark, tmp_path):
+    rows = [(n, f"own {n}\nshared by three {n // 3}") for n in range(90)]
+    docs = documents(spark, rows)
+    LineIndex.empty(spark, min_documents=3, shards=8).insert(docs).save(f"{tmp_path}/monday")
+    LineIndex.load(spark, f"{tmp_path}/monday").delete(docs.where("doc_id = 0")).save(f"{tmp_path}/tuesday")
+    assert sorted(path.name for path in (tmp_path / "tuesday").iterdir()) == ["layer-1", "settings"]
+    tuesday = LineIndex.load(spark, f"{tmp_path}/tuesday")
+    change = tuesday.layers[-1]
+    assert (change.members.count(), change.counts.count(), change.filters.count()) == (1, 2, 1)
+
+    compact = tuesday.compact()
+    assert len(compact.layers) == 1
+    assert_same_rows(compact.report(docs), list(by_counting(rows[1:], rows, 3)))
+    assert_same_rows(tuesday.insert(docs).report(docs), list(by_counting(rows, rows, 3)))
+
+
+def test_a_hot_line_is_probed_in_many_tasks(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(line_dedup, "PROBES_PER_COPY", 20)
+    rows = [(n, "menu") for n in range(600)]
+    docs = documents(spark, rows)
+    index = LineIndex.empty(spark).insert(docs.where("doc_id < 10"))
+    assert largest_task_share(index._hits(docs)) < 0.6
+    assert_same_rows(index.report(docs), list(by_counting(rows[:10], rows, 10)))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_frequent_lines(documents(spark, [])).count() == 0
 
