@@ -24,6 +24,11 @@ class Island:
         fills = self._fills(bins)
         return len(fills), -int(fills @ fills)
 
+    def emptiest(self, bins: np.ndarray) -> tuple[int, int]:
+        """The first of the bins with most room, and its fill."""
+        fills = self._fills(bins)
+        return int(fills.argmin()), int(fills.min())
+
     def founders(self, count: int) -> list[np.ndarray]:
         """Best-fit decreasing, so that no result is worse than that, and best fits in slightly disturbed orders."""
         empty = np.full(len(self._lengths), UNPLACED)

@@ -3,6 +3,7 @@
 Documents are tokenised and cut into pieces. Pieces that fill a sequence need no planning. The others are dealt by
 length into shards of bounded size, so that every shard has the corpus's own mix of lengths. Each shard is evolved
 on a ring of islands, one group per island, and a shuffle between epochs carries each island's elite to the next.
+At the end the emptiest sequences, one of each shard, are packed together as wholes.
 """
 
 from collections.abc import Iterator
@@ -22,7 +23,10 @@ from ledgerloom.workspace import materialize, staged
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
-_INDIVIDUALS = "shard long, island int, lengths array<int>, bins array<int>, n_bins long, unevenness long"
+_INDIVIDUALS = (
+    "shard long, island int, lengths array<int>, bins array<int>, "
+    "n_bins long, unevenness long, emptiest long, least_fill long"
+)
 
 
 @dataclass(frozen=True)
@@ -129,9 +133,14 @@ def _plan(items: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
         islands = individuals.repartition(tasks, "shard", "island").groupBy("shard", "island")
         individuals = islands.applyInArrow(_epoch(epoch, capacity, evolution), _INDIVIDUALS)
 
-    best = individuals.groupBy("shard").agg(F.min(F.struct("n_bins", "unevenness", "bins"))["bins"].alias("bins"))
-    placed = shards.join(best, "shard").select("shard", F.inline(F.arrays_zip("items", "bins")))
-    in_bin = Window.partitionBy("shard", "bins").orderBy("items.item")
+    fittest = F.min(F.struct("n_bins", "unevenness", "bins", "emptiest", "least_fill")).alias("fittest")
+    best = materialize(individuals.groupBy("shard").agg(fittest).select("shard", "fittest.*"))
+    # Both sides grow with the pieces, so neither is left to a broadcast.
+    planned = shards.join(best.hint("merge"), "shard").join(_homes(best, capacity, evolution).hint("merge"), "shard")
+    placed = planned.select("shard", "emptiest", "home", F.inline(F.arrays_zip("items", "bins")))
+    own = F.struct("shard", F.col("bins").cast("long").alias("bin"))
+    sequence = F.when(F.col("bins") == F.col("emptiest"), F.col("home")).otherwise(own)
+    in_bin = Window.partitionBy(sequence).orderBy("items.item")
     return placed.select(
         "items.item",
         F.first("items.item").over(in_bin).alias("sequence_id"),
@@ -139,6 +148,22 @@ def _plan(items: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
     )
 
 
+def _homes(best: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
+    """The bin that each shard's emptiest bin goes into, which may be itself. Bins move whole, so none is added."""
+
+    def merge(leftovers: pa.Table) -> pa.Table:
+        leftovers = leftovers.sort_by("shard")
+        island = Island(leftovers["least_fill"].to_numpy(), capacity, np.random.default_rng(evolution.seed))
+        founders = island.founders(evolution.population)
+        bins = island.evolve(founders, evolution.population, evolution.children_per_epoch)[0]
+        _, firsts, places = np.unique(bins, return_index=True, return_inverse=True)
+        homes = leftovers.select(["shard", "emptiest"]).rename_columns(["shard", "bin"]).take(firsts[places])
+        return pa.table({"shard": leftovers["shard"], "home": homes.to_struct_array()})
+
+    leftovers = best.selectExpr("shard", "emptiest", "least_fill", f"shard div {evolution.shard_pieces} AS pool")
+    return leftovers.groupBy("pool").applyInArrow(merge, "shard long, home struct<shard: long, bin: long>")
+
+
 def _epoch(epoch: int, capacity: int, evolution: Evolution):
     def evolve_island(rows: pa.Table) -> pa.Table:
         shard, number = rows["shard"][0].as_py(), rows["island"][0].as_py()
@@ -152,6 +177,7 @@ def _epoch(epoch: int, capacity: int, evolution: Evolution):
         members = [*survivors, survivors[0]]
         homes = [number] * len(survivors) + [(number + 1) % evolution.islands]
         n_bins, unevenness = zip(*map(island.cost, members))
+        emptiest, least_fill = zip(*map(island.emptiest, members))
         return pa.table(
             {
                 "shard": [shard] * len(members),
@@ -160,6 +186,8 @@ def _epoch(epoch: int, capacity: int, evolution: Evolution):
                 "bins": [bins.astype(np.int32) for bins in members],
                 "n_bins": n_bins,
                 "unevenness": unevenness,
+                "emptiest": emptiest,
+                "least_fill": least_fill,
             }
         )
 

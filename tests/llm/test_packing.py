@@ -81,6 +81,14 @@ def test_the_islands_beat_best_fit_decreasing_and_reruns_agree(spark):
     assert lower_bound(np.array(lengths), 1000) == 20 <= len({row[1] for row in plan}) < best_fit_bins
 
 
+def test_the_emptiest_sequences_of_the_shards_are_packed_together(spark):
+    """Each of the eight shards fills two sequences and begins a third."""
+    items = table(spark, [(number, 25) for number in range(72)], "item long, length long")
+    plan = tuples(pack(items, 100, Evolution(shard_pieces=9)), "sequence_id", "offset")
+    filled = sorted({sequence for sequence, _ in plan})
+    assert plan == [(sequence, offset) for sequence in filled for offset in (0, 25, 50, 75)] and len(filled) == 18
+
+
 def fewest_bins(lengths, capacity, fills=()):
     """By trying every bin for every item."""
     if not lengths:
