@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import text_slices
+from ledgerloom.llm.bloom import sieve
 from ledgerloom.llm.columns import compacted, free_name
 from ledgerloom.llm.components import components
 from ledgerloom.llm.shingles import Likeness, band_buckets, link_sets, shingle_sets, signatures
@@ -158,7 +159,9 @@ def _own_block() -> Column:
 
 
 def _texts_of(members: DataFrame, docs: DataFrame) -> DataFrame:
-    wanted = _versions(docs).join(members.select("set_no", *_VERSION), _VERSION)
+    """Most documents are no candidates, and are sieved out before their texts would be shuffled."""
+    members = compacted(members.select("set_no", *_VERSION))
+    wanted = sieve(_versions(docs), ["doc_id"], members.select("doc_id")).possible.join(members, _VERSION)
     return wanted.select("set_no", "text").dropDuplicates(["set_no"])
 
 
