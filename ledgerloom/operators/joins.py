@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from ledgerloom.functions.syntax import names
 from ledgerloom.operators.per_key import summarise
 
-FAN_OUT_SALTS = 16
+SUBSCRIBERS_PER_SALT = 4
 ROWS_PER_SALT = 64
 
 
@@ -26,17 +26,16 @@ def lookup(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "
     return joined.drop("_key_hash")
 
 
-def fan_out(
-    rows: DataFrame, subscribers: DataFrame, key: Sequence[str], spread_by: str, salts: int = FAN_OUT_SALTS
-) -> DataFrame:
-    """Give each row to every subscriber of its key.
+def fan_out(rows: DataFrame, subscribers: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
+    """Give each row to every subscriber of its key. Reads ``subscribers`` twice.
 
-    A popular key makes little input but much output, which size-based skew handling cannot see. So ``rows`` are
-    salted by the column ``spread_by`` and the narrow subscriber list is repeated once per salt. The join must
+    A popular key makes little input but much output, which size-based skew handling cannot see. So each key gets a
+    salt per ``SUBSCRIBERS_PER_SALT`` of its subscribers, up to two for every shuffle partition. Its ``rows`` are dealt
+    over those by the column ``spread_by``, and only the subscribers of popular keys are repeated. The join must
     shuffle: after a broadcast, a key's rows would stay together in the task that holds them now.
     """
-    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {salts}) AS _salt")
-    repeated = subscribers.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
+    salts = summarise(subscribers, key, _salts=f"least(ceil(count(*) / {SUBSCRIBERS_PER_SALT}), {2 * _tasks(rows)})")
+    salted, repeated = _dealt(rows, salts, key, spread_by), _repeated(subscribers, salts, key)
     return repeated.join(salted.hint("merge"), [*key, "_salt"]).drop("_salt")
 
 
@@ -48,12 +47,20 @@ def pair_up(left: DataFrame, right: DataFrame, key: Sequence[str], spread_by: st
     and merge them again.
     """
     salts = summarise(left, key, _salts=f"ceil(count(*) / {ROWS_PER_SALT})")
-    salted = lookup(left, salts, key, "inner").selectExpr(
-        "* EXCEPT (_salts)", f"pmod(hash({spread_by}), _salts) AS _salt"
-    )
-    repeated = lookup(right, salts, key, "inner").selectExpr(
-        "* EXCEPT (_salts)", "explode(sequence(0, _salts - 1)) AS _salt"
-    )
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted, repeated = (side.repartition(tasks, *key, "_salt") for side in (salted, repeated))
+    sides = _dealt(left, salts, key, spread_by), _repeated(right, salts, key)
+    salted, repeated = (side.repartition(_tasks(left), *key, "_salt") for side in sides)
     return salted.join(repeated.hint("merge"), [*key, "_salt"]).drop("_salt")
+
+
+def _dealt(rows: DataFrame, salts: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
+    """Each row with one of its key's salts."""
+    return lookup(rows, salts, key, "inner").selectExpr("* EXCEPT (_salts)", f"pmod(hash({spread_by}), _salts) _salt")
+
+
+def _repeated(rows: DataFrame, salts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row once for every salt of its key."""
+    return lookup(rows, salts, key, "inner").selectExpr("* EXCEPT (_salts)", "explode(sequence(0, _salts - 1)) _salt")
+
+
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

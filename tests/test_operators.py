@@ -67,6 +67,16 @@ def test_one_popular_key_fans_out_in_many_tasks_even_if_a_broadcast_would_fit(sp
         assert largest_task_share(fan_out(rows, subscribers, ["key"], spread_by="id")) < 0.5
 
 
+def test_a_key_is_spread_over_more_tasks_the_more_subscribers_it_has(spark, many_partitions):
+    rows = spark.range(0, 1000, 1, 2).selectExpr("id", "id div 500 AS key")
+    subscribers = spark.range(0, 403, 1, 2).selectExpr("id AS subscriber", "id div 400 AS key")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "48"}):
+        placed = fan_out(rows, subscribers, ["key"], spread_by="id").selectExpr("key", "spark_partition_id() AS task")
+        popular, rare = tuples(summarise(placed, ["key"], pairs="count(*)", tasks="count(DISTINCT task)"))
+    assert popular[1] == 500 * 400 and popular[2] > 32
+    assert rare == (1, 500 * 3, 1)
+
+
 def test_pairing_up_equals_a_join(spark, skewed):
     others = spark.range(9).selectExpr("id AS other", "nullif(id div 3, 2) AS key")
     assert_same_rows(pair_up(skewed, others, ["key"], spread_by="id"), skewed.join(others, "key"))
