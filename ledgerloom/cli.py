@@ -215,9 +215,9 @@ def stream_events(run: StreamRun, job: Literal[*EVENT_STREAMS], buckets: int | N
     return groups.referee_dice(run, buckets)
 
 
-def stream_pairs(run: StreamRun, requests: str) -> DataFrame:
+def stream_pairs(run: StreamRun, requests: str, within_seconds: int | None = None) -> DataFrame:
     """Pair the commands landing in --requests with the responses landing in --source."""
-    return request_pairs.pair_requests(run, requests)
+    return request_pairs.pair_requests(run, requests, within_seconds)
 
 
 def stream_timeouts(run: StreamRun, requests: str, within_seconds: int | None = None) -> DataFrame:

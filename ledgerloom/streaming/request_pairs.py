@@ -1,10 +1,14 @@
 """Pairing the stream of commands with the stream of responses."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ledgerloom.functions.dates import utc_day
+from ledgerloom.operators.per_key import summarise
 from ledgerloom.plans.chat import commands
+from ledgerloom.sources.append_log import AppendLog
+from ledgerloom.sources.settings import fixed_setting
+from ledgerloom.sources.tables import report_frame
 from ledgerloom.streaming.bot_loop import response_log
 from ledgerloom.streaming.runner import StreamRun, each_batch, with_day
 from ledgerloom.workspace import materialize
@@ -14,12 +18,13 @@ PAIR_SCHEMA = """
     call_id bigint, event_id bigint, request_type bigint, event_type bigint, succeeded boolean, latency_ms bigint"""
 
 
-def pair_requests(run: StreamRun, request_source: str) -> DataFrame:
+def pair_requests(run: StreamRun, request_source: str, within_seconds: int | None = None) -> DataFrame:
     """Add to ``pairs`` each command with every response that came within the time limit, whichever lands first.
 
     A stream-stream join would have to drop late rows or hold both streams for ever. Here each side is logged by
-    day, and a micro-batch meets only the other side's rows of its own and the neighbouring days.
+    day, and a micro-batch meets only the other side's rows that lie within the limit of its own.
     """
+    limit = time_limit(run, within_seconds)
     calls, answers = run.daily_log("calls", CALL_SCHEMA, ["call_id"]), response_log(run)
     pairs = run.daily_log("pairs", PAIR_SCHEMA, ["call_id", "event_id"])
 
@@ -27,9 +32,10 @@ def pair_requests(run: StreamRun, request_source: str) -> DataFrame:
         batch = materialize(batch.distinct())
         new_calls = batch.where("call_id IS NOT NULL").select(calls.columns)
         new_answers = batch.where("call_id IS NULL").select(answers.columns)
-        days = {day + timedelta(days=step) for day in pairs.partitions_of(batch) for step in (-1, 0, 1)}
-        found = commands.timely_pairs(new_calls, new_answers.union(answers.read(days))).union(
-            commands.timely_pairs(calls.read(days), new_answers)
+        old_answers = logged_within(answers, "received_at", new_calls.selectExpr("unix_seconds(sent_at)"), limit)
+        old_calls = logged_within(calls, "sent_at", new_answers.select(F.unix_seconds("received_at") - limit), limit)
+        found = commands.timely_pairs(new_calls, new_answers.union(old_answers), limit).union(
+            commands.timely_pairs(old_calls, new_answers, limit)
         )
         pairs.append_new(with_day(found))
         calls.append_new(new_calls)
@@ -39,3 +45,23 @@ def pair_requests(run: StreamRun, request_source: str) -> DataFrame:
     received = with_day(commands.responses(run.read("bot_events")))
     run.process(pairs=each_batch(sent.unionByName(received, allowMissingColumns=True), handle))
     return pairs.read().drop("day")
+
+
+def time_limit(run: StreamRun, within_seconds: int | None) -> int:
+    """The seconds in which a response is timely. An output folder keeps those it began with, by default a minute."""
+    if within_seconds is not None and within_seconds < 1:
+        raise ValueError("within_seconds must be at least 1")
+    return fixed_setting(run.spark, run.output, "within_seconds", within_seconds, commands.ANSWER_WITHIN_SECONDS)
+
+
+def logged_within(log: AppendLog, instant: str, starts: DataFrame, seconds: int) -> DataFrame:
+    """At least the rows of a daily log whose ``instant`` is up to ``seconds`` after one of the epoch ``starts``.
+
+    Each day is searched from its earliest start to its latest end, so a late row adds only its own day.
+    """
+    days = f"sequence({utc_day('timestamp_seconds(start)')}, {utc_day(f'timestamp_seconds(start + {seconds})')})"
+    reached = starts.toDF("start").selectExpr("start", f"explode({days}) AS day")
+    spans = summarise(reached, ["day"], earliest="min(start)", latest=f"max(start) + {seconds}").collect()
+    by_day = F.broadcast(report_frame(log.spark, spans, "day date, earliest bigint, latest bigint"))
+    stored = log.read({span.day for span in spans}).join(by_day, "day")
+    return stored.where(f"unix_seconds({instant}) BETWEEN earliest AND latest").select(log.columns)

@@ -6,6 +6,7 @@ that it does not settle are stored, and only they are compared with the log of a
 however late it lands, and so does a command that the join drops because it lies behind the watermark.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,12 +18,14 @@ from ledgerloom.operators.per_key import summarise
 from ledgerloom.plans.chat import commands
 from ledgerloom.session import session_settings
 from ledgerloom.sources.append_log import AppendLog
-from ledgerloom.sources.settings import fixed_setting
 from ledgerloom.sources.versioned_table import VersionedTable, keep_latest
+from ledgerloom.streaming.request_pairs import time_limit
 from ledgerloom.streaming.runner import StreamRun, each_batch, with_day
 from ledgerloom.workspace import materialize
 
 ALERT_SCHEMA = "call_id bigint, request_id string, port bigint, request_type bigint, deadline timestamp"
+# A batch with news of more request ids than this finds their stored commands by a shuffle. An id takes eight bytes.
+MAX_BROADCAST_IDS = 1_000_000
 
 _SINK = "timeouts"
 _CALL = ["call_id", "request_id", "port", "request_type", "sent_at", "deadline"]
@@ -36,7 +39,7 @@ def watch_timeouts(run: StreamRun, request_source: str, within_seconds: int | No
     A command that has none when a command or response from ``run.lateness`` after its deadline has come is added once
     to ``alerts``. An output folder keeps the limit it was begun with, by default a minute.
     """
-    limit = fixed_setting(run.spark, run.output, "within_seconds", within_seconds, commands.ANSWER_WITHIN_SECONDS)
+    limit = time_limit(run, within_seconds)
     events, requests = run.read("bot_events"), run.read("bot_requests", request_source)
     calls = requests.selectExpr(*_CALL[:-1], f"timestamp_micros(unix_micros(sent_at) + {limit * 10**6}L) AS deadline")
     answers = commands.responses(events).select("request_id", "event_id", "received_at")
@@ -59,7 +62,7 @@ def read_unanswered(spark: SparkSession, output: str) -> DataFrame:
     after its deadline; and ``pending`` until then.
     """
     latency = f"{whole_milliseconds('sent_at', 'answer.received_at')} AS latency_ms"
-    standing = _unanswered(spark, output).read().where("status IS NOT NULL")
+    standing = unanswered_table(spark, output).read().where("status IS NOT NULL")
     return standing.selectExpr("call_id", "port", "request_type", "deadline", "status", "answer.event_id", latency)
 
 
@@ -67,11 +70,29 @@ def alert_log(run: StreamRun) -> AppendLog:
     return run.daily_log("alerts", ALERT_SCHEMA, ["call_id"])
 
 
-def _unanswered(spark: SparkSession, output: str) -> VersionedTable:
+def unanswered_table(spark: SparkSession, output: str) -> VersionedTable:
     """A row without a status withdraws its command. The name of a commit ends with the latest time seen so far."""
     return VersionedTable(spark, f"{output}/unanswered", merge=keep_latest(["call_id"]))
 
 
+def open_to_change(table: VersionedTable, ids: DataFrame, clock: int, max_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
+    """The stored commands whose deadline had not passed at ``clock``, in microseconds, and those with these ids.
+
+    Neither a deadline nor an id ever changes. So with up to ``max_ids`` ids, the other commands are dropped as they
+    are scanned, before their versions would be shuffled to be merged.
+    """
+    hashes = materialize(ids.selectExpr("xxhash64(request_id) AS id_hash").distinct())
+    hashes = F.broadcast(hashes) if hashes.count() <= max_ids else hashes
+
+    def narrowed(stored: DataFrame) -> DataFrame:
+        named = stored.join(hashes, F.xxhash64("request_id") == F.col("id_hash"), "left")
+        return named.where(f"id_hash IS NOT NULL OR unix_micros(deadline) >= {clock}L").drop("id_hash")
+
+    # A table of one version is read without its merge, and so is narrowed afterwards.
+    merged = replace(table, merge=lambda versions: table.merge(narrowed(versions))).read()
+    return narrowed(merged).where("status IS NOT NULL")
+
+
 def _join_verdicts(calls: DataFrame, answers: DataFrame, limit: int, lateness: str) -> DataFrame:
     """Each ``call_id`` that is ``met`` in time, at once, or ``given_up``, when the watermark has passed its deadline.
 
@@ -86,18 +107,19 @@ def _join_verdicts(calls: DataFrame, answers: DataFrame, limit: int, lateness: s
     )
     in_time = f"received_at >= sent_at AND received_at <= sent_at + INTERVAL {limit} SECONDS"
     joined = waiting.join(arrived, F.expr(f"asked = request_id AND sent_slot = slot AND {in_time}"), "left_outer")
-    return joined.selectExpr("IF(received_at IS NULL, 'given_up', 'met') AS news", "call_id")
+    return joined.selectExpr("IF(received_at IS NULL, 'given_up', 'met') AS news", "call_id", "asked AS request_id")
 
 
 def _reconcile(run: StreamRun, batch: DataFrame, name: str) -> None:
     """Take in one micro-batch. The table is written last, so a batch that is run again comes to the same rows."""
-    table, log = _unanswered(run.spark, run.output), run.daily_log("answers", _ANSWER_SCHEMA, ["event_id"])
+    table, log = unanswered_table(run.spark, run.output), run.daily_log("answers", _ANSWER_SCHEMA, ["event_id"])
     news = materialize(summarise(batch, batch.drop("clock").columns, clock="max(clock)"))
-    earlier_clock = table.last_batch().rpartition("@")[2] if table.exists() else _BEFORE_ALL_ROWS
+    earlier_clock = int(table.last_batch().rpartition("@")[2]) if table.exists() else _BEFORE_ALL_ROWS
     clock = news.selectExpr(f"greatest(max(clock), {earlier_clock}L)").first()[0]
 
     received = with_day(news.where("news = 'received'")).select(log.columns)
-    doubtful = materialize(_doubtful_calls(news, table, run.is_behind_watermark(_SINK, name, "sent_at")))
+    missed_the_join = run.is_behind_watermark(_SINK, name, "sent_at")
+    doubtful = materialize(_doubtful_calls(news, table, earlier_clock, missed_the_join))
     answered = commands.with_first_answer(doubtful, received.union(_logged_since_sent(log, doubtful.where("is_new"))))
     status = f"""CASE
         WHEN answer.received_at <= deadline THEN NULL
@@ -112,7 +134,7 @@ def _reconcile(run: StreamRun, batch: DataFrame, name: str) -> None:
     table.upsert(judged.select(*_CALL, "status", "answer", "is_given_up"), f"{name}@{clock}")
 
 
-def _doubtful_calls(news: DataFrame, table: VersionedTable, missed_the_join: Column) -> DataFrame:
+def _doubtful_calls(news: DataFrame, table: VersionedTable, earlier_clock: int, missed_the_join: Column) -> DataFrame:
     """The batch's calls that the join did not settle, and the stored calls that the batch may change."""
 
     def calls_that(happened: str) -> DataFrame:
@@ -123,7 +145,8 @@ def _doubtful_calls(news: DataFrame, table: VersionedTable, missed_the_join: Col
         {"status": F.lit(None), "answer": F.lit(None).cast(commands.ANSWER_TYPE)}
     )
     if table.exists():
-        calls = calls.unionByName(table.read().where("status IS NOT NULL"))
+        concerned = news.where("news IN ('received', 'given_up')")
+        calls = calls.unionByName(open_to_change(table, concerned, earlier_clock))
     answered_ids = news.where("news = 'received'").selectExpr("request_id", "true AS has_news").distinct()
     affected = (
         lookup(calls, answered_ids, ["request_id"])

@@ -15,9 +15,19 @@ from ledgerloom.plans.scorecard.standard_card import approved_card
 from ledgerloom.session import session_settings
 from ledgerloom.sources.tables import read_table
 from ledgerloom.streaming import bot_loop, groups, landing, queries, request_pairs, request_timeouts, scoring, signals
-from ledgerloom.streaming.runner import StreamRun
+from ledgerloom.streaming.runner import StreamRun, with_day
 from tests import chat_rows
-from tests.support import arrow_table, assert_same_rows, defined_rows, frame, instant, records, stop_at_write, tuples
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    defined_rows,
+    frame,
+    instant,
+    physical_plan,
+    records,
+    stop_at_write,
+    tuples,
+)
 from tests.unreadable import unreadable
 
 
@@ -159,6 +169,11 @@ def response(event_id, request_id, time, event_type=400):
     return row | {"received_at": instant(f"2021-03-{time}")}
 
 
+def call(call_id, time):
+    row = {"call_id": call_id, "port": 1, "request_type": 300, "request_id": f"r{call_id}"}
+    return row | {"sent_at": instant(f"2021-03-{time}")}
+
+
 def test_the_gateway_searches_its_log_only_for_rows_behind_the_watermark(spark, run):
     def logged_after(run, *events):
         land(arrow_table("bot_events", list(events)), run.source)
@@ -178,9 +193,7 @@ def test_commands_go_from_pending_to_timed_out_and_late_answers_still_count(run,
     run = replace(run, files_per_batch=None)
 
     def table_after(calls, events):
-        sent = {"port": 1, "request_type": 300}
-        rows = [sent | {"call_id": n, "request_id": f"r{n}", "sent_at": instant(f"2021-03-{at}")} for n, at in calls]
-        land(arrow_table("bot_requests", rows), tmp_path / "requests")
+        land(arrow_table("bot_requests", [call(*sent) for sent in calls]), tmp_path / "requests")
         land(arrow_table("bot_events", events), run.source)
         table = request_timeouts.watch_timeouts(run, f"{tmp_path}/requests")
         alerts = [call_id for (call_id,) in tuples(request_timeouts.alert_log(run).read(), "call_id")]
@@ -211,6 +224,55 @@ def test_unanswered_commands_do_not_depend_on_arrival_order_or_stops(run, noisy_
     assert_same_rows(job(run), defined_rows("request_timeout_stream", noisy_chat))
 
 
+def test_stored_commands_that_a_batch_cannot_change_reach_no_shuffle(spark, run, many_partitions):
+    table = request_timeouts.unanswered_table(spark, run.output)
+
+    def store(status, *calls):
+        sent = frame(spark, "bot_requests", list(calls))
+        table.upsert(sent.selectExpr("*", "sent_at + INTERVAL 1 MINUTE AS deadline", f"string({status}) AS status"))
+
+    overdue = [call(number, "01T10:00") for number in (1, 2, 3)]
+    store("'pending'", *overdue, call(4, "02T09:59"))
+    store("IF(call_id = 3, NULL, 'timed_out')", *overdue)
+    answers = frame(spark, "bot_events", [response(number, f"r{number}", "02T10:00") for number in (2, 3, 4, 5)])
+    clock = int(instant("2021-03-02T10:00").timestamp()) * 10**6
+    few, many = (request_timeouts.open_to_change(table, answers, clock, limit) for limit in (4, 3))
+
+    assert tuples(few, "call_id", "status") == tuples(many, "call_id", "status") == [(2, "timed_out"), (4, "pending")]
+    below_the_last_shuffle = physical_plan(few).rpartition("Exchange hashpartitioning")[2]
+    assert "BroadcastHashJoin" in below_the_last_shuffle and "Broadcast" not in physical_plan(many)
+
+
+def test_a_daily_log_is_searched_within_each_days_own_span(spark, run):
+    log = run.daily_log("calls", request_pairs.CALL_SCHEMA, ["call_id"])
+    times = ["01T09:59:59", "01T10:00", "01T10:01:00.5", "01T10:01:01", "02T10:00", "04T00:00:30", "04T00:00:31"]
+    log.append(with_day(frame(spark, "bot_requests", [call(*sent) for sent in enumerate(times)]), "sent_at"))
+    starts = frame(spark, "bot_requests", [call(7, "01T10:00"), call(8, "03T23:59:30")])
+    starts = starts.selectExpr("unix_seconds(sent_at)")
+    assert tuples(request_pairs.logged_within(log, "sent_at", starts, 60), "call_id") == [(1,), (2,), (5,)]
+    assert request_pairs.logged_within(log, "sent_at", starts.limit(0), 60).isEmpty()
+
+
+def test_pairing_keeps_its_limit_and_reads_another_day_only_around_midnight(run, tmp_path):
+    run, requests = replace(run, files_per_batch=None), f"{tmp_path}/requests"
+
+    def pairs_after(calls, events, within_seconds=None):
+        land(arrow_table("bot_requests", calls), requests)
+        land(arrow_table("bot_events", events), run.source)
+        return request_pairs.pair_requests(run, requests, within_seconds)
+
+    with pytest.raises(ValueError, match="at least 1"):
+        request_pairs.pair_requests(run, requests, 0)
+    early_answers = [response(4, "r4", "03T00:01"), response(5, "r5", "02T13:02"), response(6, "r6", "02T13:02:00.5")]
+    pairs_after([call(1, "01T23:59"), call(2, "02T12:00"), call(3, "03T00:00")], early_answers, 120)
+    with unreadable(run.output, but="day=2021-03-02"):
+        pairs_after([call(5, "02T13:00"), call(6, "02T13:00")], [response(2, "r2", "02T12:02")])
+    pairs = pairs_after([call(4, "02T23:59")], [response(1, "r1", "02T00:01")])
+    assert tuples(pairs, "call_id", "event_id", "latency_ms") == [(n, n, 120_000) for n in (1, 2, 4, 5)]
+    with pytest.raises(ValueError, match="within_seconds = 120"):
+        request_pairs.pair_requests(run, requests, 60)
+
+
 def test_requests_meet_their_responses_whichever_lands_first(run, noisy_chat, tmp_path):
     early_calls, late_calls = deliveries(noisy_chat, "bot_requests", 2)
 
