@@ -12,6 +12,8 @@ from ledgerloom.operators.per_key import summarise
 
 SUBSCRIBERS_PER_SALT = 4
 ROWS_PER_SALT = 64
+# A task makes about this many rows of a fan-out, few enough to sort or aggregate them in memory.
+ROWS_PER_TASK = 500_000
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -26,16 +28,31 @@ def lookup(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "
     return joined.drop("_key_hash")
 
 
-def fan_out(rows: DataFrame, subscribers: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
+def fan_out_tasks(rows: DataFrame, subscribers: DataFrame, key: Sequence[str]) -> int:
+    """A task per ``ROWS_PER_TASK`` rows of the join, and at least one per core. Joins only the counts per key."""
+    counts = summarise(rows, key, _rows="count(*)").join(summarise(subscribers, key, _copies="count(*)"), list(key))
+    (tasks,) = counts.selectExpr(f"ceil(sum(_rows * _copies) / {ROWS_PER_TASK})").first()
+    return max(tasks or 0, rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def fan_out(
+    rows: DataFrame, subscribers: DataFrame, key: Sequence[str], spread_by: str, tasks: int | None = None
+) -> DataFrame:
     """Give each row to every subscriber of its key. Reads ``subscribers`` twice.
 
     A popular key makes little input but much output, which size-based skew handling cannot see. So each key gets a
-    salt per ``SUBSCRIBERS_PER_SALT`` of its subscribers, up to two for every shuffle partition. Its ``rows`` are dealt
+    salt per ``SUBSCRIBERS_PER_SALT`` of its subscribers, up to two for every partition. Its ``rows`` are dealt
     over those by the column ``spread_by``, and only the subscribers of popular keys are repeated. The join must
     shuffle: after a broadcast, a key's rows would stay together in the task that holds them now.
+
+    There are ``tasks`` partitions, or the session's shuffle partitions if those are more. They are fixed, since
+    adaptive execution would merge them by the size of their input. Without ``tasks``, both sides are read once more,
+    at the call, to count the output.
     """
-    salts = summarise(subscribers, key, _salts=f"least(ceil(count(*) / {SUBSCRIBERS_PER_SALT}), {2 * _tasks(rows)})")
-    salted, repeated = _dealt(rows, salts, key, spread_by), _repeated(subscribers, salts, key)
+    tasks = max(tasks or fan_out_tasks(rows, subscribers, key), _tasks(rows))
+    salts = summarise(subscribers, key, _salts=f"least(ceil(count(*) / {SUBSCRIBERS_PER_SALT}), {2 * tasks})")
+    sides = _dealt(rows, salts, key, spread_by), _repeated(subscribers, salts, key)
+    salted, repeated = (side.repartition(tasks, *key, "_salt") for side in sides)
     return repeated.join(salted.hint("merge"), [*key, "_salt"]).drop("_salt")
 
 

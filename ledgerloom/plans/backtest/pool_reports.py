@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.numbers import finite, ratio
 from ledgerloom.functions.syntax import literal
 from ledgerloom.operators.intervals import in_force
-from ledgerloom.operators.joins import fan_out
+from ledgerloom.operators.joins import fan_out, fan_out_tasks
 from ledgerloom.operators.per_key import summarise
 from ledgerloom.plans.backtest.commissions import commission
 from ledgerloom.plans.backtest.crossover import BY_DAY, DEFAULT_INDICATOR, bars_with_orders
@@ -32,6 +32,9 @@ def equity_curve(
 
     A code that does not trade keeps its last close. The benchmark puts an equal share into every code at its first
     close. Each figure is a running sum of daily changes, so no code needs a row for the days it is not quoted.
+
+    The number of tasks follows the number of bars in all pools. The changes are summed per pool and day before a
+    pool's days come together, so a large pool is spread over many tasks too.
     """
     ordered, pools = materialize(bars_with_orders(bars, lines, indicator)), pool_members(watch_lists, bars)
     traded = account_flows(materialize(holdings(ordered, schedule)), pools, starting_cash).selectExpr(
@@ -45,13 +48,15 @@ def equity_curve(
     )
     step = f"(close_price - lag(close_price) OVER ({BY_DAY})) / first(close_price) OVER ({BY_DAY})"
     steps = ordered.selectExpr("code", "bar_date", f"{step} AS step").union(bars.selectExpr("code", "bar_date", "0D"))
-    quoted = fan_out(summarise(steps, ["code", "bar_date"], step="sum(step)"), pools, ["code"], spread_by="bar_date")
+    code_days, tasks = summarise(steps, ["code", "bar_date"], step="sum(step)"), fan_out_tasks(bars, pools, ["code"])
+    quoted = fan_out(code_days, pools, ["code"], spread_by="bar_date", tasks=tasks)
     changes = quoted.selectExpr("list_id", "bar_date", "step / pool_size AS step").unionByName(traded, True)
     sums = {name: f"coalesce(sum({name}), 0)" for name in changes.columns[2:]}
 
     cash = literal(float(starting_cash))
     return (
-        summarise(changes, ["list_id", "bar_date"], **sums)
+        summarise(changes.repartition(tasks, "list_id", "bar_date"), ["list_id", "bar_date"], **sums)
+        .repartition(tasks, "list_id")
         .selectExpr(
             "*",
             f"{cash} + sum(proceeds - fees) {_SO_FAR} AS cash",

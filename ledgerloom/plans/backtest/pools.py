@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.numbers import ratio
-from ledgerloom.operators.joins import fan_out, lookup
+from ledgerloom.operators.joins import fan_out, fan_out_tasks, lookup
 from ledgerloom.operators.per_key import summarise
 from ledgerloom.plans.backtest.commissions import commission, with_rates
 from ledgerloom.plans.backtest.crossover import BY_DAY, DEFAULT_INDICATOR, bars_with_orders, orders
@@ -16,7 +16,7 @@ from ledgerloom.workspace import materialize
 STARTING_CASH = 100_000.0
 # The input tables, in the order in which the functions here take them.
 POOL_TABLES = ("watch_lists", "daily_bars", "price_fair")
-# A task compounds about this many accounts side by side.
+# A task compounds about this many accounts side by side, or fewer if their pools are large.
 ACCOUNTS_PER_TEAM = 256
 
 
@@ -27,13 +27,15 @@ def daily_actions(
     quoted = bars.selectExpr("code", "bar_date", "0 AS change")
     ordered = orders(bars, lines, indicator).selectExpr("code", "order_date", "IF(side = 'buy', 1, -1)")
     code_days = summarise(quoted.union(ordered), ["code", "bar_date"], change="sum(change)")
+    members, key = watch_lists.distinct(), ["list_id", "bar_date"]
+    tasks = fan_out_tasks(bars, members, ["code"])
     pool_days = summarise(
-        fan_out(code_days, watch_lists.distinct(), ["code"], spread_by="bar_date"),
-        ["list_id", "bar_date"],
+        fan_out(code_days, members, ["code"], spread_by="bar_date", tasks=tasks).repartition(tasks, *key),
+        key,
         buys="count_if(change > 0)",
         sells="count_if(change < 0)",
     )
-    return pool_days.selectExpr(
+    return pool_days.repartition(tasks, "list_id").selectExpr(
         "*",
         "sum(buys - sells) OVER (PARTITION BY list_id ORDER BY bar_date ROWS UNBOUNDED PRECEDING) AS open_positions",
         "buys + sells = 0 AS no_action",
@@ -121,7 +123,7 @@ def pool_members(watch_lists: DataFrame, bars: DataFrame) -> DataFrame:
     """Each list's quoted codes, with its ``pool_size`` and its ``seat`` among the ``seats`` of its ``team``."""
     members = materialize(lookup(watch_lists.distinct(), bars.select("code").distinct(), ["code"], "left_semi"))
     sizes = summarise(members, ["list_id"], pool_size="count(*)")
-    teams = max(members.sparkSession.sparkContext.defaultParallelism, sizes.count() // ACCOUNTS_PER_TEAM)
+    teams = max(fan_out_tasks(bars, members, ["code"]), sizes.count() // ACCOUNTS_PER_TEAM)
     seated = sizes.selectExpr("*", f"pmod(xxhash64(list_id), {teams}) AS team").selectExpr(
         "*",
         "row_number() OVER (PARTITION BY team ORDER BY list_id) - 1 AS seat",
@@ -163,8 +165,9 @@ def account_flows(held: DataFrame, pools: DataFrame, starting_cash: float) -> Da
     on the account. So Spark works out those earnings once per code and adds them up; a pool of any size has at most
     a row per pair of days and one per sell. Only the days are sequential.
     """
+    tasks = fan_out_tasks(held, pools, ["code"])
     flows = summarise(
-        fan_out(held, pools, ["code"], spread_by="day"),
+        fan_out(held, pools, ["code"], spread_by="day", tasks=tasks).repartition(tasks, "list_id", "day"),
         ["list_id", "pool_size", "team", "seat", "seats", "day", "entry_day", "fee_per_stake"],
         gain_per_stake="sum(gain_per_stake)",
         cash_per_stake="sum(cash_per_stake)",
@@ -173,10 +176,10 @@ def account_flows(held: DataFrame, pools: DataFrame, starting_cash: float) -> Da
         n_opened="count_if(side = 'buy') - count_if(side = 'sell')",
     )
     first_day, last_day = held.selectExpr("min(day)", "max(day)").first()
-    return _compound(flows, starting_cash, range(first_day or 0, (last_day or 0) + 1))
+    return _compound(flows, starting_cash, range(first_day or 0, (last_day or 0) + 1), tasks)
 
 
-def _compound(flows: DataFrame, starting_cash: float, calendar: range) -> DataFrame:
+def _compound(flows: DataFrame, starting_cash: float, calendar: range, tasks: int) -> DataFrame:
     """Take one vectorised step per day for all accounts of a team, remembering only their start values."""
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,5 +205,6 @@ def _compound(flows: DataFrame, starting_cash: float, calendar: range) -> DataFr
                 values += np.bincount(seat, stake[rows] * flow["gain_per_stake"][rows] - fees, len(values))
             yield batch.append_column("start_value", pa.array(start_value)).append_column("stake", pa.array(stake))
 
-    in_order = flows.repartition("team").sortWithinPartitions("team", "day", "entry_day", "fee_per_stake")
+    by_team = flows.repartitionById(tasks, flows["team"].cast("int"))
+    in_order = by_team.sortWithinPartitions("team", "day", "entry_day", "fee_per_stake")
     return in_order.mapInArrow(follow, f"{flows.schema.toNullable().toDDL()}, start_value double, stake double")

@@ -12,11 +12,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerloom.operators import joins
 from ledgerloom.plans.backtest import fair_value, performance, pool_reports, pools, price_files, prices, queries
 from ledgerloom.plans.backtest.commissions import SCHEDULE_SCHEMA, commission, with_rates
 from ledgerloom.sources.code_export import CodeExport
 from ledgerloom.sources.tables import read_table
-from tests.support import assert_same_rows, defined_rows, frame, records, tuples, write_tables
+from tests.support import assert_same_rows, defined_rows, frame, largest_task_share, records, tuples, write_tables
 
 FIRST_DAY = date(2012, 11, 20)
 
@@ -397,6 +398,30 @@ def test_pools_against_the_most_traded_security_a_short_lived_one_and_an_unknown
     assert_same_rows(queries.pool_alpha_report(spark, data, "?"), unknown)
 
 
+@pytest.fixture
+def crowded_market(tmp_path, monkeypatch):
+    """Few codes in many pools: the input is tiny, but the pools' 12,000 bars are work for 40 tasks."""
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 300)
+    rng, codes = random.Random(17), [f"{number:06}.SZ" for number in range(20)]
+    quotes = [(code, FIRST_DAY + timedelta(days=step)) for code in codes for step in range(15)]
+    bars = [{"code": code, "bar_date": day, "paused": False} for code, day in quotes]
+    lines = [{"line_no": n, "code": code, "price_date": str(day)} for n, (code, day) in enumerate(quotes)]
+    return write_tables(
+        tmp_path,
+        daily_bars=[bar | {"open_price": rng.uniform(3.8, 4.2), "close_price": rng.uniform(3.8, 4.2)} for bar in bars],
+        price_fair=[line | {"f_factor": 1.0, "bps_stock": 4.0} for line in lines],
+        watch_lists=[{"list_id": list_id, "code": code} for list_id in range(200) for code in rng.sample(codes, 4)],
+    )
+
+
+def test_many_pools_are_judged_against_a_security_in_many_tasks(spark, crowded_market):
+    (closes, _), code = closes_and_members(crowded_market), "000000.SZ"
+    expected = [against_security(curve, code, closes[code]) for curve, _ in simulate_equity(crowded_market)]
+    report = queries.pool_alpha_report(spark, crowded_market)
+    assert_same_rows(report, expected)
+    assert largest_task_share(report) < 0.1
+
+
 def test_walking_forward_chooses_by_earlier_years_alone(spark, market):
     factors, years = defaultdict(list), defaultdict(set)
     for day in (day for trades, _ in simulate(market) for trade in trades for day in held_days(trade)):

@@ -6,7 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from ledgerloom.operators import blocks, histograms, kmeans, silhouette
+from ledgerloom.operators import blocks, histograms, joins, kmeans, silhouette
 from ledgerloom.operators.binning import chi_merge, starting_bins
 from ledgerloom.operators.categories import category_bad_rates
 from ledgerloom.operators.encoding import ClassFlags
@@ -77,6 +77,21 @@ def test_a_key_is_spread_over_more_tasks_the_more_subscribers_it_has(spark, many
     assert rare == (1, 500 * 3, 1)
 
 
+@pytest.mark.parametrize("copies", [4, 16])
+def test_the_rows_of_a_fan_out_task_do_not_grow_with_the_output(spark, monkeypatch, copies):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 5000)
+    rows = spark.range(0, 20_000, 1, 2).selectExpr("id", "id % 1000 AS key")
+    subscribers = spark.range(0, 1000 * copies, 1, 2).selectExpr("id AS subscriber", "id % 1000 AS key")
+    fanned = fan_out(rows, subscribers, ["key"], spread_by="id")
+    assert fanned.count() == 20_000 * copies
+    assert largest_task_share(fanned) * 20_000 * copies < 2 * 5000
+
+
+def test_fanning_out_to_nobody_gives_no_rows(spark):
+    rows = spark.range(10).selectExpr("id", "id % 2 AS key")
+    assert fan_out(rows, spark.range(0).selectExpr("id AS key"), ["key"], spread_by="id").count() == 0
+
+
 def test_pairing_up_equals_a_join(spark, skewed):
     others = spark.range(9).selectExpr("id AS other", "nullif(id div 3, 2) AS key")
     assert_same_rows(pair_up(skewed, others, ["key"], spread_by="id"), skewed.join(others, "key"))
