@@ -422,6 +422,14 @@ def test_many_pools_are_judged_against_a_security_in_many_tasks(spark, crowded_m
     assert largest_task_share(report) < 0.1
 
 
+def test_the_days_of_many_pools_are_valued_in_many_tasks(spark, crowded_market):
+    curves = queries.pool_equity_curve(spark, crowded_market)
+    actions = queries.pool_daily_actions(spark, crowded_market)
+    assert_same_rows(curves, [line for curve, _ in simulate_equity(crowded_market) for line in curve])
+    assert_same_rows(actions, defined_rows("pool_daily_actions", crowded_market))
+    assert largest_task_share(curves) < 0.1 and largest_task_share(actions) < 0.1
+
+
 def test_walking_forward_chooses_by_earlier_years_alone(spark, market):
     factors, years = defaultdict(list), defaultdict(set)
     for day in (day for trades, _ in simulate(market) for trade in trades for day in held_days(trade)):
