@@ -15,6 +15,7 @@ import pytest
 from ledgerloom.operators import joins
 from ledgerloom.plans.backtest import fair_value, performance, pool_reports, pools, price_files, prices, queries
 from ledgerloom.plans.backtest.commissions import SCHEDULE_SCHEMA, commission, with_rates
+from ledgerloom.plans.backtest.crossover import bars_with_orders
 from ledgerloom.sources.code_export import CodeExport
 from ledgerloom.sources.tables import read_table
 from tests.support import assert_same_rows, defined_rows, frame, largest_task_share, records, tuples, write_tables
@@ -430,6 +431,15 @@ def test_the_days_of_many_pools_are_valued_in_many_tasks(spark, crowded_market):
     assert largest_task_share(curves) < 0.1 and largest_task_share(actions) < 0.1
 
 
+def test_many_accounts_are_compounded_and_reported_in_many_tasks(spark, crowded_market):
+    report = queries.pool_benchmark_report(spark, crowded_market)
+    assert_same_rows(report, [reported(*pool) for pool in simulate_equity(crowded_market)])
+    lists, bars, lines = (read_table(spark, crowded_market, name) for name in pools.POOL_TABLES)
+    held = pools.holdings(bars_with_orders(bars, lines))
+    flows = pools.account_flows(held, pools.pool_members(lists, bars), pools.STARTING_CASH)
+    assert largest_task_share(flows) < 0.2 and largest_task_share(report) < 0.1
+
+
 def test_walking_forward_chooses_by_earlier_years_alone(spark, market):
     factors, years = defaultdict(list), defaultdict(set)
     for day in (day for trades, _ in simulate(market) for trade in trades for day in held_days(trade)):
