@@ -3,6 +3,7 @@
 None asks for a broadcast: Spark chooses one only where it finds the side to be small.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from ledgerloom.operators.per_key import summarise
 
 SUBSCRIBERS_PER_SALT = 4
 ROWS_PER_SALT = 64
-# A task makes about this many rows of a fan-out, few enough to sort or aggregate them in memory.
+# A task of a join reads or makes about this many rows, few enough to sort or aggregate them in memory.
 ROWS_PER_TASK = 500_000
 
 
@@ -28,6 +29,12 @@ def lookup(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "
     return joined.drop("_key_hash")
 
 
+def input_tasks(*tables: DataFrame) -> int:
+    """A task per ``ROWS_PER_TASK`` rows of the tables together, and at least one per core. Counts them at the call."""
+    tasks = math.ceil(sum(table.count() for table in tables) / ROWS_PER_TASK)
+    return max(tasks, tables[0].sparkSession.sparkContext.defaultParallelism)
+
+
 def fan_out_tasks(rows: DataFrame, subscribers: DataFrame, key: Sequence[str]) -> int:
     """A task per ``ROWS_PER_TASK`` rows of the join, and at least one per core. Joins only the counts per key."""
     counts = summarise(rows, key, _rows="count(*)").join(summarise(subscribers, key, _copies="count(*)"), list(key))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.operators.joins import input_tasks
 from ledgerloom.operators.series import with_ema
 from ledgerloom.plans.backtest.prices import adjusted_prices, trading_bars
 
@@ -13,9 +14,14 @@ EMA_TOLERANCE = 1e-9
 BY_DAY = "PARTITION BY code ORDER BY bar_date"
 
 
-def with_fair_value(bars: DataFrame, lines: DataFrame, indicator: str = DEFAULT_INDICATOR) -> DataFrame:
-    """Give each bar the adjusted estimate of its day, null if the price files have none."""
-    estimates = adjusted_prices(lines, [indicator])
+def with_fair_value(
+    bars: DataFrame, lines: DataFrame, indicator: str = DEFAULT_INDICATOR, tasks: int | None = None
+) -> DataFrame:
+    """Give each bar the adjusted estimate of its day, null if the price files have none.
+
+    Bars that are already dealt to ``tasks`` partitions by code and day are joined where they are.
+    """
+    estimates = adjusted_prices(lines, [indicator], tasks)
     fair = estimates.selectExpr("code", "price_date AS bar_date", f"{indicator} AS fair_value")
     return bars.join(fair, ["code", "bar_date"], "left")
 
@@ -43,8 +49,14 @@ def with_signals(bars: DataFrame, level: str, tolerance: float = 0.0, known_long
 
 
 def bars_with_orders(bars: DataFrame, lines: DataFrame, indicator: str = DEFAULT_INDICATOR) -> DataFrame:
-    """Every trading bar, with ``side`` set where the bar before it signalled: orders fill at the next open."""
-    return with_signals(with_fair_value(trading_bars(bars), lines, indicator), "fair_value").selectExpr(
+    """Every trading bar, with ``side`` set where the bar before it signalled: orders fill at the next open.
+
+    Both tables are counted at the call, and the number of tasks follows their rows. Prices compress so well that
+    tasks sized by bytes would each hash and sort millions of them.
+    """
+    tasks = input_tasks(bars, lines)
+    priced = with_fair_value(trading_bars(bars.repartition(tasks, "code", "bar_date")), lines, indicator, tasks)
+    return with_signals(priced.repartition(tasks, "code"), "fair_value").selectExpr(
         "code",
         "bar_date",
         "open_price",

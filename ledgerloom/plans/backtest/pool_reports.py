@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.numbers import finite, ratio
 from ledgerloom.functions.syntax import literal
 from ledgerloom.operators.intervals import in_force
-from ledgerloom.operators.joins import fan_out, fan_out_tasks
+from ledgerloom.operators.joins import fan_out, fan_out_tasks, input_tasks
 from ledgerloom.operators.per_key import summarise
 from ledgerloom.plans.backtest.commissions import commission
 from ledgerloom.plans.backtest.crossover import BY_DAY, DEFAULT_INDICATOR, bars_with_orders
@@ -37,7 +37,9 @@ def equity_curve(
     pool's days come together, so a large pool is spread over many tasks too.
     """
     ordered, pools = materialize(bars_with_orders(bars, lines, indicator)), pool_members(watch_lists, bars)
-    traded = account_flows(materialize(holdings(ordered, schedule)), pools, starting_cash).selectExpr(
+    bar_tasks, tasks = input_tasks(bars), fan_out_tasks(bars, pools, ["code"])
+    held = materialize(holdings(ordered.repartition(bar_tasks, "code"), schedule))
+    traded = account_flows(held, pools, starting_cash).selectExpr(
         "list_id",
         "date_from_unix_date(day) AS bar_date",
         "n_orders",
@@ -46,10 +48,7 @@ def equity_curve(
         "stake * gain_per_stake AS gain",
         "IF(stake > 0, n_opened, 0) AS n_opened",
     )
-    step = f"(close_price - lag(close_price) OVER ({BY_DAY})) / first(close_price) OVER ({BY_DAY})"
-    steps = ordered.selectExpr("code", "bar_date", f"{step} AS step").union(bars.selectExpr("code", "bar_date", "0D"))
-    code_days, tasks = summarise(steps, ["code", "bar_date"], step="sum(step)"), fan_out_tasks(bars, pools, ["code"])
-    quoted = fan_out(code_days, pools, ["code"], spread_by="bar_date", tasks=tasks)
+    quoted = fan_out(_price_steps(ordered, bars, bar_tasks), pools, ["code"], spread_by="bar_date", tasks=tasks)
     changes = quoted.selectExpr("list_id", "bar_date", "step / pool_size AS step").unionByName(traded, True)
     sums = {name: f"coalesce(sum({name}), 0)" for name in changes.columns[2:]}
 
@@ -147,6 +146,15 @@ def alpha_report(
     )
 
 
+def _price_steps(trading: DataFrame, bars: DataFrame, tasks: int) -> DataFrame:
+    """Per code and quoted day, the move since its last close as a share of its first close; 0 if it did not trade."""
+    quotes = trading.select("code", "bar_date", "close_price").unionByName(bars.select("code", "bar_date"), True)
+    closes = summarise(quotes.repartition(tasks, "code"), ["code", "bar_date"], close_price="max(close_price)")
+    previous = f"last_value(close_price, true) OVER ({BY_DAY} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    first = f"first_value(close_price, true) OVER ({BY_DAY} ROWS UNBOUNDED PRECEDING)"
+    return closes.selectExpr("code", "bar_date", f"coalesce((close_price - {previous}) / {first}, 0) AS step")
+
+
 def _compared(curve: DataFrame, starting_cash: float, /, **further: str) -> DataFrame:
     """Per pool, both returns and beta. ``further`` aggregates may use the daily returns ``own`` and ``market``."""
     cash = literal(float(starting_cash))

@@ -11,10 +11,11 @@ INDICATORS = ("bps_stock", "dividend_stock", "projected_fcf", "median_ps", "lync
 IS_TRADING = "NOT paused AND open_price > 0 AND close_price > 0"
 
 
-def adjusted_prices(lines: DataFrame, indicators: Sequence[str] = INDICATORS) -> DataFrame:
+def adjusted_prices(lines: DataFrame, indicators: Sequence[str] = INDICATORS, tasks: int | None = None) -> DataFrame:
     """The last line read for each code and real date, its estimates adjusted like the price ``price_f``.
 
-    Lines are ordered by ``line_no`` or, in a table of ingested files, by ``file_line``.
+    Lines are ordered by ``line_no`` or, in a table of ingested files, by ``file_line``. With ``tasks``, they are first
+    dealt to that many by code and day, so that no task sorts a whole input split.
     """
     lines = lines.withColumnRenamed("file_line", "line_no")
     unknown = set(indicators) - set(lines.columns)
@@ -28,7 +29,8 @@ def adjusted_prices(lines: DataFrame, indicators: Sequence[str] = INDICATORS) ->
         "price_f",
         *(f"{indicator} * f_factor AS {indicator}" for indicator in indicators),
     ).where("price_date IS NOT NULL")
-    return latest_per_key(dated, ["code", "price_date"], ["line_no"]).drop("line_no")
+    key = ["code", "price_date"]
+    return latest_per_key(dated.repartition(tasks, *key) if tasks else dated, key, ["line_no"]).drop("line_no")
 
 
 def fair_value_series(lines: DataFrame, indicators: Sequence[str] = INDICATORS) -> DataFrame:

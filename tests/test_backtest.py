@@ -8,6 +8,7 @@ from collections import defaultdict
 from datetime import date, timedelta
 from itertools import pairwise, zip_longest
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -440,6 +441,30 @@ def test_many_accounts_are_compounded_and_reported_in_many_tasks(spark, crowded_
     assert largest_task_share(flows) < 0.2 and largest_task_share(report) < 0.1
 
 
+@pytest.fixture
+def broad_market(tmp_path, monkeypatch):
+    """Many codes in few pools: the files are tiny, but their 6,000 bars are work for 40 tasks."""
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 150)
+    rng, codes = random.Random(23), [f"{number:06}.SZ" for number in range(600)]
+    quotes = [(code, FIRST_DAY + timedelta(days=step)) for code in codes for step in range(10)]
+    bars = [{"code": code, "bar_date": day, "paused": rng.random() < 0.2} for code, day in quotes]
+    lines = [{"line_no": n, "code": code, "price_date": str(day)} for n, (code, day) in enumerate(quotes)]
+    return write_tables(
+        tmp_path,
+        daily_bars=[bar | {"open_price": rng.uniform(3.8, 4.2), "close_price": rng.uniform(3.8, 4.2)} for bar in bars],
+        price_fair=[line | {"f_factor": 1.0, "bps_stock": 4.0} for line in lines],
+        watch_lists=[{"list_id": n % 30, "code": code} for n, code in enumerate(codes)],
+    )
+
+
+def test_the_orders_and_holdings_of_many_codes_are_found_in_many_tasks(spark, broad_market):
+    with patch.object(pool_reports, "materialize", wraps=pool_reports.materialize) as stored:
+        curves = queries.pool_equity_curve(spark, broad_market)
+    assert_same_rows(curves, [line for curve, _ in simulate_equity(broad_market) for line in curve])
+    ordered, held = (call.args[0] for call in stored.call_args_list)
+    assert largest_task_share(ordered) < 0.1 and largest_task_share(held) < 0.1
+
+
 def test_walking_forward_chooses_by_earlier_years_alone(spark, market):
     factors, years = defaultdict(list), defaultdict(set)
     for day in (day for trades, _ in simulate(market) for trade in trades for day in held_days(trade)):
