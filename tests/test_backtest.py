@@ -465,6 +465,13 @@ def test_the_orders_and_holdings_of_many_codes_are_found_in_many_tasks(spark, br
     assert largest_task_share(ordered) < 0.1 and largest_task_share(held) < 0.1
 
 
+def test_the_benchmark_follows_the_prices_of_many_codes_in_many_tasks(spark, broad_market):
+    with patch.object(pool_reports, "fan_out", wraps=pool_reports.fan_out) as given_to_pools:
+        report = queries.pool_benchmark_report(spark, broad_market)
+    assert_same_rows(report, [reported(*pool) for pool in simulate_equity(broad_market)])
+    assert largest_task_share(given_to_pools.call_args.args[0]) < 0.1
+
+
 def test_walking_forward_chooses_by_earlier_years_alone(spark, market):
     factors, years = defaultdict(list), defaultdict(set)
     for day in (day for trades, _ in simulate(market) for trade in trades for day in held_days(trade)):
