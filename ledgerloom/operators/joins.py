@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from ledgerloom.functions.syntax import names
 from ledgerloom.operators.per_key import summarise
 
-SUBSCRIBERS_PER_SALT = 4
+SUBSCRIBERS_PER_SHARE = 4
+# A fan-out repeats no subscriber more often than this, however popular its key is.
+MAX_SALTS = 16
 ROWS_PER_SALT = 64
 # A task of a join reads or makes about this many rows, few enough to sort or aggregate them in memory.
 ROWS_PER_TASK = 500_000
@@ -47,20 +49,28 @@ def fan_out(
 ) -> DataFrame:
     """Give each row to every subscriber of its key. Reads ``subscribers`` twice.
 
-    A popular key makes little input but much output, which size-based skew handling cannot see. So each key gets a
-    salt per ``SUBSCRIBERS_PER_SALT`` of its subscribers, up to two for every partition. Its ``rows`` are dealt
-    over those by the column ``spread_by``, and only the subscribers of popular keys are repeated. The join must
-    shuffle: after a broadcast, a key's rows would stay together in the task that holds them now.
+    A popular key makes little input but much output, which size-based skew handling cannot see. So each key's output
+    is cut into a share per ``SUBSCRIBERS_PER_SHARE`` of its subscribers, up to about two for every partition. Its
+    ``rows`` are dealt over at most ``MAX_SALTS`` salts by the column ``spread_by``, and its subscribers are repeated
+    for each. More salts would make those copies grow with the square of the key's popularity; for further shares the
+    subscribers are dealt into groups by a hash of their columns, and the rows are repeated for each group. The join
+    must shuffle: after a broadcast, a key's rows would stay together in the task that holds them now.
 
     There are ``tasks`` partitions, or the session's shuffle partitions if those are more. They are fixed, since
     adaptive execution would merge them by the size of their input. Without ``tasks``, both sides are read once more,
     at the call, to count the output.
     """
     tasks = max(tasks or fan_out_tasks(rows, subscribers, key), _tasks(rows))
-    salts = summarise(subscribers, key, _salts=f"least(ceil(count(*) / {SUBSCRIBERS_PER_SALT}), {2 * tasks})")
-    sides = _dealt(rows, salts, key, spread_by), _repeated(subscribers, salts, key)
-    salted, repeated = (side.repartition(tasks, *key, "_salt") for side in sides)
-    return repeated.join(salted.hint("merge"), [*key, "_salt"]).drop("_salt")
+    shares = f"least(ceil(count(*) / {SUBSCRIBERS_PER_SHARE}), {2 * tasks})"
+    cuts = summarise(subscribers, key, _salts=f"least({shares}, {MAX_SALTS})", _groups=f"ceil({shares} / {MAX_SALTS})")
+    every_group, own_group = "explode(sequence(0, _groups - 1))", f"pmod(hash({names(subscribers.columns)}), _groups)"
+    sides = (
+        _dealt(rows, cuts, key, spread_by).selectExpr("* EXCEPT (_groups)", f"{every_group} AS _group"),
+        _repeated(subscribers, cuts, key).selectExpr("* EXCEPT (_groups)", f"{own_group} AS _group"),
+    )
+    share = [*key, "_salt", "_group"]
+    salted, repeated = (side.repartition(tasks, *share) for side in sides)
+    return repeated.join(salted.hint("merge"), share).drop("_salt", "_group")
 
 
 def pair_up(left: DataFrame, right: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:

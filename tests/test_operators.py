@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -87,6 +88,18 @@ def test_the_rows_of_a_fan_out_task_do_not_grow_with_the_output(spark, monkeypat
     assert largest_task_share(fanned) * 20_000 * copies < 2 * 5000
 
 
+@pytest.mark.parametrize("n_subscribers", [400, 1600])
+def test_the_shuffle_of_a_fan_out_grows_no_faster_than_a_popular_key(spark, n_subscribers):
+    rows = spark.range(0, 60, 1, 2).selectExpr("id div 2 AS id", "nullif(id div 20, 2) AS key")
+    subscribers = spark.range(0, n_subscribers, 1, 2).selectExpr(
+        "nullif(id div 2, 7) AS subscriber", "IF(id < 6, nullif(id div 3 + 1, 2), 0) AS key"
+    )
+    with patch.object(type(rows), "repartition", autospec=True, side_effect=type(rows).repartition) as shuffled:
+        fanned = fan_out(rows, subscribers, ["key"], spread_by="id", tasks=n_subscribers // 20)
+    assert_same_rows(fanned, subscribers.join(rows, "key"))
+    assert n_subscribers < sum(call.args[0].count() for call in shuffled.call_args_list) < 20 * n_subscribers
+
+
 def test_fanning_out_to_nobody_gives_no_rows(spark):
     rows = spark.range(10).selectExpr("id", "id % 2 AS key")
     assert fan_out(rows, spark.range(0).selectExpr("id AS key"), ["key"], spread_by="id").count() == 0
