Shuffle indicator values without repeating their key and fetch time

Symptom: indicator_restatement_upsert shuffled 489 MB for 13 MB of replies.
Evidence: Replies were split into values before their shuffle (184 MB, plus 63 MB to spread them), and stored values were wrapped for a map-side merge that removed none of their 4,042,890 rows (173 MB).
Fix: Shuffle a quarter's replies whole and split them afterwards, and shuffle stored values as they are. Quarters with over 10,000 replies are still reduced where they are read; their broadcast list has at most 10,000 keys.
Effect: at 1 GB of input CPU 869 -> 761 s, shuffle 5.41 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.61 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 537 -> 302 MB; at 6 GB of input CPU 3512 -> 3140 s, shuffle 27.84 -> 18.53 GB, spill 4.20 -> 0.00 GB, read 7.34 -> 3.70 GB, longest task 44 -> 30 s, peak JVM execution memory of a task 906 -> 604 MB; with hot keys, at 1 GB of input CPU 739 -> 690 s, shuffle 4.62 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.79 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 470 -> 268 MB.

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import utc_day
 from ledgerloom.functions.syntax import literals
@@ -15,6 +16,9 @@ CALL_KEY = [*QUARTER_KEY, "call_no"]
 VALUE_KEY = [*QUARTER_KEY, "indicator"]
 FETCH_ORDER = ["fetched_at", "fetch_id"]
 IS_VALID = "error_code = 0 AND size(indicators) > 0 AND size(indicators) = size(vals)"
+# A quarter with more replies than this is crowded. Only the largest are named, so that their list stays small.
+CROWDED_QUARTER_REPLIES = 10_000
+MAX_CROWDED_QUARTERS = 10_000
 
 _FETCHED = "struct(fetched_at, fetch_id)"
 _STAMP = f"array({', '.join(f'max(IF(call_no = {number}, {_FETCHED}, NULL))' for number in INDICATOR_CALLS)})"
@@ -90,10 +94,19 @@ def _values_named(indicators: Sequence[str]) -> str:
 
 
 def latest_values(replies: DataFrame) -> DataFrame:
-    """One row per code, quarter and indicator with the text of the latest valid reply that names it."""
-    values = (
-        valid_replies(replies)
-        .selectExpr(*QUARTER_KEY, *FETCH_ORDER, "inline(arrays_zip(indicators, vals)) AS (indicator, raw_value)")
-        .where("indicator IS NOT NULL")
-    )
-    return latest_per_key(values, VALUE_KEY, FETCH_ORDER)
+    """One row per code, quarter and indicator with the text of the latest valid reply that names it.
+
+    A quarter's replies are shuffled whole, before their key and time are repeated for every value. Those of a crowded
+    quarter would make one long task, and so are split into values and reduced where they are read.
+    """
+    sizes = summarise(replies, QUARTER_KEY, n_replies="count(*)").where(f"n_replies > {CROWDED_QUARTER_REPLIES}")
+    largest = sizes.orderBy(F.desc("n_replies"), *QUARTER_KEY).limit(MAX_CROWDED_QUARTERS)
+    crowded = F.broadcast(largest.selectExpr("code AS crowded_code", "report_date AS crowded_date"))
+    valid, is_crowded = valid_replies(replies), F.expr("code <=> crowded_code AND report_date <=> crowded_date")
+    by_quarter = valid.join(crowded, is_crowded, "left_anti").repartition(*QUARTER_KEY)
+    return _latest_cells(by_quarter).union(_latest_cells(valid.join(crowded, is_crowded, "left_semi")))
+
+
+def _latest_cells(valid: DataFrame) -> DataFrame:
+    cells = valid.selectExpr(*QUARTER_KEY, *FETCH_ORDER, "inline(arrays_zip(indicators, vals)) (indicator, raw_value)")
+    return latest_per_key(cells.where("indicator IS NOT NULL"), VALUE_KEY, FETCH_ORDER)

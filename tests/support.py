@@ -80,6 +80,21 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffle_records(rows: DataFrame) -> list[int]:
+    """Compute ``rows`` and tell how many records each shuffle of their plan wrote."""
+
+    def below(node) -> Iterator[int]:
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for position in range(node.children().size()):
+            yield from below(node.children().apply(position))
+
+    rows.collect()
+    return list(below(rows._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task of their last stage makes."""
     sizes = [size for _, size in tuples(rows.selectExpr("spark_partition_id() AS task").groupBy("task").count())]

@@ -20,7 +20,9 @@ from tests.support import (
     defined_rows,
     frame,
     instant,
+    physical_plan,
     records,
+    shuffle_records,
     stop_at_write,
     tuples,
     write_tables,
@@ -270,6 +272,51 @@ def test_merging_values_again_or_in_reverse_changes_nothing(spark, tmp_path):
     assert tuples(table.read(), "indicator", "raw_value") == [("BPS", None), ("DA", "2"), ("FCFF", "3")]
 
 
+def test_replies_are_shuffled_whole_and_a_crowded_quarter_is_reduced_first(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replies, "CROWDED_QUARTER_REPLIES", 50, raising=False)
+    names = [f"I{number}" for number in range(20)]
+    usual = [reply(n, 1, dict.fromkeys(names, "1"), code=f"{n:06}.SH") for n in range(100)]
+    crowded = [reply(n, 1, dict.fromkeys(names, str(n))) for n in range(100, 1100)]
+    landed = read_table(spark, write_tables(tmp_path, indicator_vectors=usual + crowded), "indicator_vectors")
+    values = replies.latest_values(landed)
+    assert tuples(values.groupBy("raw_value").count()) == [("1", 100 * 20), ("1099", 20)]
+    assert sum(shuffle_records(values)) < 500
+
+
+def test_stored_values_are_shuffled_once_and_as_they_are(spark, tmp_path, many_partitions):
+    table = maintenance.indicator_value_table(spark, str(tmp_path))
+    table.upsert(replies.latest_values(frame(spark, "indicator_vectors", [reply(1, 1, {"BPS": "1", "DA": "2"})])))
+    before = table.read()
+    table.upsert(replies.latest_values(frame(spark, "indicator_vectors", [reply(2, 1, {"BPS": "3"})])))
+    assert "max_by" not in physical_plan(table.read()).rpartition("Exchange")[2]
+    assert sorted(shuffle_records(maintenance.restatements(before, table.read()))) == [2, 3]
+
+
+@pytest.mark.parametrize("crowded_above", [0, 1, 100])
+def test_restatements_with_null_keys_copies_and_odd_replies(spark, tmp_path, monkeypatch, crowded_above):
+    monkeypatch.setattr(replies, "CROWDED_QUARTER_REPLIES", crowded_above, raising=False)
+    monkeypatch.setattr(replies, "MAX_CROWDED_QUARTERS", 1, raising=False)
+    later = "2014-06-01T10:00"
+    landed = [
+        reply(1, 1, {"BPS": "1", "DA": None, "FCFF": "3", None: "4"}),
+        reply(2, 1, {"BPS": None, "DA": None, "ROE": ""}, later),
+        reply(3, 1, {"FCFF": "5"}, later, error_code=7),
+        reply(4, 1, {}, later),
+        reply(5, 1, {"FCFF": "6"}, later, vals=None),
+        reply(6, 1, {"BPS": "7"}, code=None),
+        reply(7, 1, {"BPS": "8"}, later, code=None),
+    ]
+    changes = queries.indicator_restatement_upsert(spark, write_tables(tmp_path, indicator_vectors=landed * 2))
+    assert set(tuples(changes.drop("report_date"))) == {
+        (CODE, "BPS", None, "1", "updated"),
+        (CODE, "DA", None, None, "kept"),
+        (CODE, "FCFF", "3", "3", "kept"),
+        (CODE, "ROE", "", None, "inserted"),
+        (None, "BPS", "8", None, "inserted"),
+    }
+    assert changes.count() == 5
+
+
 def test_a_reload_touches_only_its_date_and_may_empty_it(spark, tmp_path):
     listings = [{"code": "a", "ipo_date": Q1}, {"code": "b", "ipo_date": date(2014, 4, 1)}, {"code": "c"}]
     store(frame(spark, "stock", listings), str(tmp_path), "ipo_date")
