Send the rows of small pools straight to their accounts

Symptom: pool_benchmark_report shuffled 310 MB for 10 MB of input.
Evidence: The rows of every pool were shuffled once to be summed and again to be followed day by day: 39 + 43 MB for positions, of which summing removed 1%, and 93 + 46 MB for daily changes.
Fix: Sum ahead only for pools of more than 50 codes, which need it to stay spread over many tasks. The rows of smaller pools take one shuffle each. Nothing new is broadcast. The other pool backtests share this step.
Effect: at 1 GB of input CPU 812 -> 706 s, shuffle 3.72 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 219 -> 219 MB; at 6 GB of input CPU 3492 -> 2840 s, shuffle 25.34 -> 13.39 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 357 -> 357 MB; with hot keys, at 1 GB of input CPU 680 -> 714 s, shuffle 2.89 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 219 -> 219 MB.

@@ -11,7 +11,7 @@ from ledgerloom.operators.per_key import summarise
 from ledgerloom.plans.backtest.commissions import commission
 from ledgerloom.plans.backtest.crossover import BY_DAY, DEFAULT_INDICATOR, bars_with_orders
 from ledgerloom.plans.backtest.performance import RISK_FREE_RATE, TRADING_DAYS_PER_YEAR
-from ledgerloom.plans.backtest.pools import STARTING_CASH, account_flows, holdings, pool_members
+from ledgerloom.plans.backtest.pools import STARTING_CASH, account_flows, holdings, large_and_small, pool_members
 from ledgerloom.plans.backtest.prices import trading_bars
 from ledgerloom.workspace import materialize
 
@@ -33,8 +33,8 @@ def equity_curve(
     A code that does not trade keeps its last close. The benchmark puts an equal share into every code at its first
     close. Each figure is a running sum of daily changes, so no code needs a row for the days it is not quoted.
 
-    The number of tasks follows the number of bars in all pools. The changes are summed per pool and day before a
-    pool's days come together, so a large pool is spread over many tasks too.
+    The number of tasks follows the number of bars in all pools. The changes are summed where a pool's days come
+    together. A large pool's price steps are summed per day before that, so it is spread over many tasks too.
     """
     ordered, pools = materialize(bars_with_orders(bars, lines, indicator)), pool_members(watch_lists, bars)
     bar_tasks, tasks = input_tasks(bars), fan_out_tasks(bars, pools, ["code"])
@@ -49,13 +49,16 @@ def equity_curve(
         "IF(stake > 0, n_opened, 0) AS n_opened",
     )
     quoted = fan_out(_price_steps(ordered, bars, bar_tasks), pools, ["code"], spread_by="bar_date", tasks=tasks)
-    changes = quoted.selectExpr("list_id", "bar_date", "step / pool_size AS step").unionByName(traded, True)
+    large, small = large_and_small(quoted.withColumn("step", F.expr("step / pool_size")))
+    key = ["list_id", "bar_date"]
+    summed = summarise(large.repartition(tasks, *key), key, step="sum(step)")
+    changes = summed.union(small.select(summed.columns)).unionByName(traded, True)
     sums = {name: f"coalesce(sum({name}), 0)" for name in changes.columns[2:]}
 
     cash = literal(float(starting_cash))
+    # A bar makes up to two changes: its price step and its position.
     return (
-        summarise(changes.repartition(tasks, "list_id", "bar_date"), ["list_id", "bar_date"], **sums)
-        .repartition(tasks, "list_id")
+        summarise(changes.repartition(2 * tasks, "list_id"), key, **sums)
         .selectExpr(
             "*",
             f"{cash} + sum(proceeds - fees) {_SO_FAR} AS cash",

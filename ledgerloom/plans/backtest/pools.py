@@ -18,6 +18,8 @@ STARTING_CASH = 100_000.0
 POOL_TABLES = ("watch_lists", "daily_bars", "price_fair")
 # A task compounds about this many accounts side by side, or fewer if their pools are large.
 ACCOUNTS_PER_TEAM = 256
+# Twenty years of price steps and positions of so many codes fit one task, and need no summing on the way there.
+SMALL_POOL_CODES = 50
 
 
 def daily_actions(
@@ -132,6 +134,12 @@ def pool_members(watch_lists: DataFrame, bars: DataFrame) -> DataFrame:
     return materialize(lookup(members, seated, ["list_id"]))
 
 
+def large_and_small(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the pools with more than ``SMALL_POOL_CODES`` codes, and all other rows."""
+    is_large = f"pool_size > {SMALL_POOL_CODES}"
+    return rows.where(is_large), rows.where(f"({is_large}) IS NOT TRUE")
+
+
 def holdings(ordered_bars: DataFrame, schedule: DataFrame | None = None) -> DataFrame:
     """The bars from each buy through its sell, with that day's gain, cash flow and fee on a stake of 1."""
     latest_buy = "last_value(IF(side = 'buy', struct(unix_date(bar_date) AS day, open_price AS price), NULL), true)"
@@ -159,22 +167,30 @@ def holdings(ordered_bars: DataFrame, schedule: DataFrame | None = None) -> Data
 
 
 def account_flows(held: DataFrame, pools: DataFrame, starting_cash: float) -> DataFrame:
-    """What each pool's positions did per day, entry day and fee rate, with the ``start_value`` and their ``stake``.
+    """What each pool's positions did on each day, with the ``start_value`` and their ``stake``.
 
     All buys of a pool on one day get the same stake, and what a position earns per unit of stake does not depend
-    on the account. So Spark works out those earnings once per code and adds them up; a pool of any size has at most
-    a row per pair of days and one per sell. Only the days are sequential.
+    on the account. So Spark works out those earnings once per code. A large pool's are added up per day, entry day and
+    fee rate, which leaves at most a row per pair of days and one per sell. A small pool's positions go straight to its
+    team, since adding them up would take a shuffle and save few rows. Only the days are sequential.
     """
     tasks = fan_out_tasks(held, pools, ["code"])
-    flows = summarise(
-        fan_out(held, pools, ["code"], spread_by="day", tasks=tasks).repartition(tasks, "list_id", "day"),
+    positions = fan_out(held, pools, ["code"], spread_by="day", tasks=tasks).selectExpr(
+        "*",
+        "IF(side IS NULL, 0, 1) AS n_orders",
+        "CASE side WHEN 'buy' THEN 1 WHEN 'sell' THEN -1 ELSE 0 END AS n_opened",
+    )
+    large, small = large_and_small(positions)
+    summed = summarise(
+        large.repartition(tasks, "list_id", "day"),
         ["list_id", "pool_size", "team", "seat", "seats", "day", "entry_day", "fee_per_stake"],
         gain_per_stake="sum(gain_per_stake)",
         cash_per_stake="sum(cash_per_stake)",
-        n_orders="count(side)",
+        n_orders="sum(n_orders)",
         minimum_fee="max(minimum_fee)",
-        n_opened="count_if(side = 'buy') - count_if(side = 'sell')",
+        n_opened="sum(n_opened)",
     )
+    flows = summed.union(small.select(summed.columns))
     first_day, last_day = held.selectExpr("min(day)", "max(day)").first()
     return _compound(flows, starting_cash, range(first_day or 0, (last_day or 0) + 1), tasks)
 

@@ -19,7 +19,16 @@ from ledgerloom.plans.backtest.commissions import SCHEDULE_SCHEMA, commission, w
 from ledgerloom.plans.backtest.crossover import bars_with_orders
 from ledgerloom.sources.code_export import CodeExport
 from ledgerloom.sources.tables import read_table
-from tests.support import assert_same_rows, defined_rows, frame, largest_task_share, records, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    defined_rows,
+    frame,
+    largest_task_share,
+    records,
+    shuffle_records,
+    tuples,
+    write_tables,
+)
 
 FIRST_DAY = date(2012, 11, 20)
 
@@ -441,6 +450,22 @@ def test_many_accounts_are_compounded_and_reported_in_many_tasks(spark, crowded_
     assert largest_task_share(flows) < 0.2 and largest_task_share(report) < 0.1
 
 
+def test_the_rows_of_small_pools_are_not_shuffled_just_to_be_summed(spark, crowded_market, monkeypatch):
+    """Unsalted, only two shuffles outgrow the pools' 800 entries: positions to their teams, changes to their pools."""
+    monkeypatch.setattr(joins, "SUBSCRIBERS_PER_SHARE", 1000)
+    written = shuffle_records(queries.pool_benchmark_report(spark, crowded_market))
+    assert sum(count > 2500 for count in written) == 2
+
+
+@pytest.mark.parametrize("small_pool_codes", [0, 2])
+def test_large_and_small_pools_with_odd_entries_are_reported_alike(spark, jumpy_market, monkeypatch, small_pool_codes):
+    monkeypatch.setattr(pools, "SMALL_POOL_CODES", small_pool_codes, raising=False)
+    lists, bars, lines = (read_table(spark, jumpy_market, name) for name in pools.POOL_TABLES)
+    odd = frame(spark, "watch_lists", [{"list_id": 1}, {"list_id": 99}, {"list_id": 99, "code": ""}])
+    report = pool_reports.benchmark_report(lists.union(lists).union(odd), bars.union(bars), lines)
+    assert_same_rows(report, [reported(*pool) for pool in simulate_equity(jumpy_market)])
+
+
 @pytest.fixture
 def broad_market(tmp_path, monkeypatch):
     """Many codes in few pools: the files are tiny, but their 6,000 bars are work for 40 tasks."""
