@@ -142,17 +142,14 @@ def _doubtful_calls(news: DataFrame, table: VersionedTable, earlier_clock: int,
 
     unmet = news.where("news = 'sent'").join(calls_that("met"), "call_id", "left_anti")
     calls = unmet.select(*_CALL, missed_the_join.alias("is_given_up")).withColumns(
-        {"status": F.lit(None), "answer": F.lit(None).cast(commands.ANSWER_TYPE)}
+        {"status": F.lit(None), "answer": F.lit(None).cast(commands.ANSWER_TYPE), "has_news": F.lit(True)}
     )
     if table.exists():
         concerned = news.where("news IN ('received', 'given_up')")
-        calls = calls.unionByName(open_to_change(table, concerned, earlier_clock))
-    answered_ids = news.where("news = 'received'").selectExpr("request_id", "true AS has_news").distinct()
-    affected = (
-        lookup(calls, answered_ids, ["request_id"])
-        .join(calls_that("given_up"), "call_id", "left")
-        .where("status IS NULL OR status = 'pending' OR has_news OR given_up")
-    )
+        answered_ids = news.where("news = 'received'").selectExpr("request_id", "true AS has_news").distinct()
+        stored = lookup(open_to_change(table, concerned, earlier_clock), answered_ids, ["request_id"])
+        calls = calls.unionByName(stored)
+    affected = calls.join(calls_that("given_up"), "call_id", "left").where("status = 'pending' OR has_news OR given_up")
     return summarise(
         affected,
         _CALL,

@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from ledgerloom.plans.scorecard.standard_card import approved_card
 from ledgerloom.session import session_settings
@@ -243,6 +244,20 @@ def test_stored_commands_that_a_batch_cannot_change_reach_no_shuffle(spark, run,
     assert "BroadcastHashJoin" in below_the_last_shuffle and "Broadcast" not in physical_plan(many)
 
 
+def test_new_commands_are_kept_without_a_join_on_the_ids_of_responses(spark, run):
+    sent = [("sent", 1, "a"), ("sent", 1, "a"), ("sent", 2, None), ("sent", 3, "a"), ("sent", 4, "")]
+    heard = [("received", None, "a"), ("met", 3, "a"), ("given_up", 2, None)]
+    news = spark.createDataFrame(sent + heard, "news string, call_id bigint, request_id string").selectExpr(
+        "*", "1L AS port", "1L AS request_type", "timestamp_seconds(0) AS sent_at", "timestamp_seconds(60) AS deadline"
+    )
+    table = request_timeouts.unanswered_table(spark, run.output)
+    doubtful = request_timeouts._doubtful_calls(news, table, 0, F.lit(False))
+
+    expected = [(1, "a", True, False), (2, None, True, True), (4, "", True, False)]
+    assert tuples(doubtful, "call_id", "request_id", "is_new", "is_given_up") == expected
+    assert "_key_hash" not in physical_plan(doubtful)
+
+
 def test_a_daily_log_is_searched_within_each_days_own_span(spark, run):
     log = run.daily_log("calls", request_pairs.CALL_SCHEMA, ["call_id"])
     times = ["01T09:59:59", "01T10:00", "01T10:01:00.5", "01T10:01:01", "02T10:00", "04T00:00:30", "04T00:00:31"]
